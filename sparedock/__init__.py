@@ -1 +1,39 @@
-"""Loads suppliers of a vehicle spares catalogue."""
+"""Loads suppliers' flat-file deliveries into a vehicle spares catalogue on Apache Spark."""
+
+from sparedock.catalog import SPARES, Catalog, LayoutSheet, catalog_from_columns, catalog_from_toml
+from sparedock.plans.archives import load_archive, preview_sync, sync_archives
+from sparedock.plans.backfills import make_searchable, trim_column
+from sparedock.plans.batch import load_batch, resume_batch
+from sparedock.plans.folders import load_folders, load_supplier
+from sparedock.plans.loading import InputRefused, LoadOptions, Mode
+from sparedock.plans.merges import insert_new_keys, insert_new_rows, upsert
+from sparedock.plans.purging import PurgeBlocked, purge_supplier
+from sparedock.runtime.session import get_session
+from sparedock.sinks.target import Target
+
+__all__ = [
+    "SPARES",
+    "Catalog",
+    "InputRefused",
+    "LayoutSheet",
+    "LoadOptions",
+    "Mode",
+    "PurgeBlocked",
+    "Target",
+    "catalog_from_columns",
+    "catalog_from_toml",
+    "get_session",
+    "insert_new_keys",
+    "insert_new_rows",
+    "load_archive",
+    "load_batch",
+    "load_folders",
+    "load_supplier",
+    "make_searchable",
+    "preview_sync",
+    "purge_supplier",
+    "resume_batch",
+    "sync_archives",
+    "trim_column",
+    "upsert",
+]

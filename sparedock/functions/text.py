@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-from sparedock.functions.sql import literal
+from sparedock.functions.sql import literal, matches
 
 # The 29 white space characters of Unicode. The space leads because Spark searches the list from the left.
 WHITE_SPACE = " " + "".join(filter(str.isspace, map(chr, range(0x3001)))).replace(" ", "")
@@ -36,7 +37,17 @@ def escaped(text: str) -> str:
     return text
 
 
-def tab_joined(texts: Iterable[str]) -> str:
-    """One line of bulk-load text. Different values never give the same line."""
-    cells = ", ".join(f"coalesce({escaped(text)}, {literal(NULL_MARKER)})" for text in texts)
-    return f"concat_ws({TAB}, {cells})"
+def tab_joined(texts: Iterable[str], count: str | None = None) -> str:
+    """The texts, or the first ``count`` of them, as one line of bulk-load text.
+
+    Few rows need any escape, so all values are tested at once before each is searched four times.
+    """
+
+    def joined(cells: Iterable[str]) -> str:
+        if count is None:
+            return f"concat_ws({TAB}, {', '.join(f'coalesce({cell}, {literal(NULL_MARKER)})' for cell in cells)})"
+        return f"array_join(slice(array({', '.join(cells)}), 1, {count}), {TAB}, {literal(NULL_MARKER)})"
+
+    texts = list(texts)
+    is_plain = matches(f"concat_ws('', {', '.join(texts)})", f"[^{re.escape(''.join(ESCAPES))}]*")
+    return f"IF({is_plain}, {joined(texts)}, {joined(map(escaped, texts))})"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from sparedock.catalog import Blank, Catalog, Field, LineForm, Table
 from sparedock.functions.sql import array_of, computed_once, first_true, literal, matches, one_of, switch
 from sparedock.functions.text import trimmed, unindented
-from sparedock.operators.slots import all_slots, by_column, compiled_apart, one_row_per_value, slot
+from sparedock.operators.slots import all_slots, compiled_apart, one_row_per_value, slot
 
 _IF_BLANK = {Blank.NULL: "NULL", Blank.EMPTY: "''"}
 
@@ -53,15 +53,15 @@ def parse_fixed_width(records: DataFrame, catalog: Catalog, *, empty_as_null: bo
     values = []
     for index, name in enumerate(all_slots(catalog)):
         keys = {number: _derived_key(table, form, index) for number, (table, form) in enumerate(_forms(catalog))}
-        value = switch("_form", keys, default=f"_clean{index}")
-        if not empty_as_null:
-            value = f"coalesce({value}, {by_column(catalog, index, lambda table, column: literal(''))})"
-        values.append(f"{value} AS {name}")
+        values.append(f"{switch('_form', keys, default=f'_clean{index}')} AS {name}")
     form_name = f"CAST({_by_form([form.name for _, form in _forms(catalog)])} AS string)"
     parsed = _cut(records, _layouts(catalog), catalog.widest).selectExpr(
         *records.columns, f"{form_name} AS form", f"{_reject(catalog)} AS reject", *values
     )
-    return compiled_apart(parsed, catalog)
+    parsed, slots = compiled_apart(parsed, catalog), all_slots(catalog)
+    if empty_as_null:
+        return parsed
+    return parsed.selectExpr(*(f"coalesce({c}, '') AS {c}" if c in slots else c for c in parsed.columns))
 
 
 def field_values(

@@ -11,7 +11,7 @@ from sparedock.functions.names import AGE_ORDER
 from sparedock.functions.rows import as_texts, identity
 from sparedock.functions.sql import literal, quoted
 from sparedock.functions.suppliers import owner
-from sparedock.functions.text import escaped, tab_joined
+from sparedock.functions.text import escaped
 from sparedock.operators.fixed_width import parse_fixed_width
 from sparedock.operators.joins import union_all
 from sparedock.operators.ordering import first_per_key, last_per_key
@@ -25,7 +25,7 @@ PLACE = (*FILE, "line_no")
 
 def repeat_key(catalog: Catalog) -> str:
     """What makes a parsed row a repeat of an earlier one in its file; null in tables that keep all rows."""
-    return by_table(catalog, lambda t: tab_joined(slot_of(t, name) for name in t.repeat_key) if t.repeat_key else None)
+    return row_key(catalog, {table.name: table.repeat_key for table in catalog})
 
 
 def row_key(catalog: Catalog, columns: Mapping[str, Sequence[str]] | None = None) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from sparedock.catalog import Catalog, Column, Table
 from sparedock.functions.sql import array_of, literal, quoted, switch
-from sparedock.functions.text import NULL_MARKER, TAB, escaped
+from sparedock.functions.text import tab_joined
 
 
 def slot(index: int) -> str:
@@ -55,23 +55,22 @@ def value_of(catalog: Catalog, column: str) -> str:
     return by_table(catalog, lambda table: slot_of(table, column) if column in table.loaded_names else None)
 
 
-def slot_label(labels: Mapping[str, Sequence[str | int]], label_type: str = "string") -> str:
-    """What the row's table calls the slot whose index is in the column ``slot``."""
+def slot_label(labels: Mapping[str, Sequence[str | int]], label_type: str = "string", index: str = "slot") -> str:
+    """What the row's table calls the slot with the given index."""
     listed = ", ".join(f"{literal(table)}, {array_of(names)}" for table, names in labels.items())
-    return f"CAST({f'map({listed})[table_name][slot]' if labels else 'NULL'} AS {label_type})"
+    return f"CAST({f'map({listed})[table_name][{index}]' if labels else 'NULL'} AS {label_type})"
 
 
-def used_slots(counts: Mapping[str, int], cell: Callable[[str], str] = str) -> str:
-    """An array of as many slots as the row's table has values, each passed through ``cell``."""
-    cells = ", ".join(cell(slot(index)) for index in range(max(counts.values(), default=0)))
+def used_slots(counts: Mapping[str, int]) -> str:
+    """An array of as many slots as the row's table has values."""
+    cells = ", ".join(map(slot, range(max(counts.values(), default=0))))
     count = switch("table_name", {table: str(count) for table, count in counts.items()}, "0")
     return f"slice(CAST(array({cells}) AS array<string>), 1, {count})"
 
 
 def slots_text(catalog: Catalog) -> str:
     """The row as one line of bulk-load text."""
-    cells = used_slots({table.name: len(table.loaded) for table in catalog}, escaped)
-    return f"array_join({cells}, {TAB}, {literal(NULL_MARKER)})"
+    return tab_joined(all_slots(catalog), count=by_table(catalog, lambda table: str(len(table.loaded)), "0"))
 
 
 def text_columns(table: Table) -> list[str]:

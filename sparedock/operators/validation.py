@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from sparedock.catalog import Blank, Catalog, Column, Table
 from sparedock.functions.numbers import is_well_formed, to_number
-from sparedock.functions.sql import computed_once, first_true, literal, one_of
-from sparedock.operators.slots import all_slots, by_column, compiled_apart, slot
+from sparedock.functions.sql import array_of, computed_once, first_true, one_of
+from sparedock.operators.slots import all_slots, by_column, compiled_apart, slot, slot_label
 
 
 def validate(parsed: DataFrame, catalog: Catalog) -> DataFrame:
@@ -17,32 +18,32 @@ def validate(parsed: DataFrame, catalog: Catalog) -> DataFrame:
 
     Converted numbers stay text, in their one plain spelling, so rows compare by value from here on.
     """
-    checks = [f"concat({broken}, ' in ', {_name(catalog, index)})" for index, broken in _checks(catalog).items()]
-    slots = all_slots(catalog)
+    slots, broken = all_slots(catalog), _broken_columns(catalog)
     converted = [
-        f"IF({one_of('table_name', _with_number(catalog, index))}, _number{index}, {name}) AS {name}"
+        f"IF({one_of('table_name', _tables_with_number(catalog, index))}, _number{index}, {name}) AS {name}"
         for index, name in enumerate(slots)
     ]
-    checked = _with_numbers(parsed, catalog).selectExpr(
-        *(column for column in parsed.columns if column not in slots),
-        *converted,
-        computed_once(violation=f"coalesce({', '.join(checks)})") if checks else "CAST(NULL AS string) AS violation",
-    )
-    return compiled_apart(checked, catalog)
+    violation = "CAST(NULL AS string) AS violation"
+    if broken:
+        first = first_true(((f"{name} IS NOT NULL", str(index)) for index, name in broken.items()), "NULL")
+        kind = f"coalesce({', '.join(broken.values())})"
+        described = f"concat({kind}, ' in ', {_column_name(catalog, first)})"
+        violation = computed_once(violation=f"IF({kind} IS NULL, NULL, {described})")
+    others = (column for column in parsed.columns if column not in slots)
+    return compiled_apart(_checked(parsed, catalog).selectExpr(*others, *converted, violation), catalog)
 
 
 def list_violations(parsed: DataFrame, catalog: Catalog, keep: Sequence[str]) -> DataFrame:
-    """One row per offending value: the kept columns, ``column_name``, ``violation`` and ``value``.
+    """One row per offending value: the kept columns, ``table_name``, ``column_name``, ``violation`` and ``value``.
 
     A violation is ``null_key``, ``null_value``, ``too_long``, ``not_a_number`` or ``out_of_range``.
     """
-    checks = _checks(catalog) or {0: "CAST(NULL AS string)"}
-    checked = _with_numbers(parsed, catalog).selectExpr("*", *(f"{sql} AS _broken{i}" for i, sql in checks.items()))
-    any_broken = f"coalesce({', '.join(f'_broken{index}' for index in checks)}) IS NOT NULL"
-    findings = ", ".join(
-        f"named_struct('column_name', {_name(catalog, i)}, 'violation', _broken{i}, 'value', {slot(i)})" for i in checks
-    )
-    return checked.selectExpr(*keep, f"inline(IF({any_broken}, array({findings}), NULL))").where("violation IS NOT NULL")
+    broken = _broken_columns(catalog) or {0: "CAST(NULL AS string)"}
+    findings = ", ".join(f"struct({i} AS slot, {name} AS violation, {slot(i)} AS value)" for i, name in broken.items())
+    listed = f"inline(IF(coalesce({', '.join(broken.values())}) IS NULL, NULL, array({findings})))"
+    offending = _checked(parsed, catalog).selectExpr(*keep, "table_name", listed).where("violation IS NOT NULL")
+    name = f"{_column_name(catalog, 'slot')} AS column_name"
+    return offending.selectExpr(*keep, "table_name", name, "violation", "value")
 
 
 def can_be_invalid(table: Table) -> bool:
@@ -50,27 +51,36 @@ def can_be_invalid(table: Table) -> bool:
     return bool(_checks(Catalog([table])))
 
 
-def _name(catalog: Catalog, index: int) -> str:
-    names = ", ".join(f"{literal(t.name)}, {literal(t.loaded[index].name)}" for t in catalog if index < len(t.loaded))
-    return f"map({names})[table_name]"
+def _column_name(catalog: Catalog, index: str) -> str:
+    return slot_label({table.name: table.loaded_names for table in catalog}, index=index)
 
 
 def _columns_at(catalog: Catalog, index: int) -> list[tuple[Table, Column]]:
     return [(table, table.loaded[index]) for table in catalog if index < len(table.loaded)]
 
 
-def _with_number(catalog: Catalog, index: int) -> list[str]:
+def _tables_with_number(catalog: Catalog, index: int) -> list[str]:
     return [table.name for table, column in _columns_at(catalog, index) if column.is_number]
 
 
-def _with_numbers(parsed: DataFrame, catalog: Catalog) -> DataFrame:
-    def converted(index: int) -> str:
+def _broken_columns(catalog: Catalog) -> dict[int, str]:
+    return {index: f"_broken{index}" for index in _checks(catalog)}
+
+
+def _checked(parsed: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add each slot's converted ``_number``, and its violation in ``_broken`` if it can have one."""
+
+    def number(index: int) -> str:
         def as_text(table: Table, column: Column) -> str | None:
             return f"CAST({to_number(slot(index), column)} AS string)" if column.is_number else None
 
         return f"{by_column(catalog, index, as_text)} AS _number{index}"
 
-    return parsed.selectExpr("*", *map(converted, range(catalog.widest)))
+    table_no = f"CAST(array_position({array_of(catalog.names)}, table_name) AS int) - 1 AS _table"
+    violations = (f"{check} AS _broken{index}" for index, check in _checks(catalog).items())
+    checked = parsed.selectExpr("*", table_no, *map(number, range(catalog.widest)), *violations)
+    # Without line forms no check can be left out, and the checks fill a generated method by themselves.
+    return checked if all(table.forms for table in catalog) else compiled_apart(checked, catalog)
 
 
 def _checks(catalog: Catalog) -> dict[int, str]:
@@ -81,22 +91,20 @@ def _checks(catalog: Catalog) -> dict[int, str]:
 
 def _branches(catalog: Catalog, index: int) -> list[tuple[str, str]]:
     value = slot(index)
-    tables_by_rule: dict[tuple[str, str], list[str]] = {}
-    limits = []
+    tables_by_rule, limits = defaultdict(list), {}
     for table, column in _columns_at(catalog, index):
         if (column.required or column.name in table.key) and _may_be_null(table, column):
             violation = "'null_key'" if column.name in table.key else "'null_value'"
-            tables_by_rule.setdefault((f"{value} IS NULL", violation), []).append(table.name)
+            tables_by_rule[f"{value} IS NULL", violation].append(table.name)
         if column.is_number:
-            failed = f"{value} IS NOT NULL AND _number{index} IS NULL"
             violation = f"IF({is_well_formed(value, column)}, 'out_of_range', 'not_a_number')"
-            tables_by_rule.setdefault((failed, violation), []).append(table.name)
+            tables_by_rule[f"{value} IS NOT NULL AND _number{index} IS NULL", violation].append(table.name)
         elif column.size is not None and _may_be_too_long(table, column):
-            limits.append(f"{literal(table.name)}, {column.size}")
+            limits[table.name] = column.size
 
-    branches = [(f"{test} AND {one_of('table_name', tables)}", result) for (test, result), tables in tables_by_rule.items()]
+    branches = [(f"{test} AND {one_of('table_name', names)}", kind) for (test, kind), names in tables_by_rule.items()]
     if limits:
-        branches.append((f"map({', '.join(limits)})[table_name] < length({value})", "'too_long'"))
+        branches.append((f"get({array_of(map(limits.get, catalog.names))}, _table) < length({value})", "'too_long'"))
     return branches
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.names import AGE_ORDER
+from sparedock.functions.sql import quoted
 from sparedock.operators.merging import new_keys, new_keys_doubled, new_rows, upserted
-from sparedock.operators.ordering import last_per_key
+from sparedock.operators.ordering import aggregate, last_per_key
 from sparedock.operators.rows import PLACE, stored_keys
 from sparedock.operators.slots import typed_columns
 from sparedock.operators.staging import Staged
@@ -33,10 +33,8 @@ def stage_table(lines: DataFrame, table: Table, options: LoadOptions, work: str)
 
 def append_rows(version: Version, table: Table, rows: DataFrame, job_id: int | None, size: int) -> int:
     """Append staged rows to their table and count them."""
-    counted = Observation()
-    typed = rows.selectExpr(*typed_columns(table), *origin_columns(job_id))
-    version.append(spec_of(table), typed.observe(counted, F.expr("count(*) AS rows")), size)
-    return counted.get.get("rows", 0)
+    written = version.append(spec_of(table), rows.selectExpr(*typed_columns(table), *origin_columns(job_id)), size)
+    return version.read_folder(spec_of(table), written).count()
 
 
 def set_aside(version: Version, entries: DataFrame, job_id: int | None) -> None:
@@ -116,18 +114,17 @@ def upsert(target: Target, table_name: str, lines: DataFrame, options: LoadOptio
         delivered = last_per_key(rows, ["row_key"], AGE_ORDER).selectExpr(*columns)
         by_supplier = table.supplier_column is not None and table.supplier_column.name in table.key
         touched = version.partitions_in(spec, rows.selectExpr(*columns)) if by_supplier else None
-        counted = Observation()
 
         def merge(stored: DataFrame) -> DataFrame:
-            counts = (F.expr(f"count_if(action = '{name}') AS {name}") for name in ("inserted", "updated", "unchanged"))
-            merged = upserted(stored, delivered, table).observe(counted, *counts)
+            merged = upserted(stored, delivered, table)
             action = "IF(action = 'kept', _action, action) AS _action"
-            return merged.selectExpr(*(action if name == "_action" else f"`{name}`" for name in stored.columns))
+            return merged.selectExpr(*(action if name == "_action" else quoted(name) for name in stored.columns))
 
         writes = [lambda: version.rewrite(spec, merge, touched), lambda: set_aside(version, staged.problems(), job.id)]
-        run_together(target.spark, writes)
+        written, _ = run_together(target.spark, writes)
+        actions = aggregate(version.read_folder(spec, written).where(f"_job_id = {job.id}"), ["_action"], "count(*)")
+        job.progress["actions"] = dict(actions.collect())
         version.publish()
-        job.progress["tables"] = {table.name: counted.get}
         job.message = f"Merged the delivered rows into {table.name}."
     return job
 

@@ -63,7 +63,7 @@ def value_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered value that breaks its column's type, length or not-null rule."""
 
     def findings(rows: DataFrame, tables: Catalog) -> DataFrame:
-        return list_violations(rows, tables, [*PLACE, "table_name"])
+        return list_violations(rows, tables, PLACE)
 
     return with_rows(Dataset(spark, folder).lines(spread=True), Catalog(filter(can_be_invalid, SPARES)), findings)
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 16
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -14,6 +14,7 @@ SMALL_BYTES_PER_CORE = 2 << 20
 
 # Whole files and archives take far more work per stored byte than table rows do.
 PACKED_BYTES_PER_TASK = 8 << 20
+_MAX_TASKS_PER_CORE = 32
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -37,11 +38,10 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(core_count(lines), F.expr("hash(delivery, file_path, line_no DIV 1024)"))
 
 
-def spread_packed(packed: DataFrame, *name: str, size: int | None = None) -> DataFrame:
-    """Deal whole files or archives out by name, a few megabytes to each task."""
+def packed_task_count(packed: DataFrame, size: int) -> int:
+    """How many tasks should share whole files or archives of this total size."""
     cores = core_count(packed)
-    wanted = (input_bytes(packed) if size is None else size) // PACKED_BYTES_PER_TASK
-    return packed.repartition(max(cores, min(wanted, 32 * cores)), *name)
+    return max(cores, min(size // PACKED_BYTES_PER_TASK, _MAX_TASKS_PER_CORE * cores))
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -54,7 +54,6 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a constant table, which needs no Python workers and whose size Spark knows."""
-    if not rows:
-        return spark.createDataFrame([], schema).limit(0)
     structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
-    return spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")
+    table = spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")
+    return table if rows else table.limit(0)

@@ -96,8 +96,8 @@ class Version:
         """Make existing Parquet data part of a table without copying it. It is only ever read."""
         self.folders.setdefault(table.name, {})[Folder(self.store.spark, path).qualified()] = None
 
-    def append(self, table: TableSpec, rows: DataFrame, size: int | None = None) -> None:
-        """Write rows to a new folder. ``size`` estimates their stored bytes; by default, those of their input."""
+    def append(self, table: TableSpec, rows: DataFrame, size: int | None = None) -> str:
+        """Write rows to a new folder and return it. ``size`` estimates their bytes; by default, those of their input."""
         size = input_bytes(rows) if size is None else size
         path = f"{self.store.root}/tables/{table.name}/{uuid.uuid4().hex}"
         if table.partition is None or size < self.store.split_bytes:
@@ -110,20 +110,26 @@ class Version:
             names = [name for name in Folder(self.store.spark, path).entries() if name.startswith(_PARTITION)]
             written = {f"{path}/{name}": name.partition("=")[2] for name in names}
         self.folders.setdefault(table.name, {}).update(written)
+        return path
+
+    def read_folder(self, table: TableSpec, path: str) -> DataFrame:
+        """The rows of one ``append`` or ``rewrite``."""
+        return self.store.spark.read.schema(table.schema).parquet(path).drop(_PARTITION)
 
     def rewrite(
         self, table: TableSpec, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
-    ) -> None:
+    ) -> str:
         """Replace the rows that ``read`` gives by their change. The folders of other partitions stay as they are."""
         old = self.paths(table, partitions)
-        self.append(table, change(self.read(table, partitions)))
+        new = self.append(table, change(self.read(table, partitions)))
         for path in old:
             del self.folders[table.name][path]
+        return new
 
     def drop(self, table: TableSpec, partitions: Collection[str] | None = None) -> None:
         """Unlist all of a table's folders, or those that hold nothing but one of the given partitions."""
-        listed = self.folders.get(table.name, {})
-        self.folders[table.name] = {p: held for p, held in listed.items() if partitions is not None and held not in partitions}
+        listed = {} if partitions is None else self.folders.get(table.name, {})
+        self.folders[table.name] = {path: held for path, held in listed.items() if held not in partitions}
 
     def publish(self, **marks: Any) -> None:
         self.marks.update(marks)

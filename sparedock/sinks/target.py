@@ -17,7 +17,15 @@ from sparedock.sinks.job_log import JobLog
 from sparedock.sinks.store import SPLIT_BYTES, Store, TableSpec
 
 # Every row says which run of which job last touched it, how, and which line it came from.
-ORIGIN_SCHEMA = "_job_id bigint, _run_no int, _action string, _delivery string, _file_path string, _line_no bigint"
+ORIGIN = {
+    "_job_id": "bigint",
+    "_run_no": "int",
+    "_action": "string",
+    "_delivery": "string",
+    "_file_path": "string",
+    "_line_no": "bigint",
+}
+ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORIGIN.items())
 
 # Lines and files that were set aside. An entry for a whole file has no line.
 QUARANTINE = TableSpec(
@@ -87,7 +95,12 @@ class Target(Store):
         """A catalogue table as last published, with the columns on each row's ``origin`` if asked."""
         table = self.catalog[name]
         rows = self.open().read(spec_of(table))
-        return rows if origin else rows.selectExpr(*(quoted(column.name) for column in table.columns))
+        return rows if origin else rows.drop(*ORIGIN)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All catalogue tables by name, as of one and the same version."""
+        version = self.open()
+        return {table.name: version.read(spec_of(table)).drop(*ORIGIN) for table in self.catalog}
 
     def quarantine(self) -> DataFrame:
         return self.open().read(QUARANTINE)
@@ -99,12 +112,13 @@ class Target(Store):
     def all_rows(self) -> DataFrame:
         """Every row of every catalogue table as ``table_name`` and ``row_text``, with its origin."""
         version = self.open()
-        origin = [column.split()[0] for column in ORIGIN_SCHEMA.split(", ")]
         texts = [
             version.read(spec_of(table)).selectExpr(
-                f"{literal(table.name)} AS table_name", f"{row_text(table)} AS row_text", *origin
+                f"{literal(table.name)} AS table_name", f"{row_text(table)} AS row_text", *ORIGIN
             )
             for table in self.catalog
             if version.paths(spec_of(table))
         ]
-        return union_all(texts or [inline_table(self.spark, [], f"table_name string, row_text string, {ORIGIN_SCHEMA}")])
+        if not texts:
+            return inline_table(self.spark, [], f"table_name string, row_text string, {ORIGIN_SCHEMA}")
+        return union_all(texts)

@@ -26,7 +26,7 @@ from sparedock.functions.names import ARCHIVE_SUFFIX, DATA_FILE_NAME, archive_st
 from sparedock.functions.sql import matches
 from sparedock.runtime.files import Folder
 from sparedock.runtime.scratch import materialize_measured
-from sparedock.runtime.sizing import spread_packed
+from sparedock.runtime.sizing import input_bytes, packed_task_count
 from sparedock.sources import sevenzip
 from sparedock.sources.records import decode_records
 from sparedock.sources.sevenzip import UnreadableArchive, members
@@ -97,7 +97,8 @@ def archive_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING) -> Data
     An unreadable archive gives one row with its ``error`` and nothing else, even if parts are intact.
     """
     # One task has to unpack a whole archive, but the far costlier parsing is shared out by chunk.
-    chunks = _unpacked(archives, encoding).hint("rebalance", "delivery", "file_path", "records_before")
+    tasks = _task_count(archives)
+    chunks = _unpacked(archives, encoding, tasks).repartition(tasks, "delivery", "file_path", "records_before")
     return decode_records(chunks, encoding)
 
 
@@ -109,7 +110,9 @@ def unpack_archives(
     Unreadable archives are logged, or in strict mode raise UnreadableArchive.
     """
     chunks, seen = materialize_measured(
-        _unpacked(archives, encoding), "count(error) AS unreadable", "min(concat(delivery, ': ', error)) AS first"
+        _unpacked(archives, encoding, _task_count(archives)),
+        "count(error) AS unreadable",
+        "min(concat(delivery, ': ', error)) AS first",
     )
     if seen.get("unreadable"):
         message = f"{seen['unreadable']} archives are unreadable. The first is {seen['first']}."
@@ -122,18 +125,22 @@ def unpack_archives(
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Verify each archive and count its files, data files and bytes. The counts are null if it has an ``error``."""
-    return _dealt_out(archives).mapInArrow(_inspect_batches, _REPORTS)
+    return _dealt_out(archives, _task_count(archives)).mapInArrow(_inspect_batches, _REPORTS)
 
 
-def _unpacked(archives: DataFrame, encoding: str) -> DataFrame:
-    return _dealt_out(archives).mapInArrow(partial(_unpack_batches, encoding=encoding), _CHUNKS)
+def _unpacked(archives: DataFrame, encoding: str, tasks: int) -> DataFrame:
+    return _dealt_out(archives, tasks).mapInArrow(partial(_unpack_batches, encoding=encoding), _CHUNKS)
 
 
-def _dealt_out(archives: DataFrame) -> DataFrame:
+def _task_count(archives: DataFrame) -> int:
     if "content" in archives.columns:
-        return spread_packed(archives.selectExpr("archive_name", "content"), "archive_name")
-    size = archives.selectExpr("coalesce(sum(size), 0)").first()[0]
-    return spread_packed(archives.selectExpr("archive_name", "path"), "archive_name", size=size)
+        return packed_task_count(archives, input_bytes(archives))
+    return packed_task_count(archives, archives.selectExpr("coalesce(sum(size), 0)").first()[0])
+
+
+def _dealt_out(archives: DataFrame, tasks: int) -> DataFrame:
+    source = "content" if "content" in archives.columns else "path"
+    return archives.selectExpr("archive_name", source).repartition(tasks, "archive_name")
 
 
 def _locate(location: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -10,7 +10,7 @@ from sparedock.functions.encoding import DEFAULT_ENCODING, finished_text, rough_
 from sparedock.functions.names import is_data_file, table_of
 from sparedock.functions.sql import computed_once, literal, one_of
 from sparedock.functions.text import is_blank
-from sparedock.runtime.sizing import PACKED_BYTES_PER_TASK, core_count, input_bytes, spread_packed
+from sparedock.runtime.sizing import PACKED_BYTES_PER_TASK, core_count, input_bytes
 
 # Up to this many tables are also looked for by a plain substring test, which Parquet can use to
 # skip the row groups of other tables.
@@ -69,5 +69,5 @@ def file_records(files: DataFrame, encoding: str = DEFAULT_ENCODING, tables: Seq
     """
     wanted = data_files(files, tables).selectExpr("delivery", "file_path", "content")
     if input_bytes(files) < PACKED_BYTES_PER_TASK * core_count(files):
-        wanted = spread_packed(wanted, "delivery", "file_path")
+        wanted = wanted.repartition(core_count(files), "delivery", "file_path")
     return decode_records(wanted, encoding)

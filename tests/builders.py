@@ -61,6 +61,8 @@ def bag(rows):
     def plain(value):
         if isinstance(value, datetime):
             return value.timestamp()
+        if isinstance(value, list):
+            return tuple(value)
         return round(value, 9) if isinstance(value, float) else value
 
     return Counter(tuple(map(plain, row)) for row in (rows.collect() if hasattr(rows, "collect") else rows))

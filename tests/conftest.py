@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from sparedock.runtime.session import get_session
-from sparedock.sinks.target import Target
 from tests.brute_force.data import Data
 from tests.odd_dataset import write_odd_dataset
 
@@ -46,11 +45,6 @@ def data(request, spark, tmp_path_factory):
     return Data(spark, request.getfixturevalue("data_root") / request.param)
 
 
-@pytest.fixture
-def target(spark, tmp_path):
-    return Target(spark, str(tmp_path / "target"))
-
-
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
