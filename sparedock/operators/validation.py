@@ -78,9 +78,11 @@ def _checked(parsed: DataFrame, catalog: Catalog) -> DataFrame:
 
     table_no = f"CAST(array_position({array_of(catalog.names)}, table_name) AS int) - 1 AS _table"
     violations = (f"{check} AS _broken{index}" for index, check in _checks(catalog).items())
-    checked = parsed.selectExpr("*", table_no, *map(number, range(catalog.widest)), *violations)
+    numbered = parsed.selectExpr("*", table_no, *map(number, range(catalog.widest)))
+    if all(table.forms for table in catalog):
+        return numbered.selectExpr("*", *violations)
     # Without line forms no check can be left out, and the checks fill a generated method by themselves.
-    return checked if all(table.forms for table in catalog) else compiled_apart(checked, catalog)
+    return compiled_apart(compiled_apart(numbered, catalog).selectExpr("*", *violations), catalog)
 
 
 def _checks(catalog: Catalog) -> dict[int, str]:

@@ -12,7 +12,8 @@ def _classes(spark):
 def write_archive(spark, members, method="LZMA2"):
     """An archive of (path, content) pairs. A content of None makes a folder."""
     sevenz, channel_class = _classes(spark)
-    channel = channel_class()
+    # The channel grows a byte at a time, so it is given room first.
+    channel = channel_class(4 << 20).truncate(0)
     archive = sevenz.SevenZOutputFile(channel)
     archive.setContentCompression(sevenz.SevenZMethod.valueOf(method))
     for path, content in members:
@@ -24,7 +25,7 @@ def write_archive(spark, members, method="LZMA2"):
             archive.write(content)
         archive.closeArchiveEntry()
     archive.finish()
-    return bytes(channel.array())[: channel.size()]
+    return bytes(spark._jvm.java.nio.channels.Channels.newInputStream(channel.position(0)).readAllBytes())
 
 
 def read_archive(spark, content):
