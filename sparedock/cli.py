@@ -147,7 +147,9 @@ def _run(args: argparse.Namespace, target: Target) -> Job | DataFrame | None:
             return preview_sync(target, args.downloads, pattern=args.pattern, limit=args.limit).orderBy("fetch_order")
         case "sync":
             selection = {"pattern": args.pattern, "limit": args.limit}
-            return sync_archives(target, args.downloads, empty_first=args.empty_first, options=_options(args), **selection)
+            return sync_archives(
+                target, args.downloads, empty_first=args.empty_first, options=_options(args), **selection
+            )
         case "load-archive":
             return load_archive(target, args.downloads, args.name, empty_first=args.empty_first, options=_options(args))
         case "load-supplier":

@@ -44,4 +44,5 @@ def finished_text(rough: str, encoding: str) -> str:
     if not changes:
         return rough
     before, after = "".join(changes), "".join(changes.values())
-    return f"IF({rough} RLIKE {literal(f'[{before}]')}, translate({rough}, {literal(before)}, {literal(after)}), {rough})"
+    translated = f"translate({rough}, {literal(before)}, {literal(after)})"
+    return f"IF({rough} RLIKE {literal(f'[{before}]')}, {translated}, {rough})"

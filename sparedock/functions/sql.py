@@ -58,6 +58,14 @@ def switch(selector: str, results: Mapping[str | int, str | None], default: str
     return first_true(((one_of(selector, keys), result) for result, keys in keys_by_result.items()), default)
 
 
+def with_replaced(columns: Iterable[str], changes: Mapping[str, str], condition: str = "true") -> list[str]:
+    """Select items for the columns in their order, of which some get new values where the condition holds."""
+    return [
+        f"IF({condition}, {changes[name]}, {quoted(name)}) AS {quoted(name)}" if name in changes else quoted(name)
+        for name in columns
+    ]
+
+
 def computed_once(**columns: str) -> str:
     """A select item that adds the columns and keeps later filters from recomputing them.
 

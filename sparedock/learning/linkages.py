@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparedock.operators.fitment import OFFER, vehicle_links
-from sparedock.operators.joins import skew_safe_join
+from sparedock.operators.joins import sized_join, skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.search import ARTICLE, with_token
 from sparedock.runtime.scratch import materialize
@@ -56,7 +56,9 @@ def _cohorts(links: DataFrame, references: DataFrame) -> DataFrame:
         return f"array({', '.join(f'min_by({item}, xxhash64({draw}, {item}))' for draw in range(_COHORTS))})"
 
     offers = aggregate(links, OFFER, f"{drawn('CAST(vehicle AS bigint)')} AS vehicles")
-    cited = with_token(references, "refnr", *ARTICLE, "khernr").selectExpr(*ARTICLE, "xxhash64(khernr, token) AS number")
+    cited = with_token(references, "refnr", *ARTICLE, "khernr").selectExpr(
+        *ARTICLE, "xxhash64(khernr, token) AS number"
+    )
     both = offers.join(aggregate(cited, ARTICLE, f"{drawn('number')} AS numbers"), list(ARTICLE), "left")
     kinds = both.selectExpr(*OFFER, "stack(2, true, numbers, false, vehicles) AS (by_number, anchors)")
     return kinds.selectExpr("*", "explode(array_distinct(anchors)) AS anchor").selectExpr(
@@ -82,8 +84,10 @@ def _evidence(links: DataFrame, cohorts: DataFrame) -> DataFrame:
         )
 
     pair = [*OFFER, "vehicle"]
-    cases = aggregate(skew_safe_join(cohorts, votes, cohort), pair, f"{summed(0)} AS if_absent", f"{summed(1)} AS if_linked")
-    known = cases.join(links.selectExpr("*", "true AS found"), pair, "left").selectExpr(
+    cases = aggregate(
+        skew_safe_join(cohorts, votes, cohort), pair, f"{summed(0)} AS if_absent", f"{summed(1)} AS if_linked"
+    )
+    known = sized_join(cases, links.selectExpr("*", "true AS found"), pair, "left").selectExpr(
         *pair, "found IS NOT NULL AS linked", "IF(linked, if_linked, if_absent) AS evidence"
     )
     return known.selectExpr(*pair, "linked", "evidence.*").where("number_share + vehicle_share > 0")

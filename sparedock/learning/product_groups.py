@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparedock.catalog import Catalog
 from sparedock.functions.sql import literal
 from sparedock.operators.articles import description_number
-from sparedock.operators.joins import skew_safe_join, union_all
+from sparedock.operators.joins import sized_join, skew_safe_join, union_all
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import newest, typed_rows
 from sparedock.operators.search import ARTICLE
@@ -41,7 +41,7 @@ def labelled_articles(lines: DataFrame, catalog: Catalog) -> DataFrame:
     articles = newest(typed_rows(lines, catalog["t200"]), ARTICLE, ["beznr", "price"])
     only_group = "IF(min(genartnr) = max(genartnr), min(genartnr), NULL) AS label"
     labels = aggregate(typed_rows(lines, catalog["t211"]), ARTICLE, only_group)
-    return articles.join(labels, list(ARTICLE), "left").selectExpr(
+    return sized_join(articles, labels, ARTICLE, "left").selectExpr(
         "*", "CASE WHEN label IS NULL THEN 'unlabelled' WHEN beznr % 5 = 0 THEN 'test' ELSE 'train' END AS subset"
     )
 
@@ -49,7 +49,9 @@ def labelled_articles(lines: DataFrame, catalog: Catalog) -> DataFrame:
 def article_features(lines: DataFrame, articles: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per article and distinct ``feature``: words of its texts, its criteria and its price class."""
     words = typed_rows(lines, catalog["t030"]).selectExpr(
-        "dlnr", f"{description_number('beznr')} AS beznr", f"explode(regexp_extract_all(lower(bez), {_WORD}, 0)) AS word"
+        "dlnr",
+        f"{description_number('beznr')} AS beznr",
+        f"explode(regexp_extract_all(lower(bez), {_WORD}, 0)) AS word",
     )
     described = skew_safe_join(articles, words.distinct(), ["dlnr", "beznr"])
     features = [
@@ -81,7 +83,9 @@ class ProductGroupModel:
             "*", f"(together / share + {_SMOOTHING}) / (seen + {_SMOOTHING}) AS lift"
         )
         weights = lifts.where(f"lift >= least({_MIN_LIFT}, 0.5 / share)")
-        weights.selectExpr("feature", "label", "ln(lift) AS weight", "ln(share) AS prior").write.parquet(f"{path}/weights")
+        weights.selectExpr(
+            "feature", "label", "ln(lift) AS weight", "ln(share) AS prior"
+        ).write.parquet(f"{path}/weights")
         Folder(labelled.sparkSession, path).create_json("model.json", {"commonest": commonest, "articles": total or 0})
         return cls.load(labelled.sparkSession, path)
 
@@ -96,4 +100,5 @@ class ProductGroupModel:
         scores = aggregate(votes, [*ARTICLE, "label"], "round(sum(weight) + max(prior), 6) AS score")
         best = aggregate(scores, ARTICLE, "min_by(label, struct(-score, label)) AS best")
         fallback = f"CAST({literal(self.commonest)} AS string)"
-        return articles.join(best, list(ARTICLE), "left").selectExpr(*articles.columns, f"coalesce(best, {fallback}) AS predicted")
+        answered = sized_join(articles, best, ARTICLE, "left")
+        return answered.selectExpr(*articles.columns, f"coalesce(best, {fallback}) AS predicted")

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.numbers import is_digits
+from sparedock.functions.part_numbers import token
 from sparedock.functions.rows import identity
 from sparedock.functions.sql import literal
 from sparedock.functions.text import is_blank
 from sparedock.operators.fitment import IS_VEHICLE, VEHICLE_LINKAGE
 from sparedock.operators.graphs import EDGES_PER_TASK, connected_components, follow_paths
-from sparedock.operators.joins import skew_safe_join
+from sparedock.operators.joins import sized_join, skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import newest, select_valid, typed_rows
-from sparedock.operators.search import ARTICLE, with_token
+from sparedock.operators.search import ARTICLE
 from sparedock.operators.slots import by_table, slot_of, value_of
 from sparedock.runtime.scratch import materialize
 
@@ -49,7 +50,7 @@ def assemble_sheets(lines: DataFrame, catalog: Catalog, language: str = DEFAULT_
         "min(IF(table_name = 't211', entry, NULL)) AS genartnr",
         *(f"count(IF(table_name = '{table}', entry, NULL)) AS {name}" for table, name in _SHEET_COUNTS.items()),
     )
-    return described.join(counts, list(ARTICLE), "left").selectExpr(
+    return sized_join(described, counts, ARTICLE, "left").selectExpr(
         *ARTICLE,
         "price",
         "beznr",
@@ -71,13 +72,16 @@ def _sheet_entry(table: Table) -> str:
         case "t211":
             return slot_of(table, "genartnr")
         case _:
-            return f"IF({slot_of(table, 'vknzielart')} = {literal(VEHICLE_LINKAGE)}, {slot_of(table, 'vknzielnr')}, NULL)"
+            is_vehicle = f"{slot_of(table, 'vknzielart')} = {literal(VEHICLE_LINKAGE)}"
+            return f"IF({is_vehicle}, {slot_of(table, 'vknzielnr')}, NULL)"
 
 
 def coverage_by_vehicle(linkages: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The articles and suppliers on offer per vehicle and product group. ``vehicles`` has one row per ``typenr``."""
     offers = linkages.where(IS_VEHICLE).selectExpr("vknzielnr AS typenr", "genartnr", *ARTICLE).distinct()
-    counts = aggregate(offers, ["typenr", "genartnr"], "count(*) AS article_count", "count(DISTINCT dlnr) AS supplier_count")
+    counts = aggregate(
+        offers, ["typenr", "genartnr"], "count(*) AS article_count", "count(DISTINCT dlnr) AS supplier_count"
+    )
     return skew_safe_join(counts, vehicles.selectExpr("typenr", "name"), ["typenr"], "left").selectExpr(
         "typenr", "genartnr", "name AS vehicle_name", "article_count", "supplier_count"
     )
@@ -102,15 +106,15 @@ def interchangeable(references: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     articles gives a million edges and not their pairs.
     """
     name = identity(ARTICLE)
-    numbered = references.selectExpr(*ARTICLE, "khernr", f"IF({is_blank('khernr')}, NULL, refnr) AS refnr")
-    cited = materialize(numbered)
-    uses = with_token(cited, "refnr", "khernr", f"{name} AS a")
+    number = f"IF({is_blank('khernr')}, NULL, {token('refnr')}) AS token"
+    cited = materialize(references.selectExpr(*ARTICLE, "khernr", number))
+    uses = cited.where("token IS NOT NULL").selectExpr("khernr", "token", f"{name} AS a")
     hubs = aggregate(uses, ["khernr", "token"], "min(a) AS b", "max(a) AS last").where("b <> last")
     components = connected_components(skew_safe_join(uses, hubs, ["khernr", "token"]), edges_per_task)
 
     articles = cited.selectExpr(*ARTICLE).distinct().selectExpr("*", f"{name} AS node")
-    members = articles.join(components, "node", "left").selectExpr(*ARTICLE, "coalesce(component, node) AS component")
-    members = materialize(members)
+    placed = sized_join(articles, components, ["node"], "left")
+    members = materialize(placed.selectExpr(*ARTICLE, "coalesce(component, node) AS component"))
     groups = aggregate(members, ["component"], "min(struct(dlnr, artnr)) AS first", "count(*) AS group_size")
     return skew_safe_join(members, groups, ["component"]).selectExpr(
         *ARTICLE, "first.dlnr AS group_dlnr", "first.artnr AS group_artnr", "group_size"

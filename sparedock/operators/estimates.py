@@ -30,7 +30,9 @@ def linkage_cardinalities(linkages: DataFrame) -> DataFrame:
         f"hll_sketch_agg(xxhash64(dlnr, artnr), {_REGISTER_BITS}) AS articles",
         f"hll_sketch_agg(IF({IS_VEHICLE}, vknzielnr, NULL), {_REGISTER_BITS}) AS vehicles",
     )
-    scoped = sketches.selectExpr("stack(2, 'supplier', dlnr, 'total', '') AS (scope, dlnr)", "rows", "articles", "vehicles")
+    scoped = sketches.selectExpr(
+        "stack(2, 'supplier', dlnr, 'total', '') AS (scope, dlnr)", "rows", "articles", "vehicles"
+    )
     always = inline_table(linkages.sparkSession, [("total", "", 0)], "scope string, dlnr string, rows bigint")
     return aggregate(
         scoped.unionByName(always, allowMissingColumns=True),
@@ -63,6 +65,10 @@ def frequent_tokens(rows: DataFrame, number: str, share: float = 0.001) -> DataF
     tokens = with_token(rows, number).selectExpr("token", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
     parts = aggregate(tokens, ["part"], f"approx_top_k_accumulate(token, {tracked}) AS sketch", "count(*) AS rows")
     # Grouping by a constant gives no row for no input, where an empty merge would fail.
-    merged = aggregate(parts, ["true AS all"], f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS rows")
-    estimates = merged.selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (token, approx_rows)")
+    merged = aggregate(
+        parts, ["true AS all"], f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS rows"
+    )
+    estimates = merged.selectExpr(
+        "rows", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (token, approx_rows)"
+    )
     return estimates.where(f"approx_rows >= rows * {0.75 * share}").selectExpr("token", "approx_rows")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sparedock.functions.names import FILE_ORDER
+from sparedock.functions.sql import one_of
 from sparedock.functions.suppliers import owns
 from sparedock.operators.joins import skew_safe_join
 from sparedock.operators.ordering import aggregate
@@ -15,6 +16,9 @@ from sparedock.operators.rows import FILE
 # A key's hash leads so that sorting by key compares numbers, not long texts that start alike.
 KEY = ("xxhash64(row_key) AS _hash", "row_key", "table_name")
 
+REFUSED = ("invalid", "key_conflict")
+MAX_BROADCAST_FILES = 500_000
+
 
 def first_holders(
     lines: DataFrame, stored: DataFrame | None = None, order: Sequence[str] = FILE_ORDER, within: Sequence[str] = ()
@@ -78,7 +82,11 @@ def file_outcomes(lines: DataFrame, holders: DataFrame) -> DataFrame:
     )
 
 
-def without_refused(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The valid rows of the files that load. Refused files are the fewer, so they are the join's other side."""
-    refused = files.where("outcome IN ('invalid', 'key_conflict')").selectExpr(*FILE)
-    return rows.where("status = 'valid'").join(refused, list(FILE), "anti")
+def without_refused(rows: DataFrame, files: DataFrame, refused_count: int) -> DataFrame:
+    """The valid rows of the files that load. The rows are shuffled only if very many files are refused."""
+    valid = rows.where("status = 'valid'")
+    if refused_count == 0:
+        return valid
+    refused = files.where(one_of("outcome", REFUSED)).selectExpr(*FILE)
+    strategy = "broadcast" if refused_count <= MAX_BROADCAST_FILES else "merge"
+    return valid.join(refused.hint(strategy), list(FILE), "anti")

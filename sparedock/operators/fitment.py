@@ -54,7 +54,9 @@ def similar_fitments(linkages: DataFrame, min_similarity: float = 0.8, min_vehic
         f"percentile_approx(rarity, {share}D, {_QUANTILE_ACCURACY}) AS prefix_end",
     )
     sets = materialize(sets.where(f"size >= {min_vehicles}"))
-    examples = aggregate(sets, ["genartnr", "dlnr", "fitment", "size"], "min(artnr) AS artnr", "min(prefix_end) AS prefix_end")
+    examples = aggregate(
+        sets, ["genartnr", "dlnr", "fitment", "size"], "min(artnr) AS artnr", "min(prefix_end) AS prefix_end"
+    )
     ranges = materialize(
         aggregate(
             skew_safe_join(ranked, examples, OFFER),
@@ -66,7 +68,9 @@ def similar_fitments(linkages: DataFrame, min_similarity: float = 0.8, min_vehic
 
     pairs = _verified(_candidates(ranges, min_similarity), ranges, min_similarity)
     for side in "ab":
-        named = sets.selectExpr(f"fitment AS fitment_{side}", "genartnr", f"dlnr AS dlnr_{side}", f"artnr AS artnr_{side}")
+        named = sets.selectExpr(
+            f"fitment AS fitment_{side}", "genartnr", f"dlnr AS dlnr_{side}", f"artnr AS artnr_{side}"
+        )
         pairs = skew_safe_join(named, pairs.drop("genartnr"), [f"fitment_{side}"])
     return pairs.selectExpr("genartnr", "dlnr_a", "artnr_a", "dlnr_b", "artnr_b", "similarity")
 
@@ -90,8 +94,12 @@ def _candidates(ranges: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, ranges: DataFrame, min_similarity: float) -> DataFrame:
-    left = skew_safe_join(candidates, ranges.selectExpr("fitment AS fitment_a", "range", "vehicles AS a"), ["fitment_a"])
-    both = skew_safe_join(left, ranges.selectExpr("fitment AS fitment_b", "range", "vehicles AS b"), ["fitment_b", "range"])
+    left = skew_safe_join(
+        candidates, ranges.selectExpr("fitment AS fitment_a", "range", "vehicles AS a"), ["fitment_a"]
+    )
+    both = skew_safe_join(
+        left, ranges.selectExpr("fitment AS fitment_b", "range", "vehicles AS b"), ["fitment_b", "range"]
+    )
     overlaps = aggregate(both, ["fitment_a", "fitment_b", "sizes"], "sum(size(array_intersect(a, b))) AS shared")
     return overlaps.where(f"shared >= {min_similarity} * (sizes - shared)").selectExpr(
         "fitment_a", "fitment_b", "shared / (sizes - shared) AS similarity"

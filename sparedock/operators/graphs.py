@@ -60,7 +60,7 @@ def follow_paths(successors: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``node`` and ``component`` for the text nodes of the edges ``a`` to ``b``; nodes with only self-edges are left out.
+    """``node`` and ``component`` for every text node that an edge from ``a`` to ``b`` ties to another.
 
     A component is named by one of its nodes. Each pass deals the edges out evenly, whatever their
     nodes, lets every task join up what it holds, and shrinks the graph by merging each node into the
@@ -72,7 +72,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges, seen = materialize_measured(simple, "count(*) AS edges")
         tasks = seen.get("edges", 0) // edges_per_task + 1
         ranked = edges.selectExpr("a", "b", *(f"xxhash64({len(merges)}, {end}) AS rank_{end}" for end in "ab"))
-        local = ranked.repartition(tasks, "a", "b").mapInArrow(_local_components, "node string, root string, rank bigint")
+        local = ranked.repartition(tasks, "a", "b").mapInArrow(
+            _local_components, "node string, root string, rank bigint"
+        )
         merges.append(materialize(local if tasks == 1 else aggregate(local, ["node"], "min_by(root, rank) AS root")))
         if tasks == 1:
             break

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from sparedock.catalog import SUPPLIER_COLUMN, Catalog, Table
-from sparedock.functions.sql import literal, quoted
+from sparedock.functions.sql import computed_once, literal, quoted
 from sparedock.functions.suppliers import owns
 from sparedock.operators.file_outcomes import KEY
-from sparedock.operators.joins import skew_safe_join, union_all
+from sparedock.operators.joins import sized_join, skew_safe_join, union_all
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, key_as_text, row_key, row_owner, select_valid, stored_keys, with_rows
 from sparedock.operators.slots import by_table, slot_of, value_of
@@ -60,6 +60,19 @@ def orphans(lines: DataFrame, stored_parents: DataFrame, catalog: Catalog, paren
     return missing.unpivot(["delivery", *key], children, "table_name", "orphan_rows").where("orphan_rows > 0")
 
 
+def stored_orphans(stored: Mapping[str, DataFrame], catalog: Catalog, parent: str) -> DataFrame:
+    """Count the stored rows that refer to a row which the stored parent table lacks. A null refers to nothing."""
+    key = catalog[parent].key
+    columns = list(map(quoted, key))
+    children = union_all(
+        rows.selectExpr(f"{literal(name)} AS table_name", *columns)
+        for name, rows in stored.items()
+        if parent in catalog[name].parents
+    )
+    counts = aggregate(children.dropna(), ["table_name", *columns], "count(*) AS orphan_rows")
+    return sized_join(counts, stored[parent].selectExpr(*columns), key, "anti")
+
+
 def colliding_keys(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Derived keys shared by rows whose key fields differ, as opposed to true duplicates."""
 
@@ -79,16 +92,13 @@ def foreign_rows(lines: DataFrame, plan: SupplierPlan, catalog: Catalog) -> Data
     """Count the rows that a planned supplier delivers but does not own, and say if a later one purges them."""
 
     def items(tables: Catalog) -> list[str]:
-        return ["delivery", "table_name", f"{value_of(tables, SUPPLIER_COLUMN)} AS dlnr", f"{row_owner(tables)} AS owner"]
+        return [
+            "delivery", "table_name", f"{value_of(tables, SUPPLIER_COLUMN)} AS dlnr", f"{row_owner(tables)} AS owner"
+        ]
 
     rows = select_valid(plan.planned(lines), Catalog(table for table in catalog if table.supplier_column), items)
     counts = aggregate(rows, rows.columns, "count(*) AS row_count")
-    foreign = counts.selectExpr("*", f"{plan.supplier_of_delivery} AS supplier_id")
-    # As a generator's argument the test runs once per count; as a filter it would be pushed down to every row.
-    return plan.with_owning_ids(foreign).selectExpr(
-        "supplier_id",
-        "table_name",
-        "dlnr",
-        "row_count",
-        f"explode(IF({owns('supplier_id', 'owner')}, NULL, array(coalesce(last_id > supplier_id, false)))) AS purged_later",
-    )
+    named = plan.with_owning_ids(counts.selectExpr("*", f"{plan.supplier_of_delivery} AS supplier_id"))
+    foreign = named.selectExpr("*", computed_once(is_own=owns("supplier_id", "owner"))).where("NOT is_own")
+    purged_later = "coalesce(last_id > supplier_id, false) AS purged_later"
+    return foreign.selectExpr("supplier_id", "table_name", "dlnr", "row_count", purged_later)

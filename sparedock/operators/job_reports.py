@@ -79,8 +79,8 @@ def error_summary(updates: DataFrame) -> DataFrame:
         "max_by(status, IF(status <> '', seq, NULL)) AS status",
     )
     first_line = f"substring_index(coalesce(e.message, ''), {literal(chr(10))}, 1)"
-    kind = f"struct(coalesce(e.level, 'error') AS level, coalesce(e.table_name, '') AS table_name, {first_line} AS headline)"
-    kinds = f"array_distinct(transform(array_compact(errors), e -> {kind}))"
+    kind = f"coalesce(e.level, 'error') AS level, coalesce(e.table_name, '') AS table_name, {first_line} AS headline"
+    kinds = f"array_distinct(transform(array_compact(errors), e -> struct({kind})))"
     return aggregate(
         jobs.selectExpr("job_id", "status", f"inline({kinds})"),
         ["level", "table_name", "headline"],

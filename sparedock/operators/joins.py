@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when both sides grow and when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,20 +8,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from sparedock.functions.sql import quoted
+from sparedock.runtime.sizing import input_bytes
+
+# A side may be broadcast only if all that it reads is at most this large as stored. Padded text
+# compresses so well that Spark's own estimate would let millions of keys pass as a few megabytes.
+BROADCAST_INPUT_BYTES = 2 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def sized_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join that sorts and merges unless a side that could be broadcast is known to be small."""
+    candidates = (right, left) if how == "inner" else (right,)
+    if all(input_bytes(side) > BROADCAST_INPUT_BYTES for side in candidates):
+        right = right.hint("merge")
+    return left.join(right, list(keys), how)
+
+
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which adaptive execution can always split the left side's hot keys.
+    """A ``sized_join`` in which adaptive execution can always split the left side's hot keys.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing after
     the join relies on its partitioning. That rules out the commonest case, a side that has just been
     grouped by the join key. Joining on the key's hash as well gives both sides a shuffle of their own.
-    A side that turns out small is broadcast as usual.
     """
     hashed = f"xxhash64({', '.join(map(quoted, keys))}) AS _key_hash"
-    joined = left.selectExpr("*", hashed).join(right.selectExpr("*", hashed), ["_key_hash", *keys], how)
+    joined = sized_join(left.selectExpr("*", hashed), right.selectExpr("*", hashed), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")

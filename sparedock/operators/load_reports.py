@@ -46,7 +46,9 @@ def refresh_totals(lines: DataFrame, plan: SupplierPlan, catalog: Catalog) -> Da
     """The rows that an empty-first batch loads, per ``file``, ``table`` and ``supplier`` and in ``total``."""
     keyed = Staged.write_keys(classify_lines(plan.planned(lines), catalog), catalog).keyed_lines()
     supplier = plan.supplier_of_delivery
-    files = file_outcomes(keyed, first_holders(keyed, order=(supplier, *FILE_ORDER))).where("outcome <> 'unknown_table'")
+    files = file_outcomes(
+        keyed, first_holders(keyed, order=(supplier, *FILE_ORDER))
+    ).where("outcome <> 'unknown_table'")
     scope = ["scope", "supplier_id", "table_name", "file_path"]
     levels = (
         "'file', supplier, table_name, file_path, 'table', supplier, table_name, '', "

@@ -11,7 +11,7 @@ from sparedock.functions.names import LOAD_ORDER
 from sparedock.functions.rows import as_texts, identity
 from sparedock.functions.sql import array_of, literal, quoted
 from sparedock.operators.file_outcomes import first_holders
-from sparedock.operators.joins import skew_safe_join, union_all
+from sparedock.operators.joins import sized_join, skew_safe_join, union_all
 from sparedock.operators.ordering import aggregate, first_per_key
 from sparedock.operators.rows import FILE, PLACE, key_as_text, newest, row_key, select_valid
 from sparedock.operators.slots import by_table, slot_of
@@ -21,7 +21,7 @@ _KEY = ["row_key", "table_name"]
 
 def new_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """For each key of the rows that is not among the stored keys, its first row in load order."""
-    return first_per_key(rows, _KEY, LOAD_ORDER).join(stored, _KEY, "anti")
+    return sized_join(first_per_key(rows, _KEY, LOAD_ORDER), stored, _KEY, "anti")
 
 
 def new_keys_doubled(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparedock.functions.sql import quoted
-from sparedock.operators.joins import skew_safe_join
+from sparedock.operators.joins import sized_join, skew_safe_join
 from sparedock.runtime.scratch import materialize
 
 # Windows over a counter (line or job numbers) cover at most this many consecutive values.
@@ -69,7 +69,7 @@ def number_lines(
     sizes = aggregate(blocked, block, "count(*) AS _lines")
     starts = total_before(sizes, group, [*file_order, "_block"], "_lines")
     placed = blocked.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY line_no) AS _place")
-    return placed.join(starts, block).selectExpr(*lines.columns, "total_before + _place AS position")
+    return sized_join(placed, starts, block).selectExpr(*lines.columns, "total_before + _place AS position")
 
 
 def with_previous(frame: DataFrame, key: str, counter: str, value: str, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -20,7 +20,9 @@ def line_lengths(lines: DataFrame) -> DataFrame:
     """Each delivery's record lengths per table, with their ``share`` and the table's ``usual_length``."""
     groups = ["delivery", "table_name", "length(line) AS line_length"]
     counts = aggregate(records_of(lines), groups, "count(*) AS record_count")
-    shares = counts.selectExpr("*", "record_count / sum(record_count) OVER (PARTITION BY delivery, table_name) AS share")
+    shares = counts.selectExpr(
+        "*", "record_count / sum(record_count) OVER (PARTITION BY delivery, table_name) AS share"
+    )
     joined = skew_safe_join(shares, usual_lengths(counts), ["table_name"])
     return joined.selectExpr(*shares.columns, "usual_length")
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from sparedock.catalog import Table
 from sparedock.functions.part_numbers import normal_form, search_vector, token
-from sparedock.functions.sql import computed_once, literal, quoted
+from sparedock.functions.sql import computed_once, literal, quoted, with_replaced
 from sparedock.functions.text import trimmed
-from sparedock.operators.joins import skew_safe_join
+from sparedock.operators.joins import sized_join, skew_safe_join
 from sparedock.operators.ordering import aggregate
 
 ARTICLE = ("dlnr", "artnr")
@@ -27,9 +27,24 @@ def with_search_columns(rows: DataFrame, table: Table, condition: str = "true")
     """Fill a table's normalised number and search tokens in the rows that meet the condition."""
     normal = normal_form(quoted(table.search.number))
     filled = {table.search.normal: "_normal", table.search.tokens: search_vector("_normal")}
-    return rows.selectExpr("*", f"IF({condition}, {normal}, NULL) AS _normal").selectExpr(
-        *(f"IF({condition}, {filled[c]}, {quoted(c)}) AS {quoted(c)}" if c in filled else quoted(c) for c in rows.columns)
+    normalised = rows.selectExpr("*", f"IF({condition}, {normal}, NULL) AS _normal")
+    return normalised.selectExpr(*with_replaced(rows.columns, filled, condition))
+
+
+def search_column_states(rows: DataFrame, table: Table) -> DataFrame:
+    """Per supplier, how many of a table's rows have search columns that are ``missing`` or ``stale``."""
+    normal, tokens = quoted(table.search.normal), quoted(table.search.tokens)
+    checked = rows.selectExpr("*", f"{normal_form(quoted(table.search.number))} AS _normal").selectExpr(
+        "dlnr",
+        f"{normal} <=> _normal AND {tokens} <=> {search_vector('_normal')} AS is_current",
+        f"_normal IS NOT NULL AND ({normal} IS NULL OR {tokens} IS NULL) AS is_missing",
+    )
+    counts = (
+        "count(*) AS row_count",
+        "count_if(is_missing) AS missing",
+        "count_if(NOT is_current AND NOT is_missing) AS stale",
     )
+    return aggregate(checked, ["dlnr"], *counts).selectExpr(f"{literal(table.name)} AS table_name", "*")
 
 
 def search_index(articles: DataFrame, references: DataFrame) -> DataFrame:
@@ -83,7 +98,7 @@ def one_edit_suggestions(searches: DataFrame, articles: DataFrame) -> DataFrame:
     """
     known = aggregate(with_token(articles, "artnr"), ["token"], "count(*) AS article_count")
     terms = with_token(searches, trimmed("term"), "search_id").distinct()
-    missed = aggregate(terms, ["token"], "count(*) AS search_count").join(known, "token", "anti")
+    missed = sized_join(aggregate(terms, ["token"], "count(*) AS search_count"), known, ["token"], "anti")
     # A token can only be near one of about its length, which rules out pasted text before it is spelled out.
     missed = missed.where(F.length("token") <= known.selectExpr("max(length(token)) + 1").scalar())
 
@@ -98,7 +113,7 @@ def one_edit_suggestions(searches: DataFrame, articles: DataFrame) -> DataFrame:
     offered = known.selectExpr("*", "explode(sequence(0, length(token))) AS i").selectExpr(
         "token AS article_token", "article_count", f"IF(i = 0, token, {replaced}) AS pattern"
     )
-    pairs = wanted.join(offered, "pattern")
+    pairs = wanted.join(offered.hint("merge"), "pattern")
     return pairs.selectExpr("search_token", "article_token", "search_count", "article_count").distinct()
 
 

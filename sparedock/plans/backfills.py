@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from sparedock.catalog import SUPPLIER_COLUMN, Table
 from sparedock.functions.rows import key_text
-from sparedock.functions.sql import literal, quoted
+from sparedock.functions.sql import literal, quoted, with_replaced
 from sparedock.functions.suppliers import supplier_code
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.search import with_search_columns
@@ -53,7 +53,7 @@ def trim_column(target: Target, table_name: str, column: str) -> Job:
     with target.jobs.start(source="trim_column", column=column) as job:
 
         def trim(rows: DataFrame) -> DataFrame:
-            items = (f"trim({name}) AS {name}" if other == column else quoted(other) for other in rows.columns)
+            items = with_replaced(rows.columns, {column: f"trim({name})"})
             return _marked_updated(rows, padded, job).selectExpr(*items)
 
         version = target.open()
@@ -69,14 +69,14 @@ def trim_column(target: Target, table_name: str, column: str) -> Job:
             entries, found = materialize_measured(entries, "count(*) AS keys")
             if found.get("keys"):
                 set_aside(version, entries, job.id)
-                job.report("warning", f"Trimming made keys equal.\nKeys affected: {found['keys']}.", table_name=table.name)
+                job.report(
+                    "warning", f"Trimming made keys equal.\nKeys affected: {found['keys']}.", table_name=table.name
+                )
         version.publish()
         job.message = f"Trimmed {table.name}.{column}."
     return job
 
 
 def _marked_updated(rows: DataFrame, condition: str, job: Job) -> DataFrame:
-    marks = {"_job_id": job.id, "_run_no": 1, "_action": "updated"}
-    return rows.selectExpr(
-        *(f"IF({condition}, {literal(marks[c])}, {c}) AS {c}" if c in marks else quoted(c) for c in rows.columns)
-    )
+    marks = {"_job_id": str(job.id), "_run_no": "1", "_action": "'updated'"}
+    return rows.selectExpr(*with_replaced(rows.columns, marks, condition))

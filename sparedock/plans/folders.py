@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sparedock.plans.loading import LoadOptions, Mode, load_lines
+from sparedock.runtime.files import Folder
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.target import Target
 from sparedock.sources.folders import folder_lines, folder_name
@@ -15,8 +16,9 @@ from sparedock.sources.records import file_records
 
 def load_supplier(target: Target, folder: str, *, purge: bool = True, options: LoadOptions = LoadOptions()) -> Job:
     """Reload the supplier that the folder is named after; see ``load_supplier_lines``."""
-    lines = folder_lines(target.spark, [str(folder)], options.encoding)
-    return load_supplier_lines(target, folder_name(str(folder)), lines, purge=purge, options=options)
+    path = Folder(target.spark, str(folder)).qualified()
+    lines = folder_lines(target.spark, [path], options.encoding)
+    return load_supplier_lines(target, folder_name(path), lines, purge=purge, options=options)
 
 
 def load_supplier_lines(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Row
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.encoding import DEFAULT_ENCODING
 from sparedock.functions.sql import literal, one_of
-from sparedock.operators.file_outcomes import distinct_in_file, file_outcomes, first_holders, without_refused
-from sparedock.operators.joins import union_all
+from sparedock.operators.file_outcomes import REFUSED, distinct_in_file, file_outcomes, first_holders, without_refused
+from sparedock.operators.joins import sized_join, union_all
 from sparedock.operators.merging import new_rows
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, stored_keys
@@ -44,7 +44,7 @@ _PROBLEMS = {
 
 
 class InputRefused(RuntimeError):
-    """A strict load met an unknown table, an unreadable archive or a refused file, and changed nothing."""
+    """A load met input that it must not skip, such as an unknown table or a refused file in strict mode."""
 
 
 class Mode(Enum):
@@ -163,11 +163,13 @@ class CheckedLoad:
         return {name: counts for name, counts in sorted(purged.items()) if counts}
 
     def _typed_rows(self, table: Table, job: Job, options: LoadOptions) -> DataFrame:
-        rows = self.staged.lines(table)
-        if any(total.table_name == table.name and total.outcome != "loaded" for total in self.totals):
-            rows = without_refused(rows, self.files.where(f"table_name = {literal(table.name)}"))
-        origin = origin_columns(job.id, job.progress.get("run_no", 1))
-        typed = rows.where("status = 'valid'").selectExpr(*typed_columns(table), *origin)
+        refused = sum(
+            total.files for total in self.totals if total.table_name == table.name and total.outcome in REFUSED
+        )
+        rows = without_refused(
+            self.staged.lines(table), self.files.where(f"table_name = {literal(table.name)}"), refused
+        )
+        typed = rows.selectExpr(*typed_columns(table), *origin_columns(job.id, job.progress.get("run_no", 1)))
         return with_search_columns(typed, table) if options.searchable and table.search else typed
 
     def _quarantine(self, version: Version, job: Job) -> None:
@@ -247,10 +249,13 @@ def _check_top_up(staged: Staged, version: Version, work: str) -> CheckedLoad:
 
     whole_rows = {t.name: [column.name for column in t.delivered] for t in staged.catalog if not t.key}
     stored = remaining_keys(version, staged.catalog, columns=whole_rows)
-    new = new_rows(without_refused(staged.keyed_lines(whole_rows), files), stored).drop("row_key")
+    refused = files.where(one_of("outcome", REFUSED)).count()
+    new = new_rows(without_refused(staged.keyed_lines(whole_rows), files, refused), stored).drop("row_key")
     flawed = staged.lines().where("status <> 'valid'")
     narrowed = Staged.write(new.unionByName(flawed), staged.catalog, f"{work}/new")
 
     added = aggregate(narrowed.written.where("status = 'valid'"), FILE, "count(*) AS added")
-    counted = files.join(added, list(FILE), "left")
-    return CheckedLoad.of(narrowed, counted.selectExpr("* EXCEPT (added, rows_added)", "coalesce(added, 0) AS rows_added"))
+    counted = sized_join(files, added, FILE, "left")
+    return CheckedLoad.of(
+        narrowed, counted.selectExpr("* EXCEPT (added, rows_added)", "coalesce(added, 0) AS rows_added")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.names import AGE_ORDER
-from sparedock.functions.sql import quoted
+from sparedock.functions.sql import with_replaced
 from sparedock.operators.merging import new_keys, new_keys_doubled, new_rows, upserted
 from sparedock.operators.ordering import aggregate, last_per_key
 from sparedock.operators.rows import PLACE, stored_keys
@@ -17,7 +17,7 @@ from sparedock.operators.staging import Staged
 from sparedock.plans.loading import LoadOptions
 from sparedock.runtime.parallel import run_together
 from sparedock.runtime.scratch import work_folder
-from sparedock.runtime.sizing import input_bytes
+from sparedock.runtime.sizing import input_bytes, spread_lines
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.store import Version
 from sparedock.sinks.target import QUARANTINE, Target, origin_columns, spec_of, with_job_id
@@ -27,7 +27,7 @@ from sparedock.sources.records import data_files
 def stage_table(lines: DataFrame, table: Table, options: LoadOptions, work: str) -> Staged:
     """Stage the lines of one table in a work folder."""
     catalog = options.adapt(Catalog([table]))
-    own = data_files(lines, [table.name]).drop("table_name")
+    own = spread_lines(data_files(lines, [table.name]).drop("table_name"))
     return Staged.write(options.classify(own, catalog), catalog, f"{work}/lines")
 
 
@@ -117,8 +117,7 @@ def upsert(target: Target, table_name: str, lines: DataFrame, options: LoadOptio
 
         def merge(stored: DataFrame) -> DataFrame:
             merged = upserted(stored, delivered, table)
-            action = "IF(action = 'kept', _action, action) AS _action"
-            return merged.selectExpr(*(action if name == "_action" else quoted(name) for name in stored.columns))
+            return merged.selectExpr(*with_replaced(stored.columns, {"_action": "action"}, "action <> 'kept'"))
 
         writes = [lambda: version.rewrite(spec, merge, touched), lambda: set_aside(version, staged.problems(), job.id)]
         written, _ = run_together(target.spark, writes)

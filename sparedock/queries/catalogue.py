@@ -9,7 +9,13 @@ from sparedock.operators.articles import assemble_sheets, coverage_by_vehicle, c
 from sparedock.operators.estimates import frequent_tokens, linkage_cardinalities, linkage_quantiles
 from sparedock.operators.fitment import similar_fitments
 from sparedock.operators.rows import newest, text_rows, typed_rows
-from sparedock.operators.search import answer_searches, cited_articles, one_edit_suggestions, search_index, write_search_index
+from sparedock.operators.search import (
+    answer_searches,
+    cited_articles,
+    one_edit_suggestions,
+    search_index,
+    write_search_index,
+)
 from sparedock.queries.common import plan_of
 from sparedock.runtime.scratch import materialize, scratch_path
 from sparedock.sources.dataset import Dataset

@@ -8,6 +8,7 @@ from sparedock.catalog import SPARES, Catalog
 from sparedock.functions.sql import literal
 from sparedock.operators.supplier_plan import SupplierPlan
 from sparedock.runtime.scratch import scratch_path
+from sparedock.runtime.sizing import spread_lines
 from sparedock.sinks.target import Target
 from sparedock.sources.dataset import STORED_TABLES, Dataset
 
@@ -35,4 +36,5 @@ def plan_of(data: Dataset) -> SupplierPlan:
 
 
 def lines_of_delivery(data: Dataset, delivery: str) -> DataFrame:
-    return data.lines(spread=True).where(f"delivery = {literal(delivery)}")
+    """One delivery's lines. They tend to lie together, in few of the table's splits."""
+    return spread_lines(data.lines().where(f"delivery = {literal(delivery)}"), share=0.02)

@@ -50,7 +50,11 @@ def unpack_archive_records(spark: SparkSession, folder: str, strict: bool = Fals
     """The data files of all readable archives as numbered text records."""
     lines, _ = unpack_archives(Dataset(spark, folder).table("remote_archives"), strict=strict)
     return lines.where("line IS NOT NULL").selectExpr(
-        "delivery AS archive_name", "file_path", f"{table_of('file_path')} AS table_name", "line_no AS record_no", "line"
+        "delivery AS archive_name",
+        "file_path",
+        f"{table_of('file_path')} AS table_name",
+        "line_no AS record_no",
+        "line",
     )
 
 

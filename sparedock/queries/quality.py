@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sparedock.catalog import SPARES, Catalog
 from sparedock.operators.delimited import parse_delimited
 from sparedock.operators.fixed_width import match_forms
-from sparedock.operators.integrity import colliding_keys, contested_keys, foreign_rows, orphans
+from sparedock.operators.integrity import colliding_keys, contested_keys, foreign_rows, orphans, stored_orphans
 from sparedock.operators.inventory import first_records, with_record_numbers
+from sparedock.operators.joins import union_all
 from sparedock.operators.load_reports import account_for_records, preflight, purge_totals, refresh_totals
 from sparedock.operators.merging import release_changes
 from sparedock.operators.profiling import audit_barcodes, audit_encodings, column_statistics, line_lengths
 from sparedock.operators.rows import FILE, PLACE, text_rows, with_rows
+from sparedock.operators.search import search_column_states
 from sparedock.operators.validation import can_be_invalid, list_violations
 from sparedock.plans import merges
 from sparedock.queries.common import empty_target, plan_of
@@ -56,7 +58,9 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The first address of each kind and supplier in each file, and how many later ones it displaces."""
     table = SPARES["t040"]
-    return text_rows(Dataset(spark, folder).lines(), table).selectExpr(*PLACE, *table.loaded_names, "repeats AS dropped")
+    return text_rows(Dataset(spark, folder).lines(), table).selectExpr(
+        *PLACE, *table.loaded_names, "repeats AS dropped"
+    )
 
 
 def value_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +85,18 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return found.selectExpr("delivery", "table_name", "dlnr", "artnr", "orphan_rows")
 
 
+def orphaned_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored references and linkages without their article, which a database with foreign keys would refuse."""
+    found = stored_orphans(Dataset(spark, folder).stored(), SPARES, "t200")
+    return found.selectExpr("table_name", "dlnr", "artnr", "orphan_rows")
+
+
+def stale_search_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each supplier's stored rows with missing or stale search columns, to tell who needs ``make_searchable``."""
+    stored = Dataset(spark, folder).stored(*(table.name for table in SPARES if table.search))
+    return union_all(search_column_states(rows, SPARES[name]) for name, rows in stored.items())
+
+
 def derived_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Different references or criteria that collapse into one derived key."""
     return colliding_keys(Dataset(spark, folder).lines(spread=True), SPARES.only("t203", "t210"))

@@ -27,13 +27,14 @@ def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def is_small(frame: DataFrame) -> bool:
-    return not frame.isStreaming and input_bytes(frame) < SMALL_BYTES_PER_CORE * core_count(frame)
+def is_small(frame: DataFrame, share: float = 1.0) -> bool:
+    """Whether a frame that keeps about this share of its input is too small to occupy all cores."""
+    return not frame.isStreaming and input_bytes(frame) * share < SMALL_BYTES_PER_CORE * core_count(frame)
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Deal a small table of lines out to all cores, in runs. A large one is not shuffled."""
-    if not is_small(lines):
+def spread_lines(lines: DataFrame, share: float = 1.0) -> DataFrame:
+    """Deal a small number of lines out to all cores, in runs. A large number is not shuffled."""
+    if not is_small(lines, share):
         return lines
     return lines.repartition(core_count(lines), F.expr("hash(delivery, file_path, line_no DIV 1024)"))
 

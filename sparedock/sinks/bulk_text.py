@@ -21,7 +21,9 @@ def bulk_line(table: Table, *, empty_as_null: bool = True) -> str:
     return tab_joined(f"nullif({t}, '')" if empty_as_null and name not in table.never_null else t for name, t in texts)
 
 
-def write_bulk_text(tables: Mapping[str, DataFrame], catalog: Catalog, folder: str, *, empty_as_null: bool = True) -> None:
+def write_bulk_text(
+    tables: Mapping[str, DataFrame], catalog: Catalog, folder: str, *, empty_as_null: bool = True
+) -> None:
     """Write each table to a new subfolder of its name, as headerless UTF-8 files with LF line ends."""
 
     def write(name: str) -> None:

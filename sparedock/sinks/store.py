@@ -97,7 +97,7 @@ class Version:
         self.folders.setdefault(table.name, {})[Folder(self.store.spark, path).qualified()] = None
 
     def append(self, table: TableSpec, rows: DataFrame, size: int | None = None) -> str:
-        """Write rows to a new folder and return it. ``size`` estimates their bytes; by default, those of their input."""
+        """Write rows to a new folder and return it. ``size`` estimates their bytes, by default as their input's."""
         size = input_bytes(rows) if size is None else size
         path = f"{self.store.root}/tables/{table.name}/{uuid.uuid4().hex}"
         if table.partition is None or size < self.store.split_bytes:

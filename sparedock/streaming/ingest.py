@@ -52,7 +52,12 @@ def start_archive_ingest(
 
 
 def start_inserting_new_keys(
-    target: Target, table_name: str, lines: DataFrame, *, options: LoadOptions = LoadOptions(), interval: str | None = None
+    target: Target,
+    table_name: str,
+    lines: DataFrame,
+    *,
+    options: LoadOptions = LoadOptions(),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table topped up from a stream of lines: insert each new key once, however late, and never update."""
     table = target.catalog[table_name]

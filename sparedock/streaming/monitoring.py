@@ -24,7 +24,9 @@ REJECT_COUNTS = TableSpec(
 JOB_STATES = TableSpec("job_states", MERGEABLE_SCHEMA, partition=f"job_id DIV {_JOBS_PER_PARTITION}")
 
 
-def start_reject_counts(store: Store, lines: DataFrame, catalog: Catalog, *, interval: str | None = None) -> StreamingQuery:
+def start_reject_counts(
+    store: Store, lines: DataFrame, catalog: Catalog, *, interval: str | None = None
+) -> StreamingQuery:
     """Keep the numbers of records and rejects per delivery and UTC hour current. Late lines count in their own hour."""
     seconds = "unix_seconds(received_at)"
     tallies = match_forms(records_of(lines, catalog.names), catalog).selectExpr(
@@ -35,7 +37,9 @@ def start_reject_counts(store: Store, lines: DataFrame, catalog: Catalog, *, int
     )
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return aggregate(counts, ["delivery", "hour_start"], "sum(record_count) AS record_count", "sum(rejected) AS rejected")
+        return aggregate(
+            counts, ["delivery", "hour_start"], "sum(record_count) AS record_count", "sum(rejected) AS rejected"
+        )
 
     def apply(batch: DataFrame, version: Version) -> None:
         fold_into(version, REJECT_COUNTS, batch, add_up)

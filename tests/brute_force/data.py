@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 from tests.brute_force import rules
 from tests.java_archives import read_archive
 
-_STORED = {"t042": "stored_countries", "t200": "stored_articles", "t203": "stored_references", "t400": "stored_linkages"}
+_STORED = {
+    "t042": "stored_countries", "t200": "stored_articles", "t203": "stored_references", "t400": "stored_linkages"
+}
 
 
 @dataclass
@@ -141,7 +143,9 @@ class Data:
     def rows(self, *tables, valid=False, planned=False):
         """The landing folder's rows of the given tables, or of all, in load order."""
         deliveries = {name for _, name in self.plan.values()}
-        files = [f for f in self.landing if (not tables or f.table in tables) and (not planned or f.delivery in deliveries)]
+        files = [
+            f for f in self.landing if (not tables or f.table in tables) and (not planned or f.delivery in deliveries)
+        ]
         return [record for file in files for record in (file.valid if valid else file.rows)]
 
     def newest(self, table, key=lambda record: record.key, planned=False):

@@ -105,7 +105,9 @@ def _sliced(data, table, slices, length):
 def parse_position_map(data):
     for table, entries, length in _sheet(data):
         cells = ((e["db_column_name"], e["pos_0based_start"], e["field_length"]) for e in entries)
-        slices = {n: (int(start), int(size)) for n, start, size in cells if n and digits(start) and digits(size) and int(size)}
+        slices = {
+            n: (int(start), int(size)) for n, start, size in cells if n and digits(start) and digits(size) and int(size)
+        }
         yield from _sliced(data, table, slices, max([length, *map(sum, slices.values())]))
 
 
@@ -193,7 +195,9 @@ def dedup_addresses(data):
 
 
 def value_violations(data):
-    return [(*r.place, r.table, name, problem, r.text[name]) for r in data.rows() for name, problem in r.violations.items()]
+    return [
+        (*r.place, r.table, name, problem, r.text[name]) for r in data.rows() for name, problem in r.violations.items()
+    ]
 
 
 def primary_key_violations(data):
@@ -209,7 +213,9 @@ def foreign_key_violations(data):
     delivered = {(r.file.delivery, r.row["dlnr"], r.row["artnr"]) for r in data.rows("t200", valid=True)}
     children = data.rows("t203", "t204", "t209", "t210", "t211", "t232", "t400", valid=True)
     counts = Counter((r.file.delivery, r.table, r.row["dlnr"], r.row["artnr"]) for r in children)
-    return [(*key, rows) for key, rows in counts.items() if key[2:] not in stored and (key[0], *key[2:]) not in delivered]
+    return [
+        (*key, rows) for key, rows in counts.items() if key[2:] not in stored and (key[0], *key[2:]) not in delivered
+    ]
 
 
 def derived_key_collisions(data):

@@ -106,7 +106,9 @@ def load_folder_new_rows(data):
     for file in _supplier_files(data):
         keys = [record.key if KEYS[file.table] else row_text(file.table, record.row) for record in file.valid]
         if len(file.valid) == len(file.rows) and (not KEYS[file.table] or len(set(keys)) == len(keys)):
-            catalogue.tables[file.table] += [(r.row, r) for r, key in zip(file.rows, keys) if key not in catalogue.taken]
+            catalogue.tables[file.table] += [
+                (r.row, r) for r, key in zip(file.rows, keys) if key not in catalogue.taken
+            ]
             catalogue.taken.update(keys)
     return catalogue.texts()
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from tests.brute_force.deliveries import grouped
-from tests.brute_force.rules import digits, token
+from tests.brute_force.rules import digits, normal_form, token
 
 
 def article(row):
@@ -70,6 +70,23 @@ def build_search_index(data):
     return [(*entry, entry in own, cited[entry]) for entry in own | cited.keys() if entry[0]]
 
 
+def stale_search_columns(data):
+    for table, number, vectors in (("t200", "artnr", "artnr_raw_vectors"), ("t203", "refnr", "short_name_vectors")):
+        for dlnr, rows in grouped(data.stored[table], lambda row: row["dlnr"]).items():
+            states = Counter()
+            for row in rows:
+                form, stored = normal_form(row[number]), (row[f"{number}_raw"], row[vectors])
+                if stored != (form, None if form is None else form.lower().split()):
+                    states["missing" if form is not None and None in stored else "stale"] += 1
+            yield table, dlnr, len(rows), states["missing"], states["stale"]
+
+
+def orphaned_stored_rows(data):
+    articles = set(map(article, data.stored["t200"]))
+    counts = Counter((table, *article(row)) for table in ("t203", "t400") for row in data.stored[table])
+    return [(*key, rows) for key, rows in counts.items() if None not in key and key[1:] not in articles]
+
+
 def _searched(data):
     return {row["search_id"]: token(row["term"] and row["term"].strip()) for row in data.table("number_searches")}
 
@@ -92,7 +109,9 @@ def one_edit_apart(a, b):
 def fuzzy_number_search(data):
     searched = Counter(filter(None, _searched(data).values()))
     known = Counter(filter(None, (token(row["artnr"]) for row in data.stored["t200"])))
-    return [(s, a, searched[s], known[a]) for s in searched.keys() - known.keys() for a in known if one_edit_apart(s, a)]
+    return [
+        (s, a, searched[s], known[a]) for s in searched.keys() - known.keys() for a in known if one_edit_apart(s, a)
+    ]
 
 
 def match_references_to_articles(data):
@@ -116,7 +135,9 @@ def article_sheets(data):
     children = data.rows("t203", "t209", "t210", "t211", "t400", valid=True, planned=True)
     entries = grouped(children, lambda record: (record.table, *article(record.row)))
     for row in data.newest("t200", planned=True).values():
-        own = {table: [r.row for r in entries[table, *article(row)]] for table in ("t203", "t209", "t210", "t211", "t400")}
+        own = {
+            table: [r.row for r in entries[table, *article(row)]] for table in ("t203", "t209", "t210", "t211", "t400")
+        }
         yield (
             *article(row),
             row["price"],

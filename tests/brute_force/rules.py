@@ -111,7 +111,9 @@ def short_description(line):
 
 def parse_fixed(table, line):
     """A record's cleaned values by column, or None for a reject."""
-    fitting = [widths for exact, length, widths in FORMS[table] if (len(line) == length if exact else len(line) >= length)]
+    fitting = [
+        widths for exact, length, widths in FORMS[table] if (len(line) == length if exact else len(line) >= length)
+    ]
     if not fitting:
         return short_description(line) if table == "t030" else None
     raw = cut(line, fitting[0])
@@ -156,7 +158,9 @@ def parse_delimited(table, line):
     fields = split_fields(line)
     if len(fields) != len(COLUMNS[table]):
         return None
-    return {name: text if text or (table, name) == ("t042", "lkz") else None for name, text in zip(COLUMNS[table], fields)}
+    return {
+        name: text if text or (table, name) == ("t042", "lkz") else None for name, text in zip(COLUMNS[table], fields)
+    }
 
 
 def convert(table, name, text):

@@ -3,10 +3,12 @@
 from collections import Counter
 from datetime import UTC, datetime
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sparedock.sources.dataset import SCHEMAS
 from tests.brute_force.rules import FORMS
 
 LINES_SCHEMA = "delivery string, file_path string, line_no bigint, line string, received_at timestamp"
@@ -20,7 +22,9 @@ def line(table, form=0, **values):
     _, length, widths = FORMS[table][form]
     values = {**_DEFAULTS, "sa": table[1:], **values}
     cells = ((values.get(name, 1), width) for name, width in widths)
-    return "".join((v.ljust(width) if isinstance(v, str) else str(v).zfill(width))[:width] for v, width in cells).ljust(length)
+    return "".join(
+        (v.ljust(width) if isinstance(v, str) else str(v).zfill(width))[:width] for v, width in cells
+    ).ljust(length)
 
 
 def encoded(lines, end="\r\n"):
@@ -55,6 +59,14 @@ def write_files(folder, files):
     return str(folder)
 
 
+def run_in_duckdb(statement, folder):
+    """The rows of a statement over a data set's tables."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return [tuple(row.values()) for row in connection.sql(statement).to_arrow_table().to_pylist()]
+
+
 def bag(rows):
     """Rows, or a DataFrame's rows, as a multiset in which times and fractions compare sensibly."""
 
@@ -72,5 +84,6 @@ def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     surplus, missing = actual - expected, expected - actual
     assert not surplus and not missing, (
-        f"{surplus.total()} rows too many, such as {list(surplus)[:3]}; {missing.total()} missing, such as {list(missing)[:3]}"
+        f"{surplus.total()} rows too many, such as {list(surplus)[:3]}; "
+        f"{missing.total()} missing, such as {list(missing)[:3]}"
     )

@@ -12,7 +12,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--data",
         action="append",
-        help="Compare the queries on this data instead: a folder in TEST_DATA_DIR, 'empty', or a seed for the made-up set.",
+        help="The data for the queries: a folder in TEST_DATA_DIR, 'empty', or a seed for the made-up set.",
     )
 
 
@@ -23,7 +23,9 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+    }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

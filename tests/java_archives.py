@@ -1,41 +1,38 @@
 """7z archives through Apache Commons Compress, which ships with Spark and is independent of the library's reader."""
 
+from tempfile import NamedTemporaryFile
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 
-def _classes(spark):
-    compress = spark._jvm.org.apache.commons.compress
-    return compress.archivers.sevenz, compress.utils.SeekableInMemoryByteChannel
-
-
 def write_archive(spark, members, method="LZMA2"):
     """An archive of (path, content) pairs. A content of None makes a folder."""
-    sevenz, channel_class = _classes(spark)
-    # The channel grows a byte at a time, so it is given room first.
-    channel = channel_class(4 << 20).truncate(0)
-    archive = sevenz.SevenZOutputFile(channel)
-    archive.setContentCompression(sevenz.SevenZMethod.valueOf(method))
-    for path, content in members:
-        entry = sevenz.SevenZArchiveEntry()
-        entry.setName(path)
-        entry.setDirectory(content is None)
-        archive.putArchiveEntry(entry)
-        if content:
-            archive.write(content)
-        archive.closeArchiveEntry()
-    archive.finish()
-    return bytes(spark._jvm.java.nio.channels.Channels.newInputStream(channel.position(0)).readAllBytes())
+    sevenz = spark._jvm.org.apache.commons.compress.archivers.sevenz
+    with NamedTemporaryFile(suffix=".7z") as file:
+        archive = sevenz.SevenZOutputFile(spark._jvm.java.io.File(file.name))
+        archive.setContentCompression(sevenz.SevenZMethod.valueOf(method))
+        for path, content in members:
+            entry = sevenz.SevenZArchiveEntry()
+            entry.setName(path)
+            entry.setDirectory(content is None)
+            archive.putArchiveEntry(entry)
+            if content:
+                archive.write(content)
+            archive.closeArchiveEntry()
+        archive.close()
+        return file.read()
 
 
 def read_archive(spark, content):
     """The (path, content) pairs of an archive's files, or None if it cannot be read."""
-    sevenz, channel_class = _classes(spark)
+    compress = spark._jvm.org.apache.commons.compress
+    members = []
     try:
-        archive, members = sevenz.SevenZFile(channel_class(content or b"")), []
+        archive = compress.archivers.sevenz.SevenZFile(compress.utils.SeekableInMemoryByteChannel(content or b""))
         while (entry := archive.getNextEntry()) is not None:
             if not entry.isDirectory():
                 members.append((entry.getName(), bytes(archive.getInputStream(entry).readAllBytes())))
-        return members
     except (Py4JJavaError, PySparkException):
         return None
+    return members

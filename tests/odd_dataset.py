@@ -63,27 +63,44 @@ class _Maker:
             text = line(table, self.random.randrange(len(FORMS[table])), **values)
             if table == "t030" and self.sometimes(0.5):
                 head = text[29:41] + text[22:29]
-                text = self.pick(["", " \t"]) + head + self.pick(["", " Pad ", "x" * 82, "y" * (201 if dirt else 200)]) + text[-1]
+                text = self.pick(["", " \t"]) + head + self.pick(
+                    ["", " Pad ", "x" * 82, "y" * (201 if dirt else 200)]
+                ) + text[-1]
             yield text
             if self.sometimes(0.25):
-                yield self.pick(["", " \t\xa0", text[:-1], text[:9], text + "~", "junk " * 30, text if dirt else " " * 53])
+                yield self.pick(
+                    ["", " \t\xa0", text[:-1], text[:9], text + "~", "junk " * 30, text if dirt else " " * 53]
+                )
 
     def fixed_files(self, supplier):
         paths = [(table, f"{table[1:]}.0001") for table in COLUMNS]
         paths += [(table, f"{self.pick(['', 'late/', 'a/b/'])}{table[1:]}.000{n}") for table in COLUMNS for n in (1, 2)]
         files = {path: list(self.fixed_lines(table, supplier)) for table, path in paths if self.sometimes(0.6)}
         axles = [f"{n:06}{n * 3.5:07.2f}{'axle':10}0" for n in range(7)] + ["short"]
-        return files | {"140.0001": axles, "200.0009": ["", " "], "200.0001.bak": ["x"], "200.0001/x": ["x"], "x200.0001": ["x"]}
+        return files | {
+            "140.0001": axles, "200.0009": ["", " "], "200.0001.bak": ["x"], "200.0001/x": ["x"], "x200.0001": ["x"]
+        }
 
     def delivery_lines(self):
-        colliding = [line("t203", artnr="X", refnr_raw=number, sort=sort) for number, sort in (("12", "3"), ("1", "23"))]
+        colliding = [
+            line("t203", artnr="X", refnr_raw=number, sort=sort) for number, sort in (("12", "3"), ("1", "23"))
+        ]
         chain = [line("t204", artnr=f"N{n}", ersatznr_raw=f"N{n + 1}") for n in range(70)]
         rejects = [text for n in range(8) for text in (line("t211", artnr=f" 😀{n}"), "", f"cut {n}")]
+        special = {
+            "200.0000": [line("t200", artnr=number, beznr=place) for place, number in enumerate(NUMBERS[6:])],
+            "203.0000": [line("t203", artnr="A-7", refnr_raw=number, sort=9) for number in NUMBERS],
+            "203.0005": colliding,
+            "204.0005": chain,
+            "211.0005": rejects,
+        }
         for delivery, supplier in DELIVERIES.items():
-            extras = {"203.0005": colliding, "204.0005": chain, "211.0005": rejects} if delivery == "0042" else {}
+            extras = special if delivery == "0042" else {}
             for path, lines in (self.fixed_files(supplier) | extras).items():
                 for number, text in enumerate(lines):
-                    yield delivery, path, number * 21 - 3, text, NOON + timedelta(minutes=self.pick([0, 0, 59, 60, -900]))
+                    yield delivery, path, number * 21 - 3, text, NOON + timedelta(
+                        minutes=self.pick([0, 0, 59, 60, -900])
+                    )
         yield "0004", "readme.txt", 1, "no data here", NOON
 
     def content(self, lines):
@@ -113,7 +130,10 @@ class _Maker:
             yield "0042", f"twice/200.000{number}", b"T;;0042;200;1;2;3.0;0\nT;;0042;200;01;2;3;0\nU;;0042;200;;2;3;0"
         yield "0042", "utf8/120.0001", "﻿7;Käfer;0\n8;Bär;0".encode()
         yield "0042", "odd/120.0001", b'9;\x81\x80\x85;0\n\xa0\n10;"open;0\n11;"a""b"c"d;\n12;x;0;\n'
-        yield from (("0007", path, content) for path, content in {"200.0003": b"", "999.0001": b"a;b", "_200.0001": b"x"}.items())
+        yield from (
+            ("0007", path, content)
+            for path, content in {"200.0003": b"", "999.0001": b"a;b", "_200.0001": b"x"}.items()
+        )
 
     def delimited_line(self, values):
         def field(text):
@@ -123,7 +143,9 @@ class _Maker:
         return ";".join(map(field, values.values()))
 
     def parsed(self, table, supplier):
-        return File("", f"{table[1:]}.0001", [(n, text, None) for n, text in enumerate(self.fixed_lines(table, supplier))])
+        return File(
+            "", f"{table[1:]}.0001", [(n, text, None) for n, text in enumerate(self.fixed_lines(table, supplier))]
+        )
 
     def stored(self, table):
         rows = {}
@@ -157,10 +179,16 @@ class _Maker:
                     "index": pick([None, -1, 0, 1, 2, 9]),
                     "truncate_first": pick([None, True, False]),
                     "truncated_at_start": pick([None, True, False]),
-                    "by_supplier": {i: pick([{"rows": pick([10, 4, 5, 0, "7", 1.5, None])}, None]) for i in ("42", "0042")},
+                    "by_supplier": {
+                        i: pick([{"rows": pick([10, 4, 5, 0, "7", 1.5, None])}, None]) for i in ("42", "0042")
+                    },
+                }
+                text = json.dumps(
+                    {name: value for name, value in batch.items() if value is not None or self.sometimes(0.5)}
+                )
+                error = {
+                    "level": pick([None, "warning"]), "message": pick([None, "full\nmore", "full"]), "table_name": None
                 }
-                text = json.dumps({name: value for name, value in batch.items() if value is not None or self.sometimes(0.5)})
-                error = {"level": pick([None, "warning"]), "message": pick([None, "full\nmore", "full"]), "table_name": None}
                 update = (
                     job_id * 7001,
                     seq,
@@ -185,7 +213,8 @@ def _catalog_columns():
             length = column.size if column.type == "varchar" and (table.name, column.name) != ("t110", "name") else None
             precision, scale = (column.size, column.scale) if column.type == "numeric" else (None, None)
             place = table.key.index(column.name) + 1 if column.name in table.key else None
-            yield table.name, ordinal * 10, column.name, column.type, length, precision, scale, place is None, place, None
+            definition = column.name, column.type, length, precision, scale
+            yield table.name, ordinal * 10, *definition, place is None, place, None
 
 
 def _position_map():

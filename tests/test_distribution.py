@@ -23,7 +23,9 @@ def test_running_totals_carry_over_from_range_to_range(spark):
     rows = [("hot", n, n % 5) for n in range(500)] + [("cold", n, 2) for n in range(3)]
     totals = total_before(frame(spark, rows[::-1], "name string, place int, weight int"), ["name"], ["place"], "weight")
     groups = grouped(rows, lambda row: row[0]).values()
-    assert_same_rows(totals, [(*row, t) for own in groups for row, t in zip(own, accumulate([0] + [r[2] for r in own]))])
+    assert_same_rows(
+        totals, [(*row, t) for own in groups for row, t in zip(own, accumulate([0] + [r[2] for r in own]))]
+    )
 
 
 def test_lines_are_numbered_across_blocks_and_files(spark):
@@ -37,14 +39,18 @@ def test_previous_values_reach_across_empty_blocks(spark):
     counters = [1, 2, 9, 10, 57, 58, 1000]
     rows = frame(spark, [("k", n, -n) for n in counters] + [("other", 30, 5)], "name string, counter int, value int")
     expected = [("k", n, -n, before and -before) for n, before in zip(counters, [None, *counters])]
-    assert_same_rows(with_previous(rows, "name", "counter", "value", block_size=10), [*expected, ("other", 30, 5, None)])
+    assert_same_rows(
+        with_previous(rows, "name", "counter", "value", block_size=10), [*expected, ("other", 30, 5, None)]
+    )
 
 
 @pytest.mark.parametrize("length", [3, 4, 16])
 def test_chains_that_end_exactly_at_a_pass_are_not_taken_for_loops(spark, length):
     chain, circle = [(n + 1, n) for n in range(length)], [(-1, -2), (-2, -3), (-3, -2)]
     paths = follow_paths(frame(spark, chain + circle, "node int, successor int"), [])
-    assert_same_rows(paths, [(*step, 0, step[0], False) for step in chain] + [(*step, None, None, True) for step in circle])
+    assert_same_rows(
+        paths, [(*step, 0, step[0], False) for step in chain] + [(*step, None, None, True) for step in circle]
+    )
 
 
 def test_components_are_found_when_no_task_sees_the_whole_graph(spark):
@@ -74,7 +80,9 @@ def test_sketches_keep_their_bounds_when_they_overflow(spark):
     frequent = dict(frequent_tokens(rows, "refnr").collect())
     assert frequent == {"at": pytest.approx(600, abs=300), "hot": pytest.approx(199_800, abs=300)}
 
-    linkages = rows.selectExpr("CAST(id % 2 AS string) AS dlnr", "id DIV 4 AS artnr", "'002' AS vknzielart", "id DIV 2 AS vknzielnr")
+    linkages = rows.selectExpr(
+        "CAST(id % 2 AS string) AS dlnr", "id DIV 4 AS artnr", "'002' AS vknzielart", "id DIV 2 AS vknzielnr"
+    )
     total = linkage_cardinalities(linkages).where("scope = 'total'").first()
     assert total[2:] == (600_000, pytest.approx(300_000, rel=0.03), pytest.approx(300_000, rel=0.03))
 

@@ -20,7 +20,9 @@ def test_a_saved_model_predicts_the_groups_of_held_out_articles(spark, tmp_path)
         group = pick([1, 1, 2, 3, 4])
         files["42", "200.0001"].append(line("t200", artnr=f"A{number}", beznr=number, price=pick(["0", "-1", "9.99"])))
         files["42", "211.0001"].append(line("t211", artnr=f"A{number}", genartnr=group))
-        files["42", "030.0001"].append(line("t030", beznr=number, bez=f"{pick([words[group], ''])} {pick(['links', 'rechts'])}"))
+        files["42", "030.0001"].append(
+            line("t030", beznr=number, bez=f"{pick([words[group], ''])} {pick(['links', 'rechts'])}")
+        )
         files["42", "210.0001"].append(line("t210", artnr=f"A{number}", kritnr=pick([group * 10, group * 10, 99])))
     files["42", "200.0001"].append(line("t200", artnr="NOTHING KNOWN", beznr=999))
     lines = lines_frame(spark, files)
@@ -41,7 +43,9 @@ def test_left_out_linkages_are_suggested(spark):
     fits = [(dlnr, artnr, "00001", part * 10 + n) for part, dlnr, artnr in offers for n in range(10)]
     hidden = set(chance.sample(fits, len(fits) // 10))
     rows = [(*link, "002") for link in fits if link not in hidden] + [(None, "X", "00001", 1, "002")]
-    cited = [(dlnr, artnr, "000001", number) for part, dlnr, artnr in offers for number in (f"0{part}.x", "EVERYONE", None)]
+    cited = [
+        (dlnr, artnr, "000001", number) for part, dlnr, artnr in offers for number in (f"0{part}.x", "EVERYONE", None)
+    ]
 
     suggestions = suggest_linkages(
         frame(spark, rows * 2, "dlnr string, artnr string, genartnr string, vknzielnr int, vknzielart string"),

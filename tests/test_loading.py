@@ -47,7 +47,9 @@ def test_a_reload_sets_aside_what_is_wrong_and_accounts_for_everything(target, t
 
     columns = ("artnr", "artnr_raw_vectors", "price", "_job_id", "_line_no")
     price = Decimal("1.50")
-    assert_same_rows(target.read("t200", origin=True).select(*columns), [("00A-1", ["a1"], price, 2, 1), ("B", ["b"], price, 2, 4)])
+    assert_same_rows(
+        target.read("t200", origin=True).select(*columns), [("00A-1", ["a1"], price, 2, 1), ("B", ["b"], price, 2, 4)]
+    )
     assert_same_rows(
         target.quarantine().select("file_path", "line_no", "kind", "reason"),
         [
@@ -60,7 +62,9 @@ def test_a_reload_sets_aside_what_is_wrong_and_accounts_for_everything(target, t
     )
     assert (job.status, job.progress["purged"], job.progress["tables"]) == ("completed", {"t200": 1}, {"t200": 2})
     assert [error["level"] for error in job.errors] == ["error", "warning", "error"]
-    history = newest_jobs(target.jobs.updates()).selectExpr("job_id", "status", "error_count", "finished_at >= started_at")
+    history = newest_jobs(target.jobs.updates()).selectExpr(
+        "job_id", "status", "error_count", "finished_at >= started_at"
+    )
     assert_same_rows(history, [(1, "completed", 0, True), (2, "completed", 3, True)])
 
 

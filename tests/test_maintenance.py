@@ -49,7 +49,9 @@ def changed_partitions(before, after):
     return {partition for partition, _ in before.items() ^ after.items()}
 
 
-@pytest.mark.parametrize(("supplier_id", "gone", "partition"), [("42", ["0042", " 0042"], "0042"), ("AB", ["AB"], "other")])
+@pytest.mark.parametrize(
+    ("supplier_id", "gone", "partition"), [("42", ["0042", " 0042"], "0042"), ("AB", ["AB"], "other")]
+)
 def test_a_purge_touches_only_the_suppliers_partition(target, supplier_id, gone, partition):
     before = folders(target)
     assert purge_supplier(target, supplier_id).progress["purged"] == {"t200": len(gone)}
@@ -95,10 +97,14 @@ def test_an_upsert_takes_the_newest_row_and_a_second_one_changes_nothing(spark,
 
 
 def test_inserting_new_keys_reports_those_that_a_file_holds_twice(spark, target):
-    lines = lines_frame(spark, {("42", "200.0001"): [line("t200", artnr=number) for number in ("0A-1", "0A-1", "B", "B")]})
+    lines = lines_frame(
+        spark, {("42", "200.0001"): [line("t200", artnr=number) for number in ("0A-1", "0A-1", "B", "B")]}
+    )
     assert insert_new_keys(target, "t200", lines).progress["total_rows"] == 1
     assert insert_new_keys(target, "t200", lines).progress["total_rows"] == 0
-    assert_same_rows(target.quarantine().select("line_no", "kind", "reason"), [(3, "doubled_key", "2 rows have the key B\t0042")])
+    assert_same_rows(
+        target.quarantine().select("line_no", "kind", "reason"), [(3, "doubled_key", "2 rows have the key B\t0042")]
+    )
 
 
 def test_trimming_reports_keys_that_become_equal(spark, tmp_path):
@@ -119,7 +125,9 @@ def test_a_purge_fails_before_any_change_if_rows_would_lose_their_article(spark,
         t205 = { columns = ["artnr varchar(22)", "dlnr integer"], parents = { t200 = ["artnr"] } }
         """
     )
-    target = filled_target(spark, tmp_path, {"t200": [("A", "0001"), ("B", "0002")], "t205": [("A", 2), ("B", 2)]}, catalog)
+    target = filled_target(
+        spark, tmp_path, {"t200": [("A", "0001"), ("B", "0002")], "t205": [("A", 2), ("B", 2)]}, catalog
+    )
     with pytest.raises(PurgeBlocked, match="t205"):
         purge_supplier(target, "1")
     assert target.open().number == 1

@@ -58,7 +58,9 @@ def test_schema_widths_follow_the_options_and_problems_are_reported():
 def test_lines_that_fit_no_special_form_fall_back_on_schema_widths(spark):
     lines = lines_frame(spark, {("7", "042.0001"): ["short"], ("7", "209.0001"): [line("t209"), line("t209", form=1)]})
     with_filler = SPARES.only("t209").with_forms({"t209": SPARES["t209"].forms[1]})
-    assert_same_rows(text_rows(lines, with_schema_forms(with_filler)["t209"]).select("form"), [["schema"], ["with_filler"]])
+    assert_same_rows(
+        text_rows(lines, with_schema_forms(with_filler)["t209"]).select("form"), [["schema"], ["with_filler"]]
+    )
 
 
 def test_a_layout_sheet_is_read_from_csv_and_goes_before_other_forms(spark, tmp_path):
@@ -135,11 +137,15 @@ def test_numbers_convert_by_the_rules_of_their_type(spark):
 
 def test_blank_means_only_unicode_white_space(spark):
     assert len(WHITE_SPACE) == 29
-    assert evaluate(spark, is_blank("text"), ["", WHITE_SPACE, "\u200b", " x", None]) == [True, True, False, False, None]
+    assert evaluate(spark, is_blank("text"), ["", WHITE_SPACE, "\u200b", " x", None]) == [
+        True, True, False, False, None
+    ]
 
 
 def test_bulk_text_keeps_null_apart_from_its_marker(spark):
-    assert evaluate(spark, tab_joined(["text", "''"]), [None, "\\N", "a\tb\r\n"]) == ["\\N\t", "\\\\N\t", "a\\tb\\r\\n\t"]
+    assert evaluate(spark, tab_joined(["text", "''"]), [None, "\\N", "a\tb\r\n"]) == [
+        "\\N\t", "\\\\N\t", "a\\tb\\r\\n\t"
+    ]
 
 
 def test_literals_survive_any_text(spark):

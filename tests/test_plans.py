@@ -38,7 +38,12 @@ def plan(capsys, configure):
 
 @pytest.mark.parametrize(
     "query",
-    [parsing.parse_cross_references, parsing.parse_position_map, parsing.derive_composite_keys, quality.value_violations],
+    [
+        parsing.parse_cross_references,
+        parsing.parse_position_map,
+        parsing.derive_composite_keys,
+        quality.value_violations,
+    ],
 )
 def test_parsing_is_one_scan_without_shuffle_or_python(spark, folder, plan, query):
     text = plan(query(spark, folder))
@@ -81,7 +86,9 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_side(spark, plan, con
 
 def test_a_cluster_needs_a_shared_scratch_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch_root(session({"spark.checkpoint.dir": "hdfs://shared/scratch/"})) == "hdfs://shared/scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,4 +1,4 @@
-"""Every query against its brute-force version."""
+"""Every query against its brute-force version and, where it has one, its SQL statement."""
 
 import math
 from collections import Counter
@@ -7,13 +7,14 @@ from inspect import getmembers, isfunction
 import pytest
 
 from sparedock.queries import catalogue, discovery, jobs, loads, maintenance, models, parsing, quality, streams
+from sparedock.queries.sql import statements
 from tests.brute_force import deliveries as expected_deliveries
 from tests.brute_force import loads as expected_loads
 from tests.brute_force import reports as expected_reports
 from tests.brute_force.deliveries import grouped
 from tests.brute_force.reports import article
 from tests.brute_force.rules import token
-from tests.builders import assert_same_rows
+from tests.builders import assert_same_rows, run_in_duckdb
 
 
 def functions_of(*modules):
@@ -27,12 +28,16 @@ def functions_of(*modules):
 
 QUERIES = functions_of(discovery, parsing, quality, jobs, catalogue, maintenance, loads, streams)
 EXPECTED = functions_of(expected_deliveries, expected_loads, expected_reports)
+STATEMENTS = statements()
 ESTIMATES = {"approx_supplier_cardinalities", "approx_linkage_quantiles", "frequent_reference_numbers"}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in ESTIMATES])
 def test_exact_query(spark, data, name):
-    assert_same_rows(QUERIES[name](spark, data.folder), EXPECTED[name](data))
+    rows = QUERIES[name](spark, data.folder).collect()
+    assert_same_rows(rows, EXPECTED[name](data))
+    if name in STATEMENTS:
+        assert_same_rows(rows, run_in_duckdb(STATEMENTS[name], data.folder))
 
 
 def test_cardinalities_are_close(spark, data):
@@ -84,7 +89,9 @@ def test_every_article_gets_a_trained_product_group(spark, data):
 
 
 def test_suggested_linkages_are_new_and_for_linked_articles(spark, data):
-    linked = {(*article(row), row["genartnr"], row["vknzielnr"]) for row in data.stored["t400"] if row["vknzielart"] == "002"}
+    linked = {
+        (*article(row), row["genartnr"], row["vknzielnr"]) for row in data.stored["t400"] if row["vknzielart"] == "002"
+    }
     suggested = [row[:4] for row in models.suggest_missing_linkages(spark, data.folder).collect()]
     assert len(set(suggested)) == len(suggested)
     assert not linked & set(suggested)

@@ -9,7 +9,13 @@ import pytest
 from sparedock.functions.encoding import code_page
 from sparedock.operators.inventory import UnknownTable, list_data_files, route_tables
 from sparedock.sources import sevenzip
-from sparedock.sources.archives import inspect_archives, list_archives, select_for_sync, unpack_archives, verified_chunks
+from sparedock.sources.archives import (
+    inspect_archives,
+    list_archives,
+    select_for_sync,
+    unpack_archives,
+    verified_chunks,
+)
 from sparedock.sources.folders import folder_lines
 from sparedock.sources.records import decode_lines, decode_records
 from tests.brute_force.rules import decode
@@ -106,7 +112,9 @@ def test_records_are_numbered_across_the_chunks_of_a_large_member(spark):
 
 def test_unreadable_archives_in_a_folder_are_reported_or_fail_strict_mode(spark, tmp_path):
     good = write_archive(spark, [("200.0001", b"text"), ("notes.txt", b"12")])
-    archives = list_archives(spark, write_files(tmp_path / "a b", {".good.7z": good, "cut.7z": good[:-1], "no.7z": b""}))
+    archives = list_archives(
+        spark, write_files(tmp_path / "a b", {".good.7z": good, "cut.7z": good[:-1], "no.7z": b""})
+    )
     lines, unreadable = unpack_archives(archives)
     assert_same_rows(lines, [(".good.7z", "200.0001", 1, "text")])
     assert_same_rows(unreadable, [("cut.7z", "the archive is cut short"), ("no.7z", "it is not a 7z archive")])
