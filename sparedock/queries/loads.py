@@ -127,7 +127,7 @@ def resume_full_refresh(spark: SparkSession, folder: str, stop_at: str = DEFAULT
     """A restart drill for an empty-first batch: the rows in the catalogue afterwards, by supplier, table and run."""
     data = Dataset(spark, folder)
     plan = plan_of(data)
-    rows = _stop_and_restart(data, plan, stop_at, empty_first=True).all_rows()
+    rows = _stop_and_restart(data, plan, stop_at, empty_first=True).all_rows().where("_run_no IS NOT NULL")
     counts = aggregate(rows, ["_delivery AS delivery", "table_name", "_run_no AS run_no"], "count(*) AS row_count")
     return counts.selectExpr(f"{plan.supplier_of_delivery} AS supplier_id", "table_name", "run_no", "row_count")
 
