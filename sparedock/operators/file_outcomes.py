@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from sparedock.functions.names import FILE_ORDER
 from sparedock.functions.sql import one_of
 from sparedock.functions.suppliers import owns
-from sparedock.operators.joins import skew_safe_join
+from sparedock.operators.joins import narrowed_to, skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE
 
@@ -33,7 +33,8 @@ def first_holders(
         "table_name", "row_key", *within, f"struct({', '.join(order)}) AS file"
     )
     if stored is not None:
-        claims = claims.unionByName(stored.selectExpr("table_name", "row_key"), allowMissingColumns=True)
+        rivals = narrowed_to(stored.selectExpr("table_name", "row_key"), claims, "row_key")
+        claims = claims.unionByName(rivals, allowMissingColumns=True)
     firsts = aggregate(claims, [*KEY, *within], "min(file) AS file", "bool_or(file IS NULL) AS is_stored")
     return firsts.where("NOT is_stored").selectExpr("table_name", "row_key", "file.delivery", "file.file_path")
 

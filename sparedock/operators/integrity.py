@@ -10,7 +10,7 @@ from sparedock.catalog import SUPPLIER_COLUMN, Catalog, Table
 from sparedock.functions.sql import computed_once, literal, quoted
 from sparedock.functions.suppliers import owns
 from sparedock.operators.file_outcomes import KEY
-from sparedock.operators.joins import sized_join, skew_safe_join, union_all
+from sparedock.operators.joins import skew_safe_join, union_all
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, key_as_text, row_key, row_owner, select_valid, stored_keys, with_rows
 from sparedock.operators.slots import by_table, slot_of, value_of
@@ -61,16 +61,23 @@ def orphans(lines: DataFrame, stored_parents: DataFrame, catalog: Catalog, paren
 
 
 def stored_orphans(stored: Mapping[str, DataFrame], catalog: Catalog, parent: str) -> DataFrame:
-    """Count the stored rows that refer to a row which the stored parent table lacks. A null refers to nothing."""
+    """Per stored child table and supplier: its rows, those that name no parent, and those whose parent is missing."""
     key = catalog[parent].key
-    columns = list(map(quoted, key))
+    columns = list(map(quoted, dict.fromkeys([SUPPLIER_COLUMN, *key])))
     children = union_all(
         rows.selectExpr(f"{literal(name)} AS table_name", *columns)
         for name, rows in stored.items()
         if parent in catalog[name].parents
     )
-    counts = aggregate(children.dropna(), ["table_name", *columns], "count(*) AS orphan_rows")
-    return sized_join(counts, stored[parent].selectExpr(*columns), key, "anti")
+    counts = aggregate(children, ["table_name", *columns], "count(*) AS rows")
+    complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)
+    return aggregate(
+        skew_safe_join(counts, stored[parent].selectExpr(*map(quoted, key), "true AS found"), key, "left"),
+        ["table_name", SUPPLIER_COLUMN],
+        "sum(rows) AS row_count",
+        f"sum(IF({complete}, 0, rows)) AS unassigned_rows",
+        f"sum(IF({complete} AND found IS NULL, rows, 0)) AS orphan_rows",
+    )
 
 
 def colliding_keys(lines: DataFrame, catalog: Catalog) -> DataFrame:

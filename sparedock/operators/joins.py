@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparedock.functions.sql import quoted
 from sparedock.runtime.sizing import input_bytes
@@ -14,6 +15,10 @@ from sparedock.runtime.sizing import input_bytes
 # compresses so well that Spark's own estimate would let millions of keys pass as a few megabytes.
 BROADCAST_INPUT_BYTES = 2 << 20
 
+# A Bloom filter gets a 64-bit word for about eight keys' worth of input, and never has more words than this.
+_INPUT_BYTES_PER_WORD = 128
+_MAX_FILTER_WORDS = 2 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -27,6 +32,24 @@ def sized_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, list(keys), how)
 
 
+def narrowed_to(large: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows of ``large`` whose key may be among those of ``few``; none that is gets lost.
+
+    It saves shuffling all stored keys to compare them with one delivery. The keys of ``few`` are folded
+    into a Bloom filter of bounded size, which is broadcast. If ``few`` is too large for that, or
+    ``large`` is no larger, all rows are passed on.
+    """
+    size = input_bytes(few)
+    words = size // _INPUT_BYTES_PER_WORD + 1
+    if words > _MAX_FILTER_WORDS or input_bytes(large) <= max(size, BROADCAST_INPUT_BYTES):
+        return large
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(_hash, {shift}) & 63 AS int))" for shift in (46, 52, 58))
+    probe = (f"xxhash64({quoted(key)}) AS _hash", f"pmod(_hash, {words}) AS _word", f"{bits} AS _bits")
+    bloom = few.selectExpr(*probe).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
+    candidates = large.selectExpr("*", *probe).join(F.broadcast(bloom), "_word").where("_set & _bits = _bits")
+    return candidates.selectExpr(*map(quoted, large.columns))
+
+
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A ``sized_join`` in which adaptive execution can always split the left side's hot keys.
 

@@ -73,7 +73,7 @@ class Staged:
 
     @classmethod
     def write_keys(cls, classified: DataFrame, catalog: Catalog) -> Staged:
-        """Keep the ``row_key`` in place of the values, which is enough to judge files but not to load them."""
+        """Keep the ``row_key`` in place of the values, which is enough to check files but not to load them."""
         keys = classified.selectExpr(
             *PLACE, "table_name", "status", "reason", "repeat_key", f"{row_key(catalog)} AS row_key"
         )

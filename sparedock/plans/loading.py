@@ -1,4 +1,4 @@
-"""The steps that all loads share: stage the lines, judge the files, write what passes and account for it."""
+"""The steps that all loads share: stage the lines, check the files, write what passes and account for it."""
 
 from __future__ import annotations
 
@@ -138,7 +138,7 @@ class CheckedLoad:
         job: Job,
         options: LoadOptions,
         purge: Sequence[str] = (),
-        after_table: Callable[[str], None] | None = None,
+        on_table: Callable[[str], None] | None = None,
     ) -> dict[str, dict[str, int]]:
         """Purge the given suppliers and append the loaded files, all tables side by side, without publishing.
 
@@ -149,12 +149,12 @@ class CheckedLoad:
         purged = {}
 
         def update(table: Table) -> None:
+            if on_table:
+                on_table(table.name)
             purged[table.name] = purge_table(version, table, purge)
             if rows.get(table.name):
                 size = int(rows[table.name] * self.bytes_per_row)
                 version.append(spec_of(table), self._typed_rows(table, job, options), size)
-                if after_table:
-                    after_table(table.name)
 
         largest_first = sorted(catalog, key=lambda table: -rows.get(table.name, 0))
         updates = [partial(update, table) for table in largest_first]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.names import AGE_ORDER
 from sparedock.functions.sql import with_replaced
+from sparedock.operators.joins import narrowed_to
 from sparedock.operators.merging import new_keys, new_keys_doubled, new_rows, upserted
 from sparedock.operators.ordering import aggregate, last_per_key
 from sparedock.operators.rows import PLACE, stored_keys
@@ -47,7 +48,7 @@ def append_new_keys(version: Version, table: Table, staged: Staged, job_id: int
     New keys that one file holds twice are reported there too, as ``doubled_key``.
     """
     rows = staged.keyed_lines().where("status = 'valid'")
-    stored = stored_keys(table, version.read(spec_of(table)))
+    stored = narrowed_to(stored_keys(table, version.read(spec_of(table))), rows, "row_key")
     doubled = new_keys_doubled(rows, stored).selectExpr(
         *PLACE, "table_name", "'doubled_key' AS kind", "concat(copies, ' rows have the key ', row_key) AS reason"
     )

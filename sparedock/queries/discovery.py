@@ -14,7 +14,7 @@ from sparedock.operators.rows import FILE
 from sparedock.operators.supplier_plan import choose_sources
 from sparedock.sources.archives import inspect_archives, select_for_single_load, unpack_archives
 from sparedock.sources.dataset import Dataset
-from sparedock.sources.records import file_records, records_of
+from sparedock.sources.records import decode_files, records_of
 
 
 def discover_data_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def sample_records(spark: SparkSession, folder: str, count: int = 5) -> DataFram
 
 def decode_file_records(spark: SparkSession, folder: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The raw delimited data files as numbered text records."""
-    records = file_records(Dataset(spark, folder).table("delimited_files"), encoding)
+    records = decode_files(Dataset(spark, folder).table("delimited_files"), encoding)
     return records.where("line IS NOT NULL").selectExpr(*FILE, "line_no AS record_no", "line")
 
 

@@ -137,11 +137,14 @@ class DrillStop(RuntimeError):
 
 
 def _stop_and_restart(data: Dataset, plan: SupplierPlan, stop_at: str, *, empty_first: bool) -> Target:
-    """Let a batch finish the suppliers before ``stop_at`` and fail after the next one's first table; then resume it."""
+    """Let a batch finish the suppliers before ``stop_at`` and fail with only the next step's articles written.
+
+    Then resume it as another process would, knowing nothing but the target's folder.
+    """
 
     def fail_in_mid_supplier(step_ids: list[str], table_name: str) -> None:
-        if step_ids[0] >= stop_at:
-            raise DrillStop(f"Stopped after writing {table_name} of supplier {step_ids[0]}.")
+        if step_ids[0] >= stop_at and table_name != "t200":
+            raise DrillStop(f"Stopped before {table_name} of supplier {step_ids[0]}.")
 
     first = stored_target(data)
     before = max(1, sum(supplier_id < stop_at for supplier_id in plan.ids))

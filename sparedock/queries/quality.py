@@ -86,9 +86,8 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphaned_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored references and linkages without their article, which a database with foreign keys would refuse."""
-    found = stored_orphans(Dataset(spark, folder).stored(), SPARES, "t200")
-    return found.selectExpr("table_name", "dlnr", "artnr", "orphan_rows")
+    """Each supplier's stored references and linkages that name no article, or one that is not stored."""
+    return stored_orphans(Dataset(spark, folder).stored(), SPARES, "t200")
 
 
 def stale_search_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
-SELECT table_name, dlnr, artnr, count(*) AS orphan_rows
+SELECT table_name, dlnr, count(*) AS row_count, count(*) - count(dlnr || artnr) AS unassigned_rows,
+    count(dlnr || artnr) - count(found) AS orphan_rows
 FROM (
     SELECT 't203' AS table_name, dlnr, artnr FROM stored_references
     UNION ALL SELECT 't400', dlnr, artnr FROM stored_linkages
-) ANTI JOIN stored_articles USING (dlnr, artnr)
-WHERE dlnr IS NOT NULL AND artnr IS NOT NULL
+) LEFT JOIN (SELECT dlnr, artnr, true AS found FROM stored_articles) USING (dlnr, artnr)
 GROUP BY ALL

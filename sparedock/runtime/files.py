@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """A path that Spark's readers take literally even if it holds wildcard characters."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder, named by any path that Spark can read."""
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,10 +17,8 @@ MAX_CONCURRENT_ACTIONS = 16
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions concurrently, so that small tables do not leave the cluster idle one by one.
 
-    They keep the caller's job group. After a failure the waiting ones are not started.
+    They keep the caller's job group. A failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        for waiting in wait(futures, return_when=FIRST_EXCEPTION).not_done:
-            waiting.cancel()
-    return [future.result() for future in futures if not future.cancelled()]
+    return [future.result() for future in futures]

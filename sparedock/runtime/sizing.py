@@ -18,9 +18,10 @@ _MAX_TASKS_PER_CORE = 32
 
 
 def input_bytes(frame: DataFrame) -> int:
-    """The stored size of everything that the frame reads, from file listings alone."""
+    """The stored size of the tables that the frame reads, each counted once, from file listings alone."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(table.computeStats().sizeInBytes()) for table in tables.values())
 
 
 def core_count(frame: DataFrame) -> int:
@@ -32,11 +33,14 @@ def is_small(frame: DataFrame, share: float = 1.0) -> bool:
     return not frame.isStreaming and input_bytes(frame) * share < SMALL_BYTES_PER_CORE * core_count(frame)
 
 
+def dealt_in_runs(lines: DataFrame, tasks: int) -> DataFrame:
+    """Share lines out evenly, however large their files are. Neighbours stay together, which compresses well."""
+    return lines.repartition(tasks, F.expr("hash(delivery, file_path, line_no DIV 1024)"))
+
+
 def spread_lines(lines: DataFrame, share: float = 1.0) -> DataFrame:
-    """Deal a small number of lines out to all cores, in runs. A large number is not shuffled."""
-    if not is_small(lines, share):
-        return lines
-    return lines.repartition(core_count(lines), F.expr("hash(delivery, file_path, line_no DIV 1024)"))
+    """Deal a small number of lines out to all cores. A large number is not shuffled."""
+    return dealt_in_runs(lines, core_count(lines)) if is_small(lines, share) else lines
 
 
 def packed_task_count(packed: DataFrame, size: int) -> int:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparedock.functions.encoding import DEFAULT_ENCODING
 from sparedock.functions.names import ARCHIVE_SUFFIX, DATA_FILE_NAME, archive_stem, has_archive_suffix, is_logistics
@@ -44,12 +45,10 @@ DEFAULT_PATTERN = f"*{ARCHIVE_SUFFIX}"
 HELD_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 
-_CHUNKS = "delivery string, file_path string, records_before bigint, content binary, error string"
-_CHUNK_TYPES = pa.schema(
+_CHUNKS = pa.schema(
     {"delivery": "string", "file_path": "string", "records_before": "int64", "content": "binary", "error": "string"}
 )
-_REPORTS = "archive_name string, error string, file_count bigint, data_file_count bigint, unpacked_bytes bigint"
-_REPORT_TYPES = pa.schema(
+_REPORTS = pa.schema(
     {
         "archive_name": "string",
         "error": "string",
@@ -125,11 +124,13 @@ def unpack_archives(
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Verify each archive and count its files, data files and bytes. The counts are null if it has an ``error``."""
-    return _dealt_out(archives, _task_count(archives)).mapInArrow(_inspect_batches, _REPORTS)
+    return _dealt_out(archives, _task_count(archives)).mapInArrow(_inspect_batches, from_arrow_schema(_REPORTS))
 
 
 def _unpacked(archives: DataFrame, encoding: str, tasks: int) -> DataFrame:
-    return _dealt_out(archives, tasks).mapInArrow(partial(_unpack_batches, encoding=encoding), _CHUNKS)
+    return _dealt_out(archives, tasks).mapInArrow(
+        partial(_unpack_batches, encoding=encoding), from_arrow_schema(_CHUNKS)
+    )
 
 
 def _task_count(archives: DataFrame) -> int:
@@ -169,7 +170,7 @@ def _is_data_file(path: str) -> bool:
 def _inspect_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         reports = [{"archive_name": name, **_inspect(archive)} for name, archive in _opened([batch])]
-        yield pa.RecordBatch.from_pylist(reports, _REPORT_TYPES)
+        yield pa.RecordBatch.from_pylist(reports, _REPORTS)
 
 
 def _inspect(archive: BinaryIO) -> dict:
@@ -189,9 +190,9 @@ def _unpack_batches(batches: Iterable[pa.RecordBatch], encoding: str) -> Iterato
             waiting.append({"delivery": name, **chunk})
             size += len(chunk.get("content", b""))
             if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(waiting, _CHUNK_TYPES)
+                yield pa.RecordBatch.from_pylist(waiting, _CHUNKS)
                 waiting, size = [], 0
-    yield pa.RecordBatch.from_pylist(waiting, _CHUNK_TYPES)
+    yield pa.RecordBatch.from_pylist(waiting, _CHUNKS)
 
 
 def verified_chunks(archive: BinaryIO, encoding: str, held_bytes: int = HELD_BYTES) -> Iterator[dict]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparedock.catalog import SPARES
 from sparedock.functions.rows import schema_of
+from sparedock.runtime.files import glob_escaped
 from sparedock.runtime.sizing import spread_lines
 from sparedock.sinks.job_log import UPDATE_SCHEMA
 
@@ -39,11 +39,6 @@ SCHEMAS = {
 }
 
 
-def glob_escaped(path: str) -> str:
-    """A path that Spark takes literally even if it holds wildcard characters."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 @dataclass(frozen=True)
 class Dataset:
     """Reads the tables of a data set with their declared schemas. Each is ``<name>.parquet``, file or folder."""
@@ -55,7 +50,7 @@ class Dataset:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(glob_escaped(self.path(name)))
 
     def stream(self, name: str, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
         """The table as a stream that picks up new files."""

@@ -10,7 +10,7 @@ from sparedock.functions.encoding import DEFAULT_ENCODING, finished_text, rough_
 from sparedock.functions.names import is_data_file, table_of
 from sparedock.functions.sql import computed_once, literal, one_of
 from sparedock.functions.text import is_blank
-from sparedock.runtime.sizing import PACKED_BYTES_PER_TASK, core_count, input_bytes
+from sparedock.runtime.sizing import PACKED_BYTES_PER_TASK, core_count, dealt_in_runs, input_bytes, packed_task_count
 
 # Up to this many tables are also looked for by a plain substring test, which Parquet can use to
 # skip the row groups of other tables.
@@ -62,7 +62,7 @@ def decode_records(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFr
     return lines.selectExpr(*kept, "start + place AS line_no", "line")
 
 
-def file_records(files: DataFrame, encoding: str = DEFAULT_ENCODING, tables: Sequence[str] | None = None) -> DataFrame:
+def decode_files(files: DataFrame, encoding: str = DEFAULT_ENCODING, tables: Sequence[str] | None = None) -> DataFrame:
     """The lines of a table of whole files (``delivery``, ``file_path``, ``content``), by record number.
 
     Files that are not data files of the given tables, or of any table, are not decoded.
@@ -71,3 +71,8 @@ def file_records(files: DataFrame, encoding: str = DEFAULT_ENCODING, tables: Seq
     if input_bytes(files) < PACKED_BYTES_PER_TASK * core_count(files):
         wanted = wanted.repartition(core_count(files), "delivery", "file_path")
     return decode_records(wanted, encoding)
+
+
+def file_records(files: DataFrame, encoding: str = DEFAULT_ENCODING, tables: Sequence[str] | None = None) -> DataFrame:
+    """``decode_files`` for parsing. One task has to decode a whole file, but its lines are then shared out."""
+    return dealt_in_runs(decode_files(files, encoding, tables), packed_task_count(files, input_bytes(files)))

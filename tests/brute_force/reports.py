@@ -83,8 +83,10 @@ def stale_search_columns(data):
 
 def orphaned_stored_rows(data):
     articles = set(map(article, data.stored["t200"]))
-    counts = Counter((table, *article(row)) for table in ("t203", "t400") for row in data.stored[table])
-    return [(*key, rows) for key, rows in counts.items() if None not in key and key[1:] not in articles]
+    for table in ("t203", "t400"):
+        for dlnr, named in grouped(map(article, data.stored[table]), lambda key: key[0]).items():
+            unassigned = sum(None in key for key in named)
+            yield table, dlnr, len(named), unassigned, sum(key not in articles for key in named) - unassigned
 
 
 def _searched(data):

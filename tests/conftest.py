@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from sparedock.operators import joins
+from sparedock.runtime import sizing
 from sparedock.runtime.session import get_session
 from tests.brute_force.data import Data
 from tests.odd_dataset import write_odd_dataset
@@ -14,6 +16,7 @@ def pytest_addoption(parser):
         action="append",
         help="The data for the queries: a folder in TEST_DATA_DIR, 'empty', or a seed for the made-up set.",
     )
+    parser.addoption("--as-large", action="store_true", help="Plan all queries as if their input were large.")
 
 
 def pytest_generate_tests(metafunc):
@@ -47,6 +50,14 @@ def data(request, spark, tmp_path_factory):
     return Data(spark, request.getfixturevalue("data_root") / request.param)
 
 
+@pytest.fixture
+def as_large(monkeypatch, configure):
+    """Take the paths for large input: no spreading, staging by table, and no broadcasts but the bounded ones."""
+    monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(joins, "BROADCAST_INPUT_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

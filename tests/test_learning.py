@@ -1,4 +1,4 @@
-"""The models, judged on data that they have not seen. The catalogues here are made up."""
+"""The models, scored on data that they have not seen. The catalogues here are made up."""
 
 import random
 

@@ -16,7 +16,6 @@ from sparedock import (
     upsert,
 )
 from sparedock.functions.rows import schema_of
-from sparedock.operators import staging
 from sparedock.plans.folders import load_supplier_lines
 from sparedock.sinks.store import ConcurrentChange
 from sparedock.sinks.target import spec_of
@@ -60,8 +59,7 @@ def test_a_purge_touches_only_the_suppliers_partition(target, supplier_id, gone,
     assert_same_rows(target.read("t200").select("dlnr"), [(dlnr,) for dlnr in SUPPLIERS if dlnr not in gone])
 
 
-def test_a_large_reload_leaves_the_files_of_other_suppliers_alone(spark, target, monkeypatch):
-    monkeypatch.setattr(staging, "is_small", lambda frame: False)
+def test_a_large_reload_leaves_the_files_of_other_suppliers_alone(spark, target, as_large):
     before = folders(target)
     files = {("0042", "200.0001"): [line("t200", artnr="NEW")], ("0042", "040.0001"): [line("t040"), line("t040")]}
     job = load_supplier_lines(target, "0042", lines_frame(spark, files))

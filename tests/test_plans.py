@@ -10,7 +10,6 @@ from sparedock.operators.joins import skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.search import look_up
 from sparedock.queries import catalogue, discovery, parsing, quality
-from sparedock.runtime import sizing
 from sparedock.runtime.scratch import scratch_root
 from sparedock.sources.dataset import Dataset
 
@@ -19,9 +18,7 @@ JIT_LIMIT_BYTES = 8000
 
 
 @pytest.fixture
-def folder(data_root, monkeypatch):
-    """A data set that is planned as if it were large."""
-    monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
+def folder(data_root, as_large):
     return str(data_root / "sf0.001")
 
 

@@ -32,6 +32,12 @@ STATEMENTS = statements()
 ESTIMATES = {"approx_supplier_cardinalities", "approx_linkage_quantiles", "frequent_reference_numbers"}
 
 
+@pytest.fixture(autouse=True)
+def plan_size(request):
+    if request.config.getoption("--as-large", False):
+        request.getfixturevalue("as_large")
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in ESTIMATES])
 def test_exact_query(spark, data, name):
     rows = QUERIES[name](spark, data.folder).collect()
@@ -40,6 +46,11 @@ def test_exact_query(spark, data, name):
         assert_same_rows(rows, run_in_duckdb(STATEMENTS[name], data.folder))
 
 
+@pytest.mark.parametrize("name", ["resume_supplier_batch", "load_folder_new_rows", "union_deliveries"])
+def test_plans_for_large_input_give_the_same_rows(spark, data, as_large, name):
+    assert_same_rows(QUERIES[name](spark, data.folder), EXPECTED[name](data))
+
+
 def test_cardinalities_are_close(spark, data):
     rows = [record.row for record in data.rows("t400", valid=True)]
     scopes = {("total", ""): rows, **grouped(rows, lambda row: ("supplier", row["dlnr"]))}
