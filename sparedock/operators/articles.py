@@ -17,12 +17,14 @@ from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import newest, select_valid, typed_rows
 from sparedock.operators.search import ARTICLE
 from sparedock.operators.slots import by_table, slot_of, value_of
+from sparedock.operators.validation import pruned
 from sparedock.runtime.scratch import materialize
 
 DEFAULT_LANGUAGE = "001"
 
 # The tables whose distinct entries a sheet counts, and the names of the counts.
 _SHEET_COUNTS = {"t203": "reference_count", "t209": "barcode_count", "t210": "criteria_count", "t400": "vehicle_count"}
+_SHEET_COLUMNS = (*ARTICLE, "khernr", "refnr", "eannr", "kritnr", "genartnr", "vknzielart", "vknzielnr")
 
 
 def description_number(beznr: str) -> str:
@@ -44,8 +46,9 @@ def assemble_sheets(lines: DataFrame, catalog: Catalog, language: str = DEFAULT_
         article = (f"{value_of(tables, name)} AS {name}" for name in ARTICLE)
         return [*article, "table_name", f"{by_table(tables, _sheet_entry)} AS entry"]
 
+    counted = pruned(catalog.only("t211", *_SHEET_COUNTS), _SHEET_COLUMNS)
     counts = aggregate(
-        select_valid(lines.drop("received_at"), catalog.only("t211", *_SHEET_COUNTS), items).distinct(),
+        select_valid(lines.drop("received_at"), counted, items).distinct(),
         ARTICLE,
         "min(IF(table_name = 't211', entry, NULL)) AS genartnr",
         *(f"count(IF(table_name = '{table}', entry, NULL)) AS {name}" for table, name in _SHEET_COUNTS.items()),

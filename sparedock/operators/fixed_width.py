@@ -109,7 +109,7 @@ def _reject(catalog: Catalog) -> str:
 def _derived_key(table: Table, form: LineForm, index: int) -> str | None:
     """The table's derived key, if this slot holds it."""
     recipe = table.derived_key
-    if recipe is None or not recipe.fits(form) or table.loaded_names.index(recipe.column) != index:
+    if recipe is None or not recipe.fits(form) or recipe.column not in table.loaded_names[index : index + 1]:
         return None
     parts = []
     for name in recipe.parts:

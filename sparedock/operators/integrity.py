@@ -15,6 +15,7 @@ from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, key_as_text, row_key, row_owner, select_valid, stored_keys, with_rows
 from sparedock.operators.slots import by_table, slot_of, value_of
 from sparedock.operators.supplier_plan import SupplierPlan
+from sparedock.operators.validation import pruned
 
 
 def all_stored_keys(stored: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame:
@@ -24,7 +25,7 @@ def all_stored_keys(stored: Mapping[str, DataFrame], catalog: Catalog) -> DataFr
 
 def contested_keys(lines: DataFrame, stored: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame:
     """The primary keys that appending a delivery would violate, within itself or against stored rows."""
-    keyed = Catalog(table for table in catalog if table.key)
+    keyed = Catalog(table for table in pruned(catalog, key=True) if table.key)
     rows = select_valid(lines, keyed, lambda tables: [*FILE, "table_name", f"{row_key(tables)} AS row_key"])
     counts = aggregate(rows, [*KEY, "delivery"], "count(*) AS copies", "count(DISTINCT file_path) AS file_count")
     taken = all_stored_keys(stored, catalog).selectExpr("table_name", "row_key", "true AS is_stored")
@@ -52,7 +53,7 @@ def orphans(lines: DataFrame, stored_parents: DataFrame, catalog: Catalog, paren
     def items(tables: Catalog) -> list[str]:
         return ["delivery", "table_name", *(f"{value_of(tables, name)} AS {quoted(name)}" for name in key)]
 
-    rows = select_valid(lines, catalog.only(parent, *children), items)
+    rows = select_valid(lines, pruned(catalog.only(parent, *children), key), items)
     tallies = (f"count_if(table_name = {literal(name)}) AS {quoted(name)}" for name in (parent, *children))
     complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
     parentless = aggregate(rows, ["delivery", *columns], *tallies).where(f"{quoted(parent)} = 0 AND {complete}")
@@ -92,7 +93,8 @@ def colliding_keys(lines: DataFrame, catalog: Catalog) -> DataFrame:
         return rows.selectExpr("table_name", f"{row_key(tables)} AS row_key", f"{by_table(tables, fields)} AS fields")
 
     counts = ("count(DISTINCT fields) AS identities", "count(*) AS row_count")
-    return aggregate(with_rows(lines, catalog, step), ["table_name", "row_key"], *counts).where("identities > 1")
+    rows = with_rows(lines, pruned(catalog, key=True), step)
+    return aggregate(rows, ["table_name", "row_key"], *counts).where("identities > 1")
 
 
 def foreign_rows(lines: DataFrame, plan: SupplierPlan, catalog: Catalog) -> DataFrame:
@@ -103,7 +105,8 @@ def foreign_rows(lines: DataFrame, plan: SupplierPlan, catalog: Catalog) -> Data
             "delivery", "table_name", f"{value_of(tables, SUPPLIER_COLUMN)} AS dlnr", f"{row_owner(tables)} AS owner"
         ]
 
-    rows = select_valid(plan.planned(lines), Catalog(table for table in catalog if table.supplier_column), items)
+    with_supplier = Catalog(table for table in pruned(catalog, [SUPPLIER_COLUMN]) if table.supplier_column)
+    rows = select_valid(plan.planned(lines), with_supplier, items)
     counts = aggregate(rows, rows.columns, "count(*) AS row_count")
     named = plan.with_owning_ids(counts.selectExpr("*", f"{plan.supplier_of_delivery} AS supplier_id"))
     foreign = named.selectExpr("*", computed_once(is_own=owns("supplier_id", "owner"))).where("NOT is_own")

@@ -15,7 +15,7 @@ from sparedock.operators.integrity import all_stored_keys
 from sparedock.operators.joins import skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, accepted_records, repeat_key
-from sparedock.operators.staging import Staged, classify_lines
+from sparedock.operators.staging import Staged
 from sparedock.operators.supplier_plan import SupplierPlan
 from sparedock.runtime.scratch import materialize
 from sparedock.runtime.sizing import inline_table
@@ -44,7 +44,7 @@ def account_for_records(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 def refresh_totals(lines: DataFrame, plan: SupplierPlan, catalog: Catalog) -> DataFrame:
     """The rows that an empty-first batch loads, per ``file``, ``table`` and ``supplier`` and in ``total``."""
-    keyed = Staged.write_keys(classify_lines(plan.planned(lines), catalog), catalog).keyed_lines()
+    keyed = Staged.keys_of(plan.planned(lines), catalog).keyed_lines()
     supplier = plan.supplier_of_delivery
     files = file_outcomes(
         keyed, first_holders(keyed, order=(supplier, *FILE_ORDER))
@@ -67,7 +67,7 @@ def preflight(lines: DataFrame, plan: SupplierPlan, stored: Mapping[str, DataFra
 
     The ``verdict`` is ``ok``, ``fails`` or ``no_files``, and ``rows_before`` counts the rows loaded until then.
     """
-    keyed = Staged.write_keys(classify_lines(plan.planned(lines), catalog), catalog).keyed_lines()
+    keyed = Staged.keys_of(plan.planned(lines), catalog).keyed_lines()
     supplier = plan.supplier_of_delivery
     outcomes = file_outcomes(keyed, holders_per_supplier(keyed, all_stored_keys(stored, catalog), supplier))
     files = materialize(

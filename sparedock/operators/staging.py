@@ -15,9 +15,9 @@ from sparedock.operators.delimited import parse_delimited
 from sparedock.operators.fixed_width import parse_fixed_width
 from sparedock.operators.rows import PLACE, first_in_file, repeat_key, row_key
 from sparedock.operators.slots import all_slots
-from sparedock.operators.validation import validate
+from sparedock.operators.validation import pruned, validate
 from sparedock.runtime.scratch import materialize
-from sparedock.runtime.sizing import is_small
+from sparedock.runtime.sizing import is_large
 
 
 def classify_lines(
@@ -67,17 +67,19 @@ class Staged:
 
     @classmethod
     def write(cls, classified: DataFrame, catalog: Catalog, path: str | None = None) -> Staged:
-        """Large input gets a folder per table. For small input, so many files would cost more than they save."""
-        by_table = len(catalog) > 1 and not is_small(classified)
-        return cls(materialize(classified, path, partition_by="table_name" if by_table else None), catalog)
+        """Large input gets a folder per table. Less is only sorted by table, which lets Parquet skip the others."""
+        if len(catalog) == 1:
+            return cls(materialize(classified, path), catalog)
+        if is_large(classified):
+            return cls(materialize(classified, path, partition_by="table_name"), catalog)
+        return cls(materialize(classified.sortWithinPartitions("table_name"), path), catalog)
 
     @classmethod
-    def write_keys(cls, classified: DataFrame, catalog: Catalog) -> Staged:
-        """Keep the ``row_key`` in place of the values, which is enough to check files but not to load them."""
-        keys = classified.selectExpr(
-            *PLACE, "table_name", "status", "reason", "repeat_key", f"{row_key(catalog)} AS row_key"
-        )
-        return cls(materialize(keys), catalog)
+    def keys_of(cls, lines: DataFrame, catalog: Catalog) -> Staged:
+        """Stage fixed-width lines with their ``row_key`` alone, which is enough to check files but not to load them."""
+        tables = pruned(catalog, key=True)
+        columns = (*PLACE, "table_name", "status", "repeat_key", f"{row_key(tables)} AS row_key")
+        return cls(materialize(classify_lines(lines, tables).selectExpr(*columns)), tables)
 
     def lines(self, table: Table | None = None) -> DataFrame:
         """The staged lines, or those of one table, without the repeats."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -46,6 +47,23 @@ def list_violations(parsed: DataFrame, catalog: Catalog, keep: Sequence[str]) ->
     return offending.selectExpr(*keep, "table_name", name, "violation", "value")
 
 
+def pruned(catalog: Catalog, columns: Collection[str] = (), *, key: bool = False) -> Catalog:
+    """The catalog with only the named columns, the ``key`` if asked, and those on which a row's fate depends.
+
+    Parsing by it gives the same rows and finds the same of them valid, but cuts fewer fields. Spark
+    cannot work that out itself for several tables, since they share their slots.
+    """
+
+    def narrowed(table: Table) -> Table:
+        needed = {*columns, *table.repeat_key, *(table.key if key else ())}
+        needed |= {table.loaded_names[index] for index in _checks(Catalog([table]))}
+        if table.derived_key and table.derived_key.column in needed:
+            needed |= set(table.derived_key.parts)
+        return replace(table, columns=tuple(column for column in table.columns if column.name in needed))
+
+    return Catalog(map(narrowed, catalog))
+
+
 def can_be_invalid(table: Table) -> bool:
     """False if the table's line forms leave no room for a violation."""
     return bool(_checks(Catalog([table])))

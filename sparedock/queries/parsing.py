@@ -14,6 +14,7 @@ from sparedock.operators.delimited import parse_delimited
 from sparedock.operators.fixed_width import field_values
 from sparedock.operators.rows import FILE, PLACE, row_key, text_rows, with_rows
 from sparedock.operators.slots import one_row_per_value, slot_label, slots_text
+from sparedock.operators.validation import pruned
 from sparedock.plans.merges import quarantine_rejects
 from sparedock.queries.common import DEFAULT_SUPPLIER, empty_target
 from sparedock.sources.dataset import Dataset
@@ -99,7 +100,8 @@ def derive_composite_keys(spark: SparkSession, folder: str) -> DataFrame:
     def keys(rows: DataFrame, tables: Catalog) -> DataFrame:
         return rows.selectExpr(*PLACE, "table_name", f"{row_key(tables)} AS row_key")
 
-    return with_rows(Dataset(spark, folder).lines(spread=True), SPARES.only("t210", "t211", "t232", "t400"), keys)
+    catalog = pruned(SPARES.only("t210", "t211", "t232", "t400"), key=True)
+    return with_rows(Dataset(spark, folder).lines(spread=True), catalog, keys)
 
 
 def align_to_target(spark: SparkSession, folder: str, empty_as_null: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from sparedock.operators.merging import release_changes
 from sparedock.operators.profiling import audit_barcodes, audit_encodings, column_statistics, line_lengths
 from sparedock.operators.rows import FILE, PLACE, text_rows, with_rows
 from sparedock.operators.search import search_column_states
-from sparedock.operators.validation import can_be_invalid, list_violations
+from sparedock.operators.validation import can_be_invalid, list_violations, pruned
 from sparedock.plans import merges
 from sparedock.queries.common import empty_target, plan_of
 from sparedock.sources.dataset import Dataset
@@ -69,7 +69,9 @@ def value_violations(spark: SparkSession, folder: str) -> DataFrame:
     def findings(rows: DataFrame, tables: Catalog) -> DataFrame:
         return list_violations(rows, tables, PLACE)
 
-    return with_rows(Dataset(spark, folder).lines(spread=True), Catalog(filter(can_be_invalid, SPARES)), findings)
+    return with_rows(
+        Dataset(spark, folder).lines(spread=True), Catalog(filter(can_be_invalid, pruned(SPARES))), findings
+    )
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:

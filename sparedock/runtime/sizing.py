@@ -12,6 +12,9 @@ from sparedock.functions.sql import literal
 # Below this many stored bytes per core, a scan has too few splits to keep the cores busy.
 SMALL_BYTES_PER_CORE = 2 << 20
 
+# From this many on, every core has several full splits to work through.
+LARGE_BYTES_PER_CORE = 256 << 20
+
 # Whole files and archives take far more work per stored byte than table rows do.
 PACKED_BYTES_PER_TASK = 8 << 20
 _MAX_TASKS_PER_CORE = 32
@@ -33,6 +36,10 @@ def is_small(frame: DataFrame, share: float = 1.0) -> bool:
     return not frame.isStreaming and input_bytes(frame) * share < SMALL_BYTES_PER_CORE * core_count(frame)
 
 
+def is_large(frame: DataFrame) -> bool:
+    return input_bytes(frame) >= LARGE_BYTES_PER_CORE * core_count(frame)
+
+
 def dealt_in_runs(lines: DataFrame, tasks: int) -> DataFrame:
     """Share lines out evenly, however large their files are. Neighbours stay together, which compresses well."""
     return lines.repartition(tasks, F.expr("hash(delivery, file_path, line_no DIV 1024)"))

@@ -54,6 +54,7 @@ def data(request, spark, tmp_path_factory):
 def as_large(monkeypatch, configure):
     """Take the paths for large input: no spreading, staging by table, and no broadcasts but the bounded ones."""
     monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(sizing, "LARGE_BYTES_PER_CORE", 0)
     monkeypatch.setattr(joins, "BROADCAST_INPUT_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
