@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from sparedock.functions.sql import literal
 from sparedock.operators.joins import skew_safe_join
-from sparedock.operators.ordering import aggregate
+from sparedock.operators.ordering import aggregate, first_per_key
 from sparedock.runtime.scratch import materialize
 
 # The kind of linkage whose target is a vehicle.
@@ -39,40 +39,43 @@ def similar_fitments(linkages: DataFrame, min_similarity: float = 0.8, min_vehic
 
     Similarity is the number of shared vehicles over the number in either set.
     """
-    links = materialize(vehicle_links(linkages))
-    rarities = aggregate(links, ["genartnr", "vehicle"], "count(*) + pmod(hash(vehicle), 1048576) / 1048576 AS rarity")
-    ranked = skew_safe_join(links, rarities, ["genartnr", "vehicle"])
+    ranges = materialize(_ranked_ranges(vehicle_links(linkages)))
+    sets = materialize(_describe_sets(ranges, min_similarity).where(f"size >= {min_vehicles}"))
 
-    # A supplier's articles with the same set get the same 128-bit fingerprint and are compared only once.
+    # A supplier's articles with the same set have the same fingerprint and are compared only once.
+    examples = first_per_key(sets, ["fitment"], ["artnr"])
+    prefix = "filter(ranked, member -> member.rarity <= prefix_end).vehicle AS prefix"
+    columns = ("genartnr", "dlnr", "fitment", "size", "range", "ranked.vehicle AS vehicles", prefix)
+    distinct = materialize(skew_safe_join(ranges, examples, OFFER).selectExpr(*columns))
+
+    pairs = _verified(_candidates(distinct, min_similarity), distinct, min_similarity)
+    for side in "ab":
+        named = sets.selectExpr("genartnr", *(f"{name} AS {name}_{side}" for name in ("fitment", "dlnr", "artnr")))
+        pairs = skew_safe_join(named, pairs.drop("genartnr"), [f"fitment_{side}"])
+    return pairs.selectExpr("genartnr", "dlnr_a", "artnr_a", "dlnr_b", "artnr_b", "similarity")
+
+
+def _ranked_ranges(links: DataFrame) -> DataFrame:
+    """Each set's vehicles, range by range, with their ``rarity``: their count in the group plus a tie-breaker."""
+    vehicle = ["genartnr", "vehicle"]
+    rarities = aggregate(links, vehicle, "count(*) + pmod(hash(vehicle), 1048576) / 1048576 AS rarity")
+    ranked = skew_safe_join(links, rarities, vehicle).selectExpr("*", f"shiftright(vehicle, {_RANGE_BITS}) AS range")
+    # Collecting lists reduces nothing before a shuffle, so it is done only after it.
+    together = ranked.repartition(*OFFER, "range")
+    return aggregate(together, [*OFFER, "range"], "collect_list(struct(rarity, vehicle)) AS ranked")
+
+
+def _describe_sets(ranges: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set's ``size``, its 128-bit fingerprint ``fitment``, and the rarity at which its prefix ends."""
     halves = (f"xxhash64(genartnr, dlnr, count(*), bit_xor(xxhash64({seed}, vehicle))) AS h{seed}" for seed in (1, 2))
     share = min(1.0, 1 - min_similarity + _QUANTILE_MARGIN)
-    sets = aggregate(
-        ranked,
+    return aggregate(
+        ranges.selectExpr(*OFFER, "inline(ranked)"),
         OFFER,
         f"struct({', '.join(halves)}) AS fitment",
         "count(*) AS size",
         f"percentile_approx(rarity, {share}D, {_QUANTILE_ACCURACY}) AS prefix_end",
     )
-    sets = materialize(sets.where(f"size >= {min_vehicles}"))
-    examples = aggregate(
-        sets, ["genartnr", "dlnr", "fitment", "size"], "min(artnr) AS artnr", "min(prefix_end) AS prefix_end"
-    )
-    ranges = materialize(
-        aggregate(
-            skew_safe_join(ranked, examples, OFFER),
-            ["genartnr", "dlnr", "fitment", "size", f"shiftright(vehicle, {_RANGE_BITS}) AS range"],
-            "collect_list(vehicle) AS vehicles",
-            "collect_list(IF(rarity <= prefix_end, vehicle, NULL)) AS prefix",
-        )
-    )
-
-    pairs = _verified(_candidates(ranges, min_similarity), ranges, min_similarity)
-    for side in "ab":
-        named = sets.selectExpr(
-            f"fitment AS fitment_{side}", "genartnr", f"dlnr AS dlnr_{side}", f"artnr AS artnr_{side}"
-        )
-        pairs = skew_safe_join(named, pairs.drop("genartnr"), [f"fitment_{side}"])
-    return pairs.selectExpr("genartnr", "dlnr_a", "artnr_a", "dlnr_b", "artnr_b", "similarity")
 
 
 def _candidates(ranges: DataFrame, min_similarity: float) -> DataFrame:
@@ -94,12 +97,9 @@ def _candidates(ranges: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, ranges: DataFrame, min_similarity: float) -> DataFrame:
-    left = skew_safe_join(
-        candidates, ranges.selectExpr("fitment AS fitment_a", "range", "vehicles AS a"), ["fitment_a"]
-    )
-    both = skew_safe_join(
-        left, ranges.selectExpr("fitment AS fitment_b", "range", "vehicles AS b"), ["fitment_b", "range"]
-    )
+    """The candidates that reach the similarity, counting their shared vehicles range by range."""
+    a, b = (ranges.selectExpr(f"fitment AS fitment_{side}", "range", f"vehicles AS {side}") for side in "ab")
+    both = skew_safe_join(skew_safe_join(candidates, a, ["fitment_a"]), b, ["fitment_b", "range"])
     overlaps = aggregate(both, ["fitment_a", "fitment_b", "sizes"], "sum(size(array_intersect(a, b))) AS shared")
     return overlaps.where(f"shared >= {min_similarity} * (sizes - shared)").selectExpr(
         "fitment_a", "fitment_b", "shared / (sizes - shared) AS similarity"

@@ -98,5 +98,5 @@ class Staged:
 
     def problems(self) -> DataFrame:
         """The rejects, invalid rows and unreadable archives, in the shape of the quarantine table."""
-        flawed = self.lines().where("status IN ('rejected', 'invalid', 'unreadable')")
+        flawed = self.written.where("status IN ('rejected', 'invalid', 'unreadable')")
         return flawed.selectExpr(*PLACE, "table_name", "status AS kind", "reason", "line")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.encoding import DEFAULT_ENCODING
-from sparedock.functions.sql import literal, one_of
+from sparedock.functions.sql import literal, one_of, with_replaced
 from sparedock.operators.file_outcomes import REFUSED, distinct_in_file, file_outcomes, first_holders, without_refused
 from sparedock.operators.joins import sized_join, union_all
 from sparedock.operators.merging import new_rows
@@ -103,12 +103,12 @@ class CheckedLoad:
 
     def part(self, supplier_ids: Sequence[str], deliveries: Sequence[str]) -> CheckedLoad:
         """The share of some of a batch's suppliers."""
-        theirs = one_of("delivery", deliveries)
+        theirs, wanted = one_of("delivery", deliveries), set(supplier_ids)
         return replace(
             self,
             staged=replace(self.staged, written=self.staged.written.where(theirs)),
             files=self.files.where(theirs),
-            totals=[total for total in self.totals if total.supplier in supplier_ids],
+            totals=[total for total in self.totals if total.supplier in wanted],
         )
 
     @property
@@ -163,12 +163,10 @@ class CheckedLoad:
         return {name: counts for name, counts in sorted(purged.items()) if counts}
 
     def _typed_rows(self, table: Table, job: Job, options: LoadOptions) -> DataFrame:
-        refused = sum(
-            total.files for total in self.totals if total.table_name == table.name and total.outcome in REFUSED
-        )
-        rows = without_refused(
-            self.staged.lines(table), self.files.where(f"table_name = {literal(table.name)}"), refused
-        )
+        totals = [total for total in self.totals if total.table_name == table.name]
+        refused = sum(total.files for total in totals if total.outcome in REFUSED)
+        files = self.files.where(f"table_name = {literal(table.name)}")
+        rows = without_refused(self.staged.lines(table), files, refused)
         typed = rows.selectExpr(*typed_columns(table), *origin_columns(job.id, job.progress.get("run_no", 1)))
         return with_search_columns(typed, table) if options.searchable and table.search else typed
 
@@ -187,22 +185,18 @@ class CheckedLoad:
 
 
 def remaining_keys(
-    version: Version,
-    catalog: Catalog,
-    purge: Sequence[str] = (),
-    columns: dict[str, Sequence[str]] | None = None,
-    condition: str = "true",
+    version: Version, catalog: Catalog, purge: Sequence[str] = (), columns: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame | None:
-    """The keys of the stored rows that meet the condition and outlive a purge; None if no table has any.
+    """The keys of the stored rows that outlive a purge; None if no table has any.
 
     ``columns`` stand in for the keys of the tables that they name.
     """
-    columns = columns or {}
-    tables = [t for t in catalog if (t.key or t.name in columns) and version.paths(spec_of(t))]
-    keys = [
-        stored_keys(t, version.read(spec_of(t)).where(f"{condition} AND NOT {is_owned(t, purge)}"), columns.get(t.name))
-        for t in tables
-    ]
+    keys = []
+    for table in catalog:
+        compared = (columns or {}).get(table.name, table.key)
+        if compared and version.paths(spec_of(table)):
+            remaining = version.read(spec_of(table)).where(f"NOT {is_owned(table, purge)}")
+            keys.append(stored_keys(table, remaining, compared))
     return union_all(keys) if keys else None
 
 
@@ -251,11 +245,9 @@ def _check_top_up(staged: Staged, version: Version, work: str) -> CheckedLoad:
     stored = remaining_keys(version, staged.catalog, columns=whole_rows)
     refused = files.where(one_of("outcome", REFUSED)).count()
     new = new_rows(without_refused(staged.keyed_lines(whole_rows), files, refused), stored).drop("row_key")
-    flawed = staged.lines().where("status <> 'valid'")
+    flawed = staged.written.where("status <> 'valid'")
     narrowed = Staged.write(new.unionByName(flawed), staged.catalog, f"{work}/new")
 
     added = aggregate(narrowed.written.where("status = 'valid'"), FILE, "count(*) AS added")
-    counted = sized_join(files, added, FILE, "left")
-    return CheckedLoad.of(
-        narrowed, counted.selectExpr("* EXCEPT (added, rows_added)", "coalesce(added, 0) AS rows_added")
-    )
+    columns = with_replaced(files.columns, {"rows_added": "coalesce(added, 0)"})
+    return CheckedLoad.of(narrowed, sized_join(files, added, FILE, "left").selectExpr(*columns))

@@ -42,17 +42,21 @@ def set_aside(version: Version, entries: DataFrame, job_id: int | None) -> None:
     version.append(QUARANTINE, with_job_id(entries, job_id).hint("rebalance"))
 
 
-def append_new_keys(version: Version, table: Table, staged: Staged, job_id: int | None) -> int:
+def append_new_keys(
+    version: Version, table: Table, staged: Staged, job_id: int | None, *, report_doubles: bool = False
+) -> int:
     """Append the first staged row of each key that the table lacks, and quarantine what is wrong.
 
-    New keys that one file holds twice are reported there too, as ``doubled_key``.
+    On request, new keys that one file holds twice are reported there too, as ``doubled_key``.
     """
     rows = staged.keyed_lines().where("status = 'valid'")
     stored = narrowed_to(stored_keys(table, version.read(spec_of(table))), rows, "row_key")
-    doubled = new_keys_doubled(rows, stored).selectExpr(
-        *PLACE, "table_name", "'doubled_key' AS kind", "concat(copies, ' rows have the key ', row_key) AS reason"
-    )
-    problems = staged.problems().unionByName(doubled, allowMissingColumns=True)
+    problems = staged.problems()
+    if report_doubles:
+        doubled = new_keys_doubled(rows, stored).selectExpr(
+            *PLACE, "table_name", "'doubled_key' AS kind", "concat(copies, ' rows have the key ', row_key) AS reason"
+        )
+        problems = problems.unionByName(doubled, allowMissingColumns=True)
     writes = [
         lambda: append_rows(version, table, new_keys(rows, stored), job_id, input_bytes(staged.written)),
         lambda: set_aside(version, problems, job_id),
@@ -65,7 +69,8 @@ def insert_new_keys(target: Target, table_name: str, lines: DataFrame, options:
     table = target.catalog[table_name]
     with target.jobs.start(source="insert_new_keys") as job, work_folder(target.spark) as work:
         version = target.open()
-        inserted = append_new_keys(version, table, stage_table(lines, table, options, work), job.id)
+        staged = stage_table(lines, table, options, work)
+        inserted = append_new_keys(version, table, staged, job.id, report_doubles=True)
         version.publish()
         _record_inserts(job, table, inserted)
     return job

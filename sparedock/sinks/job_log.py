@@ -44,10 +44,14 @@ class Job:
     errors: list[dict[str, str | None]] = field(default_factory=list)
     seq: int = 0
 
+    def __post_init__(self) -> None:
+        self._reported = {frozenset(entry.items()) for entry in self.errors}
+
     def report(self, level: str, message: str, **about: str | None) -> None:
-        """Note a ``warning`` or an ``error``, optionally about a ``supplier``, ``table_name`` or ``file_name``."""
+        """Note a ``warning`` or ``error`` once, optionally about a ``supplier``, ``table_name`` or ``file_name``."""
         entry = {"level": level, "message": message, **about}
-        if entry not in self.errors:
+        if frozenset(entry.items()) not in self._reported:
+            self._reported.add(frozenset(entry.items()))
             logger.info("Job %d: %s", self.id, entry)
             self.errors.append(entry)
 
