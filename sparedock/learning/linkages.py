@@ -43,7 +43,9 @@ def suggest_linkages(linkages: DataFrame, references: DataFrame, min_confidence:
         "least(peers, 3) AS peer_level",
     )
     learned = aggregate(graded, strength, "count_if(linked) / (count(*) + 2) AS confidence")
-    suggestions = skew_safe_join(graded.where("NOT linked"), learned.where(f"confidence >= {min_confidence}"), strength)
+    # The levels allow for at most 5 * 7 * 4 strengths.
+    trusted = learned.where(f"confidence >= {min_confidence}").hint("broadcast")
+    suggestions = graded.where("NOT linked").join(trusted, strength)
     return suggestions.selectExpr(
         *ARTICLE, "genartnr", "vehicle AS vknzielnr", "confidence", "number_share", "vehicle_share", "peers"
     )

@@ -12,7 +12,6 @@ from sparedock.functions.text import is_blank
 from sparedock.operators.file_outcomes import file_outcomes, first_holders, holders_per_supplier
 from sparedock.operators.fixed_width import match_forms
 from sparedock.operators.integrity import all_stored_keys
-from sparedock.operators.joins import skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, accepted_records, repeat_key
 from sparedock.operators.staging import Staged
@@ -75,9 +74,10 @@ def preflight(lines: DataFrame, plan: SupplierPlan, stored: Mapping[str, DataFra
             f"{supplier} AS supplier_id", f"struct({', '.join(FILE_ORDER)}) AS place", "outcome", "rows_added"
         )
     )
+    # There is at most one stop per supplier, and the size of the plan has been checked.
     stops = aggregate(files.where("outcome <> 'loaded'"), ["supplier_id"], "min(place) AS stop")
     progress = aggregate(
-        skew_safe_join(files, stops, ["supplier_id"], "left"),
+        files.join(stops.hint("broadcast"), "supplier_id", "left"),
         ["supplier_id", "stop.file_path AS first_bad_file"],
         "sum(IF(stop IS NULL OR place < stop, rows_added, 0)) AS loaded",
     )

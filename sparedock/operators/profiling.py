@@ -9,7 +9,6 @@ from sparedock.functions.encoding import DEFAULT_ENCODING, byte_string, code_pag
 from sparedock.functions.part_numbers import barcode_verdict
 from sparedock.functions.sql import literal
 from sparedock.functions.text import is_blank
-from sparedock.operators.joins import skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, with_rows
 from sparedock.operators.slots import slot_label, used_slots
@@ -23,7 +22,8 @@ def line_lengths(lines: DataFrame) -> DataFrame:
     shares = counts.selectExpr(
         "*", "record_count / sum(record_count) OVER (PARTITION BY delivery, table_name) AS share"
     )
-    joined = skew_safe_join(shares, usual_lengths(counts), ["table_name"])
+    # Table numbers have three digits, so there are at most 1,000 usual lengths.
+    joined = shares.join(usual_lengths(counts).hint("broadcast"), "table_name")
     return joined.selectExpr(*shares.columns, "usual_length")
 
 

@@ -95,10 +95,7 @@ def archive_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING) -> Data
 
     An unreadable archive gives one row with its ``error`` and nothing else, even if parts are intact.
     """
-    # One task has to unpack a whole archive, but the far costlier parsing is shared out by chunk.
-    tasks = _task_count(archives)
-    chunks = _unpacked(archives, encoding, tasks).repartition(tasks, "delivery", "file_path", "records_before")
-    return decode_records(chunks, encoding)
+    return decode_records(_unpacked(archives, encoding), encoding)
 
 
 def unpack_archives(
@@ -109,9 +106,7 @@ def unpack_archives(
     Unreadable archives are logged, or in strict mode raise UnreadableArchive.
     """
     chunks, seen = materialize_measured(
-        _unpacked(archives, encoding, _task_count(archives)),
-        "count(error) AS unreadable",
-        "min(concat(delivery, ': ', error)) AS first",
+        _unpacked(archives, encoding), "count(error) AS unreadable", "min(concat(delivery, ': ', error)) AS first"
     )
     if seen.get("unreadable"):
         message = f"{seen['unreadable']} archives are unreadable. The first is {seen['first']}."
@@ -127,10 +122,11 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     return _dealt_out(archives, _task_count(archives)).mapInArrow(_inspect_batches, from_arrow_schema(_REPORTS))
 
 
-def _unpacked(archives: DataFrame, encoding: str, tasks: int) -> DataFrame:
-    return _dealt_out(archives, tasks).mapInArrow(
-        partial(_unpack_batches, encoding=encoding), from_arrow_schema(_CHUNKS)
-    )
+def _unpacked(archives: DataFrame, encoding: str) -> DataFrame:
+    """One task has to decompress a whole archive, but the far costlier decoding and parsing is shared out by chunk."""
+    tasks, unpack = _task_count(archives), partial(_unpack_batches, encoding=encoding)
+    chunks = _dealt_out(archives, tasks).mapInArrow(unpack, from_arrow_schema(_CHUNKS))
+    return chunks.repartition(tasks, "delivery", "file_path", "records_before")
 
 
 def _task_count(archives: DataFrame) -> int:
@@ -222,6 +218,11 @@ def _chunks(archive: BinaryIO, encoding: str) -> Iterator[tuple[int, dict]]:
             end = max(rest.rfind(b"\n"), rest.rfind(b"\r")) + 1
             if end:
                 yield member_no, {"file_path": member.path, "records_before": records, "content": rest[:end]}
-                records += len(re.findall(r"\S[^\r\n]*()", rest[:end].decode(encoding, "replace")))
+                records += _count_records(rest[:end], encoding)
             rest = rest[end:] + piece
         yield member_no, {"file_path": member.path, "records_before": records, "content": rest}
+
+
+def _count_records(content: bytes, encoding: str) -> int:
+    lines = content.decode(encoding, "replace").replace("\r", "\n").split("\n")
+    return sum(map(bool, map(str.strip, lines)))
