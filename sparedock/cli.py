@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or get_session()
+    if args.command == "query":
+        args.name(spark, args.dataset).write.parquet(args.output)
+        return 0
     result = _run(args, Target(spark, args.target, _catalog(spark, args)))
     if isinstance(result, DataFrame):
         for row in result.toLocalIterator():
@@ -96,9 +100,22 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("jobs", "Show the newest jobs, or one job.")
     sub.add_argument("--limit", type=int, default=50)
     sub.add_argument("--id", type=int, dest="job_id")
+
+    sub = commands.add_parser("query", help="Run a ready-made query over a data set.")
+    sub.add_argument("name", type=_query, help="module and function in sparedock.queries, such as quality.release_diff")
+    sub.add_argument("dataset")
+    sub.add_argument("output", help="a new folder for the result, as Parquet")
     return parser
 
 
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"sparedock.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
 def _add_target_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("target and tables")
     group.add_argument("--target", required=True, help="the catalogue's root folder")

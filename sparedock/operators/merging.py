@@ -10,7 +10,6 @@ from sparedock.catalog import Catalog, Table
 from sparedock.functions.names import LOAD_ORDER
 from sparedock.functions.rows import as_texts, identity
 from sparedock.functions.sql import array_of, literal, quoted
-from sparedock.operators.file_outcomes import first_holders
 from sparedock.operators.joins import sized_join, skew_safe_join, union_all
 from sparedock.operators.ordering import aggregate, first_per_key
 from sparedock.operators.rows import FILE, PLACE, key_as_text, newest, row_key, select_valid
@@ -30,13 +29,13 @@ def new_keys_doubled(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return skew_safe_join(counts.where("copies > 1"), stored, _KEY, "anti")
 
 
-def new_rows(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The rows whose ``row_key`` is neither stored nor in an earlier file.
+def without_known_rows(lines: DataFrame, holders: DataFrame) -> DataFrame:
+    """The staged lines without the valid rows whose file is not among the ``first_holders`` of their key.
 
-    Equal rows of one file are all kept. A null key equals nothing, so such rows are always new.
+    Equal rows of one file all stay. A null key equals nothing, so such rows stay too.
     """
-    keyed = skew_safe_join(rows, first_holders(rows, stored), [*_KEY, *FILE], "semi")
-    return keyed.unionByName(rows.where("row_key IS NULL"))
+    marked = skew_safe_join(lines, holders.selectExpr("*", "true AS is_new"), [*_KEY, *FILE], "left")
+    return marked.where("is_new OR row_key IS NULL OR status <> 'valid'").drop("is_new", "row_key")
 
 
 def upserted(stored: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:

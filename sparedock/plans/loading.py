@@ -15,7 +15,7 @@ from sparedock.functions.encoding import DEFAULT_ENCODING
 from sparedock.functions.sql import literal, one_of, with_replaced
 from sparedock.operators.file_outcomes import REFUSED, distinct_in_file, file_outcomes, first_holders, without_refused
 from sparedock.operators.joins import sized_join, union_all
-from sparedock.operators.merging import new_rows
+from sparedock.operators.merging import without_known_rows
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, stored_keys
 from sparedock.operators.search import with_search_columns
@@ -244,10 +244,10 @@ def _check_top_up(staged: Staged, version: Version, work: str) -> CheckedLoad:
     whole_rows = {t.name: [column.name for column in t.delivered] for t in staged.catalog if not t.key}
     stored = remaining_keys(version, staged.catalog, columns=whole_rows)
     refused = files.where(one_of("outcome", REFUSED)).count()
-    new = new_rows(without_refused(staged.keyed_lines(whole_rows), files, refused), stored).drop("row_key")
-    flawed = staged.written.where("status <> 'valid'")
-    narrowed = Staged.write(new.unionByName(flawed), staged.catalog, f"{work}/new")
+    compared = staged.keyed_lines(whole_rows)
+    holders = first_holders(without_refused(compared, files, refused), stored)
+    narrowed = Staged.write(without_known_rows(compared, holders), staged.catalog, f"{work}/new")
 
     added = aggregate(narrowed.written.where("status = 'valid'"), FILE, "count(*) AS added")
-    columns = with_replaced(files.columns, {"rows_added": "coalesce(added, 0)"})
+    columns = with_replaced(files.columns, {"rows_added": "coalesce(added, 0)"}, "outcome = 'loaded'")
     return CheckedLoad.of(narrowed, sized_join(files, added, FILE, "left").selectExpr(*columns))

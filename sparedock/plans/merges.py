@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.names import AGE_ORDER
 from sparedock.functions.sql import with_replaced
+from sparedock.operators.file_outcomes import first_holders
 from sparedock.operators.joins import narrowed_to
-from sparedock.operators.merging import new_keys, new_keys_doubled, new_rows, upserted
+from sparedock.operators.merging import new_keys, new_keys_doubled, upserted, without_known_rows
 from sparedock.operators.ordering import aggregate, last_per_key
 from sparedock.operators.rows import PLACE, stored_keys
 from sparedock.operators.slots import typed_columns
@@ -93,7 +94,8 @@ def insert_new_rows(
         version = target.open()
         staged = stage_table(lines, table, options, work)
         rows = staged.keyed_lines({table.name: compare}).where("status = 'valid'")
-        new = new_rows(rows, stored_keys(table, version.read(spec_of(table)), compare))
+        stored = stored_keys(table, version.read(spec_of(table)), compare)
+        new = without_known_rows(rows, first_holders(rows, stored))
         writes = [
             lambda: append_rows(version, table, new, job.id, input_bytes(staged.written)),
             lambda: set_aside(version, staged.problems(), job.id),

@@ -23,9 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparedock.functions.encoding import DEFAULT_ENCODING
-from sparedock.functions.names import ARCHIVE_SUFFIX, DATA_FILE_NAME, archive_stem, has_archive_suffix, is_logistics
+from sparedock.functions.names import (
+    ARCHIVE_SUFFIX,
+    DATA_FILE_NAME,
+    archive_stem,
+    file_name,
+    has_archive_suffix,
+    is_logistics,
+)
 from sparedock.functions.sql import matches
-from sparedock.runtime.files import Folder
+from sparedock.runtime.files import Folder, glob_escaped
 from sparedock.runtime.scratch import materialize_measured
 from sparedock.runtime.sizing import input_bytes, packed_task_count
 from sparedock.sources import sevenzip
@@ -45,6 +52,9 @@ DEFAULT_PATTERN = f"*{ARCHIVE_SUFFIX}"
 HELD_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 
+# The file systems that tasks can open themselves, by Hadoop's name and by Arrow's.
+_ARROW_SCHEMES = {"file": "file", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3"}
+
 _CHUNKS = pa.schema(
     {"delivery": "string", "file_path": "string", "records_before": "int64", "content": "binary", "error": "string"}
 )
@@ -60,8 +70,15 @@ _REPORTS = pa.schema(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file directly in the folder, hidden and empty ones too, as a frame of archives."""
+    """Every file directly in the folder, hidden and empty ones too, as a frame of archives.
+
+    On file systems that only Hadoop knows, such as ``sftp``, Spark reads the bytes instead of the
+    tasks streaming them. That passes over hidden and empty files and limits an archive to 2 GB.
+    """
     root = Folder(spark, folder).qualified()
+    if root.partition(":")[0] not in _ARROW_SCHEMES:
+        files = spark.read.format("binaryFile").load(glob_escaped(root))
+        return files.selectExpr(f"{file_name('path')} AS archive_name", "content")
     file_system, path = _locate(root)
     files = [info for info in file_system.get_file_info(arrow_fs.FileSelector(path)) if info.is_file]
     listing = {
@@ -143,7 +160,7 @@ def _dealt_out(archives: DataFrame, tasks: int) -> DataFrame:
 def _locate(location: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
-    file_system, root = arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
+    file_system, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}://{authority}/")
     return file_system, root.rstrip("/") + path
 
 

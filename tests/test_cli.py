@@ -42,3 +42,8 @@ def test_batch_purge_export_and_history(run, tmp_path):
 def test_a_sync_has_to_say_whether_it_empties_the_catalogue(run, tmp_path):
     with pytest.raises(SystemExit):
         run("sync", str(tmp_path))
+
+
+def test_a_query_is_written_as_parquet(spark, data_root, tmp_path):
+    assert main(["query", "jobs.job_history", str(data_root / "sf0.01"), str(tmp_path / "history")]) == 0
+    assert spark.read.parquet(str(tmp_path / "history")).count() == 50

@@ -123,6 +123,13 @@ def test_unreadable_archives_in_a_folder_are_reported_or_fail_strict_mode(spark,
         unpack_archives(archives, strict=True)
 
 
+def test_archives_are_read_from_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    folder = write_files(tmp_path, {"a (2).7z": write_archive(spark, [("200.0001", b"text")])})
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./downloads", f"file://{folder}")
+    lines, _ = unpack_archives(list_archives(spark, "viewfs://test/downloads"))
+    assert_same_rows(lines, [("a (2).7z", "200.0001", 1, "text")])
+
+
 def test_a_sync_selects_by_pattern_and_limit(spark):
     names = ["b2.7z", "a1.7z", "a3.7z", "a2.7Z", "a0_Logistics.7z", ".a4.7z", "a5.7z", "a[.7z"]
     archives = frame(spark, [(name,) for name in names], "archive_name string")
