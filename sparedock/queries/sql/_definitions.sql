@@ -30,27 +30,34 @@ target_columns AS (
         split_part(entry, ':', 2) AS kind, entry LIKE '*%' AS is_key
     FROM target_tables, unnest(string_split(columns, ' ')) WITH ORDINALITY AS listed(entry, ordinal)
 ),
--- The line forms as patterns with one group per field.
-line_forms(table_name, pattern, names) AS (VALUES
-    ('t001', '(.{4})(.{3})(.{4})(.{8})(.)(.{6})(.{20})(.{4})(.{4})(.{3})(.)',
-        'dlnr sa release datum kzvoll khernr marke referenzdat filler format lflag'),
-    ('t030', '(.{22})(.{4})(.{3})(.{9})(.{3})(.{60})(.)', 'reserviert dlnr sa beznr sprachnr bez lflag'),
-    ('t030 short', '(.{9})(.{3})(.{4})(.{3})(.*)(.)', 'beznr sprachnr dlnr sa bez lflag'),
-    ('t040', '(.{4})(.{3})(.{3})(.{40})(.)', 'dlnr sa adressart name lflag'),
-    ('t042', '(.{4})(.{3})(.{3})(.{9})(.).*', 'dlnr sa lkz entry lflag'),
-    ('t110', '(.{9})(.{9})(.{20})(.)', 'modnr hernr name lflag'),
-    ('t120', '(.{7})(.{20})(.).*', 'typenr name lflag'),
-    ('t200', '(.{22})(.{4})(.{3})(.{9})(.{5})(.{9})(.)', 'artnr dlnr sa beznr size price lflag'),
-    ('t203', '(.{22})(.{4})(.{3})(.{6})((.{22}))(.{3})(.)(.)(.{5})(.{3})(.)',
-        'artnr dlnr sa khernr refnr refnr_raw referenzinfo exclude additiv sort lkz lflag'),
-    ('t204', '(.{22})(.{4})(.{3})((.{22}|.{96}))(.{5})(.{5})', 'artnr dlnr sa ersatznr ersatznr_raw sort lflag'),
-    ('t209', '(.{22})(.{4})(.{3})(.{3})(.)(.{13})(.).?', 'artnr dlnr sa lkz exclude eannr lflag'),
-    ('t210', '(.{22})(.{4})(.{3})(.{4})(.{30})(.{3})(.).*', 'artnr dlnr sa kritnr kritwert sortnr lflag'),
-    ('t211', '(.{22})(.{4})(.{3})(.{5})(.)', 'artnr dlnr sa genartnr lflag'),
-    ('t232', '(.{22})(.{4})(.{3})(.{2})((.{3}).{12}).+', 'artnr dlnr sa sortnr docnr dokumentenart'),
-    ('t320', '(.{5})(.{18})(.).*', 'genartnr beznr lflag'),
-    ('t400', '(.{22})(.{4})(.{3})(.{5})(.{3})(.{9})(.{9})(.).*',
-        'artnr dlnr sa genartnr vknzielart vknzielnr lfdnr lflag')
+-- The line forms: their shortest and longest length, and each field's first and last place.
+form_texts(table_name, shortest, longest, fields) AS (VALUES
+    ('t001', 58, 58, 'dlnr:1:4 sa:5:7 release:8:11 datum:12:19 kzvoll:20:20 khernr:21:26 marke:27:46 '
+        || 'referenzdat:47:50 filler:51:54 format:55:57 lflag:58:58'),
+    ('t030', 102, 102, 'reserviert:1:22 dlnr:23:26 sa:27:29 beznr:30:38 sprachnr:39:41 bez:42:101 lflag:102:102'),
+    ('t030 short', 20, NULL, 'beznr:1:9 sprachnr:10:12 dlnr:13:16 sa:17:19 bez:20:-2 lflag:-1:-1'),
+    ('t040', 51, 51, 'dlnr:1:4 sa:5:7 adressart:8:10 name:11:50 lflag:51:51'),
+    ('t042', 20, NULL, 'dlnr:1:4 sa:5:7 lkz:8:10 entry:11:19 lflag:20:20'),
+    ('t110', 39, 39, 'modnr:1:9 hernr:10:18 name:19:38 lflag:39:39'),
+    ('t120', 28, NULL, 'typenr:1:7 name:8:27 lflag:28:28'),
+    ('t200', 53, 53, 'ARTICLE beznr:30:38 size:39:43 price:44:52 lflag:53:53'),
+    ('t203', 71, 71, 'ARTICLE khernr:30:35 refnr:36:57 refnr_raw:36:57 referenzinfo:58:60 exclude:61:61 '
+        || 'additiv:62:62 sort:63:67 lkz:68:70 lflag:71:71'),
+    ('t204', 61, 61, 'ARTICLE ersatznr:30:51 ersatznr_raw:30:51 sort:52:56 lflag:57:61'),
+    ('t204', 135, 135, 'ARTICLE ersatznr:30:125 ersatznr_raw:30:125 sort:126:130 lflag:131:135'),
+    ('t209', 47, 48, 'ARTICLE lkz:30:32 exclude:33:33 eannr:34:46 lflag:47:47'),
+    ('t210', 67, NULL, 'ARTICLE kritnr:30:33 kritwert:34:63 sortnr:64:66 lflag:67:67'),
+    ('t211', 35, 35, 'ARTICLE genartnr:30:34 lflag:35:35'),
+    ('t232', 47, NULL, 'ARTICLE sortnr:30:31 docnr:32:46 dokumentenart:32:34'),
+    ('t320', 24, NULL, 'genartnr:1:5 beznr:6:23 lflag:24:24'),
+    ('t400', 56, NULL, 'ARTICLE genartnr:30:34 vknzielart:35:37 vknzielnr:38:46 lfdnr:47:55 lflag:56:56')
+),
+line_forms AS (
+    SELECT table_name, shortest, longest, [
+        {'name': split_part(f, ':', 1), 'first': split_part(f, ':', 2)::INT, 'last': split_part(f, ':', 3)::INT}
+        FOR f IN string_split(replace(fields, 'ARTICLE', 'artnr:1:22 dlnr:23:26 sa:27:29'), ' ')
+    ] AS fields
+    FROM form_texts
 ),
 data_lines AS (
     SELECT delivery_lines.*, 't' || file_path[-8:-6] AS table_name, trim(line, ws) <> '' AS is_record,
@@ -67,12 +74,11 @@ records AS (
 ),
 -- Records of known tables with their untrimmed fields in "raw", which is null for a reject.
 matched AS (
-    SELECT records.*, CASE WHEN regexp_full_match(text, pattern, 's') THEN map(
-        string_split(names, ' '),
-        [regexp_extract_all(text, '^' || pattern || '$', i::INT, 's')[1]
-            FOR i IN range(1, len(string_split(names, ' ')) + 1)]
-    ) END AS raw
-    FROM records JOIN line_forms ON line_forms.table_name = records.table_name || if(is_short, ' short', '')
+    SELECT records.*, map([f.name FOR f IN fields], [text[f.first:f.last] FOR f IN fields]) AS raw
+    FROM records
+    LEFT JOIN line_forms ON line_forms.table_name = records.table_name || if(is_short, ' short', '')
+        AND length(text) BETWEEN shortest AND coalesce(longest, 2147483647)
+    WHERE known
 ),
 cleaned AS (
     SELECT *, map(map_keys(raw), [coalesce(nullif(trim(x, ws), ''), x) FOR x IN map_values(raw)]) AS clean
