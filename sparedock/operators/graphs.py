@@ -60,20 +60,20 @@ def follow_paths(successors: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``node`` and ``component`` for every text node that an edge from ``a`` to ``b`` ties to another.
+    """``node`` and ``component`` for every node that an edge from ``a`` to ``b`` ties to another.
 
     A component is named by one of its nodes. Each pass deals the edges out evenly, whatever their
     nodes, lets every task join up what it holds, and shrinks the graph by merging each node into the
     first of its local partners in a fresh random order. A constant share of the nodes goes each time.
     """
-    merges = []
+    merges, kind = [], edges.schema["a"].dataType.simpleString()
     while True:
         simple = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, seen = materialize_measured(simple, "count(*) AS edges")
         tasks = seen.get("edges", 0) // edges_per_task + 1
         ranked = edges.selectExpr("a", "b", *(f"xxhash64({len(merges)}, {end}) AS rank_{end}" for end in "ab"))
         local = ranked.repartition(tasks, "a", "b").mapInArrow(
-            _local_components, "node string, root string, rank bigint"
+            _local_components, f"node {kind}, root {kind}, rank bigint"
         )
         merges.append(materialize(local if tasks == 1 else aggregate(local, ["node"], "min_by(root, rank) AS root")))
         if tasks == 1:
@@ -101,11 +101,16 @@ def _local_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     ranks[codes] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
     by_rank = np.argsort(ranks)
     a, b = np.argsort(by_rank)[codes].reshape(2, -1)
+    root = lowest_connected(a, b, len(ranks))
+    nodes = ends.dictionary.take(by_rank)
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
+
 
-    root = np.arange(len(ranks))
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the edges from ``a`` to ``b`` connect each one to."""
+    root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    nodes = ends.dictionary.take(by_rank)
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
+    return root

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from sparedock.runtime.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``. Only a local session gets a temporary folder in its place."""
@@ -22,8 +25,12 @@ def scratch_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sparedock-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="sparedock-")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -39,6 +46,20 @@ def work_folder(spark: SparkSession) -> Iterator[str]:
     folder.file_system.delete(folder.location, True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, and not at some later garbage collection.
+
+    This is for blocks whose actions write tables, so that nothing reads their shuffles again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(frame: DataFrame, path: str | None = None, *, partition_by: str | None = None) -> DataFrame:
     """Compute the frame once into a new Parquet table and read it from there."""
     spark = frame.sparkSession
@@ -47,8 +68,10 @@ def materialize(frame: DataFrame, path: str | None = None, *, partition_by: str
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    frame: DataFrame, *aggregates: str, path: str | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, with the values of some named aggregates taken during the write."""
     observation = Observation()
-    written = materialize(frame.observe(observation, *map(F.expr, aggregates)))
+    written = materialize(frame.observe(observation, *map(F.expr, aggregates)), path)
     return written, observation.get

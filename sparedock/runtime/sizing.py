@@ -31,6 +31,10 @@ def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(frame: DataFrame, share: float = 1.0) -> bool:
     """Whether a frame that keeps about this share of its input is too small to occupy all cores."""
     return not frame.isStreaming and input_bytes(frame) * share < SMALL_BYTES_PER_CORE * core_count(frame)
