@@ -12,7 +12,8 @@ An input's encoding is the shortest path, in the tropical semiring, of its compo
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -61,29 +62,76 @@ class Normalizer:
         return "".join(parts)
 
 
+class MergeGrammar:
+    """Which piece may follow which under BPE. There are too many arcs to list, so they are worked out on demand.
+
+    Each piece has a history: the merges that build it from its characters, with the outermost symbols before
+    each. Two pieces stay apart if no merge across their border gets ahead of their two histories.
+    """
+
+    def __init__(self, texts: Sequence[str], scores: Mapping[str, float]):
+        labels = {text: label for label, text in enumerate(texts)}
+        splits = ((labels.get(text[:at]), labels.get(text[at:]), text) for text in scores for at in range(1, len(text)))
+        merges = sorted((left << 32 | right, scores[text]) for left, right, text in splits if None not in (left, right))
+        self._pairs, self._scores = map(np.array, zip(*merges, (1 << 62, -inf)))
+
+        steps, first_steps, complete = [], [], []
+        for text in texts:
+            first_steps.append(len(steps))
+            symbols = list(text)
+            while True:
+                gains = [scores.get(left + right, -inf) for left, right in pairwise(symbols)]
+                steps.append((best := max(gains, default=-inf), labels[symbols[0]], labels[symbols[-1]]))
+                if best == -inf:
+                    break
+                symbols[gains.index(best)] += symbols.pop(gains.index(best) + 1)
+            complete.append(len(symbols) == 1)
+        # The label after the last stands for the start and for characters that never merge.
+        self._first_step, self._complete = np.array([*first_steps, len(steps)]), np.array([*complete, True])
+        self._next_score, self._leftmost, self._rightmost = map(np.array, zip(*steps, (-inf, len(texts), len(texts))))
+
+    def accepts(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        pairs = pa.array(previous << 32 | labels).dictionary_encode()
+        left, right = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+        accepted = self._complete[right]
+        pending = np.argsort(left)
+        left, right = self._first_step[left[pending]], self._first_step[right[pending]]
+        while len(pending):
+            border = self._rightmost[left] << 32 | self._leftmost[right]
+            places = self._pairs.searchsorted(border)
+            across = np.where(self._pairs[places] == border, self._scores[places], -inf)
+            in_left, in_right = self._next_score[left], self._next_score[right]
+            # Of merges with equal scores the leftmost goes first.
+            joined, left_first = (across > in_left) & (across >= in_right), in_left >= in_right
+            accepted[pending[joined]] = False
+            going = np.flatnonzero(~joined & (np.maximum(in_left, in_right) > -inf))
+            pending, left, right = pending[going], (left + left_first)[going], (right + ~left_first)[going]
+        return accepted[pairs.indices.to_numpy()]
+
+
 class Encoder:
     """The compiled transducer. Its labels are the pieces, other characters of pieces, and one for all the rest."""
 
     def __init__(self, model: PieceModel):
         self._normalize = Normalizer(model)
         normal = {p.text.replace(SPACE_MARK, " "): n for n, p in enumerate(model.pieces) if p.kind == NORMAL}
-        self._scores = {text: model.pieces[number].score for text, number in normal.items()}
-        self._texts = [*normal, *sorted(set("".join(normal)) - normal.keys())]
-        self._other = len(self._texts)
-        self._ids = np.array([normal.get(text, -1) for text in self._texts] + [-1], np.int32)
-        fallback = min(self._scores.values(), default=0) - _FALLBACK_PENALTY
-        self._costs = -np.array([self._scores.get(text, fallback) for text in self._texts] + [fallback])
+        scores = {text: model.pieces[number].score for text, number in normal.items()}
+        texts = [*normal, *sorted(set("".join(normal)) - normal.keys())]
+        self._other = len(texts)
+        self._ids = np.array([normal.get(text, -1) for text in texts] + [-1], np.int32)
+        fallback = min(scores.values(), default=0) - _FALLBACK_PENALTY
+        self._costs = -np.array([scores.get(text, fallback) for text in texts] + [fallback])
 
         by_text = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == BYTE}
         self._byte_ids = np.array([by_text[f"<0x{byte:02X}>"] for byte in range(256)], np.int32) if by_text else None
         self._unknown_id = next(number for number, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
-        self._accepted: dict[int, bool] | None = {} if model.kind == BPE else None
+        self._grammar = MergeGrammar(texts, scores) if model.kind == BPE else None
 
         # The n-th arc of the lexicon leads to state n + 1.
         arcs, finals = {}, {}
         self._inside_piece = np.zeros(1 << 16, bool)
         self._inside_piece.reshape(256, 256)[:, 0x80:0xC0] = True
-        for label, text in enumerate(self._texts):
+        for label, text in enumerate(texts):
             state, encoded = 0, text.encode()
             for character in text:
                 state = arcs.setdefault(state << _CODE_POINT_BITS | ord(character), len(arcs) + 1)
@@ -168,8 +216,9 @@ class Encoder:
         for depth, arcs in enumerate(by_depth):
             sources, own = starts[arcs], labels[arcs]
             reached = self._costs[own] + (distances[sources] if depth else 0)
-            if self._accepted is not None:
-                reached[~self._accepts(labels[arrivals[sources]] if depth else self._other, own)] = inf
+            if self._grammar:
+                previous = labels[arrivals[sources]] if depth else np.full(len(own), self._other)
+                reached[~self._grammar.accepts(previous, own)] = inf
             better = np.flatnonzero(reached < distances[ends[arcs]])
             targets = ends[arcs[better]]
             distances[targets], arrivals[targets] = reached[better], arcs[better]
@@ -182,25 +231,6 @@ class Encoder:
         path = np.concatenate(path)
         return starts[path], labels[path]
 
-    def _accepts(self, previous: np.ndarray | int, labels: np.ndarray) -> np.ndarray:
-        """Whether the BPE grammar has these arcs. It is far too large to build, so it is expanded as needed."""
-        pairs = pa.array(previous << 32 | labels).dictionary_encode()
-        distinct = pairs.dictionary.to_numpy().tolist()
-        for pair in set(distinct).difference(self._accepted):
-            texts = [self._texts[label] for label in divmod(pair, 1 << 32) if label != self._other]
-            self._accepted[pair] = self._merged("".join(texts)) == texts
-        return np.fromiter(map(self._accepted.get, distinct), bool, len(distinct))[pairs.indices.to_numpy()]
-
-    def _merged(self, text: str) -> list[str]:
-        symbols = list(text)
-        while len(symbols) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in zip(symbols, symbols[1:])]
-            if (best := max(scores)) == -inf:
-                break
-            at = scores.index(best)
-            symbols[at] += symbols.pop(at + 1)
-        return symbols
-
 
 class Decoder:
     """The inverse transducer, which is deterministic: every id has one output."""

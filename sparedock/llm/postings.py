@@ -18,6 +18,7 @@ MAX_SHARD_DOCS = 1 << 16
 _NOT_A_TERM = r"[^\pL\pM\pN]+"
 _WORDS_AT_ONCE = 1 << 20
 _POSTINGS_AT_ONCE = 1 << 19
+_POSTINGS_IN_CACHE = 1 << 14
 
 # Block maxima are kept for the longest lists, which are the ones worth skipping.
 _BLOCK_DOCS = 32
@@ -25,7 +26,7 @@ _LONG_LISTS = 512
 
 # Lists are skipped while their upper bounds add up to less than this share of the threshold. Up to 1
 # is safe, but then nearly every document of the other lists has to be looked up.
-_PIVOT_SHARE = 0.5
+_PIVOT_SHARE = 0.8
 
 # Impacts are multiples of this, so their sums are exact in any order and equal documents tie everywhere.
 _GRID = 2.0**-28
@@ -97,13 +98,12 @@ class ShardSearcher:
         self._tie_order = pc.rank(shard.ids, null_placement="at_end").to_numpy()
         asked = np.repeat(idf > 0, shard.sizes)
         sizes, docs, counts = shard.sizes * (idf > 0), shard.docs[asked], shard.counts[asked]
-        offsets, impacts = offsets_of(sizes), np.empty(len(docs), np.float32)
+        offsets, impacts = offsets_of(sizes), np.empty(len(docs))
         damping = k1 * (1 - b + b * shard.lengths / average_length)
         for terms in slices(sizes, _POSTINGS_AT_ONCE):
             own = slice(offsets[terms.start], offsets[terms.stop])
             exact = np.repeat(idf[terms], sizes[terms]) * counts[own] * (k1 + 1) / (counts[own] + damping[docs[own]])
-            impacts[own] = np.ceil(exact / _GRID) * _GRID
-        self._docs, self._impacts = as_binaries(docs, offsets), as_binaries(impacts, offsets)
+            impacts[own] = (np.ceil(exact / _GRID) * _GRID).astype(np.float32)
 
         longest = np.argsort(-sizes)[:_LONG_LISTS]
         self._place = np.full(len(sizes), len(longest), np.int16)
@@ -114,7 +114,12 @@ class ShardSearcher:
             self._long_impacts[docs[own], place] = impacts[own]
         blocks = self._long_impacts.reshape(self._size // _BLOCK_DOCS, _BLOCK_DOCS, len(longest))
         self._block_max = np.ascontiguousarray(blocks.max(axis=1).T, np.float64)
-        self._list_max = np.append(self._block_max.max(axis=1), np.inf)
+        self._list_max = self._block_max.max(axis=1)
+
+        # A posting is one word: the document's number takes low bits that single precision leaves at zero.
+        words = impacts.view(np.int64)
+        words |= docs
+        self._sizes, self._lists = sizes, as_binaries(words, offsets).to_numpy(zero_copy_only=False)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` documents that reach the threshold, and their scores. 0 means that none is known yet."""
@@ -144,14 +149,13 @@ class ShardSearcher:
 
     def _read(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Every document's score on these lists."""
-        if not len(terms):
-            return np.zeros(self._size)
-        wanted = pa.array(terms)
-        (_, ends, docs), (_, _, impacts) = self._docs.take(wanted).buffers(), self._impacts.take(wanted).buffers()
-        ends = np.frombuffer(ends, np.int64, len(terms) + 1) >> 1
-        weighted = weights.repeat(ends[1:] - ends[:-1])
-        weighted *= np.frombuffer(impacts, np.float32, ends[-1])
-        return np.bincount(np.frombuffer(docs, "<u2", ends[-1]), weighted, self._size)
+        scores, sizes, lists = np.zeros(self._size), self._sizes.take(terms), self._lists.take(terms).tolist()
+        for part in slices(sizes, _POSTINGS_IN_CACHE):
+            words = np.frombuffer(b"".join(lists[part]), np.int64)
+            docs, weighted = words & MAX_SHARD_DOCS - 1, weights[part].repeat(sizes[part])
+            weighted *= (words ^ docs).view(np.float64)
+            np.add.at(scores, docs, weighted)
+        return scores
 
     def _look_up(self, docs: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
         return self._long_impacts.take((docs * len(self._block_max))[:, None] + places) @ weights
