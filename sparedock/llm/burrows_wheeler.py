@@ -27,7 +27,7 @@ def equal_windows(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     apart = _short_common_prefixes(symbols[suffixes - 1], length)
     repeated, first = np.zeros((2, len(symbols)), bool)
     repeated[suffixes[~(apart[:-1] & apart[1:])]] = True
-    first[suffixes[apart[:-1]]] = True
+    first[np.minimum.reduceat(suffixes, np.flatnonzero(apart[:-1]))] = True
     return repeated, first
 
 

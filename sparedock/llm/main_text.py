@@ -9,6 +9,7 @@ from sparedock.llm.wrappers import FLOW_TAGS, Alignment, Slot, align
 
 # A container is a menu if this share of its text, over all pages, is links.
 _MENU_LINK_SHARE = 0.7
+_NEVER_MENUS = FLOW_TAGS | {"article", "body", "main"}
 
 # The shares of the varying text that make a node the article: if it is marked as one, and if it is not.
 _LANDMARK_SHARE = 0.25
@@ -56,8 +57,8 @@ class _Page:
         else:
             matched = {own_place: (known.children[place], below) for place, own_place, below in alignment}
             weight = sum(self._weigh(child, *matched.get(place, (child, []))) for place, child in enumerate(own.children))
-            if known.link_chars > _MENU_LINK_SHARE * known.chars and own.nodes[0].tag not in FLOW_TAGS:
-                menus = [node for node in own.nodes if node is not self._root and not self._has_prose(node)]
+            if known.link_chars > _MENU_LINK_SHARE * known.chars and own.nodes[0].tag not in _NEVER_MENUS:
+                menus = [node for node in own.nodes if not self._has_prose(node)]
                 self._dropped.update(menus)
                 weight *= len(menus) < len(own.nodes)
         self._weights.update(dict.fromkeys(own.nodes, weight / len(own.nodes)))

@@ -2,8 +2,8 @@
 
 A *window* is ``min_length`` consecutive bytes of a text, and its *anchor* is the smallest hash of the
 shorter strings in it. Equal windows have equal anchors, so the suffix index can be partitioned by anchor
-without losing a match. A run of windows with one anchor travels as one *snippet*, and only if another has
-that anchor too. Tasks then find the equal windows in the Burrows-Wheeler transform of their snippets.
+without losing a match. A run of windows with one anchor travels as one *snippet*, and only if that anchor
+occurs again. Tasks then find the equal windows in the Burrows-Wheeler transform of their snippets.
 Hashes only decide what meets; equality is always of bytes.
 
 An anchor with too many snippets is split over tasks. Each part passes one copy of every distinct window
@@ -81,30 +81,34 @@ def remove_repeats(
     """
 
     @F.arrow_udf("string")
-    def whole_characters(rests: pa.Array) -> pa.Array:
-        return pa.array(["".join(part.decode(errors="ignore") for part in rest.as_py()) for rest in rests], pa.string())
+    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rests = (_outside(text.as_py(), own.as_py()) if text.is_valid else None for text, own in zip(texts, spans))
+        return pa.array(rests, pa.string())
 
     spans = unused_name(docs, "repeats")
     marked = mark_repeats(docs, min_length=min_length, id_col=id_col, text_col=text_col, spans_col=spans)
     touched = F.size(spans) > 0
-    rest = whole_characters(F.when(touched, _between(text_of(text_col), F.col(spans))).otherwise(F.array()))
-    cut = marked.withColumn(text_col, F.explode_outer(F.array(F.when(touched, rest).otherwise(column(text_col)))))
+    # Declared so, the function is not called a second time for the filter on its result.
+    rest = without.asNondeterministic()(F.when(touched, column(text_col).cast("binary")), F.col(spans))
+    cut = marked.withColumn(text_col, F.when(touched, rest).otherwise(column(text_col)))
     return cut.where(~touched | column(text_col).rlike(r"\S")).drop(spans)
 
 
 def remaining_bytes(text: Column, spans: Column) -> Column:
     """Exactly the bytes of a text outside its spans, which need not be valid UTF-8."""
-    return F.array_join(_between(text, spans).cast("array<string>"), "").cast("binary")
-
-
-def _between(text: Column, spans: Column) -> Column:
     starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.octet_length(text))
 
     def parts(content: Column) -> Column:
         return F.zip_with(starts, stops, lambda start, stop: F.substring(content, start + 1, stop - start))
 
     # Passed as an argument, the text is turned into bytes once and not for every part.
-    return F.transform(F.array(text.cast("binary")), parts)[0]
+    between = F.transform(F.array(text.cast("binary")), parts)[0]
+    return F.array_join(between.cast("array<string>"), "").cast("binary")
+
+
+def _outside(content: bytes, spans: list[dict]) -> str:
+    starts, stops = [0, *(span["stop"] for span in spans)], [*(span["start"] for span in spans), None]
+    return "".join(content[start:stop].decode(errors="ignore") for start, stop in zip(starts, stops))
 
 
 def _repeated_spans(fragments: DataFrame, length: int, group_limit: int) -> DataFrame:
@@ -147,7 +151,10 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _anchor_runs(batches: Iterable[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    """Divide all windows of the fragments into runs with one anchor: ``size`` bytes from ``at`` on."""
+    """Divide all windows of the fragments into runs with one anchor: ``size`` bytes from ``at`` on.
+
+    A run whose windows may repeat each other is listed twice, so that it is searched even if it has no partner.
+    """
     powers, inverses = (
         np.cumprod(np.full(_HASHED_WINDOWS + length, pow(_HASH_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1)
     )
@@ -164,6 +171,8 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], length: int, anchor_length:
                 hashes = (sums[anchor_length:] - sums[:-anchor_length]) * inverses[: len(sums) - anchor_length]
                 anchors = _sliding_minimum(hashes, length - anchor_length + 1)
                 starts, windows = _short_runs(anchors, length)
+                if echoing := _echoing(part.tobytes(), starts, windows, length):
+                    starts, windows = np.append(starts, starts[echoing]), np.append(windows, windows[echoing])
                 runs.append((first + starts, windows + length - 1, anchors[starts].view(np.int64)))
                 rows.extend([row] * len(starts))
         at, size, anchor = map(np.concatenate, zip(*runs))
@@ -190,6 +199,12 @@ def _short_runs(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]
     return starts, sizes
 
 
+def _echoing(data: bytes, starts: np.ndarray, windows: np.ndarray, length: int) -> list[int]:
+    """The runs in which the bytes that all their windows cover occur again, as they do if two windows are equal."""
+    ends = enumerate(zip(starts.tolist(), (starts + windows - 1).tolist()))
+    return [run for run, (first, last) in ends if data[last : first + length] in data[last + 1 : last + length]]
+
+
 def _search(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The repeated spans of snippets sorted by group, and with their ``content`` the fragments for the next pass."""
     for block in _blocks(batches):
