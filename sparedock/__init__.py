@@ -1,13 +1,22 @@
 """Loads suppliers' flat-file deliveries into a vehicle spares catalogue on Apache Spark."""
 
-from sparedock.catalog import SPARES, Catalog, LayoutSheet, catalog_from_columns, catalog_from_toml
+from sparedock.catalog import (
+    SPARES,
+    Catalog,
+    LayoutSheet,
+    catalog_from_columns,
+    catalog_from_definitions,
+    catalog_from_toml,
+)
 from sparedock.plans.archives import load_archive, preview_sync, sync_archives
 from sparedock.plans.backfills import make_searchable, trim_column
-from sparedock.plans.batch import load_batch, resume_batch
+from sparedock.plans.batch import load_batch, plan_batch, resume_batch, run_batch
 from sparedock.plans.folders import load_folders, load_supplier
+from sparedock.plans.history import build_history, read_history
 from sparedock.plans.loading import InputRefused, LoadOptions, Mode
 from sparedock.plans.merges import insert_new_keys, insert_new_rows, upsert
 from sparedock.plans.purging import PurgeBlocked, purge_supplier
+from sparedock.plans.replay import replay_quarantine
 from sparedock.runtime.session import get_session
 from sparedock.sinks.target import Target
 
@@ -20,7 +29,9 @@ __all__ = [
     "Mode",
     "PurgeBlocked",
     "Target",
+    "build_history",
     "catalog_from_columns",
+    "catalog_from_definitions",
     "catalog_from_toml",
     "get_session",
     "insert_new_keys",
@@ -30,9 +41,13 @@ __all__ = [
     "load_folders",
     "load_supplier",
     "make_searchable",
+    "plan_batch",
     "preview_sync",
     "purge_supplier",
+    "read_history",
+    "replay_quarantine",
     "resume_batch",
+    "run_batch",
     "sync_archives",
     "trim_column",
     "upsert",

@@ -14,6 +14,7 @@ from sparedock.catalog.model import (
     SearchColumns,
     Table,
 )
+from sparedock.catalog.precedence import catalog_from_definitions
 from sparedock.catalog.schemas import NumberWidths, catalog_from_columns, schema_forms, with_schema_forms
 
 __all__ = [
@@ -31,6 +32,7 @@ __all__ = [
     "SearchColumns",
     "Table",
     "catalog_from_columns",
+    "catalog_from_definitions",
     "catalog_from_toml",
     "schema_forms",
     "with_schema_forms",

@@ -30,6 +30,7 @@ def _table(name: str, entry: dict) -> Table:
         repeat_key=tuple(entry.get("repeat_key", ())),
         parents={parent: tuple(names) for parent, names in entry.get("parents", {}).items()},
         search=SearchColumns(**entry["search"]) if "search" in entry else None,
+        schema_skips=tuple(entry["schema_skips"]) if "schema_skips" in entry else None,
     )
 
 
@@ -43,6 +44,7 @@ def _form(name: str, entry: dict) -> LineForm:
         fields=tuple(replace(f, blank=Blank.NULL) if f.name in nullable else f for f in (*form.fields, *overlays)),
         length=entry["length" if form.exact else "min_length"],
         indented=entry.get("indented", False),
+        variant=entry.get("variant", False),
     )
 
 

@@ -12,6 +12,22 @@ SUPPLIER_COLUMN = "dlnr"
 # Database integer types and their Spark names.
 INTEGER_TYPES = {"smallint": "smallint", "integer": "int", "bigint": "bigint"}
 
+# The remaining database types that can be checked, and their Spark names. Only varchar has a fixed width.
+OTHER_TYPES = {
+    **dict.fromkeys(("varchar", "text", "character varying"), "string"),
+    **dict.fromkeys(("boolean", "bool"), "boolean"),
+    **dict.fromkeys(("real", "float4"), "float"),
+    **dict.fromkeys(("double", "double precision", "float8"), "double"),
+    **dict.fromkeys(("timestamp", "timestamptz"), "timestamp"),
+    **dict.fromkeys(("timestamp with time zone", "timestamp without time zone"), "timestamp"),
+    "date": "date",
+    "tsvector": "array<string>",
+}
+
+# Spark's widest decimal, and the decimal places that a numeric without precision gets in it.
+MAX_PRECISION = 38
+UNRESTRICTED_SCALE = 18
+
 # Other spellings of the database types.
 TYPE_SYNONYMS = {
     "char": "varchar",
@@ -22,7 +38,8 @@ TYPE_SYNONYMS = {
     "int8": "bigint",
 }
 
-_SIZED_TYPE = re.compile(r"(varchar|char|numeric|decimal)\(([0-9]+)(?:\s*,\s*([0-9]+))?\)")
+_WITH_SIZE = re.compile(r"(varchar|char|numeric)\(([0-9]+)\)()")
+_WITH_SCALE = re.compile(r"(numeric|decimal)\(([0-9]+) *, *([0-9]+)\)")
 
 
 class LayoutError(ValueError):
@@ -44,21 +61,31 @@ class Column:
     def declared(cls, name: str, declaration: str) -> Column:
         """The column for a type written the database's way, such as ``numeric(9, 2)``."""
         declaration = declaration.lower()
-        sized = _SIZED_TYPE.fullmatch(declaration)
+        sized = _WITH_SIZE.fullmatch(declaration) or _WITH_SCALE.fullmatch(declaration)
         kind, size, scale = sized.groups() if sized else (declaration, None, None)
         return cls(name, TYPE_SYNONYMS.get(kind, kind), int(size) if size else None, int(scale or 0))
 
+    @property
+    def is_known(self) -> bool:
+        """Whether delivered values of this type can be checked and stored."""
+        if self.type == "numeric":
+            return not self.size or 0 <= self.scale <= self.size <= MAX_PRECISION
+        return self.type in INTEGER_TYPES or self.type in OTHER_TYPES
+
     @property
     def is_number(self) -> bool:
-        return self.type in INTEGER_TYPES or self.type == "numeric"
+        return self.type in INTEGER_TYPES or self.type == "numeric" or self.spark_type in ("float", "double")
+
+    @property
+    def is_text(self) -> bool:
+        return self.spark_type == "string"
 
     @property
     def spark_type(self) -> str:
         if self.type == "numeric":
-            return f"decimal({self.size},{self.scale})" if self.size else "decimal(38,6)"
-        if self.type == "tsvector":
-            return "array<string>"
-        return INTEGER_TYPES.get(self.type, "string")
+            precision, scale = (self.size, self.scale) if self.size else (MAX_PRECISION, UNRESTRICTED_SCALE)
+            return f"decimal({precision},{scale})"
+        return INTEGER_TYPES.get(self.type) or OTHER_TYPES.get(self.type, "string")
 
 
 class Blank(Enum):
@@ -84,13 +111,17 @@ class Field:
 
 @dataclass(frozen=True)
 class LineForm:
-    """One physical shape of a table's lines, recognised by an exact or a minimum length."""
+    """One physical shape of a table's lines, recognised by an exact or a minimum length.
+
+    A ``variant`` is one that suppliers use whatever the table's schema says.
+    """
 
     name: str
     fields: tuple[Field, ...]
     length: int
     exact: bool
     indented: bool = False
+    variant: bool = False
 
     @classmethod
     def sequential(cls, name: str, widths: Iterable[tuple[str, int | None]], *, exact: bool) -> LineForm:
@@ -145,7 +176,8 @@ class Table:
     ``forms`` are tried in order. ``copies`` fills a column from another column's field, ``absent``
     names columns that no line carries and ``never_null`` those that store the empty text instead.
     Of the fixed-width rows of one file that agree in ``repeat_key`` only the first counts.
-    ``parents`` maps a table to the columns that refer to it under the same names.
+    ``parents`` maps a table to the columns that refer to it under the same names. A line that follows
+    the schema lacks the ``absent`` columns, or those in ``schema_skips`` if that is given.
     """
 
     name: str
@@ -159,6 +191,11 @@ class Table:
     repeat_key: tuple[str, ...] = ()
     parents: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     search: SearchColumns | None = None
+    schema_skips: tuple[str, ...] | None = None
+    layout_problem: str | None = None
+
+    def column(self, name: str) -> Column:
+        return next(column for column in self.columns if column.name == name)
 
     @property
     def loaded(self) -> tuple[Column, ...]:
@@ -172,7 +209,14 @@ class Table:
     @property
     def delivered(self) -> tuple[Column, ...]:
         """The columns that have a field of their own in a fixed-width line."""
-        skipped = {*self.absent, *self.copies}
+        return self._carried(self.absent)
+
+    @property
+    def in_schema_line(self) -> tuple[Column, ...]:
+        return self._carried(self.absent if self.schema_skips is None else self.schema_skips)
+
+    def _carried(self, without: Iterable[str]) -> tuple[Column, ...]:
+        skipped = {*without, *self.copies}
         return tuple(c for c in self.loaded if c.name not in skipped and not self.is_derived(c.name))
 
     @property
@@ -230,6 +274,10 @@ class Catalog:
         """This catalog with the given tables read in one form only, whatever forms they had."""
         return Catalog(replace(t, forms=(forms[t.name],)) if t.name in forms else t for t in self)
 
+    def fixed_width(self) -> Catalog:
+        """This catalog for fixed-width files: without the tables that have no usable layout."""
+        return Catalog(table for table in self if not table.layout_problem)
+
     def delimited(self) -> Catalog:
         """This catalog for delimited files, which carry every column and have no fixed-width rules."""
         return Catalog(replace(t, forms=(), derived_key=None, copies={}, absent=(), repeat_key=()) for t in self)

@@ -11,23 +11,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparedock.catalog import (
-    SPARES,
-    Catalog,
-    LayoutSheet,
-    NumberWidths,
-    catalog_from_columns,
-    catalog_from_toml,
-    with_schema_forms,
-)
+from sparedock.catalog import SPARES, Catalog, LayoutSheet, NumberWidths, catalog_from_definitions, catalog_from_toml
 from sparedock.functions.encoding import DEFAULT_ENCODING
 from sparedock.operators.job_reports import newest_jobs
 from sparedock.plans.archives import load_archive, preview_sync, sync_archives
 from sparedock.plans.backfills import make_searchable, trim_column
-from sparedock.plans.batch import SUPPLIERS_PER_STEP, load_batch, resume_batch
+from sparedock.plans.batch import load_batch, resume_batch
 from sparedock.plans.folders import load_folders, load_supplier
 from sparedock.plans.loading import LoadOptions, Mode
 from sparedock.plans.purging import purge_supplier
+from sparedock.plans.replay import replay_quarantine
+from sparedock.runtime.files import Folder
 from sparedock.runtime.session import get_session
 from sparedock.sinks.bulk_text import write_bulk_text
 from sparedock.sinks.database import Database, publish_tables
@@ -82,11 +76,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("batch", "Load every supplier of a landing folder.", "landing", reads=True)
     sub.add_argument("--empty-first", action="store_true", help="empty all tables once instead of purging suppliers")
-    sub.add_argument("--suppliers-per-step", type=int, default=SUPPLIERS_PER_STEP)
+    sub.add_argument("--suppliers-per-step", type=int, help="instead of steps with equally many rows")
 
     sub = command("resume", "Finish a stopped batch.")
     sub.add_argument("job_id", type=int)
-    sub.add_argument("--suppliers-per-step", type=int, default=SUPPLIERS_PER_STEP)
+    sub.add_argument("--suppliers-per-step", type=int, help="instead of steps with equally many rows")
+
+    sub = command("replay", "Insert the good rows of refused files from the quarantine.")
+    sub.add_argument("--job", type=int, dest="job_id", help="only the files that this job refused")
+    sub.add_argument("--searchable", action="store_true", help="fill the search columns of the inserted rows")
 
     command("purge", "Remove a supplier from all tables.", "supplier")
     command("make-searchable", "Fill a supplier's normalised numbers and search tokens.", "supplier")
@@ -133,6 +131,7 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--keep-empty", action="store_true", help="store empty text instead of null")
     group.add_argument("--strict", action="store_true", help="fail on unknown tables and refused files")
     group.add_argument("--searchable", action="store_true", help="fill the search columns of the loaded rows")
+    group.add_argument("--foreign-keys", action="store_true", help="refuse files with rows that have no parent row")
 
 
 def _add_write_mode(parser: argparse.ArgumentParser):
@@ -144,18 +143,22 @@ def _add_write_mode(parser: argparse.ArgumentParser):
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
-    """A table's layout comes from the sheet if that has one, else from its own forms, else from its types."""
+    """A table's layout comes from the sheet if that has one. A sheet that does not exist counts as empty."""
     widths = NumberWidths(**{kind: getattr(args, f"{kind}_width") for kind in vars(NumberWidths())})
     catalog = catalog_from_toml(Path(args.catalog).read_text(encoding="utf-8")) if args.catalog else SPARES
+    sheet = None
+    if args.layout_sheet and Folder(spark, args.layout_sheet).exists():
+        sheet = LayoutSheet.from_csv(spark, args.layout_sheet)
+    elif args.layout_sheet:
+        logging.warning("There is no layout sheet at %s.", args.layout_sheet)
     if args.columns:
-        catalog = with_schema_forms(catalog_from_columns(spark.read.parquet(args.columns), catalog), widths)
-    if args.layout_sheet:
-        catalog = catalog.with_forms(LayoutSheet.from_csv(spark, args.layout_sheet).forms(widths))
-    return catalog
+        return catalog_from_definitions(spark.read.parquet(args.columns), sheet, widths=widths, rules=catalog)
+    return catalog.with_forms(sheet.forms(widths)) if sheet else catalog
 
 
 def _options(args: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(args.encoding, args.delimiter, not args.keep_empty, args.strict, args.searchable)
+    switches = {name: getattr(args, name) for name in ("strict", "searchable", "foreign_keys")}
+    return LoadOptions(args.encoding, args.delimiter, not args.keep_empty, **switches)
 
 
 def _run(args: argparse.Namespace, target: Target) -> Job | DataFrame | None:
@@ -178,6 +181,8 @@ def _run(args: argparse.Namespace, target: Target) -> Job | DataFrame | None:
             return load_batch(target, args.landing, options=_options(args), **steps)
         case "resume":
             return resume_batch(target, args.job_id, suppliers_per_step=args.suppliers_per_step)
+        case "replay":
+            return replay_quarantine(target, args.job_id, options=LoadOptions(searchable=args.searchable))[0]
         case "purge":
             return purge_supplier(target, args.supplier)
         case "make-searchable":

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from sparedock.catalog import Column
-from sparedock.functions.sql import matches
+from sparedock.catalog.model import INTEGER_TYPES, UNRESTRICTED_SCALE, Column
+from sparedock.functions.sql import literal, matches
 
 _INTEGER = r" *[+-]?[0-9]+ *"
 _DECIMAL = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *"
+_FLOATING = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
+_TOO_PRECISE = rf"\.[0-9]{{{UNRESTRICTED_SCALE}}}0*[1-9]"
 
 
 def is_digits(text: str) -> str:
@@ -15,13 +17,21 @@ def is_digits(text: str) -> str:
 
 def is_well_formed(text: str, column: Column) -> str:
     """Whether the text has the shape of a number of the column's type, whatever its size."""
-    return matches(text, _DECIMAL if column.type == "numeric" else _INTEGER)
+    if column.type in INTEGER_TYPES:
+        return matches(text, _INTEGER)
+    return matches(text, _DECIMAL if column.type == "numeric" else _FLOATING)
 
 
 def to_number(text: str, column: Column) -> str:
     """The text as the column's type; null if it is malformed or out of range.
 
     The shape is tested first because a cast alone accepts exponents and control characters, and
-    pays for an exception on every value that it refuses.
+    pays for an exception on every value that it refuses. A numeric without precision is never rounded:
+    a number with more places than it holds is out of range.
     """
-    return f"IF({is_well_formed(text, column)}, try_cast({text} AS {column.spark_type}), NULL)"
+    usable, number = is_well_formed(text, column), f"try_cast({text} AS {column.spark_type})"
+    if column.spark_type in ("float", "double"):
+        usable += f" AND abs({number}) < double('Infinity')"
+    elif column.type == "numeric" and not column.size:
+        usable += f" AND NOT {text} RLIKE {literal(_TOO_PRECISE)}"
+    return f"IF({usable}, {number}, NULL)"

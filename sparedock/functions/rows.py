@@ -7,24 +7,25 @@ from collections.abc import Sequence
 from sparedock.catalog import Table
 from sparedock.functions.sql import quoted
 from sparedock.functions.text import TAB, escaped, tab_joined
+from sparedock.functions.values import as_text
 
 
 def schema_of(table: Table) -> str:
     return ", ".join(f"{quoted(column.name)} {column.spark_type}" for column in table.columns)
 
 
-def as_texts(columns: Sequence[str]) -> list[str]:
-    return [f"CAST({quoted(column)} AS string)" for column in columns]
+def as_texts(table: Table, columns: Sequence[str]) -> list[str]:
+    return [as_text(quoted(name), table.column(name)) for name in columns]
 
 
 def row_text(table: Table) -> str:
     """A row as one line of bulk-load text, without its search vectors."""
-    return tab_joined(as_texts(table.loaded_names))
+    return tab_joined(as_texts(table, table.loaded_names))
 
 
 def key_text(table: Table) -> str:
     """The same for the primary key alone."""
-    return tab_joined(as_texts(table.key))
+    return tab_joined(as_texts(table, table.key))
 
 
 def identity(texts: Sequence[str]) -> str:

@@ -3,91 +3,136 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sparedock.catalog import Catalog
 from sparedock.functions.names import FILE_ORDER
-from sparedock.functions.sql import one_of
+from sparedock.functions.sql import one_of, with_replaced
 from sparedock.functions.suppliers import owns
-from sparedock.operators.joins import narrowed_to, skew_safe_join
+from sparedock.operators.joins import hinted_by_count, narrowed_to, sized_join, skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE
+from sparedock.operators.staging import Staged
+from sparedock.runtime.scratch import materialize_measured
 
-# A key's hash leads so that sorting by key compares numbers, not long texts that start alike.
-KEY = ("xxhash64(row_key) AS _hash", "row_key", "table_name")
+KEY = ("row_key", "table_name")
+REFUSED = ("invalid", "key_conflict", "orphans")
 
-REFUSED = ("invalid", "key_conflict")
-MAX_BROADCAST_FILES = 500_000
+# Stored rows take part in the checks as a file that comes before all others.
+_STORED = "-1L AS file_no"
 
 
-def first_holders(
-    lines: DataFrame, stored: DataFrame | None = None, order: Sequence[str] = FILE_ORDER, within: Sequence[str] = ()
-) -> DataFrame:
-    """For each key of the valid lines that is not ``stored``, the first file that holds it.
+@dataclass(frozen=True)
+class NumberedFiles:
+    """The staged files with their counts of lines and a ``file_no`` that ascends in load order.
 
-    ``order`` must end in ``delivery`` and ``file_path``. Keys are compared only ``within`` rows that
-    agree in the given columns. Stored keys take part as rows that come before every file, so one
-    aggregation does it all, and a key that repeats a billion times is reduced before the shuffle.
+    A row then carries one number through a shuffle instead of its file's names, and the first file of a
+    key is a plain minimum, which Spark takes by hashing and not by sorting.
     """
-    claims = lines.where("status = 'valid' AND row_key IS NOT NULL").selectExpr(
-        "table_name", "row_key", *within, f"struct({', '.join(order)}) AS file"
-    )
+
+    tallies: DataFrame
+    count: int
+    catalog: Catalog
+
+    @classmethod
+    def of(cls, staged: Staged, order: Sequence[str] = FILE_ORDER, path: str | None = None) -> NumberedFiles:
+        """``order`` must end in ``delivery`` and ``file_path``."""
+        tallies = aggregate(
+            staged.lines(),
+            [*FILE, "table_name"],
+            "count_if(status NOT IN ('blank', 'unreadable')) + sum(repeats) AS records",
+            *(f"count_if(status = '{name}') AS {name}" for name in ("unreadable", "rejected", "invalid", "valid")),
+        )
+        numbered = tallies.orderBy(*map(F.expr, order)).selectExpr("*", "monotonically_increasing_id() AS file_no")
+        written, seen = materialize_measured(numbered, "count(*) AS files", path=path)
+        return cls(written, seen["files"], staged.catalog)
+
+    def number(self, lines: DataFrame) -> DataFrame:
+        """Add each line's ``file_no``. The lines are shuffled only if there are very many files."""
+        return lines.join(hinted_by_count(self.tallies.selectExpr(*FILE, "file_no"), self.count), list(FILE), "left")
+
+    def outcomes(self, holders: DataFrame) -> DataFrame:
+        """One row per file with its ``outcome``, its counts and the ``rows_added`` by loading it.
+
+        The outcome is ``unreadable``, ``unknown_table``, ``invalid``, ``key_conflict`` or ``loaded``. A
+        file is free of conflicts exactly if it is the holder of as many keys as it has valid rows, so the
+        keys never have to be joined back to the rows.
+        """
+        held = hinted_by_count(aggregate(holders, ["file_no"], "count(*) AS held"), self.count)
+        has_key = one_of("table_name", (table.name for table in self.catalog if table.key))
+        return self.tallies.join(held, "file_no", "left").selectExpr(
+            *FILE,
+            "file_no",
+            "table_name",
+            f"CASE WHEN unreadable > 0 THEN 'unreadable' WHEN NOT {one_of('table_name', self.catalog.names)} "
+            f"THEN 'unknown_table' WHEN invalid > 0 THEN 'invalid' WHEN {has_key} AND coalesce(held, 0) < valid "
+            "THEN 'key_conflict' ELSE 'loaded' END AS outcome",
+            "records",
+            "rejected",
+            "invalid",
+            "0L AS orphans",
+            "IF(outcome = 'loaded', valid, 0) AS rows_added",
+        )
+
+
+def first_holders(lines: DataFrame, stored: DataFrame | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """For each key of the valid, numbered lines that is not ``stored``, the first file that holds it.
+
+    Keys are compared only ``within`` rows that agree in the given columns. One aggregation does it all,
+    and a key that repeats a billion times is reduced before the shuffle.
+    """
+    claims = _keyed(lines).selectExpr(*KEY, *within, "file_no")
     if stored is not None:
-        rivals = narrowed_to(stored.selectExpr("table_name", "row_key"), claims, "row_key")
-        claims = claims.unionByName(rivals, allowMissingColumns=True)
-    firsts = aggregate(claims, [*KEY, *within], "min(file) AS file", "bool_or(file IS NULL) AS is_stored")
-    return firsts.where("NOT is_stored").selectExpr("table_name", "row_key", "file.delivery", "file.file_path")
+        claims = claims.unionByName(narrowed_to(stored.selectExpr(*KEY, _STORED), claims, "row_key"))
+    return aggregate(claims, [*KEY, *within], "min(file_no) AS file_no").where("file_no >= 0")
 
 
 def distinct_in_file(lines: DataFrame) -> DataFrame:
     """Each file's distinct keys: the holders to use where only a key that a file has twice refuses it."""
-    keyed = lines.where("status = 'valid' AND row_key IS NOT NULL")
-    return keyed.selectExpr("table_name", "row_key", *FILE).distinct()
+    return _keyed(lines).selectExpr(*KEY, "file_no").distinct()
 
 
 def holders_per_supplier(lines: DataFrame, stored: DataFrame, supplier_id: str) -> DataFrame:
     """``first_holders`` for each delivery on its own, after the purge of the rows that its supplier owns."""
-    holders = first_holders(lines, within=["delivery"])
-    taken = stored.selectExpr("table_name", "row_key", "owner", "true AS is_stored")
-    joined = skew_safe_join(holders, taken, ["table_name", "row_key"], "left")
+    taken = stored.selectExpr(*KEY, "owner", "true AS is_stored")
+    joined = sized_join(first_holders(lines, within=["delivery"]), taken, KEY, "left")
     return joined.where(f"is_stored IS NULL OR {owns(supplier_id, 'owner')}")
 
 
-def file_outcomes(lines: DataFrame, holders: DataFrame) -> DataFrame:
-    """One row per staged file: its ``outcome``, its counts of ``rejected`` and ``invalid`` lines and ``rows_added``.
+def refusing_orphans(files: DataFrame, children: DataFrame, parents: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The outcomes with each file's ``orphans`` counted, and with that as the outcome if it would have loaded.
 
-    The outcome is ``unreadable``, ``unknown_table``, ``invalid``, ``key_conflict`` or ``loaded``. A
-    file is free of conflicts exactly if it is the holder of as many keys as it has rows with a key,
-    so the keys never have to be joined back to the rows.
+    An orphan is a valid row of ``children`` whose ``row_key`` is neither ``stored`` nor among the ``parents``
+    of an earlier file. As in a database, a reference with a null in it needs no parent.
     """
-    tallies = {
-        "unreadable": "status = 'unreadable'",
-        "unknown": "status = 'unknown_table'",
-        "rejected": "status = 'rejected'",
-        "invalid": "status = 'invalid'",
-        "valid": "status = 'valid'",
-        "keyed": "status = 'valid' AND has_key",
-        "held": "status IS NULL",
-    }
-    file = [*FILE, "table_name"]
-    votes = lines.selectExpr(*file, "status", "row_key IS NOT NULL AS has_key").unionByName(
-        holders.selectExpr(*file), allowMissingColumns=True
-    )
-    return aggregate(votes, file, *(f"count_if({test}) AS {name}" for name, test in tallies.items())).selectExpr(
-        *file,
-        "CASE WHEN unreadable > 0 THEN 'unreadable' WHEN unknown > 0 THEN 'unknown_table' "
-        "WHEN invalid > 0 THEN 'invalid' WHEN held < keyed THEN 'key_conflict' ELSE 'loaded' END AS outcome",
-        "rejected",
-        "invalid",
-        "IF(outcome = 'loaded', valid, 0) AS rows_added",
-    )
-
-
-def without_refused(rows: DataFrame, files: DataFrame, refused_count: int) -> DataFrame:
-    """The valid rows of the files that load. The rows are shuffled only if very many files are refused."""
+    offered = _keyed(parents).selectExpr("row_key", "file_no")
+    if stored is not None:
+        offered = offered.unionByName(narrowed_to(stored.selectExpr("row_key", _STORED), children, "row_key"))
+    references = aggregate(_keyed(children), ["row_key", "file_no"], "count(*) AS rows")
+    matched = skew_safe_join(references, aggregate(offered, ["row_key"], "min(file_no) AS since"), ["row_key"], "left")
+    counts = aggregate(matched.where("since IS NULL OR since > file_no"), ["file_no"], "sum(rows) AS found")
+    changes = {"orphans": "orphans + found", "outcome": "IF(outcome = 'loaded', 'orphans', outcome)", "rows_added": "0"}
+    counted = sized_join(files, counts, ["file_no"], "left")
+    return counted.selectExpr(*with_replaced(files.columns, changes, "found > 0"))
+
+
+def without_refused(rows: DataFrame, files: DataFrame, most_refused: int) -> DataFrame:
+    """The valid rows of the files that load. The rows are shuffled only if very many files may be refused."""
     valid = rows.where("status = 'valid'")
-    if refused_count == 0:
-        return valid
-    refused = files.where(one_of("outcome", REFUSED)).selectExpr(*FILE)
-    strategy = "broadcast" if refused_count <= MAX_BROADCAST_FILES else "merge"
-    return valid.join(refused.hint(strategy), list(FILE), "anti")
+    return valid.join(_refused(files, most_refused), list(FILE), "anti") if most_refused else valid
+
+
+def only_refused(rows: DataFrame, files: DataFrame, most_refused: int) -> DataFrame:
+    """The rows of the refused files, valid or not, with their file's ``file_no`` and ``outcome``."""
+    return rows.where("status IN ('valid', 'invalid')").join(_refused(files, most_refused), list(FILE))
+
+
+def _refused(files: DataFrame, most: int) -> DataFrame:
+    return hinted_by_count(files.where(one_of("outcome", REFUSED)).selectExpr(*FILE, "file_no", "outcome"), most)
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    return lines.where("status = 'valid' AND row_key IS NOT NULL")

@@ -1,7 +1,7 @@
 """Paths and connected components, in a number of passes that grows with the logarithm of their size.
 
 Every pass is written to the shared scratch folder, which keeps the plans short and survives the
-loss of executors.
+loss of executors. Only the result stays there.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from sparedock.operators.joins import skew_safe_join, union_all
 from sparedock.operators.ordering import aggregate
-from sparedock.runtime.scratch import materialize, materialize_measured
+from sparedock.runtime.scratch import materialize, materialize_measured, work_folder
 
 # Tasks receive this module with their work, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,8 +35,13 @@ def follow_paths(successors: DataFrame, within: Sequence[str]) -> DataFrame:
     told apart by the ``within`` columns too. A path grows by taking over the progress of the node
     that it has reached, so ten passes follow a million steps.
     """
+    with work_folder(successors.sparkSession) as work:
+        return materialize(_followed(successors, within, work))
+
+
+def _followed(successors: DataFrame, within: Sequence[str], work: str) -> DataFrame:
     columns = [*within, "node", "successor"]
-    paths = materialize(successors.selectExpr(*columns, "successor AS end", "1L AS hops", "false AS done"))
+    paths = materialize(successors.selectExpr(*columns, "successor AS end", "1L AS hops", "false AS done"), f"{work}/1")
     finished, reach = [], 1
     while True:
         ahead = union_all([*finished, paths]).selectExpr(*within, "node AS end", "struct(end, hops, done) AS next")
@@ -50,7 +55,8 @@ def follow_paths(successors: DataFrame, within: Sequence[str]) -> DataFrame:
                 "coalesce(next.done, true) AS done",
             )
         reach *= _STRIDE
-        paths, seen = materialize_measured(paths, "count_if(NOT done) AS open", "max(IF(done, hops, 0)) AS longest")
+        progress = ("count_if(NOT done) AS open", "max(IF(done, hops, 0)) AS longest")
+        paths, seen = materialize_measured(paths, *progress, path=f"{work}/{reach}")
         # Path lengths have no gaps. If none is as long as this pass could finish, the open paths are loops.
         if not seen.get("open") or seen["longest"] < reach - 1:
             break
@@ -66,23 +72,28 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     nodes, lets every task join up what it holds, and shrinks the graph by merging each node into the
     first of its local partners in a fresh random order. A constant share of the nodes goes each time.
     """
+    with work_folder(edges.sparkSession) as work:
+        return materialize(_components(edges, edges_per_task, work))
+
+
+def _components(edges: DataFrame, edges_per_task: int, work: str) -> DataFrame:
     merges, kind = [], edges.schema["a"].dataType.simpleString()
     while True:
         simple = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, seen = materialize_measured(simple, "count(*) AS edges")
+        edges, seen = materialize_measured(simple, "count(*) AS edges", path=f"{work}/edges-{len(merges)}")
         tasks = seen.get("edges", 0) // edges_per_task + 1
         ranked = edges.selectExpr("a", "b", *(f"xxhash64({len(merges)}, {end}) AS rank_{end}" for end in "ab"))
-        local = ranked.repartition(tasks, "a", "b").mapInArrow(
-            _local_components, f"node {kind}, root {kind}, rank bigint"
-        )
-        merges.append(materialize(local if tasks == 1 else aggregate(local, ["node"], "min_by(root, rank) AS root")))
+        dealt = ranked.repartition(1) if tasks == 1 else ranked.repartition(tasks, "a", "b")
+        local = dealt.mapInArrow(_local_components, f"node {kind}, root {kind}, rank bigint")
         if tasks == 1:
             break
+        merged = aggregate(local, ["node"], "min_by(root, rank) AS root")
+        merges.append(materialize(merged, f"{work}/merges-{len(merges)}"))
         for end, other in ("ab", "ba"):
             roots = merges[-1].selectExpr(f"node AS {end}", "root")
             edges = skew_safe_join(edges, roots, [end]).selectExpr(f"root AS {end}", other)
 
-    components = merges.pop().selectExpr("node", "root AS component")
+    components = local.selectExpr("node", "root AS component")
     for earlier in reversed(merges):
         joined = skew_safe_join(earlier, components.selectExpr("node AS root", "component"), ["root"], "left")
         components = joined.selectExpr("node", "coalesce(component, root) AS component")

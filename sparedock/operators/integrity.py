@@ -10,7 +10,7 @@ from sparedock.catalog import SUPPLIER_COLUMN, Catalog, Table
 from sparedock.functions.sql import computed_once, literal, quoted
 from sparedock.functions.suppliers import owns
 from sparedock.operators.file_outcomes import KEY
-from sparedock.operators.joins import skew_safe_join, union_all
+from sparedock.operators.joins import sized_join, union_all
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, key_as_text, row_key, row_owner, select_valid, stored_keys, with_rows
 from sparedock.operators.slots import by_table, slot_of, value_of
@@ -24,19 +24,18 @@ def all_stored_keys(stored: Mapping[str, DataFrame], catalog: Catalog) -> DataFr
 
 
 def contested_keys(lines: DataFrame, stored: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame:
-    """The primary keys that appending a delivery would violate, within itself or against stored rows."""
+    """The primary keys that appending a delivery would violate, within itself or against stored rows.
+
+    Rows are reduced per key and file, which leaves no key hot. One more shuffle by key settles the rest.
+    """
     keyed = Catalog(table for table in pruned(catalog, key=True) if table.key)
     rows = select_valid(lines, keyed, lambda tables: [*FILE, "table_name", f"{row_key(tables)} AS row_key"])
-    counts = aggregate(rows, [*KEY, "delivery"], "count(*) AS copies", "count(DISTINCT file_path) AS file_count")
-    taken = all_stored_keys(stored, catalog).selectExpr("table_name", "row_key", "true AS is_stored")
-    contested = skew_safe_join(counts, taken, ["table_name", "row_key"], "left").where("copies > 1 OR is_stored")
-    return contested.selectExpr(
-        "delivery",
-        "table_name",
-        f"{key_as_text(keyed, 'row_key')} AS key_text",
-        "copies",
-        "file_count",
-        "is_stored IS NOT NULL AS is_stored",
+    per_file = aggregate(rows, [*KEY, *FILE], "count(*) AS copies").drop("file_path")
+    claims = per_file.unionByName(all_stored_keys(stored, catalog).drop("owner"), allowMissingColumns=True)
+    counts = aggregate(claims.repartition(*KEY), [*KEY, "delivery"], "sum(copies) AS copies", "count(*) AS file_count")
+    marked = counts.selectExpr("*", f"bool_or(delivery IS NULL) OVER (PARTITION BY {', '.join(KEY)}) AS is_stored")
+    return marked.where("delivery IS NOT NULL AND (copies > 1 OR is_stored)").selectExpr(
+        "delivery", "table_name", f"{key_as_text(keyed, 'row_key')} AS key_text", "copies", "file_count", "is_stored"
     )
 
 
@@ -57,7 +56,7 @@ def orphans(lines: DataFrame, stored_parents: DataFrame, catalog: Catalog, paren
     tallies = (f"count_if(table_name = {literal(name)}) AS {quoted(name)}" for name in (parent, *children))
     complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
     parentless = aggregate(rows, ["delivery", *columns], *tallies).where(f"{quoted(parent)} = 0 AND {complete}")
-    missing = skew_safe_join(parentless, stored_parents.selectExpr(*columns), key, "anti")
+    missing = sized_join(parentless, stored_parents.selectExpr(*columns), key, "anti")
     return missing.unpivot(["delivery", *key], children, "table_name", "orphan_rows").where("orphan_rows > 0")
 
 
@@ -73,7 +72,7 @@ def stored_orphans(stored: Mapping[str, DataFrame], catalog: Catalog, parent: st
     counts = aggregate(children, ["table_name", *columns], "count(*) AS rows")
     complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)
     return aggregate(
-        skew_safe_join(counts, stored[parent].selectExpr(*map(quoted, key), "true AS found"), key, "left"),
+        sized_join(counts, stored[parent].selectExpr(*map(quoted, key), "true AS found"), key, "left"),
         ["table_name", SUPPLIER_COLUMN],
         "sum(rows) AS row_count",
         f"sum(IF({complete}, 0, rows)) AS unassigned_rows",

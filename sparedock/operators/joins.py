@@ -15,6 +15,9 @@ from sparedock.runtime.sizing import input_bytes
 # compresses so well that Spark's own estimate would let millions of keys pass as a few megabytes.
 BROADCAST_INPUT_BYTES = 2 << 20
 
+# A side of short rows, such as the names of files, may also be broadcast if it is known to have at most this many.
+BROADCAST_ROWS = 500_000
+
 # A Bloom filter gets a 64-bit word for about eight keys' worth of input, and never has more words than this.
 _INPUT_BYTES_PER_WORD = 128
 _MAX_FILTER_WORDS = 2 << 20
@@ -32,6 +35,11 @@ def sized_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, list(keys), how)
 
 
+def hinted_by_count(side: DataFrame, most_rows: int) -> DataFrame:
+    """The side of a join, marked for broadcasting if it has few enough rows and else for a shuffle."""
+    return side.hint("broadcast" if most_rows <= BROADCAST_ROWS else "merge")
+
+
 def narrowed_to(large: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """The rows of ``large`` whose key may be among those of ``few``; none that is gets lost.
 

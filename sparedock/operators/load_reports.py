@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from sparedock.catalog import Catalog
 from sparedock.functions.names import FILE_ORDER
 from sparedock.functions.text import is_blank
-from sparedock.operators.file_outcomes import file_outcomes, first_holders, holders_per_supplier
+from sparedock.operators.file_outcomes import NumberedFiles, first_holders, holders_per_supplier
 from sparedock.operators.fixed_width import match_forms
 from sparedock.operators.integrity import all_stored_keys
 from sparedock.operators.ordering import aggregate
@@ -43,11 +43,9 @@ def account_for_records(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 def refresh_totals(lines: DataFrame, plan: SupplierPlan, catalog: Catalog) -> DataFrame:
     """The rows that an empty-first batch loads, per ``file``, ``table`` and ``supplier`` and in ``total``."""
-    keyed = Staged.keys_of(plan.planned(lines), catalog).keyed_lines()
-    supplier = plan.supplier_of_delivery
-    files = file_outcomes(
-        keyed, first_holders(keyed, order=(supplier, *FILE_ORDER))
-    ).where("outcome <> 'unknown_table'")
+    staged, supplier = Staged.keys_of(plan.planned(lines), catalog), plan.supplier_of_delivery
+    numbered = NumberedFiles.of(staged, (supplier, *FILE_ORDER))
+    files = numbered.outcomes(first_holders(numbered.number(staged.lines()))).where("outcome <> 'unknown_table'")
     scope = ["scope", "supplier_id", "table_name", "file_path"]
     levels = (
         "'file', supplier, table_name, file_path, 'table', supplier, table_name, '', "
@@ -66,9 +64,9 @@ def preflight(lines: DataFrame, plan: SupplierPlan, stored: Mapping[str, DataFra
 
     The ``verdict`` is ``ok``, ``fails`` or ``no_files``, and ``rows_before`` counts the rows loaded until then.
     """
-    keyed = Staged.keys_of(plan.planned(lines), catalog).keyed_lines()
-    supplier = plan.supplier_of_delivery
-    outcomes = file_outcomes(keyed, holders_per_supplier(keyed, all_stored_keys(stored, catalog), supplier))
+    staged, supplier = Staged.keys_of(plan.planned(lines), catalog), plan.supplier_of_delivery
+    numbered, taken = NumberedFiles.of(staged), all_stored_keys(stored, catalog)
+    outcomes = numbered.outcomes(holders_per_supplier(numbered.number(staged.lines()), taken, supplier))
     files = materialize(
         outcomes.where("outcome <> 'unknown_table'").selectExpr(
             f"{supplier} AS supplier_id", f"struct({', '.join(FILE_ORDER)}) AS place", "outcome", "rows_added"

@@ -26,16 +26,16 @@ def new_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def new_keys_doubled(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The new keys that one file holds more than once, with their ``copies`` and first line there."""
     counts = aggregate(rows, [*_KEY, *FILE], "count(*) AS copies", "min(line_no) AS line_no")
-    return skew_safe_join(counts.where("copies > 1"), stored, _KEY, "anti")
+    return sized_join(counts.where("copies > 1"), stored, _KEY, "anti")
 
 
 def without_known_rows(lines: DataFrame, holders: DataFrame) -> DataFrame:
-    """The staged lines without the valid rows whose file is not among the ``first_holders`` of their key.
+    """The numbered lines without the valid rows whose file is not among the ``first_holders`` of their key.
 
     Equal rows of one file all stay. A null key equals nothing, so such rows stay too.
     """
-    marked = skew_safe_join(lines, holders.selectExpr("*", "true AS is_new"), [*_KEY, *FILE], "left")
-    return marked.where("is_new OR row_key IS NULL OR status <> 'valid'").drop("is_new", "row_key")
+    marked = skew_safe_join(lines, holders.selectExpr("*", "true AS is_new"), [*_KEY, "file_no"], "left")
+    return marked.where("is_new OR row_key IS NULL OR status <> 'valid'").drop("is_new", "row_key", "file_no")
 
 
 def upserted(stored: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:
@@ -86,9 +86,9 @@ def release_changes(lines: DataFrame, stored: Mapping[str, DataFrame], catalog:
     new = newest(select_valid(lines, catalog, delivered_items), _KEY, ["new"])
     old = union_all(
         stored[table.name].selectExpr(
-            f"{identity(as_texts(table.key))} AS row_key",
+            f"{identity(as_texts(table, table.key))} AS row_key",
             f"{literal(table.name)} AS table_name",
-            f"array({', '.join(as_texts(compared(table)))}) AS old",
+            f"array({', '.join(as_texts(table, compared(table)))}) AS old",
         )
         for table in catalog
     )

@@ -55,7 +55,7 @@ def stored_keys(table: Table, stored: DataFrame, columns: Sequence[str] | None =
     supplier = table.supplier_column
     return stored.selectExpr(
         f"{literal(table.name)} AS table_name",
-        f"{identity(as_texts(columns or table.key))} AS row_key",
+        f"{identity(as_texts(table, columns or table.key))} AS row_key",
         f"{owner(quoted(supplier.name), supplier) if supplier else 'CAST(NULL AS string)'} AS owner",
     )
 

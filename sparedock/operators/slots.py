@@ -92,3 +92,17 @@ def one_row_per_value(rows: DataFrame, names: Mapping[str, Sequence[str]], keep:
     return rows.selectExpr(*keep, "table_name", f"posexplode({values}) AS (slot, value)").selectExpr(
         *keep, "table_name", "slot", f"{slot_label(names)} AS column_name", "value"
     )
+
+
+def slots_as_map(catalog: Catalog) -> str:
+    """The row's values by column name. Unlike slots, they keep their meaning if the columns are reordered."""
+    names = by_table(catalog, lambda table: array_of(table.loaded_names), "CAST(array() AS array<string>)")
+    return f"map_from_arrays({names}, {used_slots({table.name: len(table.loaded) for table in catalog})})"
+
+
+def slots_from_map(catalog: Catalog, values: str) -> list[str]:
+    """Select items that fill the slots from such a map."""
+    return [
+        f"{values}[{by_column(catalog, index, lambda _, column: literal(column.name))}] AS {slot(index)}"
+        for index in range(catalog.widest)
+    ]

@@ -16,7 +16,7 @@ from sparedock.operators.fixed_width import parse_fixed_width
 from sparedock.operators.rows import PLACE, first_in_file, repeat_key, row_key
 from sparedock.operators.slots import all_slots
 from sparedock.operators.validation import pruned, validate
-from sparedock.runtime.scratch import materialize
+from sparedock.runtime.scratch import materialize, materialize_measured, scratch_path
 from sparedock.runtime.sizing import is_large
 
 
@@ -41,8 +41,8 @@ def classify_lines(
     status = first_true(
         [
             ("error IS NOT NULL", "'unreadable'"),
-            (f"NOT {one_of('table_name', catalog.names)}", "'unknown_table'"),
             (f"line IS NULL OR {is_blank('line')}", "'blank'"),
+            (f"NOT {one_of('table_name', catalog.names)}", "'unknown_table'"),
             ("reject IS NOT NULL", "'rejected'"),
             ("violation IS NOT NULL", "'invalid'"),
         ],
@@ -60,35 +60,49 @@ def classify_lines(
 
 @dataclass(frozen=True)
 class Staged:
-    """Classified lines that have been written down, so that they can be read many times and by table."""
+    """Classified lines that have been written down, so that they can be read many times and by table.
+
+    Of the lines with a ``repeat_key`` only the ``firsts`` count, which are worked out once.
+    """
 
     written: DataFrame
     catalog: Catalog
+    firsts: DataFrame | None
 
     @classmethod
-    def write(cls, classified: DataFrame, catalog: Catalog, path: str | None = None) -> Staged:
+    def write(cls, classified: DataFrame, catalog: Catalog, work: str | None = None) -> Staged:
         """Large input gets a folder per table. Less is only sorted by table, which lets Parquet skip the others."""
-        if len(catalog) == 1:
-            return cls(materialize(classified, path), catalog)
-        if is_large(classified):
-            return cls(materialize(classified, path, partition_by="table_name"), catalog)
-        return cls(materialize(classified.sortWithinPartitions("table_name"), path), catalog)
+        work = work or scratch_path(classified.sparkSession, "staged")
+        by_table = "table_name" if len(catalog) > 1 and is_large(classified) else None
+        if len(catalog) > 1 and not by_table:
+            classified = classified.sortWithinPartitions("table_name")
+        written, seen = materialize_measured(
+            classified, "count(repeat_key) AS candidates", path=f"{work}/lines", partition_by=by_table
+        )
+        if not seen["candidates"]:
+            return cls(written, catalog, None)
+        with_repeats = one_of("table_name", (table.name for table in catalog if table.repeat_key))
+        firsts = first_in_file(written.where(f"{with_repeats} AND repeat_key IS NOT NULL")).drop("repeat_key")
+        return cls(written, catalog, materialize(firsts, f"{work}/firsts"))
 
     @classmethod
     def keys_of(cls, lines: DataFrame, catalog: Catalog) -> Staged:
         """Stage fixed-width lines with their ``row_key`` alone, which is enough to check files but not to load them."""
         tables = pruned(catalog, key=True)
         columns = (*PLACE, "table_name", "status", "repeat_key", f"{row_key(tables)} AS row_key")
-        return cls(materialize(classify_lines(lines, tables).selectExpr(*columns)), tables)
+        return cls.write(classify_lines(lines, tables).selectExpr(*columns), tables)
+
+    def where(self, condition: str) -> Staged:
+        firsts = None if self.firsts is None else self.firsts.where(condition)
+        return Staged(self.written.where(condition), self.catalog, firsts)
 
     def lines(self, table: Table | None = None) -> DataFrame:
-        """The staged lines, or those of one table, without the repeats."""
-        lines = self.written.where(f"table_name = {literal(table.name)}") if table else self.written
-        with_repeats = [each.name for each in ([table] if table else self.catalog) if each.repeat_key]
-        if not with_repeats:
+        """The staged lines, or those of one table, each with the number of its ``repeats`` in place of those."""
+        own = self.where(f"table_name = {literal(table.name)}") if table else self
+        lines = own.written.selectExpr("*", "0L AS repeats")
+        if own.firsts is None or (table and not table.repeat_key):
             return lines
-        candidates = lines.where(f"{one_of('table_name', with_repeats)} AND repeat_key IS NOT NULL")
-        return lines.where("repeat_key IS NULL").unionByName(first_in_file(candidates).drop("repeats"))
+        return lines.where("repeat_key IS NULL").unionByName(own.firsts, allowMissingColumns=True)
 
     def keyed_lines(self, columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
         """``lines`` with their ``row_key``."""

@@ -58,6 +58,11 @@ class SupplierPlan:
     def deliveries(self, kind: str | None = None) -> list[str]:
         return [entry.path for entry in self.entries if kind in (None, entry.kind)]
 
+    def found_in(self, listing: DataFrame) -> SupplierPlan:
+        """The entries whose delivery is still in the listing, and still of the same kind."""
+        listed = dict(self.planned(listing).selectExpr("delivery", "IF(is_folder, 'folder', 'archive')").collect())
+        return SupplierPlan(tuple(entry for entry in self.entries if listed.get(entry.path) == entry.kind))
+
     def planned(self, lines: DataFrame) -> DataFrame:
         """The lines of the plan's deliveries. The filter reaches the scan."""
         return lines.where(one_of("delivery", self.deliveries()))

@@ -9,19 +9,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from sparedock.catalog import Blank, Catalog, Column, Table
-from sparedock.functions.numbers import is_well_formed, to_number
 from sparedock.functions.sql import array_of, computed_once, first_true, one_of
+from sparedock.functions.values import as_text, to_value, why_not_converted
 from sparedock.operators.slots import all_slots, by_column, compiled_apart, slot, slot_label
 
 
 def validate(parsed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``violation``, the first thing wrong with a row or null if it is valid, and convert its numbers.
+    """Add ``violation``, the first thing wrong with a row or null if it is valid, and convert its values.
 
-    Converted numbers stay text, in their one plain spelling, so rows compare by value from here on.
+    Converted values stay text, in their one plain spelling, so rows compare by value from here on.
     """
     slots, broken = all_slots(catalog), _broken_columns(catalog)
     converted = [
-        f"IF({one_of('table_name', _tables_with_number(catalog, index))}, _number{index}, {name}) AS {name}"
+        f"IF({one_of('table_name', _tables_converting(catalog, index))}, _typed{index}, {name}) AS {name}"
         for index, name in enumerate(slots)
     ]
     violation = "CAST(NULL AS string) AS violation"
@@ -37,7 +37,8 @@ def validate(parsed: DataFrame, catalog: Catalog) -> DataFrame:
 def list_violations(parsed: DataFrame, catalog: Catalog, keep: Sequence[str]) -> DataFrame:
     """One row per offending value: the kept columns, ``table_name``, ``column_name``, ``violation`` and ``value``.
 
-    A violation is ``null_key``, ``null_value``, ``too_long``, ``not_a_number`` or ``out_of_range``.
+    A violation is ``null_key``, ``null_value``, ``too_long``, ``out_of_range`` or ``not_a_number``,
+    and likewise for a date, a timestamp and a boolean.
     """
     broken = _broken_columns(catalog) or {0: "CAST(NULL AS string)"}
     findings = ", ".join(f"struct({i} AS slot, {name} AS violation, {slot(i)} AS value)" for i, name in broken.items())
@@ -77,8 +78,8 @@ def _columns_at(catalog: Catalog, index: int) -> list[tuple[Table, Column]]:
     return [(table, table.loaded[index]) for table in catalog if index < len(table.loaded)]
 
 
-def _tables_with_number(catalog: Catalog, index: int) -> list[str]:
-    return [table.name for table, column in _columns_at(catalog, index) if column.is_number]
+def _tables_converting(catalog: Catalog, index: int) -> list[str]:
+    return [table.name for table, column in _columns_at(catalog, index) if not column.is_text]
 
 
 def _broken_columns(catalog: Catalog) -> dict[int, str]:
@@ -86,17 +87,17 @@ def _broken_columns(catalog: Catalog) -> dict[int, str]:
 
 
 def _checked(parsed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add each slot's converted ``_number``, and its violation in ``_broken`` if it can have one."""
+    """Add each slot's converted ``_typed`` value, and its violation in ``_broken`` if it can have one."""
 
-    def number(index: int) -> str:
-        def as_text(table: Table, column: Column) -> str | None:
-            return f"CAST({to_number(slot(index), column)} AS string)" if column.is_number else None
+    def typed(index: int) -> str:
+        def converted(table: Table, column: Column) -> str | None:
+            return None if column.is_text else as_text(to_value(slot(index), column), column)
 
-        return f"{by_column(catalog, index, as_text)} AS _number{index}"
+        return f"{by_column(catalog, index, converted)} AS _typed{index}"
 
     table_no = f"CAST(array_position({array_of(catalog.names)}, table_name) AS int) - 1 AS _table"
     violations = (f"{check} AS _broken{index}" for index, check in _checks(catalog).items())
-    numbered = parsed.selectExpr("*", table_no, *map(number, range(catalog.widest)))
+    numbered = parsed.selectExpr("*", table_no, *map(typed, range(catalog.widest)))
     if all(table.forms for table in catalog):
         return numbered.selectExpr("*", *violations)
     # Without line forms no check can be left out, and the checks fill a generated method by themselves.
@@ -116,9 +117,9 @@ def _branches(catalog: Catalog, index: int) -> list[tuple[str, str]]:
         if (column.required or column.name in table.key) and _may_be_null(table, column):
             violation = "'null_key'" if column.name in table.key else "'null_value'"
             tables_by_rule[f"{value} IS NULL", violation].append(table.name)
-        if column.is_number:
-            violation = f"IF({is_well_formed(value, column)}, 'out_of_range', 'not_a_number')"
-            tables_by_rule[f"{value} IS NOT NULL AND _number{index} IS NULL", violation].append(table.name)
+        if not column.is_text:
+            violation = why_not_converted(value, column)
+            tables_by_rule[f"{value} IS NOT NULL AND _typed{index} IS NULL", violation].append(table.name)
         elif column.size is not None and _may_be_too_long(table, column):
             limits[table.name] = column.size
 

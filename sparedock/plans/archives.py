@@ -13,6 +13,7 @@ from sparedock.functions.names import ARCHIVE_SUFFIX, LOGISTICS_MARK, SAFE_NAME
 from sparedock.functions.sql import literal
 from sparedock.operators.ordering import total_before
 from sparedock.plans.loading import LoadOptions, Mode, load_lines
+from sparedock.runtime.scratch import work_folder
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.target import Target
 from sparedock.sources.archives import DEFAULT_PATTERN, archive_lines, list_archives, select_for_sync
@@ -38,7 +39,7 @@ def sync_archives(
             job.message = "The download folder has no archive to load."
             job.report("warning", job.message)
         else:
-            load_lines(target, job, archive_lines(selected, options.encoding), _mode(empty_first), options)
+            _load(target, job, selected, empty_first, options)
     return job
 
 
@@ -74,7 +75,7 @@ def load_archive(
         if archive.selectExpr("archive_name").isEmpty():
             job.fail(f"The download folder has no archive named {name}.")
         else:
-            load_lines(target, job, archive_lines(archive, options.encoding), _mode(empty_first), options)
+            _load(target, job, archive, empty_first, options)
     return job
 
 
@@ -82,5 +83,7 @@ def _archives(target: Target, downloads: str | DataFrame) -> DataFrame:
     return downloads if isinstance(downloads, DataFrame) else list_archives(target.spark, str(downloads))
 
 
-def _mode(empty_first: bool) -> Mode:
-    return Mode.REFRESH if empty_first else Mode.APPEND
+def _load(target: Target, job: Job, archives: DataFrame, empty_first: bool, options: LoadOptions) -> None:
+    with work_folder(target.spark) as work:
+        lines = archive_lines(archives, options.encoding, work)
+        load_lines(target, job, lines, Mode.REFRESH if empty_first else Mode.APPEND, options)

@@ -1,4 +1,4 @@
-"""Updates of stored rows after a load. Only the folders that can hold an affected row are rewritten."""
+"""Updates of stored rows after a load. Only the files that hold an affected row are rewritten."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ def make_searchable(target: Target, supplier_id: str, table_names: Sequence[str]
             def fill(rows: DataFrame) -> DataFrame:
                 return with_search_columns(_marked_updated(rows, theirs, job), table, theirs)
 
-            version.rewrite(spec_of(table), fill, [partition_of(code)])
+            if files := version.files_with(spec_of(table), theirs, [partition_of(code)]):
+                version.rewrite(spec_of(table), fill, files)
 
         run_together(target.spark, (partial(update, table) for table in tables))
         version.publish()
@@ -57,7 +58,8 @@ def trim_column(target: Target, table_name: str, column: str) -> Job:
             return _marked_updated(rows, padded, job).selectExpr(*items)
 
         version = target.open()
-        version.rewrite(spec, trim, version.partitions_in(spec, version.read(spec).where(padded)))
+        if files := version.files_with(spec, padded):
+            version.rewrite(spec, trim, files)
         if column in table.key:
             counts = ("count(*) AS copies", f"count_if(_job_id = {job.id}) AS trimmed")
             keys = aggregate(version.read(spec), list(map(quoted, table.key)), *counts)

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame
 
 from sparedock.plans.loading import LoadOptions, Mode, load_lines
 from sparedock.runtime.files import Folder
+from sparedock.runtime.scratch import work_folder
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.target import Target
-from sparedock.sources.folders import folder_lines, folder_name
+from sparedock.sources.folders import folder_lines
+from sparedock.sources.listing import folder_name
 from sparedock.sources.records import file_records
 
 
 def load_supplier(target: Target, folder: str, *, purge: bool = True, options: LoadOptions = LoadOptions()) -> Job:
     """Reload the supplier that the folder is named after; see ``load_supplier_lines``."""
     path = Folder(target.spark, str(folder)).qualified()
-    lines = folder_lines(target.spark, [path], options.encoding)
-    return load_supplier_lines(target, folder_name(path), lines, purge=purge, options=options)
+    with work_folder(target.spark) as work:
+        lines = folder_lines(target.spark, [path], options.encoding, work)
+        return load_supplier_lines(target, folder_name(path), lines, purge=purge, options=options)
 
 
 def load_supplier_lines(
@@ -40,11 +43,11 @@ def load_supplier_lines(
 def load_folders(
     target: Target, folders: Sequence[str] | DataFrame, mode: Mode, *, options: LoadOptions = LoadOptions()
 ) -> Job:
-    """Load several deliveries together: folders, or a table of whole files as ``file_records`` takes it."""
-    with target.jobs.start(source="folders", mode=mode.name.lower()) as job:
+    """Load several deliveries together: folders, or a table of files as ``file_records`` takes it."""
+    with target.jobs.start(source="folders", mode=mode.name.lower()) as job, work_folder(target.spark) as work:
         if isinstance(folders, DataFrame):
             lines = file_records(folders, options.encoding)
         else:
-            lines = folder_lines(target.spark, list(map(str, folders)), options.encoding)
+            lines = folder_lines(target.spark, list(map(str, folders)), options.encoding, work)
         load_lines(target, job, lines, mode, options)
     return job

@@ -2,44 +2,53 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, Row
 
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.encoding import DEFAULT_ENCODING
+from sparedock.functions.names import FILE_ORDER
 from sparedock.functions.sql import literal, one_of, with_replaced
-from sparedock.operators.file_outcomes import REFUSED, distinct_in_file, file_outcomes, first_holders, without_refused
+from sparedock.operators.file_outcomes import (
+    REFUSED,
+    NumberedFiles,
+    distinct_in_file,
+    first_holders,
+    only_refused,
+    refusing_orphans,
+    without_refused,
+)
 from sparedock.operators.joins import sized_join, union_all
 from sparedock.operators.merging import without_known_rows
 from sparedock.operators.ordering import aggregate
-from sparedock.operators.rows import FILE, stored_keys
+from sparedock.operators.rows import FILE, PLACE, stored_keys
 from sparedock.operators.search import with_search_columns
-from sparedock.operators.slots import typed_columns
+from sparedock.operators.slots import slots_as_map, typed_columns
 from sparedock.operators.staging import Staged, classify_lines
+from sparedock.operators.supplier_plan import SupplierPlan
 from sparedock.plans.purging import check_references, is_owned, purge_table
 from sparedock.runtime.parallel import run_together
 from sparedock.runtime.scratch import materialize, work_folder
 from sparedock.runtime.sizing import collect_bounded, input_bytes
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.store import Version
-from sparedock.sinks.target import FILE_LOADS, QUARANTINE, Target, origin_columns, spec_of, with_job_id
+from sparedock.sinks.target import FILE_LOADS, HELD, QUARANTINE, Target, origin_columns, spec_of, with_job_id
 
 # Totals have a row per table and outcome, and in a batch per supplier too. They do not grow with the data.
 MAX_TOTALS = 2_000_000
 
-# A generous guess at the stored size of an entry in the quarantine or audit table.
-ENTRY_BYTES = 50
-
 _PROBLEMS = {
     "unknown_table": ("warning", "Skipped files of a table that the catalog lacks."),
     "unreadable": ("error", "Skipped unreadable archives."),
     "invalid": ("error", "Refused files with invalid rows."),
     "key_conflict": ("error", "Refused files with a primary key that is taken."),
+    "orphans": ("error", "Refused files with rows whose parent row was not loaded."),
 }
 
 
@@ -61,7 +70,8 @@ class LoadOptions:
 
     Files are fixed-width unless there is a ``delimiter``. ``strict`` fails the load on any problem
     with a whole file, before anything is written. ``searchable`` fills in the normalised numbers and
-    search tokens of the loaded rows.
+    search tokens of the loaded rows. ``foreign_keys`` refuses a file with a row whose parent row is
+    neither stored nor loaded from an earlier file.
     """
 
     encoding: str = DEFAULT_ENCODING
@@ -69,9 +79,19 @@ class LoadOptions:
     empty_as_null: bool = True
     strict: bool = False
     searchable: bool = False
+    foreign_keys: bool = False
 
     def adapt(self, catalog: Catalog) -> Catalog:
-        return catalog if self.delimiter is None else catalog.delimited()
+        """The tables that such files load into. A type that cannot be checked is refused, not passed as text."""
+        adapted = catalog.fixed_width() if self.delimiter is None else catalog.delimited()
+        if unknown := [f"{t.name}.{c.name} ({c.type})" for t in adapted for c in t.columns if not c.is_known]:
+            raise InputRefused(f"The type of {unknown[0]} cannot be checked.")
+        return adapted
+
+    def typed(self, rows: DataFrame, table: Table, job: Job) -> DataFrame:
+        """Valid rows in slots as the rows to store."""
+        typed = rows.selectExpr(*typed_columns(table), *origin_columns(job.id, job.run_no))
+        return with_search_columns(typed, table) if self.searchable and table.search else typed
 
     def classify(self, lines: DataFrame, catalog: Catalog) -> DataFrame:
         return classify_lines(lines, self.adapt(catalog), delimiter=self.delimiter, empty_as_null=self.empty_as_null)
@@ -79,12 +99,16 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class CheckedLoad:
-    """Staged rows together with the outcome of their files: everything needed to write a load."""
+    """Staged rows together with the outcome of their files: everything needed to write a load.
+
+    A top-up writes only the ``new`` rows.
+    """
 
     staged: Staged
     files: DataFrame
     totals: list[Row]
     bytes_per_row: float
+    new: Staged | None = None
 
     @classmethod
     def of(cls, staged: Staged, files: DataFrame, supplier: str = "CAST(NULL AS string)") -> CheckedLoad:
@@ -93,23 +117,20 @@ class CheckedLoad:
             files,
             [f"{supplier} AS supplier", "table_name", "outcome"],
             "count(*) AS files",
+            "sum(records) AS records",
             "sum(rows_added) AS rows",
-            "sum(rejected + invalid) AS flawed_lines",
+            "sum(IF(outcome = 'loaded', rejected, 1)) AS flaws",
             "min(concat_ws('/', delivery, file_path)) AS first_file",
         )
         totals = sorted(collect_bounded(sums, MAX_TOTALS, "load totals"), key=lambda total: total.first_file)
-        rows = sum(total.rows for total in totals)
-        return cls(staged, files, totals, input_bytes(staged.written) / max(rows, 1))
+        records = sum(total.records for total in totals)
+        return cls(staged, files, totals, input_bytes(staged.written) / max(records, 1))
 
-    def part(self, supplier_ids: Sequence[str], deliveries: Sequence[str]) -> CheckedLoad:
+    def part(self, suppliers: SupplierPlan) -> CheckedLoad:
         """The share of some of a batch's suppliers."""
-        theirs, wanted = one_of("delivery", deliveries), set(supplier_ids)
-        return replace(
-            self,
-            staged=replace(self.staged, written=self.staged.written.where(theirs)),
-            files=self.files.where(theirs),
-            totals=[total for total in self.totals if total.supplier in wanted],
-        )
+        theirs, wanted = one_of("delivery", suppliers.deliveries()), set(suppliers.ids)
+        totals = [total for total in self.totals if total.supplier in wanted]
+        return replace(self, staged=self.staged.where(theirs), files=self.files.where(theirs), totals=totals)
 
     @property
     def known(self) -> list[Row]:
@@ -122,6 +143,12 @@ class CheckedLoad:
             rows[total.table_name] += total.rows
         return dict(sorted(rows.items()))
 
+    def rows_by_supplier(self) -> dict[str, int]:
+        rows = Counter()
+        for total in self.known:
+            rows[total.supplier] += total.rows
+        return rows
+
     def report(self, job: Job, *, strict: bool) -> None:
         """Note the problems with whole files in the job's record. The quarantine table lists each file."""
         problems = [total for total in self.totals if total.outcome in _PROBLEMS]
@@ -166,26 +193,46 @@ class CheckedLoad:
         totals = [total for total in self.totals if total.table_name == table.name]
         refused = sum(total.files for total in totals if total.outcome in REFUSED)
         files = self.files.where(f"table_name = {literal(table.name)}")
-        rows = without_refused(self.staged.lines(table), files, refused)
-        typed = rows.selectExpr(*typed_columns(table), *origin_columns(job.id, job.progress.get("run_no", 1)))
-        return with_search_columns(typed, table) if options.searchable and table.search else typed
+        return options.typed(without_refused((self.new or self.staged).lines(table), files, refused), table, job)
 
     def _quarantine(self, version: Version, job: Job) -> None:
-        entries = sum(total.flawed_lines + total.files * (total.outcome != "loaded") for total in self.totals)
-        if entries:
-            whole_files = self.files.where("outcome NOT IN ('loaded', 'unreadable')").selectExpr(
-                *FILE, "table_name", "'refused_file' AS kind", "outcome AS reason"
+        """Set aside the rejects, and each file that does not load with all its rows."""
+        if not any(total.flaws for total in self.totals):
+            return
+        whole_files = self.files.where("outcome NOT IN ('loaded', 'unreadable')").selectExpr(
+            *FILE, "table_name", "'refused_file' AS kind", "outcome AS reason"
+        )
+        entries = self.staged.problems().where("kind <> 'invalid'").unionByName(whole_files, allowMissingColumns=True)
+        if refused := [total for total in self.totals if total.outcome in REFUSED]:
+            lines = self.staged.where(one_of("table_name", sorted({total.table_name for total in refused}))).lines()
+            rows = only_refused(lines, self.files, sum(total.files for total in refused)).selectExpr(
+                *PLACE,
+                "table_name",
+                f"IF(status = 'valid', {literal(HELD)}, status) AS kind",
+                "coalesce(reason, outcome) AS reason",
+                "line",
+                f"{job.run_no} AS run_no",
+                "file_no",
+                f"IF(status = 'valid', {slots_as_map(self.staged.catalog)}, NULL) AS cells",
             )
-            set_aside = self.staged.problems().unionByName(whole_files, allowMissingColumns=True)
-            version.append(QUARANTINE, with_job_id(set_aside, job.id).hint("rebalance"), entries * ENTRY_BYTES)
+            entries = entries.unionByName(rows, allowMissingColumns=True)
+        version.append(QUARANTINE, with_job_id(entries, job.id))
 
     def _audit(self, version: Version, job: Job) -> None:
         if self.totals:
-            version.append(FILE_LOADS, with_job_id(self.files, job.id))
+            version.append(FILE_LOADS, with_job_id(self.files.drop("file_no"), job.id))
+
+
+def report_layout_problems(job: Job, catalog: Catalog, usable: Catalog) -> None:
+    for table in (table for table in catalog if table.name not in usable):
+        job.report("warning", f"The table's widths cannot be derived.\n{table.layout_problem}", table_name=table.name)
 
 
 def remaining_keys(
-    version: Version, catalog: Catalog, purge: Sequence[str] = (), columns: Mapping[str, Sequence[str]] | None = None
+    version: Version | None,
+    catalog: Catalog,
+    purge: Sequence[str] = (),
+    columns: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame | None:
     """The keys of the stored rows that outlive a purge; None if no table has any.
 
@@ -194,12 +241,52 @@ def remaining_keys(
     keys = []
     for table in catalog:
         compared = (columns or {}).get(table.name, table.key)
-        if compared and version.paths(spec_of(table)):
+        if version and compared and version.paths(spec_of(table)):
             remaining = version.read(spec_of(table)).where(f"NOT {is_owned(table, purge)}")
             keys.append(stored_keys(table, remaining, compared))
     return union_all(keys) if keys else None
 
 
+def check_files(
+    staged: Staged,
+    stored: Version | None,
+    options: LoadOptions,
+    work: str,
+    *,
+    purge: Sequence[str] = (),
+    order: Sequence[str] = FILE_ORDER,
+    taken: DataFrame | None = None,
+) -> DataFrame:
+    """The outcome of every staged file, against the ``stored`` rows that outlive a purge and any keys ``taken``."""
+    numbered = NumberedFiles.of(staged, order, f"{work}/numbered")
+    rivals = [keys.drop("owner") for keys in (remaining_keys(stored, staged.catalog, purge), taken) if keys is not None]
+    holders = first_holders(numbered.number(staged.keyed_lines()), union_all(rivals) if rivals else None)
+    files = numbered.outcomes(holders)
+    if options.foreign_keys:
+        files = _check_parents(files, numbered, staged, stored, purge, work)
+    return materialize(files, f"{work}/files")
+
+
+def _check_parents(
+    files: DataFrame, numbered: NumberedFiles, staged: Staged, stored: Version | None, purge: Sequence[str], work: str
+) -> DataFrame:
+    """Refuse files with orphans, parents first, since the rows of a refused file are parents to none."""
+    catalog, references = staged.catalog, defaultdict(lambda: defaultdict(list))
+    for table in catalog:
+        for parent, columns in table.parents.items():
+            if parent not in catalog:
+                raise InputRefused(f"{table.name} refers to {parent}, which this load does not know.")
+            references[parent][tuple(sorted(columns))].append(table.name)
+    for parent in TopologicalSorter({table.name: table.parents for table in catalog}).static_order():
+        for number, (columns, children) in enumerate(references[parent].items()):
+            files = materialize(files, f"{work}/files-before-{parent}-{number}")
+            rows = numbered.number(staged.keyed_lines(dict.fromkeys((parent, *children), columns)))
+            parents = without_refused(rows.where(f"table_name = {literal(parent)}"), files, numbered.count)
+            kept = remaining_keys(stored, catalog.only(parent), purge, {parent: columns})
+            files = refusing_orphans(files, rows.where(one_of("table_name", children)), parents, kept)
+    return files
+
+
 def load_lines(
     target: Target, job: Job, lines: DataFrame, mode: Mode, options: LoadOptions, purge: str | None = None
 ) -> None:
@@ -210,16 +297,16 @@ def load_lines(
     catalog, version = options.adapt(target.catalog), target.open()
     suppliers = [] if purge is None else [purge]
     with work_folder(target.spark) as work:
-        staged = Staged.write(options.classify(lines, catalog), catalog, f"{work}/lines")
+        staged = Staged.write(options.classify(lines, catalog), catalog, work)
         if mode is Mode.TOP_UP:
-            checked = _check_top_up(staged, version, work)
+            checked = _check_top_up(staged, version, options, work)
         else:
-            keyed = staged.keyed_lines()
-            holders = first_holders(keyed, remaining_keys(version, catalog, suppliers) if mode is Mode.APPEND else None)
-            checked = CheckedLoad.of(staged, materialize(file_outcomes(keyed, holders), f"{work}/files"))
+            stored = version if mode is Mode.APPEND else None
+            checked = CheckedLoad.of(staged, check_files(staged, stored, options, work, purge=suppliers))
+        report_layout_problems(job, target.catalog, catalog)
         checked.report(job, strict=options.strict)
         if mode is Mode.REFRESH and checked.known:
-            for table in catalog:
+            for table in target.catalog:
                 version.drop(spec_of(table))
         purged = checked.write(version, job, options, suppliers)
         version.publish()
@@ -233,21 +320,22 @@ def load_lines(
         job.fail("None of the delivered files belongs to a table of the catalog.")
 
 
-def _check_top_up(staged: Staged, version: Version, work: str) -> CheckedLoad:
+def _check_top_up(staged: Staged, version: Version, options: LoadOptions, work: str) -> CheckedLoad:
     """Refuse files that are flawed in themselves, then keep the new rows of the others.
 
     Tables without a primary key compare all their delivered columns.
     """
-    keyed = staged.keyed_lines()
-    files = materialize(file_outcomes(keyed, distinct_in_file(keyed)), f"{work}/files")
+    numbered = NumberedFiles.of(staged, path=f"{work}/numbered")
+    files = numbered.outcomes(distinct_in_file(numbered.number(staged.keyed_lines())))
+    if options.foreign_keys:
+        files = _check_parents(files, numbered, staged, version, (), work)
+    files = materialize(files, f"{work}/files")
 
     whole_rows = {t.name: [column.name for column in t.delivered] for t in staged.catalog if not t.key}
-    stored = remaining_keys(version, staged.catalog, columns=whole_rows)
-    refused = files.where(one_of("outcome", REFUSED)).count()
-    compared = staged.keyed_lines(whole_rows)
-    holders = first_holders(without_refused(compared, files, refused), stored)
-    narrowed = Staged.write(without_known_rows(compared, holders), staged.catalog, f"{work}/new")
-
-    added = aggregate(narrowed.written.where("status = 'valid'"), FILE, "count(*) AS added")
-    columns = with_replaced(files.columns, {"rows_added": "coalesce(added, 0)"}, "outcome = 'loaded'")
-    return CheckedLoad.of(narrowed, sized_join(files, added, FILE, "left").selectExpr(*columns))
+    offered = numbered.number(without_refused(staged.keyed_lines(whole_rows), files, numbered.count))
+    holders = first_holders(offered, remaining_keys(version, staged.catalog, columns=whole_rows))
+    new = Staged.write(without_known_rows(offered, holders).drop("repeats"), staged.catalog, f"{work}/new")
+
+    added = aggregate(new.written, FILE, "count(*) AS added")
+    columns = with_replaced(files.columns, {"rows_added": "coalesce(added, 0)"})
+    return replace(CheckedLoad.of(staged, sized_join(files, added, FILE, "left").selectExpr(*columns)), new=new)

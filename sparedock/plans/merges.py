@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.names import AGE_ORDER
-from sparedock.functions.sql import with_replaced
-from sparedock.operators.file_outcomes import first_holders
+from sparedock.functions.sql import one_of, with_replaced
+from sparedock.operators.file_outcomes import NumberedFiles, first_holders
 from sparedock.operators.joins import narrowed_to
 from sparedock.operators.merging import new_keys, new_keys_doubled, upserted, without_known_rows
 from sparedock.operators.ordering import aggregate, last_per_key
@@ -30,17 +30,16 @@ def stage_table(lines: DataFrame, table: Table, options: LoadOptions, work: str)
     """Stage the lines of one table in a work folder."""
     catalog = options.adapt(Catalog([table]))
     own = spread_lines(data_files(lines, [table.name]).drop("table_name"))
-    return Staged.write(options.classify(own, catalog), catalog, f"{work}/lines")
+    return Staged.write(options.classify(own, catalog), catalog, work)
 
 
 def append_rows(version: Version, table: Table, rows: DataFrame, job_id: int | None, size: int) -> int:
     """Append staged rows to their table and count them."""
-    written = version.append(spec_of(table), rows.selectExpr(*typed_columns(table), *origin_columns(job_id)), size)
-    return version.read_folder(spec_of(table), written).count()
+    return version.append(spec_of(table), rows.selectExpr(*typed_columns(table), *origin_columns(job_id)), size).rows
 
 
 def set_aside(version: Version, entries: DataFrame, job_id: int | None) -> None:
-    version.append(QUARANTINE, with_job_id(entries, job_id).hint("rebalance"))
+    version.append(QUARANTINE, with_job_id(entries, job_id))
 
 
 def append_new_keys(
@@ -93,7 +92,8 @@ def insert_new_rows(
     with target.jobs.start(source="insert_new_rows") as job, work_folder(target.spark) as work:
         version = target.open()
         staged = stage_table(lines, table, options, work)
-        rows = staged.keyed_lines({table.name: compare}).where("status = 'valid'")
+        files = NumberedFiles.of(staged, path=f"{work}/numbered")
+        rows = files.number(staged.keyed_lines({table.name: compare}).where("status = 'valid'"))
         stored = stored_keys(table, version.read(spec_of(table)), compare)
         new = without_known_rows(rows, first_holders(rows, stored))
         writes = [
@@ -110,7 +110,7 @@ def upsert(target: Target, table_name: str, lines: DataFrame, options: LoadOptio
     """Merge the newest delivered row of every key into a table. The lines need their ``received_at``.
 
     Each merged row's ``_action`` says whether it was ``inserted``, ``updated`` or found ``unchanged``.
-    If the key includes the supplier, only the folders of the delivering suppliers are rewritten.
+    If the key includes the supplier, only the files of the delivering suppliers are rewritten.
     """
     table = target.catalog[table_name]
     spec = spec_of(table)
@@ -120,8 +120,10 @@ def upsert(target: Target, table_name: str, lines: DataFrame, options: LoadOptio
         rows = staged.keyed_lines().where("status = 'valid'")
         columns = [*typed_columns(table), *origin_columns(job.id)]
         delivered = last_per_key(rows, ["row_key"], AGE_ORDER).selectExpr(*columns)
-        by_supplier = table.supplier_column is not None and table.supplier_column.name in table.key
-        touched = version.partitions_in(spec, rows.selectExpr(*columns)) if by_supplier else None
+        touched = version.paths(spec)
+        if table.supplier_column is not None and table.supplier_column.name in table.key:
+            partitions = rows.selectExpr(*columns).selectExpr(spec.partitions).first()[0]
+            touched = version.files_with(spec, one_of(spec.partition, partitions), partitions)
 
         def merge(stored: DataFrame) -> DataFrame:
             merged = upserted(stored, delivered, table)
@@ -129,7 +131,7 @@ def upsert(target: Target, table_name: str, lines: DataFrame, options: LoadOptio
 
         writes = [lambda: version.rewrite(spec, merge, touched), lambda: set_aside(version, staged.problems(), job.id)]
         written, _ = run_together(target.spark, writes)
-        actions = aggregate(version.read_folder(spec, written).where(f"_job_id = {job.id}"), ["_action"], "count(*)")
+        actions = aggregate(version.read(spec, written.paths).where(f"_job_id = {job.id}"), ["_action"], "count(*)")
         job.progress["actions"] = dict(actions.collect())
         version.publish()
         job.message = f"Merged the delivered rows into {table.name}."

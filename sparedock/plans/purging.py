@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from sparedock.catalog import SUPPLIER_COLUMN, Catalog, Table
 from sparedock.functions.sql import one_of, quoted
 from sparedock.functions.suppliers import code_in, supplier_code
-from sparedock.operators.ordering import aggregate
+from sparedock.runtime.files import scanned_path
 from sparedock.runtime.parallel import run_together
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.store import Version
-from sparedock.sinks.target import SHARED_PARTITION, Target, partition_of, spec_of
+from sparedock.sinks.target import Target, partition_of, spec_of
 
 
 class PurgeBlocked(RuntimeError):
@@ -41,18 +43,21 @@ def is_owned(table: Table, supplier_ids: Sequence[str]) -> str:
 def purge_table(version: Version, table: Table, supplier_ids: Sequence[str]) -> dict[str, int]:
     """Delete the suppliers' rows from one table, and count them for the first id that owns them.
 
-    A supplier's own folders are just unlisted. Only folders that it shares with others are rewritten.
+    Files with only their rows are just unlisted, and only files that they share with others are rewritten.
     """
-    spec, owners = spec_of(table), _first_owners(table, supplier_ids)
-    partitions = set(map(partition_of, owners))
-    if not owners or not version.paths(spec, partitions):
+    spec, owners, owned = spec_of(table), _first_owners(table, supplier_ids), is_owned(table, supplier_ids)
+    paths = version.paths(spec, set(map(partition_of, owners))) if owners else []
+    if not paths:
         return {}
-    owned = version.read(spec, partitions).where(is_owned(table, supplier_ids))
-    lost = {owners[code]: rows for code, rows in aggregate(owned, [_code(table)], "count(*)").collect()}
-    version.drop(spec, partitions - {SHARED_PARTITION})
-    if lost and version.paths(spec, partitions):
-        version.rewrite(spec, lambda rows: rows.where(f"NOT {is_owned(table, supplier_ids)}"), partitions)
-    return lost
+    rows = version.read(spec, paths).selectExpr("_metadata.file_path", f"IF({owned}, {_code(table)}, NULL)")
+    # One scan gives a row for each of the suppliers and for each of their files.
+    groups = rows.toDF("url", "code").withColumn("owned", F.expr("code IS NOT NULL"))
+    groups = groups.groupingSets([["url"], ["code"]], "url", "code")
+    found = groups.agg(F.count_if("owned").alias("rows"), F.every("owned").alias("whole")).where("rows > 0").collect()
+    version.drop(spec, [scanned_path(row.url) for row in found if row.url and row.whole])
+    if shared := [scanned_path(row.url) for row in found if row.url and not row.whole]:
+        version.rewrite(spec, lambda stored: stored.where(f"NOT {owned}"), shared)
+    return {owners[row.code]: row.rows for row in found if not row.url}
 
 
 def check_references(version: Version, catalog: Catalog, supplier_ids: Sequence[str]) -> None:

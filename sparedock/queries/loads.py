@@ -6,7 +6,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparedock.catalog import SPARES
+from sparedock.catalog import SPARES, LayoutSheet, catalog_from_definitions
 from sparedock.functions.names import ARCHIVE_SUFFIX
 from sparedock.functions.rows import key_text
 from sparedock.functions.sql import literal
@@ -14,7 +14,7 @@ from sparedock.functions.suppliers import supplier_code
 from sparedock.operators.delimited import DEFAULT_DELIMITER
 from sparedock.operators.joins import union_all
 from sparedock.operators.ordering import aggregate
-from sparedock.operators.supplier_plan import SupplierPlan
+from sparedock.plans import replay
 from sparedock.plans.archives import load_archive, preview_sync, sync_archives
 from sparedock.plans.batch import load_batch, resume_batch
 from sparedock.plans.folders import load_folders, load_supplier_lines
@@ -116,10 +116,35 @@ def load_batch_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return contents(target)
 
 
+def load_by_layout_sheet(spark: SparkSession, folder: str, use_sheet: bool = True) -> DataFrame:
+    """A catalogue loaded from every supplier, with the data set's own column definitions and layout sheet."""
+    data = Dataset(spark, folder)
+    sheet = LayoutSheet(data.table("position_map")) if data.has("position_map") else None
+    target = empty_target(data, catalog_from_definitions(data.table("catalog_columns"), sheet, use_sheet=use_sheet))
+    load_batch(target, DatasetLanding(folder), empty_first=True)
+    return contents(target)
+
+
+def load_with_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of every supplier's files when those that name an article which was not loaded are refused."""
+    target = empty_target(Dataset(spark, folder))
+    load_batch(target, DatasetLanding(folder), empty_first=True, options=LoadOptions(foreign_keys=True))
+    return target.file_loads().where("outcome <> 'unknown_table'").selectExpr(
+        "delivery", "file_path", "table_name", "outcome", "orphans AS orphan_rows", "rows_added AS rows_loaded"
+    )
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each row of a batch's refused files when they are replayed from the quarantine."""
+    target = empty_target(Dataset(spark, folder))
+    load_batch(target, DatasetLanding(folder), empty_first=True)
+    _, report = replay.replay_quarantine(target)
+    return report
+
+
 def resume_supplier_batch(spark: SparkSession, folder: str, stop_at: str = DEFAULT_SUPPLIER) -> DataFrame:
     """A restart drill for a replacing batch: the catalogue afterwards, with the run that wrote each row (0 if none)."""
-    data = Dataset(spark, folder)
-    target = _stop_and_restart(data, plan_of(data), stop_at, empty_first=False)
+    target = _stop_and_restart(Dataset(spark, folder), stop_at, empty_first=False)
     return target.all_rows().selectExpr("table_name", "row_text", "coalesce(_run_no, 0) AS run_no")
 
 
@@ -127,7 +152,7 @@ def resume_full_refresh(spark: SparkSession, folder: str, stop_at: str = DEFAULT
     """A restart drill for an empty-first batch: the rows in the catalogue afterwards, by supplier, table and run."""
     data = Dataset(spark, folder)
     plan = plan_of(data)
-    rows = _stop_and_restart(data, plan, stop_at, empty_first=True).all_rows().where("_run_no IS NOT NULL")
+    rows = _stop_and_restart(data, stop_at, empty_first=True).all_rows().where("_run_no IS NOT NULL")
     counts = aggregate(rows, ["_delivery AS delivery", "table_name", "_run_no AS run_no"], "count(*) AS row_count")
     return counts.selectExpr(f"{plan.supplier_of_delivery} AS supplier_id", "table_name", "run_no", "row_count")
 
@@ -136,21 +161,19 @@ class DrillStop(RuntimeError):
     """The deliberate failure of a restart drill."""
 
 
-def _stop_and_restart(data: Dataset, plan: SupplierPlan, stop_at: str, *, empty_first: bool) -> Target:
-    """Let a batch finish the suppliers before ``stop_at`` and fail with only the next step's articles written.
+def _stop_and_restart(data: Dataset, stop_at: str, *, empty_first: bool) -> Target:
+    """Let a batch fail at the first supplier from ``stop_at`` on, with only that supplier's articles written.
 
     Then resume it as another process would, knowing nothing but the target's folder.
     """
 
     def fail_in_mid_supplier(step_ids: list[str], table_name: str) -> None:
-        if step_ids[0] >= stop_at and table_name != "t200":
+        if step_ids[-1] >= stop_at and table_name != "t200":
             raise DrillStop(f"Stopped before {table_name} of supplier {step_ids[0]}.")
 
     first = stored_target(data)
-    before = max(1, sum(supplier_id < stop_at for supplier_id in plan.ids))
     with suppress(DrillStop):
-        landing = DatasetLanding(data.folder)
-        load_batch(first, landing, empty_first=empty_first, suppliers_per_step=before, listener=fail_in_mid_supplier)
+        load_batch(first, DatasetLanding(data.folder), empty_first=empty_first, listener=fail_in_mid_supplier)
 
     second = Target(data.spark, first.root)
     stopped = second.jobs.get(second.jobs.last_id())

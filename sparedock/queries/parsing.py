@@ -31,7 +31,7 @@ def parse_schema_widths(
     data = Dataset(spark, folder)
     catalog = Catalog(table for table in catalog_from_columns(data.table("catalog_columns")) if table.name in tables)
     forms, _ = schema_forms(catalog, widths)
-    ordinal = slot_label({name: [column.ordinal for column in catalog[name].delivered] for name in forms}, "int")
+    ordinal = slot_label({name: [column.ordinal for column in catalog[name].in_schema_line] for name in forms}, "int")
     values = field_values(records_of(data.lines(), list(forms)), forms, PLACE)
     return values.selectExpr(*PLACE, "table_name", f"{ordinal} AS ordinal", "column_name", "value")
 

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sparedock.runtime.files import Folder
+from sparedock.runtime.files import Folder, glob_escaped
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,16 +62,29 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def materialize(frame: DataFrame, path: str | None = None, *, partition_by: str | None = None) -> DataFrame:
     """Compute the frame once into a new Parquet table and read it from there."""
-    spark = frame.sparkSession
-    path = path or scratch_path(spark, "table")
+    path = path or scratch_path(frame.sparkSession, "table")
     frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _read_back(frame, path)
 
 
 def materialize_measured(
-    frame: DataFrame, *aggregates: str, path: str | None = None
+    frame: DataFrame, *aggregates: str, path: str | None = None, **options: Any
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, with the values of some named aggregates taken during the write."""
+    path = path or scratch_path(frame.sparkSession, "table")
+    measures = write_measured(frame, path, *aggregates, **options)
+    return _read_back(frame, path), measures
+
+
+def write_measured(
+    frame: DataFrame, path: str, *aggregates: str, partition_by: str | None = None, **options: Any
+) -> dict[str, Any]:
+    """Write a new Parquet table, and return the values of some named aggregates over its rows."""
     observation = Observation()
-    written = materialize(frame.observe(observation, *map(F.expr, aggregates)), path)
-    return written, observation.get
+    observed = frame.observe(observation, *map(F.expr, aggregates))
+    observed.write.options(**options).parquet(path, partitionBy=partition_by)
+    return observation.get
+
+
+def _read_back(frame: DataFrame, path: str) -> DataFrame:
+    return frame.sparkSession.read.schema(frame.schema).parquet(glob_escaped(path))

@@ -17,7 +17,7 @@ from sparedock.runtime.parallel import run_together
 
 def bulk_line(table: Table, *, empty_as_null: bool = True) -> str:
     """A typed row as one line. With ``empty_as_null``, empty text is written as null except in never-null columns."""
-    texts = zip(table.loaded_names, as_texts(table.loaded_names))
+    texts = zip(table.loaded_names, as_texts(table, table.loaded_names))
     return tab_joined(f"nullif({t}, '')" if empty_as_null and name not in table.never_null else t for name, t in texts)
 
 

@@ -47,6 +47,11 @@ class Job:
     def __post_init__(self) -> None:
         self._reported = {frozenset(entry.items()) for entry in self.errors}
 
+    @property
+    def run_no(self) -> int:
+        """1, unless the job is a batch that has been resumed."""
+        return self.progress.get("run_no", 1)
+
     def report(self, level: str, message: str, **about: str | None) -> None:
         """Note a ``warning`` or ``error`` once, optionally about a ``supplier``, ``table_name`` or ``file_name``."""
         entry = {"level": level, "message": message, **about}

@@ -3,26 +3,25 @@
 Plain Parquet has no delete, no update and no transaction over several tables. So nothing is changed
 in place: a job writes new folders beside the old ones and then creates the next ``versions/N.json``,
 which names the folders that make up each table. Readers see all of a job's changes or none, a job
-that dies leaves only unlisted folders behind, and nothing is ever deleted here.
+that dies leaves only unlisted folders behind, and no data is ever deleted here.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparedock.runtime.files import Folder
-from sparedock.runtime.sizing import collect_bounded, inline_table, input_bytes
+from sparedock.runtime.files import Folder, glob_escaped, scanned_path
+from sparedock.runtime.scratch import write_measured
+from sparedock.runtime.sizing import inline_table, input_bytes
 
 # A write of at least this size gets a folder per partition. A smaller one stays in one piece: it is
 # cheap to rewrite whole, and splitting it would only make tiny files.
 SPLIT_BYTES = 128 << 20
-MAX_PARTITIONS = 1_000_000
-_MIN_FILE_BYTES = 1 << 20
 _PARTITION = "_partition"
 _VERSION_FILE = "{}.json"
 
@@ -39,14 +38,24 @@ class TableSpec:
     schema: str
     partition: str | None = None
 
+    @property
+    def partitions(self) -> str:
+        """An aggregate for the partitions that rows fall in."""
+        return f"sort_array(collect_set(CAST({self.partition or 'NULL'} AS string)))"
+
+
+class Written(NamedTuple):
+    paths: list[str]
+    rows: int
+
 
 class Store:
     """The tables under one root folder. It expects one writing job at a time and fails a second one."""
 
-    def __init__(self, spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, root: str, split_bytes: int | None = None):
         self.spark = spark
         self.root = Folder(spark, str(root)).qualified()
-        self.split_bytes = split_bytes
+        self.split_bytes = SPLIT_BYTES if split_bytes is None else split_bytes
         self.versions = Folder(spark, f"{self.root}/versions")
 
     def open(self) -> Version:
@@ -60,76 +69,75 @@ class Store:
 class Version:
     """The tables at one moment, with any changes made since, which no one else sees before ``publish``.
 
-    ``folders`` maps each table's folders to the one partition that they hold, or to None if they may
-    hold any. ``marks`` tell a restarted job or stream how far it had come. Different tables may be
+    ``folders`` maps each table's folders, or single files, to the partitions that they hold, or to None if
+    that is not known. ``marks`` tell a restarted job or stream how far it had come. Different tables may be
     changed from different threads.
     """
 
     store: Store
     number: int
-    folders: dict[str, dict[str, str | None]]
+    folders: dict[str, dict[str, list[str] | None]]
     marks: dict[str, Any]
 
     def paths(self, table: TableSpec, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of a table, or those that may hold rows of the given partitions."""
-        listed = self.folders.get(table.name, {})
-        return [path for path, held in listed.items() if partitions is None or held is None or held in partitions]
+        listed, wanted = self.folders.get(table.name, {}).items(), set(partitions or ())
+        return [path for path, held in listed if partitions is None or not isinstance(held, list) or wanted & {*held}]
 
-    def read(self, table: TableSpec, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows in ``paths``, which include those of the given partitions and may include others."""
-        paths = self.paths(table, partitions)
-        spark = self.store.spark
+    def read(self, table: TableSpec, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its folders or files."""
+        spark, paths = self.store.spark, list(map(glob_escaped, self.paths(table) if paths is None else paths))
         return spark.read.schema(table.schema).parquet(*paths) if paths else inline_table(spark, [], table.schema)
 
-    def is_split(self, table: TableSpec) -> bool:
-        """Whether any of the table's folders holds a single partition."""
-        return any(self.folders.get(table.name, {}).values())
-
-    def partitions_in(self, table: TableSpec, rows: DataFrame) -> set[str] | None:
-        """The partitions that the rows fall in; None, without looking, if the table has not been split yet."""
-        if not self.is_split(table):
-            return None
-        found = rows.selectExpr(f"CAST({table.partition} AS string)").distinct()
-        return {row[0] for row in collect_bounded(found, MAX_PARTITIONS, f"partitions in {table.name}")}
+    def files_with(self, table: TableSpec, condition: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The files that hold a row which meets the condition. Only the given partitions are searched."""
+        if not (paths := self.paths(table, partitions)):
+            return []
+        found = self.read(table, paths).where(condition).select("_metadata.file_path").distinct()
+        return [scanned_path(url) for (url,) in found.collect()]
 
     def adopt(self, table: TableSpec, path: str) -> None:
-        """Make existing Parquet data part of a table without copying it. It is only ever read."""
-        self.folders.setdefault(table.name, {})[Folder(self.store.spark, path).qualified()] = None
-
-    def append(self, table: TableSpec, rows: DataFrame, size: int | None = None) -> str:
-        """Write rows to a new folder and return it. ``size`` estimates their bytes, by default as their input's."""
-        size = input_bytes(rows) if size is None else size
-        path = f"{self.store.root}/tables/{table.name}/{uuid.uuid4().hex}"
-        if table.partition is None or size < self.store.split_bytes:
-            rows.coalesce(min(size // _MIN_FILE_BYTES + 1, 1 << 20)).write.parquet(path)
-            written = {path: None}
+        """Make a Parquet file, or a folder of them, part of a table without copying it. It is only ever read."""
+        adopted = Folder(self.store.spark, path)
+        if any(is_folder and "=" in name for name, is_folder in adopted.entries().items()):
+            raise ValueError(f"{path} keeps columns in the names of its folders, which a table cannot do.")
+        self.folders.setdefault(table.name, {})[adopted.qualified()] = None
+
+    def append(self, table: TableSpec, rows: DataFrame, size: int | None = None) -> Written:
+        """Write rows, if there are any, to a new folder. ``size`` estimates their bytes, by default their input's."""
+        folder = Folder(self.store.spark, f"{self.store.root}/tables/{table.name}/{uuid.uuid4().hex}")
+        # Rebalancing gives files of even size and shares a very large partition among many tasks.
+        placed = rows.selectExpr("*", f"{table.partition or 0} AS {_PARTITION}")
+        placed = placed.hint("rebalance", _PARTITION) if table.partition else placed.hint("rebalance")
+        if table.partition and (input_bytes(rows) if size is None else size) >= self.store.split_bytes:
+            seen = write_measured(placed, folder.path, "count(*) AS rows", partition_by=_PARTITION)
+            names = [name for name in folder.entries() if name.startswith(_PARTITION)]
+            written = {f"{folder.path}/{name}": [name.partition("=")[2]] for name in names}
         else:
-            # Rebalancing gives files of even size and shares a very large partition among many tasks.
-            placed = rows.selectExpr("*", f"{table.partition} AS {_PARTITION}").hint("rebalance", _PARTITION)
-            placed.write.parquet(path, partitionBy=_PARTITION)
-            names = [name for name in Folder(self.store.spark, path).entries() if name.startswith(_PARTITION)]
-            written = {f"{path}/{name}": name.partition("=")[2] for name in names}
+            measures = ("count(*) AS rows", f"{table.partitions} AS held")
+            seen = write_measured(placed.drop(_PARTITION), folder.path, *measures)
+            written = {folder.path: seen["held"] or None}
+        if not seen["rows"]:
+            folder.file_system.delete(folder.location, True)
+            return Written([], 0)
         self.folders.setdefault(table.name, {}).update(written)
-        return path
-
-    def read_folder(self, table: TableSpec, path: str) -> DataFrame:
-        """The rows of one ``append`` or ``rewrite``."""
-        return self.store.spark.read.schema(table.schema).parquet(path).drop(_PARTITION)
-
-    def rewrite(
-        self, table: TableSpec, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
-    ) -> str:
-        """Replace the rows that ``read`` gives by their change. The folders of other partitions stay as they are."""
-        old = self.paths(table, partitions)
-        new = self.append(table, change(self.read(table, partitions)))
-        for path in old:
-            del self.folders[table.name][path]
-        return new
-
-    def drop(self, table: TableSpec, partitions: Collection[str] | None = None) -> None:
-        """Unlist all of a table's folders, or those that hold nothing but one of the given partitions."""
-        listed = {} if partitions is None else self.folders.get(table.name, {})
-        self.folders[table.name] = {path: held for path, held in listed.items() if held not in partitions}
+        return Written(list(written), seen["rows"])
+
+    def rewrite(self, table: TableSpec, change: Callable[[DataFrame], DataFrame], paths: Sequence[str]) -> Written:
+        """Replace the rows in some of a table's folders or files by their change. All other files stay as they are."""
+        written = self.append(table, change(self.read(table, paths)))
+        self.drop(table, paths)
+        return written
+
+    def drop(self, table: TableSpec, paths: Sequence[str] | None = None) -> None:
+        """Unlist a whole table, or some of its folders or files. A folder that loses a file is listed by the others."""
+        listed = self.folders.get(table.name, {})
+        for path in list(listed) if paths is None else paths:
+            if path not in listed:
+                parent = path.rpartition("/")[0]
+                names = (name for name, _, _ in Folder(self.store.spark, parent).files() if name[0] not in "._")
+                listed.update(dict.fromkeys((f"{parent}/{name}" for name in names), listed.pop(parent)))
+            del listed[path]
 
     def publish(self, **marks: Any) -> None:
         self.marks.update(marks)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparedock.catalog import SPARES, Catalog, Table
 from sparedock.functions.rows import row_text, schema_of
-from sparedock.functions.sql import literal, matches, quoted
+from sparedock.functions.sql import literal, matches, one_of, quoted
 from sparedock.functions.suppliers import CODE_LENGTH, code_in
 from sparedock.operators.joins import union_all
+from sparedock.operators.slots import slots_from_map
 from sparedock.runtime.sizing import inline_table
 from sparedock.sinks.job_log import JobLog
-from sparedock.sinks.store import SPLIT_BYTES, Store, TableSpec
+from sparedock.sinks.store import Store, TableSpec
 
 # Every row says which run of which job last touched it, how, and which line it came from.
 ORIGIN = {
@@ -27,17 +28,21 @@ ORIGIN = {
 }
 ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORIGIN.items())
 
-# Lines and files that were set aside. An entry for a whole file has no line.
+# Lines and files that were set aside. An entry for a whole file has no line. The rows of a refused file
+# have its ``file_no``, which with the job and run is its place in load order.
 QUARANTINE = TableSpec(
     "quarantine",
     "job_id bigint, delivery string, file_path string, line_no bigint, table_name string, kind string, "
-    "reason string, line string",
+    "reason string, line string, run_no int, file_no bigint, cells map<string, string>",
 )
 
+# The kind of entry for a valid row of a refused file. Its ``cells`` are its converted values by column.
+HELD = "held"
+
 FILE_LOADS = TableSpec(
     "file_loads",
-    "job_id bigint, delivery string, file_path string, table_name string, outcome string, rejected bigint, "
-    "invalid bigint, rows_added bigint",
+    "job_id bigint, delivery string, file_path string, table_name string, outcome string, records bigint, "
+    "rejected bigint, invalid bigint, orphans bigint, rows_added bigint",
 )
 
 # Regular supplier numbers have a partition each. All other values share one, so that junk in the
@@ -75,10 +80,16 @@ def with_job_id(entries: DataFrame, job_id: int | None) -> DataFrame:
     return entries.selectExpr(f"CAST({literal(job_id)} AS bigint) AS job_id", "*")
 
 
+def held_rows(entries: DataFrame, catalog: Catalog) -> DataFrame:
+    """The quarantine entries for valid rows of the catalog's tables, with their values back in slots."""
+    held = entries.where(f"kind = {literal(HELD)} AND {one_of('table_name', catalog.names)}")
+    return held.selectExpr("*", *slots_from_map(catalog, "cells"))
+
+
 class Target(Store):
     """A catalogue under one root folder. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, root: str, catalog: Catalog = SPARES, split_bytes: int = SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, root: str, catalog: Catalog = SPARES, split_bytes: int | None = None):
         super().__init__(spark, root, split_bytes)
         self.catalog = catalog
         self.jobs = JobLog(spark, f"{self.root}/jobs")

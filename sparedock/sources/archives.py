@@ -1,7 +1,7 @@
 """Many 7z archives at once: choosing them, checking them and expanding them into lines.
 
 A frame of archives has ``archive_name`` and either the bytes in ``content`` or a ``path`` and its
-``size``. Python only decompresses; decoding and everything after it runs in the JVM.
+``size``. Python only decompresses, once; decoding, counting and everything after run in the JVM.
 """
 
 from __future__ import annotations
@@ -13,30 +13,21 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparedock.functions.encoding import DEFAULT_ENCODING
-from sparedock.functions.names import (
-    ARCHIVE_SUFFIX,
-    DATA_FILE_NAME,
-    archive_stem,
-    file_name,
-    has_archive_suffix,
-    is_logistics,
-)
+from sparedock.functions.names import ARCHIVE_SUFFIX, DATA_FILE_NAME, archive_stem, has_archive_suffix, is_logistics
 from sparedock.functions.sql import matches
-from sparedock.runtime.files import Folder, glob_escaped
-from sparedock.runtime.scratch import materialize_measured
-from sparedock.runtime.sizing import input_bytes, packed_task_count
+from sparedock.runtime.sizing import input_bytes, is_large, packed_task_count
 from sparedock.sources import sevenzip
-from sparedock.sources.records import decode_records
+from sparedock.sources.chunks import CHUNK_SCHEMA, Chunks, in_batches
+from sparedock.sources.listing import list_files, locate
+from sparedock.sources.records import decode_records, record_count
 from sparedock.sources.sevenzip import UnreadableArchive, members
 
 # Tasks receive these two modules with their work, so executors do not need the package installed.
@@ -47,17 +38,6 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_PATTERN = f"*{ARCHIVE_SUFFIX}"
 
-# An archive gives no rows until all of it has been verified. Up to this much of its content waits
-# in memory meanwhile; a larger archive is unpacked a second time.
-HELD_BYTES = 64 << 20
-BATCH_BYTES = 8 << 20
-
-# The file systems that tasks can open themselves, by Hadoop's name and by Arrow's.
-_ARROW_SCHEMES = {"file": "file", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3"}
-
-_CHUNKS = pa.schema(
-    {"delivery": "string", "file_path": "string", "records_before": "int64", "content": "binary", "error": "string"}
-)
 _REPORTS = pa.schema(
     {
         "archive_name": "string",
@@ -69,24 +49,14 @@ _REPORTS = pa.schema(
 )
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+def list_archives(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Every file directly in the folder, hidden and empty ones too, as a frame of archives.
 
     On file systems that only Hadoop knows, such as ``sftp``, Spark reads the bytes instead of the
-    tasks streaming them. That passes over hidden and empty files and limits an archive to 2 GB.
+    tasks streaming them. A hidden archive is then unreadable, and an archive is limited to 2 GB.
     """
-    root = Folder(spark, folder).qualified()
-    if root.partition(":")[0] not in _ARROW_SCHEMES:
-        files = spark.read.format("binaryFile").load(glob_escaped(root))
-        return files.selectExpr(f"{file_name('path')} AS archive_name", "content")
-    file_system, path = _locate(root)
-    files = [info for info in file_system.get_file_info(arrow_fs.FileSelector(path)) if info.is_file]
-    listing = {
-        "archive_name": pa.array((info.base_name for info in files), pa.string()),
-        "path": pa.array((f"{root}/{info.base_name}" for info in files), pa.string()),
-        "size": pa.array((info.size for info in files), pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
+    files = list_files(spark, [folder], ".*", recursive=False, path=work and f"{work}/archives")
+    return files.drop("delivery").withColumnRenamed("file_path", "archive_name")
 
 
 def select_for_sync(archives: DataFrame, pattern: str = DEFAULT_PATTERN, limit: int | None = None) -> DataFrame:
@@ -107,12 +77,17 @@ def select_for_single_load(archives: DataFrame) -> DataFrame:
     return archives.where(f"{has_archive_suffix(name)} AND {archive_stem(name)} <> '' AND NOT {is_logistics(name)}")
 
 
-def archive_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+def archive_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING, work: str | None = None) -> DataFrame:
     """The lines of the data files in the archives, by record number, with the archive's name as delivery.
 
-    An unreadable archive gives one row with its ``error`` and nothing else, even if parts are intact.
+    The archives are unpacked now, into the scratch folder ``work``. An unreadable one gives one row with
+    its ``error`` and nothing else, even if parts are intact.
     """
-    return decode_records(_unpacked(archives, encoding), encoding)
+    chunks = _unpacked(archives, work)
+    parts = chunks.placed(record_count(encoding))
+    if chunks.failed:
+        parts = parts.unionByName(chunks.failures(), allowMissingColumns=True)
+    return decode_records(parts, encoding)
 
 
 def unpack_archives(
@@ -122,46 +97,34 @@ def unpack_archives(
 
     Unreadable archives are logged, or in strict mode raise UnreadableArchive.
     """
-    chunks, seen = materialize_measured(
-        _unpacked(archives, encoding), "count(error) AS unreadable", "min(concat(delivery, ': ', error)) AS first"
-    )
-    if seen.get("unreadable"):
-        message = f"{seen['unreadable']} archives are unreadable. The first is {seen['first']}."
+    chunks = _unpacked(archives, None)
+    if chunks.failed:
+        message = f"{chunks.failed} archives are unreadable. The first is {chunks.first_failure}."
         if strict:
             raise UnreadableArchive(message)
         logger.warning(message)
-    unreadable = chunks.where("error IS NOT NULL").selectExpr("delivery AS archive_name", "error")
-    return decode_records(chunks.where("error IS NULL").drop("error"), encoding), unreadable
+    lines = decode_records(chunks.placed(record_count(encoding)), encoding)
+    return lines, chunks.failures().withColumnRenamed("delivery", "archive_name")
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Verify each archive and count its files, data files and bytes. The counts are null if it has an ``error``."""
-    return _dealt_out(archives, _task_count(archives)).mapInArrow(_inspect_batches, from_arrow_schema(_REPORTS))
+    return _dealt_out(archives).mapInArrow(_inspect_batches, from_arrow_schema(_REPORTS))
 
 
-def _unpacked(archives: DataFrame, encoding: str) -> DataFrame:
-    """One task has to decompress a whole archive, but the far costlier decoding and parsing is shared out by chunk."""
-    tasks, unpack = _task_count(archives), partial(_unpack_batches, encoding=encoding)
-    chunks = _dealt_out(archives, tasks).mapInArrow(unpack, from_arrow_schema(_CHUNKS))
-    return chunks.repartition(tasks, "delivery", "file_path", "records_before")
+def _unpacked(archives: DataFrame, work: str | None) -> Chunks:
+    return Chunks.write(_dealt_out(archives).mapInArrow(_unpack_batches, CHUNK_SCHEMA), work and f"{work}/unpacked")
 
 
-def _task_count(archives: DataFrame) -> int:
+def _dealt_out(archives: DataFrame) -> DataFrame:
+    """Paths are always shared out over the tasks, but bytes only if their scan has too few splits."""
     if "content" in archives.columns:
-        return packed_task_count(archives, input_bytes(archives))
-    return packed_task_count(archives, archives.selectExpr("coalesce(sum(size), 0)").first()[0])
-
-
-def _dealt_out(archives: DataFrame, tasks: int) -> DataFrame:
-    source = "content" if "content" in archives.columns else "path"
-    return archives.selectExpr("archive_name", source).repartition(tasks, "archive_name")
-
-
-def _locate(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
-    file_system, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}://{authority}/")
-    return file_system, root.rstrip("/") + path
+        sources, size = archives.selectExpr("archive_name", "content"), input_bytes(archives)
+        if is_large(archives):
+            return sources
+    else:
+        sources, size = archives.selectExpr("archive_name", "path"), archives.selectExpr("sum(size)").first()[0] or 0
+    return sources.repartition(packed_task_count(archives, size), "archive_name")
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
@@ -169,7 +132,7 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]
         for name, cell in zip(batch.column(0).to_pylist(), batch.column(1)):
             source = cell.as_py()
             if isinstance(source, str):
-                file_system, path = _locate(source)
+                file_system, path = locate(source)
                 with file_system.open_input_file(path) as archive:
                     yield name, archive
             else:
@@ -196,50 +159,25 @@ def _inspect(archive: BinaryIO) -> dict:
     return totals
 
 
-def _unpack_batches(batches: Iterable[pa.RecordBatch], encoding: str) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for name, archive in _opened(batches):
-        for chunk in verified_chunks(archive, encoding):
-            waiting.append({"delivery": name, **chunk})
-            size += len(chunk.get("content", b""))
-            if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(waiting, _CHUNKS)
-                waiting, size = [], 0
-    yield pa.RecordBatch.from_pylist(waiting, _CHUNKS)
+def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return in_batches({"delivery": name, **chunk} for name, archive in _opened(batches) for chunk in chunks_of(archive))
 
 
-def verified_chunks(archive: BinaryIO, encoding: str, held_bytes: int = HELD_BYTES) -> Iterator[dict]:
-    """The chunks of an archive's data files, or only its error. Of members with one path the last counts."""
-    held, size, last_member = [], 0, {}
+def chunks_of(archive: BinaryIO) -> Iterator[dict]:
+    """Each data file in runs of whole lines, as they are unpacked, and at the first damage an ``error``.
+
+    Of members with one path the last counts.
+    """
     try:
-        for member_no, chunk in _chunks(archive, encoding):
-            last_member[chunk["file_path"]] = member_no
-            size += len(chunk["content"])
-            if size <= held_bytes:
-                held.append((member_no, chunk))
+        for member in members(archive):
+            if member.replaced or not _is_data_file(member.path):
+                continue
+            number, rest = 0, b""
+            for piece in member.pieces:
+                if end := max(rest.rfind(b"\n"), rest.rfind(b"\r")) + 1:
+                    yield {"file_path": member.path, "chunk_no": number, "is_last": False, "content": rest[:end]}
+                    number += 1
+                rest = rest[end:] + piece
+            yield {"file_path": member.path, "chunk_no": number, "is_last": True, "content": rest}
     except UnreadableArchive as error:
         yield {"error": str(error)}
-        return
-    for member_no, chunk in held if size <= held_bytes else _chunks(archive, encoding):
-        if member_no == last_member[chunk["file_path"]]:
-            yield chunk
-
-
-def _chunks(archive: BinaryIO, encoding: str) -> Iterator[tuple[int, dict]]:
-    """Each data file in runs of whole lines, at least one, with the number of records before the run."""
-    for member_no, member in enumerate(members(archive)):
-        if not _is_data_file(member.path):
-            continue
-        records, rest = 0, b""
-        for piece in member.pieces:
-            end = max(rest.rfind(b"\n"), rest.rfind(b"\r")) + 1
-            if end:
-                yield member_no, {"file_path": member.path, "records_before": records, "content": rest[:end]}
-                records += _count_records(rest[:end], encoding)
-            rest = rest[end:] + piece
-        yield member_no, {"file_path": member.path, "records_before": records, "content": rest}
-
-
-def _count_records(content: bytes, encoding: str) -> int:
-    lines = content.decode(encoding, "replace").replace("\r", "\n").split("\n")
-    return sum(map(bool, map(str.strip, lines)))

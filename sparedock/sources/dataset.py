@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparedock.catalog import SPARES
 from sparedock.functions.rows import schema_of
-from sparedock.runtime.files import glob_escaped
+from sparedock.runtime.files import Folder, glob_escaped
 from sparedock.runtime.sizing import spread_lines
 from sparedock.sinks.job_log import UPDATE_SCHEMA
 
@@ -49,6 +49,9 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.path(name)).exists()
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(glob_escaped(self.path(name)))
 

@@ -40,36 +40,50 @@ def _split_lines(encoding: str) -> str:
     return f"transform(split({text}, {_LF}), line -> {finished_text('line', encoding)})"
 
 
+def _split_records(encoding: str) -> str:
+    return f"filter({_split_lines(encoding)}, line -> NOT {is_blank('line')})"
+
+
+def line_count(encoding: str) -> str:
+    """The number of lines in ``content`` that ends with a line end."""
+    return f"size({_split_lines(encoding)}) - 1"
+
+
+def record_count(encoding: str) -> str:
+    return f"size({_split_records(encoding)})"
+
+
 def decode_lines(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Replace each file's ``content`` by its physical lines, blank ones included, numbered from 1."""
-    kept = [column for column in files.columns if column != "content"]
-    split = files.selectExpr(*kept, computed_once(_lines=_split_lines(encoding)))
-    ended = "IF(element_at(_lines, -1) = '', slice(_lines, 1, size(_lines) - 1), _lines)"
-    lines = split.selectExpr(*kept, f"posexplode_outer({ended}) AS (place, line)")
-    return lines.selectExpr(*kept, "place + 1L AS line_no", "line")
+    split = files.selectExpr("*", computed_once(_lines=_split_lines(encoding)))
+    return _numbered(split, "IF(element_at(_lines, -1) = '', slice(_lines, 1, size(_lines) - 1), _lines)")
 
 
 def decode_records(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Replace each file's ``content`` by its non-blank lines, numbered from 1 in ``line_no``.
 
     Only CRLF, LF and CR end a line, and all padding stays. A file without records leaves one row
-    with a null line. Rows that hold part of a file say in ``records_before`` where they start.
+    with a null line. Rows that hold part of a file say in ``lines_before`` where they start.
     """
-    kept = [column for column in files.columns if column not in ("content", "records_before")]
-    start = "records_before + 1" if "records_before" in files.columns else "1L"
-    filled = f"filter({_split_lines(encoding)}, line -> NOT {is_blank('line')})"
-    lines = files.selectExpr(*kept, f"{start} AS start", f"posexplode_outer({filled}) AS (place, line)")
-    return lines.selectExpr(*kept, "start + place AS line_no", "line")
+    return _numbered(files, _split_records(encoding))
+
+
+def _numbered(files: DataFrame, lines: str) -> DataFrame:
+    kept = [column for column in files.columns if column not in ("content", "_lines", "lines_before")]
+    start = "lines_before + 1" if "lines_before" in files.columns else "1L"
+    exploded = files.selectExpr(*kept, f"{start} AS start", f"posexplode_outer({lines}) AS (place, line)")
+    return exploded.selectExpr(*kept, "start + place AS line_no", "line")
 
 
 def decode_files(files: DataFrame, encoding: str = DEFAULT_ENCODING, tables: Sequence[str] | None = None) -> DataFrame:
-    """The lines of a table of whole files (``delivery``, ``file_path``, ``content``), by record number.
+    """The records of a table of files or of their parts: ``delivery``, ``file_path`` and ``content``.
 
     Files that are not data files of the given tables, or of any table, are not decoded.
     """
-    wanted = data_files(files, tables).selectExpr("delivery", "file_path", "content")
+    place = [column for column in ("delivery", "file_path", "lines_before") if column in files.columns]
+    wanted = data_files(files, tables).selectExpr(*place, "content")
     if input_bytes(files) < PACKED_BYTES_PER_TASK * core_count(files):
-        wanted = wanted.repartition(core_count(files), "delivery", "file_path")
+        wanted = wanted.repartition(core_count(files), *place)
     return decode_records(wanted, encoding)
 
 

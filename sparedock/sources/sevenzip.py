@@ -30,9 +30,10 @@ class UnreadableArchive(Exception):
 
 
 class Member(NamedTuple):
-    """A file in an archive. Its ``pieces`` can be read until the next member is asked for."""
+    """A file, ``replaced`` if a later one has its path. Its ``pieces`` can be read until the next is asked for."""
 
     path: str
+    replaced: bool
     size: int
     pieces: Iterator[bytes]
 
@@ -102,8 +103,9 @@ def members(archive: BinaryIO) -> Iterator[Member]:
     files = _read_files(header) if header.has(FILES) else []
     contents = (content for block in blocks for content in _unpack(archive, block))
     _require(sum(stored for _, stored in files) == sum(len(b.members) for b in blocks), "the header is malformed")
-    for path, stored in files:
-        member = Member(path, *next(contents)) if stored else Member(path, 0, iter(()))
+    last = {path: place for place, (path, _) in enumerate(files)}
+    for place, (path, stored) in enumerate(files):
+        member = Member(path, place < last[path], *(next(contents) if stored else (0, iter(()))))
         yield member
         for _ in member.pieces:
             pass

@@ -13,7 +13,7 @@ from sparedock.plans.merges import append_new_keys, set_aside, stage_table
 from sparedock.runtime.parallel import run_together
 from sparedock.runtime.scratch import work_folder
 from sparedock.sinks.store import TableSpec, Version
-from sparedock.sinks.target import Target
+from sparedock.sinks.target import QUARANTINE, Target, spec_of
 from sparedock.sources.archives import archive_lines, select_for_sync
 from sparedock.sources.records import data_files
 from sparedock.streaming.publishing import start_publishing
@@ -36,8 +36,8 @@ def start_archive_ingest(
 
     def apply(batch: DataFrame, version: Version) -> None:
         with work_folder(target.spark) as work:
-            classified = options.classify(archive_lines(batch, options.encoding), catalog)
-            staged = Staged.write(classified, catalog, f"{work}/lines")
+            classified = options.classify(archive_lines(batch, options.encoding, work), catalog)
+            staged = Staged.write(classified, catalog, work)
             rows = staged.lines().where("status = 'valid'").selectExpr(
                 "delivery AS archive_name",
                 "file_path",
@@ -48,7 +48,8 @@ def start_archive_ingest(
             writes = [lambda: version.append(STAGED_ROWS, rows), lambda: set_aside(version, staged.problems(), None)]
             run_together(target.spark, writes)
 
-    return start_publishing(select_for_sync(archives), target, "archive_ingest", apply, interval)
+    tables = [STAGED_ROWS, QUARANTINE]
+    return start_publishing(select_for_sync(archives), target, "archive_ingest", tables, apply, interval)
 
 
 def start_inserting_new_keys(
@@ -67,4 +68,4 @@ def start_inserting_new_keys(
             append_new_keys(version, table, stage_table(batch, table, options, work), None)
 
     own_lines = data_files(lines, [table_name]).selectExpr(*PLACE, "line")
-    return start_publishing(own_lines, target, f"insert_{table_name}", apply, interval)
+    return start_publishing(own_lines, target, f"insert_{table_name}", [spec_of(table), QUARANTINE], apply, interval)

@@ -44,7 +44,7 @@ def start_reject_counts(
     def apply(batch: DataFrame, version: Version) -> None:
         fold_into(version, REJECT_COUNTS, batch, add_up)
 
-    return start_publishing(tallies, store, REJECT_COUNTS.name, apply, interval)
+    return start_publishing(tallies, store, REJECT_COUNTS.name, [REJECT_COUNTS], apply, interval)
 
 
 def read_reject_rates(store: Store) -> DataFrame:
@@ -57,7 +57,7 @@ def start_job_states(store: Store, updates: DataFrame, *, interval: str | None =
     def apply(batch: DataFrame, version: Version) -> None:
         fold_into(version, JOB_STATES, batch, merge_states)
 
-    return start_publishing(as_mergeable(updates), store, JOB_STATES.name, apply, interval)
+    return start_publishing(as_mergeable(updates), store, JOB_STATES.name, [JOB_STATES], apply, interval)
 
 
 def read_job_states(store: Store) -> DataFrame:

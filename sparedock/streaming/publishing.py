@@ -1,47 +1,93 @@
-"""Streams that write to a store exactly once."""
+"""Streams that write to a store exactly once, and that can run for a long time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sparedock.runtime.scratch import materialize, work_folder
+from sparedock.runtime.files import Folder
+from sparedock.runtime.scratch import materialize_measured, work_folder
 from sparedock.sinks.store import Store, TableSpec, Version
 
+# Once a table, or one of its partitions, has more than this many folders below this size, they are merged.
+MOST_SMALL_FOLDERS = 16
+SMALL_FOLDER_BYTES = 64 << 20
+
+
+class CheckpointReset(RuntimeError):
+    """A stream's saved progress is not the one under which its earlier batches were published."""
+
 
 def start_publishing(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Version], None], interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    tables: Sequence[TableSpec],
+    apply: Callable[[DataFrame, Version], None],
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Let ``apply`` change the store for every micro-batch, and publish each change with the batch's number.
+    """Let ``apply`` change the ``tables`` for every micro-batch, and publish each change with the batch's number.
 
     Spark saves the stream's progress in the store's folder and repeats the last batch after a stop.
-    The published number shows whether that batch went through. With an ``interval`` such as
-    ``"1 minute"`` the query runs until it is stopped; without one it ends when it has caught up.
+    The published number shows whether that batch went through. If the saved progress is lost the numbers
+    start anew and mean nothing, so the stream fails until ``forget_stream`` is called.
+
+    With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without one it ends when
+    it has caught up.
     """
-    mark = f"stream_{name}"
+    mark, checkpoint = _mark(name), Folder(store.spark, f"{store.root}/streams/{name}")
+    size_of = lru_cache(1 << 20)(lambda path: Folder(store.spark, path).size())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = store.open()
-        if version.marks.get(mark, -1) < batch_id:
+        version, query_id = store.open(), checkpoint.read_json("metadata")["id"]
+        last = version.marks.get(mark, {"query": query_id, "batch": -1})
+        if not isinstance(last, dict) or last["query"] != query_id:
+            raise CheckpointReset(f"The progress of {name!r} was reset. Call forget_stream to read all input anew.")
+        if last["batch"] < batch_id:
             apply(batch, version)
-            version.publish(**{mark: batch_id})
+            for table in tables:
+                merge_small_folders(version, table, size_of)
+            version.publish(**{mark: {"query": query_id, "batch": batch_id}})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/streams/{name}")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
     return writer.foreachBatch(publish).trigger(**trigger).start()
 
 
+def forget_stream(store: Store, name: str) -> None:
+    """Let a stream start over after its progress was reset. Whatever input is still there is taken in again."""
+    version = store.open()
+    version.marks.pop(_mark(name), None)
+    version.publish()
+
+
+def merge_small_folders(version: Version, table: TableSpec, size_of: Callable[[str], int]) -> None:
+    """Keep the number of a table's folders in proportion to its size, however many batches have written to it."""
+    by_partition = defaultdict(list)
+    for path, held in version.folders.get(table.name, {}).items():
+        by_partition[held[0] if held and len(held) == 1 else None].append(path)
+    crowded = (paths for paths in by_partition.values() if len(paths) > MOST_SMALL_FOLDERS)
+    small = ([path for path in paths if size_of(path) < SMALL_FOLDER_BYTES] for paths in crowded)
+    if merged := [path for paths in small if len(paths) > MOST_SMALL_FOLDERS for path in paths]:
+        version.rewrite(table, lambda rows: rows, merged)
+
+
 def fold_into(version: Version, table: TableSpec, partial: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Merge partial aggregates into a table of them, rewriting only the partitions that they touch.
 
     The table is the stream's whole state. Data may be arbitrarily late, so there is no watermark after
     which a state store could forget a group, and it would grow for ever in the executors.
     """
-    if not version.is_split(table):
-        version.rewrite(table, lambda stored: merge(stored.unionByName(partial)))
-        return
     with work_folder(version.store.spark) as work:
-        reduced = materialize(merge(partial), f"{work}/batch")
-        version.rewrite(table, lambda stored: merge(stored.unionByName(reduced)), version.partitions_in(table, reduced))
+        reduced, seen = materialize_measured(merge(partial), f"{table.partitions} AS touched", path=f"{work}/batch")
+        if seen["touched"]:
+            touched = version.paths(table, seen["touched"])
+            version.rewrite(table, lambda stored: merge(stored.unionByName(reduced)), touched)
+
+
+def _mark(name: str) -> str:
+    return f"stream_{name}"

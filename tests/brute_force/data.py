@@ -42,7 +42,7 @@ class Record:
 
 
 class File:
-    def __init__(self, delivery, path, lines, delimited=False):
+    def __init__(self, delivery, path, lines, delimited=False, parse=rules.parse_fixed):
         """``lines`` are (line_no, line, received_at)."""
         self.delivery, self.path, self.table = delivery, path, rules.table_of(path)
         self.order = (rules.name_of(path), delivery, path)
@@ -52,7 +52,7 @@ class File:
         self.records = [Record(self, line_no, n, line, at) for n, (line_no, line, at) in enumerate(filled, 1)]
         addresses = set()
         for record in self.records if self.known else ():
-            record.text = (rules.parse_delimited if delimited else rules.parse_fixed)(self.table, record.line)
+            record.text = (rules.parse_delimited if delimited else parse)(self.table, record.line)
             if record.text is None:
                 continue
             converted = {name: rules.convert(self.table, name, value) for name, value in record.text.items()}

@@ -4,6 +4,8 @@ import re
 from collections import Counter, defaultdict
 
 from tests.brute_force import rules
+from tests.brute_force.data import File
+from tests.brute_force.loads import Catalogue
 from tests.brute_force.rules import COLUMNS, FORMS, KEYS, clean, digits, escape, full_name, key_text, owns
 
 
@@ -102,16 +104,16 @@ def _sliced(data, table, slices, length):
             yield *record.place, table, name, raw.strip() if (table, name) == ("t042", "lkz") else clean(raw)
 
 
-def parse_position_map(data):
+def _offset_layouts(data):
     for table, entries, length in _sheet(data):
         cells = ((e["db_column_name"], e["pos_0based_start"], e["field_length"]) for e in entries)
         slices = {
             n: (int(start), int(size)) for n, start, size in cells if n and digits(start) and digits(size) and int(size)
         }
-        yield from _sliced(data, table, slices, max([length, *map(sum, slices.values())]))
+        yield table, slices, max([length, *map(sum, slices.values())])
 
 
-def parse_fitted_layout(data):
+def _fitted_layouts(data):
     integers = {"smallint": 5, "int2": 5, "integer": 9, "int": 9, "int4": 9, "bigint": 18, "int8": 18}
     sized = r"(?:varchar|char|numeric)\((\d+)\)|(?:numeric|decimal)\((\d+) *, *\d+\)"
     for table, entries, length in _sheet(data):
@@ -126,7 +128,54 @@ def parse_fitted_layout(data):
             widths[elastic[0]] += length - sum(widths)
         if sum(widths) == length and min(widths) > 0:
             slices = {e["db_column_name"]: (sum(widths[:place]), widths[place]) for place, e in enumerate(entries)}
-            yield from _sliced(data, table, slices, length)
+            yield table, slices, length
+
+
+def parse_position_map(data):
+    return [row for layout in _offset_layouts(data) for row in _sliced(data, *layout)]
+
+
+def parse_fitted_layout(data):
+    return [row for layout in _fitted_layouts(data) for row in _sliced(data, *layout)]
+
+
+def _schema_widths(data):
+    """The fields of the tables whose types all give a width."""
+    fixed, skipped = {"smallint": 5, "integer": 9, "bigint": 18}, ["refnr", "ersatznr", "artnr_raw", "reserviert"]
+    definitions = grouped(sorted(data.table("catalog_columns"), key=lambda c: c["ordinal"]), lambda c: c["table_name"])
+    for table, columns in definitions.items():
+        widths = [
+            (name, {**fixed, "varchar": c["char_max_len"], "numeric": c["numeric_precision"] or 10}.get(c["data_type"]))
+            for c in columns
+            if (name := c["column_name"]) not in skipped + ["lkz", "exclude"] * (table == "t204")
+            and "_dlnr_" not in name
+            and c["data_type"] != "tsvector"
+        ]
+        if all(width for _, width in widths):
+            yield table, widths
+
+
+def load_by_layout_sheet(data):
+    """The column definitions are taken to agree with the built-in ones in all but widths."""
+    schemas = dict(_schema_widths(data))
+    sheet = {table: layout for table, *layout in (*_fitted_layouts(data), *_offset_layouts(data)) if layout[0]}
+
+    def parsed(table, line):
+        if table in sheet:
+            slices, length = sheet[table]
+            raw = len(line) >= length and {name: line[at : at + width] for name, (at, width) in slices.items()}
+        elif table == "t030" or (table, len(line)) in (("t203", 71), ("t204", 61), ("t209", 48)):
+            return rules.parse_fixed(table, line)
+        else:
+            raw = len(line) == sum(width for _, width in schemas[table]) and rules.cut(line, schemas[table])
+        try:
+            return rules.from_fields(table, raw) if raw else None
+        except KeyError:
+            return None
+
+    files = (file for files in data.planned.values() for file in files if file.table in schemas)
+    reread = (File(f.delivery, f.path, [(r.line_no, r.line, None) for r in f.records], parse=parsed) for f in files)
+    return Catalogue().load_all(reread).texts()
 
 
 def parse_variable_descriptions(data):

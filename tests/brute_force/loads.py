@@ -146,6 +146,46 @@ def resume_full_refresh(data):
     return [(supplier_id, table, run, rows) for (supplier_id, run, table), rows in counts.items()]
 
 
+def load_with_foreign_keys(data):
+    catalogue, articles = Catalogue(), set()
+    for file in (file for files in data.planned.values() for file in files):
+        named = [(record.row.get("artnr"), record.row.get("dlnr")) for record in file.valid]
+        orphans = sum(article not in articles for article in named) if "key" in COLUMNS[file.table] else 0
+        outcome, rows = catalogue.load(file)
+        if outcome == "loaded" and orphans:
+            outcome, rows = "orphans", 0
+        if outcome == "loaded" and file.table == "t200":
+            articles.update(named)
+        yield file.delivery, file.path, file.table, outcome, orphans, rows
+
+
+def replay_quarantine(data):
+    catalogue = Catalogue()
+    refused = [file for files in data.planned.values() for file in files if catalogue.load(file)[0] != "loaded"]
+    texts = {record.key: row_text(table, row) for table, row, record in catalogue.entries()}
+    for record in (record for file in refused for record in file.rows):
+        text = None if record.violations else row_text(record.table, record.row)
+        if record.violations:
+            action = "invalid"
+        elif not KEYS[record.table] or record.key not in texts:
+            action, texts[record.key] = "inserted", text
+        else:
+            action = "duplicate" if texts[record.key] == text else "conflict"
+        yield *record.place, record.table, action, text
+
+
+def article_history(data):
+    states = defaultdict(dict)
+    for record in data.rows("t200", valid=True):
+        values = tuple(record.row[name] for name in ("beznr", "size", "price", "lflag"))
+        states[record.row["dlnr"], record.row["artnr"]][record.received_at] = values
+    for article, by_time in states.items():
+        times = sorted(by_time)
+        starts = [time for before, time in zip([None, *times], times) if by_time.get(before) != by_time[time]]
+        for number, (start, end) in enumerate(zip(starts, [*starts[1:], None]), 1):
+            yield *article, number, *by_time[start], start, end
+
+
 def preflight_supplier_loads(data):
     for supplier_id, files in data.planned.items():
         catalogue, rows, bad = Catalogue(data.stored if files else None, [supplier_id]), 0, None

@@ -119,8 +119,13 @@ def parse_fixed(table, line):
     raw = cut(line, fitting[0])
     if table == "t232":
         raw["dokumentenart"] = raw["docnr"][:3]
-    values = {name: (value.strip() or None) if table == "t030" else clean(value) for name, value in raw.items()}
-    if table == "t042":
+    return from_fields(table, raw, blank_is_null=table == "t030")
+
+
+def from_fields(table, raw, blank_is_null=False):
+    """Cleaned values from a line's fields. Raises KeyError if a part of the derived key is not among them."""
+    values = {name: (value.strip() or None) if blank_is_null else clean(value) for name, value in raw.items()}
+    if table == "t042" and "lkz" in values:
         values["lkz"] = values["lkz"].strip()
     values["refnr"], values["ersatznr"] = values.get("refnr_raw"), values.get("ersatznr_raw")
     recipes = {

@@ -6,6 +6,7 @@ import pytest
 from sparedock.operators import joins
 from sparedock.runtime import sizing
 from sparedock.runtime.session import get_session
+from sparedock.sinks import store
 from tests.brute_force.data import Data
 from tests.odd_dataset import write_odd_dataset
 
@@ -37,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,12 +53,20 @@ def data(request, spark, tmp_path_factory):
     return Data(spark, request.getfixturevalue("data_root") / request.param)
 
 
+@pytest.fixture(scope="session")
+def given(spark, data_root):
+    """The smallest given data set together with its brute-force reading."""
+    return Data(spark, data_root / "sf0.001")
+
+
 @pytest.fixture
 def as_large(monkeypatch, configure):
-    """Take the paths for large input: no spreading, staging by table, and no broadcasts but the bounded ones."""
+    """Take the paths for large input: no spreading, folders per table and supplier, and no optional broadcasts."""
     monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
     monkeypatch.setattr(sizing, "LARGE_BYTES_PER_CORE", 0)
     monkeypatch.setattr(joins, "BROADCAST_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(store, "SPLIT_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

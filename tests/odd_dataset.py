@@ -236,6 +236,8 @@ def _position_map():
         ("t110", "1", "modnr", "integer", "17", "", ""),
         ("t110", "2", "hernr", "integer", "17", "", ""),
         ("t320", "1", "day", "date", "8", "", ""),
+        ("t001", "1", "dlnr", "varchar(5,2)", "5", "", ""),
+        ("t040", "1", "dlnr", "decimal(5)", "5", "", ""),
         (None, None, None, None, None, None, None),
     ]
     return [(row_no, *row) for row_no, row in enumerate(cells, 1)]

@@ -1,5 +1,6 @@
 """Loads from real folders and archives: what they write, set aside and record. All deliveries are made up."""
 
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -7,17 +8,22 @@ import pytest
 from sparedock import (
     SPARES,
     InputRefused,
+    LayoutSheet,
     LoadOptions,
     Mode,
     Target,
+    catalog_from_definitions,
+    catalog_from_toml,
     load_archive,
     load_folders,
     load_supplier,
     preview_sync,
+    replay_quarantine,
     sync_archives,
 )
 from sparedock.operators.job_reports import newest_jobs
-from tests.builders import assert_same_rows, encoded, line, write_files
+from sparedock.sources.dataset import SCHEMAS
+from tests.builders import assert_same_rows, encoded, frame, line, write_files
 from tests.java_archives import write_archive
 
 FLAWED_DELIVERY = {
@@ -54,6 +60,9 @@ def test_a_reload_sets_aside_what_is_wrong_and_accounts_for_everything(target, t
         target.quarantine().select("file_path", "line_no", "kind", "reason"),
         [
             ("200.0001", 3, "rejected", "wrong_length"),
+            ("200.0002", 1, "held", "invalid"),
+            ("late/200.0003", 1, "held", "key_conflict"),
+            ("late/200.0003", 2, "held", "key_conflict"),
             ("200.0002", 2, "invalid", "not_a_number in price"),
             ("200.0002", None, "refused_file", "invalid"),
             ("late/200.0003", None, "refused_file", "key_conflict"),
@@ -98,6 +107,89 @@ def test_delimiter_encoding_and_null_policy_are_options(target, tmp_path):
     assert_same_rows(target.read("t200"), [("Ä 😀", "", "0042", "a|b", 1, 2, Decimal("3.46"), "", None)])
 
 
+def test_a_replay_rescues_good_rows_and_a_second_one_inserts_nothing(target, tmp_path):
+    late = [line("t200", artnr="00A-1"), line("t200", artnr="00A-1", size=2), line("t200", artnr="E", size=2)]
+    searchable = LoadOptions(searchable=True)
+    load_supplier(target, write_files(tmp_path / "42", {**FLAWED_DELIVERY, "200.0004": late}), options=searchable)
+    assert not replay_quarantine(target, job_id=7)[1].collect()
+
+    job, report = replay_quarantine(target, options=searchable)
+    actions = [row.action for row in report.orderBy("file_path", "line_no").collect()]
+    assert actions == ["inserted", "invalid", "duplicate", "conflict", "conflict", "duplicate", "inserted"]
+    assert (job.progress["tables"], article_numbers(target)) == ({"t200": 2}, ["00A-1", "B", "C", "E"])
+    left = [("200.0002", 2, "invalid"), ("200.0004", 2, "held"), ("200.0004", 3, "held")]
+    assert replay_quarantine(target)[0].progress["total_rows"] == 0
+    assert_same_rows(target.quarantine().where("file_no IS NOT NULL").select("file_path", "line_no", "kind"), left)
+    assert target.quarantine().where("kind = 'rejected'").count() == 1
+
+
+@pytest.mark.parametrize("mode", [Mode.APPEND, Mode.TOP_UP])
+def test_foreign_keys_refuse_orphans_through_every_generation(spark, tmp_path, mode):
+    catalog = catalog_from_toml(
+        """
+        t100 = { columns = ["maker integer"], key = ["maker"] }
+        t110 = { columns = ["model integer", "maker integer"], key = ["model"], parents = { t100 = ["maker"] } }
+        t120 = { columns = ["vehicle integer", "model integer"], parents = { t110 = ["model"] } }
+        """
+    )
+    target, options = Target(spark, str(tmp_path / "target"), catalog), LoadOptions(delimiter=";", foreign_keys=True)
+    unchecked = write_files(tmp_path / "old", {"100.0001": ["1"], "110.0001": ["90;9"]})
+    load_folders(target, [unchecked], Mode.APPEND, options=LoadOptions(delimiter=";", strict=True))
+    files = {
+        "100.0001": ["2"],
+        "110.0001": ["10;1", "20;02", "30;"],
+        "110.0002": ["40;2", "50;3", "60;3"],
+        "120.0001": ["7;10", "8;90"],
+        "120.0002": ["9;40"],
+    }
+    job = load_folders(target, [write_files(tmp_path / "new", files)], mode, options=options)
+    outcomes = target.file_loads().where(f"job_id = {job.id} AND outcome <> 'loaded'")
+    assert_same_rows(outcomes.select("file_path", "outcome", "orphans"), [("110.0002", "orphans", 2), ("120.0002", "orphans", 1)])
+    assert job.progress["tables"] == {"t100": 1, "t110": 3, "t120": 2}
+
+
+def test_dates_times_flags_and_unrestricted_numbers_are_converted_or_refuse_their_file(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
+    catalog = catalog_from_toml('t500.columns = ["day date", "at timestamp", "on boolean", "x real", "amount numeric"]')
+    good = ["2024-02-29;2025-10-26 01:30:00.5;oFF;1.5e2;0.123456789012345678000", ";2025-10-26T02:30:00+02:00; Y ;;"]
+    bad = {
+        "nonsense;;;;": "not_a_date in day",
+        "2025-02-30;;;;": "not_a_date in day",
+        "2025-02-01 or so;;;;": "not_a_date in day",
+        ";soon;;;": "not_a_timestamp in at",
+        ";;maybe;;": "not_a_boolean in on",
+        ";;;NaN;": "not_a_number in x",
+        ";;;1e99;": "out_of_range in x",
+        ";;;;0.1234567890123456789": "out_of_range in amount",
+    }
+    files = {"500.0000": good, **{f"500.{number:04}": [text] for number, text in enumerate(bad, 1)}}
+    target = Target(spark, str(tmp_path / "target"), catalog)
+    load_folders(target, [write_files(tmp_path / "7", files)], Mode.APPEND, options=LoadOptions(delimiter=";"))
+    first = date(2024, 2, 29), datetime(2025, 10, 26, 1, 30, 0, 500_000, UTC), False, 150.0, Decimal("0.123456789012345678")
+    stored = [tuple(row.values()) for row in target.read("t500").toArrow().to_pylist()]
+    assert_same_rows(stored, [first, (None, datetime(2025, 10, 26, 0, 30, tzinfo=UTC), True, None, None)])
+    assert_same_rows(target.quarantine().where("kind = 'invalid'").select("line", "reason"), bad.items())
+
+
+@pytest.mark.parametrize("declaration", ["jsonb", "numeric(50,2)"])
+def test_a_type_that_cannot_be_checked_refuses_the_load(spark, tmp_path, declaration):
+    target = Target(spark, str(tmp_path / "target"), catalog_from_toml(f't500.columns = ["odd {declaration}"]'))
+    with pytest.raises(InputRefused, match="t500.odd"):
+        load_folders(target, [write_files(tmp_path / "7", {})], Mode.APPEND, options=LoadOptions(delimiter=";"))
+
+
+@pytest.mark.parametrize(("start", "use_sheet", "code"), [("1", True, "bcd"), ("2", True, "cd"), ("2", False, "abc")])
+def test_an_offset_in_the_layout_sheet_decides_the_loaded_value(spark, tmp_path, start, use_sheet, code):
+    definitions = [("t500", 1, "code", "varchar", 3), ("t500", 2, "rest", "varchar", 2), ("t501", 1, "day", "date", None)]
+    columns = frame(spark, [(*column, None, None, True) for column in definitions], SCHEMAS["catalog_columns"])
+    cells = [(1, "t500", "1", "code", "", "", start, "3"), (2, "t501", "1", "day", "", "", "0", "10")]
+    sheet = LayoutSheet(frame(spark, cells, SCHEMAS["position_map"]))
+    target = Target(spark, str(tmp_path / "target"), catalog_from_definitions(columns, sheet, use_sheet=use_sheet))
+    job = load_supplier(target, write_files(tmp_path / "7", {"500.0001": ["abcd "], "501.0001": ["2025-03-01"]}))
+    assert (target.read("t500").first().code, target.read("t501").count()) == (code, 0)
+    assert job.errors[0]["table_name"] == "t501" and "no fixed width" in job.errors[0]["message"]
+
+
 def test_a_sync_replaces_everything_and_reports_unreadable_archives(spark, target, tmp_path):
     load_supplier(target, write_files(tmp_path / "7", {"001.0001": [line("t001")]}))
     archives = {"a.7z": archive_of(spark, "A"), "cut.7z": archive_of(spark, "B")[:-5], ".c.7z": archive_of(spark, "C")}

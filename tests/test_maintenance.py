@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from sparedock import (
@@ -19,7 +20,7 @@ from sparedock.functions.rows import schema_of
 from sparedock.plans.folders import load_supplier_lines
 from sparedock.sinks.store import ConcurrentChange
 from sparedock.sinks.target import spec_of
-from tests.builders import LINES_SCHEMA, NOON, assert_same_rows, frame, line, lines_frame
+from tests.builders import LINES_SCHEMA, NOON, arrow_table, assert_same_rows, frame, line, lines_frame
 
 SUPPLIERS = ["0007", "0042", " 0042", "42", "AB", "a/../b"]
 
@@ -41,7 +42,7 @@ def target(spark, tmp_path):
 
 
 def folders(target, table="t200"):
-    return {partition: path for path, partition in target.open().folders[table].items()}
+    return {partition: path for path, (partition,) in target.open().folders[table].items()}
 
 
 def changed_partitions(before, after):
@@ -59,6 +60,35 @@ def test_a_purge_touches_only_the_suppliers_partition(target, supplier_id, gone,
     assert_same_rows(target.read("t200").select("dlnr"), [(dlnr,) for dlnr in SUPPLIERS if dlnr not in gone])
 
 
+def test_small_writes_of_other_suppliers_are_not_even_read(spark, tmp_path):
+    target = Target(spark, str(tmp_path / "target"), SPARES.only("t200"))
+    for number in (1, 2, 3):
+        lines = lines_frame(spark, {(str(number), "200.0001"): [line("t200", dlnr=number)]})
+        load_supplier_lines(target, str(number), lines)
+    before = folders(target)
+    assert target.open().paths(spec_of(SPARES["t200"]), ["0001"]) == [before.pop("0001")]
+    purge_supplier(target, "1")
+    assert folders(target) == before
+
+
+@pytest.mark.parametrize(("change", "rows_left"), [(purge_supplier, 3), (make_searchable, 5)])
+def test_only_the_suppliers_files_of_an_adopted_table_are_replaced(spark, tmp_path, change, rows_left):
+    (adopted := tmp_path / "größe [1] 50%+").mkdir()
+    for name, suppliers in {"own": ["0001"], "shared": ["0001", "0002"], "others": ["0002", None]}.items():
+        rows = [{"artnr": name, "dlnr": dlnr} for dlnr in suppliers]
+        pq.write_table(arrow_table(rows, schema_of(SPARES["t200"])), adopted / f"{name}.parquet")
+    target = Target(spark, str(tmp_path / "target"), SPARES.only("t200")).adopt({"t200": str(adopted)})
+    change(target, "1")
+    assert [path for path in target.open().folders["t200"] if "/target/" not in path] == [f"file:{adopted}/others.parquet"]
+    assert (target.read("t200").count(), len(list(adopted.iterdir()))) == (rows_left, 3)
+
+
+def test_a_table_with_columns_in_its_folder_names_cannot_be_adopted(target, tmp_path):
+    (tmp_path / "hive" / "dlnr=0001").mkdir(parents=True)
+    with pytest.raises(ValueError, match="names of its folders"):
+        target.adopt({"t200": str(tmp_path / "hive")})
+
+
 def test_a_large_reload_leaves_the_files_of_other_suppliers_alone(spark, target, as_large):
     before = folders(target)
     files = {("0042", "200.0001"): [line("t200", artnr="NEW")], ("0042", "040.0001"): [line("t040"), line("t040")]}

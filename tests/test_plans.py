@@ -6,9 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from sparedock import SPARES, LoadOptions
+from sparedock.operators.file_outcomes import NumberedFiles, first_holders
+from sparedock.operators.integrity import all_stored_keys
 from sparedock.operators.joins import skew_safe_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.search import look_up
+from sparedock.operators.staging import Staged
 from sparedock.queries import catalogue, discovery, parsing, quality
 from sparedock.runtime.scratch import scratch_root
 from sparedock.sources.dataset import Dataset
@@ -55,6 +58,20 @@ def test_filters_and_column_choices_reach_the_scan(spark, folder, plan):
     assert "EqualTo(token,a12)" in plan(look_up(catalogue.build_search_index(spark, folder), " 0A-1.2"))
 
 
+def test_the_file_check_shuffles_keys_once_and_never_sorts_them(spark, data_root, plan):
+    data = Dataset(spark, str(data_root / "sf0.001"))
+    staged = Staged.write(LoadOptions().classify(data.lines(), SPARES), SPARES)
+    files = NumberedFiles.of(staged)
+    text = plan(files.outcomes(first_holders(files.number(staged.keyed_lines()), all_stored_keys(data.stored(), SPARES))))
+    assert re.search(r"HashAggregate\(keys=\[row_key.*partial_min\(file_no", text) and "Sort" not in text
+    assert len(re.findall(r"Exchange hashpartitioning\(.*(row|repeat)_key", text)) == 1
+
+
+def test_contested_keys_take_two_shuffles(spark, folder, plan):
+    text = plan(quality.primary_key_violations(spark, folder))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*row_key", text)) == 2 and "Join" not in text
+
+
 def test_samples_are_cut_down_before_the_shuffle(spark, folder, plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(discovery.sample_records(spark, folder)))
 

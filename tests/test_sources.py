@@ -2,6 +2,7 @@
 
 import io
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,13 +10,7 @@ import pytest
 from sparedock.functions.encoding import code_page
 from sparedock.operators.inventory import UnknownTable, list_data_files, route_tables
 from sparedock.sources import sevenzip
-from sparedock.sources.archives import (
-    inspect_archives,
-    list_archives,
-    select_for_sync,
-    unpack_archives,
-    verified_chunks,
-)
+from sparedock.sources.archives import chunks_of, inspect_archives, list_archives, select_for_sync, unpack_archives
 from sparedock.sources.folders import folder_lines
 from sparedock.sources.records import decode_lines, decode_records
 from tests.brute_force.rules import decode
@@ -59,12 +54,30 @@ def test_data_files_are_found_at_any_depth_of_a_folder_tree(spark, tmp_path):
     assert_same_rows(found, [(delivery, *file) for delivery in ("0007", "0007 (2)") for file in expected])
 
 
-def test_a_large_file_keeps_its_line_numbers_across_splits(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "3000"})
-    large = [f"line {number} €" if number % 7 else "" for number in range(3000)]
-    folder = write_files(tmp_path / "0007", {"400.0001": large, "200.0001": ["small"]})
-    expected = [("0007", "400.0001", number, text) for number, text in enumerate(large, 1)]
-    assert_same_rows(folder_lines(spark, [folder], whole_file_bytes=100), [*expected, ("0007", "200.0001", 1, "small")])
+@pytest.mark.parametrize("file_system", ["local", "only_hadoop"])
+def test_hidden_folders_and_empty_files_are_read(spark, tmp_path, file_system):
+    files = {"200.0001": ["a"], "_late/200.0002": ["b"], ".x/_y=1/200.0003": b"\xef\xbb\xbfc", "_new/200.0000": b""}
+    folder = write_files(tmp_path / "_x", files)
+    if file_system == "only_hadoop":
+        spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tree.link./in", f"file://{tmp_path}")
+        folder = "viewfs://tree/in/_x"
+    expected = zip(files, [1, 1, 1, None], ["a", "b", "ï»¿c", None])
+    assert_same_rows(folder_lines(spark, [folder]), [("_x", *line) for line in expected])
+
+
+@pytest.mark.parametrize("range_bytes", [7, 5000, 1 << 20])
+def test_a_file_gives_the_same_lines_however_many_ranges_it_takes(spark, tmp_path, range_bytes):
+    pick = random.Random(3).choice
+    texts = [pick([b"", b"%d \x80" % number]) + pick([b"\r\n", b"\n", b"\r"]) for number in range(1500)]
+    content = b"\xef\xbb\xbf" + b"".join(texts) + b"x" * 9000 + b"\r\n\xef\xbb\xbflast\r"
+    lines = folder_lines(spark, [write_files(tmp_path / "7", {"400.0001": content})], range_bytes=range_bytes)
+    expected = re.split("\r\n|\n|\r", content.decode("cp1252"))[:-1]
+    assert_same_rows(lines.select("line_no", "line"), enumerate(expected, 1))
+
+
+def test_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        folder_lines(spark, [str(tmp_path / "gone")])
 
 
 def test_routing_passes_on_known_tables_and_strict_mode_fails_on_others(spark):
@@ -104,12 +117,27 @@ def test_records_are_numbered_across_the_chunks_of_a_large_member(spark):
     pick = random.Random(2).choice
     content = b"".join(pick([b"%d" % n * 20, b"", b" \xa0"]) + pick([b"\r\n", b"\n", b"\r"]) for n in range(90_000))
     archive = write_archive(spark, [("400.0001", b"replaced by the next member"), ("400.0001", content)], "COPY")
-    held, unpacked_twice = (list(verified_chunks(io.BytesIO(archive), "cp1252", limit)) for limit in (1 << 30, 10))
-    assert len(held) > 2 and held == unpacked_twice
+    assert len(list(chunks_of(io.BytesIO(archive)))) > 2
     lines, _ = unpack_archives(frame(spark, [("a.7z", archive)], "archive_name string, content binary"))
     assert_same_rows(lines.select("line_no", "line"), enumerate(decode(content), 1))
 
 
+def test_an_archive_is_unpacked_once_and_a_damaged_last_member_voids_it_all(spark):
+    class Counting(io.BytesIO):
+        bytes_read = 0
+
+        def read(self, size):
+            self.bytes_read += size
+            return super().read(size)
+
+    whole = write_archive(spark, [("200.0001", b"intact\n" * 400_000), ("400.0001", b"the last member")], "COPY")
+    damaged = Counting(whole.replace(b"the last", b"the lost"))
+    *chunks, verdict = chunks_of(damaged)
+    assert len(chunks) > 2 and "checksum" in verdict["error"] and damaged.bytes_read <= len(whole)
+    lines, unreadable = unpack_archives(frame(spark, [("a.7z", damaged.getvalue())], "archive_name string, content binary"))
+    assert (lines.count(), unreadable.count()) == (0, 1)
+
+
 def test_unreadable_archives_in_a_folder_are_reported_or_fail_strict_mode(spark, tmp_path):
     good = write_archive(spark, [("200.0001", b"text"), ("notes.txt", b"12")])
     archives = list_archives(
