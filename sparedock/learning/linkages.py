@@ -1,12 +1,13 @@
 """Suggesting the vehicle linkages that a supplier has probably left out.
 
-An article's *peers* are articles that cite the same makers' numbers, or that are in the same product
-group and fit the same vehicles. Peers are never paired up. As in MinHash collaborative filtering
-(Das et al., 2007), each article joins a fixed number of cohorts, each named after one of its numbers
-or vehicles, and a cohort votes with the share of its members that fit a vehicle.
-
-How far to trust a vote is learned from the catalogue itself: for every strength of evidence, the
-share of the cases in which the linkage exists. An article's own linkages never count as its evidence.
+Within its product group an article joins a *cohort* for every maker's number that it cites, which votes for
+its members' vehicles. It also joins two for every vehicle that it fits, which vote for the vehicles that come
+just before and just after that one in their members' lists.
+
+How far to trust a vote is learned from the counts alone: for every strength, the share of the cases in
+which the linkage exists. Only trusted votes are passed on to a cohort's members. Since those are mostly
+right, their number stays in proportion to the linkages, and even a huge cohort is never paired up.
+An article's own linkages never count as its evidence.
 """
 
 from __future__ import annotations
@@ -19,77 +20,95 @@ from sparedock.operators.ordering import aggregate
 from sparedock.operators.search import ARTICLE, with_token
 from sparedock.runtime.scratch import materialize
 
-# The cohorts of each kind that an article joins.
-_COHORTS = 4
+_COHORT = ("genartnr", "kind", "anchor")
+_NUMBER, _BEFORE, _AFTER = range(3)
+
+# A confidence counts as if there had been this many further cases without the linkage.
+_DOUBT = 2
 
-# A cohort votes for the vehicles that at least this share of its other members fit. That keeps the
-# number of votes within a constant factor of the number of linkages.
-_MIN_SHARE = 0.4
+# The grades of an article's combined evidence for a vehicle. There are at most 4 * 3 * 11.
+_GRADES = {"by_number": "least(number_votes, 3)", "by_vehicle": "least(vehicle_votes, 2)", "best": "floor(trust * 10)"}
 
 
 def suggest_linkages(linkages: DataFrame, references: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """Absent linkages with their ``confidence`` and the evidence for them.
 
-    ``number_share`` and ``vehicle_share`` are the shares of peers of either kind that fit the vehicle,
-    averaged over the article's cohorts, and ``peers`` is the most that do so in any one cohort.
+    ``number_votes`` and ``vehicle_votes`` count the article's cohorts of either kind with a trusted vote for
+    the vehicle, and ``peers`` is the most articles that fit it in any one of them.
     """
-    links = materialize(vehicle_links(linkages))
-    evidence = materialize(_evidence(links, materialize(_cohorts(links, references))))
-    strength = ["number_level", "vehicle_level", "peer_level"]
-    graded = evidence.selectExpr(
-        "*",
-        "ceil(number_share * 4) AS number_level",
-        "ceil(vehicle_share * 6) AS vehicle_level",
-        "least(peers, 3) AS peer_level",
-    )
-    learned = aggregate(graded, strength, "count_if(linked) / (count(*) + 2) AS confidence")
-    # The levels allow for at most 5 * 7 * 4 strengths.
+    if not 0 < min_confidence <= 1:
+        raise ValueError("The least confidence must be above 0 and at most 1.")
+    links = materialize(_with_neighbours(vehicle_links(linkages)))
+    citations = materialize(_citations(links, references))
+    steps = links.selectExpr(
+        *OFFER, "CAST(vehicle AS bigint) AS anchor", f"stack(2, {_BEFORE}, before, {_AFTER}, after) AS (kind, next)"
+    ).withColumnRenamed("next", "vehicle")
+    members = citations.unionByName(steps.drop("vehicle"))
+    cited_fits = skew_safe_join(links.drop("before", "after"), citations, OFFER)
+    fits = cited_fits.unionByName(steps.where("vehicle IS NOT NULL"))
+    evidence = materialize(_evidence(links, members, _trusted_votes(members, fits, min_confidence)))
+
+    # Votes that agree are worth more than each alone, which is learned the same way.
+    graded = evidence.selectExpr("*", *(f"{grade} AS {name}" for name, grade in _GRADES.items()))
+    learned = aggregate(graded, list(_GRADES), f"count_if(linked) / (count(*) + {_DOUBT}) AS confidence")
     trusted = learned.where(f"confidence >= {min_confidence}").hint("broadcast")
-    suggestions = graded.where("NOT linked").join(trusted, strength)
-    return suggestions.selectExpr(
-        *ARTICLE, "genartnr", "vehicle AS vknzielnr", "confidence", "number_share", "vehicle_share", "peers"
+    return graded.where("NOT linked").join(trusted, list(_GRADES)).selectExpr(
+        *ARTICLE, "genartnr", "vehicle AS vknzielnr", "confidence", "number_votes", "vehicle_votes", "peers"
     )
 
 
-def _cohorts(links: DataFrame, references: DataFrame) -> DataFrame:
-    """Each offer's distinct cohorts, with their kind and the number of times (``draws``) that it drew them."""
+def _with_neighbours(links: DataFrame) -> DataFrame:
+    """The window holds one article's distinct vehicles, whose number does not grow with the deliveries."""
+    in_order = f"OVER (PARTITION BY {', '.join(OFFER)} ORDER BY vehicle)"
+    return links.selectExpr("*", f"lag(vehicle) {in_order} AS before", f"lead(vehicle) {in_order} AS after")
 
-    def drawn(item: str) -> str:
-        return f"array({', '.join(f'min_by({item}, xxhash64({draw}, {item}))' for draw in range(_COHORTS))})"
 
-    offers = aggregate(links, OFFER, f"{drawn('CAST(vehicle AS bigint)')} AS vehicles")
-    cited = with_token(references, "refnr", *ARTICLE, "khernr").selectExpr(
-        *ARTICLE, "xxhash64(khernr, token) AS number"
-    )
-    both = offers.join(aggregate(cited, ARTICLE, f"{drawn('number')} AS numbers"), list(ARTICLE), "left")
-    kinds = both.selectExpr(*OFFER, "stack(2, true, numbers, false, vehicles) AS (by_number, anchors)")
-    return kinds.selectExpr("*", "explode(array_distinct(anchors)) AS anchor").selectExpr(
-        *OFFER, "by_number", "anchor", "size(anchors) - size(array_remove(anchors, anchor)) AS draws"
+def _citations(links: DataFrame, references: DataFrame) -> DataFrame:
+    """Each linked article's cohorts by number."""
+    tokens = with_token(references, "refnr", *ARTICLE, "khernr")
+    cited = tokens.selectExpr(*ARTICLE, "xxhash64(khernr, token) AS anchor").distinct()
+    return sized_join(cited, links.where("before IS NULL").selectExpr(*OFFER, f"{_NUMBER} AS kind"), ARTICLE)
+
+
+def _strength(support: str) -> str:
+    """A vote's kind, the tenths of the other members that back it, and roughly how many those are, as one number."""
+    return f"kind * 1000 + ceil(10 * ({support}) / (members - 1)) * 10 + least(ceil(log2({support} + 1)), 5)"
+
+
+def _trusted_votes(members: DataFrame, fits: DataFrame, min_confidence: float) -> DataFrame:
+    """Each cohort's vehicles with the trust in that vote, ``if_linked`` and ``if_absent``, where it is high enough.
+
+    The two differ because a member that has the linkage sees one supporter fewer.
+    """
+    sizes = aggregate(members, _COHORT, "count(*) AS members").where("members > 1")
+    votes = materialize(
+        skew_safe_join(aggregate(fits, [*_COHORT, "vehicle"], "count(*) AS support"), sizes, _COHORT).selectExpr(
+            "*", f"IF(support > 1, {_strength('support - 1')}, NULL) AS inside", f"{_strength('support')} AS outside"
+        )
     )
+    cases = votes.selectExpr("stack(2, inside, support, support, outside, 0L, members - support) AS (strength, hits, n)")
+    learned = aggregate(cases.where("strength IS NOT NULL"), ["strength"], f"sum(hits) / (sum(n) + {_DOUBT}) AS trust")
+    # There are a few hundred strengths at most.
+    trusted = learned.where(f"trust >= {min_confidence}").collect()
+    table = f"CAST(map({', '.join(f'{strength}, {trust}D' for strength, trust in trusted)}) AS map<bigint, double>)"
+    ratings = (f"{table}[inside] AS if_linked", f"{table}[outside] AS if_absent")
+    return votes.selectExpr(*_COHORT, "vehicle", "support", *ratings).where("if_linked > 0 OR if_absent > 0")
 
 
-def _evidence(links: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """For each offer and vehicle that a cohort votes for, the evidence and whether they are ``linked``."""
-    cohort = ["genartnr", "by_number", "anchor"]
-    sizes = aggregate(cohorts, cohort, "count(*) - 1 AS others").where("others > 0")
-    # All members of a vehicle's cohort fit that vehicle, which says nothing.
-    fits = skew_safe_join(links, cohorts, OFFER).where("by_number OR anchor <> vehicle")
-    support = aggregate(fits, [*cohort, "vehicle"], "count(*) AS support")
-    votes = skew_safe_join(support, sizes, cohort).where(f"support >= {_MIN_SHARE} * others")
+def _evidence(links: DataFrame, members: DataFrame, votes: DataFrame) -> DataFrame:
+    """For each article and vehicle with a trusted vote, the evidence and whether they are ``linked``."""
 
-    # Whether the offer is itself among the supporters is known only later, so both cases are summed.
-    def summed(own: int) -> str:
-        share = f"IF(support - {own} >= {_MIN_SHARE} * others, (support - {own}) / others, 0) * draws / {_COHORTS}"
+    # Whether the article is itself among the supporters is known only later, so both cases are summed.
+    def summed(trust: str, own: int) -> str:
         return (
-            f"struct(round(sum(IF(by_number, {share}, 0)), 6) AS number_share, "
-            f"round(sum(IF(by_number, 0, {share})), 6) AS vehicle_share, max(support) - {own} AS peers)"
+            f"struct(count(IF(kind = {_NUMBER}, {trust}, NULL)) AS number_votes, "
+            f"count(IF(kind = {_NUMBER}, NULL, {trust})) AS vehicle_votes, max({trust}) AS trust, "
+            f"max(IF({trust} IS NULL, NULL, support - {own})) AS peers) AS {trust}"
         )
 
     pair = [*OFFER, "vehicle"]
-    cases = aggregate(
-        skew_safe_join(cohorts, votes, cohort), pair, f"{summed(0)} AS if_absent", f"{summed(1)} AS if_linked"
-    )
-    known = sized_join(cases, links.selectExpr("*", "true AS found"), pair, "left").selectExpr(
+    cases = aggregate(skew_safe_join(members, votes, _COHORT), pair, summed("if_absent", 0), summed("if_linked", 1))
+    known = sized_join(cases, links.selectExpr(*pair, "true AS found"), pair, "left").selectExpr(
         *pair, "found IS NOT NULL AS linked", "IF(linked, if_linked, if_absent) AS evidence"
     )
-    return known.selectExpr(*pair, "linked", "evidence.*").where("number_share + vehicle_share > 0")
+    return known.selectExpr(*pair, "linked", "evidence.*").where("trust IS NOT NULL")

@@ -1,14 +1,21 @@
 """Learning an article's product group from its descriptions, criteria and price.
 
-The model is naive Bayes kept as a sparse table of weights. Training is one aggregation and scoring
-one join, so neither the vocabulary nor the number of groups has to fit in one machine.
+The model is naive Bayes, with a weight for every feature and group that were seen together. Training is one
+aggregation. In scoring, the few features that speak for many groups are broadcast and the many rare ones are
+joined, so the vocabulary never has to fit in one machine and no article is paired with every group.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparedock.catalog import Catalog
 from sparedock.functions.sql import literal
@@ -18,18 +25,25 @@ from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import newest, typed_rows
 from sparedock.operators.search import ARTICLE
 from sparedock.runtime.files import Folder
+from sparedock.runtime.sizing import collect_bounded
+
+# Tasks receive this module with their work, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A feature counts as if it had also been seen on this many articles of no particular group.
 _SMOOTHING = 10
 
-# Only features that make a group at least this much more likely are kept for it.
-_MIN_LIFT = 2
+# Product groups have five digits.
+_MAX_GROUPS = 200_000
+
+# The features with the most weights are broadcast, up to this many weights in all.
+BROADCAST_WEIGHTS = 2_000_000
 
-# A group must have this share of a feature's articles, so a feature speaks for at most 50 groups.
-_MIN_SHARE = 0.02
+# Weights are whole numbers of millionths, so their sums do not depend on the order of adding.
+_UNITS = 1_000_000
 
 _WORD = literal(r"\p{L}{2,}")
-_WEIGHTS_SCHEMA = "feature string, label string, weight double, prior double"
+_WEIGHTS_SCHEMA = "feature string, groups array<int>, weights array<bigint>"
 
 
 def labelled_articles(lines: DataFrame, catalog: Catalog) -> DataFrame:
@@ -64,41 +78,73 @@ def article_features(lines: DataFrame, articles: DataFrame, catalog: Catalog) ->
 
 @dataclass(frozen=True)
 class ProductGroupModel:
-    """The weights, and the commonest group as the answer for articles about which they say nothing."""
+    """The groups' ``labels`` and ``priors``, and each feature's weights for the groups by their place there."""
 
     weights: DataFrame
-    commonest: str | None
+    labels: list[str]
+    priors: list[int]
 
     @classmethod
     def train(cls, labelled: DataFrame, features: DataFrame, path: str) -> ProductGroupModel:
         """Learn from the labelled articles alone, and save the model in a new folder."""
-        sizes = aggregate(labelled, ["label"], "count(*) AS articles")
-        total, commonest = sizes.selectExpr("sum(articles)", "min_by(label, struct(-articles, label))").first()
-        examples = skew_safe_join(features, labelled.selectExpr(*ARTICLE, "label"), ARTICLE)
-        counts = aggregate(examples, ["feature", "label"], "count(*) AS together").selectExpr(
-            "*", "sum(together) OVER (PARTITION BY feature) AS seen"
-        )
-        priors = sizes.selectExpr("label", f"articles / {total or 1} AS share")
-        lifts = skew_safe_join(counts.where(f"together >= {_MIN_SHARE} * seen"), priors, ["label"]).selectExpr(
-            "*", f"(together / share + {_SMOOTHING}) / (seen + {_SMOOTHING}) AS lift"
-        )
-        weights = lifts.where(f"lift >= least({_MIN_LIFT}, 0.5 / share)")
-        weights.selectExpr(
-            "feature", "label", "ln(lift) AS weight", "ln(share) AS prior"
-        ).write.parquet(f"{path}/weights")
-        Folder(labelled.sparkSession, path).create_json("model.json", {"commonest": commonest, "articles": total or 0})
-        return cls.load(labelled.sparkSession, path)
+        spark = labelled.sparkSession
+        sizes = dict(sorted(collect_bounded(aggregate(labelled, ["label"], "count(*)"), _MAX_GROUPS, "product groups")))
+        labels, shares = pa.array(sizes.keys(), pa.string()), np.array([*sizes.values()]) / (sum(sizes.values()) or 1)
+        groups = pa.table({"label": labels, "place": np.arange(len(sizes), dtype=np.int32), "share": shares})
+
+        examples = sized_join(features, labelled.selectExpr(*ARTICLE, "label"), ARTICLE)
+        counts = aggregate(examples, ["feature", "label"], "count(*) AS together")
+        # A weight is relative to a group that never had the feature, which therefore needs none.
+        weight = f"CAST({_UNITS} * ln(1 + together / (share * {_SMOOTHING})) AS bigint) AS weight"
+        weighted = counts.join(F.broadcast(spark.createDataFrame(groups)), "label")
+        lists = aggregate(weighted, ["feature"], f"collect_list(struct(place, {weight})) AS own")
+        lists.selectExpr("feature", "own.place AS groups", "own.weight AS weights").write.parquet(f"{path}/weights")
+        priors = (_UNITS * np.log(shares)).astype(int).tolist()
+        Folder(spark, path).create_json("model.json", {"labels": list(sizes), "priors": priors})
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ProductGroupModel:
         weights = spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{path}/weights")
-        return cls(weights, Folder(spark, path).read_json("model.json")["commonest"])
+        return cls(weights, **Folder(spark, path).read_json("model.json"))
 
-    def predict(self, articles: DataFrame, features: DataFrame) -> DataFrame:
+    def predict(self, articles: DataFrame, features: DataFrame, broadcast: int = BROADCAST_WEIGHTS) -> DataFrame:
         """Add the ``predicted`` group to every article. It is null only if the model has learned from none."""
-        votes = skew_safe_join(features, self.weights, ["feature"])
-        scores = aggregate(votes, [*ARTICLE, "label"], "round(sum(weight) + max(prior), 6) AS score")
-        best = aggregate(scores, ARTICLE, "min_by(label, struct(-score, label)) AS best")
-        fallback = f"CAST({literal(self.commonest)} AS string)"
-        answered = sized_join(articles, best, ARTICLE, "left")
-        return answered.selectExpr(*articles.columns, f"coalesce(best, {fallback}) AS predicted")
+        if not self.labels:
+            return articles.selectExpr("*", "CAST(NULL AS string) AS predicted")
+        is_wide = f"size(groups) >= {self._narrowest_broadcast(broadcast)}"
+        wide = self.weights.where(is_wide).toArrow().combine_chunks()
+        shared = articles.sparkSession.sparkContext.broadcast((wide, pa.array(self.labels), np.array(self.priors)))
+
+        @F.arrow_udf("string")
+        def best(evidence: pa.Array) -> pa.Array:
+            return _best_groups(evidence, *shared.value)
+
+        votes = skew_safe_join(features, self.weights.where(f"NOT {is_wide}"), ["feature"], "left")
+        listed = aggregate(votes, ARTICLE, "collect_list(struct(feature, groups, weights)) AS evidence")
+        answered = sized_join(articles, listed.select(*ARTICLE, best("evidence").alias("best")), ARTICLE, "left")
+        commonest = literal(self.labels[np.argmax(self.priors)])
+        return answered.selectExpr(*articles.columns, f"coalesce(best, {commonest}) AS predicted")
+
+    def _narrowest_broadcast(self, budget: int) -> int:
+        widths = aggregate(self.weights, ["size(groups)"], "sum(size(groups))").collect()
+        for width, weights in sorted(widths, reverse=True):
+            if (budget := budget - weights) < 0:
+                return width + 1
+        return 0
+
+
+def _best_groups(evidence: pa.Array, wide: pa.Table, labels: pa.Array, priors: np.ndarray) -> pa.Array:
+    """Each article's group with the highest score. A feature brings its weights along, or has them in ``wide``."""
+    entries, bounds = evidence.flatten(), np.cumsum([0, *evidence.value_lengths().to_numpy()])
+    places, step, best = pc.index_in(entries.field("feature"), wide["feature"]), (1 << 18) // len(labels) + 1, []
+    for first in range(0, len(evidence), step):
+        own = bounds[first : first + step + 1]
+        owners, part = np.repeat(np.arange(len(own) - 1), np.diff(own)), slice(own[0], own[-1])
+        scores, fetched = np.tile(priors, (len(own) - 1, 1)), wide.take(places[part])
+        for groups, weights in (entries[part].flatten()[1:], (fetched["groups"], fetched["weights"])):
+            counts = pc.list_value_length(groups).fill_null(0).to_numpy()
+            cells = np.repeat(owners, counts), pc.list_flatten(groups).to_numpy()
+            np.add.at(scores, cells, pc.list_flatten(weights).to_numpy())
+        best.extend(scores.argmax(axis=1))
+    return labels.take(pa.array(best, pa.int64()))

@@ -1,17 +1,24 @@
 """The models, scored on data that they have not seen. The catalogues here are made up."""
 
 import random
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 
 from sparedock import SPARES, Catalog
-from sparedock.learning.layouts import known_starts, propose_layouts
+from sparedock.learning.layouts import propose_layouts
 from sparedock.learning.linkages import suggest_linkages
 from sparedock.learning.product_groups import ProductGroupModel, article_features, labelled_articles
+from sparedock.queries import models
 from sparedock.runtime.scratch import materialize
 from sparedock.sources.dataset import Dataset
+from tests.brute_force.rules import FORMS
 from tests.builders import frame, line, lines_frame
 
+LINKAGES = "dlnr string, artnr string, genartnr string, vknzielnr int, vknzielart string"
+REFERENCES = "dlnr string, artnr string, khernr string, refnr string"
+
 
 def test_a_saved_model_predicts_the_groups_of_held_out_articles(spark, tmp_path):
     pick, words = random.Random(1).choice, {1: "Bremsscheibe", 2: "Ölfilter", 3: "Zündkerze", 4: "Keilriemen"}
@@ -37,6 +44,36 @@ def test_a_saved_model_predicts_the_groups_of_held_out_articles(spark, tmp_path)
     assert [row.predicted for row in predictions if row.subset == "unlabelled"] == ["00001"]
 
 
+@pytest.mark.parametrize("broadcast", [0, 60 * 20, 10_000])
+def test_groups_are_told_apart_by_features_that_many_of_them_share(spark, tmp_path, broadcast):
+    """Each of 1,200 groups is one of 60 colours in one of 20 shapes."""
+    articles = spark.range(2400).selectExpr("'1' AS dlnr", "CAST(id AS string) AS artnr", "CAST(id % 1200 AS string) AS label")
+    both = "array(concat('colour', label % 60), concat('shape', CAST(label AS int) DIV 60))"
+    features = articles.selectExpr("dlnr", "artnr", f"explode({both}) AS feature")
+    model = ProductGroupModel.train(articles, features, str(tmp_path / "model"))
+    assert model.predict(articles, features, broadcast).where("predicted = label").count() == 2400
+
+
+def test_predictions_on_given_data_beat_the_commonest_group_by_far(spark, data_root):
+    rows = models.predict_product_group(spark, str(data_root / "sf0.01")).collect()
+    trained, tested = Counter(row.label for row in rows if row.subset == "train"), [r for r in rows if r.subset == "test"]
+    [(commonest, _)] = trained.most_common(1)
+    assert trained.total() >= 1000
+    assert sum((row.predicted == row.label) - (commonest == row.label) for row in tested) >= 0.6 * len(tested)
+
+
+def test_peers_that_share_only_one_of_many_numbers_are_found(spark):
+    """The hidden vehicle's neighbours differ between the two peers, so only their number points to it."""
+    offers = [(part, side, f"P{part}") for part in range(60) for side in (1, 2)]
+    fits = [(str(side), artnr, "G", part * 100 + n * 3 + own) for part, side, artnr in offers for n in range(9) for own in {0, side * (n in (3, 4))}]
+    hidden = {("1", f"P{part}", "G", part * 100 + 12) for part in range(60)}
+    cited = [(str(side), artnr, "1", f"{artnr}x{side * (n > 0)}x{n}") for _, side, artnr in offers for n in range(40)]
+    suggestions = suggest_linkages(
+        frame(spark, [(*link, "002") for link in fits if link not in hidden], LINKAGES), frame(spark, cited, REFERENCES)
+    )
+    assert hidden <= {row[:4] for row in suggestions.where("vehicle_votes = 0").collect()}
+
+
 def test_left_out_linkages_are_suggested(spark):
     chance = random.Random(2)
     offers = [(part, f"000{supplier}", f"P{part}-{supplier}") for part in range(40) for supplier in range(6)]
@@ -47,10 +84,7 @@ def test_left_out_linkages_are_suggested(spark):
         (dlnr, artnr, "000001", number) for part, dlnr, artnr in offers for number in (f"0{part}.x", "EVERYONE", None)
     ]
 
-    suggestions = suggest_linkages(
-        frame(spark, rows * 2, "dlnr string, artnr string, genartnr string, vknzielnr int, vknzielart string"),
-        frame(spark, cited, "dlnr string, artnr string, khernr string, refnr string"),
-    )
+    suggestions = suggest_linkages(frame(spark, rows * 2, LINKAGES), frame(spark, cited, REFERENCES))
     suggested = {row[:4] for row in suggestions.collect()}
     assert suggested <= hidden
     assert len(suggested) > 0.9 * len(hidden)
@@ -60,7 +94,9 @@ def test_left_out_linkages_are_suggested(spark):
 def test_the_fields_of_held_out_tables_are_found(spark, data_root, held_out):
     lines = Dataset(spark, str(data_root / "sf0.01")).lines()
     fields = propose_layouts(lines, Catalog(table for table in SPARES if table.name not in held_out)).collect()
-    starts = known_starts(SPARES.only(*held_out), {field.table_name: field.record_length for field in fields})
-    true = {(table, start) for table in held_out for start in starts[table] if start}
-    proposed = {(field.table_name, field.start) for field in fields if field.table_name in held_out and field.start}
+    forms = [(table, length, widths) for table in held_out for _, length, widths in FORMS[table]]
+    true = {(t, length, start) for t, length, widths in forms for start in accumulate(w for _, w in widths[:-1])}
+    shapes = {form[:2] for form in forms}
+    proposed = {(*field[:2], field.start) for field in fields if field[:2] in shapes and field.start}
     assert len(true & proposed) >= 0.8 * max(len(true), len(proposed))
+    assert all(field.record_share > 0.1 for field in fields if field[:2] in shapes)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 from inspect import getmembers, isfunction
 
 import pytest
@@ -46,9 +47,15 @@ def test_exact_query(spark, data, name):
         assert_same_rows(rows, run_in_duckdb(STATEMENTS[name], data.folder))
 
 
-@pytest.mark.parametrize("name", ["resume_supplier_batch", "load_folder_new_rows", "union_deliveries"])
-def test_plans_for_large_input_give_the_same_rows(spark, data, as_large, name):
-    assert_same_rows(QUERIES[name](spark, data.folder), EXPECTED[name](data))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ESTIMATES])
+def test_exact_query_on_given_data_with_the_plans_for_large_input(spark, given, as_large, configure, name):
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert_same_rows(QUERIES[name](spark, given.folder), EXPECTED[name](given))
+
+
+def test_interchange_groups_are_the_same_when_no_task_sees_the_whole_graph(spark, given, monkeypatch):
+    monkeypatch.setattr(catalogue, "interchangeable", partial(catalogue.interchangeable, edges_per_task=40))
+    assert_same_rows(catalogue.interchange_groups(spark, given.folder), EXPECTED["interchange_groups"](given))
 
 
 def test_cardinalities_are_close(spark, data):
@@ -109,9 +116,10 @@ def test_suggested_linkages_are_new_and_for_linked_articles(spark, data):
     assert {link[:3] for link in suggested} <= {link[:3] for link in linked}
 
 
-def test_proposed_fields_tile_the_lines_of_every_unknown_table(spark, data):
-    proposals = grouped(models.infer_unknown_layouts(spark, data.folder).collect(), lambda field: field.table_name)
-    assert proposals.keys() == {file.table for file in data.landing if file.records and not file.known}
+def test_proposed_fields_tile_every_record_of_every_unknown_table(spark, data):
+    proposals = grouped(models.infer_unknown_layouts(spark, data.folder).collect(), lambda field: field[:3])
+    shapes = Counter((file.table, len(r.line)) for file in data.landing if not file.known for r in file.records)
+    assert proposals.keys() == {(*shape, count) for shape, count in shapes.items()}
     for fields in map(sorted, proposals.values()):
         ends = [field.start + field.width for field in fields]
         assert [field.start for field in fields] == [0, *ends[:-1]]
