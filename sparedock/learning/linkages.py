@@ -86,8 +86,9 @@ def _trusted_votes(members: DataFrame, fits: DataFrame, min_confidence: float) -
             "*", f"IF(support > 1, {_strength('support - 1')}, NULL) AS inside", f"{_strength('support')} AS outside"
         )
     )
-    cases = votes.selectExpr("stack(2, inside, support, support, outside, 0L, members - support) AS (strength, hits, n)")
-    learned = aggregate(cases.where("strength IS NOT NULL"), ["strength"], f"sum(hits) / (sum(n) + {_DOUBT}) AS trust")
+    both = "stack(2, inside, support, support, outside, 0L, members - support) AS (strength, hits, n)"
+    cases = votes.selectExpr(both).where("strength IS NOT NULL")
+    learned = aggregate(cases, ["strength"], f"sum(hits) / (sum(n) + {_DOUBT}) AS trust")
     # There are a few hundred strengths at most.
     trusted = learned.where(f"trust >= {min_confidence}").collect()
     table = f"CAST(map({', '.join(f'{strength}, {trust}D' for strength, trust in trusted)}) AS map<bigint, double>)"

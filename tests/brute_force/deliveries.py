@@ -148,7 +148,7 @@ def _schema_widths(data):
             (name, {**fixed, "varchar": c["char_max_len"], "numeric": c["numeric_precision"] or 10}.get(c["data_type"]))
             for c in columns
             if (name := c["column_name"]) not in skipped + ["lkz", "exclude"] * (table == "t204")
-            and "_dlnr_" not in name
+            and "_dlnr" not in name
             and c["data_type"] != "tsvector"
         ]
         if all(width for _, width in widths):

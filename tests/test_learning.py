@@ -47,7 +47,8 @@ def test_a_saved_model_predicts_the_groups_of_held_out_articles(spark, tmp_path)
 @pytest.mark.parametrize("broadcast", [0, 60 * 20, 10_000])
 def test_groups_are_told_apart_by_features_that_many_of_them_share(spark, tmp_path, broadcast):
     """Each of 1,200 groups is one of 60 colours in one of 20 shapes."""
-    articles = spark.range(2400).selectExpr("'1' AS dlnr", "CAST(id AS string) AS artnr", "CAST(id % 1200 AS string) AS label")
+    columns = ("'1' AS dlnr", "CAST(id AS string) AS artnr", "CAST(id % 1200 AS string) AS label")
+    articles = spark.range(2400).selectExpr(*columns)
     both = "array(concat('colour', label % 60), concat('shape', CAST(label AS int) DIV 60))"
     features = articles.selectExpr("dlnr", "artnr", f"explode({both}) AS feature")
     model = ProductGroupModel.train(articles, features, str(tmp_path / "model"))
@@ -56,22 +57,25 @@ def test_groups_are_told_apart_by_features_that_many_of_them_share(spark, tmp_pa
 
 def test_predictions_on_given_data_beat_the_commonest_group_by_far(spark, data_root):
     rows = models.predict_product_group(spark, str(data_root / "sf0.01")).collect()
-    trained, tested = Counter(row.label for row in rows if row.subset == "train"), [r for r in rows if r.subset == "test"]
+    trained = Counter(row.label for row in rows if row.subset == "train")
+    tested = [row for row in rows if row.subset == "test"]
     [(commonest, _)] = trained.most_common(1)
     assert trained.total() >= 1000
     assert sum((row.predicted == row.label) - (commonest == row.label) for row in tested) >= 0.6 * len(tested)
 
 
 def test_peers_that_share_only_one_of_many_numbers_are_found(spark):
-    """The hidden vehicle's neighbours differ between the two peers, so only their number points to it."""
-    offers = [(part, side, f"P{part}") for part in range(60) for side in (1, 2)]
-    fits = [(str(side), artnr, "G", part * 100 + n * 3 + own) for part, side, artnr in offers for n in range(9) for own in {0, side * (n in (3, 4))}]
-    hidden = {("1", f"P{part}", "G", part * 100 + 12) for part in range(60)}
+    """Every other vehicle of an article is its own, so only the shared number points to the hidden one."""
+    offers = [(part, side, f"P{part}") for part in range(40) for side in range(1, 5)]
+    vehicles = ((side, artnr, part * 100 + n * 5) for part, side, artnr in offers for n in range(9))
+    fits = [(str(side), artnr, "G", vehicle + own) for side, artnr, vehicle in vehicles for own in (0, side)]
+    hidden = {("1", f"P{part}", "G", part * 100 + 10) for part in range(40)}
     cited = [(str(side), artnr, "1", f"{artnr}x{side * (n > 0)}x{n}") for _, side, artnr in offers for n in range(40)]
     suggestions = suggest_linkages(
         frame(spark, [(*link, "002") for link in fits if link not in hidden], LINKAGES), frame(spark, cited, REFERENCES)
     )
-    assert hidden <= {row[:4] for row in suggestions.where("vehicle_votes = 0").collect()}
+    votes = {row[:4]: (row.number_votes, row.vehicle_votes) for row in suggestions.collect()}
+    assert votes == dict.fromkeys(hidden, (1, 0))
 
 
 def test_left_out_linkages_are_suggested(spark):

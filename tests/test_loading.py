@@ -144,7 +144,8 @@ def test_foreign_keys_refuse_orphans_through_every_generation(spark, tmp_path, m
     }
     job = load_folders(target, [write_files(tmp_path / "new", files)], mode, options=options)
     outcomes = target.file_loads().where(f"job_id = {job.id} AND outcome <> 'loaded'")
-    assert_same_rows(outcomes.select("file_path", "outcome", "orphans"), [("110.0002", "orphans", 2), ("120.0002", "orphans", 1)])
+    refused = [("110.0002", "orphans", 2), ("120.0002", "orphans", 1)]
+    assert_same_rows(outcomes.select("file_path", "outcome", "orphans"), refused)
     assert job.progress["tables"] == {"t100": 1, "t110": 3, "t120": 2}
 
 
@@ -165,7 +166,8 @@ def test_dates_times_flags_and_unrestricted_numbers_are_converted_or_refuse_thei
     files = {"500.0000": good, **{f"500.{number:04}": [text] for number, text in enumerate(bad, 1)}}
     target = Target(spark, str(tmp_path / "target"), catalog)
     load_folders(target, [write_files(tmp_path / "7", files)], Mode.APPEND, options=LoadOptions(delimiter=";"))
-    first = date(2024, 2, 29), datetime(2025, 10, 26, 1, 30, 0, 500_000, UTC), False, 150.0, Decimal("0.123456789012345678")
+    moment = datetime(2025, 10, 26, 1, 30, 0, 500_000, UTC)
+    first = date(2024, 2, 29), moment, False, 150.0, Decimal("0.123456789012345678")
     stored = [tuple(row.values()) for row in target.read("t500").toArrow().to_pylist()]
     assert_same_rows(stored, [first, (None, datetime(2025, 10, 26, 0, 30, tzinfo=UTC), True, None, None)])
     assert_same_rows(target.quarantine().where("kind = 'invalid'").select("line", "reason"), bad.items())
@@ -180,7 +182,8 @@ def test_a_type_that_cannot_be_checked_refuses_the_load(spark, tmp_path, declara
 
 @pytest.mark.parametrize(("start", "use_sheet", "code"), [("1", True, "bcd"), ("2", True, "cd"), ("2", False, "abc")])
 def test_an_offset_in_the_layout_sheet_decides_the_loaded_value(spark, tmp_path, start, use_sheet, code):
-    definitions = [("t500", 1, "code", "varchar", 3), ("t500", 2, "rest", "varchar", 2), ("t501", 1, "day", "date", None)]
+    definitions = [("t500", 1, "code", "varchar", 3), ("t500", 2, "rest", "varchar", 2)]
+    definitions.append(("t501", 1, "day", "date", None))
     columns = frame(spark, [(*column, None, None, True) for column in definitions], SCHEMAS["catalog_columns"])
     cells = [(1, "t500", "1", "code", "", "", start, "3"), (2, "t501", "1", "day", "", "", "0", "10")]
     sheet = LayoutSheet(frame(spark, cells, SCHEMAS["position_map"]))

@@ -79,7 +79,8 @@ def test_only_the_suppliers_files_of_an_adopted_table_are_replaced(spark, tmp_pa
         pq.write_table(arrow_table(rows, schema_of(SPARES["t200"])), adopted / f"{name}.parquet")
     target = Target(spark, str(tmp_path / "target"), SPARES.only("t200")).adopt({"t200": str(adopted)})
     change(target, "1")
-    assert [path for path in target.open().folders["t200"] if "/target/" not in path] == [f"file:{adopted}/others.parquet"]
+    still_adopted = [path for path in target.open().folders["t200"] if "/target/" not in path]
+    assert still_adopted == [f"file:{adopted}/others.parquet"]
     assert (target.read("t200").count(), len(list(adopted.iterdir()))) == (rows_left, 3)
 
 

@@ -62,7 +62,8 @@ def test_the_file_check_shuffles_keys_once_and_never_sorts_them(spark, data_root
     data = Dataset(spark, str(data_root / "sf0.001"))
     staged = Staged.write(LoadOptions().classify(data.lines(), SPARES), SPARES)
     files = NumberedFiles.of(staged)
-    text = plan(files.outcomes(first_holders(files.number(staged.keyed_lines()), all_stored_keys(data.stored(), SPARES))))
+    holders = first_holders(files.number(staged.keyed_lines()), all_stored_keys(data.stored(), SPARES))
+    text = plan(files.outcomes(holders))
     assert re.search(r"HashAggregate\(keys=\[row_key.*partial_min\(file_no", text) and "Sort" not in text
     assert len(re.findall(r"Exchange hashpartitioning\(.*(row|repeat)_key", text)) == 1
 

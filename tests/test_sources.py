@@ -134,7 +134,8 @@ def test_an_archive_is_unpacked_once_and_a_damaged_last_member_voids_it_all(spar
     damaged = Counting(whole.replace(b"the last", b"the lost"))
     *chunks, verdict = chunks_of(damaged)
     assert len(chunks) > 2 and "checksum" in verdict["error"] and damaged.bytes_read <= len(whole)
-    lines, unreadable = unpack_archives(frame(spark, [("a.7z", damaged.getvalue())], "archive_name string, content binary"))
+    archives = frame(spark, [("a.7z", damaged.getvalue())], "archive_name string, content binary")
+    lines, unreadable = unpack_archives(archives)
     assert (lines.count(), unreadable.count()) == (0, 1)
 
 
