@@ -8,11 +8,12 @@ choose the temperature that calibrates the scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,7 +111,12 @@ def fit_language_model(
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, *, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score"
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    text_col: str = "text",
+    lang_col: str = "lang_pred",
+    score_col: str = "score",
 ) -> DataFrame:
     """Add each whole text's most probable language and its calibrated probability.
 
@@ -198,14 +204,10 @@ def _sample(labelled: DataFrame, distinct_texts: Mapping[str, int], limit: int)
 
 def _train(sample: DataFrame, shards: int, untrained: LanguageModel, optimizer: Ftrl) -> np.ndarray:
     state, bits = np.zeros((2, *untrained.weights.shape), np.float32), untrained.feature_bits
-    sharded = sample.withColumn("shard", F.col("place") % shards)
+    sharded = sample.withColumn("shard", F.col("place") % shards).repartitionById(shards, "shard").groupBy("shard")
     for epoch in range(optimizer.epochs):
         shared = sample.sparkSession.sparkContext.broadcast((untrained.idf, state, epoch))
-
-        def learn(rows: pa.Table) -> pa.Table:
-            return _learn_shard(rows.sort_by([("draw", "ascending"), ("label", "ascending")]), bits, optimizer, *shared.value)
-
-        steps = sharded.repartition(4 * shards, "shard").groupBy("shard").applyInArrow(learn, "cell long, z float, n float")
+        steps = sharded.applyInArrow(_shard_learner(shared, bits, optimizer), "cell long, z float, n float")
         sums = steps.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
         shared.destroy()
         for values, name in zip(state, "zn"):
@@ -213,18 +215,22 @@ def _train(sample: DataFrame, shards: int, untrained: LanguageModel, optimizer:
     return optimizer.weights(*state)
 
 
-def _learn_shard(rows: pa.Table, bits: int, optimizer: Ftrl, idf: np.ndarray, state: np.ndarray, epoch: int) -> pa.Table:
-    """How one pass over a shard changes the state, for the weights that it touches."""
-    counter, (z, n) = NgramCounter(bits), state.copy()
-    random = np.random.default_rng([epoch, rows["shard"][0].as_py()])
-    for row in random.permutation(len(rows)):
-        text, label = rows["text"][row].as_py(), rows["label"][row].as_py()
-        start = text.rfind(b" ", 0, random.integers(len(text))) + 1
-        for example in (text, text[start : start + random.integers(*_EXCERPT_BYTES)]):
-            optimizer.learn(z, n, *counter.vector(example, idf), label)
-    z_steps, n_steps = (z - state[0]).ravel(), (n - state[1]).ravel()
-    cells = np.flatnonzero((z_steps != 0) | (n_steps != 0))
-    return pa.table({"cell": cells, "z": z_steps[cells], "n": n_steps[cells]})
+def _shard_learner(shared: Broadcast, bits: int, optimizer: Ftrl) -> Callable[[pa.Table], pa.Table]:
+    def learn(rows: pa.Table) -> pa.Table:
+        """How one pass over a shard changes the state, for the weights that it touches."""
+        (idf, state, epoch), rows = shared.value, rows.sort_by([("draw", "ascending"), ("label", "ascending")])
+        counter, (z, n) = NgramCounter(bits), state.copy()
+        random = np.random.default_rng([epoch, rows["shard"][0].as_py()])
+        for row in random.permutation(len(rows)):
+            text, label = rows["text"][row].as_py(), rows["label"][row].as_py()
+            start = text.rfind(b" ", 0, random.integers(len(text))) + 1
+            for example in (text, text[start : start + random.integers(*_EXCERPT_BYTES)]):
+                optimizer.learn(z, n, *counter.vector(example, idf), label)
+        z_steps, n_steps = (z - state[0]).ravel(), (n - state[1]).ravel()
+        cells = np.flatnonzero((z_steps != 0) | (n_steps != 0))
+        return pa.table({"cell": cells, "z": z_steps[cells], "n": n_steps[cells]})
+
+    return learn
 
 
 def _calibrate(held_back: DataFrame, model: LanguageModel) -> float:

@@ -56,7 +56,7 @@ class _Page:
             weight = (known.chars - known.link_chars) / known.pages * (len(constant) < len(own.nodes))
         else:
             matched = {own_place: (known.children[place], below) for place, own_place, below in alignment}
-            weight = sum(self._weigh(child, *matched.get(place, (child, []))) for place, child in enumerate(own.children))
+            weight = sum(self._weigh(child, *matched.get(at, (child, []))) for at, child in enumerate(own.children))
             if known.link_chars > _MENU_LINK_SHARE * known.chars and own.nodes[0].tag not in _NEVER_MENUS:
                 menus = [node for node in own.nodes if not self._has_prose(node)]
                 self._dropped.update(menus)
@@ -65,7 +65,8 @@ class _Page:
         return weight
 
     def _has_prose(self, node: Node) -> bool:
-        leaves = (leaf for block in (*self._kept(node, "p"), *self._kept(node, "h1")) for leaf in self._kept(block, TEXT))
+        blocks = (*self._kept(node, "p"), *self._kept(node, "h1"))
+        leaves = (leaf for block in blocks for leaf in self._kept(block, TEXT))
         return any(leaf.link_chars <= _MENU_LINK_SHARE * len(leaf.text) for leaf in leaves)
 
     def _article(self) -> Node:

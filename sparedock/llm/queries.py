@@ -111,7 +111,8 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host and path, the rule that fits it best and the verdict. Pages without a rule are allowed."""
-    return judge_urls(read_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def histogram_sharding(spark: SparkSession, folder: str) -> DataFrame:

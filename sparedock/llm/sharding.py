@@ -80,7 +80,10 @@ def assign_shards(
     ranged = rows.withColumn(sort_key, key)
     ranged = ranged.withColumn(part, _count_below([start.key for start in range_starts[1:]], F.col(sort_key)))
     place = F.row_number().over(Window.partitionBy(part).orderBy(sort_key, *map(column, ties))) - 1
-    placed = {"shard": F.get(long_array(shard_of), part).cast("int"), "slot": F.get(long_array(first_slot), part) + place}
+    placed = {
+        "shard": F.get(long_array(shard_of), part).cast("int"),
+        "slot": F.get(long_array(first_slot), part) + place,
+    }
     return ranged.repartitionById(len(range_starts), F.col(part)).withColumns(placed).drop(sort_key, part)
 
 

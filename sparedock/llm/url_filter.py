@@ -69,7 +69,7 @@ def _build_trie(rules: Iterable[UrlRule]) -> tuple[Edges, Endings]:
     for verdict, host, path in rules:
         _check_verdict(verdict)
         if not host or "/" in host or path[:1] not in ("", "/"):
-            raise ValueError(f"A rule needs a host, and a path that is empty or starts with a slash: {host!r}, {path!r}.")
+            raise ValueError(f"A rule needs a host, and a path that is empty or starts with /: {host!r}, {path!r}.")
         host = host.translate(_LOWER_CASE)
         characters += len(host) + len(path)
         if characters > MAX_RULE_CHARACTERS:

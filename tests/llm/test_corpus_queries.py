@@ -48,7 +48,8 @@ def test_a_query_gives_the_rows_of_its_statement(spark, folder, query, statement
 
 def test_packing_holds_every_token_in_nearly_the_fewest_sequences(spark, folder, texts):
     tokenizer = Tokenizer.from_file(str(tokenizer_path(queries.PACKING_TOKENIZER)))
-    encoded = [np.array([*e.ids, 1], "<u4") for e in tokenizer.encode_batch([*texts.values()], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([*texts.values()], add_special_tokens=False)
+    encoded = [np.array([*encoding.ids, 1], "<u4") for encoding in encodings]
     cuts = [(doc_id, at, ids[at : at + 4096]) for doc_id, ids in zip(texts, encoded) for at in range(0, len(ids), 4096)]
     pieces = queries.best_fit_packing(spark, folder).collect()
     assert_same_rows([p[:5] for p in pieces], [(i, at // 4096, at, len(ids), crc32(ids)) for i, at, ids in cuts])
@@ -88,7 +89,8 @@ def test_repeated_passages(spark, folder, texts):
 
 def test_piece_ids(spark, folder, texts):
     encoded = SentencePieceProcessor(model_file=str(tokenizer_path(queries.PIECE_MODEL))).encode([*texts.values()])
-    assert_same_rows(queries.sentence_pieces(spark, folder), [(i, ids, len(ids), True) for i, ids in zip(texts, encoded)])
+    expected = [(doc_id, ids, len(ids), True) for doc_id, ids in zip(texts, encoded)]
+    assert_same_rows(queries.sentence_pieces(spark, folder), expected)
 
 
 def test_held_out_languages(spark, folder):

@@ -19,9 +19,13 @@ SITES = {
     # Nothing but comparing pages tells that the notices are not content.
     "obfuscated": (
         '<div class="x1">{notice}</div><div class="q">{links}</div><div class="k"><div class="z"><h1>{title}</h1>{body}'
-        '<div class="u">Tell your friends.</div></div><div class="v">Today: {short}</div></div><div class="w">{notice}</div>'
+        '<div class="u">Tell your friends.</div></div><div class="v">Today: {short}</div></div>'
+        '<div class="w">{notice}</div>'
+    ),
+    "bare": (
+        "<div>{links}</div><div>{notice}</div><div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div>"
+        "<div>{short}</div>"
     ),
-    "bare": "<div>{links}</div><div>{notice}</div><div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div><div>{short}</div>",
     "table": "<table><tr><td>{notice}<tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>Page {short}</table>",
     "apart": '<form><div class="with-sidebar"><div><h1>{title}</h1></div><div class="c">{body}</div></div></form>',
 }

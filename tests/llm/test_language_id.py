@@ -45,7 +45,8 @@ def test_the_model_is_sparse_and_knows_only_languages_that_had_letters(model):
 
 
 def test_odd_rows_get_defined_answers_from_their_whole_text(spark, model):
-    rows = [(1, None, "aa"), (2, "", None), (3, "12 \u0301?! 😀", "bb"), *[(None, written_in("cc", 9).upper(), "aa")] * 2]
+    rows = [(1, None, "aa"), (2, "", None), (3, "12 \u0301?! 😀", "bb")]
+    rows += [(None, written_in("cc", 9).upper(), "aa")] * 2
     rows.append((4, "0 " * 700_000 + written_in("bb", 50), None))
     docs = documents(spark, rows, SCHEMA)
     assert_extras_kept(found := identify_language(docs, model).collect())

@@ -54,7 +54,8 @@ def test_a_dense_cluster_is_split_and_yields_far_fewer_edges_than_pairs(spark, a
 
 def test_dropping_keeps_one_whole_row_of_each_component(spark):
     text = prose(1, 3000)
-    rows = [(7, text), (2, text + " more"), (2, text + " more"), (None, text), (None, "a"), (None, "b"), (4, " "), (3, None)]
+    rows = [(7, text), (2, text + " more"), (2, text + " more"), (None, text)]
+    rows += [(None, "a"), (None, "b"), (4, " "), (3, None)]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -65,7 +65,8 @@ def test_hot_anchors_are_split_without_losing_a_match(spark, as_large, configure
 
 def test_removal_leaves_valid_text_and_drops_only_what_it_empties(spark):
     shared = "0123456789"
-    rows = [(1, f"aä{shared}é!"), (2, f"bŤ{shared}è?"), (3, f"{shared}\n"), (4, "clean"), (5, None), (6, ""), (None, " ")]
+    rows = [(1, f"aä{shared}é!"), (2, f"bŤ{shared}è?"), (3, f"{shared}\n")]
+    rows += [(4, "clean"), (5, None), (6, ""), (None, " ")]
     docs = documents(spark, rows)
     cut = remove_repeats(docs, min_length=10)
     assert cut.columns == docs.columns

@@ -49,7 +49,8 @@ def test_the_trie_agrees_with_trying_every_rule(spark):
         return (best.host + best.path, best.verdict) if best else (None, "block")
 
     rules = [UrlRule(chance.choice(["allow", "block"]), *place()) for _ in range(60)]
-    expected = [(f"http://{host}{path}", host, path, *verdict(host, path)) for host, path in (place() for _ in range(2000))]
+    places = [place() for _ in range(2000)]
+    expected = [(f"http://{host}{path}", host, path, *verdict(host, path)) for host, path in places]
     assert_same_rows(judged(spark, [url for url, *_ in expected], rules, default="block"), expected)
 
 
