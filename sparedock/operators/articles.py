@@ -85,7 +85,7 @@ def coverage_by_vehicle(linkages: DataFrame, vehicles: DataFrame) -> DataFrame:
     counts = aggregate(
         offers, ["typenr", "genartnr"], "count(*) AS article_count", "count(DISTINCT dlnr) AS supplier_count"
     )
-    return skew_safe_join(counts, vehicles.selectExpr("typenr", "name"), ["typenr"], "left").selectExpr(
+    return sized_join(counts, vehicles.selectExpr("typenr", "name"), ["typenr"], "left").selectExpr(
         "typenr", "genartnr", "name AS vehicle_name", "article_count", "supplier_count"
     )
 

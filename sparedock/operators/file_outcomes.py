@@ -12,7 +12,7 @@ from sparedock.catalog import Catalog
 from sparedock.functions.names import FILE_ORDER
 from sparedock.functions.sql import one_of, with_replaced
 from sparedock.functions.suppliers import owns
-from sparedock.operators.joins import hinted_by_count, narrowed_to, sized_join, skew_safe_join
+from sparedock.operators.joins import hinted_by_count, narrowed_to, sized_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE
 from sparedock.operators.staging import Staged
@@ -112,7 +112,7 @@ def refusing_orphans(files: DataFrame, children: DataFrame, parents: DataFrame,
     if stored is not None:
         offered = offered.unionByName(narrowed_to(stored.selectExpr("row_key", _STORED), children, "row_key"))
     references = aggregate(_keyed(children), ["row_key", "file_no"], "count(*) AS rows")
-    matched = skew_safe_join(references, aggregate(offered, ["row_key"], "min(file_no) AS since"), ["row_key"], "left")
+    matched = sized_join(references, aggregate(offered, ["row_key"], "min(file_no) AS since"), ["row_key"], "left")
     counts = aggregate(matched.where("since IS NULL OR since > file_no"), ["file_no"], "sum(rows) AS found")
     changes = {"orphans": "orphans + found", "outcome": "IF(outcome = 'loaded', 'orphans', outcome)", "rows_added": "0"}
     counted = sized_join(files, counts, ["file_no"], "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparedock.functions.sql import literal
-from sparedock.operators.joins import skew_safe_join
+from sparedock.operators.joins import sized_join, skew_safe_join
 from sparedock.operators.ordering import aggregate, first_per_key
 from sparedock.runtime.scratch import materialize
 
@@ -46,7 +46,7 @@ def similar_fitments(linkages: DataFrame, min_similarity: float = 0.8, min_vehic
     examples = first_per_key(sets, ["fitment"], ["artnr"])
     prefix = "filter(ranked, member -> member.rarity <= prefix_end).vehicle AS prefix"
     columns = ("genartnr", "dlnr", "fitment", "size", "range", "ranked.vehicle AS vehicles", prefix)
-    distinct = materialize(skew_safe_join(ranges, examples, OFFER).selectExpr(*columns))
+    distinct = materialize(sized_join(ranges, examples, OFFER).selectExpr(*columns))
 
     pairs = _verified(_candidates(distinct, min_similarity), distinct, min_similarity)
     for side in "ab":

@@ -64,6 +64,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing after
     the join relies on its partitioning. That rules out the commonest case, a side that has just been
     grouped by the join key. Joining on the key's hash as well gives both sides a shuffle of their own.
+    That costs a shuffle, so this is only for keys whose number of rows has no bound.
     """
     hashed = f"xxhash64({', '.join(map(quoted, keys))}) AS _key_hash"
     joined = sized_join(left.selectExpr("*", hashed), right.selectExpr("*", hashed), ["_key_hash", *keys], how)

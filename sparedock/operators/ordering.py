@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparedock.functions.sql import quoted
-from sparedock.operators.joins import sized_join, skew_safe_join
+from sparedock.operators.joins import sized_join
 from sparedock.runtime.scratch import materialize
 
 # Windows over a counter (line or job numbers) cover at most this many consecutive values.
@@ -82,5 +82,5 @@ def with_previous(frame: DataFrame, key: str, counter: str, value: str, block_si
         key, "_block", f"lag(_last) OVER (PARTITION BY {key} ORDER BY _block) AS _carried"
     )
     inside = f"lag({value}) OVER (PARTITION BY {key}, _block ORDER BY {counter})"
-    joined = skew_safe_join(blocked, carried, [key, "_block"])
+    joined = sized_join(blocked, carried, [key, "_block"])
     return joined.selectExpr(*frame.columns, f"coalesce({inside}, _carried) AS previous")

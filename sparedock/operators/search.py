@@ -49,7 +49,7 @@ def search_column_states(rows: DataFrame, table: Table) -> DataFrame:
 
 def search_index(articles: DataFrame, references: DataFrame) -> DataFrame:
     """One row per token and article that it finds, with ``is_own`` and the ``reference_count``."""
-    cited = skew_safe_join(references.selectExpr(*ARTICLE, "refnr"), articles.selectExpr(*ARTICLE), ARTICLE, "semi")
+    cited = sized_join(references.selectExpr(*ARTICLE, "refnr"), articles.selectExpr(*ARTICLE), ARTICLE, "semi")
     entries = with_token(articles, "artnr", *ARTICLE, "true AS own").unionByName(
         with_token(cited, "refnr", *ARTICLE, "false AS own")
     )
@@ -122,5 +122,5 @@ def cited_articles(references: DataFrame, articles: DataFrame) -> DataFrame:
     citing = with_token(references.where("artnr IS NOT NULL AND dlnr IS NOT NULL"), "refnr", *ARTICLE)
     counted = aggregate(citing, [*ARTICLE, "token"], "count(*) AS reference_count")
     cited = with_token(articles, "artnr", "dlnr AS matched_dlnr", "artnr AS matched_artnr")
-    matches = skew_safe_join(counted, cited, ["token"]).where("dlnr <> matched_dlnr")
+    matches = sized_join(counted, cited, ["token"]).where("dlnr <> matched_dlnr")
     return matches.selectExpr(*ARTICLE, "matched_dlnr", "matched_artnr", "token", "reference_count")
