@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparedock.llm.arrays import byte_lengths, slices
-from sparedock.llm.frames import column, text_of
+from sparedock.llm.frames import column, text_of, with_fields
 from sparedock.llm.piece_model import BYTE, UNKNOWN, read_model
 from sparedock.llm.piece_transducer import Decoder, Encoder
 from sparedock.llm.tokenizing import tokenizer_path
@@ -36,8 +36,10 @@ def encode_pieces(docs: DataFrame, model: str, *, text_col: str = "text", ids_co
         parts = [part for rows in slices(byte_lengths(texts), _BATCH_BYTES) for part in encoder.encode(texts[rows])]
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
-    encoded = docs.withColumn(ids_col, encode(F.make_valid_utf8(text_of(text_col))))
-    return encoded if BYTE in kinds else encoded.withColumn(ids_col, _once_per_run(column(ids_col), kinds.index(UNKNOWN)))
+    encoded = with_fields(docs, F.struct(encode(F.make_valid_utf8(text_of(text_col))).alias(ids_col)), ids_col)
+    if BYTE in kinds:
+        return encoded
+    return encoded.withColumn(ids_col, _once_per_run(column(ids_col), kinds.index(UNKNOWN)))
 
 
 def decode_pieces(encoded: DataFrame, model: str, *, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

@@ -31,7 +31,9 @@ def field(number, value):
 
 def model_file(kind, pieces, normalizer=b""):
     listed = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL), *pieces]
-    entries = (field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + field(3, own) for text, score, own in listed)
+    entries = (
+        field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + field(3, own) for text, score, own in listed
+    )
     return b"".join(field(1, entry) for entry in entries) + field(2, field(3, kind)) + field(3, normalizer)
 
 
@@ -66,6 +68,12 @@ def test_odd_rows_round_trip(spark, library):
     assert_same_rows([(row.doc_id, row.ids, row.text) for row in found], expected)
 
 
+def test_texts_are_encoded_once_however_often_their_ids_are_used(spark, capsys):
+    encoded = encode_pieces(documents(spark, [(1, "a")]), PIECE_MODEL)
+    decode_pieces(encoded, PIECE_MODEL).where("size(ids) > 0").explain()
+    assert sum(node.count("encode(") for node in capsys.readouterr().out.splitlines() if "EvalPython" in node) == 1
+
+
 def test_missing_and_impossible_ids_decode_to_defined_text(spark):
     lists = frame(spark, [(None,), ([],), ([None, -1, 32_000],)], "ids array<long>")
     assert_same_rows(decode_pieces(lists, PIECE_MODEL).select("text"), [("",), ("",), (" ⁇ " * 3,)])
