@@ -17,7 +17,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparedock.llm.arrays import bounded, offsets_of
+from sparedock.llm.arrays import bounded, offsets_of, ranges
 from sparedock.llm.frames import column, spread, text_of
 from sparedock.llm.postings import MAX_SHARD_DOCS, SHARD_SCHEMA, Postings, ShardSearcher
 from sparedock.operators.joins import skew_safe_join
@@ -25,7 +25,7 @@ from sparedock.runtime.scratch import materialize, materialize_measured, releasi
 from sparedock.runtime.sizing import core_count
 
 # The text in one shard of the index, and in one broadcast block of queries. A longer text goes alone.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 40 << 20
 QUERY_BLOCK_BYTES = 32 << 20
 
 # Each wave of shards is this many times all earlier ones together.
@@ -63,8 +63,8 @@ def build_index(
     listed = shards.selectExpr("inline(arrays_zip(terms, sizes)) AS (term, documents)")
     with releasing_shuffles(docs.sparkSession):
         frequencies = materialize(listed.groupBy("term").agg(F.sum("documents").alias("documents")))
-    documents = seen.get("documents") or 0
-    return SearchIndex(shards, frequencies, seen.get("parts") or 0, documents, (seen.get("terms") or 1) / (documents or 1))
+    average_length = (seen["terms"] or 1) / (seen["documents"] or 1)
+    return SearchIndex(shards, frequencies, seen["parts"] or 0, seen["documents"] or 0, average_length)
 
 
 def top_matches(
@@ -120,9 +120,10 @@ def _sharded(texts: DataFrame, shard_bytes: int) -> DataFrame:
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         limited = bounded(batches, "text", shard_bytes)
-        shards = (rows.slice(first, MAX_SHARD_DOCS) for rows in limited for first in range(0, len(rows), MAX_SHARD_DOCS))
+        shards = (rows.slice(at, MAX_SHARD_DOCS) for rows in limited for at in range(0, len(rows), MAX_SHARD_DOCS))
         for number, rows in enumerate(shards, part << 32):
             postings = Postings.of_texts(rows["id"], rows["text"])
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch({"part": [part], "shard": [number], **postings.as_row()})
 
     return texts.mapInArrow(invert, f"part long, shard long, {SHARD_SCHEMA}")
@@ -135,12 +136,15 @@ def _inverse_frequencies(index: SearchIndex, blocks: DataFrame) -> DataFrame:
 
 
 def _by_query(block: Postings, known: pa.Table) -> tuple:
-    """A block's terms and their inverse frequencies, then each query's bounds in the lists of terms and counts."""
+    """A block's terms and their inverse frequencies, then the queries as ``ShardSearcher.search`` takes them."""
     idf = np.zeros(len(block.terms))
     idf[known["place"].to_numpy()] = known["idf"].to_numpy()
-    order = np.argsort(block.docs, kind="stable")
-    terms = np.repeat(np.arange(len(block.terms), dtype=np.int32), block.sizes)[order]
-    return block.terms, idf, offsets_of(np.bincount(block.docs, minlength=len(block.ids))), terms, block.counts[order]
+    frequent_first = np.argsort(idf, kind="stable").astype(np.int32)
+    sizes = block.sizes[frequent_first]
+    entries = ranges(offsets_of(block.sizes)[frequent_first], sizes)
+    order = np.argsort(block.docs[entries], kind="stable")
+    bounds = offsets_of(np.bincount(block.docs, minlength=len(block.ids)))
+    return block.terms, idf, bounds, np.repeat(frequent_first, sizes)[order], block.counts[entries[order]]
 
 
 def _search_in_waves(
@@ -174,15 +178,13 @@ def _searched(
         local = pc.index_in(vocabulary, shard.terms).fill_null(-1).to_numpy()
         local_idf = np.zeros(len(shard.terms))
         local_idf[local[local >= 0]] = idf[local >= 0]
-        searcher, found = ShardSearcher(shard, local_idf, average_length, k1, b), []
-        for start, stop, floor in zip(bounds.tolist(), bounds[1:].tolist(), floors.value.tolist()):
-            own = local.take(terms[start:stop])
-            known = (own >= 0).nonzero()[0]
-            found.append(searcher.top(own.take(known), counts[start:stop].take(known).astype(np.float64), k, floor))
-        docs, scores = zip(*found)
-        queries = np.repeat(np.arange(len(found), dtype=np.int32), list(map(len, docs)))
-        return pa.record_batch({"query": queries, "id": shard.ids.take(np.concatenate(docs)), "score": np.concatenate(scores)})
-
-    return shards.mapInArrow(
-        lambda batches: (search(Postings.of_row(batch, row)) for batch in batches for row in range(len(batch))), _MATCHES
-    )
+        searcher = ShardSearcher(shard, local_idf, average_length, k1, b)
+        found = searcher.search(bounds, local[terms], counts, floors.value, k)
+        matches = np.fromiter(((query, *match) for query, own in enumerate(found) for match in own), "i4, i4, f8")
+        queries, docs, scores = (matches[name] for name in matches.dtype.names)
+        return pa.record_batch({"query": queries, "id": shard.ids.take(docs), "score": scores})
+
+    def search_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (search(Postings.of_row(batch, row)) for batch in batches for row in range(len(batch)))
+
+    return shards.mapInArrow(search_each, _MATCHES)

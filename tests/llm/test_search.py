@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparedock.llm import build_index, search, top_matches
+from sparedock.llm import build_index, postings, search, top_matches
 from sparedock.llm.postings import Postings, ShardSearcher
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, odd_rows
@@ -36,7 +36,8 @@ def test_many_shards_blocks_and_waves_give_the_brute_force_result(spark, as_larg
 def test_odd_rows_as_documents_and_as_queries(spark):
     rows = odd_rows()
     docs = documents(spark, rows)
-    assert_same_matches(top_matches(build_index(docs), docs, k=4).collect(), list(brute_force.top_matches(rows, rows, 4)))
+    found = top_matches(build_index(docs), docs, k=4)
+    assert_same_matches(found.collect(), list(brute_force.top_matches(rows, rows, 4)))
 
 
 def test_texts_without_terms_match_nothing(spark):
@@ -47,11 +48,21 @@ def test_texts_without_terms_match_nothing(spark):
 def test_pruning_skips_most_postings_and_changes_nothing(monkeypatch):
     shard = Postings.of_texts(pa.array(range(2000)), pa.array(zipf_texts(2000)))
     searcher = ShardSearcher(shard, np.log(1 + (2000.5 - shard.sizes) / (shard.sizes + 0.5)), 60, 1.2, 0.75)
-    read, touched, listed = searcher._read, [], 0
-    monkeypatch.setattr(searcher, "_read", lambda terms, weights: touched.extend(terms) or read(terms, weights))
-    for doc in range(50):
-        terms = np.repeat(np.arange(len(shard.terms)), shard.sizes)[shard.docs == doc]
-        listed += shard.sizes[terms].sum()
-        _, scores = searcher.top(terms, np.ones(len(terms)), 3, 0.0)
-        assert sorted(scores) == sorted(read(terms, np.ones(len(terms))))[-3:]
-    assert shard.sizes[touched].sum() < listed / 2
+    term_of = np.repeat(np.arange(len(shard.terms)), shard.sizes)
+    queries = [sorted(term_of[shard.docs == doc], key=lambda term: -shard.sizes[term]) for doc in range(50)]
+    bounds, terms, read = np.cumsum([0, *map(len, queries)]), np.concatenate(queries), searcher._read
+
+    def results_and_postings():
+        sizes = []
+
+        def counting(scores, query, lists):
+            sizes.extend(query.sizes[lists])
+            read(scores, query, lists)
+
+        monkeypatch.setattr(searcher, "_read", counting)
+        return list(searcher.search(bounds, terms, np.ones(len(terms)), np.zeros(50), 3)), sum(sizes)
+
+    pruned, few = results_and_postings()
+    monkeypatch.setattr(postings, "_PIVOT_SHARE", 0)
+    assert (pruned, shard.sizes[terms].sum()) == results_and_postings()
+    assert few < shard.sizes[terms].sum() / 2
