@@ -112,7 +112,7 @@ def _merged(wrappers: Iterable[tuple[str, int, Slot]]) -> Iterator[pa.RecordBatc
         if len(held) == _OPEN_WRAPPERS:
             yield _as_batch(held)
             held = {}
-        held[host, source] = wrapper
+        held[host, source] = wrapper.bounded()
     yield _as_batch(held)
 
 

@@ -47,6 +47,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# A class such as "has-comments" or "tag-social" says something about an element, but not what it is.
+_QUALIFIER = re.compile(r"^(?:category|has|no|tag|with)[-_]|[-_](?:closed|enabled|open)$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -91,7 +95,8 @@ class _Builder:
         self._link_chars, self._in_link = 0, False
 
     def add_text(self, text: str) -> None:
-        text = unescape(text)
+        if "&" in text:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self._run.append(text)
         if self._in_link:
             self._link_chars += len(text.strip())
@@ -155,7 +160,8 @@ def _element(tag: str, attributes: str) -> Node:
         return Node(tag, tag, furniture=tag in _FURNITURE_TAGS, suspect=tag == "form")
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     role, classes, name = values.get("role", "").lower(), values.get("class", "").split(), values.get("id", "")
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join((*classes, name)))}
+    names = " ".join(each for each in (*classes, name) if not _QUALIFIER.search(each))
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
     style = values.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
     # Numbers and further classes often differ from page to page, so they are not part of the label.

@@ -15,6 +15,10 @@ _NEVER_MENUS = FLOW_TAGS | {"article", "body", "main"}
 _LANDMARK_SHARE = 0.25
 _DOMINANT_SHARE = 0.6
 
+# A few pages may share a headline or a paragraph because they are near copies. In an element that is marked
+# as the article, such plain running text counts as constant only on the evidence of this many pages.
+_PAGES_AGAINST_PROSE = 20
+
 # Parts of an article that can hold most of its text without being the article.
 _ARTICLE_PARTS = FLOW_TAGS | {"dl", "ol", "ul"}
 
@@ -49,14 +53,17 @@ class _Page:
             blocks = self._headline_before(article) + blocks
         return " ".join(blocks)
 
-    def _weigh(self, own: Slot, known: Slot, alignment: Alignment) -> float:
+    def _weigh(self, own: Slot, known: Slot, alignment: Alignment, is_prose: bool = False) -> float:
+        is_prose = own.nodes[0].tag == "article" or (is_prose and own.label in FLOW_TAGS)
         if own.label == TEXT:
-            constant = [node for node in own.nodes if known.is_template(own, node)]
+            is_open = not is_prose or known.pages >= _PAGES_AGAINST_PROSE
+            constant = [node for node in own.nodes if is_open and known.is_template(own, node)]
             self._dropped.update(constant)
             weight = (known.chars - known.link_chars) / known.pages * (len(constant) < len(own.nodes))
         else:
             matched = {own_place: (known.children[place], below) for place, own_place, below in alignment}
-            weight = sum(self._weigh(child, *matched.get(at, (child, []))) for at, child in enumerate(own.children))
+            pairs = ((child, *matched.get(at, (child, []))) for at, child in enumerate(own.children))
+            weight = sum(self._weigh(*pair, is_prose) for pair in pairs)
             if known.link_chars > _MENU_LINK_SHARE * known.chars and own.nodes[0].tag not in _NEVER_MENUS:
                 menus = [node for node in own.nodes if not self._has_prose(node)]
                 self._dropped.update(menus)
@@ -132,7 +139,7 @@ def _remove_furniture(node: Node, page_chars: int, *, in_article: bool) -> None:
 
 
 def _holds_article(node: Node, page_chars: int) -> bool:
-    """Whether a suspect name is misleading, as on a form or a "with-sidebar" box around the whole page."""
+    """Whether a suspect name is misleading, as on a form or a "sidebar-layout" box around the whole page."""
     if node.tag == "main" or any(_descendants(node, "main")):
         return True
     chars = sum(len(leaf.text) for leaf in _descendants(node, TEXT))

@@ -81,9 +81,14 @@ class Slot:
     def absorb(self, other: Slot) -> None:
         """Add the pages of another wrapper, whose slots must not be used afterwards."""
         if self._merge(other, align(self, other)[1]):
-            pages = sorted((slot.pages for slot in self.walk()), reverse=True)
-            if len(pages) > MAX_SLOTS:
-                self._forget(pages[MAX_SLOTS // 2])
+            self.bounded()
+
+    def bounded(self) -> Slot:
+        """This wrapper, without its rarest slots if it has too many."""
+        pages = sorted((slot.pages for slot in self.walk()), reverse=True)
+        if len(pages) > MAX_SLOTS:
+            self._forget(pages[MAX_SLOTS // 2])
+        return self
 
     def walk(self) -> Iterator[Slot]:
         pending = [self]
@@ -129,18 +134,20 @@ def align(left: Slot, right: Slot) -> tuple[int, Alignment]:
     weight = 1 + bool(left.variants and right.variants and not left.variants.keys().isdisjoint(right.variants))
     if not left.children or not right.children:
         return weight, []
-    below, best = {}, [[0] * (len(right.children) + 1)]
-    for i, one in enumerate(left.children):
-        above, row = best[-1], [0]
-        for j, other in enumerate(right.children):
+    labels = {child.label for child in left.children} & {child.label for child in right.children}
+    lefts, rights = ([at for at, child in enumerate(side.children) if child.label in labels] for side in (left, right))
+    below, best = {}, [[0] * (len(rights) + 1)]
+    for one in lefts:
+        above, row, label = best[-1], [0], left.children[one].label
+        for j, other in enumerate(rights):
             score = above[j + 1] if above[j + 1] > row[j] else row[j]
-            if one.label == other.label:
-                below[i, j] = align(one, other)
-                score = max(score, above[j] + below[i, j][0])
+            if label == right.children[other].label:
+                below[one, other] = align(left.children[one], right.children[other])
+                score = max(score, above[j] + below[one, other][0])
             row.append(score)
         best.append(row)
 
-    pairs, i, j = [], len(left.children), len(right.children)
+    pairs, i, j = [], len(lefts), len(rights)
     while best[i][j]:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -148,7 +155,7 @@ def align(left: Slot, right: Slot) -> tuple[int, Alignment]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.append((i, j, below[i, j][1]))
+            pairs.append((lefts[i], rights[j], below[lefts[i], rights[j]][1]))
     return weight + best[-1][-1], pairs[::-1]
 
 

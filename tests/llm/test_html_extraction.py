@@ -27,7 +27,7 @@ SITES = {
         "<div>{short}</div>"
     ),
     "table": "<table><tr><td>{notice}<tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>Page {short}</table>",
-    "apart": '<form><div class="with-sidebar"><div><h1>{title}</h1></div><div class="c">{body}</div></div></form>',
+    "apart": '<form><div class="sidebar-layout"><div><h1>{title}</h1></div><div class="c">{body}</div></div></form>',
 }
 
 
@@ -64,6 +64,8 @@ def wrapper_of(htmls):
         ("<p>cut off<script>never closed", "cut off"),
         ("<p>cut off<a href='", "cut off"),
         ("<div>" * 5000 + "deep", "deep"),
+        ('<article class="post tag-social comments-open"><p>kept</article><p class="social">no', "kept"),
+        ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
         ("no markup", "no markup"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
     ],
@@ -91,6 +93,8 @@ def test_copies_and_common_paragraphs_are_not_taken_for_template():
     assert main_text(html, wrapper_of([html] * 20)) == text
     htmls = [f"<article><h1>{n}</h1><p>own {n}</p>{'<p>common</p>' * (n > 0)}</article>" for n in range(20)]
     assert main_text(htmls[5], wrapper_of(htmls)) == "5 own 5 common"
+    near_copies = [f"<article><h1>same</h1><p>edit {n}</p></article>" for n in range(3)]
+    assert main_text(near_copies[0], wrapper_of(near_copies)) == "same edit 0"
 
 
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
