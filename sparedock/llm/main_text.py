@@ -11,7 +11,7 @@ from sparedock.llm.wrappers import FLOW_TAGS, Alignment, Slot, align
 _MENU_LINK_SHARE = 0.7
 _NEVER_MENUS = FLOW_TAGS | {"article", "body", "main"}
 
-# The shares of the varying text that make a node the article: if it is marked as one, and if it is not.
+# The shares of the varying text that make a node the article: if it is marked or has the headline, and if not.
 _LANDMARK_SHARE = 0.25
 _DOMINANT_SHARE = 0.6
 
@@ -83,21 +83,27 @@ class _Page:
             marked = max(self._kept(node, tag), key=weight, default=None)
             if marked and (weight(marked) >= _LANDMARK_SHARE * weight(node) or any(self._kept(marked, "h1"))):
                 node = marked
-        while node.tag != "article":
-            children = [child for child in node.children if child not in self._dropped and weight(child)]
-            heaviest = max(children, key=weight, default=None)
-            if not heaviest or heaviest.tag in _ARTICLE_PARTS or weight(heaviest) < _DOMINANT_SHARE * weight(node):
-                break
-            if any(child is not heaviest and self._continues(child, heaviest) for child in children):
-                break
-            node = heaviest
+        while node.tag != "article" and (inner := self._holder(node)):
+            node = inner
         return node
 
+    def _holder(self, node: Node) -> Node | None:
+        """The child that has the whole article: the one with the headline and much text, or else with most text."""
+        weight = self._weights.__getitem__
+        children = [child for child in node.children if child not in self._dropped and weight(child)]
+        boxes = [child for child in children if child.tag not in _ARTICLE_PARTS]
+        headed = [box for box in boxes if any(map(weight, self._kept(box, "h1"))) and any(self._kept(box, "p"))]
+        for candidates, share in ((headed, _LANDMARK_SHARE), (boxes, _DOMINANT_SHARE)):
+            best = max(candidates, key=weight, default=None)
+            if best and weight(best) >= share * weight(node):
+                return None if any(child is not best and self._continues(child, best) for child in children) else best
+        return None
+
     @staticmethod
-    def _continues(sibling: Node, heaviest: Node) -> bool:
+    def _continues(sibling: Node, holder: Node) -> bool:
         """Whether a sibling belongs to the same article: it is running text, or another section like it."""
         is_plain = sibling.label in ("div", "table", "td", "tr")
-        return sibling.label in ("p", "h2", "h3") or (sibling.label == heaviest.label and not is_plain)
+        return sibling.label in ("p", "h2", "h3") or (sibling.label == holder.label and not is_plain)
 
     def _headline_before(self, article: Node) -> list[str]:
         headline, pending = [], [self._root]

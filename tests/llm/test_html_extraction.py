@@ -26,6 +26,7 @@ SITES = {
         "<div>{links}</div><div>{notice}</div><div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div>"
         "<div>{short}</div>"
     ),
+    "outweighed": '<div class="a"><h1>{title}</h1>{body}</div><div class="b"><div class="c"><p>{noise}</div></div>',
     "table": "<table><tr><td>{notice}<tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>Page {short}</table>",
     "apart": '<form><div class="sidebar-layout"><div><h1>{title}</h1></div><div class="c">{body}</div></div></form>',
 }
