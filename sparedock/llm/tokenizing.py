@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -13,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from sparedock.llm.arrays import as_binaries, byte_lengths, offsets_of, slices
 
@@ -48,11 +48,6 @@ class TextEncoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self.by_words = bool(suffix and self._tokenizer.normalizer and self._tokenizer.pre_tokenizer)
         if self.by_words:
-            self._bare = Tokenizer(self._tokenizer.model)
-            self._bare.pre_tokenizer = WhitespaceSplit()
-            vocabulary = self._tokenizer.get_vocab()
-            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
             self._spellings = dict(self._plain_letters())
             probe = pa.array([_PROBE])
             self.by_words = next(self._encode_by_words(probe)) == self._encode_whole(probe)
@@ -94,12 +89,13 @@ class TextEncoder:
 
     def _encode_stems(self, stems: pa.Array) -> pa.Array:
         """Runs of plain letters go straight to the model, past the much slower normaliser and splitter."""
-        ids = [np.empty(0, ID_TYPE)]
+        ids, offsets = array("I"), array("q", [0])
         for rows in slices(byte_lengths(stems), _CALL_BYTES):
             spelled = " ".join(stems[rows].to_numpy(zero_copy_only=False)).translate(self._spellings)
-            ids.append(np.array(self._bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, ID_TYPE))
-        ids = np.concatenate(ids)
-        return as_binaries(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+            for tokens in map(self._tokenizer.model.tokenize, spelled.split(" ")):
+                ids.fromlist([token.id for token in tokens])
+                offsets.append(len(ids))
+        return as_binaries(np.array(ids, ID_TYPE), np.array(offsets))
 
     def _plain_letters(self) -> Iterator[tuple[int, str]]:
         """The cased Latin, Greek and Cyrillic letters that never split a word, each as the model sees it."""
