@@ -17,7 +17,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparedock.llm.arrays import bounded, offsets_of, ranges
+from sparedock.llm.arrays import byte_lengths, offsets_of, ranges, slices
 from sparedock.llm.frames import column, spread, text_of
 from sparedock.llm.postings import MAX_SHARD_DOCS, SHARD_SCHEMA, Postings, ShardSearcher
 from sparedock.operators.joins import skew_safe_join
@@ -26,7 +26,7 @@ from sparedock.runtime.sizing import core_count
 
 # The text in one shard of the index, and in one broadcast block of queries. A longer text goes alone.
 SHARD_BYTES = 40 << 20
-QUERY_BLOCK_BYTES = 32 << 20
+QUERY_BLOCK_BYTES = 64 << 20
 
 # Each wave of shards is this many times all earlier ones together.
 _WAVE_GROWTH = 7
@@ -98,14 +98,15 @@ def top_matches(
         if not seen.get("bytes") or not index.documents:
             return spark.createDataFrame([], _RESULTS)
         dealt = texts.repartition(int(1.1 * seen["bytes"] / block_bytes) + 1)
-        blocks = materialize(_sharded(dealt, block_bytes), f"{folder}/blocks")
+        blocks = materialize(_sharded(dealt, block_bytes), f"{folder}/blocks", partition_by="shard")
         idf = materialize(_inverse_frequencies(index, blocks), f"{folder}/idf", partition_by="shard")
         for (number,) in blocks.select("shard").toLocalIterator():
             own = F.col("shard") == number
             block = Postings.of_row(blocks.where(own).toArrow(), 0)
-            shared = spark.sparkContext.broadcast(_by_query(block, idf.where(own).toArrow()))
-            best = _search_in_waves(index, shared, len(block.ids), k, k1, b, f"{folder}/best-{number}")
-            names = spark.createDataFrame(pa.table({"query": np.arange(len(block.ids)), "query_id": block.ids}))
+            ids, *arrays = _by_query(block, idf.where(own).toArrow())
+            shared = spark.sparkContext.broadcast(arrays)
+            best = _search_in_waves(index, shared, len(ids), k, k1, b, f"{folder}/best-{number}")
+            names = spark.createDataFrame(pa.table({"query": np.arange(len(ids)), "query_id": ids}))
             named = best.join(F.broadcast(names), "query").selectExpr("query_id", "rank", "id AS doc_id", "score")
             named.write.parquet(results, mode="append")
             shared.destroy()
@@ -119,9 +120,7 @@ def _texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _sharded(texts: DataFrame, shard_bytes: int) -> DataFrame:
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        limited = bounded(batches, "text", shard_bytes)
-        shards = (rows.slice(at, MAX_SHARD_DOCS) for rows in limited for at in range(0, len(rows), MAX_SHARD_DOCS))
-        for number, rows in enumerate(shards, part << 32):
+        for number, rows in enumerate(_filled(batches, shard_bytes), part << 32):
             postings = Postings.of_texts(rows["id"], rows["text"])
             pa.default_memory_pool().release_unused()
             yield pa.record_batch({"part": [part], "shard": [number], **postings.as_row()})
@@ -129,6 +128,18 @@ def _sharded(texts: DataFrame, shard_bytes: int) -> DataFrame:
     return texts.mapInArrow(invert, f"part long, shard long, {SHARD_SCHEMA}")
 
 
+def _filled(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows in batches as full as a shard may be. Every pair of shard and block has a price, so fewer are better."""
+    last = None
+    for batch in filter(len, batches):
+        rows = batch if last is None else pa.concat_batches([last, batch])
+        sizes = np.maximum(byte_lengths(rows["text"]), limit // MAX_SHARD_DOCS + 1)
+        *full, last = (rows[part] for part in slices(sizes, limit))
+        yield from full
+    if last is not None:
+        yield last
+
+
 def _inverse_frequencies(index: SearchIndex, blocks: DataFrame) -> DataFrame:
     asked = blocks.selectExpr("shard", "posexplode(terms) AS (place, term)")
     idf = f"ln(1 + ({index.documents}D - documents + 0.5D) / (documents + 0.5D)) AS idf"
@@ -136,15 +147,20 @@ def _inverse_frequencies(index: SearchIndex, blocks: DataFrame) -> DataFrame:
 
 
 def _by_query(block: Postings, known: pa.Table) -> tuple:
-    """A block's terms and their inverse frequencies, then the queries as ``ShardSearcher.search`` takes them."""
+    """A block's query ids, its terms, their inverse frequencies, and the queries as a ``ShardSearcher`` takes them.
+
+    Queries with the same most frequent term come together, since they read many of the same lists.
+    """
     idf = np.zeros(len(block.terms))
     idf[known["place"].to_numpy()] = known["idf"].to_numpy()
-    frequent_first = np.argsort(idf, kind="stable").astype(np.int32)
+    frequent_first = np.argsort(np.where(idf > 0, idf, np.inf), kind="stable").astype(np.int32)
     sizes = block.sizes[frequent_first]
     entries = ranges(offsets_of(block.sizes)[frequent_first], sizes)
-    order = np.argsort(block.docs[entries], kind="stable")
-    bounds = offsets_of(np.bincount(block.docs, minlength=len(block.ids)))
-    return block.terms, idf, bounds, np.repeat(frequent_first, sizes)[order], block.counts[entries[order]]
+    queries = pa.array(block.docs[entries]).dictionary_encode()
+    numbers = queries.indices.to_numpy().astype(block.docs.dtype)
+    order, bounds = np.argsort(numbers, kind="stable"), offsets_of(np.bincount(numbers))
+    terms, counts = np.repeat(frequent_first, sizes)[order], block.counts[entries[order]]
+    return block.ids.take(queries.dictionary), block.terms, idf, bounds, terms, counts
 
 
 def _search_in_waves(
