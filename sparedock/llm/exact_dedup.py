@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparedock.llm.frames import identity, keep_documents, text_of
+from sparedock.llm.frames import IDENTITY, identity, keep_documents, text_of
 from sparedock.operators.joins import sized_join, skew_safe_join
 from sparedock.runtime.scratch import materialize, releasing_shuffles
 
@@ -26,10 +26,8 @@ _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 # A splitter holds this much of a text, so the sample stays small however long the texts are.
 _SPLITTER_BYTES = 24
 
-_RUNS = (
-    "doc struct<id: long, digest: long>, keep_id long, group_size long, kept boolean, text_sha256 string, "
-    "open_run long, content binary"
-)
+_VERDICT = "keep_id long, group_size long, kept boolean, text_sha256 string"
+_RUNS = f"doc {IDENTITY}, {_VERDICT}, open_run long, content binary"
 
 
 def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

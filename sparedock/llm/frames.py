@@ -11,6 +11,9 @@ from sparedock.functions.sql import quoted
 from sparedock.operators.joins import skew_safe_join
 from sparedock.runtime.sizing import core_count, is_small
 
+# Both fields may be null, as after reading a table. Structs that differ in that are cast in a join, and so reshuffled.
+IDENTITY = "struct<id: long, digest: long>"
+
 
 def column(name: str) -> Column:
     return F.col(quoted(name))
@@ -23,7 +26,7 @@ def text_of(name: str) -> Column:
 
 def identity(id_col: str, text_col: str) -> Column:
     """A struct of ``id`` and ``digest`` that names a document even if its id is null or taken by another text."""
-    return F.struct(column(id_col).cast("long").alias("id"), F.xxhash64(text_of(text_col)).alias("digest"))
+    return F.struct(column(id_col).cast("long"), F.xxhash64(text_of(text_col))).cast(IDENTITY)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

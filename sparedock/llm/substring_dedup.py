@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from sparedock.llm.arrays import bounded, byte_lengths, changes, flat_bytes, offsets_of, ranges, slices, true_runs
 from sparedock.llm.burrows_wheeler import equal_windows, terminated
-from sparedock.llm.frames import column, identity, split_groups, spread, text_of, unused_name
-from sparedock.operators.joins import skew_safe_join, union_all
+from sparedock.llm.frames import IDENTITY, column, identity, split_groups, spread, text_of, unused_name
+from sparedock.operators.joins import union_all
 from sparedock.runtime.scratch import materialize, materialize_measured, releasing_shuffles, work_folder
 from sparedock.runtime.sizing import shuffle_partitions
 
@@ -32,15 +32,16 @@ MIN_LENGTH = 400
 # About this many snippets of one anchor meet in a task at most.
 GROUP_LIMIT = 512
 
-# A transform covers about this many bytes, and takes some eighty times as much memory.
-_BLOCK_BYTES = 1 << 19
+# A transform covers about this many bytes at most, and takes some eighty times as much memory.
+_BLOCK_BYTES = 1 << 20
 
 # Windows are hashed this many at a time, which keeps the work in the processor's cache.
 _HASHED_WINDOWS = 1 << 15
 _HASH_BASE = 0x9E3779B97F4A7C15
 _BATCH_BYTES = 16 << 20
 
-_DOC = "doc struct<id: long, digest: long>"
+_DOC = f"doc {IDENTITY}"
+_SPANS = f"{_DOC}, start int, stop int, content binary"
 
 
 def mark_repeats(
@@ -61,9 +62,8 @@ def mark_repeats(
     """
     if min_length < 1 or group_limit < 2:
         raise ValueError("A repeat has at least one byte, and a group at least two snippets.")
-    texts = docs.select(
-        identity(id_col, text_col).alias("doc"), F.lit(0).alias("base"), text_of(text_col).cast("binary").alias("content")
-    )
+    content = text_of(text_col).cast("binary")
+    texts = docs.select(identity(id_col, text_col), F.lit(0), content).toDF("doc", "base", "content")
     spans = _repeated_spans(spread(texts.where(F.length("content") >= min_length)), min_length, group_limit)
     doc, found = unused_name(docs, "doc"), unused_name(docs, "found")
     named = docs.withColumn(doc, identity(id_col, text_col))
@@ -117,10 +117,11 @@ def _repeated_spans(fragments: DataFrame, length: int, group_limit: int) -> Data
     found, slack = [], 2 * length // 3
     with work_folder(spark) as folder, releasing_shuffles(spark):
         while True:
-            snippets = _shared_snippets(fragments, length, length - slack, group_limit, f"{folder}/anchors-{len(found)}")
+            own = f"{folder}/pass-{len(found)}"
+            snippets = _shared_snippets(fragments, length, length - slack, group_limit, f"{own}/anchors")
             grouped = snippets.repartition(shuffle_partitions(snippets), "group").sortWithinPartitions("group")
-            searched = grouped.mapInArrow(partial(_search, length=length), f"{_DOC}, start int, stop int, content binary")
-            results, seen = materialize_measured(searched, "count(content) AS open", path=f"{folder}/found-{len(found)}")
+            searched = grouped.mapInArrow(partial(_search, length=length), _SPANS)
+            results, seen = materialize_measured(searched, "count(content) AS open", path=f"{own}/spans")
             found.append(results.where("content IS NULL").drop("content"))
             if not seen.get("open"):
                 return materialize(_merged(union_all(found)))
@@ -134,8 +135,12 @@ def _shared_snippets(fragments: DataFrame, length: int, anchor_length: int, grou
     anchors = materialize(fragments.mapInArrow(runs, f"{_DOC}, base int, at int, size int, anchor long"), path)
     shared = split_groups(anchors, "anchor", group_limit, F.expr("struct(doc, base + at)"), min_rows=2)
     cut = "struct(at, size, xxhash64(anchor, part) AS group, parts > 1 AS is_split)"
-    cuts = shared.groupBy("doc", "base").agg(F.expr(f"collect_set({cut}) AS cuts"))
-    listed = skew_safe_join(fragments, cuts, ["doc", "base"]).selectExpr("doc", "base", "content", "inline(cuts)")
+    source = F.struct("doc", "base").cast(f"struct<{_DOC}, base int>").alias("source")
+    cuts = shared.groupBy(source).agg(F.expr(f"collect_set({cut}) AS cuts"))
+    # Repeated rows share their spans, and two of them show all that any number would.
+    copy_no = F.row_number().over(Window.partitionBy("source").orderBy("source"))
+    twice = fragments.select(source, "content").withColumn("copy_no", copy_no).where("copy_no <= 2")
+    listed = twice.join(cuts.hint("merge"), "source").selectExpr("source.*", "content", "inline(cuts)")
     return listed.selectExpr(
         "group", "is_split", "doc", "base + at AS start", "substring(content, at + 1, size) AS content"
     )
@@ -214,10 +219,19 @@ def _search(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         _, first_row, copies = np.unique(string_of, return_index=True, return_counts=True)
         sizes = byte_lengths(strings)
         bases = offsets_of(sizes + 1)
-        repeated, first = equal_windows(terminated(flat_bytes(strings), sizes), length)
         is_window = np.arange(bases[-1]) < np.repeat(bases[1:] - length, sizes + 1)
-
-        starts, stops = true_runs(repeated | (is_window & np.repeat(copies > 1, sizes + 1)))
+        repeated, first = is_window & np.repeat(copies > 1, sizes + 1), is_window.copy()
+
+        # In a group whose every snippet has a copy, all windows repeat and the transform has nothing to add.
+        group_of = np.cumsum(changes(block["group"].to_numpy()))
+        undecided = np.bincount(string_of, np.bincount(group_of, copies[string_of] == 1)[group_of]) > 0
+        if undecided.any():
+            searched = np.repeat(undecided, sizes + 1)
+            equal, earliest = equal_windows(terminated(flat_bytes(strings.filter(undecided)), sizes[undecided]), length)
+            repeated[searched] |= equal
+            first[searched] &= earliest
+
+        starts, stops = true_runs(repeated)
         first_run = np.searchsorted(starts, bases)
         counts = np.diff(first_run)[string_of]
         rows, runs = np.repeat(np.arange(len(block)), counts), ranges(first_run[string_of], counts)
@@ -225,7 +239,7 @@ def _search(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield _spans(block, rows, starts[runs] - base, stops[runs] - base + length - 1, with_content=False)
 
         is_split = np.bincount(string_of, block["is_split"].to_numpy(zero_copy_only=False)) > 0
-        starts, stops = true_runs(first & is_window & np.repeat(is_split, sizes + 1))
+        starts, stops = true_runs(first & np.repeat(is_split, sizes + 1))
         owners = np.searchsorted(bases, starts, "right") - 1
         base = bases[owners]
         yield _spans(block, first_row[owners], starts - base, stops - base + length - 1, with_content=True)

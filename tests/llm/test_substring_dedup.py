@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sparedock.llm import mark_repeats, remove_repeats
 from sparedock.llm.burrows_wheeler import equal_windows, terminated
-from sparedock.llm.substring_dedup import remaining_bytes
+from sparedock.llm.substring_dedup import _shared_snippets, remaining_bytes
+from sparedock.runtime.scratch import materialize
 from tests.builders import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose
@@ -63,6 +65,15 @@ def test_hot_anchors_are_split_without_losing_a_match(spark, as_large, configure
     assert_marks_as_brute_force(spark, rows, len(line.encode()) + 3, group_limit=24)
 
 
+def test_a_row_that_repeats_many_times_is_cut_only_twice_and_texts_are_shuffled_once(spark, as_large, tmp_path, capsys):
+    content = F.lit(prose("hot", 100).encode()).alias("content")
+    fragments = materialize(spark.range(500).select(F.expr("struct(7L AS id, 0L AS digest) AS doc"), content))
+    snippets = _shared_snippets(fragments.withColumn("base", F.lit(0)), 400, 134, 512, str(tmp_path / "anchors"))
+    snippets.explain()
+    assert len(re.findall(r"Exchange .*source#", capsys.readouterr().out)) == 1
+    assert set(Counter(row.start for row in snippets.collect()).values()) == {2}
+
+
 def test_removal_leaves_valid_text_and_drops_only_what_it_empties(spark):
     shared = "0123456789"
     rows = [(1, f"aä{shared}é!"), (2, f"bŤ{shared}è?"), (3, f"{shared}\n")]
