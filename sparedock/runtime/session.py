@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # A load compiles several classes for each table, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A plan is described anew after every stage, and a load has hundreds of small ones.
+    "spark.sql.ui.explainMode": "simple",
     # Recording Python call sites costs several JVM calls for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
