@@ -110,7 +110,7 @@ class ShardSearcher:
     def __init__(self, shard: Postings, idf: np.ndarray, average_length: float, k1: float, b: float):
         """``idf`` has a corpus-wide value for each of the shard's terms, or 0 where no query has the term."""
         self._size = -(-len(shard.ids) // _BLOCK_DOCS) * _BLOCK_DOCS
-        self._tie_order = pc.rank(shard.ids, null_placement="at_end").to_numpy()
+        self._tie_order = pc.rank(shard.ids, null_placement="at_end").to_pylist()
         asked = np.repeat(idf > 0, shard.sizes)
         docs, counts = shard.docs[asked], shard.counts[asked]
         # The lists are numbered anew. One more, an empty one, stands for the terms that the shard lacks.

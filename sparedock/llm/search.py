@@ -28,7 +28,9 @@ from sparedock.runtime.sizing import core_count
 SHARD_BYTES = 40 << 20
 QUERY_BLOCK_BYTES = 64 << 20
 
-# Each wave of shards is this many times all earlier ones together.
+# A search without thresholds costs more than twice as much. So the first wave has few shards, and up to
+# about this many tasks share the queries for each. A later wave is so many times all earlier ones together.
+_FIRST_WAVE_LANES = 8
 _WAVE_GROWTH = 7
 
 _MATCHES = "query int, id long, score double"
@@ -167,13 +169,14 @@ def _search_in_waves(
     index: SearchIndex, block: Broadcast, queries: int, k: int, k1: float, b: float, folder: str
 ) -> DataFrame:
     """The ranked matches of one block. Later shards start from the thresholds that the earlier ones have set."""
-    context = index.shards.sparkSession.sparkContext
+    context, cores = index.shards.sparkSession.sparkContext, core_count(index.shards)
     ranking = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
     best, thresholds, done = None, np.zeros(queries), 0
     while done < index.parts:
-        end = done + max(core_count(index.shards), _WAVE_GROWTH * done)
+        end = done + (max(cores, _WAVE_GROWTH * done) if done else cores // _FIRST_WAVE_LANES or 1)
+        wave = _in_lanes(index.shards.where(F.col("part").between(done, end - 1)), end, 1 if done else cores // end)
         floors = context.broadcast(thresholds)
-        found = _searched(index.shards.where(F.col("part").between(done, end - 1)), block, floors, index, k, k1, b)
+        found = _searched(wave, block, floors, index, k, k1, b)
         merged = found if best is None else found.unionByName(best.drop("rank"))
         ranked = merged.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
         best, done = materialize(ranked, f"{folder}/{done}"), end
@@ -184,23 +187,32 @@ def _search_in_waves(
     return best
 
 
+def _in_lanes(shards: DataFrame, parts: int, lanes: int) -> DataFrame:
+    """Each shard once for every ``lane``, which is one of ``lanes`` equal shares of the queries."""
+    copies = shards.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane", f"{lanes} AS lanes")
+    return copies if lanes == 1 else copies.repartitionById(parts * lanes, F.expr("int(part * lanes + lane)"))
+
+
 def _searched(
     shards: DataFrame, block: Broadcast, floors: Broadcast, index: SearchIndex, k: int, k1: float, b: float
 ) -> DataFrame:
     average_length = index.average_length
 
-    def search(shard: Postings) -> pa.RecordBatch:
+    def search(shard: Postings, lane: int, lanes: int) -> pa.RecordBatch:
         vocabulary, idf, bounds, terms, counts = block.value
         local = pc.index_in(vocabulary, shard.terms).fill_null(-1).to_numpy()
         local_idf = np.zeros(len(shard.terms))
         local_idf[local[local >= 0]] = idf[local >= 0]
         searcher = ShardSearcher(shard, local_idf, average_length, k1, b)
-        found = searcher.search(bounds, local[terms], counts, floors.value, k)
-        matches = np.fromiter(((query, *match) for query, own in enumerate(found) for match in own), "i4, i4, f8")
+        first, stop = (len(floors.value) * share // lanes for share in (lane, lane + 1))
+        found = searcher.search(bounds[first : stop + 1], local[terms], counts, floors.value[first:stop], k)
+        matches = np.fromiter(((n, *match) for n, own in enumerate(found, first) for match in own), "i4, i4, f8")
         queries, docs, scores = (matches[name] for name in matches.dtype.names)
         return pa.record_batch({"query": queries, "id": shard.ids.take(docs), "score": scores})
 
     def search_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (search(Postings.of_row(batch, row)) for batch in batches for row in range(len(batch)))
+        for batch in batches:
+            for row in range(len(batch)):
+                yield search(Postings.of_row(batch, row), batch["lane"][row].as_py(), batch["lanes"][row].as_py())
 
     return shards.mapInArrow(search_each, _MATCHES)
