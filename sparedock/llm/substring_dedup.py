@@ -123,7 +123,7 @@ def _repeated_spans(fragments: DataFrame, length: int, group_limit: int) -> Data
             searched = grouped.mapInArrow(partial(_search, length=length), _SPANS)
             results, seen = materialize_measured(searched, "count(content) AS open", path=f"{own}/spans")
             found.append(results.where("content IS NULL").drop("content"))
-            if not seen.get("open"):
+            if not seen["open"]:
                 return materialize(_merged(union_all(found)))
             fragments = results.where("content IS NOT NULL").selectExpr("doc", "start AS base", "content")
             slack //= 8

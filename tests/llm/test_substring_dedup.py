@@ -1,7 +1,9 @@
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -57,6 +59,18 @@ def test_odd_rows_and_passages_at_the_edge_of_the_minimum_length(spark):
     assert_marks_as_brute_force(spark, [*odd_rows(), *enumerate(texts, 100)], 400)
 
 
+@pytest.mark.parametrize("length", [2, 30])
+def test_random_texts_of_few_and_periodic_parts(spark, length):
+    chance = random.Random(length)
+
+    def part():
+        unit = "".join(map(chr, chance.choices(range(48, chance.choice([50, 300])), k=chance.randint(1, 9))))
+        return (unit * 40)[: chance.randint(1, 40)]
+
+    rows = [(n, "".join(part() for _ in range(chance.randint(0, 5)))) for n in range(400)]
+    assert_marks_as_brute_force(spark, rows, length, group_limit=64)
+
+
 def test_hot_anchors_are_split_without_losing_a_match(spark, as_large, configure):
     """A line in every text is too short to count, unless the neighbouring bytes of two texts agree as well."""
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
