@@ -27,6 +27,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
     for batch in batches:
         for rows in slices(byte_lengths(batch[column]), limit):
             yield batch[rows]
+            # Workers are reused, and would otherwise keep their peak memory for all later tasks.
+            pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:

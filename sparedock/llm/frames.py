@@ -57,13 +57,14 @@ def spread(frame: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row of ``docs`` for each ``identity`` in the ``doc`` column of ``kept``."""
+    """One row of ``docs`` for each of the distinct ``identity`` values in the ``doc`` column of ``kept``."""
     doc, place = unused_name(docs, "doc"), unused_name(docs, "place")
     others = F.struct(*(column(name) for name in docs.columns if name != text_col)).cast("string")
     among_repeats = Window.partitionBy(doc).orderBy(column(text_col).isNull(), others)
     named = docs.withColumn(doc, identity(id_col, text_col))
     once = named.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1)
-    return once.join(kept.select(F.col("doc").alias(doc)).hint("merge"), doc, "semi").drop(doc, place)
+    # A semi join would be moved below the window, where it needs a shuffle of the texts of its own.
+    return once.join(kept.select(F.col("doc").alias(doc)).hint("merge"), doc).drop(doc, place)
 
 
 def split_groups(rows: DataFrame, key: str, limit: int, salt: Column, min_rows: int = 1) -> DataFrame:
