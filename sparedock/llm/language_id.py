@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparedock.llm.frames import column, spread, text_of, unused_name, with_fields
+from sparedock.llm.frames import column, long_array, spread, text_of, unused_name, with_fields
 from sparedock.llm.ngram_features import NgramCounter
 from sparedock.runtime.scratch import materialize_measured, work_folder
 from sparedock.runtime.sizing import collect_bounded
@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 # Features times languages. This bounds the model, which is broadcast.
 MAX_WEIGHTS = 1 << 24
 
+_ROWS_PER_LANE = 25
 _ROWS_PER_SHARD = 1000
 
 # One sampled document in so many calibrates instead of training.
@@ -151,14 +152,14 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     *,
-    min_score: float = 0.65,
+    min_score: float = 0.5,
     languages: Iterable[str] | None = None,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of the ``languages`` with at least this probability.
 
-    By default all the model's languages are wanted. Texts without a letter always go. A model that knows
-    no language has no grounds to reject any other text.
+    By default a text stays if one of the model's languages is as likely as all others together. Texts without
+    a letter always go. A model that knows no language has no grounds to reject any other text.
     """
     if not model.languages:
         return docs.where(text_of(text_col).rlike(r"\p{L}"))
@@ -189,25 +190,32 @@ def _document_frequencies(labelled: DataFrame, bits: int) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, distinct_texts: Mapping[str, int], limit: int) -> DataFrame:
-    """Each language's texts with the lowest hashes. A threshold keeps all but a few more out of the shuffle."""
+    """At most ``limit`` of each language's texts, by their hashes.
+
+    A threshold keeps all but a few more out of the shuffle. The exact bound is then kept in small lanes, so
+    that no task holds a whole language's sample.
+    """
     names = F.array(*map(F.lit, distinct_texts))
     shares = F.array(*(F.lit(1.25 * limit / max(count, 1)) for count in distinct_texts.values()))
+    lanes = F.get(long_array(min(count, limit) // _ROWS_PER_LANE or 1 for count in distinct_texts.values()), "label")
     drawn = labelled.select(
         (F.array_position(names, F.col("lang")) - 1).cast("int").alias("label"),
         F.shiftrightunsigned(F.xxhash64("text"), 11).alias("draw"),
         "text",
     ).where(F.col("draw") / (1 << 53) < F.get(shares, "label"))
-    once = drawn.groupBy("label", "draw").agg(F.min("text").alias("text"))
-    placed = once.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-    return placed.where(F.col("place") <= limit).withColumn("calibrates", F.col("place") % _CALIBRATION_EVERY == 0)
+    once = drawn.groupBy("label", "draw").agg(F.min("text").alias("text")).withColumn("lane", F.col("draw") % lanes)
+    placed = once.withColumn("place", F.row_number().over(Window.partitionBy("label", "lane").orderBy("draw")))
+    within_limit = placed.where(F.col("place") * lanes <= limit)
+    return within_limit.withColumn("calibrates", F.col("place") % _CALIBRATION_EVERY == 0)
 
 
 def _train(sample: DataFrame, shards: int, untrained: LanguageModel, optimizer: Ftrl) -> np.ndarray:
     state, bits = np.zeros((2, *untrained.weights.shape), np.float32), untrained.feature_bits
-    sharded = sample.withColumn("shard", F.col("place") % shards).repartitionById(shards, "shard").groupBy("shard")
+    sharded = sample.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards))).repartitionById(shards, "shard")
     for epoch in range(optimizer.epochs):
         shared = sample.sparkSession.sparkContext.broadcast((untrained.idf, state, epoch))
-        steps = sharded.applyInArrow(_shard_learner(shared, bits, optimizer), "cell long, z float, n float")
+        learn = _shard_learner(shared, bits, optimizer)
+        steps = sharded.groupBy("shard").applyInArrow(learn, "cell long, z float, n float")
         sums = steps.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
         shared.destroy()
         for values, name in zip(state, "zn"):
