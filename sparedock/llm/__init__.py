@@ -18,7 +18,7 @@ from sparedock.llm.language_id import LanguageModel, fit_language_model, identif
 from sparedock.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from sparedock.llm.search import SearchIndex, build_index, top_matches
 from sparedock.llm.sentence_pieces import decode_pieces, encode_pieces
-from sparedock.llm.sharding import assign_shards, content_key
+from sparedock.llm.sharding import assign_shards, content_key, write_shards
 from sparedock.llm.simhash import drop_near_duplicates, near_duplicates
 from sparedock.llm.substring_dedup import mark_repeats, remove_repeats
 from sparedock.llm.url_filter import UrlRule, judge_urls
@@ -51,4 +51,5 @@ __all__ = [
     "pack_pieces",
     "remove_repeats",
     "top_matches",
+    "write_shards",
 ]

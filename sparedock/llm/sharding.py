@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparedock.llm.frames import column, long_array, text_of, unused_name
+from sparedock.runtime.files import glob_escaped
 from sparedock.runtime.scratch import materialize, work_folder
 from sparedock.runtime.sizing import shuffle_partitions
 
@@ -87,6 +88,21 @@ def assign_shards(
     return ranged.repartitionById(len(range_starts), F.col(part)).withColumns(placed).drop(sort_key, part)
 
 
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write the result of ``assign_shards`` as Parquet, with a folder ``shard=N`` for each shard that has rows.
+
+    The path must be new. Nothing is exchanged again: each range becomes one file of consecutive slots, in
+    order. Returns a manifest with every ``file``, its ``shard``, its ``first_slot``, its ``rows`` and its
+    ``file_bytes``, from which a reader can find any slot. An empty table gives an empty manifest.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    written = sharded.sparkSession.read.schema("slot long, shard int").parquet(glob_escaped(path))
+    files = written.selectExpr("_metadata.file_path AS file", "shard", "slot", "_metadata.file_size")
+    return files.groupBy("file", "shard").agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("rows"), F.max("file_size").alias("file_bytes")
+    )
+
+
 def _find_splitters(sizes: DataFrame, goals: Mapping[Fraction, float]) -> dict[Fraction, _Splitter]:
     """For each share of the total size, a splitter that misses it by no more than the share it is mapped to."""
     found, probes = {}, set()

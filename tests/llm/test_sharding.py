@@ -1,10 +1,11 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sparedock.llm import assign_shards, content_key
+from sparedock.llm import assign_shards, content_key, write_shards
 from tests.builders import assert_same_rows
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows
 
@@ -51,3 +52,13 @@ def test_rows_are_exchanged_once_and_without_python(spark, capsys):
     by_content(documents(spark, [(n, str(n)) for n in range(50)]), 2).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
+
+
+@pytest.mark.parametrize("rows", [lambda: odd_rows() + [(n, str(n) * 2000) for n in range(10, 400)], list])
+def test_the_manifest_leads_to_every_slot_of_the_written_shards(spark, tmp_path, rows):
+    sharded, found = by_content(documents(spark, rows()), 3), []
+    for entry in write_shards(sharded, str(tmp_path / "shards")).collect():
+        stored = pq.read_table(entry.file, columns=["doc_id", "text"], partitioning=None).to_pylist()
+        assert len(stored) == entry.rows
+        found += [(*row.values(), entry.shard, slot) for slot, row in enumerate(stored, entry.first_slot)]
+    assert_same_rows(found, sharded.select("doc_id", "text", "shard", "slot"))
