@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,10 @@ import pyarrow.compute as pc
 
 from sparedock.llm.arrays import as_binaries, changes, offsets_of, slices
 
-SHARD_SCHEMA = "ids array<long>, lengths array<int>, terms array<string>, sizes array<int>, docs binary, counts binary"
+SHARD_SCHEMA = (
+    "ids array<long>, copies array<int>, lengths array<int>, terms array<string>, sizes array<int>, "
+    "holders array<int>, docs binary, counts binary"
+)
 
 # Documents are numbered within their shard in 16 bits.
 MAX_SHARD_DOCS = 1 << 16
@@ -38,9 +42,14 @@ _TIGHTNESS = 0.98
 
 
 class Postings(NamedTuple):
-    """``terms`` with lists of ``sizes`` entries, which lie end to end in ``docs`` and ``counts``."""
+    """``terms`` with lists of ``sizes`` entries, which lie end to end in ``docs`` and ``counts``.
+
+    Rows with the same text are one document, so a group of copies is indexed and scored once. ``ids`` has
+    the ids of each document's ``copies`` in turn, the smallest first.
+    """
 
     ids: pa.Array
+    copies: np.ndarray
     lengths: np.ndarray
     terms: pa.Array
     sizes: np.ndarray
@@ -50,7 +59,8 @@ class Postings(NamedTuple):
     @classmethod
     def of_texts(cls, ids: pa.Array, texts: pa.Array) -> Postings:
         """Terms are the runs of letters, marks and digits, in lower case."""
-        words = pc.ascii_split_whitespace(texts)
+        distinct = texts.dictionary_encode()
+        words = pc.ascii_split_whitespace(distinct.dictionary)
         bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
         parts = pc.split_pattern_regex(pc.utf8_lower(words.dictionary), _NOT_A_TERM)
         real = pc.not_equal(parts.flatten(), "")
@@ -63,25 +73,34 @@ class Postings(NamedTuple):
             own = bounds[rows.start : rows.stop + 1]
             found = terms_of_word.take(words.indices[own[0] : own[-1]])
             lengths.append(np.diff(found.offsets.to_numpy()[own - own[0]]))
-            docs = np.repeat(np.arange(rows.start, rows.stop), lengths[-1])
-            pairs.append(found.flatten().to_numpy().astype(np.int64) << 16 | docs)
-        pairs = np.concatenate(pairs)
+            pairs.append(found.flatten().to_numpy())
+        pairs, lengths = np.concatenate(pairs, dtype=np.int64), np.concatenate(lengths)
+        order = _alike_together(pairs, lengths)
+        numbers = np.argsort(order).astype(np.uint16)
+        pairs <<= 16
+        pairs |= np.repeat(numbers, lengths)
         pairs.sort()
         first = changes(pairs)
         counts = np.diff(np.flatnonzero(np.append(first, True)).astype("<u4"))
         pairs = pairs[first]
         docs = pairs.astype("<u2")
         pairs >>= 16
-        return cls(ids, np.concatenate(lengths), terms.dictionary, np.bincount(pairs).astype(np.int32), docs, counts)
+        members = pa.record_batch({"doc": numbers[distinct.indices.to_numpy()], "id": ids})
+        members = members.sort_by([("doc", "ascending"), ("id", "ascending")])
+        copies, sizes = (np.bincount(values).astype(np.int32) for values in (members["doc"].to_numpy(), pairs))
+        return cls(members["id"], copies, lengths[order], terms.dictionary, sizes, docs, counts)
 
     @classmethod
     def of_row(cls, batch: pa.RecordBatch | pa.Table, row: int) -> Postings:
-        ids, lengths, terms, sizes, docs, counts = (batch[name][row] for name in cls._fields)
+        ids, copies, lengths, terms, sizes, docs, counts = (batch[name][row] for name in cls._fields)
+        copies, lengths, sizes = (numbers.values.to_numpy() for numbers in (copies, lengths, sizes))
         docs, counts = np.frombuffer(docs.as_buffer(), "<u2"), np.frombuffer(counts.as_buffer(), "<u4")
-        return cls(ids.values, lengths.values.to_numpy(), terms.values, sizes.values.to_numpy(), docs, counts)
+        return cls(ids.values, copies, lengths, terms.values, sizes, docs, counts)
 
     def as_row(self) -> dict[str, pa.Array]:
-        lists = {name: getattr(self, name) for name in ("ids", "lengths", "terms", "sizes")}
+        """The fields, and as ``holders`` the number of rows that have each term."""
+        lists = {name: getattr(self, name) for name in ("ids", "copies", "lengths", "terms", "sizes")}
+        lists["holders"] = np.add.reduceat(self.copies[self.docs], offsets_of(self.sizes)[:-1], dtype=np.int32)
         whole = np.array([0, len(self.docs)])
         return {
             **{name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()},
@@ -89,6 +108,16 @@ class Postings(NamedTuple):
         }
 
 
+def _alike_together(terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An order for documents whose terms lie end to end: by their commonest term, then by length.
+
+    That term tells the language, so most lists are absent from most blocks and block maxima are tight.
+    """
+    frequencies, commonest = np.bincount(terms).astype(np.int32), np.zeros(len(lengths), np.int32)
+    commonest[lengths > 0] = np.maximum.reduceat(frequencies[terms], offsets_of(lengths)[:-1][lengths > 0])
+    return np.lexsort((lengths, commonest))
+
+
 class _Query(NamedTuple):
     """A query's terms, the most frequent first, with their lists' sizes and the leading ones' places as long lists."""
 
@@ -109,7 +138,8 @@ class ShardSearcher:
 
     def __init__(self, shard: Postings, idf: np.ndarray, average_length: float, k1: float, b: float):
         """``idf`` has a corpus-wide value for each of the shard's terms, or 0 where no query has the term."""
-        self._size = -(-len(shard.ids) // _BLOCK_DOCS) * _BLOCK_DOCS
+        self._size = -(-len(shard.lengths) // _BLOCK_DOCS) * _BLOCK_DOCS
+        self._rows = [range(*bounds) for bounds in pairwise(offsets_of(shard.copies).tolist())]
         self._tie_order = pc.rank(shard.ids, null_placement="at_end").to_pylist()
         asked = np.repeat(idf > 0, shard.sizes)
         docs, counts = shard.docs[asked], shard.counts[asked]
@@ -148,7 +178,7 @@ class ShardSearcher:
     def search(
         self, bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, k: int
     ) -> Iterator[list[tuple[int, float]]]:
-        """For each query, the best ``k`` documents that reach its threshold, each with its score.
+        """For each query, the best ``k`` rows that reach its threshold, as their places in ``ids`` and their scores.
 
         A query's terms lie between two ``bounds``, the most frequent first, with -1 for one that the shard
         lacks. A threshold of 0 means that none is known yet.
@@ -174,11 +204,12 @@ class ShardSearcher:
         certain = _TIGHTNESS * safety * safety
         bounds, long, unread = np.zeros(self._size, np.float32), len(query.places), len(query.terms)
         threshold *= safety
-        if not threshold and self._size >= 2 * k:
+        if not threshold:
             # The leaders on the short lists give a first threshold.
             self._read(bounds, query, slice(long, unread))
-            leaders, unread = np.argpartition(bounds, -2 * k)[-2 * k :], long
-            threshold = certain * np.sort(bounds[leaders] + self._look_up(leaders, query, long))[-k]
+            leaders, unread = _leaders(bounds, 2 * k), long
+            if len(leaders) >= k:
+                threshold = certain * np.sort(bounds[leaders] + self._look_up(leaders, query, long))[-k]
 
         upper = query.weights[:long] * self._list_max.take(query.places)
         pivot = upper.cumsum().searchsorted(_PIVOT_SHARE * threshold)
@@ -209,5 +240,15 @@ class ShardSearcher:
         factors = ((self._weight_of.take(self._doc_terms[own]), self._doc_impacts[own]) for own in entries)
         scores = [float(weights.astype(float) @ impacts.astype(float)) for weights, impacts in factors]
         self._weight_of[query.terms] = 0
-        matches = (match for match in zip(docs.tolist(), scores) if match[1] >= threshold)
+        reaching = (match for match in zip(docs.tolist(), scores) if match[1] >= threshold)
+        matches = ((row, score) for doc, score in reaching for row in self._rows[doc][:k])
         return sorted(matches, key=lambda match: (-match[1], self._tie_order[match[0]]))[:k]
+
+
+def _leaders(scores: np.ndarray, count: int) -> np.ndarray:
+    """So many documents with the highest scores above zero."""
+    # Each stripe has a document that reaches the lowest of their maxima, which leaves few to sort.
+    stripes = scores.reshape(-1, _BLOCK_DOCS).T
+    floor = stripes.max(axis=1).min() if count <= len(stripes) else 0
+    docs = (scores >= max(floor, _GRID)).nonzero()[0]
+    return docs[scores.take(docs).argsort()[-count:]]

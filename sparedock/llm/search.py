@@ -60,13 +60,13 @@ def build_index(
         _sharded(spread(_texts(docs, id_col, text_col)), shard_bytes),
         "max(part) + 1 AS parts",
         "sum(size(ids)) AS documents",
-        "sum(aggregate(lengths, 0L, (total, length) -> total + length)) AS terms",
+        "sum(aggregate(arrays_zip(lengths, copies), 0L, (total, doc) -> total + doc.lengths * doc.copies)) AS terms",
     )
-    listed = shards.selectExpr("inline(arrays_zip(terms, sizes)) AS (term, documents)")
+    listed = shards.selectExpr("inline(arrays_zip(terms, holders)) AS (term, documents)")
     with releasing_shuffles(docs.sparkSession):
         frequencies = materialize(listed.groupBy("term").agg(F.sum("documents").alias("documents")))
     average_length = (seen["terms"] or 1) / (seen["documents"] or 1)
-    return SearchIndex(shards, frequencies, seen["parts"] or 0, seen["documents"] or 0, average_length)
+    return SearchIndex(shards.drop("holders"), frequencies, seen["parts"] or 0, seen["documents"] or 0, average_length)
 
 
 def top_matches(
@@ -105,10 +105,10 @@ def top_matches(
         for (number,) in blocks.select("shard").toLocalIterator():
             own = F.col("shard") == number
             block = Postings.of_row(blocks.where(own).toArrow(), 0)
-            ids, *arrays = _by_query(block, idf.where(own).toArrow())
+            askers, *arrays = _by_query(block, idf.where(own).toArrow())
             shared = spark.sparkContext.broadcast(arrays)
-            best = _search_in_waves(index, shared, len(ids), k, k1, b, f"{folder}/best-{number}")
-            names = spark.createDataFrame(pa.table({"query": np.arange(len(ids)), "query_id": ids}))
+            best = _search_in_waves(index, shared, len(block.copies), k, k1, b, f"{folder}/best-{number}")
+            names = spark.createDataFrame(askers)
             named = best.join(F.broadcast(names), "query").selectExpr("query_id", "rank", "id AS doc_id", "score")
             named.write.parquet(results, mode="append")
             shared.destroy()
@@ -151,18 +151,18 @@ def _inverse_frequencies(index: SearchIndex, blocks: DataFrame) -> DataFrame:
 def _by_query(block: Postings, known: pa.Table) -> tuple:
     """A block's query ids, its terms, their inverse frequencies, and the queries as a ``ShardSearcher`` takes them.
 
-    Queries with the same most frequent term come together, since they read many of the same lists.
+    Rows with the same text are one ``query``. Alike queries are neighbours, and read many of the same lists.
     """
     idf = np.zeros(len(block.terms))
     idf[known["place"].to_numpy()] = known["idf"].to_numpy()
     frequent_first = np.argsort(np.where(idf > 0, idf, np.inf), kind="stable").astype(np.int32)
     sizes = block.sizes[frequent_first]
     entries = ranges(offsets_of(block.sizes)[frequent_first], sizes)
-    queries = pa.array(block.docs[entries]).dictionary_encode()
-    numbers = queries.indices.to_numpy().astype(block.docs.dtype)
-    order, bounds = np.argsort(numbers, kind="stable"), offsets_of(np.bincount(numbers))
+    numbers, queries = block.docs[entries], len(block.copies)
+    order, bounds = np.argsort(numbers, kind="stable"), offsets_of(np.bincount(numbers, minlength=queries))
     terms, counts = np.repeat(frequent_first, sizes)[order], block.counts[entries[order]]
-    return block.ids.take(queries.dictionary), block.terms, idf, bounds, terms, counts
+    askers = pa.table({"query": np.repeat(np.arange(queries), block.copies), "query_id": block.ids})
+    return askers, block.terms, idf, bounds, terms, counts
 
 
 def _search_in_waves(

@@ -40,6 +40,22 @@ def test_odd_rows_as_documents_and_as_queries(spark):
     assert_same_matches(found.collect(), list(brute_force.top_matches(rows, rows, 4)))
 
 
+def test_a_group_of_copies_is_indexed_and_scored_once_and_its_smallest_ids_win():
+    shard = Postings.of_texts(pa.array([None, *range(3000, 0, -1)]), pa.array(["hot text"] * 3000 + ["cold text"]))
+    assert sorted(shard.copies) == [1, 3000] and len(shard.docs) == 4
+    terms = shard.terms.to_pylist()
+    assert dict(zip(terms, shard.as_row()["holders"][0].as_py())) == {"hot": 3000, "text": 3001, "cold": 1}
+    searcher = ShardSearcher(shard, np.ones(3), 2, 1.2, 0.75)
+    (matches,) = searcher.search(np.array([0, 1]), np.array([terms.index("hot")]), np.ones(1), np.zeros(1), 3)
+    assert [shard.ids[row].as_py() for row, _ in matches] == [2, 3, 4]
+
+
+def test_more_matches_than_a_block_has_documents(spark):
+    rows = list(enumerate(zipf_texts(150) * 2))
+    found = top_matches(build_index(documents(spark, rows)), documents(spark, rows[::50]), k=70)
+    assert_same_matches(found.collect(), list(brute_force.top_matches(rows, rows[::50], 70)))
+
+
 def test_texts_without_terms_match_nothing(spark):
     docs = documents(spark, [(1, "?!"), (2, None)])
     assert not top_matches(build_index(docs), docs).collect()
@@ -49,7 +65,8 @@ def test_pruning_skips_most_postings_and_changes_nothing(monkeypatch):
     shard = Postings.of_texts(pa.array(range(2000)), pa.array(zipf_texts(2000)))
     searcher = ShardSearcher(shard, np.log(1 + (2000.5 - shard.sizes) / (shard.sizes + 0.5)), 60, 1.2, 0.75)
     term_of = np.repeat(np.arange(len(shard.terms)), shard.sizes)
-    queries = [sorted(term_of[shard.docs == doc], key=lambda term: -shard.sizes[term]) for doc in range(50)]
+    asked = np.repeat(np.arange(len(shard.copies)), shard.copies)[shard.ids.to_numpy() < 50]
+    queries = [sorted(term_of[shard.docs == doc], key=lambda term: -shard.sizes[term]) for doc in asked]
     bounds, terms, read = np.cumsum([0, *map(len, queries)]), np.concatenate(queries), searcher._read
 
     def results_and_postings():
