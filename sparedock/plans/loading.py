@@ -173,20 +173,26 @@ class CheckedLoad:
         """
         catalog, rows = self.staged.catalog, self.rows_by_table()
         check_references(version, catalog, purge)
-        purged = {}
+        # New folders are listed apart until the purges have ended, so neither has to wait for the other.
+        purged, added = {}, replace(version, folders={})
+
+        def append(table: Table) -> None:
+            if rows.get(table.name):
+                size = int(rows[table.name] * self.bytes_per_row)
+                added.append(spec_of(table), self._typed_rows(table, job, options), size)
 
         def update(table: Table) -> None:
             if on_table:
                 on_table(table.name)
-            purged[table.name] = purge_table(version, table, purge)
-            if rows.get(table.name):
-                size = int(rows[table.name] * self.bytes_per_row)
-                version.append(spec_of(table), self._typed_rows(table, job, options), size)
+            changes = [partial(purge_table, version, table, purge), partial(append, table)]
+            purged[table.name], _ = run_together(version.store.spark, changes)
 
         largest_first = sorted(catalog, key=lambda table: -rows.get(table.name, 0))
         updates = [partial(update, table) for table in largest_first]
         accounts = [partial(self._quarantine, version, job), partial(self._audit, version, job)]
         run_together(version.store.spark, accounts + updates)
+        for name, folders in added.folders.items():
+            version.folders.setdefault(name, {}).update(folders)
         return {name: counts for name, counts in sorted(purged.items()) if counts}
 
     def _typed_rows(self, table: Table, job: Job, options: LoadOptions) -> DataFrame:
