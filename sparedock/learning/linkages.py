@@ -1,13 +1,14 @@
 """Suggesting the vehicle linkages that a supplier has probably left out.
 
-Within its product group an article joins a *cohort* for every maker's number that it cites, which votes for
-its members' vehicles. It also joins two for every vehicle that it fits, which vote for the vehicles that come
-just before and just after that one in their members' lists.
+Within its product group an article joins a *cohort* for every maker's number that it cites and one for every
+vehicle that it fits. A cohort votes for all other vehicles of its members, however these are numbered.
 
 How far to trust a vote is learned from the counts alone: for every strength, the share of the cases in
-which the linkage exists. Only trusted votes are passed on to a cohort's members. Since those are mostly
-right, their number stays in proportion to the linkages, and even a huge cohort is never paired up.
-An article's own linkages never count as its evidence.
+which the linkage exists. Only trusted votes are passed on to a cohort's members, so even the members of a
+huge cohort are never paired up. An article's own linkages never count as its evidence.
+
+Vehicles with the same articles are a *family*, and articles with the same vehicles have one *fitment*. Each is
+counted once with a weight, which changes no result. The work grows with the square of the families in a fitment.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame
 
 from sparedock.operators.fitment import OFFER, vehicle_links
 from sparedock.operators.joins import sized_join, skew_safe_join
-from sparedock.operators.ordering import aggregate
+from sparedock.operators.ordering import aggregate, first_per_key
 from sparedock.operators.search import ARTICLE, with_token
 from sparedock.runtime.scratch import materialize
 
 _COHORT = ("genartnr", "kind", "anchor")
-_NUMBER, _BEFORE, _AFTER = range(3)
+_NUMBER, _VEHICLE = range(2)
+
+# What a vote is for: the vehicle that stands for a family, and how many vehicles that has.
+_TARGET = ("vehicle", "vehicles")
 
 # A confidence counts as if there had been this many further cases without the linkage.
 _DOUBT = 2
@@ -38,36 +42,60 @@ def suggest_linkages(linkages: DataFrame, references: DataFrame, min_confidence:
     """
     if not 0 < min_confidence <= 1:
         raise ValueError("The least confidence must be above 0 and at most 1.")
-    links = materialize(_with_neighbours(vehicle_links(linkages)))
-    citations = materialize(_citations(links, references))
-    steps = links.selectExpr(
-        *OFFER, "CAST(vehicle AS bigint) AS anchor", f"stack(2, {_BEFORE}, before, {_AFTER}, after) AS (kind, next)"
-    ).withColumnRenamed("next", "vehicle")
-    members = citations.unionByName(steps.drop("vehicle"))
-    cited_fits = skew_safe_join(links.drop("before", "after"), citations, OFFER)
-    fits = cited_fits.unionByName(steps.where("vehicle IS NOT NULL"))
-    evidence = materialize(_evidence(links, members, _trusted_votes(members, fits, min_confidence)))
+    every_link, vehicle = materialize(vehicle_links(linkages)), ["genartnr", "vehicle"]
+    vehicles = materialize(aggregate(every_link, vehicle, f"{_fingerprint(*ARTICLE)} AS family", "count(*) AS members"))
+    families = first_per_key(vehicles, ["family"], ["vehicle"], "count(*) AS vehicles")
+    links = materialize(skew_safe_join(every_link, families.drop("family"), vehicle))
+    offers = materialize(aggregate(links, OFFER, f"{_fingerprint('vehicle')} AS fitment"))
+    examples = first_per_key(offers, ["fitment"], ARTICLE, "count(*) AS articles")
+    fitments = materialize(sized_join(links, examples, OFFER).drop(*ARTICLE))
+    citations = materialize(_citations(offers, references))
+    votes = _trusted_votes(_number_votes(links, citations).unionByName(_vehicle_votes(fitments)), min_confidence)
+    evidence = materialize(_evidence(links, offers, citations, _anchors(fitments), votes))
 
     # Votes that agree are worth more than each alone, which is learned the same way.
     graded = evidence.selectExpr("*", *(f"{grade} AS {name}" for name, grade in _GRADES.items()))
-    learned = aggregate(graded, list(_GRADES), f"count_if(linked) / (count(*) + {_DOUBT}) AS confidence")
-    trusted = learned.where(f"confidence >= {min_confidence}").hint("broadcast")
-    return graded.where("NOT linked").join(trusted, list(_GRADES)).selectExpr(
-        *ARTICLE, "genartnr", "vehicle AS vknzielnr", "confidence", "number_votes", "vehicle_votes", "peers"
+    share = f"sum(IF(linked, vehicles, 0)) / (sum(vehicles) + {_DOUBT}) AS confidence"
+    trusted = aggregate(graded, list(_GRADES), share).where(f"confidence >= {min_confidence}").hint("broadcast")
+    absent = graded.where("NOT linked").join(trusted, list(_GRADES))
+    kin = skew_safe_join(vehicles.selectExpr("family", "vehicle AS vknzielnr"), families, ["family"])
+    return skew_safe_join(absent, kin.select(*vehicle, "vknzielnr"), vehicle).select(
+        *ARTICLE, "genartnr", "vknzielnr", "confidence", "number_votes", "vehicle_votes", "peers"
     )
 
 
-def _with_neighbours(links: DataFrame) -> DataFrame:
-    """The window holds one article's distinct vehicles, whose number does not grow with the deliveries."""
-    in_order = f"OVER (PARTITION BY {', '.join(OFFER)} ORDER BY vehicle)"
-    return links.selectExpr("*", f"lag(vehicle) {in_order} AS before", f"lead(vehicle) {in_order} AS after")
+def _fingerprint(*columns: str) -> str:
+    """An aggregate of 128 bits that identifies a set of distinct rows within a product group."""
+    row = ", ".join(columns)
+    halves = (f"xxhash64(genartnr, count(*), bit_xor(xxhash64({seed}, {row}))) AS h{seed}" for seed in (1, 2))
+    return f"struct({', '.join(halves)})"
 
 
-def _citations(links: DataFrame, references: DataFrame) -> DataFrame:
+def _citations(offers: DataFrame, references: DataFrame) -> DataFrame:
     """Each linked article's cohorts by number."""
     tokens = with_token(references, "refnr", *ARTICLE, "khernr")
     cited = tokens.selectExpr(*ARTICLE, "xxhash64(khernr, token) AS anchor").distinct()
-    return sized_join(cited, links.where("before IS NULL").selectExpr(*OFFER, f"{_NUMBER} AS kind"), ARTICLE)
+    return sized_join(cited, offers.selectExpr(*OFFER, f"{_NUMBER} AS kind"), ARTICLE)
+
+
+def _anchors(fitments: DataFrame) -> DataFrame:
+    """Each fitment's cohorts by vehicle. Those of a family are ``alike`` and share a row."""
+    cohort = ("genartnr", f"{_VEHICLE} AS kind", "CAST(vehicle AS bigint) AS anchor")
+    return fitments.where("members > 1").selectExpr("fitment", *cohort, "members", "vehicles AS alike")
+
+
+def _number_votes(links: DataFrame, citations: DataFrame) -> DataFrame:
+    """For every number and vehicle, the ``support``: how many of the articles that cite the one fit the other."""
+    sizes = aggregate(citations, _COHORT, "count(*) AS members").where("members > 1")
+    counts = aggregate(skew_safe_join(links, citations, OFFER), [*_COHORT, *_TARGET], "count(*) AS support")
+    return skew_safe_join(counts, sizes, _COHORT).selectExpr("*", "1L AS cohorts")
+
+
+def _vehicle_votes(fitments: DataFrame) -> DataFrame:
+    """The ``support`` of every co-fitted pair, and how many ``cohorts`` cast that vote. No vehicle votes for itself."""
+    pairs = skew_safe_join(_anchors(fitments), fitments.select("fitment", *_TARGET, "articles"), ["fitment"])
+    cast = pairs.selectExpr("*", "alike - IF(anchor = vehicle, 1, 0) AS cohorts").where("cohorts > 0")
+    return aggregate(cast, [*_COHORT, *_TARGET, "members", "cohorts"], "sum(articles) AS support")
 
 
 def _strength(support: str) -> str:
@@ -75,41 +103,48 @@ def _strength(support: str) -> str:
     return f"kind * 1000 + ceil(10 * ({support}) / (members - 1)) * 10 + least(ceil(log2({support} + 1)), 5)"
 
 
-def _trusted_votes(members: DataFrame, fits: DataFrame, min_confidence: float) -> DataFrame:
+def _trusted_votes(votes: DataFrame, min_confidence: float) -> DataFrame:
     """Each cohort's vehicles with the trust in that vote, ``if_linked`` and ``if_absent``, where it is high enough.
 
     The two differ because a member that has the linkage sees one supporter fewer.
     """
-    sizes = aggregate(members, _COHORT, "count(*) AS members").where("members > 1")
-    votes = materialize(
-        skew_safe_join(aggregate(fits, [*_COHORT, "vehicle"], "count(*) AS support"), sizes, _COHORT).selectExpr(
-            "*", f"IF(support > 1, {_strength('support - 1')}, NULL) AS inside", f"{_strength('support')} AS outside"
-        )
-    )
+    strengths = (f"IF(support > 1, {_strength('support - 1')}, NULL) AS inside", f"{_strength('support')} AS outside")
+    votes = materialize(votes.selectExpr("*", *strengths))
     both = "stack(2, inside, support, support, outside, 0L, members - support) AS (strength, hits, n)"
-    cases = votes.selectExpr(both).where("strength IS NOT NULL")
-    learned = aggregate(cases, ["strength"], f"sum(hits) / (sum(n) + {_DOUBT}) AS trust")
+    cases = votes.selectExpr(both, "cohorts * vehicles AS weight").where("strength IS NOT NULL")
+    learned = aggregate(cases, ["strength"], f"sum(weight * hits) / (sum(weight * n) + {_DOUBT}) AS trust")
     # There are a few hundred strengths at most.
     trusted = learned.where(f"trust >= {min_confidence}").collect()
     table = f"CAST(map({', '.join(f'{strength}, {trust}D' for strength, trust in trusted)}) AS map<bigint, double>)"
     ratings = (f"{table}[inside] AS if_linked", f"{table}[outside] AS if_absent")
-    return votes.selectExpr(*_COHORT, "vehicle", "support", *ratings).where("if_linked > 0 OR if_absent > 0")
+    return votes.selectExpr(*_COHORT, *_TARGET, "cohorts", "support", *ratings).where("if_linked > 0 OR if_absent > 0")
 
 
-def _evidence(links: DataFrame, members: DataFrame, votes: DataFrame) -> DataFrame:
+def _evidence(
+    links: DataFrame, offers: DataFrame, citations: DataFrame, anchors: DataFrame, votes: DataFrame
+) -> DataFrame:
     """For each article and vehicle with a trusted vote, the evidence and whether they are ``linked``."""
 
     # Whether the article is itself among the supporters is known only later, so both cases are summed.
-    def summed(trust: str, own: int) -> str:
-        return (
-            f"struct(count(IF(kind = {_NUMBER}, {trust}, NULL)) AS number_votes, "
-            f"count(IF(kind = {_NUMBER}, NULL, {trust})) AS vehicle_votes, max({trust}) AS trust, "
+    def summed(members: DataFrame, *member: str) -> DataFrame:
+        cases = (
+            f"struct(sum(IF({trust} IS NULL, 0, cohorts)) AS votes, max({trust}) AS trust, "
             f"max(IF({trust} IS NULL, NULL, support - {own})) AS peers) AS {trust}"
+            for own, trust in enumerate(("if_absent", "if_linked"))
         )
+        return aggregate(skew_safe_join(members, votes, _COHORT), [*member, "kind", *_TARGET], *cases)
 
     pair = [*OFFER, "vehicle"]
-    cases = aggregate(skew_safe_join(members, votes, _COHORT), pair, summed("if_absent", 0), summed("if_linked", 1))
-    known = sized_join(cases, links.selectExpr(*pair, "true AS found"), pair, "left").selectExpr(
-        *pair, "found IS NOT NULL AS linked", "IF(linked, if_linked, if_absent) AS evidence"
+    by_vehicle = skew_safe_join(offers, summed(anchors, "fitment"), ["fitment"]).drop("fitment")
+    by_kind = summed(citations, *OFFER).unionByName(by_vehicle)
+    known = sized_join(by_kind, links.selectExpr(*pair, "true AS found"), pair, "left").selectExpr(
+        *OFFER, *_TARGET, "kind", "found IS NOT NULL AS linked", "IF(linked, if_linked, if_absent) AS evidence"
+    )
+    return aggregate(
+        known.where("evidence.trust IS NOT NULL"),
+        [*OFFER, *_TARGET, "linked"],
+        f"sum(IF(kind = {_NUMBER}, evidence.votes, 0)) AS number_votes",
+        f"sum(IF(kind = {_VEHICLE}, evidence.votes, 0)) AS vehicle_votes",
+        "max(evidence.trust) AS trust",
+        "max(evidence.peers) AS peers",
     )
-    return known.selectExpr(*pair, "linked", "evidence.*").where("trust IS NOT NULL")

@@ -65,7 +65,7 @@ def test_predictions_on_given_data_beat_the_commonest_group_by_far(spark, data_r
 
 
 def test_peers_that_share_only_one_of_many_numbers_are_found(spark):
-    """Every other vehicle of an article is its own, so only the shared number points to the hidden one."""
+    """The shared number points to the hidden vehicle, and so do the eight other vehicles that the peers share."""
     offers = [(part, side, f"P{part}") for part in range(40) for side in range(1, 5)]
     vehicles = ((side, artnr, part * 100 + n * 5) for part, side, artnr in offers for n in range(9))
     fits = [(str(side), artnr, "G", vehicle + own) for side, artnr, vehicle in vehicles for own in (0, side)]
@@ -75,9 +75,45 @@ def test_peers_that_share_only_one_of_many_numbers_are_found(spark):
         frame(spark, [(*link, "002") for link in fits if link not in hidden], LINKAGES), frame(spark, cited, REFERENCES)
     )
     votes = {row[:4]: (row.number_votes, row.vehicle_votes) for row in suggestions.collect()}
+    assert votes == dict.fromkeys(hidden, (1, 8))
+
+
+def test_one_shared_number_is_enough_without_any_shared_vehicle(spark):
+    offers = [(part, side, f"P{part}") for part in range(40) for side in range(1, 5)]
+    fits = [(str(side), artnr, "G", part * 100 + own) for part, side, artnr in offers for own in (0, side)]
+    hidden = {("1", f"P{part}", "G", part * 100) for part in range(5)}
+    cited = [(str(side), artnr, "1", f"{artnr}x{side * (n > 0)}x{n}") for _, side, artnr in offers for n in range(40)]
+    suggestions = suggest_linkages(
+        frame(spark, [(*link, "002") for link in fits if link not in hidden], LINKAGES), frame(spark, cited, REFERENCES)
+    )
+    votes = {row[:4]: (row.number_votes, row.vehicle_votes) for row in suggestions.collect()}
     assert votes == dict.fromkeys(hidden, (1, 0))
 
 
+def test_co_fitted_vehicles_vote_across_the_numbers_between_them(spark):
+    fits = [("1", f"A{n}", "G", vehicle) for n in range(20) for vehicle in (100, 101, 200 + n, 900, 901)]
+    fits += [("1", f"B{n}", "G", vehicle) for n in range(20) for vehicle in (110, 300 + n, 910)]
+    hidden = {("1", "A0", "G", 900), ("1", "A0", "G", 901)}
+    linkages = frame(spark, [(*link, "002") for link in fits if link not in hidden], LINKAGES)
+    suggestions = suggest_linkages(linkages, frame(spark, [], REFERENCES)).collect()
+    assert {row[:4]: (row.vehicle_votes, row.peers) for row in suggestions} == dict.fromkeys(hidden, (2, 19))
+
+
+def test_suggestions_do_not_depend_on_how_vehicles_are_numbered(spark):
+    chance = random.Random(3)
+    parts = [chance.sample(range(300), 8) for _ in range(30)]
+    fits = [(str(side), f"P{part}", "G", v) for part, fit in enumerate(parts) for side in range(6) for v in fit]
+    kept = chance.sample(fits, len(fits) * 9 // 10)
+
+    def suggested(numbers):
+        linkages = frame(spark, [(*link[:3], numbers[link[3]], "002") for link in kept], LINKAGES)
+        rows = suggest_linkages(linkages, frame(spark, [], REFERENCES)).collect()
+        return sorted((*row[:3], numbers.index(row.vknzielnr), *row[4:]) for row in rows)
+
+    in_order = suggested(range(300))
+    assert in_order and in_order == suggested(chance.sample(range(300), 300))
+
+
 def test_left_out_linkages_are_suggested(spark):
     chance = random.Random(2)
     offers = [(part, f"000{supplier}", f"P{part}-{supplier}") for part in range(40) for supplier in range(6)]
