@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 from sparedock.llm.html_tree import TEXT, Node, parse
 from sparedock.llm.wrappers import FLOW_TAGS, Alignment, Slot, align
@@ -44,7 +45,8 @@ class _Page:
         self._root = own.nodes[0]
         self._weights: dict[Node, float] = {}
         self._dropped: set[Node] = set()
-        self._weigh(own, wrapper, [] if wrapper is own else align(wrapper, own)[1])
+        self._match = own, wrapper, [] if wrapper is own else align(wrapper, own)[1]
+        self._weigh(*self._match)
 
     def text(self) -> str:
         article = self._article()
@@ -57,13 +59,13 @@ class _Page:
         is_prose = own.nodes[0].tag == "article" or (is_prose and own.label in FLOW_TAGS)
         if own.label == TEXT:
             is_open = not is_prose or known.pages >= _PAGES_AGAINST_PROSE
-            constant = [node for node in own.nodes if is_open and known.is_template(own, node)]
+            # One of several recurring texts is template only if more pages have it than copies of this article.
+            is_notice = not is_prose and known.recurs(own) and known.pages_with(own) > self._copies
+            constant = [node for node in own.nodes if is_notice or (is_open and known.is_template(own, node))]
             self._dropped.update(constant)
             weight = (known.chars - known.link_chars) / known.pages * (len(constant) < len(own.nodes))
         else:
-            matched = {own_place: (known.children[place], below) for place, own_place, below in alignment}
-            pairs = ((child, *matched.get(at, (child, []))) for at, child in enumerate(own.children))
-            weight = sum(self._weigh(*pair, is_prose) for pair in pairs)
+            weight = sum(self._weigh(*pair, is_prose) for pair in _matched_children(own, known, alignment))
             if known.link_chars > _MENU_LINK_SHARE * known.chars and own.nodes[0].tag not in _NEVER_MENUS:
                 menus = [node for node in own.nodes if not self._has_prose(node)]
                 self._dropped.update(menus)
@@ -71,6 +73,19 @@ class _Page:
         self._weights.update(dict.fromkeys(own.nodes, weight / len(own.nodes)))
         return weight
 
+    @cached_property
+    def _copies(self) -> int:
+        """How many pages are known to have this one's headline: its highest heading that is not constant."""
+        headings, pending = [], [self._match]
+        while pending:
+            tag = pending[-1][0].nodes[0].tag
+            for own, known, below in _matched_children(*pending.pop()):
+                if own.label != TEXT:
+                    pending.append((own, known, below))
+                elif tag in ("h1", "h2", "h3") and not all(known.is_template(own, node) for node in own.nodes):
+                    headings.append((tag, known.pages_with(own)))
+        return min(headings)[1] if headings else 0
+
     def _has_prose(self, node: Node) -> bool:
         blocks = (*self._kept(node, "p"), *self._kept(node, "h1"))
         leaves = (leaf for block in blocks for leaf in self._kept(block, TEXT))
@@ -118,6 +133,12 @@ class _Page:
         return _descendants(node, tag, self._dropped)
 
 
+def _matched_children(own: Slot, known: Slot, alignment: Alignment) -> Iterator[tuple[Slot, Slot, Alignment]]:
+    """Each child of a page's slot with its slot in the wrapper, or itself if it has none, and their alignment."""
+    matched = {own_place: (known.children[place], below) for place, own_place, below in alignment}
+    return ((child, *matched.get(at, (child, []))) for at, child in enumerate(own.children))
+
+
 def _descendants(node: Node, tag: str, without: set[Node] = frozenset()) -> Iterator[Node]:
     """The outermost nodes with the tag below a node, in page order."""
     pending = node.children[::-1]

@@ -74,9 +74,15 @@ class Slot:
         """Whether a text node, which is in the slot ``own`` of its page, is constant across the host."""
         if self.pages >= _PAGES_FOR_SHARED_BLOCK and digest(node) in self.shared:
             return True
-        if not self.variants or self.variants.get(next(iter(own.variants)), 0) < 2:
-            return False
-        return len(self.variants) == 1 or self.pages >= _PAGES_PER_VARIANT * len(self.variants)
+        return self.pages_with(own) > 1 and len(self.variants) == 1
+
+    def recurs(self, own: Slot) -> bool:
+        """Whether a page's text here is one of a few that keep coming back, as a notice in several languages does."""
+        return self.pages_with(own) > 1 and self.pages >= _PAGES_PER_VARIANT * len(self.variants)
+
+    def pages_with(self, own: Slot) -> int:
+        """How many pages are known to have the same text here as a page has in its slot ``own``."""
+        return self.variants.get(next(iter(own.variants)), 0) if self.variants else 0
 
     def absorb(self, other: Slot) -> None:
         """Add the pages of another wrapper, whose slots must not be used afterwards."""

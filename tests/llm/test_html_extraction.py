@@ -98,6 +98,32 @@ def test_copies_and_common_paragraphs_are_not_taken_for_template():
     assert main_text(near_copies[0], wrapper_of(near_copies)) == "same edit 0"
 
 
+@pytest.mark.parametrize("count", [19, 20, 40])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{}</h1><h2>{}</h2><p>{}</p></article>",
+        '<article><h1 class="t">{}</h1><div class="c"><p class="lead">{}</p><p>{}</p></div></article>',
+        '<div class="z"><h1>{}</h1><h2>{}</h2><p>{}</p></div>',
+    ],
+    ids=["plain", "classes", "unmarked"],
+)
+def test_near_copies_of_a_few_articles_keep_all_their_text(layout, count):
+    blocks = [(prose(f"title {n % 5}", 4), prose(f"lead {n % 5}", 12), prose(f"edit {n}", 40)) for n in range(count)]
+    htmls = [layout.format(*texts) for texts in blocks]
+    wrapper = wrapper_of(htmls)
+    assert [main_text(html, wrapper) for html in htmls] == list(map(" ".join, blocks))
+
+
+@pytest.mark.parametrize("articles", [5, 40])
+def test_a_notice_in_two_languages_is_template_even_among_near_copies(articles):
+    layout, notices = '<article><h1>{}</h1><p>{}</p><div class="u">{}</div></article>', ("Tell us.", "Sag es uns.")
+    blocks = [(prose(f"title {n % articles}", 4), prose(f"edit {n}", 40)) for n in range(40)]
+    htmls = [layout.format(*texts, notices[n % 2]) for n, texts in enumerate(blocks)]
+    wrapper = wrapper_of(htmls)
+    assert [main_text(html, wrapper) for html in htmls] == list(map(" ".join, blocks))
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     left = page_wrapper("<div><p>1</p></div><div><ul><li>2</ul></div><table></table>")
     weight, pairs = align(left, page_wrapper("<table></table><div><ul><li>3</ul></div>"))
