@@ -23,6 +23,9 @@ _PAGES_AGAINST_PROSE = 20
 # Parts of an article that can hold most of its text without being the article.
 _ARTICLE_PARTS = FLOW_TAGS | {"dl", "ol", "ul"}
 
+# Text outside any paragraph that is no longer than this line may be a mere caption, such as a date or page number.
+_CAPTION_CHARS = 80
+
 
 def page_wrapper(html: str) -> Slot:
     """The wrapper of a single page, without the parts that its own markup calls menus, adverts and the like."""
@@ -49,10 +52,11 @@ class _Page:
         self._weigh(*self._match)
 
     def text(self) -> str:
-        article = self._article()
+        article = Node("article", "article")
+        article.children = self._article()
         blocks = [leaf.text for leaf in self._kept(article, TEXT)]
         if blocks and not any(self._kept(article, "h1")):
-            blocks = self._headline_before(article) + blocks
+            blocks = self._headline_before(article.children[0]) + blocks
         return " ".join(blocks)
 
     def _weigh(self, own: Slot, known: Slot, alignment: Alignment, is_prose: bool = False) -> float:
@@ -91,29 +95,66 @@ class _Page:
         leaves = (leaf for block in blocks for leaf in self._kept(block, TEXT))
         return any(leaf.link_chars <= _MENU_LINK_SHARE * len(leaf.text) for leaf in leaves)
 
-    def _article(self) -> Node:
-        """The node that is marked as the article, or else the innermost one with most of the varying text."""
+    def _article(self) -> list[Node]:
+        """The node marked as the article, or else the innermost one with most varying text and its other parts."""
         node, weight = self._root, self._weights.__getitem__
         for tag in ("main", "article"):
             marked = max(self._kept(node, tag), key=weight, default=None)
             if marked and (weight(marked) >= _LANDMARK_SHARE * weight(node) or any(self._kept(marked, "h1"))):
                 node = marked
+        parts = [node]
         while node.tag != "article" and (inner := self._holder(node)):
+            at = parts.index(node)
+            parts[at : at + 1] = self._parts(node, inner)
             node = inner
-        return node
+        return parts
 
     def _holder(self, node: Node) -> Node | None:
-        """The child that has the whole article: the one with the headline and much text, or else with most text."""
-        weight = self._weights.__getitem__
-        children = [child for child in node.children if child not in self._dropped and weight(child)]
+        """The child at the heart of the article: the one with the headline and much text, or else with most text."""
+        weight, children = self._weights.__getitem__, self._varying(node)
         boxes = [child for child in children if child.tag not in _ARTICLE_PARTS]
-        headed = [box for box in boxes if any(map(weight, self._kept(box, "h1"))) and any(self._kept(box, "p"))]
+        headed = list(filter(self._is_headed, boxes))
         for candidates, share in ((headed, _LANDMARK_SHARE), (boxes, _DOMINANT_SHARE)):
             best = max(candidates, key=weight, default=None)
             if best and weight(best) >= share * weight(node):
                 return None if any(child is not best and self._continues(child, best) for child in children) else best
+        # No box stands out if the body is split evenly, but then the parts leave no more than a caption over.
+        if headed and weight(node) - sum(map(weight, parts := self._parts(node, headed[0]))) <= _CAPTION_CHARS:
+            return headed[0] if len(parts) > 1 else None
         return None
 
+    def _parts(self, node: Node, holder: Node) -> list[Node]:
+        """The children over which the article is split: the box with the headline, the holder, and further prose."""
+        children = self._varying(node)
+        intro = next(filter(self._is_headed, children[children.index(holder) :: -1]), None)
+        if not intro:
+            return [holder]
+        later = children[children.index(intro) + 1 :]
+        return [intro, *(child for child in later if child is holder or self._is_body(child, intro))]
+
+    def _is_body(self, sibling: Node, intro: Node) -> bool:
+        """Whether a node after the box with the headline has prose that looks like neither captions nor comments.
+
+        Comments lie each in an inner box of their own. Several such boxes after a mere lead are taken as the body.
+        """
+        caption, places, pending = min(_CAPTION_CHARS, self._weights[intro]), [], [(sibling, sibling, False)]
+        while pending:
+            node, box, in_flow = pending.pop()
+            if node.tag != TEXT:
+                box = box if node.tag in _ARTICLE_PARTS or node.tag == "section" else node
+                pending.extend((child, box, node.tag in FLOW_TAGS) for child in self._varying(node))
+            elif in_flow or self._weights[node] > caption:
+                places.append(box)
+        if sibling in places or len(set(places)) < len(places):
+            return True
+        return len(places) > 1 and len(list(self._kept(intro, "p"))) == 1
+
+    def _is_headed(self, box: Node) -> bool:
+        return any(map(self._weights.get, self._kept(box, "h1"))) and any(self._kept(box, "p"))
+
+    def _varying(self, node: Node) -> list[Node]:
+        return [child for child in node.children if child not in self._dropped and self._weights[child]]
+
     @staticmethod
     def _continues(sibling: Node, holder: Node) -> bool:
         """Whether a sibling belongs to the same article: it is running text, or another section like it."""

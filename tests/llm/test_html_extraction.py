@@ -124,6 +124,27 @@ def test_a_notice_in_two_languages_is_template_even_among_near_copies(articles):
     assert [main_text(html, wrapper) for html in htmls] == list(map(" ".join, blocks))
 
 
+@pytest.mark.parametrize("lead_words", [10, 40, 200])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div class=text><p>{}</p><p>{}</p></div>",
+        "<div class=text>{} {}</div>",
+        "<div class=text><div class=inner><p>{}</p><p>{}</p></div></div>",
+        "<div class=text><div><p>{}</p></div><div><p>{}</p></div></div>",
+        "<div class=text><p>{}</p></div><div class=more><p>{}</p></div>",
+    ],
+    ids=["paragraphs", "bare", "wrapped", "boxed", "two boxes"],
+)
+def test_an_article_split_into_intro_and_body_is_kept_whole(body, lead_words):
+    layout = "<div class=intro><h1>{}</h1><p>{}</p></div>" + body + "<div class=v>{}</div><div class=comments><p>{}"
+    lengths = (4, lead_words, 45, 45, 2, 30)
+    blocks = [[prose(f"{n}-{place}", words) for place, words in enumerate(lengths)] for n in range(10)]
+    htmls = [layout.format(*texts) for texts in blocks]
+    for wrapper in (wrapper_of(htmls), None):
+        assert [main_text(html, wrapper) for html in htmls] == [" ".join(texts[:4]) for texts in blocks]
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     left = page_wrapper("<div><p>1</p></div><div><ul><li>2</ul></div><table></table>")
     weight, pairs = align(left, page_wrapper("<table></table><div><ul><li>3</ul></div>"))
