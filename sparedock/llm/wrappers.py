@@ -26,7 +26,10 @@ _PAGES_PER_VARIANT = 4
 # A block among varying ones is template if it is on all pages, and there are at least this many.
 _PAGES_FOR_SHARED_BLOCK = 8
 
-# A wrapper that outgrows this forgets its rarest slots. Their nodes then count as varying.
+# A slot is rare if fewer than one in this many pages have it. All others are kept, however large the pages are.
+_RARE_ONE_IN = 20
+
+# A wrapper with more rare slots than this forgets the rarest. Their nodes then count as varying.
 MAX_SLOTS = 2000
 
 # Pairs of matched children, each with the alignment below them.
@@ -87,14 +90,11 @@ class Slot:
     def absorb(self, other: Slot) -> None:
         """Add the pages of another wrapper, whose slots must not be used afterwards."""
         if self._merge(other, align(self, other)[1]):
-            self.bounded()
-
-    def bounded(self) -> Slot:
-        """This wrapper, without its rarest slots if it has too many."""
-        pages = sorted((slot.pages for slot in self.walk()), reverse=True)
-        if len(pages) > MAX_SLOTS:
-            self._forget(pages[MAX_SLOTS // 2])
-        return self
+            rare = {slot for slot in self.walk() if slot.pages * _RARE_ONE_IN < self.pages}
+            if len(rare) > MAX_SLOTS:
+                pages = sorted((slot.pages for slot in rare), reverse=True)[MAX_SLOTS // 2]
+                # Slots that have only just come in are spared, since they have had no chance to recur.
+                self._forget({slot for slot in rare if slot.pages <= pages}.difference(other.walk()))
 
     def walk(self) -> Iterator[Slot]:
         pending = [self]
@@ -122,10 +122,10 @@ class Slot:
         self.children = children + self.children[own_next:] + other.children[other_next:]
         return grew
 
-    def _forget(self, pages: int) -> None:
-        self.children = [child for child in self.children if child.pages > pages]
+    def _forget(self, slots: set[Slot]) -> None:
+        self.children = [child for child in self.children if child not in slots]
         for child in self.children:
-            child._forget(pages)
+            child._forget(slots)
 
 
 def digest(node: Node) -> int:
@@ -142,6 +142,12 @@ def align(left: Slot, right: Slot) -> tuple[int, Alignment]:
         return weight, []
     labels = {child.label for child in left.children} & {child.label for child in right.children}
     lefts, rights = ([at for at, child in enumerate(side.children) if child.label in labels] for side in (left, right))
+    # Children with distinct labels in the same order can all be matched, which needs no table.
+    in_order = (left.children[i].label == right.children[j].label for i, j in zip(lefts, rights))
+    if len(lefts) == len(rights) == len(labels) and all(in_order):
+        matches = [(i, j, *align(left.children[i], right.children[j])) for i, j in zip(lefts, rights)]
+        return weight + sum(match[2] for match in matches), [(i, j, inner) for i, j, _, inner in matches]
+
     below, best = {}, [[0] * (len(rights) + 1)]
     for one in lefts:
         above, row, label = best[-1], [0], left.children[one].label

@@ -1,5 +1,7 @@
 """All sites, articles and reader comments here are made up."""
 
+from itertools import product
+
 import pytest
 
 from sparedock.llm import extract_main_text, html_extraction, induce_wrappers
@@ -158,6 +160,21 @@ def test_a_wrapper_stays_bounded_if_no_two_pages_are_alike():
     assert len(list(wrapper_of(f"{boxes(number)}text" for number in range(40)).walk())) <= MAX_SLOTS
 
 
+@pytest.mark.parametrize("templates", ["aaaaaa", "abcabc", "a" * 25 + "bbb"], ids=["one", "mixed", "late"])
+def test_notices_are_found_on_pages_with_very_many_slots(templates):
+    names = ["".join(letters) for letters in product("jkqvwxz", repeat=4)]
+    htmls, texts = [], []
+    for number, kind in enumerate(templates):
+        title, body = prose(f"title {number}", 4), prose(f"body {number}", 30)
+        notices = "".join(f"<div class={kind}{name}>Notice {name}</div>" for name in names[: MAX_SLOTS // 2 + 1])
+        htmls.append(f"<article><h1>{title}</h1><p>{body}</p><div class={kind}>{notices}</div></article>")
+        texts.append(f"{title} {body}")
+    assert len(list(page_wrapper(htmls[0]).walk())) > MAX_SLOTS
+    [batch] = html_extraction._merged(("a.test", 0, page_wrapper(html)) for html in htmls)
+    wrapper = html_extraction._loaded(batch["wrapper"][0].as_py())
+    assert [main_text(html, wrapper) for html in htmls] == texts
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_wrappers_are_merged_across_tasks_and_odd_rows_stay(spark, as_large, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(html_extraction, "_OPEN_WRAPPERS", 2)
