@@ -11,13 +11,14 @@ import io
 import logging
 import re
 import sys
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparedock.functions.encoding import DEFAULT_ENCODING
@@ -38,15 +39,8 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_PATTERN = f"*{ARCHIVE_SUFFIX}"
 
-_REPORTS = pa.schema(
-    {
-        "archive_name": "string",
-        "error": "string",
-        "file_count": "int64",
-        "data_file_count": "int64",
-        "unpacked_bytes": "int64",
-    }
-)
+_MEMBERS = pa.schema({"archive_name": "string", "error": "string", "is_data_file": "bool", "size": "int64"})
+_MEMBERS_PER_BATCH = 10_000
 
 
 def list_archives(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -109,7 +103,10 @@ def unpack_archives(
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Verify each archive and count its files, data files and bytes. The counts are null if it has an ``error``."""
-    return _dealt_out(archives).mapInArrow(_inspect_batches, from_arrow_schema(_REPORTS))
+    listed = _dealt_out(archives).mapInArrow(_inspect_batches, from_arrow_schema(_MEMBERS))
+    totals = {"file_count": "count(size)", "data_file_count": "count_if(is_data_file)", "unpacked_bytes": "sum(size)"}
+    counts = (f"IF(count(error) = 0, coalesce({total}, 0), NULL) AS {name}" for name, total in totals.items())
+    return listed.groupBy("archive_name").agg(F.min("error").alias("error"), *map(F.expr, counts))
 
 
 def _unpacked(archives: DataFrame, work: str | None) -> Chunks:
@@ -144,19 +141,20 @@ def _is_data_file(path: str) -> bool:
 
 
 def _inspect_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        reports = [{"archive_name": name, **_inspect(archive)} for name, archive in _opened([batch])]
-        yield pa.RecordBatch.from_pylist(reports, _REPORTS)
+    rows = ({"archive_name": name, **row} for name, archive in _opened(batches) for row in _inspect(archive))
+    while waiting := list(islice(rows, _MEMBERS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(waiting, _MEMBERS)
 
 
-def _inspect(archive: BinaryIO) -> dict:
-    totals = Counter(file_count=0, data_file_count=0, unpacked_bytes=0)
+def _inspect(archive: BinaryIO) -> Iterator[dict]:
+    """A row for each member, and a last one with any ``error``, so that an archive without files has a row too."""
     try:
         for member in members(archive):
-            totals.update(file_count=1, data_file_count=int(_is_data_file(member.path)), unpacked_bytes=member.size)
+            # The bytes are counted as they are verified, since a damaged header may claim any size.
+            yield {"is_data_file": _is_data_file(member.path), "size": sum(map(len, member.pieces))}
+        yield {"error": None}
     except UnreadableArchive as error:
-        return {"error": str(error)}
-    return totals
+        yield {"error": str(error)}
 
 
 def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -152,6 +152,18 @@ def test_unreadable_archives_in_a_folder_are_reported_or_fail_strict_mode(spark,
         unpack_archives(archives, strict=True)
 
 
+def test_spark_sums_the_members_and_damage_in_the_last_voids_the_counts(spark):
+    files = [("a", None), ("a/200.0001", b"text"), ("400.0001", b""), ("notes.txt", b"the last member")]
+    whole, empty = write_archive(spark, files, "COPY"), write_archive(spark, files[:1])
+    contents = [("whole.7z", whole), ("damaged.7z", whole.replace(b"the last", b"the lost")), ("empty.7z", empty)]
+    reports = inspect_archives(frame(spark, contents, "archive_name string, content binary"))
+    assert_same_rows(
+        reports.selectExpr("archive_name", "error IS NULL", "file_count", "data_file_count", "unpacked_bytes"),
+        [("whole.7z", True, 3, 2, 19), ("damaged.7z", False, None, None, None), ("empty.7z", True, 0, 0, 0)],
+    )
+    assert "Aggregate" in reports._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_archives_are_read_from_a_file_system_that_only_hadoop_knows(spark, tmp_path):
     folder = write_files(tmp_path, {"a (2).7z": write_archive(spark, [("200.0001", b"text")])})
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./downloads", f"file://{folder}")
