@@ -12,8 +12,10 @@ import sys
 
 from pyspark import cloudpickle
 
+from sparedock.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from sparedock.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from sparedock.llm.html_extraction import extract_main_text, induce_wrappers
+from sparedock.llm.infilling import Sentinels, move_middle, restore_middle
 from sparedock.llm.language_id import LanguageModel, fit_language_model, identify_language, keep_identified
 from sparedock.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from sparedock.llm.search import SearchIndex, build_index, top_matches
@@ -22,6 +24,7 @@ from sparedock.llm.sharding import assign_shards, content_key, write_shards
 from sparedock.llm.simhash import drop_near_duplicates, near_duplicates
 from sparedock.llm.substring_dedup import mark_repeats, remove_repeats
 from sparedock.llm.url_filter import UrlRule, judge_urls
+from sparedock.llm.whitening import Whitening, fit_whitening, whiten
 
 # Tasks receive this package's code with their work, so executors do not need it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,27 +32,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 __all__ = [
     "LanguageModel",
     "SearchIndex",
+    "Sentinels",
     "UrlRule",
+    "Whitening",
     "assemble_sequences",
     "assign_shards",
     "build_index",
     "content_key",
     "cut_into_pieces",
+    "decode_byte_pairs",
     "decode_pieces",
     "drop_exact_duplicates",
     "drop_near_duplicates",
+    "encode_byte_pairs",
     "encode_pieces",
     "exact_duplicates",
     "extract_main_text",
     "fit_language_model",
+    "fit_whitening",
     "identify_language",
     "induce_wrappers",
     "judge_urls",
     "keep_identified",
     "mark_repeats",
+    "move_middle",
     "near_duplicates",
     "pack_pieces",
     "remove_repeats",
+    "restore_middle",
     "top_matches",
+    "whiten",
     "write_shards",
 ]

@@ -31,6 +31,11 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
             pa.default_memory_pool().release_unused()
 
 
+def bounded_values(batches: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
+    """``bounded`` for the batches of a single column."""
+    return (rows["value"] for rows in bounded((pa.record_batch({"value": own}) for own in batches), "value", limit))
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).to_numpy()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +29,9 @@ def identity(id_col: str, text_col: str) -> Column:
     return F.struct(column(id_col).cast("long"), F.xxhash64(text_of(text_col))).cast(IDENTITY)
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that none of the frame's columns has."""
-    taken = {existing.lower() for existing in frame.columns}
+def unused_name(frame: DataFrame, name: str, *reserved: str) -> str:
+    """A name for a working column that none of the frame's columns has, and that is not reserved."""
+    taken = {existing.lower() for existing in (*frame.columns, *reserved)}
     while name in taken:
         name += "_"
     return name
@@ -39,10 +39,15 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 def with_fields(frame: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns. Later filters on them do not make Spark compute the struct again."""
-    found = unused_name(frame, "found")
+    return with_renamed_fields(frame, struct, {name: name for name in names})
+
+
+def with_renamed_fields(frame: DataFrame, struct: Column, names: Mapping[str, str]) -> DataFrame:
+    """``with_fields`` with the name of each field's column."""
+    found = unused_name(frame, "found", *names.values())
     # Catalyst pastes a projection's expressions into the filters above it, but not a generator's.
     generated = frame.select("*", F.explode_outer(F.array(struct)).alias(found))
-    return generated.withColumns({name: F.col(found)[name] for name in names}).drop(found)
+    return generated.withColumns({name: F.col(found)[field] for field, name in names.items()}).drop(found)
 
 
 def long_array(values: Iterable[int]) -> Column:

@@ -1,4 +1,4 @@
-"""Each operator with production settings over a data set's ``documents`` or ``pages``.
+"""Each operator with production settings over a data set's ``documents``, ``pages`` or ``embeddings``.
 
 Where DuckDB's SQL can state a result, the statement stands beside the query and the tests compare the two.
 """
@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparedock.llm.byte_pairs import encode_byte_pairs
 from sparedock.llm.exact_dedup import exact_duplicates
-from sparedock.llm.frames import spread, text_of
+from sparedock.llm.frames import long_array, spread, text_of
 from sparedock.llm.html_extraction import extract_main_text
+from sparedock.llm.infilling import move_middle
 from sparedock.llm.language_id import fit_language_model, identify_language
 from sparedock.llm.packing import cut_into_pieces, pack_pieces
 from sparedock.llm.search import build_index, top_matches
@@ -19,13 +21,19 @@ from sparedock.llm.sharding import assign_shards, content_key
 from sparedock.llm.simhash import near_duplicates
 from sparedock.llm.substring_dedup import mark_repeats, remaining_bytes
 from sparedock.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from sparedock.llm.whitening import fit_whitening, whiten
 from sparedock.runtime.files import glob_escaped
 
 SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SHARDS = 16
+COMPONENTS = 8
+
+# Embedding entries become whole numbers: so many steps to the unit, counted from this origin.
+GRID_STEPS, GRID_ORIGIN = 1024, 100_000
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -164,3 +172,69 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_language(spread(docs), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def byte_level_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, and the digests of its ids and of the bytes that they decode to."""
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return encode_byte_pairs(docs, BYTE_RANKS, decoded_col="decoded").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+FILL_IN_MIDDLE_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS content, regexp_extract_all(content, '[A-Za-z]+|[^A-Za-z]') AS units,
+           len(units) AS n, [('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS ends,
+           coalesce(array_to_string(units[1:ends[1]], ''), '') AS prefix,
+           coalesce(array_to_string(units[ends[1] + 1:ends[2]], ''), '') AS middle,
+           coalesce(array_to_string(units[ends[2] + 1:], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(content, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE content END) AS output_sha256,
+       sha256(content) AS restored_sha256
+FROM cut
+"""
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's form and cuts, and the digests of its output and of the text that is rebuilt from that."""
+    moved = move_middle(read_table(spark, folder, "documents").select("doc_id", "text"), verify=True)
+    digests = ("output_sha256", "restored_sha256")
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's whitened value on each leading component, after its entries are put on a grid.
+
+    ``deviation`` is the exact squared distance of n times the vector from the sum of all n, or null if that is
+    too large for a long. An entry too large for the grid counts as not finite.
+    """
+    on_grid = f"IF(abs(c) < 4e15, floor({GRID_STEPS} * CAST(c AS double)) + {GRID_ORIGIN}, NULL)"
+    vectors = read_table(spark, folder, "embeddings").selectExpr("vec_id", f"transform(embedding, c -> {on_grid}) AS x")
+    model = fit_whitening(vectors, COMPONENTS, vector_col="x")
+    n, sums = F.lit(model.rows).cast("long"), long_array(int(total) for total in model.sums.clip(-9e18, 9e18))
+    gaps = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda done, gap: F.try_add(done, F.try_multiply(gap, gap)))
+    whitened = whiten(vectors, model, vector_col="x").select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

@@ -38,9 +38,9 @@ def odd_rows():
     ]
 
 
-def documents(spark, rows, schema=SCHEMA, partitions=3):
-    """The rows over several partitions, with extra columns whose names clash."""
-    extras = (f"'extra' AS `{name}`" for name in CLASHING)
+def documents(spark, rows, schema=SCHEMA, partitions=3, replaced=()):
+    """The rows over several partitions, with extra columns whose names clash, and with those that get ``replaced``."""
+    extras = (f"'extra' AS `{name}`" for name in (*CLASHING, *replaced))
     return frame(spark, rows, schema).coalesce(partitions).selectExpr("*", *extras)
 
 

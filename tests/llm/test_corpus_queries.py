@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 
 from sparedock.llm import queries
 from sparedock.llm.tokenizing import tokenizer_path
-from tests.builders import assert_same_rows
+from tests.builders import arrow_table, assert_same_rows
 from tests.llm import brute_force
+from tests.llm.test_byte_pairs import library_for
 from tests.llm.test_packing import fills
 
 
@@ -36,8 +37,9 @@ def texts(folder):
         (queries.exact_dedup, queries.EXACT_DEDUP_SQL),
         (queries.bm25_search, queries.BM25_SEARCH_SQL),
         (queries.url_filter, queries.URL_FILTER_SQL),
+        (queries.fill_in_middle, queries.FILL_IN_MIDDLE_SQL),
     ],
-    ids=["exact_dedup", "bm25_search", "url_filter"],
+    ids=["exact_dedup", "bm25_search", "url_filter", "fill_in_middle"],
 )
 def test_a_query_gives_the_rows_of_its_statement(spark, folder, query, statement):
     with duckdb.connect() as connection:
@@ -101,6 +103,33 @@ def test_held_out_languages(spark, folder):
     assert outcomes[True] >= 0.98 * outcomes.total()
 
 
+def test_byte_pair_digests(spark, folder, texts):
+    encoded = library_for(queries.BYTE_RANKS).encode_ordinary_batch([*texts.values()])
+    expected = [
+        (doc_id, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest())
+        for (doc_id, text), ids in zip(texts.items(), encoded)
+    ]
+    assert_same_rows(queries.byte_level_bpe(spark, folder), expected)
+
+
+def test_whitened_embeddings_are_those_of_the_covariances_eigenvectors(spark, folder, tmp_path):
+    given = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id").to_pydict()
+    spoilt = [None, *([bad] + [0.5] * 63 for bad in (None, np.nan, np.inf, -np.inf, 3e38))]
+    table = [*zip(given["vec_id"], given["embedding"]), *enumerate(spoilt, 10**6)]
+    pq.write_table(arrow_table(table, "vec_id long, embedding array<float>"), tmp_path / "embeddings.parquet")
+    found = queries.embedding_whitening(spark, str(tmp_path)).orderBy("vec_id", "component").toPandas()
+
+    x = np.floor(1024 * np.array(given["embedding"])).astype(np.int64) + 100_000
+    n, centred = len(x), x - x.mean(axis=0)
+    values, vectors = np.linalg.eigh(centred.T @ centred / n)
+    expected, whitened = (centred @ vectors / np.sqrt(values))[:, :-9:-1], found["whitened"].to_numpy().reshape(n, 8)
+    deviations = zip(given["vec_id"], np.square(n * x - x.sum(axis=0)).sum(axis=1))
+    assert found.iloc[:, :4].values.tolist() == [[i, c, n, own] for i, own in deviations for c in range(1, 9)]
+    assert whitened == pytest.approx(expected * np.sign((expected * whitened).sum(axis=0)), abs=1e-10)
+    assert found["explained"].to_numpy() == pytest.approx(np.tile(values[:-9:-1] / values.sum(), n), rel=1e-12)
+    assert found["identity_error"].nunique() == 1 and found["identity_error"][0] < 1e-12
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -114,9 +143,12 @@ def test_held_out_languages(spark, folder):
         queries.substring_dedup,
         queries.sentence_pieces,
         queries.language_id,
+        queries.byte_level_bpe,
+        queries.fill_in_middle,
+        queries.embedding_whitening,
     ],
 )
 def test_empty_tables_give_no_rows(spark, folder, tmp_path, query):
-    for name in ("documents", "pages"):
+    for name in ("documents", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{folder}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     assert not query(spark, str(tmp_path)).collect()
