@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from math import inf
 
@@ -30,6 +31,10 @@ _FALLBACK_PENALTY = 10.0
 _LATTICE_BYTES = 1 << 18
 _SEGMENTS_PER_RESULT = 1 << 18
 
+# Segments advance in step, with a round of array operations for each character. A longer one goes alone.
+MOST_BYTES_IN_STEP = 256
+_ALONE_WINDOW = 1 << 14
+
 _CODE_POINT_BITS = 21
 
 
@@ -108,6 +113,24 @@ class MergeGrammar:
             pending, left, right = pending[going], (left + left_first)[going], (right + ~left_first)[going]
         return accepted[pairs.indices.to_numpy()]
 
+    def accepts_one(self, previous: int, label: int) -> bool:
+        """``accepts`` for a single pair, without the overhead of arrays."""
+        merges, steps = self._plain_tables
+        left, right = int(self._first_step[previous]), int(self._first_step[label])
+        while True:
+            (in_left, _, rightmost), (in_right, leftmost, _) = steps[left], steps[right]
+            across = merges.get(rightmost << 32 | leftmost, -inf)
+            if across > in_left and across >= in_right:
+                return False
+            if in_left == in_right == -inf:
+                return bool(self._complete[label])
+            left, right = (left + 1, right) if in_left >= in_right else (left, right + 1)
+
+    @cached_property
+    def _plain_tables(self) -> tuple[dict[int, float], list[tuple[float, int, int]]]:
+        steps = zip(self._next_score.tolist(), self._leftmost.tolist(), self._rightmost.tolist())
+        return dict(zip(self._pairs.tolist(), self._scores.tolist())), list(steps)
+
 
 class Encoder:
     """The compiled transducer. Its labels are the pieces, other characters of pieces, and one for all the rest."""
@@ -117,7 +140,7 @@ class Encoder:
         normal = {p.text.replace(SPACE_MARK, " "): n for n, p in enumerate(model.pieces) if p.kind == NORMAL}
         scores = {text: model.pieces[number].score for text, number in normal.items()}
         texts = [*normal, *sorted(set("".join(normal)) - normal.keys())]
-        self._other = len(texts)
+        self._other, self._longest = len(texts), max(map(len, texts), default=1)
         self._ids = np.array([normal.get(text, -1) for text in texts] + [-1], np.int32)
         fallback = min(scores.values(), default=0) - _FALLBACK_PENALTY
         self._costs = -np.array([scores.get(text, fallback) for text in texts] + [fallback])
@@ -144,9 +167,12 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Lists of ids for non-null texts, in order, a bounded number of texts at a time."""
         segments, bounds = self._segments(pa.array((self._normalize(text.as_py()) for text in texts), pa.string()))
-        distinct = segments.dictionary
-        paths = [self._transduce(distinct[rows]) for rows in slices(byte_lengths(distinct), _LATTICE_BYTES)]
-        paths = pa.chunked_array(paths, pa.large_binary()).combine_chunks()
+        by_size = np.argsort(byte_lengths(segments.dictionary))
+        distinct = segments.dictionary.take(by_size)
+        sizes = byte_lengths(distinct)
+        groups = slices(np.where(sizes > MOST_BYTES_IN_STEP, _LATTICE_BYTES, sizes), _LATTICE_BYTES)
+        paths = pa.chunked_array([self._transduce(distinct[rows]) for rows in groups], pa.large_binary())
+        paths = paths.combine_chunks().take(np.argsort(by_size))
         for rows in slices(np.diff(bounds), _SEGMENTS_PER_RESULT):
             own = bounds[rows.start : rows.stop + 1]
             found = paths.take(segments.indices[own[0] : own[-1]])
@@ -172,7 +198,10 @@ class Encoder:
         data, offsets = flat_bytes(segments), offsets_of(byte_lengths(segments))
         first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-        starts, labels = self._shortest_paths(points, np.searchsorted(first_bytes, offsets))
+        if len(segments) == 1:
+            starts, labels = self._shortest_path(points)
+        else:
+            starts, labels = self._shortest_paths(points, np.searchsorted(first_bytes, offsets))
 
         # An id is noted at the first byte that it stands for.
         ids = np.full(len(data), -1, np.int32)
@@ -231,6 +260,25 @@ class Encoder:
         path = np.concatenate(path)
         return starts[path], labels[path]
 
+    def _shortest_path(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one segment of any length, arc by arc. Its lattice is built a window at a time."""
+        accepts = self._grammar and lru_cache(_ALONE_WINDOW)(self._grammar.accepts_one)
+        distances, sources = np.full(len(points) + 1, inf).data, np.zeros(len(points) + 1, np.int32).data
+        arrivals, distances[0] = np.full(len(points) + 1, self._other, np.int32).data, 0
+        for first in range(0, len(points), _ALONE_WINDOW):
+            window = points[first : first + _ALONE_WINDOW + self._longest]
+            starts, ends, labels = self._lattice(window, np.full(len(window), len(window)))
+            own = np.argsort(starts)[: np.count_nonzero(starts < _ALONE_WINDOW)]
+            arcs = (first + starts[own], first + ends[own], labels[own], self._costs[labels[own]])
+            for start, end, label, cost in zip(*(values.tolist() for values in arcs)):
+                reached = distances[start] + cost
+                if reached < distances[end] and (not accepts or accepts(arrivals[start], label)):
+                    distances[end], sources[end], arrivals[end] = reached, start, label
+        path = [len(points)]
+        while path[-1]:
+            path.append(sources[path[-1]])
+        return np.array(path[1:]), np.asarray(arrivals)[path[:-1]]
+
 
 class Decoder:
     """The inverse transducer, which is deterministic: every id has one output."""

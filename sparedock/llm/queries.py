@@ -157,8 +157,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding them gives the text back."""
-    encoded = encode_pieces(spread(read_table(spark, folder, "documents").select("doc_id", "text")), PIECE_MODEL)
-    return decode_pieces(encoded, PIECE_MODEL, text_col="decoded").select(
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return encode_pieces(docs, PIECE_MODEL, decoded_col="decoded").select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_pieces"),

@@ -6,40 +6,47 @@ the tasks with their work.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparedock.llm.arrays import byte_lengths, slices
-from sparedock.llm.frames import column, text_of, with_fields
+from sparedock.llm.arrays import bounded_values, changes, offsets_of
+from sparedock.llm.frames import column, text_of, with_renamed_fields
 from sparedock.llm.piece_model import BYTE, UNKNOWN, read_model
 from sparedock.llm.piece_transducer import Decoder, Encoder
 from sparedock.llm.tokenizing import tokenizer_path
 
 # A task encodes this much text together. More text shares more segments, but takes more memory.
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 4 << 20
 
 
-def encode_pieces(docs: DataFrame, model: str, *, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Add the piece ids of each whole text, without start or end ids.
+def encode_pieces(
+    docs: DataFrame, model: str, *, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
+    """Add the piece ids of each whole text, and with ``decoded_col`` the text that they decode to, in the same pass.
 
-    ``model`` is a unigram or BPE model file, by path or by its name in ``TOKENIZER_DIR``. A character
-    that no piece covers becomes its bytes, or if the model has no byte pieces, each run of them becomes
-    one unknown id. Of unigram paths with equal scores, the one with the longer last piece wins. A null or
-    empty text gives no ids. Every row stays.
+    ``model`` is a unigram or BPE model file, by path or by its name in ``TOKENIZER_DIR``. There are no start or
+    end ids. A character that no piece covers becomes its bytes, or if the model has no byte pieces, each run of
+    them becomes one unknown id. Of unigram paths with equal scores, the one with the longer last piece wins. A
+    null or empty text gives no ids. Every row stays, so an empty table gives no rows.
     """
     parsed = read_model(tokenizer_path(model).read_bytes())
     encoder, kinds = Encoder(parsed), [piece.kind for piece in parsed.pieces]
+    decoder = Decoder(parsed) if decoded_col else None
+    unknown_id = None if BYTE in kinds else kinds.index(UNKNOWN)
+    names = {"ids": ids_col, "decoded": decoded_col} if decoded_col else {"ids": ids_col}
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = [part for rows in slices(byte_lengths(texts), _BATCH_BYTES) for part in encoder.encode(texts[rows])]
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in (part for texts in bounded_values(batches, _BATCH_BYTES) for part in encoder.encode(texts)):
+            ids = ids if unknown_id is None else _once_per_run(ids, unknown_id)
+            decoded = _decoded(ids, decoder) if decoder else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    encoded = with_fields(docs, F.struct(encode(F.make_valid_utf8(text_of(text_col))).alias(ids_col)), ids_col)
-    if BYTE in kinds:
-        return encoded
-    return encoded.withColumn(ids_col, _once_per_run(column(ids_col), kinds.index(UNKNOWN)))
+    return with_renamed_fields(docs, encode(F.make_valid_utf8(text_of(text_col))), names)
 
 
 def decode_pieces(encoded: DataFrame, model: str, *, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -47,16 +54,24 @@ def decode_pieces(encoded: DataFrame, model: str, *, ids_col: str = "ids", text_
 
     That is the encoded text as the model normalises it; a space mark in it comes back as a space.
     Control ids give nothing, an id that is null or not in the vocabulary counts as unknown, and a byte
-    that is not part of a character gives U+FFFD. A null or empty list gives an empty text. Every row stays.
+    that is not part of a character gives U+FFFD. A null or empty list gives an empty text. Every row stays,
+    so an empty table gives no rows.
     """
     decoder = Decoder(read_model(tokenizer_path(model).read_bytes()))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array((decoder.decode(ids.values) if ids.is_valid else "" for ids in lists), pa.string())
+        return _decoded(lists, decoder)
 
     return encoded.withColumn(text_col, decode(column(ids_col)))
 
 
-def _once_per_run(ids: Column, repeated: int) -> Column:
-    return F.filter(ids, lambda own, at: (own != repeated) | ~F.get(ids, at - 1).eqNullSafe(repeated))
+def _decoded(lists: pa.Array, decoder: Decoder) -> pa.Array:
+    return pa.array((decoder.decode(ids.values) if ids.is_valid else "" for ids in lists), pa.string())
+
+
+def _once_per_run(lists: pa.ListArray, repeated: int) -> pa.ListArray:
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    kept = (ids != repeated) | changes(ids)
+    kept[offsets[offsets < len(ids)]] = True
+    return pa.ListArray.from_arrays(offsets_of(kept)[offsets].astype(np.int32), ids[kept])

@@ -2,6 +2,7 @@
 
 import random
 import struct
+import time
 from itertools import product
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from sparedock.llm import decode_pieces, encode_pieces
+from sparedock.llm import decode_pieces, encode_pieces, piece_transducer
 from sparedock.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, read_model
 from sparedock.llm.piece_transducer import Decoder, Encoder
 from sparedock.llm.queries import PIECE_MODEL
@@ -74,6 +75,31 @@ def test_texts_are_encoded_once_however_often_their_ids_are_used(spark, capsys):
     assert sum(node.count("encode(") for node in capsys.readouterr().out.splitlines() if "EvalPython" in node) == 1
 
 
+def test_encoding_and_decoding_can_share_one_python_pass(spark, capsys):
+    both = encode_pieces(documents(spark, [(1, "a b")], replaced=["ids", "decoded"]), PIECE_MODEL, decoded_col="decoded")
+    assert both.first().decoded == "a b"
+    both.where("size(ids) > 0").explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
+@pytest.mark.parametrize(("letters", "size"), [("=", 1_000_000), ("aeinrst", 200_000), ("=- ", 3000), ("ab", 257)])
+def test_a_long_text_without_a_break_takes_seconds(library, transducers, letters, size):
+    texts, started = ["".join(random.Random(1).choices(letters, k=size)), "short"], time.monotonic()
+    assert [ids for part in transducers[0].encode(pa.array(texts)) for ids in part.to_pylist()] == library.encode(texts)
+    assert time.monotonic() - started < 60
+
+
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_a_segment_has_the_same_path_alone_as_in_step_with_others(monkeypatch, kind):
+    chance = random.Random(kind)
+    longer = chance.sample(["".join(letters) for size in (2, 3, 4) for letters in product("abc", repeat=size)], 50)
+    encoder = Encoder(read_model(model_file(kind, [(text, -chance.randrange(9), NORMAL) for text in (*"ab", *longer)])))
+    texts = pa.array(["".join(chance.choices("aabbcé", k=size)) for size in range(200)])
+    in_step = list(encoder.encode(texts))
+    monkeypatch.setattr(piece_transducer, "MOST_BYTES_IN_STEP", 0)
+    assert list(encoder.encode(texts)) == in_step
+
+
 def test_missing_and_impossible_ids_decode_to_defined_text(spark):
     lists = frame(spark, [(None,), ([],), ([None, -1, 32_000],)], "ids array<long>")
     assert_same_rows(decode_pieces(lists, PIECE_MODEL).select("text"), [("",), ("",), (" ⁇ " * 3,)])
