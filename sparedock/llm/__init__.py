@@ -22,7 +22,7 @@ from sparedock.llm.search import SearchIndex, build_index, top_matches
 from sparedock.llm.sentence_pieces import decode_pieces, encode_pieces
 from sparedock.llm.sharding import assign_shards, content_key, write_shards
 from sparedock.llm.simhash import drop_near_duplicates, near_duplicates
-from sparedock.llm.substring_dedup import mark_repeats, remove_repeats
+from sparedock.llm.substring_dedup import mark_repeats, mark_repeats_by_length, remove_repeats
 from sparedock.llm.url_filter import UrlRule, judge_urls
 from sparedock.llm.whitening import Whitening, fit_whitening, whiten
 
@@ -55,6 +55,7 @@ __all__ = [
     "judge_urls",
     "keep_identified",
     "mark_repeats",
+    "mark_repeats_by_length",
     "move_middle",
     "near_duplicates",
     "pack_pieces",

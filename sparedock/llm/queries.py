@@ -19,7 +19,13 @@ from sparedock.llm.search import build_index, top_matches
 from sparedock.llm.sentence_pieces import decode_pieces, encode_pieces
 from sparedock.llm.sharding import assign_shards, content_key
 from sparedock.llm.simhash import near_duplicates
-from sparedock.llm.substring_dedup import mark_repeats, remaining_bytes
+from sparedock.llm.substring_dedup import (
+    MIN_LENGTH,
+    PASSAGE_LENGTH,
+    mark_repeats_by_length,
+    remaining_bytes,
+    remaining_text,
+)
 from sparedock.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from sparedock.llm.whitening import fit_whitening, whiten
 from sparedock.runtime.files import glob_escaped
@@ -144,14 +150,19 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document lies in long repeated passages, and the digest of the bytes that remain."""
-    marked = mark_repeats(read_table(spark, folder, "documents").select("doc_id", text_of("text").alias("text")))
+    """How much of every document lies in repeats of 400 bytes or more, and the digest of the bytes that remain.
+
+    ``text`` is cut more strictly, as for training: it lacks every repeated passage of about fifty words or more.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", text_of("text").alias("text"))
+    marked = mark_repeats_by_length(docs, {"repeats": MIN_LENGTH, "passages": PASSAGE_LENGTH})
     return marked.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.expr("aggregate(repeats, 0L, (total, span) -> total + span.stop - span.start)").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
+        remaining_text(F.col("text"), F.col("passages")).alias("text"),
     )
 
 

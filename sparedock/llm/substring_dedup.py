@@ -12,7 +12,7 @@ on to another pass, whose anchors are longer and so tell more windows apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -29,8 +29,11 @@ from sparedock.runtime.sizing import shuffle_partitions
 
 MIN_LENGTH = 400
 
+# Fifty words of three letters with their spaces. Hardly any passage of more words is shorter.
+PASSAGE_LENGTH = 200
+
 # About this many snippets of one anchor meet in a task at most.
-GROUP_LIMIT = 512
+GROUP_LIMIT = 128
 
 # A transform covers about this many bytes at most, and takes some eighty times as much memory.
 _BLOCK_BYTES = 1 << 20
@@ -58,17 +61,40 @@ def mark_repeats(
     A byte repeats if it lies in ``min_length`` bytes that also start anywhere else, in another row or
     in the same text, overlapping or not. All occurrences are marked, the first too, and repeated rows
     repeat each other. Matches never run from one text into the next. Null, empty and short texts have no
-    spans. Every row stays, whatever its id.
+    spans. Every row stays, whatever its id, so an empty table gives no rows.
     """
-    if min_length < 1 or group_limit < 2:
+    options = {"id_col": id_col, "text_col": text_col, "group_limit": group_limit}
+    return mark_repeats_by_length(docs, {spans_col: min_length}, **options)
+
+
+def mark_repeats_by_length(
+    docs: DataFrame,
+    min_lengths: Mapping[str, int],
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    group_limit: int = GROUP_LIMIT,
+) -> DataFrame:
+    """``mark_repeats`` for several minimum lengths, each given under the name of its column of spans.
+
+    Every occurrence of a repeat lies within a span of shorter ones, so only the shortest length has to search
+    the whole texts, and each longer one just the spans of the length before.
+    """
+    if min(min_lengths.values()) < 1 or group_limit < 2:
         raise ValueError("A repeat has at least one byte, and a group at least two snippets.")
     content = text_of(text_col).cast("binary")
     texts = docs.select(identity(id_col, text_col), F.lit(0), content).toDF("doc", "base", "content")
-    spans = _repeated_spans(spread(texts.where(F.length("content") >= min_length)), min_length, group_limit)
-    doc, found = unused_name(docs, "doc"), unused_name(docs, "found")
-    named = docs.withColumn(doc, identity(id_col, text_col))
-    joined = named.join(spans.toDF(doc, found).hint("merge"), doc, "left")
-    return joined.withColumn(spans_col, F.coalesce(found, F.array())).drop(*{doc, found} - {spans_col})
+    doc, found = (unused_name(docs, name, *min_lengths) for name in ("doc", "found"))
+    marked, spans = docs.withColumn(doc, identity(id_col, text_col)), None
+    for name, length in sorted(min_lengths.items(), key=lambda item: item[1]):
+        with work_folder(docs.sparkSession) as folder, releasing_shuffles(docs.sparkSession):
+            fragments = texts.where(F.length("content") >= length)
+            if spans is not None:
+                fragments = materialize(_within(fragments, spans, length), f"{folder}/fragments")
+            spans = _repeated_spans(spread(fragments), length, group_limit, folder)
+        marked = marked.join(spans.toDF(doc, found).hint("merge"), doc, "left")
+        marked = marked.withColumn(name, F.coalesce(found, F.array())).drop(found)
+    return marked.drop(doc)
 
 
 def remove_repeats(
@@ -76,22 +102,26 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of the texts, and drop the rows that this leaves blank.
 
-    A character that a span covers in part goes as a whole. Rows without repeats stay exactly as they
-    are, also if their text is null or empty.
+    Rows without repeats stay exactly as they are, also if their text is null or empty. An empty table gives no rows.
     """
+    spans = unused_name(docs, "repeats")
+    marked = mark_repeats(docs, min_length=min_length, id_col=id_col, text_col=text_col, spans_col=spans)
+    cut = marked.withColumn(text_col, remaining_text(column(text_col), F.col(spans)))
+    return cut.where((F.size(spans) == 0) | column(text_col).rlike(r"\S")).drop(spans)
+
+
+def remaining_text(text: Column, spans: Column) -> Column:
+    """A text without its spans. A character that a span covers in part goes as a whole."""
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rests = (_outside(text.as_py(), own.as_py()) if text.is_valid else None for text, own in zip(texts, spans))
         return pa.array(rests, pa.string())
 
-    spans = unused_name(docs, "repeats")
-    marked = mark_repeats(docs, min_length=min_length, id_col=id_col, text_col=text_col, spans_col=spans)
     touched = F.size(spans) > 0
-    # Declared so, the function is not called a second time for the filter on its result.
-    rest = without.asNondeterministic()(F.when(touched, column(text_col).cast("binary")), F.col(spans))
-    cut = marked.withColumn(text_col, F.when(touched, rest).otherwise(column(text_col)))
-    return cut.where(~touched | column(text_col).rlike(r"\S")).drop(spans)
+    # Declared so, the function is not called a second time for a filter on its result.
+    rest = without.asNondeterministic()(F.when(touched, text.cast("binary")), spans)
+    return F.when(touched, rest).otherwise(text)
 
 
 def remaining_bytes(text: Column, spans: Column) -> Column:
@@ -111,22 +141,27 @@ def _outside(content: bytes, spans: list[dict]) -> str:
     return "".join(content[start:stop].decode(errors="ignore") for start, stop in zip(starts, stops))
 
 
-def _repeated_spans(fragments: DataFrame, length: int, group_limit: int) -> DataFrame:
+def _within(texts: DataFrame, spans: DataFrame, length: int) -> DataFrame:
+    """The spans of whole texts that have at least the length, as fragments."""
+    listed = texts.join(spans.hint("merge"), "doc").selectExpr("doc", "content", "inline(spans)")
+    cut = "substring(content, start + 1, stop - start) AS content"
+    return listed.where(f"stop - start >= {length}").selectExpr("doc", "start AS base", cut)
+
+
+def _repeated_spans(fragments: DataFrame, length: int, group_limit: int, folder: str) -> DataFrame:
     """``doc`` and its merged spans, from fragments with the ``content`` that a ``doc`` has at ``base``."""
-    spark = fragments.sparkSession
     found, slack = [], 2 * length // 3
-    with work_folder(spark) as folder, releasing_shuffles(spark):
-        while True:
-            own = f"{folder}/pass-{len(found)}"
-            snippets = _shared_snippets(fragments, length, length - slack, group_limit, f"{own}/anchors")
-            grouped = snippets.repartition(shuffle_partitions(snippets), "group").sortWithinPartitions("group")
-            searched = grouped.mapInArrow(partial(_search, length=length), _SPANS)
-            results, seen = materialize_measured(searched, "count(content) AS open", path=f"{own}/spans")
-            found.append(results.where("content IS NULL").drop("content"))
-            if not seen["open"]:
-                return materialize(_merged(union_all(found)))
-            fragments = results.where("content IS NOT NULL").selectExpr("doc", "start AS base", "content")
-            slack //= 8
+    while True:
+        own = f"{folder}/pass-{len(found)}"
+        snippets = _shared_snippets(fragments, length, length - slack, group_limit, f"{own}/anchors")
+        grouped = snippets.repartition(shuffle_partitions(snippets), "group").sortWithinPartitions("group")
+        searched = grouped.mapInArrow(partial(_search, length=length), _SPANS)
+        results, seen = materialize_measured(searched, "count(content) AS open", path=f"{own}/spans")
+        found.append(results.where("content IS NULL").drop("content"))
+        if not seen["open"]:
+            return materialize(_merged(union_all(found)))
+        fragments = results.where("content IS NOT NULL").selectExpr("doc", "start AS base", "content")
+        slack //= 8
 
 
 def _shared_snippets(fragments: DataFrame, length: int, anchor_length: int, group_limit: int, path: str) -> DataFrame:

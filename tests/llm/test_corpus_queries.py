@@ -83,9 +83,11 @@ def test_near_duplicates(spark, folder, texts):
 
 def test_repeated_passages(spark, folder, texts):
     expected = []
-    for (doc_id, text), spans in zip(texts.items(), brute_force.repeated_spans(texts.values(), 400)):
+    by_length = (brute_force.repeated_spans(texts.values(), length) for length in (400, 200))
+    for (doc_id, text), spans, passages in zip(texts.items(), *by_length):
         size, rest = len(text.encode()), b"".join(brute_force.outside(text, spans))
-        expected.append((doc_id, size, size - len(rest), len(spans), sha256(rest).hexdigest()))
+        cleaned = "".join(part.decode(errors="ignore") for part in brute_force.outside(text, passages))
+        expected.append((doc_id, size, size - len(rest), len(spans), sha256(rest).hexdigest(), cleaned))
     assert_same_rows(queries.substring_dedup(spark, folder), expected)
 
 
