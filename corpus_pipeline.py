@@ -20,6 +20,7 @@ from sparedock.llm import (
 )
 from sparedock.llm.frames import spread
 from sparedock.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table
+from sparedock.llm.substring_dedup import PASSAGE_LENGTH
 from sparedock.runtime.scratch import materialize, releasing_shuffles, work_folder
 
 
@@ -32,18 +33,30 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, repeated rows included, keep one with the smallest id."""
+    """Of texts that differ only in white space, repeated rows included, keep one with the smallest id.
+
+    A null text equals the empty one, and a null id comes after all others.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by close SimHash fingerprints, keep one document with the smallest id."""
+    """Of each group linked by close SimHash fingerprints, keep one document with the smallest id.
+
+    Texts without a word, null ones included, all have the fingerprint zero. A null id comes after all others.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur twice, drop documents left blank, and recount ``n_chars``."""
-    return remove_repeats(docs, min_length=400).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out passages of about fifty words or more that occur twice, and drop the documents that this leaves blank.
+
+    Null and empty texts stay as they are. If there is a column ``n_chars``, it is counted anew.
+    """
+    cut = remove_repeats(docs, min_length=PASSAGE_LENGTH)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
