@@ -40,6 +40,14 @@ def test_every_stage_removes_its_planted_cases_and_nothing_else(spark):
     assert_same_rows(pieces.where("piece = 0").select("doc_id"), [(doc_id,) for doc_id in left])
 
 
+def test_a_passage_of_55_short_words_is_cut_and_no_column_is_added(spark):
+    passage = " ".join(f"w{number:02}" for number in range(55))
+    docs = documents(spark, [(1, f"One:{passage}."), (2, f"Two;{passage}!"), (3, passage[:100]), (4, None)])
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert len(passage) < 400 and kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "One:."), (2, "Two;!"), (3, passage[:100]), (4, None)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", None, None, None), (2, "some  text", None, None, None)]])
 def test_the_whole_pipeline_runs_on_empty_and_unlabelled_tables(spark, tmp_path, rows):
     pq.write_table(arrow_table(rows, SCHEMA), tmp_path / "documents.parquet")

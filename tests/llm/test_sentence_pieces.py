@@ -76,7 +76,8 @@ def test_texts_are_encoded_once_however_often_their_ids_are_used(spark, capsys):
 
 
 def test_encoding_and_decoding_can_share_one_python_pass(spark, capsys):
-    both = encode_pieces(documents(spark, [(1, "a b")], replaced=["ids", "decoded"]), PIECE_MODEL, decoded_col="decoded")
+    docs = documents(spark, [(1, "a b")], replaced=["ids", "decoded"])
+    both = encode_pieces(docs, PIECE_MODEL, decoded_col="decoded")
     assert both.first().decoded == "a b"
     both.where("size(ids) > 0").explain()
     assert capsys.readouterr().out.count("EvalPython") == 1
