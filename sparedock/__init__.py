@@ -11,6 +11,7 @@ from sparedock.catalog import (
 from sparedock.plans.archives import load_archive, preview_sync, sync_archives
 from sparedock.plans.backfills import make_searchable, trim_column
 from sparedock.plans.batch import load_batch, plan_batch, resume_batch, run_batch
+from sparedock.plans.compaction import compact_tables
 from sparedock.plans.folders import load_folders, load_supplier
 from sparedock.plans.history import build_history, read_history
 from sparedock.plans.loading import InputRefused, LoadOptions, Mode
@@ -33,6 +34,7 @@ __all__ = [
     "catalog_from_columns",
     "catalog_from_definitions",
     "catalog_from_toml",
+    "compact_tables",
     "get_session",
     "insert_new_keys",
     "insert_new_rows",

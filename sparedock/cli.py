@@ -17,6 +17,7 @@ from sparedock.operators.job_reports import newest_jobs
 from sparedock.plans.archives import load_archive, preview_sync, sync_archives
 from sparedock.plans.backfills import make_searchable, trim_column
 from sparedock.plans.batch import load_batch, resume_batch
+from sparedock.plans.compaction import compact_tables
 from sparedock.plans.folders import load_folders, load_supplier
 from sparedock.plans.loading import LoadOptions, Mode
 from sparedock.plans.purging import purge_supplier
@@ -76,11 +77,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("batch", "Load every supplier of a landing folder.", "landing", reads=True)
     sub.add_argument("--empty-first", action="store_true", help="empty all tables once instead of purging suppliers")
-    sub.add_argument("--suppliers-per-step", type=int, help="instead of steps with equally many rows")
+    sub.add_argument("--suppliers-per-step", type=int, help="publish so many at a time instead of all at once")
 
     sub = command("resume", "Finish a stopped batch.")
     sub.add_argument("job_id", type=int)
-    sub.add_argument("--suppliers-per-step", type=int, help="instead of steps with equally many rows")
+    sub.add_argument("--suppliers-per-step", type=int, help="publish so many at a time instead of all at once")
 
     sub = command("replay", "Insert the good rows of refused files from the quarantine.")
     sub.add_argument("--job", type=int, dest="job_id", help="only the files that this job refused")
@@ -89,6 +90,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("purge", "Remove a supplier from all tables.", "supplier")
     command("make-searchable", "Fill a supplier's normalised numbers and search tokens.", "supplier")
     command("trim", "Strip the spaces around a stored column's values.", "table", "column")
+    command("compact", "Move adopted files into supplier partitions, and merge small and mostly purged writes.")
+    command("partitions", "Show the rows of each table's supplier partitions.")
     command("export", "Write all tables as bulk-load text to a new folder.", "folder")
 
     sub = command("publish", "Publish all tables to a relational database.")
@@ -189,6 +192,10 @@ def _run(args: argparse.Namespace, target: Target) -> Job | DataFrame | None:
             return make_searchable(target, args.supplier)
         case "trim":
             return trim_column(target, args.table, args.column)
+        case "compact":
+            return compact_tables(target)
+        case "partitions":
+            return target.partition_sizes().orderBy("table_name", "supplier")
         case "export":
             return write_bulk_text(target.read_all(), target.catalog, args.folder)
         case "publish":

@@ -32,6 +32,12 @@ def one_of(expression: str, values: Iterable[str | int]) -> str:
     return f"{expression} IN ({listed})" if listed else "false"
 
 
+def looked_up(values: Mapping[str, int], key: str, default: int) -> str:
+    """The value that the mapping has for an expression, or else the default."""
+    entries = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+    return f"coalesce(map({entries})[{key}], {default})" if values else str(default)
+
+
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text matches a Java regular expression."""
     anchored = literal(rf"\A(?:{pattern})\z")

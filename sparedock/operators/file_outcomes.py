@@ -12,7 +12,7 @@ from sparedock.catalog import Catalog
 from sparedock.functions.names import FILE_ORDER
 from sparedock.functions.sql import one_of, with_replaced
 from sparedock.functions.suppliers import owns
-from sparedock.operators.joins import hinted_by_count, narrowed_to, sized_join
+from sparedock.operators.joins import hinted_by_count, sized_join
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE
 from sparedock.operators.staging import Staged
@@ -86,7 +86,7 @@ def first_holders(lines: DataFrame, stored: DataFrame | None = None, within: Seq
     """
     claims = _keyed(lines).selectExpr(*KEY, *within, "file_no")
     if stored is not None:
-        claims = claims.unionByName(narrowed_to(stored.selectExpr(*KEY, _STORED), claims, "row_key"))
+        claims = claims.unionByName(stored.selectExpr(*KEY, _STORED))
     return aggregate(claims, [*KEY, *within], "min(file_no) AS file_no").where("file_no >= 0")
 
 
@@ -110,7 +110,7 @@ def refusing_orphans(files: DataFrame, children: DataFrame, parents: DataFrame,
     """
     offered = _keyed(parents).selectExpr("row_key", "file_no")
     if stored is not None:
-        offered = offered.unionByName(narrowed_to(stored.selectExpr("row_key", _STORED), children, "row_key"))
+        offered = offered.unionByName(stored.selectExpr("row_key", _STORED))
     references = aggregate(_keyed(children), ["row_key", "file_no"], "count(*) AS rows")
     matched = sized_join(references, aggregate(offered, ["row_key"], "min(file_no) AS since"), ["row_key"], "left")
     counts = aggregate(matched.where("since IS NULL OR since > file_no"), ["file_no"], "sum(rows) AS found")

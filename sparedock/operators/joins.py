@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sparedock.functions.sql import quoted
+from sparedock.runtime.scratch import materialize_measured
 from sparedock.runtime.sizing import input_bytes
 
 # A side may be broadcast only if all that it reads is at most this large as stored. Padded text
@@ -18,9 +19,8 @@ BROADCAST_INPUT_BYTES = 2 << 20
 # A side of short rows, such as the names of files, may also be broadcast if it is known to have at most this many.
 BROADCAST_ROWS = 500_000
 
-# A Bloom filter gets a 64-bit word for about eight keys' worth of input, and never has more words than this.
-_INPUT_BYTES_PER_WORD = 128
-_MAX_FILTER_WORDS = 2 << 20
+# Spark's runtime Bloom filter, as ``runtime.session`` sizes it, is of use for up to this many keys.
+FILTERED_KEYS = 32_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,22 +40,20 @@ def hinted_by_count(side: DataFrame, most_rows: int) -> DataFrame:
     return side.hint("broadcast" if most_rows <= BROADCAST_ROWS else "merge")
 
 
-def narrowed_to(large: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """The rows of ``large`` whose key may be among those of ``few``; none that is gets lost.
+def with_keys_among(stored: DataFrame, delivered: DataFrame, most_rows: int, work: str) -> DataFrame:
+    """The stored rows without those whose ``row_key`` is not delivered, as far as it pays to leave them out.
 
-    It saves shuffling all stored keys to compare them with one delivery. The keys of ``few`` are folded
-    into a Bloom filter of bounded size, which is broadcast. If ``few`` is too large for that, or
-    ``large`` is no larger, all rows are passed on.
+    The semi join drops them at their scan: few keys are broadcast, and for more Spark builds its runtime
+    filter. If there are too many for that, or the stored side is no larger, all rows are passed on.
     """
-    size = input_bytes(few)
-    words = size // _INPUT_BYTES_PER_WORD + 1
-    if words > _MAX_FILTER_WORDS or input_bytes(large) <= max(size, BROADCAST_INPUT_BYTES):
-        return large
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(_hash, {shift}) & 63 AS int))" for shift in (46, 52, 58))
-    probe = (f"xxhash64({quoted(key)}) AS _hash", f"pmod(_hash, {words}) AS _word", f"{bits} AS _bits")
-    bloom = few.selectExpr(*probe).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
-    candidates = large.selectExpr("*", *probe).join(F.broadcast(bloom), "_word").where("_set & _bits = _bits")
-    return candidates.selectExpr(*map(quoted, large.columns))
+    if most_rows > FILTERED_KEYS or input_bytes(stored) <= max(input_bytes(delivered), BROADCAST_INPUT_BYTES):
+        return stored
+    keys = delivered.select("row_key")
+    if most_rows > BROADCAST_ROWS:
+        keys, seen = materialize_measured(keys.distinct(), "count(*) AS keys", path=f"{work}/keys-{uuid4().hex}")
+        # Spark builds a runtime filter only from a plain scan with a comparison on it.
+        keys, most_rows = keys.where("row_key >= ''"), seen.get("keys", 0)
+    return stored.join(hinted_by_count(keys, most_rows), "row_key", "semi")
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -18,15 +18,19 @@ from sparedock.operators.slots import by_table, slot_of
 _KEY = ["row_key", "table_name"]
 
 
-def new_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def new_keys(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """For each key of the rows that is not among the stored keys, its first row in load order."""
-    return sized_join(first_per_key(rows, _KEY, LOAD_ORDER), stored, _KEY, "anti")
+    return _unless_stored(first_per_key(rows, _KEY, LOAD_ORDER), stored)
 
 
-def new_keys_doubled(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def new_keys_doubled(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The new keys that one file holds more than once, with their ``copies`` and first line there."""
     counts = aggregate(rows, [*_KEY, *FILE], "count(*) AS copies", "min(line_no) AS line_no")
-    return sized_join(counts.where("copies > 1"), stored, _KEY, "anti")
+    return _unless_stored(counts.where("copies > 1"), stored)
+
+
+def _unless_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    return rows if stored is None else sized_join(rows, stored, _KEY, "anti")
 
 
 def without_known_rows(lines: DataFrame, holders: DataFrame) -> DataFrame:

@@ -62,12 +62,13 @@ def classify_lines(
 class Staged:
     """Classified lines that have been written down, so that they can be read many times and by table.
 
-    Of the lines with a ``repeat_key`` only the ``firsts`` count, which are worked out once.
+    Of the lines with a ``repeat_key`` only the ``firsts`` count, which are worked out once. At most ``rows`` are valid.
     """
 
     written: DataFrame
     catalog: Catalog
     firsts: DataFrame | None
+    rows: int
 
     @classmethod
     def write(cls, classified: DataFrame, catalog: Catalog, work: str | None = None) -> Staged:
@@ -76,14 +77,13 @@ class Staged:
         by_table = "table_name" if len(catalog) > 1 and is_large(classified) else None
         if len(catalog) > 1 and not by_table:
             classified = classified.sortWithinPartitions("table_name")
-        written, seen = materialize_measured(
-            classified, "count(repeat_key) AS candidates", path=f"{work}/lines", partition_by=by_table
-        )
+        counts = ("count(repeat_key) AS candidates", "count(*) AS rows")
+        written, seen = materialize_measured(classified, *counts, path=f"{work}/lines", partition_by=by_table)
         if not seen["candidates"]:
-            return cls(written, catalog, None)
+            return cls(written, catalog, None, seen["rows"])
         with_repeats = one_of("table_name", (table.name for table in catalog if table.repeat_key))
         firsts = first_in_file(written.where(f"{with_repeats} AND repeat_key IS NOT NULL")).drop("repeat_key")
-        return cls(written, catalog, materialize(firsts, f"{work}/firsts"))
+        return cls(written, catalog, materialize(firsts, f"{work}/firsts"), seen["rows"])
 
     @classmethod
     def keys_of(cls, lines: DataFrame, catalog: Catalog) -> Staged:
@@ -94,7 +94,7 @@ class Staged:
 
     def where(self, condition: str) -> Staged:
         firsts = None if self.firsts is None else self.firsts.where(condition)
-        return Staged(self.written.where(condition), self.catalog, firsts)
+        return Staged(self.written.where(condition), self.catalog, firsts, self.rows)
 
     def lines(self, table: Table | None = None) -> DataFrame:
         """The staged lines, or those of one table, each with the number of its ``repeats`` in place of those."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,19 @@ class SupplierPlan:
     def deliveries(self, kind: str | None = None) -> list[str]:
         return [entry.path for entry in self.entries if kind in (None, entry.kind)]
 
+    def only(self, deliveries: Iterable[str]) -> SupplierPlan:
+        wanted = set(deliveries)
+        return SupplierPlan(tuple(entry for entry in self.entries if entry.path in wanted))
+
+    def leading(self, is_wanted: Callable[[PlanEntry], bool]) -> SupplierPlan:
+        """The entries before the first that is not wanted."""
+        return SupplierPlan(tuple(takewhile(is_wanted, self.entries)))
+
+    def in_steps(self, size: int | None) -> list[SupplierPlan]:
+        """So many entries at a time, or all at once. An empty plan has no step."""
+        size = size or MAX_SUPPLIERS
+        return [SupplierPlan(self.entries[start : start + size]) for start in range(0, len(self.entries), size)]
+
     def found_in(self, listing: DataFrame) -> SupplierPlan:
         """The entries whose delivery is still in the listing, and still of the same kind."""
         listed = dict(self.planned(listing).selectExpr("delivery", "IF(is_folder, 'folder', 'archive')").collect())

@@ -1,4 +1,4 @@
-"""Updates of stored rows after a load. Only the files that hold an affected row are rewritten."""
+"""Updates of stored rows after a load. Only the partitions that hold an affected row are rewritten."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ from sparedock.operators.ordering import aggregate
 from sparedock.operators.search import with_search_columns
 from sparedock.plans.merges import set_aside
 from sparedock.runtime.parallel import run_together
-from sparedock.runtime.scratch import materialize_measured
+from sparedock.runtime.scratch import materialize_measured, work_folder
 from sparedock.sinks.job_log import Job
+from sparedock.sinks.tables import PARTITION
 from sparedock.sinks.target import Target, partition_of, spec_of
 
 
@@ -35,8 +36,8 @@ def make_searchable(target: Target, supplier_id: str, table_names: Sequence[str]
             def fill(rows: DataFrame) -> DataFrame:
                 return with_search_columns(_marked_updated(rows, theirs, job), table, theirs)
 
-            if files := version.files_with(spec_of(table), theirs, [partition_of(code)]):
-                version.rewrite(spec_of(table), fill, files)
+            if version.has(spec_of(table)):
+                version.rewrite(spec_of(table), fill, [partition_of(code)])
 
         run_together(target.spark, (partial(update, table) for table in tables))
         version.publish()
@@ -51,15 +52,15 @@ def trim_column(target: Target, table_name: str, column: str) -> Job:
     """
     table, name = target.catalog[table_name], quoted(column)
     spec, padded = spec_of(table), f"{name} <> trim({name})"
-    with target.jobs.start(source="trim_column", column=column) as job:
+    with target.jobs.start(source="trim_column", column=column) as job, work_folder(target.spark) as work:
 
         def trim(rows: DataFrame) -> DataFrame:
             items = with_replaced(rows.columns, {column: f"trim({name})"})
             return _marked_updated(rows, padded, job).selectExpr(*items)
 
         version = target.open()
-        if files := version.files_with(spec, padded):
-            version.rewrite(spec, trim, files)
+        if partitions := version.scan(spec).where(padded).selectExpr(f"collect_set({PARTITION})").first()[0]:
+            version.rewrite(spec, trim, partitions)
         if column in table.key:
             counts = ("count(*) AS copies", f"count_if(_job_id = {job.id}) AS trimmed")
             keys = aggregate(version.read(spec), list(map(quoted, table.key)), *counts)
@@ -68,7 +69,7 @@ def trim_column(target: Target, table_name: str, column: str) -> Job:
                 "'equal_key' AS kind",
                 f"concat(copies, ' rows have the key ', {key_text(table)}) AS reason",
             )
-            entries, found = materialize_measured(entries, "count(*) AS keys")
+            entries, found = materialize_measured(entries, "count(*) AS keys", path=f"{work}/equal-keys")
             if found.get("keys"):
                 set_aside(version, entries, job.id)
                 job.report(

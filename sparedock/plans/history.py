@@ -17,7 +17,7 @@ from sparedock.functions.sql import quoted
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import typed_rows
 from sparedock.sinks.job_log import Job
-from sparedock.sinks.store import TableSpec
+from sparedock.sinks.tables import TableSpec
 from sparedock.sinks.target import Target
 
 
@@ -52,7 +52,7 @@ def build_history(target: Target, table_name: str, lines: DataFrame, tracked: Se
     tracked = tracked or [column.name for column in table.delivered if column.name not in table.key]
     with target.jobs.start(source="history", table=table.name) as job:
         version, spec = target.open(), _history_of(table)
-        version.drop(spec)
+        version.clear(spec)
         written = version.append(spec, versions_of(typed_rows(lines, table), table.key, tracked))
         version.publish()
         job.progress["versions"] = written.rows

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
@@ -27,17 +27,19 @@ from sparedock.operators.file_outcomes import (
 from sparedock.operators.joins import sized_join, union_all
 from sparedock.operators.merging import without_known_rows
 from sparedock.operators.ordering import aggregate
-from sparedock.operators.rows import FILE, PLACE, stored_keys
+from sparedock.operators.rows import FILE, PLACE
 from sparedock.operators.search import with_search_columns
 from sparedock.operators.slots import slots_as_map, typed_columns
 from sparedock.operators.staging import Staged, classify_lines
 from sparedock.operators.supplier_plan import SupplierPlan
-from sparedock.plans.purging import check_references, is_owned, purge_table
+from sparedock.plans import purging
+from sparedock.plans.stored_keys import StoredKeys
 from sparedock.runtime.parallel import run_together
 from sparedock.runtime.scratch import materialize, work_folder
-from sparedock.runtime.sizing import collect_bounded, input_bytes
+from sparedock.runtime.sizing import collect_bounded
 from sparedock.sinks.job_log import Job
-from sparedock.sinks.store import Version
+from sparedock.sinks.store import Store, Version, Write
+from sparedock.sinks.tables import TableSpec
 from sparedock.sinks.target import FILE_LOADS, HELD, QUARANTINE, Target, origin_columns, spec_of, with_job_id
 
 # Totals have a row per table and outcome, and in a batch per supplier too. They do not grow with the data.
@@ -107,7 +109,6 @@ class CheckedLoad:
     staged: Staged
     files: DataFrame
     totals: list[Row]
-    bytes_per_row: float
     new: Staged | None = None
 
     @classmethod
@@ -123,13 +124,14 @@ class CheckedLoad:
             "min(concat_ws('/', delivery, file_path)) AS first_file",
         )
         totals = sorted(collect_bounded(sums, MAX_TOTALS, "load totals"), key=lambda total: total.first_file)
-        records = sum(total.records for total in totals)
-        return cls(staged, files, totals, input_bytes(staged.written) / max(records, 1))
+        return cls(staged, files, totals)
 
     def part(self, suppliers: SupplierPlan) -> CheckedLoad:
         """The share of some of a batch's suppliers."""
         theirs, wanted = one_of("delivery", suppliers.deliveries()), set(suppliers.ids)
         totals = [total for total in self.totals if total.supplier in wanted]
+        if len(totals) == len(self.totals):
+            return self
         return replace(self, staged=self.staged.where(theirs), files=self.files.where(theirs), totals=totals)
 
     @property
@@ -159,41 +161,22 @@ class CheckedLoad:
         if strict and problems:
             raise InputRefused(f"Strict mode: {problems[0].first_file} is {problems[0].outcome}; nothing was loaded.")
 
-    def write(
-        self,
-        version: Version,
-        job: Job,
-        options: LoadOptions,
-        purge: Sequence[str] = (),
-        on_table: Callable[[str], None] | None = None,
-    ) -> dict[str, dict[str, int]]:
-        """Purge the given suppliers and append the loaded files, all tables side by side, without publishing.
-
-        Returns the numbers of purged rows by table and supplier.
-        """
-        catalog, rows = self.staged.catalog, self.rows_by_table()
-        check_references(version, catalog, purge)
-        # New folders are listed apart until the purges have ended, so neither has to wait for the other.
-        purged, added = {}, replace(version, folders={})
-
-        def append(table: Table) -> None:
-            if rows.get(table.name):
-                size = int(rows[table.name] * self.bytes_per_row)
-                added.append(spec_of(table), self._typed_rows(table, job, options), size)
-
-        def update(table: Table) -> None:
-            if on_table:
-                on_table(table.name)
-            changes = [partial(purge_table, version, table, purge), partial(append, table)]
-            purged[table.name], _ = run_together(version.store.spark, changes)
-
-        largest_first = sorted(catalog, key=lambda table: -rows.get(table.name, 0))
-        updates = [partial(update, table) for table in largest_first]
-        accounts = [partial(self._quarantine, version, job), partial(self._audit, version, job)]
-        run_together(version.store.spark, accounts + updates)
-        for name, folders in added.folders.items():
-            version.folders.setdefault(name, {}).update(folders)
-        return {name: counts for name, counts in sorted(purged.items()) if counts}
+    @property
+    def destinations(self) -> list[TableSpec]:
+        """All tables that a load may add to, in the order in which to start on them: the largest first."""
+        rows = self.rows_by_table()
+        largest_first = sorted(self.staged.catalog, key=lambda table: -rows.get(table.name, 0))
+        return [QUARANTINE, *map(spec_of, largest_first), FILE_LOADS]
+
+    def write(self, store: Store, table: TableSpec, job: Job, options: LoadOptions) -> Write:
+        """Write what one of the ``destinations`` gets, for all suppliers at once. No version counts it yet."""
+        if table == QUARANTINE and any(total.flaws for total in self.totals):
+            return store.write(table, self._set_aside(job))
+        if table == FILE_LOADS and self.totals:
+            return store.write(table, with_job_id(self.files.drop("file_no"), job.id))
+        if self.rows_by_table().get(table.name):
+            return store.write(table, self._typed_rows(self.staged.catalog[table.name], job, options))
+        return Write("", 0)
 
     def _typed_rows(self, table: Table, job: Job, options: LoadOptions) -> DataFrame:
         totals = [total for total in self.totals if total.table_name == table.name]
@@ -201,10 +184,8 @@ class CheckedLoad:
         files = self.files.where(f"table_name = {literal(table.name)}")
         return options.typed(without_refused((self.new or self.staged).lines(table), files, refused), table, job)
 
-    def _quarantine(self, version: Version, job: Job) -> None:
-        """Set aside the rejects, and each file that does not load with all its rows."""
-        if not any(total.flaws for total in self.totals):
-            return
+    def _set_aside(self, job: Job) -> DataFrame:
+        """The rejects, and each file that does not load with all its rows."""
         whole_files = self.files.where("outcome NOT IN ('loaded', 'unreadable')").selectExpr(
             *FILE, "table_name", "'refused_file' AS kind", "outcome AS reason"
         )
@@ -222,11 +203,7 @@ class CheckedLoad:
                 f"IF(status = 'valid', {slots_as_map(self.staged.catalog)}, NULL) AS cells",
             )
             entries = entries.unionByName(rows, allowMissingColumns=True)
-        version.append(QUARANTINE, with_job_id(entries, job.id))
-
-    def _audit(self, version: Version, job: Job) -> None:
-        if self.totals:
-            version.append(FILE_LOADS, with_job_id(self.files.drop("file_no"), job.id))
+        return with_job_id(entries, job.id)
 
 
 def report_layout_problems(job: Job, catalog: Catalog, usable: Catalog) -> None:
@@ -234,25 +211,6 @@ def report_layout_problems(job: Job, catalog: Catalog, usable: Catalog) -> None:
         job.report("warning", f"The table's widths cannot be derived.\n{table.layout_problem}", table_name=table.name)
 
 
-def remaining_keys(
-    version: Version | None,
-    catalog: Catalog,
-    purge: Sequence[str] = (),
-    columns: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame | None:
-    """The keys of the stored rows that outlive a purge; None if no table has any.
-
-    ``columns`` stand in for the keys of the tables that they name.
-    """
-    keys = []
-    for table in catalog:
-        compared = (columns or {}).get(table.name, table.key)
-        if version and compared and version.paths(spec_of(table)):
-            remaining = version.read(spec_of(table)).where(f"NOT {is_owned(table, purge)}")
-            keys.append(stored_keys(table, remaining, compared))
-    return union_all(keys) if keys else None
-
-
 def check_files(
     staged: Staged,
     stored: Version | None,
@@ -265,18 +223,17 @@ def check_files(
 ) -> DataFrame:
     """The outcome of every staged file, against the ``stored`` rows that outlive a purge and any keys ``taken``."""
     numbered = NumberedFiles.of(staged, order, f"{work}/numbered")
-    rivals = [keys.drop("owner") for keys in (remaining_keys(stored, staged.catalog, purge), taken) if keys is not None]
-    holders = first_holders(numbered.number(staged.keyed_lines()), union_all(rivals) if rivals else None)
-    files = numbered.outcomes(holders)
+    keys, lines = StoredKeys(stored, staged, work, purge), staged.keyed_lines()
+    rivals = [rivals for rivals in (keys.rivals_of(lines), taken) if rivals is not None]
+    files = numbered.outcomes(first_holders(numbered.number(lines), union_all(rivals) if rivals else None))
     if options.foreign_keys:
-        files = _check_parents(files, numbered, staged, stored, purge, work)
+        files = _check_parents(files, numbered, keys)
     return materialize(files, f"{work}/files")
 
 
-def _check_parents(
-    files: DataFrame, numbered: NumberedFiles, staged: Staged, stored: Version | None, purge: Sequence[str], work: str
-) -> DataFrame:
+def _check_parents(files: DataFrame, numbered: NumberedFiles, stored: StoredKeys) -> DataFrame:
     """Refuse files with orphans, parents first, since the rows of a refused file are parents to none."""
+    staged, work = stored.staged, stored.work
     catalog, references = staged.catalog, defaultdict(lambda: defaultdict(list))
     for table in catalog:
         for parent, columns in table.parents.items():
@@ -286,9 +243,10 @@ def _check_parents(
     for parent in TopologicalSorter({table.name: table.parents for table in catalog}).static_order():
         for number, (columns, children) in enumerate(references[parent].items()):
             files = materialize(files, f"{work}/files-before-{parent}-{number}")
-            rows = numbered.number(staged.keyed_lines(dict.fromkeys((parent, *children), columns)))
+            lines = staged.keyed_lines(dict.fromkeys((parent, *children), columns))
+            rows = numbered.number(lines)
             parents = without_refused(rows.where(f"table_name = {literal(parent)}"), files, numbered.count)
-            kept = remaining_keys(stored, catalog.only(parent), purge, {parent: columns})
+            kept = stored.rivals_of(lines.where(one_of("table_name", children)), {parent: columns})
             files = refusing_orphans(files, rows.where(one_of("table_name", children)), parents, kept)
     return files
 
@@ -313,8 +271,11 @@ def load_lines(
         checked.report(job, strict=options.strict)
         if mode is Mode.REFRESH and checked.known:
             for table in target.catalog:
-                version.drop(spec_of(table))
-        purged = checked.write(version, job, options, suppliers)
+                version.clear(spec_of(table))
+        writes = (partial(checked.write, target, table, job, options) for table in checked.destinations)
+        purged, *written = run_together(target.spark, [partial(purging.purge, version, catalog, suppliers), *writes])
+        for table, write in zip(checked.destinations, written):
+            version.add(table, write)
         version.publish()
 
     loaded = checked.rows_by_table()
@@ -331,15 +292,15 @@ def _check_top_up(staged: Staged, version: Version, options: LoadOptions, work:
 
     Tables without a primary key compare all their delivered columns.
     """
-    numbered = NumberedFiles.of(staged, path=f"{work}/numbered")
+    numbered, stored = NumberedFiles.of(staged, path=f"{work}/numbered"), StoredKeys(version, staged, work)
     files = numbered.outcomes(distinct_in_file(numbered.number(staged.keyed_lines())))
     if options.foreign_keys:
-        files = _check_parents(files, numbered, staged, version, (), work)
+        files = _check_parents(files, numbered, stored)
     files = materialize(files, f"{work}/files")
 
-    whole_rows = {t.name: [column.name for column in t.delivered] for t in staged.catalog if not t.key}
-    offered = numbered.number(without_refused(staged.keyed_lines(whole_rows), files, numbered.count))
-    holders = first_holders(offered, remaining_keys(version, staged.catalog, columns=whole_rows))
+    compared = {t.name: t.key or [column.name for column in t.delivered] for t in staged.catalog}
+    offered = numbered.number(without_refused(lines := staged.keyed_lines(compared), files, numbered.count))
+    holders = first_holders(offered, stored.rivals_of(lines, compared))
     new = Staged.write(without_known_rows(offered, holders).drop("repeats"), staged.catalog, f"{work}/new")
 
     added = aggregate(new.written, FILE, "count(*) AS added")

@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 
 from sparedock.catalog import Catalog, Table
 from sparedock.functions.names import AGE_ORDER
-from sparedock.functions.sql import one_of, with_replaced
+from sparedock.functions.sql import literal, with_replaced
 from sparedock.operators.file_outcomes import NumberedFiles, first_holders
-from sparedock.operators.joins import narrowed_to
 from sparedock.operators.merging import new_keys, new_keys_doubled, upserted, without_known_rows
 from sparedock.operators.ordering import aggregate, last_per_key
-from sparedock.operators.rows import PLACE, stored_keys
+from sparedock.operators.rows import PLACE
 from sparedock.operators.slots import typed_columns
 from sparedock.operators.staging import Staged
 from sparedock.plans.loading import LoadOptions
+from sparedock.plans.stored_keys import StoredKeys
 from sparedock.runtime.parallel import run_together
 from sparedock.runtime.scratch import work_folder
-from sparedock.runtime.sizing import input_bytes, spread_lines
+from sparedock.runtime.sizing import spread_lines
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.store import Version
+from sparedock.sinks.tables import PARTITION, WRITE
 from sparedock.sinks.target import QUARANTINE, Target, origin_columns, spec_of, with_job_id
 from sparedock.sources.records import data_files
 
@@ -33,9 +34,9 @@ def stage_table(lines: DataFrame, table: Table, options: LoadOptions, work: str)
     return Staged.write(options.classify(own, catalog), catalog, work)
 
 
-def append_rows(version: Version, table: Table, rows: DataFrame, job_id: int | None, size: int) -> int:
+def append_rows(version: Version, table: Table, rows: DataFrame, job_id: int | None) -> int:
     """Append staged rows to their table and count them."""
-    return version.append(spec_of(table), rows.selectExpr(*typed_columns(table), *origin_columns(job_id)), size).rows
+    return version.append(spec_of(table), rows.selectExpr(*typed_columns(table), *origin_columns(job_id))).rows
 
 
 def set_aside(version: Version, entries: DataFrame, job_id: int | None) -> None:
@@ -43,14 +44,14 @@ def set_aside(version: Version, entries: DataFrame, job_id: int | None) -> None:
 
 
 def append_new_keys(
-    version: Version, table: Table, staged: Staged, job_id: int | None, *, report_doubles: bool = False
+    version: Version, table: Table, staged: Staged, work: str, job_id: int | None, *, report_doubles: bool = False
 ) -> int:
     """Append the first staged row of each key that the table lacks, and quarantine what is wrong.
 
     On request, new keys that one file holds twice are reported there too, as ``doubled_key``.
     """
     rows = staged.keyed_lines().where("status = 'valid'")
-    stored = narrowed_to(stored_keys(table, version.read(spec_of(table))), rows, "row_key")
+    stored = StoredKeys(version, staged, work).rivals_of(rows)
     problems = staged.problems()
     if report_doubles:
         doubled = new_keys_doubled(rows, stored).selectExpr(
@@ -58,7 +59,7 @@ def append_new_keys(
         )
         problems = problems.unionByName(doubled, allowMissingColumns=True)
     writes = [
-        lambda: append_rows(version, table, new_keys(rows, stored), job_id, input_bytes(staged.written)),
+        lambda: append_rows(version, table, new_keys(rows, stored), job_id),
         lambda: set_aside(version, problems, job_id),
     ]
     return run_together(version.store.spark, writes)[0]
@@ -70,7 +71,7 @@ def insert_new_keys(target: Target, table_name: str, lines: DataFrame, options:
     with target.jobs.start(source="insert_new_keys") as job, work_folder(target.spark) as work:
         version = target.open()
         staged = stage_table(lines, table, options, work)
-        inserted = append_new_keys(version, table, staged, job.id, report_doubles=True)
+        inserted = append_new_keys(version, table, staged, work, job.id, report_doubles=True)
         version.publish()
         _record_inserts(job, table, inserted)
     return job
@@ -93,11 +94,11 @@ def insert_new_rows(
         version = target.open()
         staged = stage_table(lines, table, options, work)
         files = NumberedFiles.of(staged, path=f"{work}/numbered")
-        rows = files.number(staged.keyed_lines({table.name: compare}).where("status = 'valid'"))
-        stored = stored_keys(table, version.read(spec_of(table)), compare)
+        valid = staged.keyed_lines({table.name: compare}).where("status = 'valid'")
+        rows, stored = files.number(valid), StoredKeys(version, staged, work).rivals_of(valid, {table.name: compare})
         new = without_known_rows(rows, first_holders(rows, stored))
         writes = [
-            lambda: append_rows(version, table, new, job.id, input_bytes(staged.written)),
+            lambda: append_rows(version, table, new, job.id),
             lambda: set_aside(version, staged.problems(), job.id),
         ]
         inserted, _ = run_together(target.spark, writes)
@@ -110,7 +111,7 @@ def upsert(target: Target, table_name: str, lines: DataFrame, options: LoadOptio
     """Merge the newest delivered row of every key into a table. The lines need their ``received_at``.
 
     Each merged row's ``_action`` says whether it was ``inserted``, ``updated`` or found ``unchanged``.
-    If the key includes the supplier, only the files of the delivering suppliers are rewritten.
+    If the key includes the supplier, only the partitions of the delivering suppliers are rewritten.
     """
     table = target.catalog[table_name]
     spec = spec_of(table)
@@ -120,10 +121,10 @@ def upsert(target: Target, table_name: str, lines: DataFrame, options: LoadOptio
         rows = staged.keyed_lines().where("status = 'valid'")
         columns = [*typed_columns(table), *origin_columns(job.id)]
         delivered = last_per_key(rows, ["row_key"], AGE_ORDER).selectExpr(*columns)
-        touched = version.paths(spec)
         if table.supplier_column is not None and table.supplier_column.name in table.key:
-            partitions = rows.selectExpr(*columns).selectExpr(spec.partitions).first()[0]
-            touched = version.files_with(spec, one_of(spec.partition, partitions), partitions)
+            touched = rows.selectExpr(*columns).selectExpr(spec.partitions).first()[0]
+        else:
+            touched = version.scan(spec).selectExpr(f"collect_set({PARTITION})").first()[0]
 
         def merge(stored: DataFrame) -> DataFrame:
             merged = upserted(stored, delivered, table)
@@ -131,8 +132,8 @@ def upsert(target: Target, table_name: str, lines: DataFrame, options: LoadOptio
 
         writes = [lambda: version.rewrite(spec, merge, touched), lambda: set_aside(version, staged.problems(), job.id)]
         written, _ = run_together(target.spark, writes)
-        actions = aggregate(version.read(spec, written.paths).where(f"_job_id = {job.id}"), ["_action"], "count(*)")
-        job.progress["actions"] = dict(actions.collect())
+        merged = version.scan(spec).where(f"{WRITE} = {literal(written.id)} AND _job_id = {job.id}")
+        job.progress["actions"] = dict(aggregate(merged, ["_action"], "count(*)").collect())
         version.publish()
         job.message = f"Merged the delivered rows into {table.name}."
     return job

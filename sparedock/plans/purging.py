@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sparedock.catalog import SUPPLIER_COLUMN, Catalog, Table
-from sparedock.functions.sql import one_of, quoted
+from sparedock.functions.sql import literal, one_of, quoted
 from sparedock.functions.suppliers import code_in, supplier_code
-from sparedock.runtime.files import scanned_path
+from sparedock.operators.joins import union_all
+from sparedock.operators.ordering import aggregate
 from sparedock.runtime.parallel import run_together
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.store import Version
+from sparedock.sinks.tables import PARTITION, SHARED_PARTITION
 from sparedock.sinks.target import Target, partition_of, spec_of
 
+# Numbers of stored rows by table and supplier id.
+Owned = dict[str, dict[str, int]]
+
 
 class PurgeBlocked(RuntimeError):
     """Rows that would remain refer to rows that the purge would delete."""
@@ -25,39 +30,60 @@ def purge_supplier(target: Target, supplier_id: str) -> Job:
     """Delete the rows that a supplier owns from every table. The job's ``purged`` counts them by table."""
     with target.jobs.start(source="purge", supplier=supplier_id) as job:
         version = target.open()
-        check_references(version, target.catalog, [supplier_id])
-        counts = run_together(target.spark, (partial(purge_table, version, t, [supplier_id]) for t in target.catalog))
+        owned = purge(version, target.catalog, [supplier_id])
         version.publish()
-        purged = {table.name: lost[supplier_id] for table, lost in zip(target.catalog, counts) if lost}
+        purged = {name: counts[supplier_id] for name, counts in owned.items()}
         job.progress["purged"] = purged
         job.message = f"Deleted {sum(purged.values())} rows from {len(purged)} tables."
     return job
 
 
-def is_owned(table: Table, supplier_ids: Sequence[str]) -> str:
-    """Whether a stored row belongs to one of the suppliers; never null."""
-    codes = _first_owners(table, supplier_ids)
-    return f"coalesce({one_of(_code(table), codes)}, false)" if codes else "false"
+def purge(version: Version, catalog: Catalog, supplier_ids: Sequence[str]) -> Owned:
+    """Count and remove the suppliers' rows, without publishing."""
+    owned = count_owned(version, catalog, supplier_ids)
+    remove_owned(version, catalog, supplier_ids, owned)
+    return owned
 
 
-def purge_table(version: Version, table: Table, supplier_ids: Sequence[str]) -> dict[str, int]:
-    """Delete the suppliers' rows from one table, and count them for the first id that owns them.
+def owned_rows(version: Version, table: Table, supplier_ids: Sequence[str]) -> DataFrame:
+    """The stored rows of the suppliers. Spark reads only their partitions."""
+    partitions = set(map(partition_of, _first_owners(table, supplier_ids)))
+    return version.read(spec_of(table), partitions).where(_is_owned(table, supplier_ids))
+
+
+def remaining_rows(version: Version, table: Table, supplier_ids: Sequence[str]) -> DataFrame:
+    """The stored rows that outlive the suppliers' purge. Spark skips the partitions that are theirs alone."""
+    partitions = set(map(partition_of, _first_owners(table, supplier_ids)))
+    rows = version.scan(spec_of(table)).where(f"NOT {one_of(PARTITION, sorted(partitions - {SHARED_PARTITION}))}")
+    return rows.where(f"NOT {_is_owned(table, supplier_ids)}") if SHARED_PARTITION in partitions else rows
+
+
+def count_owned(version: Version, catalog: Catalog, supplier_ids: Sequence[str]) -> Owned:
+    """The suppliers' rows in all tables, from one aggregation. They count for the first id that owns them."""
+    owners = {table.name: _first_owners(table, supplier_ids) for table in catalog if version.has(spec_of(table))}
+    codes = [
+        owned_rows(version, table, supplier_ids).selectExpr(f"{literal(table.name)} AS name", f"{_code(table)} AS code")
+        for table in catalog
+        if owners.get(table.name)
+    ]
+    owned, counts = {}, aggregate(union_all(codes), ["name", "code"], "count(*)").collect() if codes else ()
+    for name, code, rows in sorted(counts):
+        owned.setdefault(name, {})[owners[name][code]] = rows
+    return owned
 
-    Files with only their rows are just unlisted, and only files that they share with others are rewritten.
-    """
-    spec, owners, owned = spec_of(table), _first_owners(table, supplier_ids), is_owned(table, supplier_ids)
-    paths = version.paths(spec, set(map(partition_of, owners))) if owners else []
-    if not paths:
-        return {}
-    rows = version.read(spec, paths).selectExpr("_metadata.file_path", f"IF({owned}, {_code(table)}, NULL)")
-    # One scan gives a row for each of the suppliers and for each of their files.
-    groups = rows.toDF("url", "code").withColumn("owned", F.expr("code IS NOT NULL"))
-    groups = groups.groupingSets([["url"], ["code"]], "url", "code")
-    found = groups.agg(F.count_if("owned").alias("rows"), F.every("owned").alias("whole")).where("rows > 0").collect()
-    version.drop(spec, [scanned_path(row.url) for row in found if row.url and row.whole])
-    if shared := [scanned_path(row.url) for row in found if row.url and not row.whole]:
-        version.rewrite(spec, lambda stored: stored.where(f"NOT {owned}"), shared)
-    return {owners[row.code]: row.rows for row in found if not row.url}
+
+def remove_owned(version: Version, catalog: Catalog, supplier_ids: Sequence[str], owned: Owned) -> None:
+    """Clear the partitions of those suppliers that own rows. Only the one that irregular ids share is rewritten."""
+    check_references(version, catalog, supplier_ids)
+
+    def remove(table: Table) -> None:
+        owners = [supplier_id for supplier_id in supplier_ids if supplier_id in owned[table.name]]
+        partitions, kept = set(map(partition_of, _first_owners(table, owners))), f"NOT {_is_owned(table, owners)}"
+        version.clear(spec_of(table), partitions - {SHARED_PARTITION})
+        if SHARED_PARTITION in partitions:
+            version.rewrite(spec_of(table), lambda rows: rows.where(kept), [SHARED_PARTITION])
+
+    run_together(version.store.spark, (partial(remove, catalog[name]) for name in owned))
 
 
 def check_references(version: Version, catalog: Catalog, supplier_ids: Sequence[str]) -> None:
@@ -67,8 +93,7 @@ def check_references(version: Version, catalog: Catalog, supplier_ids: Sequence[
             parent = catalog[parent_name] if parent_name in catalog else None
             if parent is None or not _first_owners(parent, supplier_ids) or _purged_together(child, parent, columns):
                 continue
-            remaining = version.read(spec_of(child)).where(f"NOT {is_owned(child, supplier_ids)}")
-            deleted = version.read(spec_of(parent)).where(is_owned(parent, supplier_ids))
+            remaining, deleted = remaining_rows(version, child, supplier_ids), owned_rows(version, parent, supplier_ids)
             if not remaining.join(deleted, list(columns), "semi").isEmpty():
                 raise PurgeBlocked(f"Rows of {child.name} refer to rows of {parent.name} that would be deleted.")
 
@@ -78,6 +103,12 @@ def _purged_together(child: Table, parent: Table, columns: Sequence[str]) -> boo
     return SUPPLIER_COLUMN in columns and child.supplier_column.is_number == parent.supplier_column.is_number
 
 
+def _is_owned(table: Table, supplier_ids: Sequence[str]) -> str:
+    """Whether a stored row belongs to one of the suppliers; never null."""
+    codes = _first_owners(table, supplier_ids)
+    return f"coalesce({one_of(_code(table), codes)}, false)" if codes else "false"
+
+
 def _code(table: Table) -> str:
     return code_in(quoted(SUPPLIER_COLUMN), table.supplier_column)
 

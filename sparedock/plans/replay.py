@@ -10,13 +10,13 @@ from sparedock.catalog import Catalog, Table
 from sparedock.functions.rows import as_texts, identity
 from sparedock.functions.sql import first_true, literal, one_of
 from sparedock.operators.file_outcomes import KEY
-from sparedock.operators.joins import narrowed_to, skew_safe_join, union_all
+from sparedock.operators.joins import skew_safe_join, union_all, with_keys_among
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import PLACE, row_key
 from sparedock.operators.slots import by_table, slot_of, slots_text
 from sparedock.plans.loading import LoadOptions
 from sparedock.runtime.parallel import run_together
-from sparedock.runtime.scratch import materialize
+from sparedock.runtime.scratch import materialize, work_folder
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.store import Version
 from sparedock.sinks.target import HELD, QUARANTINE, Target, held_rows, spec_of
@@ -24,9 +24,6 @@ from sparedock.sinks.target import HELD, QUARANTINE, Target, held_rows, spec_of
 # The order in which the rows would have loaded.
 _TURN = "struct(job_id, run_no, file_no, line_no)"
 
-# A generous guess at the stored size of a row.
-_ROW_BYTES = 50
-
 
 def replay_quarantine(
     target: Target, job_id: int | None = None, *, options: LoadOptions = LoadOptions()
@@ -40,23 +37,22 @@ def replay_quarantine(
     """
     catalog = target.catalog
     chosen = f"file_no IS NOT NULL AND {one_of('table_name', catalog.names)}"
-    chosen += "" if job_id is None else f" AND job_id = {job_id:d}"
-    with target.jobs.start(source="replay", replayed_job=job_id) as job:
+    is_held = f"{chosen} AND kind = {literal(HELD)}"
+    with target.jobs.start(source="replay", replayed_job=job_id) as job, work_folder(target.spark) as work:
         version = target.open()
-        entries = version.read(QUARANTINE).where(chosen)
-        decided = materialize(_with_actions(held_rows(entries, catalog), version, catalog))
+        entries = version.read(QUARANTINE, None if job_id is None else [f"{job_id:d}"]).where(chosen)
+        held, partitions = entries.where(is_held).selectExpr("count(*)", QUARANTINE.partitions).first()
+        decided = materialize(_with_actions(held_rows(entries, catalog), held, version, catalog, work))
         counts = aggregate(decided, ["table_name", "action"], "count(*)").collect()
         inserted = {name: rows for name, action, rows in sorted(counts) if action == "inserted"}
 
         def insert(table: Table) -> None:
             rows = decided.where(f"table_name = {literal(table.name)} AND action = 'inserted'")
-            version.append(spec_of(table), options.typed(rows, table, job), inserted[table.name] * _ROW_BYTES)
+            version.append(spec_of(table), options.typed(rows, table, job))
 
         def release() -> None:
-            is_held = f"{chosen} AND kind = {literal(HELD)}"
-            conflicts = decided.where("action = 'conflict'").select(*entries.columns)
-            files = version.files_with(QUARANTINE, is_held)
-            version.rewrite(QUARANTINE, lambda old: old.where(f"NOT ({is_held})").unionByName(conflicts), files)
+            left = decided.where("action = 'conflict'").select(*entries.columns)
+            version.rewrite(QUARANTINE, lambda old: old.where(f"NOT ({is_held})").unionByName(left), partitions)
 
         if any(action != "conflict" for _, action, _ in counts):
             run_together(target.spark, [release, *(partial(insert, catalog[name]) for name in inserted)])
@@ -69,7 +65,7 @@ def replay_quarantine(
     return job, valid.unionByName(invalid, allowMissingColumns=True)
 
 
-def _with_actions(held: DataFrame, version: Version, catalog: Catalog) -> DataFrame:
+def _with_actions(held: DataFrame, count: int, version: Version, catalog: Catalog, work: str) -> DataFrame:
     """Stored rows take part as rows whose turn comes first, so one aggregation finds every key's winner."""
     values = by_table(catalog, lambda t: _listed([slot_of(t, name) for name in _compared(t)]), _listed([]))
     rows = held.selectExpr("*", f"{row_key(catalog)} AS row_key", f"{_TURN} AS turn", f"{values} AS compared")
@@ -81,10 +77,10 @@ def _with_actions(held: DataFrame, version: Version, catalog: Catalog) -> DataFr
             f"{_listed(as_texts(table, _compared(table)))} AS compared",
         )
         for table in catalog
-        if table.key and version.paths(spec_of(table))
+        if table.key and version.has(spec_of(table))
     ]
     if stored:
-        claims = claims.unionByName(narrowed_to(union_all(stored), claims, "row_key"), allowMissingColumns=True)
+        claims = claims.unionByName(with_keys_among(union_all(stored), claims, count, work), allowMissingColumns=True)
     winners = aggregate(claims, KEY, "min(struct(turn, compared)) AS winner")
     cases = [("turn = winner.turn", "'inserted'"), ("compared = winner.compared", "'duplicate'")]
     action = first_true(cases, "'conflict'")

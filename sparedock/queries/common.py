@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from sparedock.catalog import SPARES, Catalog
 from sparedock.functions.sql import literal
 from sparedock.operators.supplier_plan import SupplierPlan
+from sparedock.plans.compaction import compact_tables
 from sparedock.runtime.scratch import scratch_path
 from sparedock.runtime.sizing import spread_lines
 from sparedock.sinks.target import Target
@@ -26,6 +27,12 @@ def stored_target(data: Dataset, catalog: Catalog = SPARES) -> Target:
     return empty_target(data, catalog).adopt(paths)
 
 
+def partitioned_target(data: Dataset, catalog: Catalog = SPARES) -> Target:
+    """A new target with its own copy of the stored release, partitioned by supplier."""
+    compact_tables(target := stored_target(data, catalog))
+    return target
+
+
 def contents(target: Target) -> DataFrame:
     """``table_name`` and ``row_text`` of every row in the target's written tables."""
     return target.all_rows().selectExpr("table_name", "row_text")

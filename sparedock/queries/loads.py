@@ -14,9 +14,10 @@ from sparedock.functions.suppliers import supplier_code
 from sparedock.operators.delimited import DEFAULT_DELIMITER
 from sparedock.operators.joins import union_all
 from sparedock.operators.ordering import aggregate
+from sparedock.operators.supplier_plan import SupplierPlan
 from sparedock.plans import replay
 from sparedock.plans.archives import load_archive, preview_sync, sync_archives
-from sparedock.plans.batch import load_batch, resume_batch
+from sparedock.plans.batch import Listener, load_batch, resume_batch
 from sparedock.plans.folders import load_folders, load_supplier_lines
 from sparedock.plans.loading import LoadOptions, Mode
 from sparedock.queries.common import DEFAULT_SUPPLIER, contents, empty_target, lines_of_delivery, plan_of, stored_target
@@ -144,7 +145,8 @@ def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_supplier_batch(spark: SparkSession, folder: str, stop_at: str = DEFAULT_SUPPLIER) -> DataFrame:
     """A restart drill for a replacing batch: the catalogue afterwards, with the run that wrote each row (0 if none)."""
-    target = _stop_and_restart(Dataset(spark, folder), stop_at, empty_first=False)
+    data = Dataset(spark, folder)
+    target = _stop_and_restart(data, _stopping_in_mid_supplier(plan_of(data), stop_at), empty_first=False)
     return target.all_rows().selectExpr("table_name", "row_text", "coalesce(_run_no, 0) AS run_no")
 
 
@@ -152,31 +154,52 @@ def resume_full_refresh(spark: SparkSession, folder: str, stop_at: str = DEFAULT
     """A restart drill for an empty-first batch: the rows in the catalogue afterwards, by supplier, table and run."""
     data = Dataset(spark, folder)
     plan = plan_of(data)
-    rows = _stop_and_restart(data, stop_at, empty_first=True).all_rows().where("_run_no IS NOT NULL")
-    counts = aggregate(rows, ["_delivery AS delivery", "table_name", "_run_no AS run_no"], "count(*) AS row_count")
-    return counts.selectExpr(f"{plan.supplier_of_delivery} AS supplier_id", "table_name", "run_no", "row_count")
+    return _rows_by_run(_stop_and_restart(data, _stopping_in_mid_supplier(plan, stop_at), empty_first=True), plan)
+
+
+def resume_failed_table(spark: SparkSession, folder: str, failing: str = "t400") -> DataFrame:
+    """A drill in which one table of an empty-first batch cannot be written: the rows by supplier, table and run.
+
+    The restart writes that table, and the first supplier, at which the batch stopped. All else is kept from run 1.
+    """
+
+    def fail_one_table(supplier_id: str, table_name: str) -> None:
+        if table_name == failing:
+            raise DrillStop(f"Stopped before {table_name} of supplier {supplier_id}.")
+
+    data = Dataset(spark, folder)
+    return _rows_by_run(_stop_and_restart(data, fail_one_table, empty_first=True), plan_of(data))
 
 
 class DrillStop(RuntimeError):
     """The deliberate failure of a restart drill."""
 
 
-def _stop_and_restart(data: Dataset, stop_at: str, *, empty_first: bool) -> Target:
-    """Let a batch fail at the first supplier from ``stop_at`` on, with only that supplier's articles written.
+def _stopping_in_mid_supplier(plan: SupplierPlan, stop_at: str) -> Listener:
+    """Stop at the first supplier from ``stop_at`` on, with only that supplier's articles written."""
+    halfway = min((supplier_id for supplier_id in plan.ids if supplier_id >= stop_at), default=None)
 
-    Then resume it as another process would, knowing nothing but the target's folder.
-    """
+    def listener(supplier_id: str, table_name: str) -> None:
+        if supplier_id >= stop_at and (supplier_id, table_name) != (halfway, "t200"):
+            raise DrillStop(f"Stopped before {table_name} of supplier {supplier_id}.")
+
+    return listener
 
-    def fail_in_mid_supplier(step_ids: list[str], table_name: str) -> None:
-        if step_ids[-1] >= stop_at and table_name != "t200":
-            raise DrillStop(f"Stopped before {table_name} of supplier {step_ids[0]}.")
 
+def _stop_and_restart(data: Dataset, listener: Listener, *, empty_first: bool) -> Target:
+    """Let a batch fail, and resume it as another process would, knowing nothing but the target's folder."""
     first = stored_target(data)
     with suppress(DrillStop):
-        load_batch(first, DatasetLanding(data.folder), empty_first=empty_first, listener=fail_in_mid_supplier)
+        load_batch(first, DatasetLanding(data.folder), empty_first=empty_first, listener=listener)
 
     second = Target(data.spark, first.root)
     stopped = second.jobs.get(second.jobs.last_id())
     if stopped.status != "completed":
         resume_batch(second, stopped.id)
     return second
+
+
+def _rows_by_run(target: Target, plan: SupplierPlan) -> DataFrame:
+    rows = target.all_rows().where("_run_no IS NOT NULL")
+    counts = aggregate(rows, ["_delivery AS delivery", "table_name", "_run_no AS run_no"], "count(*) AS row_count")
+    return counts.selectExpr(f"{plan.supplier_of_delivery} AS supplier_id", "table_name", "run_no", "row_count")

@@ -7,16 +7,10 @@ import re
 import uuid
 from collections.abc import Iterator
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
-def scanned_path(url: str) -> str:
-    """A file's path in the form of ``Folder.qualified``, from the URL that Spark gives in ``_metadata``."""
-    return unquote(url).replace(":///", ":/", 1)
-
-
 def glob_escaped(path: str) -> str:
     """A path that Spark's readers take literally even if it holds wildcard characters."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -15,6 +15,14 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A plan is described anew after every stage, and a load has hundreds of small ones.
     "spark.sql.ui.explainMode": "simple",
+    # A runtime filter of 32 MB lets few stored keys past, for deliveries of up to some thirty million rows.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "32000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "32000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "268435456",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "268435456",
+    # A job to list a table's supplier folders takes longer than listing this many of them one by one.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording Python call sites costs several JVM calls for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

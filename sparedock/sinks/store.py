@@ -1,28 +1,27 @@
-"""Parquet tables that change by writing new folders and then publishing a list of the current ones.
+"""Partitioned Parquet tables whose changes become visible together.
 
-Plain Parquet has no delete, no update and no transaction over several tables. So nothing is changed
-in place: a job writes new folders beside the old ones and then creates the next ``versions/N.json``,
-which names the folders that make up each table. Readers see all of a job's changes or none, a job
-that dies leaves only unlisted folders behind, and no data is ever deleted here.
+Rows lie in ``tables/<name>/_write=<id>/_partition=<value>/`` and are never changed or deleted. A job writes new
+folders and then creates the next ``versions/N.json``, which names each table's writes and when a partition was
+last cleared. That becomes a filter on the two partition columns, so Spark decides which folders it reads.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparedock.runtime.files import Folder, glob_escaped, scanned_path
+from sparedock.functions.sql import first_true, literal, looked_up, one_of
+from sparedock.operators.joins import union_all
+from sparedock.runtime.files import Folder, glob_escaped
 from sparedock.runtime.scratch import write_measured
-from sparedock.runtime.sizing import inline_table, input_bytes
+from sparedock.runtime.sizing import inline_table
+from sparedock.sinks.tables import PARTITION, WRITE, TableSpec
 
-# A write of at least this size gets a folder per partition. A smaller one stays in one piece: it is
-# cheap to rewrite whole, and splitting it would only make tiny files.
-SPLIT_BYTES = 128 << 20
-_PARTITION = "_partition"
 _VERSION_FILE = "{}.json"
 
 
@@ -30,121 +29,114 @@ class ConcurrentChange(RuntimeError):
     """Another job has published since this one opened the tables."""
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """A stored table. ``partition`` is an expression whose values are safe as folder names."""
+class Write(NamedTuple):
+    """A folder of rows, of which ``only`` some may count. Clearing a partition hides it in all earlier ``turn``s."""
 
-    name: str
-    schema: str
-    partition: str | None = None
-
-    @property
-    def partitions(self) -> str:
-        """An aggregate for the partitions that rows fall in."""
-        return f"sort_array(collect_set(CAST({self.partition or 'NULL'} AS string)))"
-
-
-class Written(NamedTuple):
-    paths: list[str]
+    id: str
     rows: int
+    only: str = "true"
+    turn: int = 0
 
 
 class Store:
     """The tables under one root folder. It expects one writing job at a time and fails a second one."""
 
-    def __init__(self, spark: SparkSession, root: str, split_bytes: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, str(root)).qualified()
-        self.split_bytes = SPLIT_BYTES if split_bytes is None else split_bytes
         self.versions = Folder(spark, f"{self.root}/versions")
+        # Written folders never change, so Spark need not list them for every look at a table.
+        self.scan = lru_cache(64)(self._scan)
 
     def open(self) -> Version:
         """The tables as last published."""
-        number = self.versions.last_number(_VERSION_FILE)
-        saved = self.versions.read_json(_VERSION_FILE.format(number)) if number else {"folders": {}, "marks": {}}
-        return Version(self, number, **saved)
+        if not (number := self.versions.last_number(_VERSION_FILE)):
+            return Version(self, 0, {}, {}, {}, {})
+        saved = self.versions.read_json(_VERSION_FILE.format(number))
+        writes = {name: [Write(*write) for write in listed] for name, listed in saved.pop("writes").items()}
+        return Version(self, number, writes, **saved)
+
+    def write(self, table: TableSpec, rows: DataFrame) -> Write:
+        """Write rows of any number of partitions to a new folder, which counts once a version adds it."""
+        folder = Folder(self.spark, f"{self.root}/tables/{table.name}/{WRITE}={(write_id := uuid.uuid4().hex)}")
+        # Rebalancing gives files of even size and shares a very large partition among many tasks.
+        placed = rows.selectExpr("*", table.placed).hint("rebalance", *([PARTITION] if table.partition else []))
+        count = write_measured(placed, folder.path, "count(*) AS rows", partition_by=PARTITION).get("rows", 0)
+        if not count:
+            folder.file_system.delete(folder.location, True)
+        return Write(write_id, count)
+
+    def _scan(self, table: TableSpec, ids: frozenset[str]) -> DataFrame:
+        base = f"{self.root}/tables/{table.name}"
+        reader = self.spark.read.schema(table.scanned).option("basePath", base)
+        return reader.parquet(*(f"{glob_escaped(base)}/{WRITE}={each}" for each in sorted(ids)))
 
 
 @dataclass
 class Version:
     """The tables at one moment, with any changes made since, which no one else sees before ``publish``.
 
-    ``folders`` maps each table's folders, or single files, to the partitions that they hold, or to None if
-    that is not known. ``marks`` tell a restarted job or stream how far it had come. Different tables may be
-    changed from different threads.
+    ``adopted`` files lie elsewhere and are not partitioned. ``marks`` tell a restarted job or stream how far it
+    had come. Different tables may be changed from different threads.
     """
 
     store: Store
     number: int
-    folders: dict[str, dict[str, list[str] | None]]
+    writes: dict[str, list[Write]]
+    cleared: dict[str, dict[str, int]]
+    adopted: dict[str, list[str]]
     marks: dict[str, Any]
 
-    def paths(self, table: TableSpec, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders of a table, or those that may hold rows of the given partitions."""
-        listed, wanted = self.folders.get(table.name, {}).items(), set(partitions or ())
-        return [path for path, held in listed if partitions is None or not isinstance(held, list) or wanted & {*held}]
-
-    def read(self, table: TableSpec, paths: Sequence[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its folders or files."""
-        spark, paths = self.store.spark, list(map(glob_escaped, self.paths(table) if paths is None else paths))
-        return spark.read.schema(table.schema).parquet(*paths) if paths else inline_table(spark, [], table.schema)
-
-    def files_with(self, table: TableSpec, condition: str, partitions: Collection[str] | None = None) -> list[str]:
-        """The files that hold a row which meets the condition. Only the given partitions are searched."""
-        if not (paths := self.paths(table, partitions)):
-            return []
-        found = self.read(table, paths).where(condition).select("_metadata.file_path").distinct()
-        return [scanned_path(url) for (url,) in found.collect()]
-
-    def adopt(self, table: TableSpec, path: str) -> None:
-        """Make a Parquet file, or a folder of them, part of a table without copying it. It is only ever read."""
-        adopted = Folder(self.store.spark, path)
-        if any(is_folder and "=" in name for name, is_folder in adopted.entries().items()):
-            raise ValueError(f"{path} keeps columns in the names of its folders, which a table cannot do.")
-        self.folders.setdefault(table.name, {})[adopted.qualified()] = None
-
-    def append(self, table: TableSpec, rows: DataFrame, size: int | None = None) -> Written:
-        """Write rows, if there are any, to a new folder. ``size`` estimates their bytes, by default their input's."""
-        folder = Folder(self.store.spark, f"{self.store.root}/tables/{table.name}/{uuid.uuid4().hex}")
-        # Rebalancing gives files of even size and shares a very large partition among many tasks.
-        placed = rows.selectExpr("*", f"{table.partition or 0} AS {_PARTITION}")
-        placed = placed.hint("rebalance", _PARTITION) if table.partition else placed.hint("rebalance")
-        if table.partition and (input_bytes(rows) if size is None else size) >= self.store.split_bytes:
-            seen = write_measured(placed, folder.path, "count(*) AS rows", partition_by=_PARTITION)
-            names = [name for name in folder.entries() if name.startswith(_PARTITION)]
-            written = {f"{folder.path}/{name}": [name.partition("=")[2]] for name in names}
-        else:
-            measures = ("count(*) AS rows", f"{table.partitions} AS held")
-            seen = write_measured(placed.drop(_PARTITION), folder.path, *measures)
-            written = {folder.path: seen["held"] or None}
-        if not seen["rows"]:
-            folder.file_system.delete(folder.location, True)
-            return Written([], 0)
-        self.folders.setdefault(table.name, {}).update(written)
-        return Written(list(written), seen["rows"])
-
-    def rewrite(self, table: TableSpec, change: Callable[[DataFrame], DataFrame], paths: Sequence[str]) -> Written:
-        """Replace the rows in some of a table's folders or files by their change. All other files stay as they are."""
-        written = self.append(table, change(self.read(table, paths)))
-        self.drop(table, paths)
-        return written
-
-    def drop(self, table: TableSpec, paths: Sequence[str] | None = None) -> None:
-        """Unlist a whole table, or some of its folders or files. A folder that loses a file is listed by the others."""
-        listed = self.folders.get(table.name, {})
-        for path in list(listed) if paths is None else paths:
-            if path not in listed:
-                parent = path.rpartition("/")[0]
-                names = (name for name, _, _ in Folder(self.store.spark, parent).files() if name[0] not in "._")
-                listed.update(dict.fromkeys((f"{parent}/{name}" for name in names), listed.pop(parent)))
-            del listed[path]
+    def has(self, table: TableSpec) -> bool:
+        return bool(self.writes.get(table.name) or self.adopted.get(table.name))
+
+    def scan(self, table: TableSpec, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some partitions, with their ``_write`` and ``_partition``."""
+        spark, cleared, parts = self.store.spark, looked_up(self.cleared.get(table.name, {}), PARTITION, -1), []
+        # A condition on the rows would keep Spark from pruning, so partly counted writes get a scan of their own.
+        for whole in (True, False):
+            if writes := [write for write in self.writes.get(table.name, ()) if (write.only == "true") == whole]:
+                turn = first_true(((f"{WRITE} = {literal(w.id)} AND {w.only}", str(w.turn)) for w in writes), "NULL")
+                parts.append(self.store.scan(table, frozenset(w.id for w in writes)).where(f"{turn} > {cleared}"))
+        if paths := self.adopted.get(table.name):
+            adopted = spark.read.schema(table.schema).parquet(*map(glob_escaped, paths))
+            parts.append(adopted.selectExpr("*", f"'' AS {WRITE}", table.placed).where(f"{cleared} < 0"))
+        rows = union_all(parts) if parts else inline_table(spark, [], table.scanned)
+        return rows if partitions is None else rows.where(one_of(PARTITION, sorted(partitions)))
+
+    def read(self, table: TableSpec, partitions: Collection[str] | None = None) -> DataFrame:
+        return self.scan(table, partitions).drop(WRITE, PARTITION)
+
+    def add(self, table: TableSpec, write: Write) -> Write:
+        if write.rows:
+            self.writes.setdefault(table.name, []).append(write._replace(turn=self._turn(table) + 1))
+        return write
+
+    def append(self, table: TableSpec, rows: DataFrame) -> Write:
+        return self.add(table, self.store.write(table, rows))
+
+    def clear(self, table: TableSpec, partitions: Collection[str] | None = None) -> None:
+        """Empty a table, or some of its partitions, without touching a file."""
+        if partitions is None:
+            for listed in (self.writes, self.cleared, self.adopted):
+                listed.pop(table.name, None)
+        elif self.has(table):
+            self.cleared.setdefault(table.name, {}).update(dict.fromkeys(partitions, self._turn(table)))
+
+    def rewrite(self, table: TableSpec, change: Callable[[DataFrame], DataFrame], partitions: Collection[str]) -> Write:
+        """Replace the rows of some partitions by their change. No other folder is read."""
+        write = self.store.write(table, change(self.read(table, partitions)))
+        self.clear(table, partitions)
+        return self.add(table, write)
 
     def publish(self, **marks: Any) -> None:
         self.marks.update(marks)
+        state = {name: getattr(self, name) for name in ("writes", "cleared", "adopted", "marks")}
         try:
-            self.store.versions.create_json(
-                _VERSION_FILE.format(self.number + 1), {"folders": self.folders, "marks": self.marks}
-            )
+            self.store.versions.create_json(_VERSION_FILE.format(self.number + 1), state)
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.store.root} has changed since version {self.number}.") from error
         self.number += 1
+
+    def _turn(self, table: TableSpec) -> int:
+        return max([0, *self.cleared.get(table.name, {}).values(), *(w.turn for w in self.writes.get(table.name, ()))])

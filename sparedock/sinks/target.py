@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,15 @@ from sparedock.functions.rows import row_text, schema_of
 from sparedock.functions.sql import literal, matches, one_of, quoted
 from sparedock.functions.suppliers import CODE_LENGTH, code_in
 from sparedock.operators.joins import union_all
+from sparedock.operators.ordering import aggregate
 from sparedock.operators.slots import slots_from_map
+from sparedock.runtime.files import Folder
+from sparedock.runtime.parallel import run_together
 from sparedock.runtime.sizing import inline_table
+from sparedock.sinks.commits import CommitLog
 from sparedock.sinks.job_log import JobLog
-from sparedock.sinks.store import Store, TableSpec
+from sparedock.sinks.store import Store
+from sparedock.sinks.tables import PARTITION, SHARED_PARTITION, WRITE, TableSpec
 
 # Every row says which run of which job last touched it, how, and which line it came from.
 ORIGIN = {
@@ -34,6 +40,7 @@ QUARANTINE = TableSpec(
     "quarantine",
     "job_id bigint, delivery string, file_path string, line_no bigint, table_name string, kind string, "
     "reason string, line string, run_no int, file_no bigint, cells map<string, string>",
+    partition="job_id",
 )
 
 # The kind of entry for a valid row of a refused file. Its ``cells`` are its converted values by column.
@@ -48,7 +55,6 @@ FILE_LOADS = TableSpec(
 # Regular supplier numbers have a partition each. All other values share one, so that junk in the
 # supplier column cannot multiply the folders.
 _REGULAR_CODE = f"[0-9]{{1,{CODE_LENGTH}}}"
-SHARED_PARTITION = "other"
 
 
 def partition_of(code: str) -> str:
@@ -60,7 +66,7 @@ def spec_of(table: Table) -> TableSpec:
     partition = None
     if table.supplier_column:
         code = code_in(quoted(table.supplier_column.name), table.supplier_column)
-        partition = f"IF({matches(code, _REGULAR_CODE)}, {code}, {literal(SHARED_PARTITION)})"
+        partition = f"IF({matches(code, _REGULAR_CODE)}, {code}, NULL)"
     return TableSpec(table.name, f"{schema_of(table)}, {ORIGIN_SCHEMA}", partition)
 
 
@@ -89,16 +95,23 @@ def held_rows(entries: DataFrame, catalog: Catalog) -> DataFrame:
 class Target(Store):
     """A catalogue under one root folder. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, root: str, catalog: Catalog = SPARES, split_bytes: int | None = None):
-        super().__init__(spark, root, split_bytes)
+    def __init__(self, spark: SparkSession, root: str, catalog: Catalog = SPARES):
+        super().__init__(spark, root)
         self.catalog = catalog
         self.jobs = JobLog(spark, f"{self.root}/jobs")
+        self.commits = CommitLog(spark, f"{self.root}/commits")
 
     def adopt(self, paths: Mapping[str, str]) -> Target:
-        """Start from Parquet tables that exist elsewhere, by table name. Changes are written to this target."""
+        """Start from Parquet tables that exist elsewhere, by table name, without copying them. They are only read.
+
+        Every job has to scan them whole, until ``compact_tables`` has moved their rows into supplier partitions.
+        """
         version = self.open()
         for name, path in paths.items():
-            version.adopt(spec_of(self.catalog[name]), path)
+            adopted = Folder(self.spark, path)
+            if any(is_folder and "=" in entry for entry, is_folder in adopted.entries().items()):
+                raise ValueError(f"{path} keeps columns in the names of its folders, which a table cannot do.")
+            version.adopted[name] = sorted({*version.adopted.get(self.catalog[name].name, ()), adopted.qualified()})
         version.publish()
         return self
 
@@ -121,15 +134,20 @@ class Target(Store):
         return self.open().read(FILE_LOADS)
 
     def all_rows(self) -> DataFrame:
-        """Every row of every catalogue table as ``table_name`` and ``row_text``, with its origin."""
+        """Every row of every catalogue table as ``table_name`` and ``row_text``, with its origin and partition."""
         version = self.open()
-        texts = [
-            version.read(spec_of(table)).selectExpr(
-                f"{literal(table.name)} AS table_name", f"{row_text(table)} AS row_text", *ORIGIN
-            )
-            for table in self.catalog
-            if version.paths(spec_of(table))
-        ]
-        if not texts:
-            return inline_table(self.spark, [], f"table_name string, row_text string, {ORIGIN_SCHEMA}")
-        return union_all(texts)
+        tables = [table for table in self.catalog if version.has(spec_of(table))]
+        if not tables:
+            places = f"{WRITE} string, {PARTITION} string"
+            return inline_table(self.spark, [], f"table_name string, row_text string, {ORIGIN_SCHEMA}, {places}")
+
+        def as_text(table: Table) -> DataFrame:
+            named = (f"{literal(table.name)} AS table_name", f"{row_text(table)} AS row_text")
+            return version.scan(spec_of(table)).selectExpr(*named, *ORIGIN, WRITE, PARTITION)
+
+        return union_all(run_together(self.spark, (partial(as_text, table) for table in tables)))
+
+    def partition_sizes(self) -> DataFrame:
+        """The rows of each table's supplier partitions, and over how many writes they are spread."""
+        keys = ["table_name", f"{PARTITION} AS supplier"]
+        return aggregate(self.all_rows(), keys, "count(*) AS row_count", f"count(DISTINCT {WRITE}) AS write_count")

@@ -12,7 +12,8 @@ from sparedock.plans.loading import LoadOptions
 from sparedock.plans.merges import append_new_keys, set_aside, stage_table
 from sparedock.runtime.parallel import run_together
 from sparedock.runtime.scratch import work_folder
-from sparedock.sinks.store import TableSpec, Version
+from sparedock.sinks.store import Version
+from sparedock.sinks.tables import TableSpec
 from sparedock.sinks.target import QUARANTINE, Target, spec_of
 from sparedock.sources.archives import archive_lines, select_for_sync
 from sparedock.sources.records import data_files
@@ -65,7 +66,7 @@ def start_inserting_new_keys(
 
     def apply(batch: DataFrame, version: Version) -> None:
         with work_folder(target.spark) as work:
-            append_new_keys(version, table, stage_table(batch, table, options, work), None)
+            append_new_keys(version, table, stage_table(batch, table, options, work), work, None)
 
     own_lines = data_files(lines, [table_name]).selectExpr(*PLACE, "line")
     return start_publishing(own_lines, target, f"insert_{table_name}", [spec_of(table), QUARANTINE], apply, interval)

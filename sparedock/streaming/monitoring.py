@@ -9,7 +9,8 @@ from sparedock.catalog import Catalog
 from sparedock.operators.fixed_width import match_forms
 from sparedock.operators.job_reports import MERGEABLE_SCHEMA, as_mergeable, merge_states, plain_states
 from sparedock.operators.ordering import aggregate
-from sparedock.sinks.store import Store, TableSpec, Version
+from sparedock.sinks.store import Store, Version
+from sparedock.sinks.tables import TableSpec
 from sparedock.sources.records import records_of
 from sparedock.streaming.publishing import fold_into, start_publishing
 

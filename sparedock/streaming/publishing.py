@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sparedock.plans.compaction import merge_small_writes
 from sparedock.runtime.files import Folder
 from sparedock.runtime.scratch import materialize_measured, work_folder
-from sparedock.sinks.store import Store, TableSpec, Version
-
-# Once a table, or one of its partitions, has more than this many folders below this size, they are merged.
-MOST_SMALL_FOLDERS = 16
-SMALL_FOLDER_BYTES = 64 << 20
+from sparedock.sinks.store import Store, Version
+from sparedock.sinks.tables import TableSpec
 
 
 class CheckpointReset(RuntimeError):
@@ -40,7 +36,6 @@ def start_publishing(
     it has caught up.
     """
     mark, checkpoint = _mark(name), Folder(store.spark, f"{store.root}/streams/{name}")
-    size_of = lru_cache(1 << 20)(lambda path: Folder(store.spark, path).size())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version, query_id = store.open(), checkpoint.read_json("metadata")["id"]
@@ -50,7 +45,7 @@ def start_publishing(
         if last["batch"] < batch_id:
             apply(batch, version)
             for table in tables:
-                merge_small_folders(version, table, size_of)
+                merge_small_writes(version, table)
             version.publish(**{mark: {"query": query_id, "batch": batch_id}})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -65,17 +60,6 @@ def forget_stream(store: Store, name: str) -> None:
     version.publish()
 
 
-def merge_small_folders(version: Version, table: TableSpec, size_of: Callable[[str], int]) -> None:
-    """Keep the number of a table's folders in proportion to its size, however many batches have written to it."""
-    by_partition = defaultdict(list)
-    for path, held in version.folders.get(table.name, {}).items():
-        by_partition[held[0] if held and len(held) == 1 else None].append(path)
-    crowded = (paths for paths in by_partition.values() if len(paths) > MOST_SMALL_FOLDERS)
-    small = ([path for path in paths if size_of(path) < SMALL_FOLDER_BYTES] for paths in crowded)
-    if merged := [path for paths in small if len(paths) > MOST_SMALL_FOLDERS for path in paths]:
-        version.rewrite(table, lambda rows: rows, merged)
-
-
 def fold_into(version: Version, table: TableSpec, partial: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Merge partial aggregates into a table of them, rewriting only the partitions that they touch.
 
@@ -85,8 +69,7 @@ def fold_into(version: Version, table: TableSpec, partial: DataFrame, merge: Cal
     with work_folder(version.store.spark) as work:
         reduced, seen = materialize_measured(merge(partial), f"{table.partitions} AS touched", path=f"{work}/batch")
         if seen["touched"]:
-            touched = version.paths(table, seen["touched"])
-            version.rewrite(table, lambda stored: merge(stored.unionByName(reduced)), touched)
+            version.rewrite(table, lambda stored: merge(stored.unionByName(reduced)), seen["touched"])
 
 
 def _mark(name: str) -> str:

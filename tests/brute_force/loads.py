@@ -146,6 +146,12 @@ def resume_full_refresh(data):
     return [(supplier_id, table, run, rows) for (supplier_id, run, table), rows in counts.items()]
 
 
+def resume_failed_table(data):
+    first = min(data.planned, default=None)
+    rows = resume_full_refresh(data)
+    return [(each, table, 2 if table == "t400" or each == first else 1, count) for each, table, _, count in rows]
+
+
 def load_with_foreign_keys(data):
     catalogue, articles = Catalogue(), set()
     for file in (file for files in data.planned.values() for file in files):
@@ -225,6 +231,12 @@ def purge_supplier(data):
     return Catalogue(data.stored, ["42"]).texts()
 
 
+def partition_stored_release(data):
+    codes = ((table, str(row["dlnr"]).strip(" ")) for table, rows in data.stored.items() for row in rows)
+    counts = Counter((table, c if c.isascii() and c.isdigit() and len(c) <= 4 else "other") for table, c in codes)
+    return [(*place, rows, 1) for place, rows in counts.items()]
+
+
 def _search_columns(row, number, normal, vectors):
     if row["dlnr"] == SUPPLIER:
         form = normal_form(row[number])

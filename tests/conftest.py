@@ -6,7 +6,7 @@ import pytest
 from sparedock.operators import joins
 from sparedock.runtime import sizing
 from sparedock.runtime.session import get_session
-from sparedock.sinks import store
+from sparedock.sinks.store import Store
 from tests.brute_force.data import Data
 from tests.odd_dataset import write_odd_dataset
 
@@ -61,12 +61,11 @@ def given(spark, data_root):
 
 @pytest.fixture
 def as_large(monkeypatch, configure):
-    """Take the paths for large input: no spreading, folders per table and supplier, and no optional broadcasts."""
+    """Take the paths for large input: no spreading, a staging folder per table, and no optional broadcasts."""
     monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
     monkeypatch.setattr(sizing, "LARGE_BYTES_PER_CORE", 0)
     monkeypatch.setattr(joins, "BROADCAST_INPUT_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(store, "SPLIT_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
@@ -86,3 +85,28 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def plan(capsys, configure):
+    """A frame's physical plan as text."""
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+
+    def explained(frame, mode="simple"):
+        frame.explain(mode=mode)
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The table's name and the rows of every write to a store."""
+    write, seen = Store.write, []
+
+    def watched(store, table, rows):
+        seen.append((table.name, rows))
+        return write(store, table, rows)
+
+    monkeypatch.setattr(Store, "write", watched)
+    return seen

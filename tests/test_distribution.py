@@ -8,9 +8,7 @@ import pytest
 from sparedock.operators.estimates import frequent_tokens, linkage_cardinalities
 from sparedock.operators.fitment import similar_fitments
 from sparedock.operators.graphs import connected_components, follow_paths
-from sparedock.operators.joins import narrowed_to
 from sparedock.operators.ordering import number_lines, total_before, with_previous
-from sparedock.runtime.scratch import materialize
 from sparedock.runtime.sizing import collect_bounded
 from tests.brute_force.deliveries import grouped
 from tests.builders import assert_same_rows, frame
@@ -66,14 +64,6 @@ def test_components_are_found_when_no_task_sees_the_whole_graph(spark):
     assert found == sorted([sorted(names), sorted(["hub", *(leaf for _, leaf in star)]), *map(list, pairs)])
 
 
-def test_narrowing_stored_keys_drops_most_and_loses_none(spark):
-    stored = materialize(spark.range(150_000).selectExpr("md5(CAST(id AS string)) AS key", "id"))
-    delivered = materialize(stored.where("id % 50 = 0"))
-    kept = {row.id for row in narrowed_to(stored, delivered, "key").collect()}
-    assert set(range(0, 150_000, 50)) <= kept
-    assert len(kept) < 15_000
-
-
 def test_very_large_fitments_are_compared_exactly(spark):
     spans = "VALUES ('1', 0, 50000), ('2', 10000, 50000), ('3', 10001, 50000) AS spans(dlnr, low, high)"
     linkages = spark.sql(

@@ -1,5 +1,6 @@
-"""Changes to stored tables, above all when they are large enough to have a folder per supplier."""
+"""Changes to stored tables, and which of their supplier partitions they read and replace."""
 
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from sparedock import (
     PurgeBlocked,
     Target,
     catalog_from_toml,
+    compact_tables,
     insert_new_keys,
     make_searchable,
     purge_supplier,
@@ -18,6 +20,7 @@ from sparedock import (
 )
 from sparedock.functions.rows import schema_of
 from sparedock.plans.folders import load_supplier_lines
+from sparedock.plans.purging import owned_rows, remaining_rows
 from sparedock.sinks.store import ConcurrentChange
 from sparedock.sinks.target import spec_of
 from tests.builders import LINES_SCHEMA, NOON, arrow_table, assert_same_rows, frame, line, lines_frame
@@ -26,8 +29,8 @@ SUPPLIERS = ["0007", "0042", " 0042", "42", "AB", "a/../b"]
 
 
 def filled_target(spark, tmp_path, tables, catalog=SPARES):
-    """A target that splits every write by supplier, with the given rows."""
-    target = Target(spark, str(tmp_path / "target"), catalog, split_bytes=0)
+    """A target with the given rows."""
+    target = Target(spark, str(tmp_path / "target"), catalog)
     version = target.open()
     for name, rows in tables.items():
         version.append(spec_of(catalog[name]), frame(spark, rows, schema_of(catalog[name])))
@@ -42,7 +45,16 @@ def target(spark, tmp_path):
 
 
 def folders(target, table="t200"):
-    return {partition: path for path, (partition,) in target.open().folders[table].items()}
+    """The files of each partition that hold a row which counts."""
+    rows = target.open().scan(spec_of(target.catalog[table])).selectExpr("_partition", "input_file_name()").collect()
+    return {partition: frozenset(row[1] for row in rows if row[0] == partition) for partition, _ in rows}
+
+
+def spoil(tmp_path, pattern):
+    """Damage the files of some partitions on purpose, so that any job which opens one of them fails."""
+    assert (files := list(tmp_path.glob(f"target/tables/t200/*/_partition={pattern}/*.parquet")))
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
 
 
 def changed_partitions(before, after):
@@ -66,22 +78,50 @@ def test_small_writes_of_other_suppliers_are_not_even_read(spark, tmp_path):
         lines = lines_frame(spark, {(str(number), "200.0001"): [line("t200", dlnr=number)]})
         load_supplier_lines(target, str(number), lines)
     before = folders(target)
-    assert target.open().paths(spec_of(SPARES["t200"]), ["0001"]) == [before.pop("0001")]
     purge_supplier(target, "1")
-    assert folders(target) == before
+    assert changed_partitions(before, folders(target)) == {"0001"}
+    spoil(tmp_path, "000[13]")
+    make_searchable(target, "2")
+    assert purge_supplier(target, "2").progress["purged"] == {"t200": 1}
+
+
+def test_spark_prunes_the_partitions_for_purges_backfills_and_readers(target, plan, writes):
+    def partition_filters(rows):
+        return re.search(r"PartitionFilters: (.*), PushedFilters", plan(rows))[1]
+
+    assert re.search(r"\(_partition#\d+ = 0042\)", partition_filters(owned_rows(target.open(), SPARES["t200"], ["42"])))
+    assert "NOT (_partition" in partition_filters(remaining_rows(target.open(), SPARES["t200"], ["42"]))
+    make_searchable(target, "7")
+    purge_supplier(target, "42")
+    [(_, backfilled)] = writes
+    assert re.search(r"\(_partition#\d+ = 0007\)", partition_filters(backfilled))
+    assert "0042" in partition_filters(target.read("t200")) and "DataFilters: []" in plan(target.read("t200"))
+
+
+def test_compaction_drops_dead_writes_and_copies_mostly_dead_ones(target):
+    for supplier_id in ("7", "7", "42", "AB"):
+        make_searchable(target, supplier_id)
+    before = target.read("t200", origin=True).collect()
+    assert compact_tables(target).progress["copied"] == {"t200": 1}
+    assert compact_tables(target).progress["copied"] == {}
+    assert sorted(write.rows for write in target.open().writes["t200"]) == [1, 1, 2, 2]
+    assert_same_rows(target.read("t200", origin=True), before)
+    sizes = {"0007": 1, "0042": 2, "42": 1, "other": 2}
+    assert_same_rows(target.partition_sizes(), [("t200", partition, rows, 1) for partition, rows in sizes.items()])
 
 
 @pytest.mark.parametrize(("change", "rows_left"), [(purge_supplier, 3), (make_searchable, 5)])
-def test_only_the_suppliers_files_of_an_adopted_table_are_replaced(spark, tmp_path, change, rows_left):
+def test_only_the_suppliers_rows_of_an_adopted_table_are_replaced(spark, tmp_path, change, rows_left):
     (adopted := tmp_path / "größe [1] 50%+").mkdir()
     for name, suppliers in {"own": ["0001"], "shared": ["0001", "0002"], "others": ["0002", None]}.items():
         rows = [{"artnr": name, "dlnr": dlnr} for dlnr in suppliers]
         pq.write_table(arrow_table(rows, schema_of(SPARES["t200"])), adopted / f"{name}.parquet")
     target = Target(spark, str(tmp_path / "target"), SPARES.only("t200")).adopt({"t200": str(adopted)})
     change(target, "1")
-    still_adopted = [path for path in target.open().folders["t200"] if "/target/" not in path]
-    assert still_adopted == [f"file:{adopted}/others.parquet"]
+    assert_same_rows(target.all_rows().where("_write = ''").select("_partition"), [("0002",), ("0002",), ("other",)])
     assert (target.read("t200").count(), len(list(adopted.iterdir()))) == (rows_left, 3)
+    assert compact_tables(target).progress["copied"] == {"t200": 3}
+    assert (target.read("t200").count(), len(list(adopted.iterdir())), target.open().adopted) == (rows_left, 3, {})
 
 
 def test_a_table_with_columns_in_its_folder_names_cannot_be_adopted(target, tmp_path):
@@ -165,7 +205,7 @@ def test_a_purge_fails_before_any_change_if_rows_would_lose_their_article(spark,
 
 def test_changes_are_invisible_until_published_and_the_second_of_two_writers_fails(target):
     first, second = target.open(), target.open()
-    first.drop(spec_of(SPARES["t200"]))
+    first.clear(spec_of(SPARES["t200"]))
     assert target.read("t200").count() == len(SUPPLIERS)
     first.publish()
     assert target.read("t200").count() == 0

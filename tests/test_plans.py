@@ -25,17 +25,6 @@ def folder(data_root, as_large):
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture
-def plan(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "10000"})
-
-    def explained(frame, mode="simple"):
-        frame.explain(mode=mode)
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.mark.parametrize(
     "query",
     [
