@@ -197,6 +197,10 @@ class Table:
     def column(self, name: str) -> Column:
         return next(column for column in self.columns if column.name == name)
 
+    @property
+    def column_names(self) -> list[str]:
+        return [column.name for column in self.columns]
+
     @property
     def loaded(self) -> tuple[Column, ...]:
         """The columns that a load fills: all but the search vectors."""

@@ -11,12 +11,17 @@ from sparedock.catalog.layout_sheet import LayoutSheet
 from sparedock.catalog.model import Catalog, LineForm, Table
 from sparedock.catalog.schemas import NumberWidths, catalog_from_columns, schema_forms
 
+# The table of descriptions. Its lines come in a long form of fixed length and a short one of any length.
+DESCRIPTIONS = "t030"
+
 
 def catalog_from_definitions(
     columns: DataFrame,
     sheet: LayoutSheet | None = None,
     *,
     use_sheet: bool = True,
+    descriptions_keep_sheet: bool = True,
+    short_descriptions_only: bool = False,
     widths: NumberWidths = NumberWidths(),
     rules: Catalog = SPARES,
 ) -> Catalog:
@@ -25,10 +30,12 @@ def catalog_from_definitions(
     First come the sheet's offsets, then the layout fitted to the sheet's types. Otherwise a line follows
     one of the table's variant forms in ``rules``, or else the widths of its column types. A table whose
     types give no widths loads no fixed-width file at all, and its ``layout_problem`` says why.
+
+    The three switches are those of ``sheet_forms`` and ``with_short_descriptions``.
     """
-    defined = catalog_from_columns(columns, rules)
+    defined = catalog_from_columns(columns, with_short_descriptions(rules) if short_descriptions_only else rules)
     by_schema, problems = schema_forms(defined, widths)
-    by_sheet = sheet.forms(widths) if sheet and use_sheet else {}
+    by_sheet = sheet_forms(sheet, widths, use_sheet=use_sheet, descriptions_keep_sheet=descriptions_keep_sheet)
     return Catalog(
         replace(table, forms=(), layout_problem=problems[table.name])
         if table.name in problems
@@ -37,6 +44,23 @@ def catalog_from_definitions(
     )
 
 
+def sheet_forms(
+    sheet: LayoutSheet | None, widths: NumberWidths, *, use_sheet: bool = True, descriptions_keep_sheet: bool = True
+) -> dict[str, LineForm]:
+    """The sheet's layouts that are in use. Descriptions have a switch of their own, for when the sheet is off."""
+    forms = sheet.forms(widths) if sheet else {}
+    kept = forms if use_sheet else [DESCRIPTIONS] * descriptions_keep_sheet
+    return {name: form for name, form in forms.items() if name in kept}
+
+
+def with_short_descriptions(catalog: Catalog) -> Catalog:
+    """The catalog with every description read in the short form, even one with the length of the long form."""
+    return Catalog(
+        replace(t, forms=tuple(form for form in t.forms if not form.exact)) if t.name == DESCRIPTIONS else t
+        for t in catalog
+    )
+
+
 def _laid_out(table: Table, sheet_form: LineForm | None, schema_form: LineForm) -> Table:
     forms = [sheet_form] if sheet_form else [form for form in table.forms if form.variant]
     if all(form.exact for form in forms):

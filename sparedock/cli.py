@@ -12,20 +12,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sparedock.catalog import SPARES, Catalog, LayoutSheet, NumberWidths, catalog_from_definitions, catalog_from_toml
+from sparedock.catalog.precedence import sheet_forms, with_short_descriptions
 from sparedock.functions.encoding import DEFAULT_ENCODING
 from sparedock.operators.job_reports import newest_jobs
 from sparedock.plans.archives import load_archive, preview_sync, sync_archives
 from sparedock.plans.backfills import make_searchable, trim_column
 from sparedock.plans.batch import load_batch, resume_batch
 from sparedock.plans.compaction import compact_tables
+from sparedock.plans.fetching import fetch_archives
 from sparedock.plans.folders import load_folders, load_supplier
 from sparedock.plans.loading import LoadOptions, Mode
 from sparedock.plans.purging import purge_supplier
 from sparedock.plans.replay import replay_quarantine
+from sparedock.plans.restoring import restore_dump
 from sparedock.runtime.files import Folder
 from sparedock.runtime.session import get_session
 from sparedock.sinks.bulk_text import write_bulk_text
 from sparedock.sinks.database import Database, publish_tables
+from sparedock.sinks.dumps import write_dump
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.target import Target
 from sparedock.sources.archives import DEFAULT_PATTERN
@@ -61,9 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_load_options(sub)
         return sub
 
-    sub = command("sync", "Load the archives of a download folder.", "downloads", reads=True)
-    sub.add_argument("--pattern", default=DEFAULT_PATTERN, help="glob for the archives' names")
-    sub.add_argument("--limit", type=int, help="take only the first so many archives by name")
+    _add_selection(command("fetch", "Copy archives from a share to the download folder.", "share", "downloads"))
+
+    _add_selection(sub := command("sync", "Load the archives of a download folder.", "downloads", reads=True))
     _add_write_mode(sub).add_argument("--dry-run", action="store_true", help="only list the archives")
 
     _add_write_mode(command("load-archive", "Load one archive by name.", "downloads", "name", reads=True))
@@ -94,6 +98,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("partitions", "Show the rows of each table's supplier partitions.")
     command("export", "Write all tables as bulk-load text to a new folder.", "folder")
 
+    command("dump", "Write all tables as a compressed SQL dump to a new folder.", "folder")
+    sub = command("restore", "Fill empty tables from SQL dump files, plain or gzip-compressed.")
+    sub.add_argument("paths", nargs="+")
+    sub.add_argument("--empty-first", action="store_true", help="replace the rows that are there")
+
     sub = command("publish", "Publish all tables to a relational database.")
     sub.add_argument("connection", help='JSON file such as {"url": ..., "properties": {"user": ..., "password": ...}}')
     _add_write_mode(sub)
@@ -123,6 +132,9 @@ def _add_target_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--catalog", help="TOML file of tables and layouts, instead of the built-in one")
     group.add_argument("--columns", help="Parquet table of column definitions; lines may then follow their widths")
     group.add_argument("--layout-sheet", help="CSV sheet of offsets, which go before all other layouts")
+    group.add_argument("--sheet-off", action="store_true", help="use the sheet for descriptions only")
+    group.add_argument("--description-sheet-off", action="store_true", help="with --sheet-off, not for them either")
+    group.add_argument("--short-descriptions", action="store_true", help="never read descriptions in the long form")
     for kind, width in vars(NumberWidths()).items():
         group.add_argument(f"--{kind}-width", type=int, default=width, help=f"default: {width} characters")
 
@@ -137,6 +149,11 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--foreign-keys", action="store_true", help="refuse files with rows that have no parent row")
 
 
+def _add_selection(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--pattern", default=DEFAULT_PATTERN, help="glob for the archives' names")
+    parser.add_argument("--limit", type=int, help="take only the first so many archives by name")
+
+
 def _add_write_mode(parser: argparse.ArgumentParser):
     """Emptying a catalogue is never the default here; one of the modes has to be named."""
     modes = parser.add_mutually_exclusive_group(required=True)
@@ -154,9 +171,12 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
         sheet = LayoutSheet.from_csv(spark, args.layout_sheet)
     elif args.layout_sheet:
         logging.warning("There is no layout sheet at %s.", args.layout_sheet)
+    switches = {"use_sheet": not args.sheet_off, "descriptions_keep_sheet": not args.description_sheet_off}
+    catalog = with_short_descriptions(catalog) if args.short_descriptions else catalog
     if args.columns:
-        return catalog_from_definitions(spark.read.parquet(args.columns), sheet, widths=widths, rules=catalog)
-    return catalog.with_forms(sheet.forms(widths)) if sheet else catalog
+        columns = spark.read.parquet(args.columns)
+        return catalog_from_definitions(columns, sheet, widths=widths, rules=catalog, **switches)
+    return catalog.with_forms(sheet_forms(sheet, widths, **switches))
 
 
 def _options(args: argparse.Namespace) -> LoadOptions:
@@ -166,6 +186,8 @@ def _options(args: argparse.Namespace) -> LoadOptions:
 
 def _run(args: argparse.Namespace, target: Target) -> Job | DataFrame | None:
     match args.command:
+        case "fetch":
+            return fetch_archives(target, args.share, args.downloads, pattern=args.pattern, limit=args.limit)
         case "sync" if args.dry_run:
             return preview_sync(target, args.downloads, pattern=args.pattern, limit=args.limit).orderBy("fetch_order")
         case "sync":
@@ -198,6 +220,10 @@ def _run(args: argparse.Namespace, target: Target) -> Job | DataFrame | None:
             return target.partition_sizes().orderBy("table_name", "supplier")
         case "export":
             return write_bulk_text(target.read_all(), target.catalog, args.folder)
+        case "dump":
+            return write_dump(target.read_all(), target.catalog, args.folder)
+        case "restore":
+            return restore_dump(target, args.paths, empty_first=args.empty_first)
         case "publish":
             database = Database(**json.loads(Path(args.connection).read_text(encoding="utf-8")))
             return publish_tables(target.read_all(), target.catalog, database, empty_first=args.empty_first)

@@ -11,7 +11,7 @@ from sparedock.runtime.parallel import run_together
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.store import Version
 from sparedock.sinks.tables import PARTITION, WRITE, TableSpec
-from sparedock.sinks.target import FILE_LOADS, QUARANTINE, Target, spec_of
+from sparedock.sinks.target import FETCHES, FILE_LOADS, QUARANTINE, Target, spec_of
 
 # Once a table has more than this many writes below this size, they are merged.
 MOST_SMALL_WRITES = 16
@@ -26,7 +26,7 @@ def compact_tables(target: Target) -> Job:
 
     No row changes. A write of which nothing is left is only unlisted. The job's ``copied`` counts the rows by table.
     """
-    tables = [*map(spec_of, target.catalog), QUARANTINE, FILE_LOADS]
+    tables = [*map(spec_of, target.catalog), QUARANTINE, FILE_LOADS, FETCHES]
     with target.jobs.start(source="compact") as job:
         version = target.open()
         rows = run_together(target.spark, (partial(_compact, version, table) for table in tables))

@@ -13,7 +13,7 @@ from sparedock.sinks.job_log import Job
 from sparedock.sinks.target import Target
 from sparedock.sources.folders import folder_lines
 from sparedock.sources.listing import folder_name
-from sparedock.sources.records import file_records
+from sparedock.sources.records import decode_files
 
 
 def load_supplier(target: Target, folder: str, *, purge: bool = True, options: LoadOptions = LoadOptions()) -> Job:
@@ -43,10 +43,10 @@ def load_supplier_lines(
 def load_folders(
     target: Target, folders: Sequence[str] | DataFrame, mode: Mode, *, options: LoadOptions = LoadOptions()
 ) -> Job:
-    """Load several deliveries together: folders, or a table of files as ``file_records`` takes it."""
+    """Load several deliveries together: folders, or a table of files as ``decode_files`` takes it."""
     with target.jobs.start(source="folders", mode=mode.name.lower()) as job, work_folder(target.spark) as work:
         if isinstance(folders, DataFrame):
-            lines = file_records(folders, options.encoding)
+            lines = decode_files(folders, options.encoding, work=work)
         else:
             lines = folder_lines(target.spark, list(map(str, folders)), options.encoding, work)
         load_lines(target, job, lines, mode, options)

@@ -18,7 +18,7 @@ from sparedock.operators.validation import pruned
 from sparedock.plans.merges import quarantine_rejects
 from sparedock.queries.common import DEFAULT_SUPPLIER, empty_target
 from sparedock.sources.dataset import Dataset
-from sparedock.sources.records import file_records, records_of
+from sparedock.sources.records import decode_files, records_of
 
 # The tables whose lines follow their schema exactly.
 SCHEMA_WIDTH_TABLES = ("t001", "t040", "t110", "t200", "t211")
@@ -88,7 +88,7 @@ def _rows_with_key(data: Dataset, table_name: str) -> DataFrame:
 def parse_delimited_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per field of the delimited records. Those with a wrong field count are quarantined."""
     data = Dataset(spark, folder)
-    records = records_of(file_records(data.table("delimited_files"), tables=SPARES.names))
+    records = records_of(decode_files(data.table("delimited_files"), tables=SPARES.names))
     accepted = quarantine_rejects(empty_target(data), parse_delimited(records, SPARES))
     values = one_row_per_value(accepted, {table.name: table.loaded_names for table in SPARES}, PLACE)
     return values.selectExpr(*FILE, "line_no AS record_no", "table_name", "column_name", "value")

@@ -19,7 +19,7 @@ from sparedock.operators.validation import can_be_invalid, list_violations, prun
 from sparedock.plans import merges
 from sparedock.queries.common import empty_target, plan_of
 from sparedock.sources.dataset import Dataset
-from sparedock.sources.records import file_records, records_of
+from sparedock.sources.records import decode_files, records_of
 
 # How many characters of a rejected line a sample shows.
 FIXED_EXCERPT, DELIMITED_EXCERPT = 120, 200
@@ -44,7 +44,7 @@ def sample_rejects(spark: SparkSession, folder: str, count: int = 5) -> DataFram
     data = Dataset(spark, folder)
     lines = records_of(data.lines(), SPARES.names)
     fixed = with_record_numbers(excerpts(match_forms(lines, SPARES), "fixed", FIXED_EXCERPT), lines)
-    records = records_of(file_records(data.table("delimited_files"), tables=SPARES.names))
+    records = records_of(decode_files(data.table("delimited_files"), tables=SPARES.names))
     delimited = excerpts(parse_delimited(records, SPARES), "delimited", DELIMITED_EXCERPT)
     both = fixed.unionByName(delimited.selectExpr("*", "line_no AS record_no"))
     return both.selectExpr("parse_mode", *FILE, "record_no", "line_length", "excerpt")

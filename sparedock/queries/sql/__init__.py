@@ -13,5 +13,9 @@ def statements() -> dict[str, str]:
     """One complete statement per query name."""
     files = (file for file in resources.files(__package__).iterdir() if file.name.endswith(".sql"))
     texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
-    definitions = texts.pop("_definitions")
-    return {name: f"{definitions}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+    return {name: with_definitions(text) for name, text in sorted(texts.items()) if not name.startswith("_")}
+
+
+def with_definitions(select: str) -> str:
+    definitions = resources.files(__package__).joinpath("_definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{select})"

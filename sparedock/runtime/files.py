@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,21 +37,6 @@ class Folder:
             raise FileNotFoundError(self.path)
         return {entry.getPath().getName(): entry.isDirectory() for entry in self.file_system.listStatus(self.location)}
 
-    def files(self, recursive: bool = False) -> Iterator[tuple[str, int, int]]:
-        """Each file's path within the folder, its size and when it was modified."""
-        pending = [("", self.location)]
-        while pending:
-            below, location = pending.pop()
-            for entry in self.file_system.listStatus(location):
-                name = below + entry.getPath().getName()
-                if not entry.isDirectory():
-                    yield name, entry.getLen(), entry.getModificationTime()
-                elif recursive:
-                    pending.append((f"{name}/", entry.getPath()))
-
-    def size(self) -> int:
-        return self.file_system.getContentSummary(self.location).getLength()
-
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._child(name))
 

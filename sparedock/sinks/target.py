@@ -52,6 +52,8 @@ FILE_LOADS = TableSpec(
     "rejected bigint, invalid bigint, orphans bigint, rows_added bigint",
 )
 
+FETCHES = TableSpec("fetches", "job_id bigint, archive_name string, size bigint")
+
 # Regular supplier numbers have a partition each. All other values share one, so that junk in the
 # supplier column cannot multiply the folders.
 _REGULAR_CODE = f"[0-9]{{1,{CODE_LENGTH}}}"
@@ -133,6 +135,10 @@ class Target(Store):
         """What became of every file of every load."""
         return self.open().read(FILE_LOADS)
 
+    def fetches(self) -> DataFrame:
+        """The archives that each job has fetched from a share."""
+        return self.open().read(FETCHES)
+
     def all_rows(self) -> DataFrame:
         """Every row of every catalogue table as ``table_name`` and ``row_text``, with its origin and partition."""
         version = self.open()

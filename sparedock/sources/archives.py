@@ -7,11 +7,11 @@ A frame of archives has ``archive_name`` and either the bytes in ``content`` or
 from __future__ import annotations
 
 import fnmatch
-import io
 import logging
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 from itertools import islice
 from typing import BinaryIO
 
@@ -24,15 +24,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sparedock.functions.encoding import DEFAULT_ENCODING
 from sparedock.functions.names import ARCHIVE_SUFFIX, DATA_FILE_NAME, archive_stem, has_archive_suffix, is_logistics
 from sparedock.functions.sql import matches
-from sparedock.runtime.sizing import input_bytes, is_large, packed_task_count
-from sparedock.sources import sevenzip
 from sparedock.sources.chunks import CHUNK_SCHEMA, Chunks, in_batches
-from sparedock.sources.listing import list_files, locate
+from sparedock.sources.listing import list_files
+from sparedock.sources.parts import PART_BYTES, in_parts, opened
 from sparedock.sources.records import decode_records, record_count
 from sparedock.sources.sevenzip import UnreadableArchive, members
 
-# Tasks receive these two modules with their work, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sevenzip)
+# Tasks receive this module with their work, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 logger = logging.getLogger(__name__)
@@ -44,11 +42,7 @@ _MEMBERS_PER_BATCH = 10_000
 
 
 def list_archives(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Every file directly in the folder, hidden and empty ones too, as a frame of archives.
-
-    On file systems that only Hadoop knows, such as ``sftp``, Spark reads the bytes instead of the
-    tasks streaming them. A hidden archive is then unreadable, and an archive is limited to 2 GB.
-    """
+    """Every file directly in the folder, hidden and empty ones too, as a frame of archives."""
     files = list_files(spark, [folder], ".*", recursive=False, path=work and f"{work}/archives")
     return files.drop("delivery").withColumnRenamed("file_path", "archive_name")
 
@@ -85,13 +79,13 @@ def archive_lines(archives: DataFrame, encoding: str = DEFAULT_ENCODING, work: s
 
 
 def unpack_archives(
-    archives: DataFrame, encoding: str = DEFAULT_ENCODING, *, strict: bool = False
+    archives: DataFrame, encoding: str = DEFAULT_ENCODING, *, strict: bool = False, work: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Unpack the archives once, now. Returns their lines, and the unreadable ones with their ``error``.
 
     Unreadable archives are logged, or in strict mode raise UnreadableArchive.
     """
-    chunks = _unpacked(archives, None)
+    chunks = _unpacked(archives, work)
     if chunks.failed:
         message = f"{chunks.failed} archives are unreadable. The first is {chunks.first_failure}."
         if strict:
@@ -103,37 +97,28 @@ def unpack_archives(
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Verify each archive and count its files, data files and bytes. The counts are null if it has an ``error``."""
-    listed = _dealt_out(archives).mapInArrow(_inspect_batches, from_arrow_schema(_MEMBERS))
+    listed = in_parts(archives).mapInArrow(_inspect_batches, from_arrow_schema(_MEMBERS))
     totals = {"file_count": "count(size)", "data_file_count": "count_if(is_data_file)", "unpacked_bytes": "sum(size)"}
     counts = (f"IF(count(error) = 0, coalesce({total}, 0), NULL) AS {name}" for name, total in totals.items())
     return listed.groupBy("archive_name").agg(F.min("error").alias("error"), *map(F.expr, counts))
 
 
-def _unpacked(archives: DataFrame, work: str | None) -> Chunks:
-    return Chunks.write(_dealt_out(archives).mapInArrow(_unpack_batches, CHUNK_SCHEMA), work and f"{work}/unpacked")
+def digest_archives(archives: DataFrame) -> DataFrame:
+    """The ``byte_count`` and ``sha256`` of each archive's bytes as they are read, whatever they hold."""
+    return in_parts(archives).mapInArrow(_digest_batches, "archive_name string, byte_count long, sha256 string")
 
 
-def _dealt_out(archives: DataFrame) -> DataFrame:
-    """Paths are always shared out over the tasks, but bytes only if their scan has too few splits."""
-    if "content" in archives.columns:
-        sources, size = archives.selectExpr("archive_name", "content"), input_bytes(archives)
-        if is_large(archives):
-            return sources
-    else:
-        sources, size = archives.selectExpr("archive_name", "path"), archives.selectExpr("sum(size)").first()[0] or 0
-    return sources.repartition(packed_task_count(archives, size), "archive_name")
+def _digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, archive in opened(batches):
+        digest, size = sha256(), 0
+        while piece := archive.read(PART_BYTES):
+            digest.update(piece)
+            size += len(piece)
+        yield pa.record_batch({"archive_name": [name], "byte_count": [size], "sha256": [digest.hexdigest()]})
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
-    for batch in batches:
-        for name, cell in zip(batch.column(0).to_pylist(), batch.column(1)):
-            source = cell.as_py()
-            if isinstance(source, str):
-                file_system, path = locate(source)
-                with file_system.open_input_file(path) as archive:
-                    yield name, archive
-            else:
-                yield name, io.BytesIO(source or b"")
+def _unpacked(archives: DataFrame, work: str | None) -> Chunks:
+    return Chunks.write(in_parts(archives).mapInArrow(_unpack_batches, CHUNK_SCHEMA), work and f"{work}/unpacked")
 
 
 def _is_data_file(path: str) -> bool:
@@ -141,7 +126,7 @@ def _is_data_file(path: str) -> bool:
 
 
 def _inspect_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ({"archive_name": name, **row} for name, archive in _opened(batches) for row in _inspect(archive))
+    rows = ({"archive_name": name, **row} for name, archive in opened(batches) for row in _inspect(archive))
     while waiting := list(islice(rows, _MEMBERS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(waiting, _MEMBERS)
 
@@ -158,7 +143,7 @@ def _inspect(archive: BinaryIO) -> Iterator[dict]:
 
 
 def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return in_batches({"delivery": name, **chunk} for name, archive in _opened(batches) for chunk in chunks_of(archive))
+    return in_batches({"delivery": name, **chunk} for name, archive in opened(batches) for chunk in chunks_of(archive))
 
 
 def chunks_of(archive: BinaryIO) -> Iterator[dict]:

@@ -1,6 +1,6 @@
 """Files of any size as *chunks*: runs of whole lines that tasks have fetched and written to the scratch folder.
 
-Python only moves the bytes. Decoding, counting and numbering the lines all happen in the JVM.
+Decoding, counting and numbering the lines all happen in the JVM.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ _COLUMNS = pa.schema(
 )
 CHUNK_SCHEMA = from_arrow_schema(_COLUMNS)
 
+# A file is cut at the first line end after every so many bytes.
+RANGE_BYTES = 4 << 20
+
 _BATCH_BYTES = 8 << 20
 
 # Parquet is read thousands of rows at a time, so only small row groups keep rows this large within memory.
@@ -65,6 +68,8 @@ class Chunks:
 
     @classmethod
     def write(cls, fetched: DataFrame, path: str | None = None) -> Chunks:
+        if "error" not in fetched.columns:
+            fetched = fetched.selectExpr("*", "CAST(NULL AS string) AS error")
         written, seen = materialize_measured(
             fetched,
             "count_if(NOT is_last) AS continued",
@@ -73,7 +78,7 @@ class Chunks:
             path=path,
             **_SMALL_ROW_GROUPS,
         )
-        return cls(written, **seen)
+        return cls(written, seen.get("continued", 0), seen.get("failed", 0), seen.get("first_failure"))
 
     def failures(self) -> DataFrame:
         return self.written.where("error IS NOT NULL").selectExpr("delivery", "error")

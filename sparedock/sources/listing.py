@@ -1,35 +1,25 @@
-"""Finding and opening delivered files.
+"""Finding delivered files, hidden and empty ones too, on any file system.
 
-Spark's own listing passes over empty files and names that start with ``_`` or ``.``, so it is never asked
-what a folder holds. Where Arrow knows the file system, tasks walk the folders and open the files.
-Elsewhere, as on ``sftp``, the folders are walked through Hadoop and Spark reads each file by its path.
+A tree is listed level by level. The folders of one level are a table that tasks share out, however few
+deliveries they belong to, and what they find stays in tables too.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 
-from sparedock.runtime.files import Folder, glob_escaped
-from sparedock.runtime.scratch import materialize
+from sparedock.functions.sql import matches
+from sparedock.operators.joins import union_all
+from sparedock.runtime.file_access import list_folder
+from sparedock.runtime.files import Folder
+from sparedock.runtime.scratch import materialize_measured, scratch_path
+from sparedock.runtime.sizing import core_count, inline_table
 
-# Tasks receive this module with their work, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The file systems that tasks can open themselves, by Hadoop's name and by Arrow's.
-_ARROW_SCHEMES = {"file": "file", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3"}
-
-_LISTING = pa.schema(
-    {"delivery": "string", "file_path": "string", "path": "string", "size": "int64", "modified": "int64"}
-)
+# With more folders in a level than this for each core, there are more tasks than cores.
+FOLDERS_PER_TASK = 256
 
 
 def folder_name(folder: str) -> str:
@@ -39,57 +29,27 @@ def folder_name(folder: str) -> str:
 def list_files(
     spark: SparkSession, folders: Sequence[str], name_pattern: str, *, recursive: bool, path: str | None = None
 ) -> DataFrame:
-    """The files whose name matches, as they are now, hidden and empty ones too.
+    """The files whose name matches, as they are now. The listing is written below ``path``.
 
     Each has its folder's name as ``delivery``, its ``file_path`` there, its full ``path``, its ``size`` and
-    when it was ``modified``. Files that tasks cannot open come with their ``content``, of at most 2 GB.
+    when it was ``modified``.
     """
     roots = [Folder(spark, folder) for folder in folders]
     if missing := [root.path for root in roots if not root.exists()]:
-        raise FileNotFoundError(missing[0])
-    names = [root.qualified() for root in roots]
-    if len(set(map(folder_name, names))) < len(names):
+        raise FileNotFoundError(f"There is no folder {missing[0]}.")
+    starts = [(folder_name(name), f"{name.rstrip('/')}/", "") for name in (root.qualified() for root in roots)]
+    if len({delivery for delivery, _, _ in starts}) < len(starts):
         raise ValueError("Folders that are loaded together need different names.")
-    if all(name.partition(":")[0] in _ARROW_SCHEMES for name in names):
-        walk = partial(_walk, name_pattern=name_pattern, recursive=recursive)
-        starts = spark.createDataFrame(pa.table({"root": pa.array(names, pa.string())}))
-        return materialize(starts.mapInArrow(walk, from_arrow_schema(_LISTING)), path)
-    batches = [_listed(name, root.files(recursive), name_pattern) for name, root in zip(names, roots)]
-    return _with_content(spark, pa.Table.from_batches(batches))
-
-
-def locate(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
-    file_system, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}://{authority}/")
-    return file_system, root.rstrip("/") + path
-
-
-def _walk(batches: Iterable[pa.RecordBatch], name_pattern: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    for root in (root for batch in batches for root in batch["root"].to_pylist()):
-        (file_system, top), pending = locate(root), [""]
-        while pending:
-            below = pending.pop()
-            entries = file_system.get_file_info(arrow_fs.FileSelector(f"{top}/{below}"))
-            if recursive:
-                pending.extend(f"{below}{e.base_name}/" for e in entries if e.type == arrow_fs.FileType.Directory)
-            yield _listed(root, ((below + e.base_name, e.size, e.mtime_ns) for e in entries if e.is_file), name_pattern)
-
-
-def _listed(root: str, files: Iterable[tuple[str, int, int]], name_pattern: str) -> pa.RecordBatch:
-    rows = [
-        dict(zip(_LISTING.names, (folder_name(root), file_path, f"{root}/{file_path}", size, modified)))
-        for file_path, size, modified in files
-        if re.fullmatch(name_pattern, file_path.rpartition("/")[2], re.DOTALL)
-    ]
-    return pa.RecordBatch.from_pylist(rows, _LISTING)
-
 
-def _with_content(spark: SparkSession, listing: pa.Table) -> DataFrame:
-    """Spark gives no row for an empty or a hidden file, whose content is then empty."""
-    files = spark.createDataFrame(listing)
-    if not len(listing):
-        return files.selectExpr("*", "X'' AS content")
-    scanned = spark.read.format("binaryFile").load(list(map(glob_escaped, listing["path"].to_pylist())))
-    joined = files.join(scanned.select("path", "content").hint("merge"), "path", "left")
-    return joined.selectExpr(*files.columns, "coalesce(content, X'') AS content")
+    frontier, count = inline_table(spark, starts, "delivery string, root string, below string"), len(starts)
+    entries, path, levels = F.inline(list_folder(spark, "root || below")), path or scratch_path(spark, "listing"), []
+    while count or not levels:
+        tasks = max(1, min(count, core_count(frontier)), count // FOLDERS_PER_TASK)
+        found = frontier.repartition(tasks).select("*", entries)
+        wanted = found.where(f"IF(is_folder, {recursive}, {matches('name', f'(?s){name_pattern}')})")
+        level, seen = materialize_measured(wanted, "count_if(is_folder) AS folders", path=f"{path}/level-{len(levels)}")
+        frontier = level.where("is_folder").selectExpr("delivery", "root", "below || name || '/' AS below")
+        count = seen.get("folders", 0)
+        levels.append(level.where("NOT is_folder"))
+    files = union_all(levels).selectExpr("*", "below || name AS file_path")
+    return files.selectExpr("delivery", "file_path", "root || file_path AS path", "size", "modified")

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sparedock.functions.encoding import DEFAULT_ENCODING, finished_text, rough_text
+from sparedock.functions.encoding import DEFAULT_ENCODING, byte_string, finished_text, rough_text
 from sparedock.functions.names import is_data_file, table_of
 from sparedock.functions.sql import computed_once, literal, one_of
 from sparedock.functions.text import is_blank
-from sparedock.runtime.sizing import PACKED_BYTES_PER_TASK, core_count, dealt_in_runs, input_bytes, packed_task_count
+from sparedock.runtime.sizing import PACKED_BYTES_PER_TASK, core_count, input_bytes
+from sparedock.sources.chunks import RANGE_BYTES, Chunks
 
 # Up to this many tables are also looked for by a plain substring test, which Parquet can use to
 # skip the row groups of other tables.
@@ -75,18 +76,41 @@ def _numbered(files: DataFrame, lines: str) -> DataFrame:
     return exploded.selectExpr(*kept, "start + place AS line_no", "line")
 
 
-def decode_files(files: DataFrame, encoding: str = DEFAULT_ENCODING, tables: Sequence[str] | None = None) -> DataFrame:
+def decode_files(
+    files: DataFrame,
+    encoding: str = DEFAULT_ENCODING,
+    tables: Sequence[str] | None = None,
+    work: str | None = None,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
     """The records of a table of files or of their parts: ``delivery``, ``file_path`` and ``content``.
 
-    Files that are not data files of the given tables, or of any table, are not decoded.
+    Files that are not data files of the given tables, or of any table, are not decoded. Whole files of more than
+    ``range_bytes`` are cut now, into the scratch folder ``work``, so that many tasks decode each of them.
     """
     place = [column for column in ("delivery", "file_path", "lines_before") if column in files.columns]
-    wanted = data_files(files, tables).selectExpr(*place, "content")
+    wanted, is_long = data_files(files, tables).selectExpr(*place, "content"), f"length(content) > {range_bytes}"
+    must_cut = "lines_before" not in place and not wanted.where(is_long).isEmpty()
+    parts = wanted.where(f"({is_long}) IS NOT TRUE") if must_cut else wanted
     if input_bytes(files) < PACKED_BYTES_PER_TASK * core_count(files):
-        wanted = wanted.repartition(core_count(files), *place)
-    return decode_records(wanted, encoding)
+        parts = parts.repartition(core_count(files), *place)
+    if must_cut:
+        ranges = wanted.where(is_long).selectExpr(*place, f"inline({_line_aligned_ranges(range_bytes)})")
+        chunks = Chunks.write(ranges, work and f"{work}/ranges").placed(record_count(encoding))
+        parts = parts.selectExpr("*", "0L AS lines_before").unionByName(chunks)
+    return decode_records(parts, encoding)
 
 
-def file_records(files: DataFrame, encoding: str = DEFAULT_ENCODING, tables: Sequence[str] | None = None) -> DataFrame:
-    """``decode_files`` for parsing. One task has to decode a whole file, but its lines are then shared out."""
-    return dealt_in_runs(decode_files(files, encoding, tables), packed_task_count(files, input_bytes(files)))
+def _line_aligned_ranges(size: int) -> str:
+    """The chunks of ``content``, which end with the first line end in each later block of the size that has one.
+
+    A cut between CR and LF adds an empty line, but no record.
+    """
+    first_end = f"regexp_instr({byte_string(f'substring(whole, at + 1, {size})')}, '[' || {_CRLF} || ']')"
+    ends = f"transform(sequence({size}, length(whole) - 1, {size}), at -> {first_end})"
+    inner = f"array_compact(transform({ends}, (found, i) -> IF(found > 0, (i + 1) * {size} + found, NULL)))"
+    chunk = "bigint(i) AS chunk_no, i + 2 = size(cuts) AS is_last, substring(whole, cuts[i] + 1, cuts[i + 1] - cuts[i])"
+    chunks = f"transform(sequence(0, size(cuts) - 2), i -> struct({chunk} AS content))"
+    # Passed as arguments, the bytes are copied out of their row once and the cuts are worked out once.
+    with_cuts = f"transform(array(concat(array(0), {inner}, array(length(whole)))), cuts -> {chunks})[0]"
+    return f"transform(array(content), whole -> {with_cuts})[0]"

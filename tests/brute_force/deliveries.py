@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 from tests.brute_force import rules
 from tests.brute_force.data import File
@@ -155,24 +156,28 @@ def _schema_widths(data):
             yield table, widths
 
 
+def _parse_by_layouts(sheet, schemas, table, line):
+    if table in sheet:
+        slices, length = sheet[table]
+        raw = len(line) >= length and {name: line[at : at + width] for name, (at, width) in slices.items()}
+    elif table == "t030" or (table, len(line)) in (("t203", 71), ("t204", 61), ("t209", 48)):
+        return rules.parse_fixed(table, line)
+    else:
+        raw = len(line) == sum(width for _, width in schemas[table]) and rules.cut(line, schemas[table])
+    try:
+        return rules.from_fields(table, raw) if raw else None
+    except KeyError:
+        return None
+
+
+def _sheet_layouts(data):
+    return {table: layout for table, *layout in (*_fitted_layouts(data), *_offset_layouts(data)) if layout[0]}
+
+
 def load_by_layout_sheet(data):
     """The column definitions are taken to agree with the built-in ones in all but widths."""
     schemas = dict(_schema_widths(data))
-    sheet = {table: layout for table, *layout in (*_fitted_layouts(data), *_offset_layouts(data)) if layout[0]}
-
-    def parsed(table, line):
-        if table in sheet:
-            slices, length = sheet[table]
-            raw = len(line) >= length and {name: line[at : at + width] for name, (at, width) in slices.items()}
-        elif table == "t030" or (table, len(line)) in (("t203", 71), ("t204", 61), ("t209", 48)):
-            return rules.parse_fixed(table, line)
-        else:
-            raw = len(line) == sum(width for _, width in schemas[table]) and rules.cut(line, schemas[table])
-        try:
-            return rules.from_fields(table, raw) if raw else None
-        except KeyError:
-            return None
-
+    parsed = partial(_parse_by_layouts, _sheet_layouts(data), schemas)
     files = (file for files in data.planned.values() for file in files if file.table in schemas)
     reread = (File(f.delivery, f.path, [(r.line_no, r.line, None) for r in f.records], parse=parsed) for f in files)
     return Catalogue().load_all(reread).texts()

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -110,3 +111,12 @@ def writes(monkeypatch):
 
     monkeypatch.setattr(Store, "write", watched)
     return seen
+
+
+@pytest.fixture(params=["local", "only_hadoop"])
+def reached(request, spark, tmp_path):
+    """Turns a path below ``tmp_path`` into one for the library: itself, or one on a file system without local paths."""
+    table = uuid.uuid4().hex
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./in", f"file://{tmp_path}")
+    root = str(tmp_path) if request.param == "local" else f"viewfs://{table}/in"
+    return lambda path: f"{root}/{Path(path).relative_to(tmp_path)}"

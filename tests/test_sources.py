@@ -9,10 +9,10 @@ import pytest
 
 from sparedock.functions.encoding import code_page
 from sparedock.operators.inventory import UnknownTable, list_data_files, route_tables
-from sparedock.sources import sevenzip
+from sparedock.sources import parts, sevenzip
 from sparedock.sources.archives import chunks_of, inspect_archives, list_archives, select_for_sync, unpack_archives
-from sparedock.sources.folders import folder_lines
-from sparedock.sources.records import decode_lines, decode_records
+from sparedock.sources.folders import file_lines, folder_lines, list_delivered
+from sparedock.sources.records import decode_files, decode_lines, decode_records
 from tests.brute_force.rules import decode
 from tests.builders import assert_same_rows, frame, lines_frame, write_files
 from tests.java_archives import read_archive, write_archive
@@ -54,27 +54,56 @@ def test_data_files_are_found_at_any_depth_of_a_folder_tree(spark, tmp_path):
     assert_same_rows(found, [(delivery, *file) for delivery in ("0007", "0007 (2)") for file in expected])
 
 
-@pytest.mark.parametrize("file_system", ["local", "only_hadoop"])
-def test_hidden_folders_and_empty_files_are_read(spark, tmp_path, file_system):
+def test_hidden_folders_and_empty_files_are_read(spark, tmp_path, reached):
     files = {"200.0001": ["a"], "_late/200.0002": ["b"], ".x/_y=1/200.0003": b"\xef\xbb\xbfc", "_new/200.0000": b""}
-    folder = write_files(tmp_path / "_x", files)
-    if file_system == "only_hadoop":
-        spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tree.link./in", f"file://{tmp_path}")
-        folder = "viewfs://tree/in/_x"
+    folder = reached(write_files(tmp_path / "_x", files))
     expected = zip(files, [1, 1, 1, None], ["a", "b", "ï»¿c", None])
     assert_same_rows(folder_lines(spark, [folder]), [("_x", *line) for line in expected])
 
 
 @pytest.mark.parametrize("range_bytes", [7, 5000, 1 << 20])
-def test_a_file_gives_the_same_lines_however_many_ranges_it_takes(spark, tmp_path, range_bytes):
+def test_a_file_gives_the_same_lines_however_many_ranges_it_takes(spark, tmp_path, reached, range_bytes):
     pick = random.Random(3).choice
     texts = [pick([b"", b"%d \x80" % number]) + pick([b"\r\n", b"\n", b"\r"]) for number in range(1500)]
     content = b"\xef\xbb\xbf" + b"".join(texts) + b"x" * 9000 + b"\r\n\xef\xbb\xbflast\r"
-    lines = folder_lines(spark, [write_files(tmp_path / "7", {"400.0001": content})], range_bytes=range_bytes)
+    folder = reached(write_files(tmp_path / "7", {"400.0001": content}))
+    lines = folder_lines(spark, [folder], work=reached(tmp_path / "work"), range_bytes=range_bytes)
+    assert len(pq.read_table(tmp_path / "work" / "ranges")) == -(-len(content) // range_bytes)
     expected = re.split("\r\n|\n|\r", content.decode("cp1252"))[:-1]
     assert_same_rows(lines.select("line_no", "line"), enumerate(expected, 1))
 
 
+@pytest.mark.parametrize(("range_bytes", "encoding"), [(3, "utf-8"), (100, "cp1252"), (4000, "cp1252")])
+def test_a_large_cell_is_decoded_by_several_tasks_with_the_same_record_numbers(spark, plan, range_bytes, encoding):
+    pick = random.Random(3).choice
+    texts = [pick([b" ", f"{number} ä€".encode()]) + pick([b"\r\n", b"\n", b"\r"]) for number in range(1500)]
+    contents = [b"\xef\xbb\xbf" + b"".join(texts) + b"x" * 9000 + b"\r\nlast\r", b"y" * 5000, b"a\nb", b"", None]
+    rows = [("7", f"400.000{number}", content) for number, content in enumerate(contents)]
+    files = frame(spark, rows, "delivery string, file_path string, content binary")
+    records = decode_files(files, encoding, range_bytes=range_bytes)
+    assert_same_rows(records.where("line IS NOT NULL"), decode_records(files, encoding).where("line IS NOT NULL"))
+    tasks = records.selectExpr("file_path", "spark_partition_id()").distinct().groupBy("file_path").count().collect()
+    assert len(tasks) == len(contents) and dict(tasks)["400.0000"] > 1
+    assert not re.search("Python|Arrow", plan(records))
+
+
+def test_one_deep_tree_is_listed_by_several_tasks_and_nothing_is_collected(spark, tmp_path, reached, monkeypatch):
+    names = [f"{branch}/{'deeper/' * (branch % 4)}200.{branch:04}" for branch in range(24)]
+    folder = reached(write_files(tmp_path / "7", dict.fromkeys([*names, "0/notes.txt"], b"")))
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.range(1)), "collect", None)
+        files = list_delivered(spark, [folder], str(tmp_path / "work"))
+    assert sorted(row.file_path for row in files.collect()) == sorted(names)
+    assert all(len(list(tmp_path.glob(f"work/data-files/level-{level}/*.parquet"))) > 1 for level in (1, 2, 3, 4))
+
+
+def test_a_file_that_changes_after_it_was_listed_fails_the_read(spark, tmp_path, reached):
+    files = list_delivered(spark, [reached(write_files(tmp_path / "7", {"200.0001": ["a"]}))], str(tmp_path / "work"))
+    write_files(tmp_path / "7", {"200.0001": ["longer"]})
+    with pytest.raises(Exception, match="200.0001 has changed since it was listed"):
+        file_lines(files, "cp1252", str(tmp_path / "work"))
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         folder_lines(spark, [str(tmp_path / "gone")])
@@ -164,11 +193,29 @@ def test_spark_sums_the_members_and_damage_in_the_last_voids_the_counts(spark):
     assert "Aggregate" in reports._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_archives_are_read_from_a_file_system_that_only_hadoop_knows(spark, tmp_path):
-    folder = write_files(tmp_path, {"a (2).7z": write_archive(spark, [("200.0001", b"text")])})
-    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./downloads", f"file://{folder}")
-    lines, _ = unpack_archives(list_archives(spark, "viewfs://test/downloads"))
-    assert_same_rows(lines, [("a (2).7z", "200.0001", 1, "text")])
+def test_archives_of_any_name_are_read_on_every_file_system(spark, tmp_path, reached):
+    names = ["a (2).7z", "_x.7z", ".y.7z", "50% [1].7z"]
+    folder = write_files(tmp_path / "_in", dict.fromkeys(names, write_archive(spark, [("200.0001", b"text")])))
+    lines, _ = unpack_archives(list_archives(spark, reached(folder)))
+    assert_same_rows(lines, [(name, "200.0001", 1, "text") for name in names])
+
+
+@pytest.mark.parametrize("part_bytes", [50, 700])
+def test_archives_read_the_same_in_many_parts_as_in_one_cell(spark, data_root, tmp_path, monkeypatch, part_bytes):
+    monkeypatch.setattr(parts, "PART_BYTES", part_bytes)
+    cells = spark.read.parquet(str(data_root / "sf0.01" / "remote_archives.parquet"))
+    contents = {row.archive_name: row.content or b"" for row in cells.collect()}
+    files = list_archives(spark, write_files(tmp_path, contents))
+    for found, expected in zip(unpack_archives(files), unpack_archives(cells)):
+        assert_same_rows(found, expected)
+
+
+def test_large_archives_get_the_first_tasks_to_themselves(spark):
+    sizes = [(f"large {n}", (30 - n) << 30) for n in range(20)] + [(f"small {n}", 1 << 20) for n in range(2000)]
+    dealt = parts.dealt_by_size(frame(spark, sizes[::-1], "archive_name string, size long"))
+    task_of = dict(dealt.selectExpr("archive_name", "spark_partition_id()").collect())
+    assert [task_of.pop(name) for name, _ in sizes[:20]] == list(range(20))
+    assert len(task_of) == 2000 and min(task_of.values()) >= 20 and len(set(task_of.values())) > 20
 
 
 def test_a_sync_selects_by_pattern_and_limit(spark):
