@@ -2,6 +2,7 @@
 
 Tasks align the pages that they read into one partial wrapper per host. Only these are shuffled, so a host
 with a third of all pages is no hotter than any other. A second pass applies each host's wrapper.
+A wrapper grows with the number of different structures on its host, not with the number of pages.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def extract_main_text(
     menus, adverts, comments and the like go even if they vary. The wrappers are induced from the pages
     themselves unless earlier ones are given. A page without a host, the only page of its host, and the
     pages of a host that are all copies are judged by their own markup. Null or empty HTML gives an empty
-    text, and broken markup is read as far as it goes. Every row stays.
+    text, and broken markup is read as far as it goes. Every row stays, so an empty table gives no rows.
     """
 
     @F.arrow_udf("string")

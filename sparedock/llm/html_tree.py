@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
+from sparedock.llm.markup_hints import FURNITURE_ROLES, FURNITURE_TAGS, NAME_WORD, furniture_words
+
 TEXT = "#text"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Elements nested deeper than this pass their content to their parent, which bounds every recursion.
-MAX_DEPTH = 100
+# Running text, of which a page has any number.
+FLOW_TAGS = HEADINGS | {TEXT, *"blockquote dd dt figure li p pre".split()}
 
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -25,17 +29,6 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Tags and ARIA roles of the parts around an article, and the words that sites commonly name such parts with.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer header label menu nav noscript object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies foot "
-    "footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-
 _MARKUP = re.compile(
     r"""<(?:
         (?P<raw>script|style|textarea|title|iframe)(?=[\s/>]) (?:[^<]++|<(?!/(?P=raw)[\s/>]))*+ (?:<[^>]*+>?)?
@@ -49,20 +42,19 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _TELLING_ATTRIBUTE = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-# A class such as "has-comments" or "tag-social" says something about an element, but not what it is.
-_QUALIFIER = re.compile(r"^(?:category|has|no|tag|with)[-_]|[-_](?:closed|enabled|open)$")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
     """An element with ``children``, or a run of inline content with its ``text``.
 
     ``label`` is what has to agree for two nodes to match: the tag and the words of its class or id.
-    ``furniture`` marks parts that are never main text, and ``suspect`` those that are only named so.
+    ``furniture`` marks parts that are never main text, and ``suspect`` those that are only named so. A ``header``
+    is suspect too, but may be the article's own.
     """
 
-    def __init__(self, tag: str, label: str, *, furniture: bool = False, suspect: bool = False):
-        self.tag, self.label, self.furniture, self.suspect = tag, label, furniture, suspect
+    def __init__(self, tag: str, label: str, *, furniture: bool = False, suspect: bool = False, header: bool = False):
+        self.tag, self.label, self.furniture = tag, label, furniture
+        self.suspect, self.header = suspect or header, header
         self.children: list[Node] = []
         self.text = ""
         self.link_chars = 0
@@ -91,8 +83,9 @@ class _Builder:
         self.open_nodes = [Node("body", "body")]
         # For each open node, its tag as written and how many inline elements with that tag are open inside.
         self._tags, self._nested = ["body"], [0]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._in_link, self._in_code = 0, False, False
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -116,7 +109,8 @@ class _Builder:
             return
         if tag == "a":
             self._in_link = "href" in attributes.lower()
-        node = _element(tag, attributes)
+        self._in_code |= tag == "code"
+        node = _element(tag, attributes, is_code=self._in_code or bool(self._depths["pre"]))
         if tag in _BLOCKS:
             self.end_run()
             if self._tags[-1] == "p":
@@ -127,48 +121,52 @@ class _Builder:
             self._nested[-1] += tag == self._tags[-1]
             return
         self.end_run()
-        if len(self._tags) < MAX_DEPTH:
-            self.open_nodes[-1].children.append(node)
-            self.open_nodes.append(node)
-            self._tags.append(tag)
-            self._nested.append(0)
+        self.open_nodes[-1].children.append(node)
+        self._depths[tag].append(len(self._tags))
+        self.open_nodes.append(node)
+        self._tags.append(tag)
+        self._nested.append(0)
 
     def close(self, tag: str) -> None:
         if tag == "a" or tag in _BLOCKS and tag not in ("p", "h1", "h2", "h3", "h4"):
             self._in_link = False
+        self._in_code &= tag != "code" and tag not in _BLOCKS
         if tag == self._tags[-1] and self._nested[-1]:
             self._nested[-1] -= 1
-        elif tag not in _IMPLIED and tag in self._tags:
+        elif depths := self._depths[tag]:
             self.end_run()
-            self._pop_to(len(self._tags) - 1 - self._tags[::-1].index(tag))
+            self._pop_to(depths[-1])
         elif tag in _BLOCKS:
             self.end_run()
 
     def _end_sibling(self, siblings: set[str], scopes: set[str]) -> None:
-        for depth in range(len(self._tags) - 1, 0, -1):
-            if self._tags[depth] in scopes:
-                return
-            if self._tags[depth] in siblings:
-                return self._pop_to(depth)
+        if (depth := self._innermost(siblings)) > self._innermost(scopes):
+            self._pop_to(depth)
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((depth for tag in tags for depth in self._depths[tag][-1:]), default=0)
 
     def _pop_to(self, depth: int) -> None:
+        for tag in self._tags[depth:]:
+            self._depths[tag].pop()
         del self.open_nodes[depth:], self._tags[depth:], self._nested[depth:]
 
 
-def _element(tag: str, attributes: str) -> Node:
+def _element(tag: str, attributes: str, *, is_code: bool) -> Node:
+    """Within program code, names are those of its syntax and mean nothing."""
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
-        return Node(tag, tag, furniture=tag in _FURNITURE_TAGS, suspect=tag == "form")
+        return Node(tag, tag, furniture=tag in FURNITURE_TAGS, suspect=tag == "form", header=tag == "header")
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     role, classes, name = values.get("role", "").lower(), values.get("class", "").split(), values.get("id", "")
-    names = " ".join(each for each in (*classes, name) if not _QUALIFIER.search(each))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = set() if is_code else furniture_words(classes, "" if tag in HEADINGS else name)
     style = values.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    # Numbers and further classes often differ from page to page, so they are not part of the label.
-    label = ".".join((tag, *_NAME_WORD.findall(classes[0] if classes else name)))[:80]
+    # Numbers, further classes and the anchors of sections differ from page to page, so they are not in the label.
+    naming = classes[0] if classes else "" if tag in FLOW_TAGS or tag == "section" else name
     return Node(
         role if role in ("main", "article") else tag,
-        label,
-        furniture=hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        suspect=tag == "form" or not words.isdisjoint(_FURNITURE_WORDS),
+        ".".join((tag, *NAME_WORD.findall(naming))),
+        furniture=hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES,
+        suspect=tag == "form" or bool(words),
+        header=tag == "header" or words == {"header"},
     )

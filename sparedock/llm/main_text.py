@@ -1,12 +1,18 @@
-"""Applies a host's wrapper to one page: drops the constant nodes and finds the article among the varying ones."""
+"""Applies a host's wrapper to one page: drops the template and finds the article among the varying slots.
+
+Every node is weighed by the varying text that its slot has on the host's average page, and the article is where
+that weight gathers. A box without any is template. Headings, cells and the like belong to the box around them,
+so "Ingredients" stays even if every recipe has it. No rule depends on how many pages a host has beyond one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
 
-from sparedock.llm.html_tree import TEXT, Node, parse
-from sparedock.llm.wrappers import FLOW_TAGS, Alignment, Slot, align
+from sparedock.llm.html_tree import FLOW_TAGS, HEADINGS, TEXT, Node, parse
+from sparedock.llm.markup_hints import COMMENTS_TITLE, COPYRIGHT_SIGN
+from sparedock.llm.wrappers import Slot, align
 
 # A container is a menu if this share of its text, over all pages, is links.
 _MENU_LINK_SHARE = 0.7
@@ -16,22 +22,22 @@ _NEVER_MENUS = FLOW_TAGS | {"article", "body", "main"}
 _LANDMARK_SHARE = 0.25
 _DOMINANT_SHARE = 0.6
 
-# A few pages may share a headline or a paragraph because they are near copies. In an element that is marked
-# as the article, such plain running text counts as constant only on the evidence of this many pages.
-_PAGES_AGAINST_PROSE = 20
-
 # Parts of an article that can hold most of its text without being the article.
 _ARTICLE_PARTS = FLOW_TAGS | {"dl", "ol", "ul"}
 
+# What gives content its structure, and is template only together with the box around it.
+_STRUCTURE = FLOW_TAGS - {"p", TEXT} | {"caption", "figcaption", "td", "th", "tr"}
+
 # Text outside any paragraph that is no longer than this line may be a mere caption, such as a date or page number.
 _CAPTION_CHARS = 80
 
+# What a subtree may hold: a varying headline, a paragraph, text that is not all links, and such text in either.
+_HEADLINE, _PARAGRAPH, _PLAIN_TEXT, _PROSE = 1, 2, 4, 8
+
 
 def page_wrapper(html: str) -> Slot:
-    """The wrapper of a single page, without the parts that its own markup calls menus, adverts and the like."""
-    root = parse(html)
-    _remove_furniture(root, sum(len(leaf.text) for leaf in _descendants(root, TEXT)), in_article=False)
-    return Slot.of_nodes([root])
+    """The wrapper of a single page, with all of its tree."""
+    return Slot.of_page(parse(html))
 
 
 def main_text(html: str, wrapper: Slot | None) -> str:
@@ -45,13 +51,23 @@ class _Page:
     """A page's nodes, each with the varying text that its slot has on an average page of the host."""
 
     def __init__(self, own: Slot, wrapper: Slot):
-        self._root = own.nodes[0]
+        self._root, self._slots = own.nodes[0], list(own.walk())
+        self._known = {} if wrapper is own else {mine: known for known, mine, _ in align(wrapper, own)}
+        self._dropped, self._prose = _read_markup(self._root)
         self._weights: dict[Node, float] = {}
-        self._dropped: set[Node] = set()
-        self._match = own, wrapper, [] if wrapper is own else align(wrapper, own)[1]
-        self._weigh(*self._match)
+        self._holds: dict[Node, int] = {}
+        self._varies: set[Node] = set()
+        self._set_phrases: set[Node] = set()
+        for slot in reversed(self._slots):
+            for child in slot.children:
+                if child.label == TEXT:
+                    self._weigh_texts(child, slot.nodes[0].tag)
+            if slot.label != TEXT:
+                self._weigh_elements(slot)
 
     def text(self) -> str:
+        if self._root not in self._varies:
+            return ""
         article = Node("article", "article")
         article.children = self._article()
         blocks = [leaf.text for leaf in self._kept(article, TEXT)]
@@ -59,41 +75,54 @@ class _Page:
             blocks = self._headline_before(article.children[0]) + blocks
         return " ".join(blocks)
 
-    def _weigh(self, own: Slot, known: Slot, alignment: Alignment, is_prose: bool = False) -> float:
-        is_prose = own.nodes[0].tag == "article" or (is_prose and own.label in FLOW_TAGS)
-        if own.label == TEXT:
-            is_open = not is_prose or known.pages >= _PAGES_AGAINST_PROSE
-            # One of several recurring texts is template only if more pages have it than copies of this article.
-            is_notice = not is_prose and known.recurs(own) and known.pages_with(own) > self._copies
-            constant = [node for node in own.nodes if is_notice or (is_open and known.is_template(own, node))]
-            self._dropped.update(constant)
-            weight = (known.chars - known.link_chars) / known.pages * (len(constant) < len(own.nodes))
-        else:
-            weight = sum(self._weigh(*pair, is_prose) for pair in _matched_children(own, known, alignment))
-            if known.link_chars > _MENU_LINK_SHARE * known.chars and own.nodes[0].tag not in _NEVER_MENUS:
-                menus = [node for node in own.nodes if not self._has_prose(node)]
-                self._dropped.update(menus)
-                weight *= len(menus) < len(own.nodes)
-        self._weights.update(dict.fromkeys(own.nodes, weight / len(own.nodes)))
-        return weight
+    def _weigh_texts(self, own: Slot, parent_tag: str) -> None:
+        known, is_structure = self._known.get(own, own), parent_tag in _STRUCTURE
+        # One of a few texts that all keep coming back, on more pages than have this article, is a notice.
+        recurs = not is_structure and known.pages_with(own) > 1 and min(known.variants.values()) > 1
+        is_notice = recurs and known.pages_with(own) > self._copies
+        weight = (known.chars - known.link_chars) / known.pages / len(own.nodes)
+        for node in own.nodes:
+            self._holds[node] = _PLAIN_TEXT * (node.link_chars <= _MENU_LINK_SHARE * len(node.text))
+            self._weights[node] = 0
+            if known.opens_alike(node) or (known.pages == 1 and node.text.startswith(COPYRIGHT_SIGN)):
+                self._set_phrases.add(node)
+            if not (is_notice or known.is_constant(node)):
+                self._weights[node] = weight
+                self._varies.add(node)
+            elif not is_structure and node not in self._prose:
+                self._dropped.add(node)
+
+    def _weigh_elements(self, own: Slot) -> None:
+        known = self._known.get(own, own)
+        is_links = known.link_chars > _MENU_LINK_SHARE * known.chars
+        for node in own.nodes:
+            weight, holds, varies = 0, 0, False
+            for child in node.children:
+                if child not in self._dropped:
+                    weight += self._weights[child]
+                    holds |= self._holds[child]
+                    varies = varies or child in self._varies
+            if node.tag in ("p", "h1"):
+                holds |= (_PARAGRAPH if node.tag == "p" else _HEADLINE * varies) | _PROSE * bool(holds & _PLAIN_TEXT)
+            self._weights[node], self._holds[node] = weight, holds
+            is_content = node in self._prose and node.tag in _STRUCTURE
+            if is_links and not (holds & _PROSE or node.tag in _NEVER_MENUS or is_content):
+                self._dropped.add(node)
+            elif varies:
+                self._varies.add(node)
+            elif node.tag not in _STRUCTURE and node not in self._prose:
+                self._dropped.add(node)
 
     @cached_property
     def _copies(self) -> int:
         """How many pages are known to have this one's headline: its highest heading that is not constant."""
-        headings, pending = [], [self._match]
-        while pending:
-            tag = pending[-1][0].nodes[0].tag
-            for own, known, below in _matched_children(*pending.pop()):
-                if own.label != TEXT:
-                    pending.append((own, known, below))
-                elif tag in ("h1", "h2", "h3") and not all(known.is_template(own, node) for node in own.nodes):
-                    headings.append((tag, known.pages_with(own)))
-        return min(headings)[1] if headings else 0
-
-    def _has_prose(self, node: Node) -> bool:
-        blocks = (*self._kept(node, "p"), *self._kept(node, "h1"))
-        leaves = (leaf for block in blocks for leaf in self._kept(block, TEXT))
-        return any(leaf.link_chars <= _MENU_LINK_SHARE * len(leaf.text) for leaf in leaves)
+        found = []
+        for heading in (slot for slot in self._slots if slot.nodes[0].tag in ("h1", "h2", "h3")):
+            for own in (child for child in heading.children if child.label == TEXT):
+                known = self._known.get(own, own)
+                if not all(map(known.is_constant, own.nodes)):
+                    found.append((heading.nodes[0].tag, known.pages_with(own)))
+        return min(found)[1] if found else 0
 
     def _article(self) -> list[Node]:
         """The node marked as the article, or else the innermost one with most varying text and its other parts."""
@@ -143,14 +172,14 @@ class _Page:
             if node.tag != TEXT:
                 box = box if node.tag in _ARTICLE_PARTS or node.tag == "section" else node
                 pending.extend((child, box, node.tag in FLOW_TAGS) for child in self._varying(node))
-            elif in_flow or self._weights[node] > caption:
+            elif in_flow or (self._weights[node] > caption and node not in self._set_phrases):
                 places.append(box)
         if sibling in places or len(set(places)) < len(places):
             return True
         return len(places) > 1 and len(list(self._kept(intro, "p"))) == 1
 
     def _is_headed(self, box: Node) -> bool:
-        return any(map(self._weights.get, self._kept(box, "h1"))) and any(self._kept(box, "p"))
+        return bool(self._holds[box] & _HEADLINE and self._holds[box] & _PARAGRAPH)
 
     def _varying(self, node: Node) -> list[Node]:
         return [child for child in node.children if child not in self._dropped and self._weights[child]]
@@ -164,7 +193,7 @@ class _Page:
     def _headline_before(self, article: Node) -> list[str]:
         headline, pending = [], [self._root]
         while (node := pending.pop()) is not article:
-            if node.tag == "h1":
+            if node.tag == "h1" and node in self._varies and node not in self._dropped:
                 headline = [leaf.text for leaf in self._kept(node, TEXT)] or headline
             if node not in self._dropped:
                 pending.extend(reversed(node.children))
@@ -174,12 +203,6 @@ class _Page:
         return _descendants(node, tag, self._dropped)
 
 
-def _matched_children(own: Slot, known: Slot, alignment: Alignment) -> Iterator[tuple[Slot, Slot, Alignment]]:
-    """Each child of a page's slot with its slot in the wrapper, or itself if it has none, and their alignment."""
-    matched = {own_place: (known.children[place], below) for place, own_place, below in alignment}
-    return ((child, *matched.get(at, (child, []))) for at, child in enumerate(own.children))
-
-
 def _descendants(node: Node, tag: str, without: set[Node] = frozenset()) -> Iterator[Node]:
     """The outermost nodes with the tag below a node, in page order."""
     pending = node.children[::-1]
@@ -191,26 +214,56 @@ def _descendants(node: Node, tag: str, without: set[Node] = frozenset()) -> Iter
                 pending.extend(reversed(node.children))
 
 
-def _remove_furniture(node: Node, page_chars: int, *, in_article: bool) -> None:
-    kept = []
-    for child in node.children:
-        if child.furniture or (child.suspect and not _holds_article(child, page_chars)):
-            # An article's own header has its headline.
-            if in_article and (child.tag == "header" or not child.furniture):
-                kept.extend([child] if child.tag == "h1" else _descendants(child, "h1"))
-        else:
-            kept.append(child)
-    node.children = kept
-    for child in kept:
-        if child.children:
-            _remove_furniture(child, page_chars, in_article=in_article or child.tag in ("article", "main"))
-
-
-def _holds_article(node: Node, page_chars: int) -> bool:
-    """Whether a suspect name is misleading, as on a form or a "sidebar-layout" box around the whole page."""
-    if node.tag == "main" or any(_descendants(node, "main")):
-        return True
-    chars = sum(len(leaf.text) for leaf in _descendants(node, TEXT))
-    has_headline = any(_descendants(node, "h1"))
-    is_marked = node.tag == "article" or any(_descendants(node, "article"))
-    return has_headline and (is_marked or 2 * chars > page_chars)
+def _read_markup(root: Node) -> tuple[set[Node], set[Node]]:
+    """The nodes that the page itself sets apart from its article, and those that it marks as the article's prose."""
+    apart, prose, pending, contents = set(), set(), [(root, False)], _Contents(root)
+    while pending:
+        node, in_article = pending.pop()
+        for child in node.children:
+            is_own_header = child.header and in_article
+            if child.furniture or (child.suspect and not is_own_header and not contents.holds_article(child)):
+                apart.add(child)
+                continue
+            is_running = child.tag in _STRUCTURE or child.label in _ARTICLE_PARTS or child.label in ("section", "table")
+            if child.tag == "article" or (node in prose and (is_running or is_own_header)):
+                prose.add(child)
+            if len(child.children) > 1 and _is_comment_box(child):
+                apart.add(child)
+            elif child.children:
+                pending.append((child, in_article or child.tag in ("article", "main")))
+    return apart, prose
+
+
+def _is_comment_box(box: Node) -> bool:
+    """Whether a box is titled with a number of comments, or as comments and has nothing but further boxes."""
+    title, *entries = box.children
+    text = title.children[0].text if title.children and title.tag != "h1" else title.text
+    if box.tag in ("article", "main", "tr") or not (found := COMMENTS_TITLE.fullmatch(text)):
+        return False
+    if any(_descendants(box, "h1")):
+        return False
+    return any(found.groups()) or (title.tag in HEADINGS and all(entry.tag not in FLOW_TAGS for entry in entries))
+
+
+class _Contents:
+    """The characters and the telling tags in each subtree of a page, worked out when first needed."""
+
+    def __init__(self, root: Node):
+        self._root = root
+
+    def holds_article(self, node: Node) -> bool:
+        """Whether a suspect name is misleading, as on a form or a "sidebar-layout" box around the whole page."""
+        if node.tag != "main" and all(child.tag == TEXT for child in node.children):
+            return False
+        (chars, tags), (page_chars, _) = self._below[node], self._below[self._root]
+        return "main" in tags or ("h1" in tags and ("article" in tags or (2 * chars > page_chars and not node.header)))
+
+    @cached_property
+    def _below(self) -> dict[Node, tuple[int, set[str]]]:
+        nodes, below = [self._root], {}
+        for node in nodes:
+            nodes += node.children
+        for node in reversed(nodes):
+            parts = [(len(node.text), {node.tag} & {"article", "h1", "main"}), *map(below.get, node.children)]
+            below[node] = sum(chars for chars, _ in parts), set().union(*(tags for _, tags in parts))
+        return below

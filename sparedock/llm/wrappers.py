@@ -1,7 +1,8 @@
-"""A host's wrapper: the trees of its pages laid over each other, with what each place holds.
+"""A host's wrapper: the whole trees of its pages laid over each other, with what each place holds.
 
 Trees are aligned by simple tree matching (Yang, 1991). A wrapper of one page and a wrapper of many have the
-same form, so partial wrappers from different tasks merge the same way as pages do.
+same form, so partial wrappers from different tasks merge the same way as pages do. No slot is ever forgotten,
+and nothing here recurses, so trees may have any depth.
 """
 
 from __future__ import annotations
@@ -11,77 +12,70 @@ from collections.abc import Iterator, Sequence
 
 from xxhash import xxh3_64_intdigest
 
-from sparedock.llm.html_tree import TEXT, Node
+from sparedock.llm.html_tree import FLOW_TAGS, TEXT, Node
 
-# Running text, of which a page has any number. Siblings of one such kind share a slot.
-FLOW_TAGS = frozenset((TEXT, *"blockquote dd dt figure h1 h2 h3 h4 h5 h6 li p pre".split()))
-
-# Other siblings with one label get a slot each, unless there are more of them than this.
+# Siblings with one label get a slot each, unless they are running text or there are more of them than this.
 _MOST_APART = 6
 
 # A slot with more different texts than this is no template, not even one in several languages.
 _MOST_VARIANTS = 8
-_PAGES_PER_VARIANT = 4
-
-# A block among varying ones is template if it is on all pages, and there are at least this many.
-_PAGES_FOR_SHARED_BLOCK = 8
-
-# A slot is rare if fewer than one in this many pages have it. All others are kept, however large the pages are.
-_RARE_ONE_IN = 20
-
-# A wrapper with more rare slots than this forgets the rarest. Their nodes then count as varying.
-MAX_SLOTS = 2000
-
-# Pairs of matched children, each with the alignment below them.
-Alignment = list[tuple[int, int, "Alignment"]]
 
 
 class Slot:
     """One place in the pages of a host.
 
     ``variants`` counts the pages by the digest of the slot's text, and is None once there are too many.
-    ``shared`` has the digests of the blocks that all pages have here. ``nodes`` are one page's nodes.
+    ``shared`` has the digests of the blocks, and of the opening words, that all pages have here. ``nodes`` are
+    one page's nodes.
     """
 
-    def __init__(self, label: str, pages: int, chars: int, link_chars: int, children: list[Slot]):
-        self.label, self.pages, self.chars, self.link_chars, self.children = label, pages, chars, link_chars, children
+    def __init__(self, label: str, pages: int = 1, chars: int = 0, link_chars: int = 0, nodes: Sequence[Node] = ()):
+        self.label, self.pages, self.chars, self.link_chars, self.nodes = label, pages, chars, link_chars, nodes
+        self.children: list[Slot] = []
         self.variants: dict[int, int] | None = None
         self.shared: set[int] = set()
-        self.nodes: Sequence[Node] = ()
 
     @classmethod
-    def of_nodes(cls, nodes: Sequence[Node]) -> Slot:
-        """The wrapper of some siblings with one label, or of a page if given its root."""
-        if nodes[0].tag == TEXT:
-            slot = cls(TEXT, 1, sum(len(node.text) for node in nodes), sum(node.link_chars for node in nodes), [])
-            digests = [digest(node) for node in nodes]
-            slot.variants, slot.shared = {sum(digests) & (1 << 64) - 1: 1}, set(digests)
-        else:
-            children = list(map(cls.of_nodes, _grouped([child for node in nodes for child in node.children])))
-            slot = cls(nodes[0].label, 1, sum(c.chars for c in children), sum(c.link_chars for c in children), children)
-        slot.nodes = nodes
-        return slot
+    def of_page(cls, root: Node) -> Slot:
+        slots = [cls(root.label, nodes=[root])]
+        for slot in slots:
+            if slot.label != TEXT:
+                groups = _grouped([child for node in slot.nodes for child in node.children])
+                slot.children = [cls(nodes[0].label, nodes=nodes) for nodes in groups]
+                slots += slot.children
+        for slot in reversed(slots):
+            for child in slot.children:
+                slot.chars += child.chars
+                slot.link_chars += child.link_chars
+            if slot.label == TEXT:
+                digests = list(map(digest, slot.nodes))
+                slot.chars = sum(len(node.text) for node in slot.nodes)
+                slot.link_chars = sum(node.link_chars for node in slot.nodes)
+                slot.variants, slot.shared = {sum(digests) & (1 << 64) - 1: 1}, {*digests, _opening(slot.nodes[0])}
+        return slots[0]
 
     @classmethod
-    def of_json(cls, fields: list) -> Slot:
-        *counts, variants, shared, children = fields
-        slot = cls(*counts, list(map(cls.of_json, children)))
-        slot.variants, slot.shared = variants and dict(variants), set(shared)
-        return slot
-
-    def as_json(self) -> list:
-        variants, children = self.variants and sorted(self.variants.items()), [c.as_json() for c in self.children]
-        return [self.label, self.pages, self.chars, self.link_chars, variants, sorted(self.shared), children]
-
-    def is_template(self, own: Slot, node: Node) -> bool:
-        """Whether a text node, which is in the slot ``own`` of its page, is constant across the host."""
-        if self.pages >= _PAGES_FOR_SHARED_BLOCK and digest(node) in self.shared:
-            return True
-        return self.pages_with(own) > 1 and len(self.variants) == 1
-
-    def recurs(self, own: Slot) -> bool:
-        """Whether a page's text here is one of a few that keep coming back, as a notice in several languages does."""
-        return self.pages_with(own) > 1 and self.pages >= _PAGES_PER_VARIANT * len(self.variants)
+    def of_json(cls, rows: list[list]) -> Slot:
+        finished = []
+        for *counts, variants, shared, children in reversed(rows):
+            slot = cls(*counts)
+            slot.variants, slot.shared = variants and dict(variants), set(shared)
+            slot.children = [finished.pop() for _ in range(children)]
+            finished.append(slot)
+        return finished[0]
+
+    def as_json(self) -> list[list]:
+        """A flat list of the slots in page order, each with its number of children."""
+        texts = ((slot, slot.variants and sorted(slot.variants.items()), sorted(slot.shared)) for slot in self.walk())
+        return [[s.label, s.pages, s.chars, s.link_chars, *digests, len(s.children)] for s, *digests in texts]
+
+    def is_constant(self, node: Node) -> bool:
+        """Whether all of several pages have a text node's text here."""
+        return self.pages > 1 and bool(self.shared) and digest(node) in self.shared
+
+    def opens_alike(self, node: Node) -> bool:
+        """Whether all of several pages start here with a text node's first words, as a line with a field does."""
+        return self.pages > 1 and bool(self.shared) and _opening(node) in self.shared
 
     def pages_with(self, own: Slot) -> int:
         """How many pages are known to have the same text here as a page has in its slot ``own``."""
@@ -89,21 +83,21 @@ class Slot:
 
     def absorb(self, other: Slot) -> None:
         """Add the pages of another wrapper, whose slots must not be used afterwards."""
-        if self._merge(other, align(self, other)[1]):
-            rare = {slot for slot in self.walk() if slot.pages * _RARE_ONE_IN < self.pages}
-            if len(rare) > MAX_SLOTS:
-                pages = sorted((slot.pages for slot in rare), reverse=True)[MAX_SLOTS // 2]
-                # Slots that have only just come in are spared, since they have had no chance to recur.
-                self._forget({slot for slot in rare if slot.pages <= pages}.difference(other.walk()))
+        for own, added, pairs in list(align(self, other)):
+            own._count_in(added)
+            children, own_next, added_next = [], 0, 0
+            for own_place, added_place in pairs:
+                children += added.children[added_next:added_place] + own.children[own_next : own_place + 1]
+                own_next, added_next = own_place + 1, added_place + 1
+            own.children = children + own.children[own_next:] + added.children[added_next:]
 
     def walk(self) -> Iterator[Slot]:
         pending = [self]
         while pending:
             yield (slot := pending.pop())
-            pending.extend(slot.children)
+            pending += reversed(slot.children)
 
-    def _merge(self, other: Slot, alignment: Alignment) -> bool:
-        """Returns whether slots were added."""
+    def _count_in(self, other: Slot) -> None:
         self.pages += other.pages
         self.chars += other.chars
         self.link_chars += other.link_chars
@@ -114,51 +108,58 @@ class Slot:
         else:
             self.variants = None
 
-        grew, children, own_next, other_next = len(alignment) < len(other.children), [], 0, 0
-        for own_place, other_place, below in alignment:
-            grew |= self.children[own_place]._merge(other.children[other_place], below)
-            children += other.children[other_next:other_place] + self.children[own_next : own_place + 1]
-            own_next, other_next = own_place + 1, other_place + 1
-        self.children = children + self.children[own_next:] + other.children[other_next:]
-        return grew
 
-    def _forget(self, slots: set[Slot]) -> None:
-        self.children = [child for child in self.children if child not in slots]
-        for child in self.children:
-            child._forget(slots)
+# The places of matched children, and the weight and places for each pair of subtrees.
+Pairs = list[tuple[int, int]]
+_Solved = dict[tuple[Slot, Slot], tuple[int, Pairs]]
 
 
 def digest(node: Node) -> int:
     return xxh3_64_intdigest(node.text.encode(errors="replace"))
 
 
-def align(left: Slot, right: Slot) -> tuple[int, Alignment]:
-    """The largest matching of two trees with equal root labels that keeps ancestry and sibling order.
+def _opening(node: Node) -> int:
+    return xxh3_64_intdigest(" ".join(node.text.split(" ", 2)[:2]).encode(errors="replace"), seed=1)
 
-    Returns its weight and its pairs. A pair weighs 1, and 1 more if both sides have had the same text.
+
+def pair_weight(left: Slot, right: Slot) -> int:
+    """A matched pair weighs 1, and 1 more if both sides have had the same text."""
+    return 1 + bool(left.variants and right.variants and not left.variants.keys().isdisjoint(right.variants))
+
+
+def align(left: Slot, right: Slot) -> Iterator[tuple[Slot, Slot, Pairs]]:
+    """The heaviest matching of two trees that pairs equal labels and keeps ancestry and sibling order.
+
+    Yields the pairs from the roots down, each with the places of its matched children.
     """
-    weight = 1 + bool(left.variants and right.variants and not left.variants.keys().isdisjoint(right.variants))
-    if not left.children or not right.children:
-        return weight, []
-    labels = {child.label for child in left.children} & {child.label for child in right.children}
-    lefts, rights = ([at for at, child in enumerate(side.children) if child.label in labels] for side in (left, right))
-    # Children with distinct labels in the same order can all be matched, which needs no table.
-    in_order = (left.children[i].label == right.children[j].label for i, j in zip(lefts, rights))
-    if len(lefts) == len(rights) == len(labels) and all(in_order):
-        matches = [(i, j, *align(left.children[i], right.children[j])) for i, j in zip(lefts, rights)]
-        return weight + sum(match[2] for match in matches), [(i, j, inner) for i, j, _, inner in matches]
-
-    below, best = {}, [[0] * (len(rights) + 1)]
+    possible, candidates = [(left, right)], []
+    for one, other in possible:
+        places = {}
+        for j, child in enumerate(other.children):
+            places.setdefault(child.label, []).append(j)
+        candidates.append([(i, j) for i, child in enumerate(one.children) for j in places.get(child.label, ())])
+        possible += [(one.children[i], other.children[j]) for i, j in candidates[-1]]
+    solved: _Solved = {}
+    for (one, other), pairs in zip(reversed(possible), reversed(candidates)):
+        weights = {(i, j): solved[one.children[i], other.children[j]][0] for i, j in pairs}
+        # Pairs that ascend on both sides can all be matched, which needs no table.
+        if len(pairs) > 1 and not all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:])):
+            pairs = _heaviest_in_order(weights)
+        solved[one, other] = pair_weight(one, other) + sum(map(weights.get, pairs)), pairs
+    matched = [(left, right)]
+    for one, other in matched:
+        matched += [(one.children[i], other.children[j]) for i, j in solved[one, other][1]]
+        yield one, other, solved[one, other][1]
+
+
+def _heaviest_in_order(weights: dict[tuple[int, int], int]) -> Pairs:
+    lefts, rights = (sorted(set(side)) for side in zip(*weights))
+    best = [[0] * (len(rights) + 1)]
     for one in lefts:
-        above, row, label = best[-1], [0], left.children[one].label
+        above, row = best[-1], [0]
         for j, other in enumerate(rights):
-            score = above[j + 1] if above[j + 1] > row[j] else row[j]
-            if label == right.children[other].label:
-                below[one, other] = align(left.children[one], right.children[other])
-                score = max(score, above[j] + below[one, other][0])
-            row.append(score)
+            row.append(max(above[j + 1], row[j], above[j] + weights.get((one, other), 0)))
         best.append(row)
-
     pairs, i, j = [], len(lefts), len(rights)
     while best[i][j]:
         if best[i][j] == best[i - 1][j]:
@@ -167,8 +168,8 @@ def align(left: Slot, right: Slot) -> tuple[int, Alignment]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.append((lefts[i], rights[j], below[lefts[i], rights[j]][1]))
-    return weight + best[-1][-1], pairs[::-1]
+            pairs.append((lefts[i], rights[j]))
+    return pairs[::-1]
 
 
 def _grouped(siblings: Sequence[Node]) -> list[list[Node]]:

@@ -1,12 +1,16 @@
 """All sites, articles and reader comments here are made up."""
 
-from itertools import product
+import random
+import re
+from html import unescape
+from itertools import combinations, product
 
+import pyarrow.parquet as pq
 import pytest
 
 from sparedock.llm import extract_main_text, html_extraction, induce_wrappers
 from sparedock.llm.main_text import main_text, page_wrapper
-from sparedock.llm.wrappers import MAX_SLOTS, align
+from sparedock.llm.wrappers import align, pair_weight
 from tests.builders import assert_same_rows
 from tests.llm.corpus import assert_extras_kept, documents, prose
 
@@ -69,6 +73,12 @@ def wrapper_of(htmls):
         ("<div>" * 5000 + "deep", "deep"),
         ('<article class="post tag-social comments-open"><p>kept</article><p class="social">no', "kept"),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
+        ("<div>" * 20_000 + "<nav>menu</nav><h1>Head</h1><p>Body<footer>foot</footer><form>form", "Head Body"),
+        ('<article><h2 id="market-share">a</h2><section id="side-effects"><p>b</section><p class=share>no', "a b"),
+        ('<article><pre>a <span class="comment"># b</span></pre><p>c <i class="hljs-comment">d</i>', "a # b c d"),
+        ("<header><h1>Site</h1></header><article><header><h1>a</h1><p>lead</header><p>b</article>", "a lead b"),
+        ("<article><h1>a</h1><p>b</p><div><h3>3 Comments</h3><div><p>First!</div></div></article>", "a b"),
+        ("<article><h1>a</h1><section><h2>Comments</h2><p>start with #</section>", "a Comments start with #"),
         ("no markup", "no markup"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
     ],
@@ -149,15 +159,57 @@ def test_an_article_split_into_intro_and_body_is_kept_whole(body, lead_words):
 
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     left = page_wrapper("<div><p>1</p></div><div><ul><li>2</ul></div><table></table>")
-    weight, pairs = align(left, page_wrapper("<table></table><div><ul><li>3</ul></div>"))
-    assert (weight, [pair[:2] for pair in pairs]) == (5, [(1, 1)])
+    (*_, top), *below = align(left, page_wrapper("<table></table><div><ul><li>3</ul></div>"))
+    assert (top, len(below)) == ([(1, 1)], 4)
 
 
-def test_a_wrapper_stays_bounded_if_no_two_pages_are_alike():
+def test_tree_matching_is_as_heavy_as_the_best_of_all_matchings():
+    def markup(depth):
+        tags = chance.choices(["div", "div", "section"], k=chance.randrange(5) * (depth < 3))
+        return "".join(f"<{tag}>{markup(depth + 1)}</{tag}>" for tag in tags) or chance.choice("xy")
+
+    def heaviest(one, other):
+        if one.label != other.label:
+            return 0
+        choices = (product(combinations(one.children, size), combinations(other.children, size)) for size in range(5))
+        return pair_weight(one, other) + max(sum(map(heaviest, *chosen)) for own in choices for chosen in own)
+
+    chance = random.Random(1)
+    for left, right in ((page_wrapper(markup(1 - n % 2)), page_wrapper(markup(1))) for n in range(100)):
+        assert sum(pair_weight(one, other) for one, other, _ in align(left, right)) == heaviest(left, right)
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 8, 19, 20, 60])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_constant_headings_and_cells_with_few_values_stay_on_hosts_of_any_size(tag, count):
+    layout = f"<{tag}><h1>{{}}</h1><h2>{{}}</h2><table><tr><th>{{}}<tr><td>{{}}</table><p>{{}}</p></{tag}>"
+    blocks = [(f"Dish {n}", "Ingredients", "Vegan", ("yes", "no")[n % 2], prose(n, 30)) for n in range(count)]
+    wrapper = wrapper_of(htmls := [layout.format(*texts) for texts in blocks])
+    assert [main_text(html, wrapper) for html in htmls] == list(map(" ".join, blocks))
+
+
+def test_a_rare_templates_notice_is_found_among_any_number_of_other_slots():
     def boxes(number):
-        return "".join(f'<div class="{prose(f"{number} {n}", 2).replace(" ", "-")}">' for n in range(90))
+        return "".join(f'<div class="{prose(f"{number} {n}", 2).replace(" ", "-")}">' for n in range(90)) + "text"
+
+    (first, text), (last, _) = page("obfuscated", 1), page("obfuscated", 2)
+    assert main_text(first, wrapper_of([first, *map(boxes, range(200)), last])) == text
+
+
+def test_given_pages_without_telling_markup_come_out_right_by_induction_alone(spark, data_root):
+    rows, expected = [], {}
+    for row in pq.read_table(data_root / "sf0.1" / "pages.parquet").to_pylist():
+        article = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
+        expected[row["page_id"]] = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+        neutral = re.sub("<(/?)(?:article|aside|footer|header|main|nav|div)[^>]*>", r"<\1div>", row["html"])
+        rows.append((row["page_id"], row["url"], neutral))
+    pages = documents(spark, rows, SCHEMA)
+
+    def wrong(wrappers):
+        return sum(row.text != expected[row.page_id] for row in extract_main_text(pages, wrappers).collect())
 
-    assert len(list(wrapper_of(f"{boxes(number)}text" for number in range(40)).walk())) <= MAX_SLOTS
+    assert wrong(None) == 0
+    assert wrong(induce_wrappers(pages.limit(0))) > 0
 
 
 @pytest.mark.parametrize("templates", ["aaaaaa", "abcabc", "a" * 25 + "bbb"], ids=["one", "mixed", "late"])
@@ -166,10 +218,10 @@ def test_notices_are_found_on_pages_with_very_many_slots(templates):
     htmls, texts = [], []
     for number, kind in enumerate(templates):
         title, body = prose(f"title {number}", 4), prose(f"body {number}", 30)
-        notices = "".join(f"<div class={kind}{name}>Notice {name}</div>" for name in names[: MAX_SLOTS // 2 + 1])
+        notices = "".join(f"<div class={kind}{name}>Notice {name}</div>" for name in names[: 1001])
         htmls.append(f"<article><h1>{title}</h1><p>{body}</p><div class={kind}>{notices}</div></article>")
         texts.append(f"{title} {body}")
-    assert len(list(page_wrapper(htmls[0]).walk())) > MAX_SLOTS
+    assert len(list(page_wrapper(htmls[0]).walk())) > 2000
     [batch] = html_extraction._merged(("a.test", 0, page_wrapper(html)) for html in htmls)
     wrapper = html_extraction._loaded(batch["wrapper"][0].as_py())
     assert [main_text(html, wrapper) for html in htmls] == texts
