@@ -1,9 +1,7 @@
-"""One shard of an inverted index, and the top-k search within it by block-max WAND."""
+"""A bounded number of texts as inverted lists."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,23 +20,6 @@ MAX_SHARD_DOCS = 1 << 16
 
 _NOT_A_TERM = r"[^\pL\pM\pN]+"
 _WORDS_AT_ONCE = 1 << 20
-_POSTINGS_AT_ONCE = 1 << 19
-_QUERY_TERMS_AT_ONCE = 1 << 15
-
-# Block maxima are kept for the longest lists, which are the ones worth skipping.
-_BLOCK_DOCS = 64
-_LONG_LISTS = 512
-
-# Lists are skipped while their upper bounds add up to less than this share of the threshold. Up to 1
-# is safe, but then nearly every document of the other lists has to be looked up.
-_PIVOT_SHARE = 0.85
-
-# Impacts are multiples of this, so their sums are exact in any order and equal documents tie everywhere.
-_GRID = 2.0**-28
-
-# A posting is one single-precision number: its impact rounded up, with the document's number in the low
-# 16 bits. The exact impact is at least this share of it.
-_TIGHTNESS = 0.98
 
 
 class Postings(NamedTuple):
@@ -116,139 +97,3 @@ def _alike_together(terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     frequencies, commonest = np.bincount(terms).astype(np.int32), np.zeros(len(lengths), np.int32)
     commonest[lengths > 0] = np.maximum.reduceat(frequencies[terms], offsets_of(lengths)[:-1][lengths > 0])
     return np.lexsort((lengths, commonest))
-
-
-class _Query(NamedTuple):
-    """A query's terms, the most frequent first, with their lists' sizes and the leading ones' places as long lists."""
-
-    terms: np.ndarray
-    weights: np.ndarray
-    sizes: np.ndarray
-    places: np.ndarray
-
-
-class ShardSearcher:
-    """Block-max WAND (Ding and Suel, 2011) that moves whole lists and blocks at a time, not single cursors.
-
-    The longest lists lag farthest behind, so they come first. The pivot is the list at which their upper
-    bounds get near the threshold, and only lists from the pivot on are read. A document found there is
-    looked up in the skipped lists only if their maxima in its block could lift it to the threshold, and it
-    is scored in full only if its bound still holds after that.
-    """
-
-    def __init__(self, shard: Postings, idf: np.ndarray, average_length: float, k1: float, b: float):
-        """``idf`` has a corpus-wide value for each of the shard's terms, or 0 where no query has the term."""
-        self._size = -(-len(shard.lengths) // _BLOCK_DOCS) * _BLOCK_DOCS
-        self._rows = [range(*bounds) for bounds in pairwise(offsets_of(shard.copies).tolist())]
-        self._tie_order = pc.rank(shard.ids, null_placement="at_end").to_pylist()
-        asked = np.repeat(idf > 0, shard.sizes)
-        docs, counts = shard.docs[asked], shard.counts[asked]
-        # The lists are numbered anew. One more, an empty one, stands for the terms that the shard lacks.
-        self._list_of = np.append(np.where(idf > 0, np.cumsum(idf > 0, dtype=np.int32) - 1, -1), np.int32(-1))
-        self._sizes = sizes = np.append(shard.sizes[idf > 0], 0)
-        idf = idf[idf > 0]
-        offsets, impacts = offsets_of(sizes), np.empty(len(docs), np.float32)
-        damping = k1 * (1 - b + b * shard.lengths / average_length)
-        for terms in slices(sizes[:-1], _POSTINGS_AT_ONCE):
-            own = slice(offsets[terms.start], offsets[terms.stop])
-            exact = np.repeat(idf[terms], sizes[terms]) * counts[own] * (k1 + 1) / (counts[own] + damping[docs[own]])
-            impacts[own] = np.ceil(exact / _GRID) * _GRID
-        del asked, counts
-
-        rounded_up = (impacts.view(np.uint32) | MAX_SHARD_DOCS - 1) + 1
-        self._lists = as_binaries(rounded_up | docs, offsets).to_numpy(zero_copy_only=False)
-        del rounded_up
-
-        longest = np.argsort(-sizes)[:_LONG_LISTS]
-        self._place = np.full(len(sizes), -1, np.int16)
-        self._place[longest] = np.arange(len(longest))
-        self._long_impacts = np.zeros((self._size, len(longest)), np.float32)
-        for place, term in enumerate(longest):
-            own = slice(offsets[term], offsets[term + 1])
-            self._long_impacts[docs[own], place] = impacts[own]
-        self._block_max = self._long_impacts.reshape(-1, _BLOCK_DOCS, len(longest)).max(axis=1).T.copy()
-        self._list_max = self._block_max.max(axis=1)
-
-        by_doc = np.argsort(docs, kind="stable")
-        self._doc_offsets = np.append(docs[by_doc].searchsorted(np.arange(self._size, dtype=docs.dtype)), len(docs))
-        self._doc_terms = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[by_doc]
-        self._doc_impacts = impacts[by_doc]
-        self._weight_of = np.zeros(len(sizes), np.float32)
-
-    def search(
-        self, bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, k: int
-    ) -> Iterator[list[tuple[int, float]]]:
-        """For each query, the best ``k`` rows that reach its threshold, as their places in ``ids`` and their scores.
-
-        A query's terms lie between two ``bounds``, the most frequent first, with -1 for one that the shard
-        lacks. A threshold of 0 means that none is known yet.
-        """
-        for queries in slices(np.diff(bounds), _QUERY_TERMS_AT_ONCE):
-            own = bounds[queries.start : queries.stop + 1]
-            found = self._list_of.take(terms[own[0] : own[-1]])
-            known = np.flatnonzero(found >= 0)
-            found, counts = found[known].astype(np.intp), weights[own[0] + known].astype(np.float32)
-            ends, sizes = known.searchsorted(own - own[0]), self._sizes[found]
-            places = self._place[found].astype(np.intp)
-            shorts = np.flatnonzero(np.append(places < 0, True))
-            first_short = np.minimum(shorts[shorts.searchsorted(ends[:-1])], ends[1:])
-            cases = (ends[:-1], first_short, ends[1:], thresholds[queries])
-            for start, short, stop, threshold in zip(*(values.tolist() for values in cases)):
-                query = _Query(found[start:stop], counts[start:stop], sizes[start:stop], places[start:short])
-                yield self._best(query, self._candidates(query, threshold, k), threshold, k)
-
-    def _candidates(self, query: _Query, threshold: float, k: int) -> np.ndarray:
-        """The documents whose upper bound reaches the threshold, which rises as soon as ``k`` are sure to beat it."""
-        # Bounds are added up in single precision, and every addition may be off by a rounding.
-        safety = max(1 - (len(query.terms) + 8) * 2.0**-23, 0)
-        certain = _TIGHTNESS * safety * safety
-        bounds, long, unread = np.zeros(self._size, np.float32), len(query.places), len(query.terms)
-        threshold *= safety
-        if not threshold:
-            # The leaders on the short lists give a first threshold.
-            self._read(bounds, query, slice(long, unread))
-            leaders, unread = _leaders(bounds, 2 * k), long
-            if len(leaders) >= k:
-                threshold = certain * np.sort(bounds[leaders] + self._look_up(leaders, query, long))[-k]
-
-        upper = query.weights[:long] * self._list_max.take(query.places)
-        pivot = upper.cumsum().searchsorted(_PIVOT_SHARE * threshold)
-        self._read(bounds, query, slice(pivot, unread))
-        needed = threshold - query.weights[:pivot] @ self._block_max.take(query.places[:pivot], axis=0)
-        docs = (bounds >= np.maximum(needed, _GRID).repeat(_BLOCK_DOCS)).nonzero()[0]
-        bounds = bounds.take(docs) + self._look_up(docs, query, pivot)
-        if np.count_nonzero(bounds >= threshold) > k:
-            threshold = max(threshold, certain * np.partition(bounds, -k)[-k])
-        return docs[bounds >= threshold]
-
-    def _read(self, bounds: np.ndarray, query: _Query, lists: slice) -> None:
-        postings = np.frombuffer(b"".join(self._lists.take(query.terms[lists]).tolist()), np.float32)
-        weighted = query.weights[lists].repeat(query.sizes[lists])
-        weighted *= postings
-        np.add.at(bounds, postings.view(np.uint32).astype(np.uint16), weighted)
-
-    def _look_up(self, docs: np.ndarray, query: _Query, lists: int) -> np.ndarray:
-        """The documents' scores on the query's first so many lists."""
-        cells = (docs * len(self._block_max))[:, None] + query.places[:lists]
-        return self._long_impacts.take(cells) @ query.weights[:lists]
-
-    def _best(self, query: _Query, docs: np.ndarray, threshold: float, k: int) -> list[tuple[int, float]]:
-        if not len(docs):
-            return []
-        self._weight_of[query.terms] = query.weights
-        entries = map(slice, self._doc_offsets[docs].tolist(), self._doc_offsets[docs + 1].tolist())
-        factors = ((self._weight_of.take(self._doc_terms[own]), self._doc_impacts[own]) for own in entries)
-        scores = [float(weights.astype(float) @ impacts.astype(float)) for weights, impacts in factors]
-        self._weight_of[query.terms] = 0
-        reaching = (match for match in zip(docs.tolist(), scores) if match[1] >= threshold)
-        matches = ((row, score) for doc, score in reaching for row in self._rows[doc][:k])
-        return sorted(matches, key=lambda match: (-match[1], self._tie_order[match[0]]))[:k]
-
-
-def _leaders(scores: np.ndarray, count: int) -> np.ndarray:
-    """So many documents with the highest scores above zero."""
-    # Each stripe has a document that reaches the lowest of their maxima, which leaves few to sort.
-    stripes = scores.reshape(-1, _BLOCK_DOCS).T
-    floor = stripes.max(axis=1).min() if count <= len(stripes) else 0
-    docs = (scores >= max(floor, _GRID)).nonzero()[0]
-    return docs[scores.take(docs).argsort()[-count:]]

@@ -29,6 +29,7 @@ from sparedock.llm.substring_dedup import (
 from sparedock.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from sparedock.llm.whitening import fit_whitening, whiten
 from sparedock.runtime.files import glob_escaped
+from sparedock.runtime.scratch import work_folder
 
 SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -107,7 +108,8 @@ FROM scores QUALIFY rank <= 10
 def bm25_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all documents, itself included, for the whole text of every twentieth one."""
     docs = read_table(spark, folder, "documents")
-    return top_matches(build_index(docs), docs.where("doc_id % 20 = 0"), k=10)
+    with work_folder(spark) as work:
+        return top_matches(build_index(docs, work), docs.where("doc_id % 20 = 0"), k=10)
 
 
 URL_FILTER_SQL = rf"""

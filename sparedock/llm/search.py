@@ -1,8 +1,11 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
 Documents are indexed where they are read, in shards of bounded size, so a frequent term never gathers in
-one place. Every shard is searched with the statistics of the whole corpus. Its scores are therefore final,
-and the best of the shards' best are the exact result.
+one place. Queries are cut into blocks in the same way. Both are files in the shared folder, and a task fetches
+the shard and the block that it is to bring together, so neither is shuffled, broadcast or collected.
+
+Every shard is searched with the statistics of the whole corpus. Its scores are therefore final, and the best of
+the shards' best are the exact result.
 """
 
 from __future__ import annotations
@@ -12,61 +15,82 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparedock.llm.arrays import byte_lengths, offsets_of, ranges, slices
+from sparedock.llm.arrays import byte_lengths, slices
 from sparedock.llm.frames import column, spread, text_of
-from sparedock.llm.postings import MAX_SHARD_DOCS, SHARD_SCHEMA, Postings, ShardSearcher
+from sparedock.llm.postings import MAX_SHARD_DOCS, SHARD_SCHEMA, Postings
+from sparedock.llm.shard_search import Bm25, IndexShard, QueryBlock, ShardSearcher, from_bytes, to_bytes
 from sparedock.operators.joins import skew_safe_join
+from sparedock.runtime.file_access import read_bytes, write_file
 from sparedock.runtime.scratch import materialize, materialize_measured, releasing_shuffles, scratch_path, work_folder
 from sparedock.runtime.sizing import core_count
 
-# The text in one shard of the index, and in one broadcast block of queries. A longer text goes alone.
-SHARD_BYTES = 40 << 20
-QUERY_BLOCK_BYTES = 64 << 20
+# The text in one shard of the index, and in one block of queries. A longer text goes alone.
+SHARD_BYTES = 20 << 20
+QUERY_BLOCK_BYTES = 6 << 20
 
-# A search without thresholds costs more than twice as much. So the first wave has few shards, and up to
-# about this many tasks share the queries for each. A later wave is so many times all earlier ones together.
-_FIRST_WAVE_LANES = 8
+# A search without thresholds costs more than twice as much. So the first wave has just enough shards to occupy
+# the cores, and a later one so many times all earlier ones together.
 _WAVE_GROWTH = 7
+_MOST_TASKS_PER_CORE = 64
 
-_MATCHES = "query int, id long, score double"
+_MATCHES = "block long, query int, id long, score double"
 _RESULTS = "query_id long, rank int, doc_id long, score double"
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """``shards`` has one row of postings per shard, from ``parts`` tasks; ``frequencies`` has one row per term."""
+    """``shards`` lists the files of the index, which came from ``parts`` tasks; ``frequencies`` has a row per term."""
 
     shards: DataFrame
     frequencies: DataFrame
     parts: int
     documents: int
-    average_length: float
+    scoring: Bm25
 
 
 def build_index(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    folder: str | None = None,
+    *,
+    k1: float = 1.2,
+    b: float = 0.75,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_bytes: int = SHARD_BYTES,
 ) -> SearchIndex:
-    """Index every row's whole text. Terms are its runs of letters, marks and digits, in lower case.
+    """Index every row's whole text in a new ``folder``. Terms are runs of letters, marks and digits, in lower case.
 
-    A null or empty text is a document without terms. Repeated rows are separate documents, and a null
-    id is indexed like any other. Other columns are ignored.
+    The index stores each posting's score bound and the block maxima, for these values of ``k1`` and ``b``. A null
+    or empty text is a document without terms. Repeated rows are separate documents, and a null id is indexed like
+    any other. Other columns are ignored. An empty table gives an index in which nothing is found.
     """
-    shards, seen = materialize_measured(
-        _sharded(spread(_texts(docs, id_col, text_col)), shard_bytes),
-        "max(part) + 1 AS parts",
-        "sum(size(ids)) AS documents",
-        "sum(aggregate(arrays_zip(lengths, copies), 0L, (total, doc) -> total + doc.lengths * doc.copies)) AS terms",
-    )
-    listed = shards.selectExpr("inline(arrays_zip(terms, holders)) AS (term, documents)")
-    with releasing_shuffles(docs.sparkSession):
-        frequencies = materialize(listed.groupBy("term").agg(F.sum("documents").alias("documents")))
-    average_length = (seen["terms"] or 1) / (seen["documents"] or 1)
-    return SearchIndex(shards.drop("holders"), frequencies, seen["parts"] or 0, seen["documents"] or 0, average_length)
+    if k1 < 0 or not 0 <= b <= 1:
+        raise ValueError("k1 must not be negative, and b must be from 0 to 1.")
+    spark = docs.sparkSession
+    folder = folder or scratch_path(spark, "index")
+    with work_folder(spark) as work, releasing_shuffles(spark):
+        inverted, seen = materialize_measured(
+            _sharded(spread(_texts(docs, id_col, text_col)), shard_bytes),
+            "max(part) + 1 AS parts",
+            "sum(size(ids)) AS documents",
+            "sum(aggregate(arrays_zip(lengths, copies), 0L, (sum, doc) -> sum + doc.lengths * doc.copies)) AS terms",
+            path=f"{work}/inverted",
+        )
+        scoring = Bm25(k1, b, (seen["terms"] or 1) / (seen["documents"] or 1))
+        listed = inverted.selectExpr("inline(arrays_zip(terms, holders)) AS (term, documents)")
+        frequencies = materialize(listed.groupBy("term").agg(F.sum("documents").alias("documents")), f"{folder}/terms")
+
+        def with_bounds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                content = to_bytes(IndexShard.of(Postings.of_row(row, 0), scoring))
+                yield row.select(["part", "shard"]).append_column("content", content)
+
+        packed = inverted.drop("holders").mapInArrow(with_bounds, "part long, shard long, content binary")
+        return SearchIndex(_as_files(packed, folder), frequencies, seen["parts"] or 0, seen["documents"] or 0, scoring)
 
 
 def top_matches(
@@ -74,8 +98,6 @@ def top_matches(
     queries: DataFrame,
     *,
     k: int = 10,
-    k1: float = 1.2,
-    b: float = 0.75,
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = QUERY_BLOCK_BYTES,
@@ -85,34 +107,24 @@ def top_matches(
     A term counts as often as the query has it, with the inverse document frequency
     ln(1 + (N - n + 0.5) / (n + 0.5)); its contribution is rounded to single precision. Ties go to the
     smaller id, null last. Only documents that share a term with the query match, so a null or empty
-    query has no rows. Every query row is answered, also if it is repeated or has a null id.
+    query has no rows, nor has an empty table. Every query row is answered, also if it is repeated or has a null id.
 
-    The index is read once for each block of queries, so the work is the product of their sizes.
+    Every block of queries meets every shard, so the work is the product of their sizes.
     """
-    if k < 1 or k1 < 0 or not 0 <= b <= 1:
-        raise ValueError("k must be positive, k1 must not be negative, and b must be from 0 to 1.")
+    if k < 1:
+        raise ValueError("k must be positive.")
     spark = queries.sparkSession
-    results = scratch_path(spark, "matches")
     with work_folder(spark) as folder, releasing_shuffles(spark):
         texts, seen = materialize_measured(
             _texts(queries, id_col, text_col), "sum(octet_length(text)) AS bytes", path=f"{folder}/queries"
         )
         if not seen.get("bytes") or not index.documents:
             return spark.createDataFrame([], _RESULTS)
-        dealt = texts.repartition(int(1.1 * seen["bytes"] / block_bytes) + 1)
-        blocks = materialize(_sharded(dealt, block_bytes), f"{folder}/blocks", partition_by="shard")
-        idf = materialize(_inverse_frequencies(index, blocks), f"{folder}/idf", partition_by="shard")
-        for (number,) in blocks.select("shard").toLocalIterator():
-            own = F.col("shard") == number
-            block = Postings.of_row(blocks.where(own).toArrow(), 0)
-            askers, *arrays = _by_query(block, idf.where(own).toArrow())
-            shared = spark.sparkContext.broadcast(arrays)
-            best = _search_in_waves(index, shared, len(block.copies), k, k1, b, f"{folder}/best-{number}")
-            names = spark.createDataFrame(askers)
-            named = best.join(F.broadcast(names), "query").selectExpr("query_id", "rank", "id AS doc_id", "score")
-            named.write.parquet(results, mode="append")
-            shared.destroy()
-    return spark.read.schema(_RESULTS).parquet(results)
+        count = int(1.1 * seen["bytes"] / block_bytes) + 1
+        blocks = _query_blocks(index, _sharded(texts.repartition(count), block_bytes), folder)
+        best = _search_in_waves(index, blocks.drop("askers"), count, k, folder)
+        named = best.join(blocks.selectExpr("block", "inline(askers)").hint("merge"), ["block", "query"])
+        return materialize(named.selectExpr("query_id", "rank", "id AS doc_id", "score"))
 
 
 def _texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -142,77 +154,73 @@ def _filled(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Record
         yield last
 
 
-def _inverse_frequencies(index: SearchIndex, blocks: DataFrame) -> DataFrame:
-    asked = blocks.selectExpr("shard", "posexplode(terms) AS (place, term)")
-    idf = f"ln(1 + ({index.documents}D - documents + 0.5D) / (documents + 0.5D)) AS idf"
-    return skew_safe_join(asked, index.frequencies, ["term"]).selectExpr("place", idf, "shard")
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield batch[row : row + 1]
+            pa.default_memory_pool().release_unused()
 
 
-def _by_query(block: Postings, known: pa.Table) -> tuple:
-    """A block's query ids, its terms, their inverse frequencies, and the queries as a ``ShardSearcher`` takes them.
+def _as_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Write each ``shard``'s ``content`` to a file, and put its ``path`` and ``size`` in that place."""
+    placed = rows.withColumn("path", F.concat(F.lit(f"{folder}/files/"), "shard"))
+    written = placed.withColumn("size", write_file(rows.sparkSession, "path", "content"))
+    return materialize(written.drop("content"), f"{folder}/listing")
 
-    Rows with the same text are one ``query``. Alike queries are neighbours, and read many of the same lists.
-    """
-    idf = np.zeros(len(block.terms))
-    idf[known["place"].to_numpy()] = known["idf"].to_numpy()
-    frequent_first = np.argsort(np.where(idf > 0, idf, np.inf), kind="stable").astype(np.int32)
-    sizes = block.sizes[frequent_first]
-    entries = ranges(offsets_of(block.sizes)[frequent_first], sizes)
-    numbers, queries = block.docs[entries], len(block.copies)
-    order, bounds = np.argsort(numbers, kind="stable"), offsets_of(np.bincount(numbers, minlength=queries))
-    terms, counts = np.repeat(frequent_first, sizes)[order], block.counts[entries[order]]
-    askers = pa.table({"query": np.repeat(np.arange(queries), block.copies), "query_id": block.ids})
-    return askers, block.terms, idf, bounds, terms, counts
-
-
-def _search_in_waves(
-    index: SearchIndex, block: Broadcast, queries: int, k: int, k1: float, b: float, folder: str
-) -> DataFrame:
-    """The ranked matches of one block. Later shards start from the thresholds that the earlier ones have set."""
-    context, cores = index.shards.sparkSession.sparkContext, core_count(index.shards)
-    ranking = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
-    best, thresholds, done = None, np.zeros(queries), 0
+
+def _query_blocks(index: SearchIndex, inverted: DataFrame, folder: str) -> DataFrame:
+    """The file of each ``block``, with its terms' inverse frequencies, and the ids of the rows that ask each query."""
+    inverted = materialize(inverted.drop("holders"), f"{folder}/inverted")
+    asked = inverted.selectExpr("shard", "posexplode(terms) AS (place, term)")
+    idf = f"ln(1 + ({index.documents}D - documents + 0.5D) / (documents + 0.5D)) AS idf"
+    known = skew_safe_join(asked, index.frequencies, ["term"]).groupBy("shard")
+    weighted = inverted.join(known.agg(F.expr(f"collect_list((place, {idf})) AS known")).hint("merge"), "shard")
+
+    def by_query(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block, (places, values) = Postings.of_row(row, 0), row["known"][0].values.flatten()
+            weights, numbers = np.zeros(len(block.terms)), np.arange(len(block.copies), dtype=np.int32)
+            weights[places.to_numpy()] = values.to_numpy()
+            askers = pa.StructArray.from_arrays([numbers.repeat(block.copies), block.ids], ["query", "query_id"])
+            listed, content = pa.ListArray.from_arrays([0, len(askers)], askers), QueryBlock.of(block, weights)
+            yield pa.record_batch({"shard": row["shard"], "askers": listed, "content": to_bytes(content)})
+
+    packed = weighted.mapInArrow(by_query, "shard long, askers array<struct<query int, query_id long>>, content binary")
+    return _as_files(packed, folder).withColumnRenamed("shard", "block")
+
+
+def _search_in_waves(index: SearchIndex, blocks: DataFrame, count: int, k: int, folder: str) -> DataFrame:
+    """The ranked matches of all blocks. Later shards start from the thresholds that the earlier ones have set."""
+    cores, best, done = core_count(blocks), None, 0
+    ranking = Window.partitionBy("block", "query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
+    asking = blocks.selectExpr("*", "CAST(NULL AS array<struct<query int, score double>>) AS floors")
     while done < index.parts:
-        end = done + (max(cores, _WAVE_GROWTH * done) if done else cores // _FIRST_WAVE_LANES or 1)
-        wave = _in_lanes(index.shards.where(F.col("part").between(done, end - 1)), end, 1 if done else cores // end)
-        floors = context.broadcast(thresholds)
-        found = _searched(wave, block, floors, index, k, k1, b)
+        end = min(index.parts, done + (_WAVE_GROWTH * done or max(cores // count, 1)))
+        pairs = asking.selectExpr("*", f"explode(sequence({done}L, {end - 1}L)) AS part").join(
+            index.shards.selectExpr("part", "path AS shard_path", "size AS shard_size"), "part"
+        )
+        tasks = min(count * (end - done), _MOST_TASKS_PER_CORE * cores)
+        found = _searched(pairs.repartition(tasks), index.scoring, k)
         merged = found if best is None else found.unionByName(best.drop("rank"))
         ranked = merged.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
-        best, done = materialize(ranked, f"{folder}/{done}"), end
-        floors.destroy()
-        if done < index.parts:
-            last = best.where(F.col("rank") == k).toArrow()
-            thresholds[last["query"].to_numpy()] = last["score"].to_numpy()
+        best, done = materialize(ranked, f"{folder}/best-{done}"), end
+        floors = best.where(F.col("rank") == k).groupBy("block").agg(F.expr("collect_list((query, score)) AS floors"))
+        asking = blocks.join(floors.hint("merge"), "block", "left")
     return best
 
 
-def _in_lanes(shards: DataFrame, parts: int, lanes: int) -> DataFrame:
-    """Each shard once for every ``lane``, which is one of ``lanes`` equal shares of the queries."""
-    copies = shards.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane", f"{lanes} AS lanes")
-    return copies if lanes == 1 else copies.repartitionById(parts * lanes, F.expr("int(part * lanes + lane)"))
-
-
-def _searched(
-    shards: DataFrame, block: Broadcast, floors: Broadcast, index: SearchIndex, k: int, k1: float, b: float
-) -> DataFrame:
-    average_length = index.average_length
-
-    def search(shard: Postings, lane: int, lanes: int) -> pa.RecordBatch:
-        vocabulary, idf, bounds, terms, counts = block.value
-        local = pc.index_in(vocabulary, shard.terms).fill_null(-1).to_numpy()
-        local_idf = np.zeros(len(shard.terms))
-        local_idf[local[local >= 0]] = idf[local >= 0]
-        searcher = ShardSearcher(shard, local_idf, average_length, k1, b)
-        first, stop = (len(floors.value) * share // lanes for share in (lane, lane + 1))
-        found = searcher.search(bounds[first : stop + 1], local[terms], counts, floors.value[first:stop], k)
-        matches = np.fromiter(((n, *match) for n, own in enumerate(found, first) for match in own), "i4, i4, f8")
-        queries, docs, scores = (matches[name] for name in matches.dtype.names)
-        return pa.record_batch({"query": queries, "id": shard.ids.take(docs), "score": scores})
-
-    def search_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield search(Postings.of_row(batch, row), batch["lane"][row].as_py(), batch["lanes"][row].as_py())
-
-    return shards.mapInArrow(search_each, _MATCHES)
+def _searched(pairs: DataFrame, scoring: Bm25, k: int) -> DataFrame:
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            shard, block = from_bytes(IndexShard, row["shard"][0]), from_bytes(QueryBlock, row["queries"][0])
+            thresholds, (reached, floors) = np.zeros(len(block.bounds) - 1), row["floors"].flatten().flatten()
+            thresholds[reached.to_numpy()] = floors.to_numpy()
+            found = ShardSearcher(shard, block, scoring).search(thresholds, k)
+            matches = np.fromiter(((n, *match) for n, own in enumerate(found) for match in own), "i4, i4, f8")
+            queries, docs, scores = (matches[name] for name in matches.dtype.names)
+            number = pa.repeat(row["block"][0], len(matches))
+            yield pa.record_batch({"block": number, "query": queries, "id": shard.ids.take(docs), "score": scores})
+
+    shard = read_bytes(pairs.sparkSession, "shard_path", "shard_size", "0", "shard_size").alias("shard")
+    queries = read_bytes(pairs.sparkSession, "path", "size", "0", "size").alias("queries")
+    return pairs.select("block", "floors", shard, queries).mapInArrow(search, _MATCHES)

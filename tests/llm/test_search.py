@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparedock.llm import build_index, postings, search, top_matches
-from sparedock.llm.postings import Postings, ShardSearcher
+from sparedock.llm import build_index, search, shard_search, top_matches
+from sparedock.llm.postings import Postings
+from sparedock.llm.shard_search import Bm25, IndexShard, QueryBlock, ShardSearcher
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, odd_rows
 
@@ -22,13 +23,24 @@ def assert_same_matches(found, expected):
     assert [match[3] for match in found] == pytest.approx([match[3] for match in expected], rel=1e-6)
 
 
+def searcher_of(lists, queries, idf, average_length):
+    """A searcher for one shard alone, with a function from its lists' sizes to inverse frequencies."""
+    asked = Postings.of_texts(pa.array(range(len(queries))), pa.array(queries))
+    sizes, scoring = dict(zip(lists.terms.to_pylist(), lists.sizes)), Bm25(1.2, 0.75, average_length)
+    block = QueryBlock.of(asked, idf(np.array([sizes[term] for term in asked.terms.to_pylist()])))
+    return ShardSearcher(IndexShard.of(lists, scoring), block, scoring)
+
+
 def test_many_shards_blocks_and_waves_give_the_brute_force_result(spark, as_large, monkeypatch):
     monkeypatch.setattr(search, "core_count", lambda frame: 1)
     texts = zipf_texts(900)
     rows = [(n * 7919 % 900, texts[0] if n % 3 == 0 else text) for n, text in enumerate(texts)]
     queries = [*rows[::10], (-1, "unknown words"), (-2, "W0"), (-3, "w2999, w1 w1 w1")]
-    index = build_index(documents(spark, rows), shard_bytes=30_000)
-    found = top_matches(index, documents(spark, queries), k=5, k1=0.9, b=0.4, block_bytes=12_000)
+    index = build_index(documents(spark, rows), k1=0.9, b=0.4, shard_bytes=30_000)
+    with monkeypatch.context() as patched:
+        for way_to_the_driver in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patched.setattr(type(index.shards), way_to_the_driver, None)
+        found = top_matches(index, documents(spark, queries), k=5, block_bytes=3000)
     assert index.shards.count() > index.parts > 1
     assert_same_matches(found.collect(), list(brute_force.top_matches(rows, queries, 5, k1=0.9, b=0.4)))
 
@@ -45,8 +57,7 @@ def test_a_group_of_copies_is_indexed_and_scored_once_and_its_smallest_ids_win()
     assert sorted(shard.copies) == [1, 3000] and len(shard.docs) == 4
     terms = shard.terms.to_pylist()
     assert dict(zip(terms, shard.as_row()["holders"][0].as_py())) == {"hot": 3000, "text": 3001, "cold": 1}
-    searcher = ShardSearcher(shard, np.ones(3), 2, 1.2, 0.75)
-    (matches,) = searcher.search(np.array([0, 1]), np.array([terms.index("hot")]), np.ones(1), np.zeros(1), 3)
+    (matches,) = searcher_of(shard, ["hot"], np.ones_like, 2).search(np.zeros(1), 3)
     assert [shard.ids[row].as_py() for row, _ in matches] == [2, 3, 4]
 
 
@@ -62,12 +73,11 @@ def test_texts_without_terms_match_nothing(spark):
 
 
 def test_pruning_skips_most_postings_and_changes_nothing(monkeypatch):
-    shard = Postings.of_texts(pa.array(range(2000)), pa.array(zipf_texts(2000)))
-    searcher = ShardSearcher(shard, np.log(1 + (2000.5 - shard.sizes) / (shard.sizes + 0.5)), 60, 1.2, 0.75)
-    term_of = np.repeat(np.arange(len(shard.terms)), shard.sizes)
-    asked = np.repeat(np.arange(len(shard.copies)), shard.copies)[shard.ids.to_numpy() < 50]
-    queries = [sorted(term_of[shard.docs == doc], key=lambda term: -shard.sizes[term]) for doc in asked]
-    bounds, terms, read = np.cumsum([0, *map(len, queries)]), np.concatenate(queries), searcher._read
+    shard = Postings.of_texts(pa.array(range(2000)), pa.array(texts := zipf_texts(2000)))
+    queries = [" ".join(sorted(set(text.split()))) for text in texts[:50]]
+    searcher = searcher_of(shard, queries, lambda sizes: np.log(1 + (2000.5 - sizes) / (sizes + 0.5)), 60)
+    size_of, read = dict(zip(shard.terms.to_pylist(), shard.sizes)), searcher._read
+    every = sum(size_of[term] for query in queries for term in query.split())
 
     def results_and_postings():
         sizes = []
@@ -77,9 +87,9 @@ def test_pruning_skips_most_postings_and_changes_nothing(monkeypatch):
             read(scores, query, lists)
 
         monkeypatch.setattr(searcher, "_read", counting)
-        return list(searcher.search(bounds, terms, np.ones(len(terms)), np.zeros(50), 3)), sum(sizes)
+        return list(searcher.search(np.zeros(50), 3)), sum(sizes)
 
     pruned, few = results_and_postings()
-    monkeypatch.setattr(postings, "_PIVOT_SHARE", 0)
-    assert (pruned, shard.sizes[terms].sum()) == results_and_postings()
-    assert few < shard.sizes[terms].sum() / 2
+    monkeypatch.setattr(shard_search, "_PIVOT_SHARE", 0)
+    assert (pruned, every) == results_and_postings()
+    assert few < every / 2
