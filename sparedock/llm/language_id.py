@@ -3,7 +3,8 @@
 Document frequencies come from all labelled documents. The weights are fitted on a bounded sample by
 follow-the-regularised-leader with elastic-net penalties (McMahan and others, 2013): shards of the sample
 learn side by side, and their states are averaged after every epoch. A part of the sample is held back to
-choose the temperature that calibrates the scores.
+choose the temperature that calibrates the scores. A language has weights only for the features that its own
+sample has, so the model grows with what is used and not with the product of features and languages.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparedock.llm.arrays import offsets_of, ranges
 from sparedock.llm.frames import column, long_array, spread, text_of, unused_name, with_fields
 from sparedock.llm.ngram_features import NgramCounter
 from sparedock.runtime.scratch import materialize_measured, work_folder
@@ -24,8 +26,8 @@ from sparedock.runtime.sizing import collect_bounded
 
 UNDETERMINED = "und"
 
-# Features times languages. This bounds the model, which is broadcast.
-MAX_WEIGHTS = 1 << 24
+# More labels than ISO 639-3 has codes are no languages. With the number of features, this bounds the model.
+MAX_LANGUAGES = 8000
 
 _ROWS_PER_LANE = 25
 _ROWS_PER_SHARD = 1000
@@ -37,6 +39,27 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 # Every document is also learned as an excerpt of this many bytes, since short texts are the hard ones.
 _EXCERPT_BYTES = (8, 80)
 
+# A text's features and their values.
+Example = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True, eq=False)
+class Support:
+    """The *cells*, or pairs of feature and language, that have a weight. A feature's lie between two ``offsets``."""
+
+    offsets: np.ndarray
+    labels: np.ndarray
+    languages: int
+
+    def of_example(self, features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells of an example's features, each with its language and its feature's value."""
+        starts = self.offsets.take(features)
+        cells = ranges(starts, sizes := self.offsets[1:].take(features) - starts)
+        return cells, self.labels.take(cells), values.repeat(sizes)
+
+    def only(self, kept: np.ndarray) -> Support:
+        return Support(offsets_of(kept)[self.offsets], self.labels[kept], self.languages)
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -52,23 +75,25 @@ class Ftrl:
         """The weights that a state stands for. Those with too little evidence are exactly zero."""
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.smoothing + np.sqrt(n)) / self.rate + self.l2)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(self, z: np.ndarray, n: np.ndarray, support: Support, example: Example, label: int) -> None:
         """Update the state with one example."""
-        own_z, own_n = z.take(features, axis=0), n.take(features, axis=0)
+        cells, labels, values = support.of_example(*example)
+        own_z, own_n = z.take(cells), n.take(cells)
         weights = self.weights(own_z, own_n)
-        errors = np.exp(_log_softmax(values @ weights))
+        errors = np.exp(_log_softmax(np.bincount(labels, values * weights, support.languages)), dtype=np.float32)
         errors[label] -= 1
-        gradient = np.outer(values, errors)
-        n[features] = grown = own_n + gradient * gradient
-        z[features] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.rate * weights
+        gradient = values * errors.take(labels)
+        n[cells] = grown = own_n + gradient * gradient
+        z[cells] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.rate * weights
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """``weights`` has a row for each feature and a column for each of the ``languages``."""
+    """``weights`` has a value for each cell of the ``support``. All others are zero."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
+    support: Support
     weights: np.ndarray
     temperature: float = 1.0
 
@@ -76,6 +101,10 @@ class LanguageModel:
     def feature_bits(self) -> int:
         return len(self.idf).bit_length() - 1
 
+    def logits(self, example: Example) -> np.ndarray:
+        cells, labels, values = self.support.of_example(*example)
+        return np.bincount(labels, values * self.weights.take(cells), len(self.languages)) / self.temperature
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -90,24 +119,25 @@ def fit_language_model(
 
     The weights are fitted on at most ``rows_per_language`` distinct texts of each language, chosen by
     their hashes, so neither a dominant language nor repeated rows crowd out the rest. Without any such
-    row the model knows no language.
+    row, as in an empty table, the model knows no language. More than ``MAX_LANGUAGES`` labels raise ValueError.
     """
     labelled = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("text", F.col("text").cast("binary"))
     per_language = labelled.groupBy("lang").agg(F.approx_count_distinct("text"), F.count("*"))
-    sizes = sorted(collect_bounded(per_language, MAX_WEIGHTS >> feature_bits, "languages for so many features"))
+    sizes = sorted(collect_bounded(per_language, MAX_LANGUAGES, "languages"))
 
     frequencies = _document_frequencies(labelled, feature_bits)
     idf = 1 + np.log((1 + sum(rows for _, _, rows in sizes)) / (1 + frequencies), dtype=np.float32)
-    model = LanguageModel(tuple(lang for lang, _, _ in sizes), idf, np.zeros((len(idf), len(sizes)), np.float32))
+    nothing = Support(np.zeros(len(idf) + 1, np.int64), np.empty(0, np.int16), len(sizes))
+    model = LanguageModel(tuple(lang for lang, _, _ in sizes), idf, nothing, np.empty(0, np.float32))
     if len(sizes) < 2:
         return model
     with work_folder(docs.sparkSession) as folder:
         drawn = _sample(labelled, {lang: distinct for lang, distinct, _ in sizes}, rows_per_language)
         sample, seen = materialize_measured(drawn, "count_if(NOT calibrates) AS rows", path=f"{folder}/sample")
         shards = -(-seen["rows"] // _ROWS_PER_SHARD)
-        model = replace(model, weights=_train(sample.where("NOT calibrates"), shards, model, optimizer))
+        model = _train(sample.where("NOT calibrates"), shards, model, optimizer)
         return replace(model, temperature=_calibrate(sample.where("calibrates"), model))
 
 
@@ -122,21 +152,21 @@ def identify_language(
     """Add each whole text's most probable language and its calibrated probability.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. Ties go to the first language by name. Every row stays, and nothing is shuffled.
+    language. Ties go to the first language by name. Every row stays, so an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.weights / np.float32(model.temperature)))
-    languages, bits = model.languages, model.feature_bits
+    shared, languages = docs.sparkSession.sparkContext.broadcast(_as_plain(model)), model.languages
     result = pa.struct({"lang": pa.string(), "score": pa.float64()})
 
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter, (idf, weights) = NgramCounter(bits), shared.value
+        own = _of_plain(shared.value)
+        counter = NgramCounter(own.feature_bits)
 
         def best(text: bytes) -> tuple[str, float]:
-            features, values = counter.vector(text, idf)
-            if not len(features) or not languages:
+            example = counter.vector(text, own.idf)
+            if not len(example[0]) or not languages:
                 return UNDETERMINED, 0.0
-            scores = _log_softmax((values @ weights.take(features, axis=0)).astype(np.float64))
+            scores = _log_softmax(own.logits(example))
             return languages[scores.argmax()], float(np.exp(scores.max()))
 
         for texts in batches:
@@ -169,6 +199,16 @@ def keep_identified(
     return judged.where(wanted & (F.col(score) >= min_score)).drop(lang, score)
 
 
+def _as_plain(model: LanguageModel) -> tuple:
+    """A broadcast value must not need this package's classes, which executors may lack."""
+    return model.languages, model.idf, model.support.offsets, model.support.labels, model.weights, model.temperature
+
+
+def _of_plain(fields: tuple) -> LanguageModel:
+    languages, idf, offsets, labels, *rest = fields
+    return LanguageModel(languages, idf, Support(offsets, labels, len(languages)), *rest)
+
+
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=-1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
@@ -209,32 +249,52 @@ def _sample(labelled: DataFrame, distinct_texts: Mapping[str, int], limit: int)
     return within_limit.withColumn("calibrates", F.col("place") % _CALIBRATION_EVERY == 0)
 
 
-def _train(sample: DataFrame, shards: int, untrained: LanguageModel, optimizer: Ftrl) -> np.ndarray:
-    state, bits = np.zeros((2, *untrained.weights.shape), np.float32), untrained.feature_bits
+def _support(sample: DataFrame, bits: int, languages: int) -> Support:
+    """The pairs of feature and language that occur in the sample."""
+
+    def seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = NgramCounter(bits)
+        for batch in batches:
+            for label in np.unique(labels := batch["label"].to_numpy()):
+                found = np.zeros(1 << bits, bool)
+                for text in batch["text"].filter(labels == label):
+                    found[counter.counts(text.as_py())[0]] = True
+                yield pa.record_batch({"cell": np.flatnonzero(found) * languages + label})
+
+    cells = np.sort(sample.mapInArrow(seen, "cell long").distinct().toArrow()["cell"].to_numpy())
+    offsets = offsets_of(np.bincount(cells // languages, minlength=1 << bits))
+    return Support(offsets, (cells % languages).astype(np.int16), languages)
+
+
+def _train(sample: DataFrame, shards: int, untrained: LanguageModel, optimizer: Ftrl) -> LanguageModel:
     sharded = sample.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards))).repartitionById(shards, "shard")
+    support = _support(spread(sample), untrained.feature_bits, len(untrained.languages))
+    state, plain = np.zeros((2, len(support.labels)), np.float32), _as_plain(replace(untrained, support=support))
     for epoch in range(optimizer.epochs):
-        shared = sample.sparkSession.sparkContext.broadcast((untrained.idf, state, epoch))
-        learn = _shard_learner(shared, bits, optimizer)
+        shared = sample.sparkSession.sparkContext.broadcast((plain, state, epoch))
+        learn = _shard_learner(shared, optimizer)
         steps = sharded.groupBy("shard").applyInArrow(learn, "cell long, z float, n float")
         sums = steps.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
         shared.destroy()
         for values, name in zip(state, "zn"):
-            values.reshape(-1)[sums["cell"].to_numpy()] += sums[name].to_numpy() / shards
-    return optimizer.weights(*state)
+            values[sums["cell"].to_numpy()] += sums[name].to_numpy() / shards
+    weights = optimizer.weights(*state)
+    return replace(untrained, support=support.only(weights != 0), weights=weights[weights != 0])
 
 
-def _shard_learner(shared: Broadcast, bits: int, optimizer: Ftrl) -> Callable[[pa.Table], pa.Table]:
+def _shard_learner(shared: Broadcast, optimizer: Ftrl) -> Callable[[pa.Table], pa.Table]:
     def learn(rows: pa.Table) -> pa.Table:
         """How one pass over a shard changes the state, for the weights that it touches."""
-        (idf, state, epoch), rows = shared.value, rows.sort_by([("draw", "ascending"), ("label", "ascending")])
-        counter, (z, n) = NgramCounter(bits), state.copy()
+        (plain, state, epoch), rows = shared.value, rows.sort_by([("draw", "ascending"), ("label", "ascending")])
+        model = _of_plain(plain)
+        counter, (z, n) = NgramCounter(model.feature_bits), state.copy()
         random = np.random.default_rng([epoch, rows["shard"][0].as_py()])
         for row in random.permutation(len(rows)):
             text, label = rows["text"][row].as_py(), rows["label"][row].as_py()
             start = text.rfind(b" ", 0, random.integers(len(text))) + 1
             for example in (text, text[start : start + random.integers(*_EXCERPT_BYTES)]):
-                optimizer.learn(z, n, *counter.vector(example, idf), label)
-        z_steps, n_steps = (z - state[0]).ravel(), (n - state[1]).ravel()
+                optimizer.learn(z, n, model.support, counter.vector(example, model.idf), label)
+        z_steps, n_steps = z - state[0], n - state[1]
         cells = np.flatnonzero((z_steps != 0) | (n_steps != 0))
         return pa.table({"cell": cells, "z": z_steps[cells], "n": n_steps[cells]})
 
@@ -246,15 +306,14 @@ def _calibrate(held_back: DataFrame, model: LanguageModel) -> float:
 
     The targets are smoothed as Platt does, or a sample without errors would drive it to zero.
     """
-    shared, bits = held_back.sparkSession.sparkContext.broadcast((model.idf, model.weights)), model.feature_bits
+    shared, bits = held_back.sparkSession.sparkContext.broadcast(_as_plain(model)), model.feature_bits
 
     def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, (idf, weights) = NgramCounter(bits), shared.value
+        counter, own = NgramCounter(bits), _of_plain(shared.value)
         for batch in batches:
             right, average = np.zeros((2, len(_TEMPERATURES)))
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                features, values = counter.vector(text.as_py(), idf)
-                scores = _log_softmax(np.outer(1 / _TEMPERATURES, values @ weights.take(features, axis=0)))
+                scores = _log_softmax(np.outer(1 / _TEMPERATURES, own.logits(counter.vector(text.as_py(), own.idf))))
                 right -= scores[:, label]
                 average -= scores.mean(axis=1)
             rows = np.full(len(_TEMPERATURES), len(batch))

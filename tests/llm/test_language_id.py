@@ -1,13 +1,18 @@
 """The languages here are made up: each is a handful of syllables."""
 
+import math
 import random
+from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from sparedock.llm import fit_language_model, identify_language, keep_identified, language_id
+from sparedock.llm import fit_language_model, identify_language, keep_identified, language_id, queries
+from sparedock.llm.language_id import Ftrl, Support
 from sparedock.llm.ngram_features import NgramCounter
-from tests.builders import assert_same_rows
+from tests.builders import arrow_table, assert_same_rows
 from tests.llm.corpus import assert_extras_kept, documents
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -75,3 +80,62 @@ def test_a_long_text_counts_as_the_sum_of_its_words():
     assert counts.sum() == len(["a", "ß", " a", "aß", "ß ", " aß", "aß ", " aß ", "b", " b", "b ", " b "])
     long_features, long_counts = counter.counts("Aß, b ".encode() * 400_000)
     assert (long_features.tolist(), long_counts.tolist()) == (features.tolist(), (counts * 400_000).tolist())
+
+
+def test_vectors_are_the_tf_idf_of_a_plain_count_of_ngrams(spark):
+    def ngrams(text):
+        spans = ((f" {word} ", at, n) for word in text.split() for n in range(1, 5) for at in range(len(word) + 3 - n))
+        return Counter(word[at : at + n] for word, at, n in spans if word[at : at + n] != " ")
+
+    texts = ["ka ka mo", "ka ti", "да да не ka"]
+    model = fit_language_model(documents(spark, [(n, text, "aa") for n, text in enumerate(texts)], SCHEMA))
+    for text in texts:
+        holders = {gram: sum(gram in ngrams(other) for other in texts) for gram in ngrams(text)}
+        plain = [(1 + math.log(n)) * (1 + math.log(4 / (1 + holders[gram]))) for gram, n in ngrams(text).items()]
+        _, values = NgramCounter(model.feature_bits).vector(text.encode(), model.idf)
+        assert sorted(values) == pytest.approx(sorted(value / math.hypot(*plain) for value in plain))
+
+
+def test_the_update_is_the_published_one_coordinate_by_coordinate():
+    chance, ftrl, labels_of = random.Random(1), Ftrl(l1=0.3, l2=0.2), [[0, 1, 2], [1], [], [0, 2]]
+    cells = [(feature, label) for feature, labels in enumerate(labels_of) for label in labels]
+    support = Support(np.array([0, 3, 4, 4, 6]), np.array([label for _, label in cells]), 3)
+    state, z, n = np.zeros((2, len(cells))), defaultdict(float), defaultdict(float)
+
+    def weight(cell):
+        shrunk = 0 if abs(z[cell]) <= ftrl.l1 else math.copysign(ftrl.l1, z[cell]) - z[cell]
+        return shrunk / ((ftrl.smoothing + math.sqrt(n[cell])) / ftrl.rate + ftrl.l2)
+
+    for _ in range(200):
+        x, truth = {feature: chance.random() for feature in chance.sample(range(4), 3)}, chance.randrange(3)
+        ftrl.learn(*state, support, (np.array([*x]), np.array([*x.values()])), truth)
+        weights = {cell: weight(cell) for cell in cells if cell[0] in x}
+        odds = [math.exp(sum(x[f] * w for (f, own), w in weights.items() if own == label)) for label in range(3)]
+        for (feature, label), w in weights.items():
+            gradient, before = x[feature] * (odds[label] / sum(odds) - (label == truth)), n[feature, label]
+            n[feature, label] += gradient**2
+            z[feature, label] += gradient - (math.sqrt(n[feature, label]) - math.sqrt(before)) / ftrl.rate * w
+    assert ftrl.weights(*state) == pytest.approx(list(map(weight, cells)), abs=1e-4)
+
+
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, tmp_path):
+    rows = [(n, text, lang) for n, (_, text, lang) in enumerate(labelled(range(30)))]
+    changed = [(n, text, "zz" if crc32(str(n).encode()) % 5 == 0 else lang) for n, text, lang in rows]
+    found = []
+    for table in (rows, changed):
+        pq.write_table(arrow_table(table, SCHEMA), tmp_path / "documents.parquet")
+        found.append(queries.language_id(spark, str(tmp_path)).collect())
+    assert rows != changed
+    assert_same_rows(*found)
+
+
+def test_two_hundred_languages_fit_in_a_small_model(spark):
+    def text(lang, seed):
+        syllables = ["".join(random.Random(f"{lang} {n}").choices("abcdefghijklmnop", k=3)) for n in range(8)]
+        return " ".join(random.Random(seed).choices(syllables, k=30))
+
+    rows = [(seed, text(lang, seed), f"l{lang}") for seed in range(12) for lang in range(200)]
+    model = fit_language_model(documents(spark, rows[:2000], SCHEMA))
+    assert len(model.languages) == 200 and model.weights.nbytes < 1 << 20
+    found = identify_language(documents(spark, rows[2000:], SCHEMA), model).collect()
+    assert all(row.lang_pred == row.lang for row in found)
