@@ -64,15 +64,18 @@ def cut_into_pieces(
     return pieces.withColumnRenamed("id", id_col)
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int, order: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, *, capacity: int, order: Sequence[str] = ("doc_id", "piece"), path: str | None = None
+) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, given its ``length``.
 
     The packing is that of the whole table, however it is partitioned, and leaves no gaps between
     pieces. The ``order`` columns decide between pieces of one length; repeated rows each get a place.
     A length that is null or not from 1 to the capacity is an error. An empty table stays empty.
+    The pieces are written down once, at ``path`` if that is given, and the result reads them from there.
     """
     _check_capacity(capacity)
-    pieces = materialize(pieces)
+    pieces = materialize(pieces, path)
     counts = dict(pieces.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}.")

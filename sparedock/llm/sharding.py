@@ -55,7 +55,7 @@ def assign_shards(
     ``tolerance`` of an average shard's total ``size``, or by half the size of the rows of one key. Rows
     with equal keys, such as repeated ones, share a shard and take their slots in the order of ``ties``.
     Null keys come first, and a null or negative size counts as 0. With too few rows some shards stay
-    empty. The result does not depend on how the input is partitioned.
+    empty, and an empty table gives no rows. The result does not depend on how the input is partitioned.
     """
     if not 1 <= shards <= MAX_RANGES or not 0 <= tolerance < 0.5:
         raise ValueError(f"There must be 1 to {MAX_RANGES} shards, and a tolerance from 0 to under 0.5.")

@@ -42,7 +42,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], *, url_col: str = "ur
     null or has no ``://``. Of the rules that fit, the one with the most characters wins, then the one
     with the longer host, then a block. Without one, ``rule`` is null and the default applies.
 
-    Every row is judged on its own and stays, repeated ones too. Nothing is shuffled.
+    Every row is judged on its own and stays, repeated ones too, so an empty table gives no rows. Nothing is shuffled.
     """
     _check_verdict(default)
     trie = pages.sparkSession.sparkContext.broadcast(_build_trie(rules))

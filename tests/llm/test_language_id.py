@@ -53,7 +53,7 @@ def test_odd_rows_get_defined_answers_from_their_whole_text(spark, model):
     rows = [(1, None, "aa"), (2, "", None), (3, "12 \u0301?! 😀", "bb")]
     rows += [(None, written_in("cc", 9).upper(), "aa")] * 2
     rows.append((4, "0 " * 700_000 + written_in("bb", 50), None))
-    docs = documents(spark, rows, SCHEMA)
+    docs = documents(spark, rows, SCHEMA, replaced=["lang_pred", "score"])
     assert_extras_kept(found := identify_language(docs, model).collect())
     expected = [(1, "und", 0), (2, "und", 0), (3, "und", 0), (None, "cc", 1), (None, "cc", 1), (4, "bb", 1)]
     assert_same_rows([(row.doc_id, row.lang_pred, round(row.score)) for row in found], expected)

@@ -88,7 +88,8 @@ def test_odd_rows_are_cut_packed_and_assembled_without_losing_a_token(spark):
 
 def test_a_hot_length_and_repeated_rows_get_distinct_places(spark, as_large):
     rows = [(n, 0, 7 if n % 2 else n * 31 % 60 + 1) for n in range(700)] + [(None, None, 25)] * 9
-    assert_extras_kept(placed := pack_pieces(documents(spark, rows, PIECES), capacity=60).collect())
+    pieces = documents(spark, rows, PIECES, replaced=["sequence_id", "offset"])
+    assert_extras_kept(placed := pack_pieces(pieces, capacity=60).collect())
     expected = brute_force.packed([length for _, _, length in rows], 60)
     assert fills([(p.sequence_id, p.offset, p.length) for p in placed], 60) == sorted(map(sum, expected))
 

@@ -1,5 +1,7 @@
+import random
 import re
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,9 +41,21 @@ def test_without_tolerance_the_order_and_the_boundaries_are_exact(spark):
     assert_same_rows(placed.select("doc_id", "shard", "slot"), [(n, *divmod(n, 15)) for n in range(60)])
 
 
+def test_without_tolerance_the_shards_are_those_of_a_sort_and_a_running_total(spark):
+    chance = random.Random(1)
+    rows = [(n, chance.getrandbits(64) - 2**63, int(chance.paretovariate(1.2) * 50)) for n in range(3000)]
+    ordered = sorted(rows, key=lambda row: row[1])
+    totals = list(accumulate((size for _, _, size in ordered), initial=0))
+    cuts = [min(range(len(totals)), key=lambda at: abs(7 * totals[at] - shard * totals[-1])) for shard in range(8)]
+    shards = (ordered[start:stop] for start, stop in pairwise(cuts))
+    expected = [(row[0], shard, slot) for shard, own in enumerate(shards) for slot, row in enumerate(own)]
+    placed = assign_shards(documents(spark, rows, SIZED), 7, key=F.col("sort_by"), size=F.col("bytes"), tolerance=0)
+    assert_same_rows(placed.select("doc_id", "shard", "slot"), expected)
+
+
 @pytest.mark.parametrize("rows", [odd_rows, lambda: [(1, None), (2, "")]])
 def test_odd_rows_all_get_a_slot(spark, rows):
-    placed = by_content(documents(spark, rows()), 16).collect()
+    placed = by_content(documents(spark, rows(), replaced=["shard", "slot"]), 16).collect()
     assert_same_rows([row[:2] for row in placed], rows())
     assert_extras_kept(placed)
     assert_gapless(placed)
