@@ -59,10 +59,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, *, path: str | None = None) -> DataFrame:
     """Every document's pieces with their token ids and their places in sequences. A null text counts as empty."""
     pieces = cut_into_pieces(docs, PACKING_TOKENIZER, capacity=SEQUENCE_TOKENS, end_id=END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=SEQUENCE_TOKENS, path=path)
 
 
 STAGES = [
@@ -81,4 +81,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with work_folder(spark) as folder, releasing_shuffles(spark):
         for name, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return materialize(last(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir, path=f"{folder}/pieces"))
