@@ -153,7 +153,7 @@ def _repeated_spans(fragments: DataFrame, length: int, group_limit: int, folder:
     found, slack = [], 2 * length // 3
     while True:
         own = f"{folder}/pass-{len(found)}"
-        snippets = _shared_snippets(fragments, length, length - slack, group_limit, f"{own}/anchors")
+        snippets = _shared_snippets(fragments, length, length - slack, group_limit, f"{own}/cuts")
         grouped = snippets.repartition(shuffle_partitions(snippets), "group").sortWithinPartitions("group")
         searched = grouped.mapInArrow(partial(_search, length=length), _SPANS)
         results, seen = materialize_measured(searched, "count(content) AS open", path=f"{own}/spans")
@@ -167,11 +167,13 @@ def _repeated_spans(fragments: DataFrame, length: int, group_limit: int, folder:
 def _shared_snippets(fragments: DataFrame, length: int, anchor_length: int, group_limit: int, path: str) -> DataFrame:
     """The snippets whose anchor is not theirs alone, each with the ``group`` in which it is searched."""
     runs = partial(_anchor_runs, length=length, anchor_length=anchor_length)
-    anchors = materialize(fragments.mapInArrow(runs, f"{_DOC}, base int, at int, size int, anchor long"), path)
-    shared = split_groups(anchors, "anchor", group_limit, F.expr("struct(doc, base + at)"), min_rows=2)
+    anchors = fragments.mapInArrow(runs, f"{_DOC}, base int, at int, size int, anchor long")
     cut = "struct(at, size, xxhash64(anchor, part) AS group, parts > 1 AS is_split)"
     source = F.struct("doc", "base").cast(f"struct<{_DOC}, base int>").alias("source")
-    cuts = shared.groupBy(source).agg(F.expr(f"collect_set({cut}) AS cuts"))
+    # The cuts are written down first, so that the anchors and their shuffles are gone before any text moves.
+    with work_folder(fragments.sparkSession) as work:
+        shared = split_groups(materialize(anchors, work), "anchor", group_limit, F.expr("(doc, base + at)"), min_rows=2)
+        cuts = materialize(shared.groupBy(source).agg(F.expr(f"collect_set({cut}) AS cuts")), path)
     # Repeated rows share their spans, and two of them show all that any number would.
     copy_no = F.row_number().over(Window.partitionBy("source").orderBy("source"))
     twice = fragments.select(source, "content").withColumn("copy_no", copy_no).where("copy_no <= 2")
