@@ -22,9 +22,11 @@ from sparedock.llm.simhash import near_duplicates
 from sparedock.llm.substring_dedup import (
     MIN_LENGTH,
     PASSAGE_LENGTH,
+    PASSAGE_WORDS,
     mark_repeats_by_length,
     remaining_bytes,
     remaining_text,
+    wordy_spans,
 )
 from sparedock.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from sparedock.llm.whitening import fit_whitening, whiten
@@ -154,7 +156,7 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in repeats of 400 bytes or more, and the digest of the bytes that remain.
 
-    ``text`` is cut more strictly, as for training: it lacks every repeated passage of about fifty words or more.
+    ``text`` is cut more strictly, as for training: it also lacks the shorter repeated passages of fifty words or more.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", text_of("text").alias("text"))
     marked = mark_repeats_by_length(docs, {"repeats": MIN_LENGTH, "passages": PASSAGE_LENGTH})
@@ -164,7 +166,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("aggregate(repeats, 0L, (total, span) -> total + span.stop - span.start)").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
-        remaining_text(F.col("text"), F.col("passages")).alias("text"),
+        remaining_text(F.col("text"), wordy_spans(F.col("text"), F.col("passages"), PASSAGE_WORDS)).alias("text"),
     )
 
 

@@ -29,8 +29,9 @@ from sparedock.runtime.sizing import shuffle_partitions
 
 MIN_LENGTH = 400
 
-# Fifty words of three letters with their spaces. Hardly any passage of more words is shorter.
-PASSAGE_LENGTH = 200
+# A passage has so many words. Hardly any is shorter than if each had three letters and a space.
+PASSAGE_WORDS = 50
+PASSAGE_LENGTH = 4 * PASSAGE_WORDS
 
 # About this many snippets of one anchor meet in a task at most.
 GROUP_LIMIT = 128
@@ -98,18 +99,35 @@ def mark_repeats_by_length(
 
 
 def remove_repeats(
-    docs: DataFrame, *, min_length: int = MIN_LENGTH, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, min_length: int = MIN_LENGTH, min_words: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of the texts, and drop the rows that this leaves blank.
 
-    Rows without repeats stay exactly as they are, also if their text is null or empty. An empty table gives no rows.
+    With ``min_words`` only the ``wordy_spans`` go. Rows without repeats stay exactly as they are, also if their
+    text is null or empty. An empty table gives no rows.
     """
     spans = unused_name(docs, "repeats")
     marked = mark_repeats(docs, min_length=min_length, id_col=id_col, text_col=text_col, spans_col=spans)
+    if min_words:
+        marked = marked.withColumn(spans, wordy_spans(column(text_col), F.col(spans), min_words))
     cut = marked.withColumn(text_col, remaining_text(column(text_col), F.col(spans)))
     return cut.where((F.size(spans) == 0) | column(text_col).rlike(r"\S")).drop(spans)
 
 
+def wordy_spans(text: Column, spans: Column, min_words: int) -> Column:
+    """The spans with at least so many words, or with ``MIN_LENGTH`` bytes, since some scripts have no spaces."""
+
+    def within(content: Column) -> Column:
+        def is_wordy(span: Column) -> Column:
+            size = span["stop"] - span["start"]
+            passage = F.make_valid_utf8(F.substring(content, span["start"] + 1, size).cast("string"))
+            return (size >= MIN_LENGTH) | (F.regexp_count(passage, F.lit(r"(\S+)")) >= min_words)
+
+        return F.filter(spans, is_wordy)
+
+    return F.transform(F.array(text.cast("binary")), within)[0]
+
+
 def remaining_text(text: Column, spans: Column) -> Column:
     """A text without its spans. A character that a span covers in part goes as a whole."""
 

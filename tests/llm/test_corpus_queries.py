@@ -86,6 +86,7 @@ def test_repeated_passages(spark, folder, texts):
     by_length = (brute_force.repeated_spans(texts.values(), length) for length in (400, 200))
     for (doc_id, text), spans, passages in zip(texts.items(), *by_length):
         size, rest = len(text.encode()), b"".join(brute_force.outside(text, spans))
+        passages = [(a, b) for a, b in passages if b - a >= 400 or len(text.encode()[a:b].split()) >= 50]
         cleaned = "".join(part.decode(errors="ignore") for part in brute_force.outside(text, passages))
         expected.append((doc_id, size, size - len(rest), len(spans), sha256(rest).hexdigest(), cleaned))
     assert_same_rows(queries.substring_dedup(spark, folder), expected)
