@@ -20,7 +20,7 @@ from sparedock.llm import (
 )
 from sparedock.llm.frames import spread
 from sparedock.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table
-from sparedock.llm.substring_dedup import PASSAGE_LENGTH
+from sparedock.llm.substring_dedup import PASSAGE_LENGTH, PASSAGE_WORDS
 from sparedock.runtime.scratch import materialize, releasing_shuffles, work_folder
 
 
@@ -49,11 +49,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of about fifty words or more that occur twice, and drop the documents that this leaves blank.
+    """Cut out passages from 50 words or 400 bytes on that occur twice, and drop the documents left blank.
 
     Null and empty texts stay as they are. If there is a column ``n_chars``, it is counted anew.
     """
-    cut = remove_repeats(docs, min_length=PASSAGE_LENGTH)
+    cut = remove_repeats(docs, min_length=PASSAGE_LENGTH, min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
