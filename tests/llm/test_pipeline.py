@@ -48,6 +48,11 @@ def test_a_passage_of_55_short_words_is_cut_and_no_column_is_added(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(1, "One:."), (2, "Two;!"), (3, passage[:100]), (4, None)])
 
 
+def test_a_repeated_sentence_of_thirty_long_words_stays(spark):
+    rows = [(doc_id, f"{doc_id} " + " ".join(f"longword{number}" for number in range(30))) for doc_id in (1, 2)]
+    assert_same_rows(corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "")["doc_id", "text"], rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", None, None, None), (2, "some  text", None, None, None)]])
 def test_the_whole_pipeline_runs_on_empty_and_unlabelled_tables(spark, tmp_path, rows):
     pq.write_table(arrow_table(rows, SCHEMA), tmp_path / "documents.parquet")
