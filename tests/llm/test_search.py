@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from sparedock.llm.postings import Postings
 from sparedock.llm.shard_search import Bm25, IndexShard, QueryBlock, ShardSearcher
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, odd_rows
+from tests.llm.cursor_search import Cursor, best_scores
 
 
 def zipf_texts(count):
@@ -93,3 +95,17 @@ def test_pruning_skips_most_postings_and_changes_nothing(monkeypatch):
     monkeypatch.setattr(shard_search, "_PIVOT_SHARE", 0)
     assert (pruned, every) == results_and_postings()
     assert few < every / 2
+
+
+def test_moving_whole_lists_finds_the_scores_that_moving_cursors_does():
+    def idf(sizes):
+        return np.log(1 + (1000.5 - sizes) / (sizes + 0.5))
+
+    shard = Postings.of_texts(pa.array(range(1000)), pa.array(texts := zipf_texts(1000)))
+    places = dict(zip(shard.terms.to_pylist(), np.split(np.arange(len(shard.docs)), np.cumsum(shard.sizes))))
+    impacts = Bm25(1.2, 0.75, 60).impacts(idf(shard.sizes).repeat(shard.sizes), shard.counts, shard.lengths[shard.docs])
+    for query in [text for text in texts if len(text) > 50][:10]:
+        asked = [(places[term], count) for term, count in Counter(query.split()).items()]
+        cursors = [Cursor(shard.docs[own].tolist(), (n * impacts[own].astype(float)).tolist()) for own, n in asked]
+        (matches,) = searcher_of(shard, [query], idf, 60).search(np.zeros(1), 5)
+        assert [score for _, score in matches] == best_scores(cursors, 5)
