@@ -17,7 +17,7 @@ from pathlib import Path
 from zipfile import ZipFile
 
 from py4j.java_gateway import JavaObject
-from pyspark import SparkFiles
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,20 +48,23 @@ def write_file(spark: SparkSession, path: str, content: str = "X''", sources: st
 
 
 def _call(spark: SparkSession, operation: str, result_type: str, *arguments: str) -> Column:
+    constructor, jar, sessions = _compiled(spark.sparkContext)
+    if (session := spark._jsparkSession.sessionUUID()) not in sessions:
+        spark.sql(f"ADD JAR {literal(jar)}")
+        sessions.add(session)
     jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
     given = spark.sparkContext._gateway.new_array(jvm.Object, 2)
     given[0], given[1] = operation, spark._jsc.broadcast(jvm.org.apache.spark.util.SerializableConfiguration(settings))
-    return Column(_constructor(spark).newInstance(given).applyTo(F.struct(*map(F.expr, arguments))._jc, result_type))
+    return Column(constructor.newInstance(given).applyTo(F.struct(*map(F.expr, arguments))._jc, result_type))
 
 
-@lru_cache(8)
-def _constructor(spark: SparkSession) -> JavaObject:
-    """Compile the class, and have Spark hand it to the executors as it does any added jar."""
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+@lru_cache(1)
+def _compiled(context: SparkContext) -> tuple[JavaObject, str, set[str]]:
+    """The class's constructor, its jar among the files that Spark serves to executors, and the sessions with it."""
+    compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(resources.files(__package__).joinpath("FileAccess.java").read_text(encoding="utf-8"))
     jar = Path(SparkFiles.getRootDirectory(), f"sparedock-{uuid.uuid4().hex}.jar")
     with ZipFile(jar, "x") as classes:
         for name, code in compiler.getBytecodes().items():
             classes.writestr(f"{name.replace('.', '/')}.class", bytes(code))
-    spark.sql(f"ADD JAR {literal(jar.as_uri())}")
-    return compiler.getClassLoader().loadClass("sparedock.FileAccess").getConstructors()[0]
+    return compiler.getClassLoader().loadClass("sparedock.FileAccess").getConstructors()[0], jar.as_uri(), set()

@@ -5,6 +5,7 @@ A write is committed as soon as it has ended, long before it is published, so th
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,13 @@ class Commit(NamedTuple):
 
 
 class CommitLog:
-    """A folder per job, with one small JSON file per run and table."""
+    """A folder per job, with one small JSON file per commit."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
 
     def record(self, job_id: int, commit: Commit) -> None:
-        self._folder(job_id).create_json(f"run-{commit.run_no}-{commit.table_name}.json", commit._asdict())
+        self._folder(job_id).create_json(f"{commit.table_name}-{uuid.uuid4().hex}.json", commit._asdict())
 
     def read(self, job_id: int) -> DataFrame:
         """A job's commits."""

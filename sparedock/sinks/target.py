@@ -111,6 +111,8 @@ class Target(Store):
         version = self.open()
         for name, path in paths.items():
             adopted = Folder(self.spark, path)
+            if version.cleared.get(name):
+                raise ValueError(f"{name} cannot adopt files any more, since rows of it have been purged or replaced.")
             if any(is_folder and "=" in entry for entry, is_folder in adopted.entries().items()):
                 raise ValueError(f"{path} keeps columns in the names of its folders, which a table cannot do.")
             version.adopted[name] = sorted({*version.adopted.get(self.catalog[name].name, ()), adopted.qualified()})

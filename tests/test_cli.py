@@ -6,6 +6,7 @@ import pytest
 
 from sparedock.cli import main
 from tests.builders import write_files
+from tests.java_archives import write_archive
 
 CATALOG = """
 [t500]
@@ -39,6 +40,17 @@ def test_batch_purge_export_and_history(run, tmp_path):
     assert [job["job_id"] for job in run("jobs", "--id", "2")[1]] == [2]
 
 
+def test_fetch_sync_dump_restore_and_compact(spark, run, tmp_path):
+    share = write_files(tmp_path / "share", {"7.7z": write_archive(spark, [("500.0001", b"000703")])})
+    assert run("fetch", share, str(tmp_path / "downloads"))[1][0]["progress"]["archives"] == 1
+    run("sync", str(tmp_path / "downloads"), "--append")
+    run("dump", str(tmp_path / "dump"))
+    run("purge", "7")
+    assert run("restore", str(tmp_path / "dump"))[1][0]["progress"]["tables"] == {"t500": 1}
+    assert run("compact")[0] == 0
+    assert run("partitions")[1] == [{"table_name": "t500", "supplier": "0007", "row_count": 1, "write_count": 1}]
+
+
 def test_a_sync_has_to_say_whether_it_empties_the_catalogue(run, tmp_path):
     with pytest.raises(SystemExit):
         run("sync", str(tmp_path))

@@ -130,6 +130,12 @@ def test_a_table_with_columns_in_its_folder_names_cannot_be_adopted(target, tmp_
         target.adopt({"t200": str(tmp_path / "hive")})
 
 
+def test_files_cannot_be_adopted_behind_a_purge(target, tmp_path):
+    purge_supplier(target, "42")
+    with pytest.raises(ValueError, match="purged or replaced"):
+        target.adopt({"t200": str(tmp_path)})
+
+
 def test_a_large_reload_leaves_the_files_of_other_suppliers_alone(spark, target, as_large):
     before = folders(target)
     files = {("0042", "200.0001"): [line("t200", artnr="NEW")], ("0042", "040.0001"): [line("t040"), line("t040")]}

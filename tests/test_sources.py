@@ -3,12 +3,15 @@
 import io
 import random
 import re
+import struct
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
 from sparedock.functions.encoding import code_page
 from sparedock.operators.inventory import UnknownTable, list_data_files, route_tables
+from sparedock.runtime.file_access import read_lines
 from sparedock.sources import parts, sevenzip
 from sparedock.sources.archives import chunks_of, inspect_archives, list_archives, select_for_sync, unpack_archives
 from sparedock.sources.folders import file_lines, folder_lines, list_delivered
@@ -210,6 +213,24 @@ def test_archives_read_the_same_in_many_parts_as_in_one_cell(spark, data_root, t
         assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("reached", ["only_hadoop"], indirect=True)
+def test_an_archive_and_lines_beyond_two_gigabytes_are_read(spark, tmp_path, reached):
+    # The archive is put together by hand, as a sparse file: one stored block of zeros and then a data file.
+    filler, text, names = 2**31 + 5, b"first\r\nsecond\r\n", b"\0" + "filler\x00200.0001\0".encode("utf-16-le")
+    first, both = (b"\xff" + struct.pack("<Q", size) for size in (filler, filler + len(text)))
+    streams = b"\6\0\1\x09" + both + b"\0\7\x0b\1\0\1\1\0\x0c" + both + b"\0\x08\x0d\2\x09" + first + b"\0\0"
+    header = b"\1\4" + streams + b"\5\2\x11" + bytes([len(names)]) + names + b"\0\0"
+    start = struct.pack("<QQI", filler + len(text), len(header), zlib.crc32(header))
+    with open(path := tmp_path / "_large.7z", "wb") as archive:
+        archive.write(sevenzip.SIGNATURE + b"\0\4" + struct.pack("<I", zlib.crc32(start)) + start)
+        at = archive.seek(filler, io.SEEK_CUR)
+        archive.write(text + header)
+    lines, _ = unpack_archives(list_archives(spark, reached(tmp_path)), strict=True)
+    assert_same_rows(lines.select("line_no", "line"), [(1, "first"), (2, "second")])
+    found = read_lines(spark, repr(reached(path)), *map(str, (path.stat().st_size, at + 1, at + 9)))
+    assert spark.range(1).select(found).first()[0] == b"second\r\n"
+
+
 def test_large_archives_get_the_first_tasks_to_themselves(spark):
     sizes = [(f"large {n}", (30 - n) << 30) for n in range(20)] + [(f"small {n}", 1 << 20) for n in range(2000)]
     dealt = parts.dealt_by_size(frame(spark, sizes[::-1], "archive_name string, size long"))
