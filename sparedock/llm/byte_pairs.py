@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparedock.llm.arrays import as_binaries, bounded_values, byte_lengths, flat_bytes, offsets_of, slices
+from sparedock.llm.arrays import as_binaries, bounded_values, byte_lengths, flat_bytes, offsets_of, slices, true_runs
 from sparedock.llm.frames import column, text_of, with_renamed_fields
 from sparedock.llm.pair_merging import Vocabulary, read_ranks
 from sparedock.llm.tokenizing import tokenizer_path
@@ -31,6 +32,47 @@ _IDS_PER_BATCH = 1 << 20
 # About this many matches are Python objects at a time, however long a text is.
 _MATCHES_PER_CHUNK = 1 << 16
 
+# A code point that no version of Unicode will assign.
+_UNASSIGNED = "\U0010ffff"
+
+
+class Splitter:
+    """Finds a pattern's matches as ``tiktoken`` would, whose Unicode tables may be older than those of ``regex``.
+
+    That library is only asked, once, which characters it does not know. These then match as unassigned ones do.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("The split pattern must not have capturing groups.")
+        everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+        plain = {bytes([byte]): byte for byte in range(256)}
+        probe = tiktoken.Encoding("probe", pat_str=r"\p{Cn}", mergeable_ranks=plain, special_tokens={})
+        unknown = probe.decode(probe.encode_ordinary(regex.sub(r"\p{Cn}+", "", everything))) + _UNASSIGNED
+        runs = zip(*true_runs(np.bincount(list(map(ord, unknown))) > 0))
+        self._too_new = f"[{''.join(f'{chr(start)}-{chr(stop - 1)}' for start, stop in runs)}]"
+
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
+        """The matches of all texts in order, and the number of them before each text and after the last."""
+        chunks, waiting, bounds, count = [], [], [0], 0
+        for text, has_new in zip(texts, pc.match_substring_regex(texts, self._too_new).to_pylist()):
+            for found in self._matches(text.as_py(), has_new):
+                waiting += found
+                count += len(found)
+                if len(waiting) >= _MATCHES_PER_CHUNK:
+                    chunks.append(pa.array(waiting, pa.large_string()))
+                    waiting = []
+            bounds.append(count)
+        return pc.dictionary_encode(pa.concat_arrays([*chunks, pa.array(waiting, pa.large_string())])), bounds
+
+    def _matches(self, text: str, has_new: bool) -> Iterator[list[str]]:
+        if len(text) <= _MATCHES_PER_CHUNK and not has_new:
+            return iter([self._pattern.findall(text, concurrent=False)])
+        searched = regex.sub(self._too_new, _UNASSIGNED, text) if has_new else text
+        found = (text[match.start() : match.end()] for match in self._pattern.finditer(searched, concurrent=False))
+        return iter(lambda: list(islice(found, _MATCHES_PER_CHUNK)), [])
+
 
 def encode_byte_pairs(
     docs: DataFrame,
@@ -44,13 +86,11 @@ def encode_byte_pairs(
     """Add the token ids of each whole text, and with ``decoded_col`` the bytes that they decode to, in the same pass.
 
     ``ranks`` is a rank file, by path or by its name in ``TOKENIZER_DIR``. Each match of ``pattern`` is merged
-    on its own, and text between matches is dropped. What counts as a letter depends on the Unicode version of
-    the ``regex`` package. There are no special tokens; their spellings are ordinary text. Bytes that are not
-    UTF-8 count as U+FFFD. A null or empty text gives no ids. Every row stays, so an empty table gives no rows.
+    on its own, and text between matches is dropped. There are no special tokens; their spellings are ordinary
+    text. Bytes that are not UTF-8 count as U+FFFD. A null or empty text gives no ids. Every row stays, so an
+    empty table gives no rows.
     """
-    vocabulary, splitter = _vocabulary(ranks), regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("The split pattern must not have capturing groups.")
+    vocabulary, splitter = _vocabulary(ranks), Splitter(pattern)
     names = {"ids": ids_col, "decoded": decoded_col} if decoded_col else {"ids": ids_col}
 
     @F.arrow_udf("ids array<int>, decoded binary")
@@ -82,34 +122,13 @@ def decode_byte_pairs(
     return encoded.withColumn(decoded_col, decode(column(ids_col)))
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: regex.Pattern) -> pa.ListArray:
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: Splitter) -> pa.ListArray:
     """The list of ids of each non-null text."""
-    matches, bounds = _split(texts, splitter)
+    matches, bounds = splitter.split(texts)
     per_match = as_binaries(*vocabulary.merge(matches.dictionary.cast(pa.large_binary()))).take(matches.indices)
     offsets = offsets_of(byte_lengths(per_match))[bounds] // 4
     return pa.ListArray.from_arrays(offsets.astype(np.int32), flat_bytes(per_match).view(np.int32))
 
 
-def _split(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.DictionaryArray, list[int]]:
-    """The matches of all texts in order, and the number of them before each text and after the last."""
-    chunks, waiting, bounds, count = [], [], [0], 0
-    for text in texts:
-        for found in _matches(text.as_py(), splitter):
-            waiting += found
-            count += len(found)
-            if len(waiting) >= _MATCHES_PER_CHUNK:
-                chunks.append(pa.array(waiting, pa.large_string()))
-                waiting = []
-        bounds.append(count)
-    return pc.dictionary_encode(pa.concat_arrays([*chunks, pa.array(waiting, pa.large_string())])), bounds
-
-
-def _matches(text: str, splitter: regex.Pattern) -> Iterator[list[str]]:
-    if len(text) <= _MATCHES_PER_CHUNK:
-        return iter([splitter.findall(text, concurrent=False)])
-    found = (match[0] for match in splitter.finditer(text, concurrent=False))
-    return iter(lambda: list(islice(found, _MATCHES_PER_CHUNK)), [])
-
-
 def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(read_ranks(tokenizer_path(name).read_bytes()))

@@ -16,7 +16,7 @@ from sparedock.llm.infilling import move_middle
 from sparedock.llm.language_id import fit_language_model, identify_language
 from sparedock.llm.packing import cut_into_pieces, pack_pieces
 from sparedock.llm.search import build_index, top_matches
-from sparedock.llm.sentence_pieces import decode_pieces, encode_pieces
+from sparedock.llm.sentence_pieces import encode_pieces
 from sparedock.llm.sharding import assign_shards, content_key
 from sparedock.llm.simhash import near_duplicates
 from sparedock.llm.substring_dedup import (

@@ -8,13 +8,12 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparedock.llm import decode_byte_pairs, encode_byte_pairs
-from sparedock.llm.byte_pairs import SPLIT_PATTERN, encode_texts
+from sparedock.llm.byte_pairs import SPLIT_PATTERN, Splitter, encode_texts
 from sparedock.llm.pair_merging import BUCKET_WIDTHS, NO_MERGE, PairRanks, Vocabulary, read_ranks
 from sparedock.llm.queries import BYTE_RANKS
 from sparedock.llm.tokenizing import tokenizer_path
@@ -23,7 +22,7 @@ from tests.llm.corpus import assert_extras_kept, documents, odd_rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 AWKWARD = st.sampled_from([*"a \n\t\x1c\x85\xa0.=-1½é漢😀'", "    ", "'s", "'LL", " the", "----", "<|endoftext|>"])
-ASSIGNED = st.characters(codec="utf-8", exclude_categories=["Cn"])
+SPLITTER = Splitter(SPLIT_PATTERN)
 
 
 @cache
@@ -42,7 +41,7 @@ def vocabulary_of(name):
 
 
 def encoded(texts, name=BYTE_RANKS):
-    return encode_texts(pa.array(texts), vocabulary_of(name), regex.compile(SPLIT_PATTERN))
+    return encode_texts(pa.array(texts), vocabulary_of(name), SPLITTER)
 
 
 def merged_one_by_one(content, ranks):
@@ -55,13 +54,19 @@ def merged_one_by_one(content, ranks):
 
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.lists(AWKWARD | ASSIGNED, max_size=30).map("".join), min_size=1, max_size=20))
+@given(st.lists(st.lists(AWKWARD | st.characters(codec="utf-8"), max_size=30).map("".join), min_size=1, max_size=20))
 def test_encoding_is_the_librarys_and_decoding_undoes_it(name, texts):
     ids = encoded(texts, name)
     assert ids.to_pylist() == [library_for(name).encode_ordinary(text) for text in texts]
     assert vocabulary_of(name).join(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_the_characters_of_every_unicode_version_split_as_in_the_library():
+    starts = [*range(0, 0xD800, 256), *range(0xE000, 0x40000, 256)]
+    texts = ["".join(f"{chr(point)}'s" for point in range(start, start + 256)) for start in starts]
+    assert encoded(texts).to_pylist() == library_for(BYTE_RANKS).encode_ordinary_batch(texts)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_strings_of_every_width_merge_their_leftmost_lowest_pair_whatever_the_ranks(seed):
     chance = random.Random(seed)
