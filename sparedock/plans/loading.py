@@ -145,12 +145,6 @@ class CheckedLoad:
             rows[total.table_name] += total.rows
         return dict(sorted(rows.items()))
 
-    def rows_by_supplier(self) -> dict[str, int]:
-        rows = Counter()
-        for total in self.known:
-            rows[total.supplier] += total.rows
-        return rows
-
     def report(self, job: Job, *, strict: bool) -> None:
         """Note the problems with whole files in the job's record. The quarantine table lists each file."""
         problems = [total for total in self.totals if total.outcome in _PROBLEMS]
