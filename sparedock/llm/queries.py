@@ -160,13 +160,14 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", text_of("text").alias("text"))
     marked = mark_repeats_by_length(docs, {"repeats": MIN_LENGTH, "passages": PASSAGE_LENGTH})
+    marked = marked.withColumn("passages", wordy_spans(F.col("text"), F.col("passages"), PASSAGE_WORDS))
     return marked.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.expr("aggregate(repeats, 0L, (total, span) -> total + span.stop - span.start)").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
-        remaining_text(F.col("text"), wordy_spans(F.col("text"), F.col("passages"), PASSAGE_WORDS)).alias("text"),
+        remaining_text(F.col("text"), F.col("passages")).alias("text"),
     )
 
 

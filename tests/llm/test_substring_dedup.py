@@ -83,8 +83,8 @@ def test_a_row_that_repeats_many_times_is_cut_only_twice_and_texts_are_shuffled_
     content = F.lit(prose("hot", 100).encode()).alias("content")
     fragments = materialize(spark.range(500).select(F.expr("struct(7L AS id, 0L AS digest) AS doc"), content))
     snippets = _shared_snippets(fragments.withColumn("base", F.lit(0)), 400, 134, 512, str(tmp_path / "anchors"))
-    snippets.explain()
-    assert len(re.findall(r"Exchange .*source#", capsys.readouterr().out)) == 1
+    snippets.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*content#", capsys.readouterr().out)) == 1
     assert set(Counter(row.start for row in snippets.collect()).values()) == {2}
 
 
