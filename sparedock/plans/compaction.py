@@ -1,4 +1,4 @@
-"""Keeping tables quick to read: few writes, all of them partitioned, and few rows that no longer count."""
+"""Keeping tables quick to read: few writes, the large ones partitioned, and few rows that no longer count."""
 
 from __future__ import annotations
 

@@ -45,6 +45,11 @@ from sparedock.sinks.target import FILE_LOADS, HELD, QUARANTINE, Target, origin_
 # Totals have a row per table and outcome, and in a batch per supplier too. They do not grow with the data.
 MAX_TOTALS = 2_000_000
 
+# A table's write is mixed if it has at most so many rows from at least so many deliveries. A file for each
+# supplier would then cost more to write and to open than the reading of all the rows.
+MIXED_ROWS = 100_000
+MIXED_DELIVERIES = 16
+
 _PROBLEMS = {
     "unknown_table": ("warning", "Skipped files of a table that the catalog lacks."),
     "unreadable": ("error", "Skipped unreadable archives."),
@@ -118,6 +123,7 @@ class CheckedLoad:
             files,
             [f"{supplier} AS supplier", "table_name", "outcome"],
             "count(*) AS files",
+            "approx_count_distinct(delivery, 0.15) AS deliveries",
             "sum(records) AS records",
             "sum(rows_added) AS rows",
             "sum(IF(outcome = 'loaded', rejected, 1)) AS flaws",
@@ -168,8 +174,10 @@ class CheckedLoad:
             return store.write(table, self._set_aside(job))
         if table == FILE_LOADS and self.totals:
             return store.write(table, with_job_id(self.files.drop("file_no"), job.id))
-        if self.rows_by_table().get(table.name):
-            return store.write(table, self._typed_rows(self.staged.catalog[table.name], job, options))
+        if rows := self.rows_by_table().get(table.name):
+            deliveries = sum(total.deliveries for total in self.totals if total.table_name == table.name and total.rows)
+            mixed = rows <= MIXED_ROWS and deliveries >= MIXED_DELIVERIES
+            return store.write(table, self._typed_rows(self.staged.catalog[table.name], job, options), mixed=mixed)
         return Write("", 0)
 
     def _typed_rows(self, table: Table, job: Job, options: LoadOptions) -> DataFrame:

@@ -3,14 +3,17 @@
 Rows lie in ``tables/<name>/_write=<id>/_partition=<value>/`` and are never changed or deleted. A job writes new
 folders and then creates the next ``versions/N.json``, which names each table's writes and when a partition was
 last cleared. That becomes a filter on the two partition columns, so Spark decides which folders it reads.
+
+A *mixed* write keeps its few rows in one folder instead of a tiny file per partition, and is filtered row by row.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import product
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ from sparedock.runtime.sizing import inline_table
 from sparedock.sinks.tables import PARTITION, WRITE, TableSpec
 
 _VERSION_FILE = "{}.json"
+_MIXED = "mixed-"
 
 
 class ConcurrentChange(RuntimeError):
@@ -37,6 +41,10 @@ class Write(NamedTuple):
     only: str = "true"
     turn: int = 0
 
+    @property
+    def is_mixed(self) -> bool:
+        return self.id.startswith(_MIXED)
+
 
 class Store:
     """The tables under one root folder. It expects one writing job at a time and fails a second one."""
@@ -56,9 +64,11 @@ class Store:
         writes = {name: [Write(*write) for write in listed] for name, listed in saved.pop("writes").items()}
         return Version(self, number, writes, **saved)
 
-    def write(self, table: TableSpec, rows: DataFrame) -> Write:
+    def write(self, table: TableSpec, rows: DataFrame, *, mixed: bool = False) -> Write:
         """Write rows of any number of partitions to a new folder, which counts once a version adds it."""
-        folder = Folder(self.spark, f"{self.root}/tables/{table.name}/{WRITE}={(write_id := uuid.uuid4().hex)}")
+        prefix, table = (_MIXED, replace(table, partition=None)) if mixed else ("", table)
+        write_id = prefix + uuid.uuid4().hex
+        folder = Folder(self.spark, f"{self.root}/tables/{table.name}/{WRITE}={write_id}")
         # Rebalancing gives files of even size and shares a very large partition among many tasks.
         placed = rows.selectExpr("*", table.placed).hint("rebalance", *([PARTITION] if table.partition else []))
         count = write_measured(placed, folder.path, "count(*) AS rows", partition_by=PARTITION).get("rows", 0)
@@ -93,11 +103,14 @@ class Version:
     def scan(self, table: TableSpec, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some partitions, with their ``_write`` and ``_partition``."""
         spark, cleared, parts = self.store.spark, looked_up(self.cleared.get(table.name, {}), PARTITION, -1), []
-        # A condition on the rows would keep Spark from pruning, so partly counted writes get a scan of their own.
-        for whole in (True, False):
-            if writes := [write for write in self.writes.get(table.name, ()) if (write.only == "true") == whole]:
+        listed = self.writes.get(table.name, ())
+        # A condition on the rows would keep Spark from pruning, so partly counted and mixed writes are scanned apart.
+        for partly, mixed in product((False, True), repeat=2):
+            if writes := [write for write in listed if (write.only != "true", write.is_mixed) == (partly, mixed)]:
                 turn = first_true(((f"{WRITE} = {literal(w.id)} AND {w.only}", str(w.turn)) for w in writes), "NULL")
-                parts.append(self.store.scan(table, frozenset(w.id for w in writes)).where(f"{turn} > {cleared}"))
+                rows = self.store.scan(table, frozenset(w.id for w in writes))
+                placed = rows.drop(PARTITION).selectExpr("*", table.placed) if mixed else rows
+                parts.append(placed.where(f"{turn} > {cleared}"))
         if paths := self.adopted.get(table.name):
             adopted = spark.read.schema(table.schema).parquet(*map(glob_escaped, paths))
             parts.append(adopted.selectExpr("*", f"'' AS {WRITE}", table.placed).where(f"{cleared} < 0"))

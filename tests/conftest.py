@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from sparedock.operators import joins
+from sparedock.plans import loading
 from sparedock.runtime import sizing
 from sparedock.runtime.session import get_session
 from sparedock.sinks.store import Store
@@ -62,7 +63,8 @@ def given(spark, data_root):
 
 @pytest.fixture
 def as_large(monkeypatch, configure):
-    """Take the paths for large input: no spreading, a staging folder per table, and no optional broadcasts."""
+    """Take the paths for large input: a staging folder per table, and no spreading, mixing or optional broadcasts."""
+    monkeypatch.setattr(loading, "MIXED_ROWS", 0)
     monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
     monkeypatch.setattr(sizing, "LARGE_BYTES_PER_CORE", 0)
     monkeypatch.setattr(joins, "BROADCAST_INPUT_BYTES", 0)
@@ -105,9 +107,9 @@ def writes(monkeypatch):
     """The table's name and the rows of every write to a store."""
     write, seen = Store.write, []
 
-    def watched(store, table, rows):
+    def watched(store, table, rows, **options):
         seen.append((table.name, rows))
-        return write(store, table, rows)
+        return write(store, table, rows, **options)
 
     monkeypatch.setattr(Store, "write", watched)
     return seen
