@@ -156,8 +156,15 @@ class DerivedKey:
         return self.padded_to is None or self.width(form) == self.padded_to
 
     def width(self, form: LineForm) -> int:
-        joined = sum(self.prefixes.get(part) or form.field(part).width for part in self.parts)
-        return max(joined, self.padded_to or 0)
+        return max(sum(self._widths(form)), self.padded_to or 0)
+
+    def span(self, part: str, form: LineForm) -> tuple[int, int]:
+        """The offsets in the key between which a part lies, however much the parts before it were trimmed."""
+        *before, own = self._widths(form)[: self.parts.index(part) + 1]
+        return 0 if self.trimmed else sum(before), sum(before) + own
+
+    def _widths(self, form: LineForm) -> list[int]:
+        return [self.prefixes.get(part) or form.field(part).width for part in self.parts]
 
 
 @dataclass(frozen=True)

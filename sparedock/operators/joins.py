@@ -40,13 +40,17 @@ def hinted_by_count(side: DataFrame, most_rows: int) -> DataFrame:
     return side.hint("broadcast" if most_rows <= BROADCAST_ROWS else "merge")
 
 
+def can_filter_by(most_keys: int) -> bool:
+    return most_keys <= FILTERED_KEYS
+
+
 def with_keys_among(stored: DataFrame, delivered: DataFrame, most_rows: int, work: str) -> DataFrame:
     """The stored rows without those whose ``row_key`` is not delivered, as far as it pays to leave them out.
 
     The semi join drops them at their scan: few keys are broadcast, and for more Spark builds its runtime
     filter. If there are too many for that, or the stored side is no larger, all rows are passed on.
     """
-    if most_rows > FILTERED_KEYS or input_bytes(stored) <= max(input_bytes(delivered), BROADCAST_INPUT_BYTES):
+    if not can_filter_by(most_rows) or input_bytes(stored) <= max(input_bytes(delivered), BROADCAST_INPUT_BYTES):
         return stored
     keys = delivered.select("row_key")
     if most_rows > BROADCAST_ROWS:

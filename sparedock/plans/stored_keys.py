@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sparedock.catalog import SUPPLIER_COLUMN
-from sparedock.functions.sql import one_of
-from sparedock.operators.joins import union_all, with_keys_among
+from sparedock.catalog import SUPPLIER_COLUMN, Table
+from sparedock.functions.sql import literal, one_of, switch
+from sparedock.operators.joins import can_filter_by, union_all, with_keys_among
+from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import stored_keys
 from sparedock.operators.slots import value_of
 from sparedock.operators.staging import Staged
 from sparedock.plans.purging import remaining_rows
-from sparedock.runtime.sizing import input_bytes
+from sparedock.runtime.sizing import collect_bounded, input_bytes
 from sparedock.sinks.store import Version
 from sparedock.sinks.tables import PARTITION
 from sparedock.sinks.target import spec_of
 
+# A delivery's main suppliers each have more than one in so many of its rows, so there are fewer of them than that.
+MAIN_SUPPLIERS = 128
+
 
 @dataclass(frozen=True)
 class StoredKeys:
@@ -34,6 +39,10 @@ class StoredKeys:
 
         ``columns`` names the tables to search and what to compare in them, by default all primary keys. Where
         that includes the supplier, only the partitions of the lines' suppliers are read.
+
+        A delivery may have too many keys to filter by. The stored keys that spell one of its main suppliers then
+        all pass, and the others are filtered by the few delivered keys that spell none. Equal keys are spelled
+        alike, so this holds whatever a stored row's supplier column says.
         """
         catalog = self.staged.catalog
         columns = columns or {table.name: table.key for table in catalog}
@@ -49,5 +58,30 @@ class StoredKeys:
             suppliers = lines.selectExpr(f"{value_of(catalog, SUPPLIER_COLUMN)} AS {SUPPLIER_COLUMN}")
             claimed = suppliers.selectExpr(*(spec_of(catalog[name]).partitions for name in by_supplier)).first()
             stored |= {name: stored[name].where(one_of(PARTITION, own)) for name, own in zip(by_supplier, claimed)}
-        keys = union_all(stored_keys(catalog[name], rows, columns[name]) for name, rows in stored.items())
-        return with_keys_among(keys.drop("owner"), lines, self.staged.rows, self.work)
+        keys = union_all(stored_keys(catalog[name], rows, columns[name]) for name, rows in stored.items()).drop("owner")
+        if can_filter_by(self.staged.rows) or input_bytes(keys) <= input_bytes(lines):
+            return with_keys_among(keys, lines, self.staged.rows, self.work)
+
+        keyed = lines.where(f"row_key IS NOT NULL AND NOT {one_of('table_name', sorted(columns.keys() - stored))}")
+        parts = {name: _supplier_part(catalog[name], columns[name]) for name in stored}
+        spellings = "|".join(map(re.escape, self._main_suppliers(keyed)))
+        is_main = f"({switch('table_name', parts, 'row_key')} RLIKE {literal(spellings)})" if spellings else "false"
+        strays = keyed.where(f"NOT {is_main}")
+        others = with_keys_among(keys.where(f"NOT {is_main}"), strays, strays.count(), self.work)
+        return keys.where(is_main).unionByName(others)
+
+    def _main_suppliers(self, lines: DataFrame) -> list[str]:
+        counts = aggregate(lines, [f"{value_of(self.staged.catalog, SUPPLIER_COLUMN)} AS code"], "count(*) AS rows")
+        main = counts.where(f"rows * {MAIN_SUPPLIERS} > {self.staged.rows} AND trim(code) <> ''")
+        return sorted(row.code for row in collect_bounded(main, MAIN_SUPPLIERS, "main suppliers"))
+
+
+def _supplier_part(table: Table, compared: Sequence[str]) -> str | None:
+    """The part of a derived ``row_key`` in which any line form can put the supplier; None for other keys."""
+    recipe = table.derived_key
+    if recipe is None or tuple(compared) != (recipe.column,) or SUPPLIER_COLUMN not in recipe.parts:
+        return None
+    if not (spans := [recipe.span(SUPPLIER_COLUMN, form) for form in table.forms if recipe.fits(form)]):
+        return None
+    starts, stops = zip(*spans)
+    return f"substring(row_key, {min(starts) + 1}, {max(stops) - min(starts)})"
