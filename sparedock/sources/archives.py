@@ -38,7 +38,8 @@ logger = logging.getLogger(__name__)
 DEFAULT_PATTERN = f"*{ARCHIVE_SUFFIX}"
 
 _MEMBERS = pa.schema({"archive_name": "string", "error": "string", "is_data_file": "bool", "size": "int64"})
-_MEMBERS_PER_BATCH = 10_000
+_DIGESTS = pa.schema({"archive_name": "string", "byte_count": "int64", "sha256": "string"})
+_ROWS_PER_BATCH = 10_000
 
 
 def list_archives(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -105,16 +106,24 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
 
 def digest_archives(archives: DataFrame) -> DataFrame:
     """The ``byte_count`` and ``sha256`` of each archive's bytes as they are read, whatever they hold."""
-    return in_parts(archives).mapInArrow(_digest_batches, "archive_name string, byte_count long, sha256 string")
+    return in_parts(archives).mapInArrow(_digest_batches, from_arrow_schema(_DIGESTS))
 
 
 def _digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, archive in opened(batches):
-        digest, size = sha256(), 0
-        while piece := archive.read(PART_BYTES):
-            digest.update(piece)
-            size += len(piece)
-        yield pa.record_batch({"archive_name": [name], "byte_count": [size], "sha256": [digest.hexdigest()]})
+    return _batched(({"archive_name": name, **_digest(archive)} for name, archive in opened(batches)), _DIGESTS)
+
+
+def _digest(archive: BinaryIO) -> dict:
+    digest, size = sha256(), 0
+    while piece := archive.read(PART_BYTES):
+        digest.update(piece)
+        size += len(piece)
+    return {"byte_count": size, "sha256": digest.hexdigest()}
+
+
+def _batched(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while waiting := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
 def _unpacked(archives: DataFrame, work: str | None) -> Chunks:
@@ -127,8 +136,7 @@ def _is_data_file(path: str) -> bool:
 
 def _inspect_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = ({"archive_name": name, **row} for name, archive in opened(batches) for row in _inspect(archive))
-    while waiting := list(islice(rows, _MEMBERS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(waiting, _MEMBERS)
+    return _batched(rows, _MEMBERS)
 
 
 def _inspect(archive: BinaryIO) -> Iterator[dict]:

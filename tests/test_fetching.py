@@ -61,3 +61,11 @@ def test_a_missing_share_and_a_broken_transfer_fail_with_their_reasons(target, t
     first, second = target.jobs.get(1), target.jobs.get(2)
     assert first.status == second.status == "failed" and "no folder" in first.message and "changed" in second.message
     assert contents(tmp_path / "downloads") == {"a.7z": b"earlier"}
+
+
+def test_a_download_is_one_file_with_the_usual_mode_also_behind_a_mount(spark, target, tmp_path, reached):
+    share = write_files(tmp_path / "share", {"a.7z": b"first", "b.7z": b"second"})
+    fetch_archives(target, reached(share), reached(tmp_path / "downloads"))
+    by_hadoop = next((tmp_path / "target" / "jobs").glob("*.json")).stat().st_mode
+    found = {file.name: file.stat().st_mode for file in (tmp_path / "downloads").iterdir()}
+    assert found == {"a.7z": by_hadoop, "b.7z": by_hadoop}
