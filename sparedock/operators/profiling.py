@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sparedock.catalog import Catalog
@@ -11,9 +16,16 @@ from sparedock.functions.sql import literal
 from sparedock.functions.text import is_blank
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import FILE, with_rows
-from sparedock.operators.slots import slot_label, used_slots
+from sparedock.operators.slots import all_slots, slot_label
+from sparedock.runtime.sizing import core_count, input_bytes, shuffle_partitions
 from sparedock.sources.records import records_of
 
+# Values are counted in runs of rows that take this much memory, however many rows a task reads.
+RUN_BYTES = 16 << 20
+
+# The runs' counts are added up by one task for every so many stored bytes of lines.
+STORED_BYTES_PER_TASK = 4 << 20
+
 
 def line_lengths(lines: DataFrame) -> DataFrame:
     """Each delivery's record lengths per table, with their ``share`` and the table's ``usual_length``."""
@@ -34,13 +46,15 @@ def usual_lengths(counts: DataFrame) -> DataFrame:
 
 
 def column_statistics(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """Nulls, blanks, exact distinct values and the greatest length of every delivered column, as cleaned text."""
+    """Nulls, blanks, exact distinct values and the greatest length of every delivered column, as cleaned text.
 
-    def values(rows: DataFrame, tables: Catalog) -> DataFrame:
-        used = used_slots({table.name: len(table.loaded) for table in tables})
-        return rows.selectExpr("table_name", f"posexplode({used}) AS (slot, value)")
-
-    frequencies = aggregate(with_rows(lines, catalog, values), ["table_name", "slot", "value"], "count(*) AS rows")
+    More lines take more tasks, not more memory in each.
+    """
+    keys, size = ["table_name", "slot", "value"], input_bytes(lines)
+    # Spark gives input of unknown size the largest size that there is.
+    tasks = max(core_count(lines), size // STORED_BYTES_PER_TASK) if size < sys.maxsize else shuffle_partitions(lines)
+    counts = with_rows(lines, catalog, _value_counts).repartition(tasks, *keys)
+    frequencies = aggregate(counts, keys, "sum(rows) AS rows")
     statistics = aggregate(
         frequencies,
         ["table_name", "slot"],
@@ -54,6 +68,33 @@ def column_statistics(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return statistics.selectExpr("table_name", f"{name} AS column_name", "* EXCEPT (table_name, slot)")
 
 
+def _value_counts(rows: DataFrame, tables: Catalog) -> DataFrame:
+    """How many ``rows`` of a run have each ``value`` in a table's ``slot``, for all runs."""
+    widths = {table.name: len(table.loaded) for table in tables}
+
+    def counted(run: pa.Table) -> Iterator[pa.RecordBatch]:
+        for name in run["table_name"].unique():
+            own = run.filter(pc.equal(run["table_name"], name))
+            for slot in range(widths[name.as_py()]):
+                values, counts = own.column(slot).value_counts().flatten()
+                names, slots = pa.repeat(name, len(values)), pa.repeat(pa.scalar(slot, pa.int32()), len(values))
+                yield pa.record_batch({"table_name": names, "slot": slots, "value": values, "rows": counts})
+
+    def in_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= RUN_BYTES:
+                yield from counted(pa.Table.from_batches(waiting))
+                waiting, size = [], 0
+        if waiting:
+            yield from counted(pa.Table.from_batches(waiting))
+
+    cells = rows.select(*all_slots(tables), "table_name")
+    return cells.mapInArrow(in_runs, "table_name string, slot int, value string, rows long")
+
+
 def audit_encodings(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Say of each whole file whether it is ``ascii``, ``utf8``, ``damaged`` by the single-byte encoding, or in it."""
     undefined = [byte for byte, character in enumerate(code_page(encoding)) if character == "\N{REPLACEMENT CHARACTER}"]
