@@ -47,6 +47,9 @@ from sparedock.sinks.target import FILE_LOADS, HELD, QUARANTINE, Target, origin_
 MIXED_ROWS = 100_000
 MIXED_DELIVERIES = 16
 
+# Up to this many rows for the quarantine are gathered into one file. More are written by the tasks that find them.
+GATHERED_ROWS = 100_000
+
 _PROBLEMS = {
     "unknown_table": ("warning", "Skipped files of a table that the catalog lacks."),
     "unreadable": ("error", "Skipped unreadable archives."),
@@ -189,7 +192,8 @@ class CheckedLoad:
     def write(self, store: Store, table: TableSpec, job: Job, options: LoadOptions) -> Write:
         """Write what one of the ``destinations`` gets, for all suppliers at once. No version counts it yet."""
         if table == QUARANTINE and any(total.flaws for total in self.totals):
-            return store.write(table, self._set_aside(job))
+            rows = sum(total.records if total.outcome in REFUSED else total.flaws for total in self.totals)
+            return store.write(table, self._set_aside(job), partition=str(job.id) if rows > GATHERED_ROWS else None)
         if table == FILE_LOADS and self.totals:
             return store.write(table, with_job_id(self.files.drop("file_no"), job.id))
         if rows := self.rows_by_table().get(table.name):

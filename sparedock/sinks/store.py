@@ -64,15 +64,21 @@ class Store:
         writes = {name: [Write(*write) for write in listed] for name, listed in saved.pop("writes").items()}
         return Version(self, number, writes, **saved)
 
-    def write(self, table: TableSpec, rows: DataFrame, *, mixed: bool = False) -> Write:
-        """Write rows of any number of partitions to a new folder, which counts once a version adds it."""
+    def write(self, table: TableSpec, rows: DataFrame, *, mixed: bool = False, partition: str | None = None) -> Write:
+        """Write rows of any number of partitions to a new folder, which counts once a version adds it.
+
+        Rows that are known to have one ``partition`` are written where they are, without a shuffle or a sort.
+        """
         prefix, table = (_MIXED, replace(table, partition=None)) if mixed else ("", table)
         write_id = prefix + uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.root}/tables/{table.name}/{WRITE}={write_id}")
-        # Rebalancing gives files of even size and shares a very large partition among many tasks.
-        placed = rows.selectExpr("*", table.placed).hint("rebalance", *([PARTITION] if table.partition else []))
-        count = write_measured(placed, folder.path, "count(*) AS rows", partition_by=PARTITION).get("rows", 0)
-        if not count:
+        if partition is None:
+            # Rebalancing gives files of even size and shares a very large partition among many tasks.
+            placed = rows.selectExpr("*", table.placed).hint("rebalance", *([PARTITION] if table.partition else []))
+            seen = write_measured(placed, folder.path, "count(*) AS rows", partition_by=PARTITION)
+        else:
+            seen = write_measured(rows, f"{folder.path}/{PARTITION}={partition}", "count(*) AS rows")
+        if not (count := seen.get("rows", 0)):
             folder.file_system.delete(folder.location, True)
         return Write(write_id, count)
 
