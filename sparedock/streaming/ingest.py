@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparedock.operators.rows import PLACE
 from sparedock.operators.slots import slots_text
-from sparedock.operators.staging import Staged
+from sparedock.operators.staging import Staged, in_table_order
 from sparedock.plans.loading import LoadOptions
 from sparedock.plans.merges import append_new_keys, set_aside, stage_table
 from sparedock.runtime.parallel import run_together
@@ -38,7 +38,7 @@ def start_archive_ingest(
     def apply(batch: DataFrame, version: Version) -> None:
         with work_folder(target.spark) as work:
             classified = options.classify(archive_lines(batch, options.encoding, work), catalog)
-            staged = Staged.write(classified, catalog, work)
+            staged = Staged.write(in_table_order(classified, catalog), catalog, work)
             rows = staged.lines().where("status = 'valid'").selectExpr(
                 "delivery AS archive_name",
                 "file_path",
