@@ -65,7 +65,8 @@ def with_keys_among(stored: DataFrame, delivered: DataFrame, most_rows: int, wor
         keys, seen = materialize_measured(keys.distinct(), "count(*) AS keys", path=f"{work}/keys-{uuid4().hex}")
         # Spark builds a runtime filter only from a plain scan with a comparison on it.
         keys, most_rows = keys.where("row_key >= ''"), seen.get("keys", 0)
-    return stored.join(hinted_by_count(keys, most_rows), "row_key", "semi")
+    # The number of keys is bounded, so tasks can hash their share of them and need not sort the stored rows.
+    return stored.join(keys.hint("broadcast" if most_rows <= BROADCAST_ROWS else "shuffle_hash"), "row_key", "semi")
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -13,10 +13,10 @@ from sparedock.operators.file_outcomes import KEY
 from sparedock.operators.joins import skew_safe_join, union_all, with_keys_among
 from sparedock.operators.ordering import aggregate
 from sparedock.operators.rows import PLACE, row_key
-from sparedock.operators.slots import by_table, slot_of, slots_text
+from sparedock.operators.slots import all_slots, by_table, compiled_apart, slot_of, slots_text
 from sparedock.plans.loading import LoadOptions
 from sparedock.runtime.parallel import run_together
-from sparedock.runtime.scratch import materialize, work_folder
+from sparedock.runtime.scratch import in_short_tasks, materialize, work_folder
 from sparedock.sinks.job_log import Job
 from sparedock.sinks.store import Version
 from sparedock.sinks.target import HELD, QUARANTINE, Target, held_rows, spec_of
@@ -41,14 +41,18 @@ def replay_quarantine(
     with target.jobs.start(source="replay", replayed_job=job_id) as job, work_folder(target.spark) as work:
         version = target.open()
         entries = version.read(QUARANTINE, None if job_id is None else [f"{job_id:d}"]).where(chosen)
-        held, partitions = entries.where(is_held).selectExpr("count(*)", QUARANTINE.partitions).first()
-        decided = materialize(_with_actions(held_rows(entries, catalog), held, version, catalog, work))
+        held = entries.where(is_held)
+        count, names, partitions = held.selectExpr("count(*)", "collect_set(table_name)", QUARANTINE.partitions).first()
+        # Tables of which no row is held are not read at all.
+        catalog = catalog.only(*sorted(names)) if names else catalog
+        with in_short_tasks(target.spark):
+            decided = materialize(_with_actions(held, count, version, catalog, work))
         counts = aggregate(decided, ["table_name", "action"], "count(*)").collect()
         inserted = {name: rows for name, action, rows in sorted(counts) if action == "inserted"}
 
         def insert(table: Table) -> None:
             rows = decided.where(f"table_name = {literal(table.name)} AND action = 'inserted'")
-            version.append(spec_of(table), options.typed(rows, table, job))
+            version.append(spec_of(table), options.typed(held_rows(rows, Catalog([table])), table, job))
 
         def release() -> None:
             left = decided.where("action = 'conflict'").select(*entries.columns)
@@ -61,14 +65,22 @@ def replay_quarantine(
         job.message = f"Inserted {sum(inserted.values())} rows from the quarantine into {len(inserted)} tables."
 
     invalid = entries.where("kind = 'invalid'").selectExpr(*PLACE, "table_name", "'invalid' AS action")
-    valid = decided.selectExpr(*PLACE, "table_name", "action", f"{slots_text(catalog)} AS row_text")
+    in_slots = held_rows(decided, catalog).select(*PLACE, "table_name", "action", *all_slots(catalog))
+    valid = compiled_apart(in_slots, catalog).selectExpr(*invalid.columns, f"{slots_text(catalog)} AS row_text")
     return job, valid.unionByName(invalid, allowMissingColumns=True)
 
 
 def _with_actions(held: DataFrame, count: int, version: Version, catalog: Catalog, work: str) -> DataFrame:
-    """Stored rows take part as rows whose turn comes first, so one aggregation finds every key's winner."""
+    """Stored rows take part as rows whose turn comes first, so one aggregation finds every key's winner.
+
+    The entries go through the join with their ``cells`` alone, not with the same values in slots as well.
+    """
     values = by_table(catalog, lambda t: _listed([slot_of(t, name) for name in _compared(t)]), _listed([]))
-    rows = held.selectExpr("*", f"{row_key(catalog)} AS row_key", f"{_TURN} AS turn", f"{values} AS compared")
+    rows = held_rows(held, catalog)
+    for added in (f"{row_key(catalog)} AS row_key", f"{values} AS compared"):
+        rows = compiled_apart(rows, catalog).selectExpr("*", added)
+    rows = materialize(rows.selectExpr(*held.columns, "row_key", "compared"), f"{work}/held")
+    rows = rows.selectExpr("*", f"{_TURN} AS turn")
     claims = rows.where("row_key IS NOT NULL").selectExpr(*KEY, "turn", "compared")
     stored = [
         version.read(spec_of(table)).selectExpr(
