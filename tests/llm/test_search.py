@@ -109,3 +109,39 @@ def test_moving_whole_lists_finds_the_scores_that_moving_cursors_does():
         cursors = [Cursor(shard.docs[own].tolist(), (n * impacts[own].astype(float)).tolist()) for own, n in asked]
         (matches,) = searcher_of(shard, [query], idf, 60).search(np.zeros(1), 5)
         assert [score for _, score in matches] == best_scores(cursors, 5)
+
+
+def test_queries_share_the_passes_over_the_lists(monkeypatch):
+    shard = Postings.of_texts(pa.array(range(2000)), pa.array(texts := zipf_texts(2000)))
+    queries = list(dict.fromkeys(texts))[:200]
+    searcher = searcher_of(shard, queries, lambda sizes: np.log(1 + (2000.5 - sizes) / (sizes + 0.5)), 60)
+    passes, read = [], searcher._read
+    monkeypatch.setattr(searcher, "_read", lambda *arguments: passes.append(read(*arguments)))
+    assert [len(matches) for matches in searcher.search(np.zeros(200), 1)] == [1] * 200
+    assert len(passes) < 10
+
+
+@pytest.mark.parametrize("at_once, long_lists", [(1 << 16, 768), (50, 768), (1 << 16, 0), (300, 20)])
+def test_any_batches_and_thresholds_give_the_scores_of_all_postings(monkeypatch, at_once, long_lists):
+    def idf(sizes):
+        return np.log(1 + (1500.5 - sizes) / (sizes + 0.5))
+
+    monkeypatch.setattr(shard_search, "_POSTINGS_AT_ONCE", at_once)
+    monkeypatch.setattr(shard_search, "_QUERY_TERMS_AT_ONCE", at_once)
+    monkeypatch.setattr(shard_search, "_LONG_LISTS", long_lists)
+    # Two vocabularies, so that whole blocks are closed to a query, and texts that have both.
+    texts = [text.replace("w", "v", [0, -1, -1, 0, 5][n % 5]) for n, text in enumerate(zipf_texts(1500))]
+    shard, queries = Postings.of_texts(pa.array(range(1500)), pa.array(texts)), list(dict.fromkeys(texts[::13]))
+    impacts = np.zeros((len(shard.terms), len(shard.lengths)))
+    impacts[np.arange(len(shard.terms)).repeat(shard.sizes), shard.docs] = Bm25(1.2, 0.75, 60).impacts(
+        idf(shard.sizes).repeat(shard.sizes), shard.counts, shard.lengths[shard.docs]
+    )
+    number, ids, ranked = {term: n for n, term in enumerate(shard.terms.to_pylist())}, shard.ids.to_pylist(), []
+    for place in Postings.of_texts(pa.array(range(len(queries))), pa.array(queries)).ids.to_pylist():
+        scores = impacts[[number[term] for term in queries[place].split()]].sum(axis=0).repeat(shard.copies).tolist()
+        matches = [match for match in enumerate(scores) if match[1]]
+        ranked.append(sorted(matches, key=lambda match: (-match[1], ids[match[0]]))[:5])
+
+    thresholds = np.array([(0, own[-1][1], own[0][1], 2 * own[0][1])[n % 4] for n, own in enumerate(ranked)])
+    expected = [[match for match in own if match[1] >= threshold] for own, threshold in zip(ranked, thresholds)]
+    assert list(searcher_of(shard, queries, idf, 60).search(thresholds, 5)) == expected
